@@ -89,13 +89,13 @@ def manifest_line(shelf: Column, shelf_entries: Column, n_bytes: Column) -> Colu
         ),
     )
     return F.format_string(
-        '["%s" {:ebooks (%s), :size %s}]', shelf, F.array_join(formatted, " "), n_bytes
+        '["%s" {:ebooks (%s), :size %s}]', shelf, F.concat_ws(" ", formatted), n_bytes
     )
 
 
 def id_list_line(shelf: Column, ids: Column) -> Column:
     """Format an id list line."""
-    return F.format_string('["%s" (%s)]', shelf, F.array_join(ids.cast("array<string>"), " "))
+    return F.format_string('["%s" (%s)]', shelf, F.concat_ws(" ", ids.cast("array<string>")))
 
 
 def as_single_line(line: Column) -> Column:

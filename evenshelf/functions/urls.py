@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from evenshelf.functions.binding import let
+
 # Endings of a book's text file on a mirror, from most to least preferred.
 FILE_SUFFIXES = (".txt", "-8.txt", "-0.txt")
 
@@ -58,12 +60,18 @@ def candidate_urls(book_id: Column, mirror_root: str) -> Column:
     leading = F.regexp_replace(F.left(digits, F.length(digits) - 1), ".", "$0/")
     folders = F.when(book_id < 10, "0/").otherwise(leading)
     stem = F.concat(F.lit(f"{mirror_root}/"), folders, digits, F.lit("/"), digits)
-    return F.array(*(F.concat(stem, F.lit(suffix)) for suffix in FILE_SUFFIXES))
+    return let(stem, lambda path: F.array(*(F.concat(path, F.lit(end)) for end in FILE_SUFFIXES)))
+
+
+def candidate_of(url: Column, mirror_root: str) -> Column:
+    """The inverse of ``candidate_urls``: a struct of book_id and priority, which is -1 for none."""
 
+    def locate(book_id: Column) -> Column:
+        place = F.array_position(candidate_urls(book_id, mirror_root), url)
+        return F.struct(book_id.alias("book_id"), (place.cast("int") - 1).alias("priority"))
 
-def named_book(file_url: Column) -> Column:
-    """The book id that a file's name begins with, or null."""
-    return F.regexp_extract(F.substring_index(file_url, "/", -1), r"\A[0-9]+", 0).try_cast("long")
+    digits = F.regexp_extract(F.substring_index(url, "/", -1), r"\A[0-9]+", 0)
+    return let(F.nullif(digits, F.lit("")).try_cast("long"), locate)
 
 
 def is_file_of(file_url: Column, book_id: Column) -> Column:

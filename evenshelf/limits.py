@@ -16,4 +16,4 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task may be given; larger groups are split."""
-    return int(spark.conf.get(GROUP_ROWS, "1000000"))
+    return int(spark.conf.get(GROUP_ROWS, "2000000"))

@@ -5,15 +5,16 @@ are a table by term that is joined, never dense arrays that every task must hold
 """
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenshelf.functions.numbers import total
-from evenshelf.operators.skew import lookup_table
+from evenshelf.operators.skew import lookup_table, size_in_memory, sized_for_join
 from evenshelf.operators.vectors import dot_products, sum_by_label
-from evenshelf.scratch import materialize
+from evenshelf.scratch import materialize, materialize_measuring
 
 _NOISE = 1e-12
 
@@ -45,11 +46,14 @@ def cluster_vectors(
             F.first("weights").alias("weights"),
         )
     )
-    assignment = _seed(distinct, n_clusters)
+    assignment = lookup_table(_seed(distinct, n_clusters))
     while True:
-        labelled = distinct.join(lookup_table(assignment), "vector_id")
-        sums = lookup_table(sum_by_label(labelled, "cluster", n_clusters, F.col("copies")))
-        scored = materialize(_score(labelled, sums, n_clusters))
+        labelled = distinct.join(assignment, "vector_id")
+        sums = sum_by_label(labelled, "cluster", n_clusters, F.col("copies"))
+        squares = (total(F.get("sums", number) ** 2) for number in range(n_clusters))
+        sums, n_bytes, *squares = materialize_measuring(sums, size_in_memory(sums), *squares)
+        scored = _score(labelled, sized_for_join(sums, n_bytes), squares)
+        scored, n_bytes = materialize_measuring(scored, size_in_memory(scored))
         clusters = (
             scored.groupBy("cluster")
             .agg(
@@ -65,7 +69,7 @@ def cluster_vectors(
         held_back = [row.last_member for row in clusters if row.last_member]
         stays = (F.col("gain") <= _NOISE) | F.col("vector_id").isin(held_back)
         moved = F.when(stays, F.col("cluster")).otherwise(F.col("nearest"))
-        assignment = scored.select("vector_id", moved.alias("cluster"))
+        assignment = sized_for_join(scored.select("vector_id", moved.alias("cluster")), n_bytes)
 
     sizes = {row.cluster: row.size for row in clusters}
     size = F.get(F.lit([sizes.get(number, 1) for number in range(n_clusters)]), F.col("cluster"))
@@ -94,12 +98,11 @@ def _seed(distinct: DataFrame, n_clusters: int) -> DataFrame:
     return dots.select("vector_id", cluster.alias("cluster"))
 
 
-def _score(labelled: DataFrame, sums: DataFrame, n_clusters: int) -> DataFrame:
+def _score(labelled: DataFrame, sums: DataFrame, squares: Sequence[float]) -> DataFrame:
     """Each vector's similarity to its own centre, the nearest centre, and the gain from moving."""
-    squares = sums.agg(*(total(F.get("sums", n) ** 2) for n in range(n_clusters))).first()
     scales = F.lit([1 / math.sqrt(square) if square else 0.0 for square in squares])
     kept = ["vector_id", "copies", "cluster"]
-    cosines = dot_products(labelled, kept, sums, n_clusters).withColumn(
+    cosines = dot_products(labelled, kept, sums, len(squares)).withColumn(
         "cosines", F.zip_with("dots", scales, lambda dot, scale: dot * scale)
     )
     similarity = F.get("cosines", F.col("cluster"))

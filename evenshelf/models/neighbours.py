@@ -68,25 +68,15 @@ def _search(vectors: DataFrame, k: int, width: int) -> DataFrame:
     )
     shortlist = _nearest(partial, max(k, width // 2)).select("entry_id", "neighbour_id")
 
-    others = vectors.select(
-        F.col("entry_id").alias("neighbour_id"),
-        F.col("terms").alias("other_terms"),
-        F.col("weights").alias("other_weights"),
-    )
-    pairs = shortlist.join(others, "neighbour_id").join(vectors, "entry_id")
-    scored = pairs.select("entry_id", "neighbour_id", _cosine().alias("cosine"))
+    maps = vectors.select("entry_id", F.map_from_arrays("terms", "weights").alias("own"))
+    pairs = shortlist.join(maps.toDF("neighbour_id", "other"), "neighbour_id").join(maps, "entry_id")
+    scored = pairs.select("entry_id", "neighbour_id", _dot("own", "other").alias("cosine"))
     return materialize(_nearest(scored, k))
 
 
-def _cosine() -> Column:
-    def weight_of(term: Column, terms: str, weights: str) -> Column:
-        return F.element_at(weights, F.array_position(terms, term).cast("int"))
-
-    def add_product(dot: Column, term: Column) -> Column:
-        own = weight_of(term, "terms", "weights")
-        return dot + own * weight_of(term, "other_terms", "other_weights")
-
-    return F.aggregate(F.array_intersect("terms", "other_terms"), F.lit(0.0), add_product)
+def _dot(left: str, right: str) -> Column:
+    products = F.map_values(F.map_zip_with(left, right, lambda _, x, y: x * y))
+    return F.aggregate(products, F.lit(0.0), lambda so_far, xy: F.coalesce(so_far + xy, so_far))
 
 
 def _nearest(pairs: DataFrame, k: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from evenshelf.functions.numbers import ceil_div
 from evenshelf.operators.packing import pack_heaviest_first
 from evenshelf.operators.skew import attach, full_width
-from evenshelf.scratch import materialize
+from evenshelf.scratch import materialize, materialize_measuring
 
 _SEARCH_RESULT = ("lower_bound", "capacity", "n_bins", "peak_load")
 
@@ -39,9 +39,8 @@ def split_heavy_groups(items: DataFrame, group: str, key: str, n_workers: int) -
     Adds each item's ``slice`` and its group's ``n_slices``. The share is raised to the heaviest
     item's weight if that is more.
     """
-    items = materialize(items)
     share = F.greatest(ceil_div(F.sum("weight"), n_workers), F.max("weight"))
-    capacity = items.agg(share).first()[0] or 0
+    items, capacity = materialize_measuring(items, share)
     sliced = materialize(pack_heaviest_first(items, [group], key, capacity))
     counts = sliced.groupBy(group).agg((F.max("bin") + 1).alias("n_slices"))
     return attach(sliced, counts, [group]).withColumnRenamed("bin", "slice")

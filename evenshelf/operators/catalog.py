@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenshelf.functions import urls
+from evenshelf.functions.binding import fields_of
 from evenshelf.functions.numbers import total
 from evenshelf.operators.keyed import in_order, newest
 from evenshelf.operators.links import book_refs, extract_links, shelf_links
@@ -37,12 +38,8 @@ def preferred_files(probes: DataFrame, mirror_root: str) -> DataFrame:
     """
     book_id = F.col("book_id")
     candidates = urls.candidate_urls(book_id, mirror_root)
-    of_candidates = (
-        probes.withColumn("book_id", urls.named_book(F.col("url")))
-        .withColumn("priority", F.array_position(candidates, F.col("url")).cast("int") - 1)
-        .where(F.col("priority") >= 0)
-        .drop("url")
-    )
+    located = probes.select("*", fields_of(urls.candidate_of(F.col("url"), mirror_root)))
+    of_candidates = located.where(F.col("priority") >= 0).drop("url")
     return (
         newest(of_candidates, ["book_id", "priority"], "checked_at")
         .where(F.col("http_status") == HTTP_OK)
@@ -62,14 +59,10 @@ def shelf_members(pages: DataFrame, site: str) -> DataFrame:
 
     Gives shelf_url, pos, book_id, title, and in ``n_links`` how often the shelf is linked.
     """
-    listed = (
-        shelf_links(extract_links(pages), site)
-        .groupBy("shelf_url")
-        .agg(F.count("*").alias("n_links"))
-    )
-    could_be_shelves = pages.where(urls.is_shelf_url(F.col("page_url"), site))
-    refs = book_refs(extract_links(could_be_shelves)).withColumnRenamed("page_url", "shelf_url")
-    return refs.join(listed, "shelf_url")
+    links = extract_links(pages)
+    listed = shelf_links(links, site).groupBy("shelf_url").agg(F.count("*").alias("n_links"))
+    refs = book_refs(links.where(urls.is_shelf_url(F.col("page_url"), site)))
+    return refs.withColumnRenamed("page_url", "shelf_url").join(listed, "shelf_url")
 
 
 def build_id_lists(members: DataFrame) -> DataFrame:

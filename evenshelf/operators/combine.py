@@ -45,7 +45,7 @@ def combine_texts(
         .agg(
             F.greatest(F.min(start) - 1, F.lit(0)).alias("byte_offset"),
             F.count("*").alias("n_texts"),
-            F.array_join(in_order(spaced, [start]), "").alias("text"),
+            F.concat_ws("", in_order(spaced, [start])).alias("text"),
         )
         .drop("_part")
     )

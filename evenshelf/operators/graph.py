@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from evenshelf import limits
 from evenshelf.operators.skew import union_all
-from evenshelf.scratch import materialize
+from evenshelf.scratch import materialize, materialize_measuring
 
 _MAX_LOOSE_LEVELS = 8
 
@@ -24,15 +24,14 @@ def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     frontier = materialize(starts.select("node").distinct().withColumn("depth", F.lit(0)))
     levels = [frontier]
     for depth in count(1):
-        reached = union_all(levels)
-        if frontier.isEmpty():
-            return reached
         if len(levels) == _MAX_LOOSE_LEVELS:
-            reached = materialize(reached)
-            levels = [reached]
+            levels = [materialize(union_all(levels))]
+        reached = union_all(levels)
         targets = edges.join(frontier, "node", "left_semi").select(F.col("target").alias("node"))
         unseen = targets.distinct().join(reached, "node", "left_anti")
-        frontier = materialize(unseen.withColumn("depth", F.lit(depth)))
+        frontier, size = materialize_measuring(unseen.withColumn("depth", F.lit(depth)), F.count("*"))
+        if not size:
+            return reached
         levels.append(frontier)
 
 
@@ -44,14 +43,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "In-database connected component analysis", 2020). What is left once the edges fit one task is
     finished there.
     """
-    edges = _undirected(edges)
+    edges, n_edges = _store_undirected(edges)
     merges = []
-    while edges.count() > limits.max_group_rows(edges.sparkSession):
+    while n_edges > limits.max_group_rows(edges.sparkSession):
         leaders = materialize(_lowest_neighbours(edges, seed=len(merges)))
         for end in ("source", "target"):
             edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end)
             edges = edges.withColumnRenamed("leader", end)
-        edges = _undirected(edges)
+        edges, n_edges = _store_undirected(edges)
         merges.append(leaders)
 
     kind = edges.schema["source"].dataType
@@ -64,10 +63,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
+def _store_undirected(edges: DataFrame) -> tuple[DataFrame, int]:
     ends = ("source", "target")
     ordered = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-    return materialize(ordered.where(F.col("source") != F.col("target")).distinct())
+    links = ordered.where(F.col("source") != F.col("target")).distinct()
+    return materialize_measuring(links, F.count("*"))
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -16,7 +16,7 @@ from evenshelf.functions.numbers import ceil_div, floor_div
 from evenshelf.operators.keyed import Screened, screen
 from evenshelf.operators.packing import add_to_lightest, pack_heaviest_first
 from evenshelf.operators.skew import attach, full_width
-from evenshelf.scratch import materialize
+from evenshelf.scratch import materialize, materialize_measuring
 
 GroupFunction = Callable[[Iterator[pd.DataFrame]], pd.DataFrame]
 
@@ -30,17 +30,19 @@ def blend(divisors: Mapping[str, float | None]) -> Column:
     return sum(F.col(name) / by if by else F.lit(0.0) for name, by in divisors.items())
 
 
-def blend_of_largest(sizes: DataFrame, measures: Sequence[str]) -> Column:
-    """The ``blend`` in which each measure counts as its share of the largest in ``sizes``."""
-    return blend(sizes.agg(*(F.max(name).alias(name) for name in measures)).first().asDict())
+def with_blend(sizes: DataFrame, measures: Sequence[str], name: str) -> DataFrame:
+    """Store ``sizes`` and add the ``blend`` in which each measure is a share of its largest."""
+    sizes, *largest = materialize_measuring(sizes, *map(F.max, measures))
+    return sizes.withColumn(name, blend(dict(zip(measures, largest))))
 
 
 def group_weights(rows: DataFrame, group: str, measures: Sequence[Column]) -> DataFrame:
     """Each group's ``weight``: one aggregate as it is, or several blended by their largest."""
+    if len(measures) == 1:
+        return materialize(rows.groupBy(group).agg(measures[0].alias("weight")))
     names = [f"_measure_{number}" for number in range(len(measures))]
-    sizes = materialize(rows.groupBy(group).agg(*map(Column.alias, measures, names)))
-    weight = F.col(names[0]) if len(names) == 1 else blend_of_largest(sizes, names)
-    return sizes.select(group, weight.alias("weight"))
+    sizes = rows.groupBy(group).agg(*(m.alias(name) for m, name in zip(measures, names)))
+    return with_blend(sizes, names, "weight").select(group, "weight")
 
 
 def repartition_by_assignment(
@@ -147,9 +149,8 @@ def partition_loads(
 
 def with_imbalance(loads: DataFrame, measure: str) -> DataFrame:
     """Add ``imbalance``: the greatest load over the mean load, or null if the mean is 0."""
-    loads = materialize(loads)
-    ratio = F.try_divide(F.max(measure), F.avg(measure))
-    return loads.withColumn("imbalance", loads.agg(ratio).scalar())
+    loads, ratio = materialize_measuring(loads, F.try_divide(F.max(measure), F.avg(measure)))
+    return loads.withColumn("imbalance", F.lit(ratio).cast("double"))
 
 
 def skew_profile(sizes: DataFrame, group: str) -> DataFrame:

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenshelf import limits
 from evenshelf.functions.numbers import highest_first
 from evenshelf.functions.text import STOP_WORDS
 from evenshelf.operators.keyed import top_k
-from evenshelf.operators.skew import fits_broadcast, lookup_table, union_all
+from evenshelf.operators.skew import lookup_table, size_in_memory, union_all
 from evenshelf.operators.tfidf import count_terms, document_frequency, term_frequency
-from evenshelf.scratch import materialize
+from evenshelf.scratch import materialize_measuring
 
 SCORE_DECIMALS = 9
 _QUERIES_PER_BATCH = 256
@@ -26,14 +27,26 @@ class Searches:
     """Text queries that are split into terms and measured, ready to meet an index."""
 
     bags: DataFrame
-    is_small: bool
+    n_queries: int
+    n_bytes: int
 
     @classmethod
     def of(cls, queries: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> "Searches":
         """Prepare a table of ``query_id`` and ``query_text``."""
         texts = queries.select("query_id", "query_text")
-        bags = materialize(count_terms(texts, "query_text", stop_words))
-        return cls(bags, fits_broadcast(bags))
+        return cls._measure(count_terms(texts, "query_text", stop_words))
+
+    @classmethod
+    def _measure(cls, bags: DataFrame) -> "Searches":
+        return cls(*materialize_measuring(bags, F.count("*"), size_in_memory(bags)))
+
+    def subset(self, wanted: DataFrame) -> "Searches":
+        """The queries whose ``query_id`` occurs in ``wanted``."""
+        return self._measure(self.bags.join(wanted.distinct(), "query_id", "left_semi"))
+
+    def vocabulary(self) -> DataFrame:
+        """Each ``term`` of any query, once."""
+        return self._for_join(self.bags.select(F.explode("terms").alias("term")).distinct())
 
     def terms(self) -> DataFrame:
         """One row per query and distinct term, with its count as ``n_in_query``."""
@@ -46,7 +59,7 @@ class Searches:
         The ids travel in arrays of bounded length that are unpacked where the rows lie, so the
         multiplied rows are never shuffled here.
         """
-        n_batches = self.bags.count() // _QUERIES_PER_BATCH + 1
+        n_batches = self.n_queries // _QUERIES_PER_BATCH + 1
         batch = F.pmod(F.hash("query_id"), F.lit(n_batches)).alias("_batch")
         batches = self.bags.groupBy(batch).agg(F.collect_list("query_id").alias("_ids"))
         return (
@@ -57,7 +70,8 @@ class Searches:
         )
 
     def _for_join(self, table: DataFrame) -> DataFrame:
-        return F.broadcast(table) if self.is_small else lookup_table(table)
+        is_small = self.n_bytes <= limits.max_broadcast_bytes(table.sparkSession)
+        return F.broadcast(table) if is_small else lookup_table(table)
 
 
 def best_first(key: str) -> list[Column]:
@@ -79,7 +93,7 @@ def score_all(index: DataFrame, documents: DataFrame, searches: Searches, key: s
     """Every document's columns with its ``score`` for every query."""
     scores = F.map_from_entries(F.collect_list(F.struct("query_id", "score"))).alias("_scores")
     matches = score_matches(index, searches, [key])
-    if searches.bags.count() > _QUERIES_PER_BATCH:
+    if searches.n_queries > _QUERIES_PER_BATCH:
         scored = searches.for_each(documents).join(matches, ["query_id", key], "left")
         return scored.fillna(0.0, ["score"])
 
@@ -93,17 +107,16 @@ def best_overall(
     index: DataFrame, documents: DataFrame, searches: Searches, key: str, k: int
 ) -> DataFrame:
     """Each query's ``k`` best documents: query_id, ``key``, score, n_matched and rank."""
-    matches = materialize(score_matches(index, searches, [key]))
+    matches, n_sunk = materialize_measuring(score_matches(index, searches, [key]), _count_sunk())
     keys = documents.select(key)
     unmatched = [searches.for_each(keys.orderBy(key).limit(k))]
 
     # Lower keys win ties, so only a negative score among the first k keys lets a later unmatched
     # document in. Such a score needs a term that all documents hold, so listing them all for
     # those queries costs no more than that term's own postings.
-    sunk = matches.where(F.col("score") < 0).select("query_id")
-    if not sunk.isEmpty():
-        affected = searches.bags.join(sunk.distinct(), "query_id", "left_semi")
-        unmatched.append(Searches(affected, searches.is_small).for_each(keys))
+    if n_sunk:
+        sunk = matches.where(F.col("score") < 0).select("query_id")
+        unmatched.append(searches.subset(sunk).for_each(keys))
     return _rank(matches, unmatched, ["query_id"], key, k)
 
 
@@ -131,22 +144,29 @@ def best_per_group(
         first_members = first_members.join(wanted, group)
         matches = matches.join(wanted, contest, "left_semi")
 
-    matches = materialize(matches)
-    sunk = lookup_table(matches.where(F.col("score") < 0).select(*contest).distinct())
-    return _rank(matches, [first_members, members.join(sunk, group)], contest, key, k)
+    unmatched = [first_members]
+    matches, n_sunk = materialize_measuring(matches, _count_sunk())
+    if n_sunk:
+        sunk = matches.where(F.col("score") < 0).select(*contest).distinct()
+        unmatched.append(members.join(lookup_table(sunk), group))
+    return _rank(matches, unmatched, contest, key, k)
 
 
 def term_coverage(bags: DataFrame, index: DataFrame, searches: Searches) -> DataFrame:
     """For each query term, how many documents hold it, keep it and give it a positive weight."""
-    terms = searches.terms()
-    holding = document_frequency(bags).join(terms, "term", "left_semi")
+    searched = searches.vocabulary()
+    holding = document_frequency(bags).join(searched, "term", "left_semi")
     keeping = (
-        index.join(terms, "term", "left_semi")
+        index.join(searched, "term", "left_semi")
         .groupBy("term")
         .agg(F.count("*").alias("n_kept"), F.count_if(F.col("weight") > 0).alias("n_positive"))
     )
     counts = holding.withColumnRenamed("df", "n_holding").join(keeping, "term", "left")
-    return terms.join(lookup_table(counts), "term", "left").fillna(0)
+    return searches.terms().join(counts, "term", "left").fillna(0)
+
+
+def _count_sunk() -> Column:
+    return F.count_if(F.col("score") < 0)
 
 
 def _rank(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from evenshelf.functions.numbers import total
 from evenshelf.functions.text import STOP_WORDS, extract_terms
-from evenshelf.scratch import materialize
+from evenshelf.scratch import materialize_measuring
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -83,8 +83,9 @@ def frequent_values(
         n_rows = rows.count()
         counts = held.dropna().groupBy("value").agg(F.count("*").alias("estimate"))
     else:
-        summary = materialize(_sketch(held, tracked))
-        n_rows, n_values = summary.select("n_rows", "n_values").first()
+        summary, n_rows, n_values = materialize_measuring(
+            _sketch(held, tracked), F.sum("n_rows"), F.sum("n_values")
+        )
         if n_values > n_rows * values_per_row:
             return frequent_values(rows, values, min_share, max_error, math.ceil(n_values / n_rows))
         counts = summary.select(F.inline("top").alias("value", "estimate"))

@@ -11,10 +11,13 @@ from pyspark.sql import types as T
 from evenshelf import limits
 from evenshelf.functions.numbers import total
 from evenshelf.functions.text import byte_length
-from evenshelf.scratch import materialize
+from evenshelf.scratch import materialize, materialize_measuring
 
 _WORD_BYTES = 8
 
+# A group this many times smaller than the limit is finished sooner than it could be split.
+_WORTH_SPLITTING = 8
+
 
 class Split(NamedTuple):
     """The rows of groups that fit one task, and those of groups that do not, if there are any."""
@@ -24,20 +27,24 @@ class Split(NamedTuple):
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
-    """Store and measure the one-row-per-key side of a join.
+    """Store and measure the side of a join that has few rows per key.
 
     Within the broadcast limit it is sent to every executor, and the other side is not shuffled.
     Beyond it, both sides are shuffled straight into the join. That is the shape in which adaptive
     execution splits hot keys; it cannot while an aggregate feeds the join directly.
     """
-    stored = materialize(table)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+    return sized_for_join(*materialize_measuring(table, size_in_memory(table)))
+
+
+def size_in_memory(table: DataFrame) -> Column:
+    """An aggregate for the bytes that the table's rows take when uncompressed."""
+    return total(sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's measured size in memory is within the broadcast limit."""
-    row_bytes = sum(_value_bytes(table[field.name], field.dataType) for field in table.schema)
-    return table.agg(total(row_bytes)).first()[0] <= limits.max_broadcast_bytes(table.sparkSession)
+def sized_for_join(stored: DataFrame, n_bytes: int) -> DataFrame:
+    """Mark a stored table of known size as in ``lookup_table``."""
+    fits = n_bytes <= limits.max_broadcast_bytes(stored.sparkSession)
+    return F.broadcast(stored) if fits else stored.hint("merge")
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -58,20 +65,25 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def split_heavy(rows: DataFrame, keys: Sequence[str], size: Column | None = None) -> Split:
+def split_heavy(
+    rows: DataFrame, keys: Sequence[str], size: Column | None = None, stragglers: bool = True
+) -> Split:
     """Separate the groups that are too large for one task.
 
+    With ``stragglers``, so are smaller groups that would still keep the other tasks waiting.
     ``size`` is how many rows each row will grow into; by default one. This scans ``rows``, so
     materialize them first if they are costly to compute.
     """
+    sizes = rows.groupBy(*keys).agg(total(F.lit(1) if size is None else size).alias("_size"))
+    sizes, n_rows, largest = materialize_measuring(sizes, total("_size"), F.max("_size"))
     limit = limits.max_group_rows(rows.sparkSession)
-    sizes = rows.groupBy(*keys).agg(F.sum(F.lit(1) if size is None else size).alias("_size"))
-    heavy = sizes.where(F.col("_size") > limit).drop("_size")
-    if heavy.isEmpty():
+    if stragglers:
+        limit = min(limit, max(n_rows // full_width(rows), limit // _WORTH_SPLITTING))
+    if not largest or largest <= limit:
         return Split(rows, None)
     if not keys:
         return Split(rows.limit(0), rows)
-    heavy = lookup_table(heavy)
+    heavy = lookup_table(sizes.where(F.col("_size") > limit).drop("_size"))
     return Split(
         join_null_safe(rows, heavy, keys, "left_anti"),
         join_null_safe(rows, heavy, keys, "left_semi"),
@@ -103,12 +115,12 @@ def with_offset(
     )
     range_totals = ranges.groupBy(*in_range).agg(F.sum(amount).alias("_total"))
     starts = range_totals.select(
-        *in_range, _sum_before(F.col("_total"), keys, ["_range"]).alias("_start")
+        *in_range, _sum_before(F.col("_total"), keys, ["_range"]).alias("_range_start")
     )
     shifted = attach(ranges, starts, in_range).withColumn(
-        name, F.col("_start") + _sum_before(amount, in_range, order)
+        name, F.col("_range_start") + _sum_before(amount, in_range, order)
     )
-    return summed.unionByName(shifted.drop("_range", "_start"))
+    return summed.unionByName(shifted.drop("_range", "_range_start"))
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:

@@ -19,8 +19,9 @@ from evenshelf.functions.binding import fields_of
 from evenshelf.functions.numbers import highest_first
 from evenshelf.functions.text import STOP_WORDS, extract_terms, term_bag
 from evenshelf.operators.keyed import top_k
-from evenshelf.operators.skew import attach, lookup_table, split_heavy
+from evenshelf.operators.skew import attach, full_width, join_null_safe, lookup_table, split_heavy
 from evenshelf.scratch import materialize
+from evenshelf.session import run_together
 
 KEPT_TERMS = 500
 WEIGHT_DECIMALS = 12
@@ -118,35 +119,49 @@ def tf_idf(bags: DataFrame, key: str, k: int = KEPT_TERMS, ranked: bool = False)
     return weigh(bags, key, vocabulary, k, ranked).drop("df")
 
 
-def tf_idf_within_groups(bags: DataFrame, key: str, group: str, k: int = KEPT_TERMS) -> DataFrame:
+def tf_idf_within_groups(
+    bags: DataFrame, key: str, group: str, k: int = KEPT_TERMS, only: DataFrame | None = None
+) -> DataFrame:
     """Weigh documents against their own group. Gives ``key``, term, ``group``, weight and rank.
 
     A group that fits one task is moved there as bags and finished without another shuffle. A
     larger one stays spread over the cluster, and its frequencies are aggregated and joined back.
+
+    ``only``, a table of distinct terms, narrows the result to those terms and drops the rank. The
+    other terms are then sorted only in documents long enough to be cut.
     """
-    bags = bags.select(key, group, *BAG_COLUMNS)
+
+    def cut(terms: DataFrame, document: Sequence[str], gather: bool) -> DataFrame:
+        weight = F.col("tf") * idf(F.col("_n_documents"), F.col("df"))
+        weights = terms.withColumn("weight", weight)
+        if only is not None:
+            marked = weights.join(only.withColumn("_wanted", F.lit(True)), "term", "left")
+            weights = marked.where(F.col("_wanted") | F.col("_is_long"))
+        kept = top_terms(weights.repartition(*document) if gather else weights, document, k)
+        if only is not None:
+            return kept.where("_wanted").select(key, "term", group, "weight")
+        return kept.select(key, "term", group, "weight", "rank")
+
+    bags = bags.select(key, group, *BAG_COLUMNS, (F.size("terms") > k).alias("_is_long"))
     light, heavy = split_heavy(bags, [group], F.size("terms") + 1)
-    weight = F.col("tf") * idf(F.col("_n_documents"), F.col("df"))
-    columns = [key, "term", group, weight.alias("weight")]
 
     # Sorting on hashes first is much faster than on URLs, which share long prefixes.
     same_group = Window.partitionBy("_group_hash", group)
     same_term = Window.partitionBy(F.xxhash64("_group_hash", "term"), "_group_hash", "term", group)
     gathered = (
         light.withColumn("_group_hash", F.xxhash64(group))
-        .repartition("_group_hash")
+        .repartition(full_width(bags), "_group_hash")
         .withColumn("_n_documents", F.count("*").over(same_group))
     )
     local = term_frequency(gathered).withColumn("df", F.count("*").over(same_term))
-    index = top_terms(local.select(*columns, "_group_hash"), [key, "_group_hash"], k)
-    index = index.drop("_group_hash")
+    index = cut(local, [key, "_group_hash"], gather=False)
     if heavy is None:
         return index
 
     sizes = heavy.groupBy(group).agg(F.count("*").alias("_n_documents"))
     terms = term_frequency(attach(heavy, sizes, [group]))
     spread = attach(terms, document_frequency(heavy, [group]), ["term", group])
-    return index.unionByName(top_terms(spread.select(*columns).repartition(key), [key], k))
+    return index.unionByName(cut(spread, [key], gather=True))
 
 
 def tf_idf_across_groups(counts: DataFrame, group: str, k: int = KEPT_TERMS) -> DataFrame:
@@ -156,11 +171,14 @@ def tf_idf_across_groups(counts: DataFrame, group: str, k: int = KEPT_TERMS) ->
     group's texts joined by spaces, but no group's text or vocabulary is ever in one place.
     """
     counts = materialize(counts)
-    totals = materialize(counts.groupBy(group).agg(F.sum("n").alias("_n_terms")))
     held = counts.where(F.col("term").isNotNull())
-    frequencies = lookup_table(held.groupBy("term").agg(F.count("*").alias("df")))
+    totals, frequencies = run_together(
+        counts.sparkSession,
+        lambda: lookup_table(counts.groupBy(group).agg(F.sum("n").alias("_n_terms"))),
+        lambda: lookup_table(held.groupBy("term").agg(F.count("*").alias("df"))),
+    )
     weight = F.col("n") / F.col("_n_terms") * idf(F.lit(totals.count()), F.col("df"))
-    weights = attach(held, totals, [group]).join(frequencies, "term", "left")
+    weights = join_null_safe(held, totals, [group], "left").join(frequencies, "term", "left")
     return top_terms(weights.select(group, "term", weight.alias("weight")), [group], k)
 
 

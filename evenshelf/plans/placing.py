@@ -7,7 +7,7 @@ from evenshelf.functions.text import byte_length
 from evenshelf.operators.keyed import latest
 from evenshelf.operators.packing import pack_heaviest_first
 from evenshelf.operators.rebalance import extend_assignment
-from evenshelf.scratch import materialize
+from evenshelf.scratch import materialize, materialize_measuring
 from evenshelf.sources.tables import save
 from evenshelf.sources.versioned import Table, VersionedTables
 
@@ -34,10 +34,10 @@ class ShelfAssignment:
 
     def extend(self, weights: DataFrame) -> DataFrame:
         """Place and record the unknown shelves of ``weights``. Returns all with bin and is_new."""
-        placed = materialize(extend_assignment(weights, self.read(), "shelf_url", self._n_workers))
-        added = placed.where("is_new")
-        if not added.isEmpty():
-            self.upsert(added)
+        extended = extend_assignment(weights, self.read(), "shelf_url", self._n_workers)
+        placed, n_new = materialize_measuring(extended, F.count_if("is_new"))
+        if n_new:
+            self.upsert(placed.where("is_new"))
         return placed
 
 

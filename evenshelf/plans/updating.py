@@ -13,7 +13,7 @@ from evenshelf.functions.text import STOP_WORDS
 from evenshelf.operators import tfidf
 from evenshelf.operators.changes import is_put, screen_changes, unapplied_changes, winning_changes
 from evenshelf.operators.skew import lookup_table
-from evenshelf.scratch import materialize
+from evenshelf.scratch import materialize, materialize_measuring
 from evenshelf.sources.index_store import WEIGHTS
 from evenshelf.sources.tables import SCHEMAS
 from evenshelf.sources.versioned import Table, VersionedTables
@@ -39,9 +39,9 @@ class TextStore:
     def merge(self, changes: DataFrame) -> bool:
         """Apply a feed and quarantine its unusable changes. Returns whether any of it was new."""
         usable, unusable = screen_changes(changes)
-        fresh = materialize(unapplied_changes(usable, self.tables.read_unfolded("changes")))
+        fresh, n_fresh = _unapplied(usable, self.tables.read_unfolded("changes"))
         unseen = unusable.join(self.tables.read("quarantine"), "change_id", "left_anti")
-        if fresh.isEmpty() and unseen.isEmpty():
+        if not n_fresh and unseen.isEmpty():
             return False
         self.tables.commit(self.tables.next_version(), changes=fresh, quarantine=unseen.distinct())
         return True
@@ -83,8 +83,8 @@ class RefreshableIndex:
     def refresh(self, changes: DataFrame) -> bool:
         """Replace the shelves that a feed's entries leave or join. Returns whether any was new."""
         usable = screen_changes(changes).accepted
-        fresh = materialize(unapplied_changes(usable, self.tables.read("applied")))
-        if fresh.isEmpty():
+        fresh, n_fresh = _unapplied(usable, self.tables.read("applied"))
+        if not n_fresh:
             return False
 
         stored = self._current("bags").drop("version")
@@ -124,3 +124,7 @@ class RefreshableIndex:
         is_current = F.col("version") == F.coalesce("_replaced_in", F.lit(0))
         marked = rows.join(lookup_table(replacements), "shelf_url", "left")
         return marked.where(is_current).select(*rows.columns)
+
+
+def _unapplied(changes: DataFrame, applied: DataFrame) -> tuple[DataFrame, int]:
+    return materialize_measuring(unapplied_changes(changes, applied), F.count("*"))

@@ -11,6 +11,7 @@ from evenshelf.operators.manifest import parse_id_lists, parse_manifest
 from evenshelf.operators.search import Searches
 from evenshelf.plans.cataloguing import Crawl
 from evenshelf.scratch import materialize, new_folder
+from evenshelf.session import run_together
 from evenshelf.sources.line_files import restore_line_files
 from evenshelf.sources.rules import TextRules
 from evenshelf.sources.tables import read_table, read_table_for_all_cores
@@ -55,7 +56,12 @@ def bags_and_searches(
 ) -> tuple[DataFrame, Searches]:
     """The ``bags`` and the saved searches, split into terms by the same rules."""
     words = stop_words(spark, data_dir)
-    return _bags(spark, data_dir, columns, words), searches(spark, data_dir, words)
+    counted, saved = run_together(
+        spark,
+        lambda: _bags(spark, data_dir, columns, words),
+        lambda: searches(spark, data_dir, words),
+    )
+    return counted, saved
 
 
 def searches(spark: SparkSession, data_dir: str, words: tuple[str, ...]) -> Searches:

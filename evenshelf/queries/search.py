@@ -28,7 +28,7 @@ def best_book_per_shelf(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every search, the book on each shelf to which its terms matter most."""
     bags, searches = inputs.bags_and_searches(spark, data_dir, "shelf_url")
     entries = read_table(spark, data_dir, "shelf_texts")
-    index = tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url")
+    index = tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url", only=searches.vocabulary())
     best = search.best_per_group(index, entries, searches, "entry_id", "shelf_url")
     titled = best.join(entries.select("entry_id", "title"), "entry_id")
     return titled.select("query_id", "shelf_url", "entry_id", "title", "score")
@@ -71,7 +71,7 @@ def search_shelves_then_books(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = inputs.texts(spark, data_dir).select("entry_id", "shelf_url", "body")
     chosen = texts.join(shelves, "shelf_url", "left_semi")
     bags = materialize(tfidf.count_terms(chosen, "body", stop_words))
-    index = tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url")
+    index = tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url", only=searches.vocabulary())
     books = search.best_per_group(
         index, bags, searches, "entry_id", "shelf_url", TOP_PER_LEVEL, within=shelves
     )
@@ -89,7 +89,7 @@ def search_shelves_then_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_term_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why a search is weak: which of its terms are unknown, cut, or weigh nothing on their shelves."""
     bags, searches = inputs.bags_and_searches(spark, data_dir, "shelf_url")
-    index = tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url")
+    index = tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url", only=searches.vocabulary())
     return search.term_coverage(bags, index, searches).select(
         "query_id", "term", "n_in_query", "n_holding", "n_kept", "n_positive"
     )

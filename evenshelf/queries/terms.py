@@ -17,8 +17,8 @@ def extract_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = inputs.texts(spark, data_dir).withColumn("tokens", tokenize(F.col("body")))
     return tokens.withColumn("terms", terms).select(
         "entry_id",
-        F.array_join("tokens", " ").alias("tokens"),
-        F.array_join("terms", " ").alias("terms"),
+        F.concat_ws(" ", "tokens").alias("tokens"),
+        F.concat_ws(" ", "terms").alias("terms"),
         F.size("tokens").cast("long").alias("n_tokens"),
         F.size("terms").cast("long").alias("n_terms"),
     )

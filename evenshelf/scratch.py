@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -16,6 +17,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """As ``materialize``, followed by the values of some aggregates that the same job computes."""
+    observation = Observation()
+    named = {f"measure_{number}": aggregate for number, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *(named[name].alias(name) for name in named)))
+    values = observation.get
+    return stored, *(values[name] for name in named)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{_session_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"

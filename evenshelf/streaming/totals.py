@@ -16,7 +16,7 @@ from evenshelf.functions.text import byte_length
 from evenshelf.operators.changes import CHANGE_ORDER, is_put, screen_changes
 from evenshelf.operators.keyed import latest
 from evenshelf.operators.readings import reading_fault
-from evenshelf.scratch import materialize
+from evenshelf.scratch import materialize, materialize_measuring
 from evenshelf.sources.tables import SCHEMAS
 from evenshelf.sources.versioned import Table
 from evenshelf.streaming.jobs import StreamJob
@@ -46,9 +46,9 @@ class Tally:
 
     def changes(self, stored: DataFrame, arrived: DataFrame) -> dict[str, DataFrame]:
         """The arrived rows that become ``current``, and the differences they make to ``totals``."""
-        arrived = materialize(arrived)
-        first, last = (arrived.agg(bound(self.key[0])).scalar() for bound in (F.min, F.max))
-        nearby = stored.where(F.col(self.key[0]).between(first, last)).select(*arrived.columns)
+        leading = F.col(self.key[0])
+        arrived, first, last = materialize_measuring(arrived, F.min(leading), F.max(leading))
+        nearby = stored.where(leading.between(F.lit(first), F.lit(last))).select(*arrived.columns)
         rivals = nearby.join(arrived.select(*self.key), list(self.key), "left_semi")
 
         # Structs compare field by field, so the greatest is the last in order.
