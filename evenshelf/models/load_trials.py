@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenshelf.functions.clock import hour_of_day
-from evenshelf.operators.skew import lookup_table
+from evenshelf.operators.skew import join_null_safe, lookup_table
 
 RMSE_DECIMALS = 6
 
@@ -65,8 +65,7 @@ def try_candidates(
     misses = (F.col("wh") - c.predict(F.col("fits")[place]) for place, c in enumerate(candidates))
     errors = F.array(*(F.sqrt(F.avg(miss * miss)) for miss in misses)).alias("errors")
     tested = (
-        usable.where(~is_training)
-        .join(fitted, "transformer_id")
+        join_null_safe(usable.where(~is_training), fitted, ["transformer_id"], "inner")
         .groupBy("transformer_id")
         .agg(F.count("*").alias("n_test"), errors)
     )

@@ -59,7 +59,7 @@ class Bins:
                 yield from self._deal(weight, done, count)
                 return
             load = 0 if number is None else self._loads[number]
-            per_bin = min(left, max((self.capacity - load) // weight, 1)) if weight else left
+            per_bin = self._share(self.capacity - load, weight, left)
             if number is None:
                 number = self._open(1 if self.max_bins else left // per_bin)
             alike = self._alike.get(number, 1)
@@ -71,6 +71,13 @@ class Bins:
             yield Stretch(done, 1, filled * per_bin, number, per_bin)
             done += filled * per_bin
 
+    @staticmethod
+    def _share(room: int, weight: int, left: int) -> int:
+        """How many of the items left go into one bin. An item that does not fit is alone there."""
+        if weight > room:
+            return 1
+        return min(left, room // weight) if weight else left
+
     def _deal(self, weight: int, done: int, count: int) -> Iterator[Stretch]:
         """Give items to the lightest bin. Bins within one weight of it take turns in a cycle."""
         loads = self._loads

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from evenshelf import limits
 from evenshelf.functions.numbers import ceil_div, floor_div
 from evenshelf.operators.keyed import Screened, screen
 from evenshelf.operators.packing import add_to_lightest, pack_heaviest_first
@@ -23,6 +24,7 @@ GroupFunction = Callable[[Iterator[pd.DataFrame]], pd.DataFrame]
 PACKED_PARTITIONS = 16
 SPREAD_PARTITIONS = 228
 _HASH_BUCKETS = 65_536
+_WEIGHT_UNITS = 2.0**50
 
 
 def blend(divisors: Mapping[str, float | None]) -> Column:
@@ -61,14 +63,26 @@ def repartition_by_assignment(
 
 
 def balance_partitions(
-    rows: DataFrame, group: str, weights: DataFrame, n_bins: int = PACKED_PARTITIONS
+    rows: DataFrame,
+    group: str,
+    weights: DataFrame,
+    n_bins: int = PACKED_PARTITIONS,
+    exact: bool = True,
 ) -> DataFrame:
     """Pack whole groups into ``n_bins`` partitions by ``weights`` (group, weight); add ``bin``.
 
     The heaviest group sets the capacity, so trailing partitions stay empty when fewer bins finish
     as soon. A group without a weight fails the job.
+
+    Where only evenness matters, pass ``exact=False``: more groups than one task may be given are
+    then placed by ``balance_many``, in parallel.
     """
-    assignment = pack_heaviest_first(weights, [], group, max_bins=n_bins)
+    if exact or weights.count() <= limits.max_group_rows(rows.sparkSession):
+        assignment = pack_heaviest_first(weights, [], group, max_bins=n_bins)
+    else:
+        share = F.coalesce(F.try_divide("weight", weights.agg(F.sum("weight")).scalar()), F.lit(0))
+        integral = weights.withColumn("weight", F.ceil(share * _WEIGHT_UNITS).cast("long"))
+        assignment = balance_many(integral, group, n_bins)
     return _move_all(rows, assignment, group, n_bins)
 
 

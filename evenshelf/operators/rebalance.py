@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evenshelf.operators.packing import add_to_lightest
-from evenshelf.operators.skew import with_offset
+from evenshelf.operators.skew import attach, with_offset
 from evenshelf.scratch import materialize
 
 _MOVE = ["step", "weight", "source", "target"]
@@ -47,7 +47,7 @@ def balancing_moves(placed: DataFrame, key: str, n_bins: int) -> DataFrame:
     moves = materialize(runs.mapInPandas(lambda chunks: _plan_moves(chunks, n_bins), schema))
 
     departures = moves.groupBy("weight", F.col("source").cast("int").alias("bin")).count()
-    affected = placed.join(departures, ["weight", "bin"])
+    affected = attach(placed, departures, ["weight", "bin"], "inner")
     in_line = with_offset(affected, ["weight", "bin"], [key], "_place")
     movable = in_line.where(F.col("_place") < F.col("count")).select(key, "weight", "bin")
 

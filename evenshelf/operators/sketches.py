@@ -40,15 +40,23 @@ def vocabulary_sizes(
 
 
 def weight_quantiles(
-    items: DataFrame, scope: str, quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 2000
+    items: DataFrame, scope: str, quantiles: Mapping[str, float] = QUANTILES, size: int = 2048
 ) -> DataFrame:
-    """Each scope's n_items, max_weight and quantiles, off by at most ``1 / accuracy`` in rank."""
-    estimates = F.percentile_approx("weight", list(quantiles.values()), accuracy)
-    return items.groupBy(scope).agg(
+    """Each scope's n_items, max_weight, and for each quantile an integer weight that occurs in it.
+
+    They come from a KLL sketch, which is exact up to ``size`` items. Beyond that, the default is
+    off by about 0.15% in rank at most.
+    """
+    summaries = items.groupBy(scope).agg(
         F.count("*").alias("n_items"),
         F.max("weight").alias("max_weight"),
-        *(estimates[place].alias(name) for place, name in enumerate(quantiles)),
+        F.kll_sketch_agg_bigint("weight", size).alias("sketch"),
     )
+    estimates = {
+        name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(share))
+        for name, share in quantiles.items()
+    }
+    return summaries.withColumns(estimates).drop("sketch")
 
 
 def heavy_keys(rows: DataFrame, key: str, min_share: float, max_error: float) -> DataFrame:
@@ -84,7 +92,7 @@ def frequent_values(
         counts = held.dropna().groupBy("value").agg(F.count("*").alias("estimate"))
     else:
         summary, n_rows, n_values = materialize_measuring(
-            _sketch(held, tracked), F.sum("n_rows"), F.sum("n_values")
+            _sketch(held, tracked), total("n_rows"), total("n_values")
         )
         if n_values > n_rows * values_per_row:
             return frequent_values(rows, values, min_share, max_error, math.ceil(n_values / n_rows))
@@ -101,7 +109,8 @@ def _sketch(held: DataFrame, tracked: int) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("value"), size).alias("sketch"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), size)
-    return partial.agg(
+    # Grouping by a constant gives no row for empty input, where there is no sketch to combine.
+    return partial.groupBy(F.lit(True)).agg(
         total("n_rows").alias("n_rows"),
         total("n_values").alias("n_values"),
         F.call_function("approx_top_k_estimate", merged, size).alias("top"),

@@ -59,7 +59,10 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null keys match each other. Keeps the key columns of ``rows``."""
+    """An equi-join in which null keys match each other. Keeps the key columns of ``rows``.
+
+    No later step relies on this join's partitioning, which leaves Spark free to split a hot key.
+    """
     renamed = {key: f"_other_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -77,7 +77,8 @@ class Indexer:
     def lay_out(self, entries: DataFrame, manifest: DataFrame, layout_name: str) -> DataFrame:
         """Arrange the manifest's entries, which hold only URLs as yet, in one of the layouts."""
         if layout_name == "pack":
-            return pack_shelves(entries, manifest, self.n_partitions or layout.PACKED_PARTITIONS)
+            n_partitions = self.n_partitions or layout.PACKED_PARTITIONS
+            return pack_shelves(entries, manifest, n_partitions, exact=False)
         if layout_name == "partition":
             n_partitions = self.n_partitions or layout.SPREAD_PARTITIONS
             return layout.spread_partitions(entries, "shelf_url", n_partitions)
@@ -121,10 +122,12 @@ def numbered_entries(manifest: DataFrame) -> DataFrame:
 
 def book_index_tables(bags: DataFrame) -> dict[str, DataFrame]:
     """The weights, document list and failed loads of the whole shelves in ``bags``."""
-    failed = bags.where(F.col("outcome") != LOADED)
+    # The lists are tiny beside the bags, and would otherwise make one small file per partition.
+    documents = bags.drop(*tfidf.BAG_COLUMNS)
+    failed = documents.where(F.col("outcome") != LOADED).hint("rebalance")
     return {
         "weights": tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url"),
-        "documents": bags.drop(*tfidf.BAG_COLUMNS, "reason"),
+        "documents": documents.drop("reason").hint("rebalance"),
         "failed_loads": failed.select("entry_id", "shelf_url", "file_url", "outcome", "reason"),
     }
 

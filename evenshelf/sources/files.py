@@ -9,12 +9,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and authority, as Spark reports the paths of files."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -1,5 +1,7 @@
 """The input tables, each stored as ``NAME.parquet`` in one folder, and plain Parquet output."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from evenshelf.session import run_together
@@ -53,6 +55,11 @@ def read_table_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> D
     return table
 
 
+def read_existing(spark: SparkSession, schema: str, paths: Iterable[str]) -> DataFrame:
+    """The rows of those Parquet folders that exist so far, which may be none."""
+    return spark.read.schema(schema).parquet(*(path for path in paths if files.exists(spark, path)))
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet folder and return a DataFrame that reads it. Fails if the path exists."""
     rows.write.parquet(path)

@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from evenshelf.sources import files
-from evenshelf.sources.tables import save_all
+from evenshelf.sources.tables import read_existing, save_all
 
 _MARKER = "_COMMITTED"
 
@@ -86,8 +86,7 @@ class VersionedTables:
         snapshots = [number for number in versions if number % self.snapshot_every == 0]
         first = max(snapshots, default=0) if table.fold else 0
         paths = (f"{path}/{name}" for number, path in versions.items() if number >= first)
-        reader = self.spark.read.schema(StructType.fromDDL(table.schema).add("version", LongType()))
-        return reader.parquet(*(path for path in paths if files.exists(self.spark, path)))
+        return read_existing(self.spark, f"{table.schema}, version long", paths)
 
     def _stamp(self, name: str, rows: DataFrame, version: int) -> DataFrame:
         declared = rows.to(StructType.fromDDL(self.tables[name].schema))

@@ -13,10 +13,7 @@ from evenshelf.streaming.jobs import StreamJob
 
 
 class ShelfWeights(StreamJob):
-    """From a stream of manifest lines, every shelf's n_lines, n_books and n_bytes.
-
-    Malformed lines are appended to ``quarantine``.
-    """
+    """From a stream of manifest lines, every shelf's n_lines, n_books and n_bytes."""
 
     TABLES = {
         "weights": Table(
@@ -33,6 +30,10 @@ class ShelfWeights(StreamJob):
     def result(self) -> DataFrame:
         return self.tables.read("weights")
 
+    def quarantine(self) -> DataFrame:
+        """The malformed lines."""
+        return self._appended("quarantine", "file_name string, line_text string, reason string")
+
 
 class MirrorState(StreamJob):
     """From a stream of probes, every URL's latest one and whether the file ``is_present``."""

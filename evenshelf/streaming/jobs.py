@@ -10,6 +10,7 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from evenshelf.sources.tables import read_existing
 from evenshelf.sources.versioned import Table, VersionedTables
 
 
@@ -54,6 +55,9 @@ class StreamJob(ABC):
     def _append(self, rows: DataFrame, name: str) -> DataStreamWriter:
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
 
+    def _appended(self, name: str, schema: str) -> DataFrame:
+        return read_existing(self.spark, schema, [f"{self.folder}/{name}"])
+
     def _commit_each_batch(
         self, rows: DataFrame, changes: Callable[[DataFrame], dict[str, DataFrame]]
     ) -> DataStreamWriter:

@@ -16,10 +16,7 @@ from evenshelf.streaming.jobs import StreamJob
 
 
 class FileTerms(StreamJob):
-    """From a stream of book files, each file's terms with their count ``n`` and share ``tf``.
-
-    Files without bytes are appended to ``unreadable``.
-    """
+    """From a stream of book files, each file's terms with their count ``n`` and share ``tf``."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: TextRules = TextRules()) -> None:
         super().__init__(spark, folder)
@@ -35,8 +32,11 @@ class FileTerms(StreamJob):
         }
 
     def result(self) -> DataFrame:
-        reader = self.spark.read.schema("url string, term string, n long, tf double")
-        return reader.parquet(f"{self.folder}/counts")
+        return self._appended("counts", "url string, term string, n long, tf double")
+
+    def unreadable(self) -> DataFrame:
+        """The files that arrived without bytes."""
+        return self._appended("unreadable", "url string, modified_at timestamp")
 
 
 class DocumentFrequency(StreamJob):

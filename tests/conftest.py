@@ -5,6 +5,7 @@ import pytest
 
 from evenshelf import limits
 from evenshelf.session import build_session
+from tests import odd_library
 from tests.support import settings
 
 
@@ -37,6 +38,17 @@ def tiny_dir(data_root):
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return odd_library.write_tables(tmp_path_factory.mktemp("odd"), odd_library.TABLES)
+
+
+@pytest.fixture(scope="session", params=["data_dir", "odd_dir"])
+def either_dir(request):
+    """Run a test twice: on the generated tables, and on the hand-made awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(params=["small_data_plan", "large_data_plan"])
 def either_plan(request, spark):
     """Run a test twice: as usual, and with limits so low that any group is hot and no table small."""

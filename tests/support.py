@@ -1,14 +1,39 @@
 """Helpers for comparing Spark results with DuckDB and with plain Python."""
 
 from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from evenshelf.sources.tables import SCHEMAS
 
 
+def at(hours):
+    """The instant so many hours after the start of March 2024."""
+    return datetime(2024, 3, 1, tzinfo=UTC) + timedelta(hours=hours)
+
+
+def arrow_table(rows, schema):
+    arrow_schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+
+
+def frame(spark, rows, schema):
+    """A DataFrame of tuples, with a DDL schema or that of the named input table."""
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+def evaluate(spark, function, values, kind="string"):
+    """What a column function gives for each of the values, in order."""
+    table = frame(spark, enumerate(values), f"place int, value {kind}").repartition(2)
+    rows = table.select("place", function(table["value"])).collect()
+    return [result for _, result in sorted(rows, key=lambda row: row.place)]
+
+
 @contextmanager
 def settings(spark, values):
     earlier = {name: spark.conf.get(name, None) for name in values}
@@ -30,7 +55,7 @@ def run_sql(sql, data_dir):
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual, expected):
@@ -45,16 +70,16 @@ def assert_same_table(actual, expected):
     np.testing.assert_allclose(actual_numbers, expected_numbers, rtol=1e-9, atol=1e-12)
 
 
-def tuples(frame, *columns):
+def tuples(table, *columns):
     """A DataFrame's rows as sorted tuples, with nulls first."""
-    rows = (frame.select(*columns) if columns else frame).collect()
+    rows = (table.select(*columns) if columns else table).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
-def plan_of(frame):
+def plan_of(table):
     """The physical plan that a DataFrame ends up with once it has run."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    table.collect()
+    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def _describe(schema):
