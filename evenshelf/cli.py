@@ -49,7 +49,7 @@ _OPTIONS = {
     "find": {"choices": list(_SEARCHES), "default": "books"},
     "readings": {"help": "Parquet table of meter deliveries"},
     "models": {"nargs": "+", "choices": list(_CANDIDATES), "default": list(_CANDIDATES)},
-    "split": {"type": datetime.fromisoformat, "help": "start of the test period, in UTC by default"},
+    "split": {"type": datetime.fromisoformat, "help": "start of the test period; UTC by default"},
     "name": {"help": "the report's name"},
     "data": {"help": "folder of input tables"},
 }

@@ -78,7 +78,8 @@ def _entity_character(name: Column) -> Column:
     code_point = F.when(is_character, code).otherwise(_REPLACEMENT_CHARACTER)
     # The leading space keeps the decoder from taking U+FEFF for a byte order mark.
     encoded = F.unhex(F.format_string("%08x%08x", F.lit(ord(" ")), code_point))
-    return F.coalesce(F.try_element_at(named, name), F.substr(F.decode(encoded, "UTF-32"), F.lit(2)))
+    numbered = F.substr(F.decode(encoded, "UTF-32"), F.lit(2))
+    return F.coalesce(F.try_element_at(named, name), numbered)
 
 
 def _leading_element_text(markup: Column) -> Column:

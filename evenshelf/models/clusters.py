@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from evenshelf.functions.numbers import total
 from evenshelf.operators.skew import lookup_table, size_in_memory, sized_for_join
-from evenshelf.operators.vectors import dot_products, sum_by_label
+from evenshelf.operators.vectors import dot_products, fingerprint, sum_by_label
 from evenshelf.scratch import materialize, materialize_measuring
 
 _NOISE = 1e-12
@@ -38,7 +38,7 @@ def cluster_vectors(
     It stops when at most ``max_unsettled`` of the documents are closer, by more than ``tolerance``,
     to another centre than to their own.
     """
-    vectors = materialize(vectors.withColumn("vector_id", _fingerprint()))
+    vectors = materialize(vectors.withColumn("vector_id", fingerprint()))
     distinct = materialize(
         vectors.groupBy("vector_id").agg(
             F.count("*").alias("copies"),
@@ -80,12 +80,6 @@ def cluster_vectors(
     )
 
 
-def _fingerprint() -> Column:
-    rounded = F.transform("weights", lambda weight: F.rint(weight / _NOISE).cast("long"))
-    halves = (F.hex(F.xxhash64(F.lit(half), "terms", rounded)) for half in range(2))
-    return F.concat_ws("-", *halves)
-
-
 def _seed(distinct: DataFrame, n_clusters: int) -> DataFrame:
     """Start a cluster from each of the lowest fingerprints; the rest join the nearest of those."""
     lowest = distinct.select("vector_id").orderBy("vector_id").take(n_clusters)

@@ -1,8 +1,8 @@
 """Search by example: each book's most similar other books, without comparing all pairs.
 
 Most of a high cosine comes from a few terms that weigh much in both documents. So each document
-looks up its heaviest terms, meets the documents for which those terms weigh most, and has its best
-few matches scored exactly. That work is linear in the corpus.
+looks up its heaviest terms, meets the documents that lead in those terms, and has its best few
+matches scored exactly. That work is linear in the corpus.
 
 The search then measures itself: a fixed number of documents get their true neighbours by an exact
 scan. While it finds too little of their similarity it is repeated twice as wide, which in the end
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from evenshelf.functions.numbers import highest_first, total
 from evenshelf.operators.keyed import top_k
 from evenshelf.operators.skew import full_width, lookup_table
-from evenshelf.operators.vectors import components, dot_products, sum_by_label
+from evenshelf.operators.vectors import components, dot_products, fingerprint, sum_by_label
 from evenshelf.scratch import materialize
 from evenshelf.session import run_together
 
@@ -34,46 +34,64 @@ def similar_books(
     be found for the audited documents, and ``width`` is where the search starts.
     """
     # Fixed-width hashes stand in for the terms, which makes every join and comparison cheaper.
-    vectors = materialize(vectors.withColumn("terms", F.transform("terms", lambda t: F.xxhash64(t))))
+    hashes = F.transform("terms", lambda term: F.xxhash64(term))
+    vectors = materialize(vectors.withColumn("terms", hashes))
     audited = materialize(_audit_set(vectors))
+    postings = _without_surplus_copies(vectors, k).select(*_as_neighbour(), components())
     attainable, found = run_together(
         vectors.sparkSession,
-        lambda: _summed_cosine(_exact_neighbours(audited, vectors, k)),
-        lambda: _search(vectors, k, width),
+        lambda: _summed_cosine(_exact_neighbours(audited, vectors, k), audited),
+        lambda: _search(vectors, postings, k, width),
     )
-    audited_ids = F.broadcast(audited.select("entry_id"))
-    while _summed_cosine(found.join(audited_ids, "entry_id")) < min_recall * attainable - MIN_COSINE:
+    while _summed_cosine(found, audited) < min_recall * attainable - MIN_COSINE:
+        # Many versions of one book may have crowded all others out, so thin those as well.
+        varied = _leaders(postings, ["term", "other_book"], max(k, width // 4))
         width *= 2
-        found = _search(vectors, k, width)
+        found = _search(vectors, varied, k, width)
     return found
 
 
-def _search(vectors: DataFrame, k: int, width: int) -> DataFrame:
-    postings = vectors.select(
-        F.col("entry_id").alias("neighbour_id"), F.col("book_id").alias("other_book"), components()
-    )
-    leaders = top_k(postings, ["term"], [F.abs("weight").desc(), "neighbour_id"], width)
+def _search(vectors: DataFrame, postings: DataFrame, k: int, width: int) -> DataFrame:
     by_strength = F.zip_with(
         "terms", "weights", lambda t, w: F.struct((-F.abs(w)).alias("order"), t, w)
     )
     heaviest = F.inline(F.slice(F.sort_array(by_strength), 1, width)).alias("order", "term", "own")
     partial = (
         vectors.select("entry_id", "book_id", heaviest)
-        .join(lookup_table(leaders.drop("rank")), "term")
-        .where(F.col("book_id") != F.col("other_book"))
-        .select("entry_id", "neighbour_id", (F.col("own") * F.col("weight")).alias("product"))
         .repartition(full_width(vectors), "entry_id")
+        .join(lookup_table(_leaders(postings, ["term"], width)), "term")
+        .where(F.col("book_id") != F.col("other_book"))
         .groupBy("entry_id", "neighbour_id")
-        .agg(F.sum("product").alias("cosine"))
+        .agg(F.sum(F.col("own") * F.col("weight")).alias("cosine"))
     )
     shortlist = _nearest(partial, max(k, width // 2)).select("entry_id", "neighbour_id")
 
     maps = vectors.select("entry_id", F.map_from_arrays("terms", "weights").alias("own"))
-    pairs = shortlist.join(maps.toDF("neighbour_id", "other"), "neighbour_id").join(maps, "entry_id")
+    others = maps.toDF("neighbour_id", "other")
+    pairs = shortlist.join(others, "neighbour_id").join(maps, "entry_id")
     scored = pairs.select("entry_id", "neighbour_id", _dot("own", "other").alias("cosine"))
     return materialize(_nearest(scored, k))
 
 
+def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """Leave out the documents that can be nobody's neighbour, as equal ones win every tie.
+
+    Whichever book is searching, ``k`` equal documents of other books remain if there were as many.
+    """
+    copies = vectors.select("entry_id", "book_id", fingerprint().alias("vector_id"))
+    of_each_book = top_k(copies, ["vector_id", "book_id"], ["entry_id"], k)
+    needed = top_k(of_each_book, ["vector_id"], ["entry_id"], 2 * k).select("entry_id")
+    return vectors.join(lookup_table(needed), "entry_id", "left_semi")
+
+
+def _leaders(postings: DataFrame, keys: list[str], n: int) -> DataFrame:
+    return top_k(postings, keys, [F.abs("weight").desc(), "neighbour_id"], n).drop("rank")
+
+
+def _as_neighbour() -> list[Column]:
+    return [F.col("entry_id").alias("neighbour_id"), F.col("book_id").alias("other_book")]
+
+
 def _dot(left: str, right: str) -> Column:
     products = F.map_values(F.map_zip_with(left, right, lambda _, x, y: x * y))
     return F.aggregate(products, F.lit(0.0), lambda so_far, xy: F.coalesce(so_far + xy, so_far))
@@ -91,14 +109,12 @@ def _audit_set(vectors: DataFrame) -> DataFrame:
 
 def _exact_neighbours(audited: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     by_term = lookup_table(sum_by_label(audited, "label", AUDITED_DOCUMENTS, F.lit(1.0)))
-    cosines = dot_products(vectors, ["entry_id", "book_id"], by_term, AUDITED_DOCUMENTS).select(
-        F.col("entry_id").alias("neighbour_id"),
-        F.col("book_id").alias("other_book"),
-        F.posexplode("dots").alias("label", "cosine"),
-    )
+    dots = dot_products(vectors, ["entry_id", "book_id"], by_term, AUDITED_DOCUMENTS)
+    cosines = dots.select(*_as_neighbour(), F.posexplode("dots").alias("label", "cosine"))
     pairs = cosines.join(F.broadcast(audited.select("label", "entry_id", "book_id")), "label")
     return _nearest(pairs.where(F.col("book_id") != F.col("other_book")), k)
 
 
-def _summed_cosine(neighbours: DataFrame) -> float:
-    return neighbours.agg(total("cosine")).first()[0]
+def _summed_cosine(neighbours: DataFrame, audited: DataFrame) -> float:
+    of_audited = neighbours.join(F.broadcast(audited.select("entry_id")), "entry_id")
+    return of_audited.agg(total("cosine")).first()[0]

@@ -11,7 +11,7 @@ _SCHEMA = "base double, per_book double, per_byte double"
 
 @dataclass(frozen=True)
 class ShelfCost:
-    """``millis = base + per_book * n_books + per_byte * n_bytes``; all None without a unique fit."""
+    """``millis = base + per_book * n_books + per_byte * n_bytes``; None without a unique fit."""
 
     base: float | None = None
     per_book: float | None = None

@@ -15,7 +15,7 @@ from evenshelf.scratch import materialize
 
 _TOPICS = "topic int, leading_terms array<string>"
 _MIXES = "shelf_url string, topic int, share double"
-_BOOKS_PER_STEP = 1000
+_MIN_BOOKS_PER_STEP = 1000
 _MAX_TOPICAL_SHARE = 0.1
 
 
@@ -54,7 +54,8 @@ def fit_topics(
     counted = materialize(
         counter.transform(texts).select("shelf_url", F.size("terms").alias("length"), "features")
     )
-    step_share = min(1.0, _BOOKS_PER_STEP / n_books)
+    # The steps add up to one pass over a large corpus, and to several over a small one.
+    step_share = min(1.0, max(1 / n_steps, _MIN_BOOKS_PER_STEP / n_books))
     model = LDA(k=n_topics, maxIter=n_steps, subsamplingRate=step_share, seed=seed).fit(counted)
 
     described = model.describeTopics(n_leading_terms).collect()
@@ -65,7 +66,7 @@ def fit_topics(
 
 
 def _topical_terms(texts: DataFrame, n_books: int, size: int) -> list[str]:
-    """The most widely used terms, with those too common to mark a topic taken only as a last resort."""
+    """The most widely used terms, but for those too common to mark a topic, unless all are."""
     frequencies = materialize(
         document_frequency(texts.select(F.array_distinct("terms").alias("terms")))
     )
@@ -75,7 +76,7 @@ def _topical_terms(texts: DataFrame, n_books: int, size: int) -> list[str]:
 
 
 def _shelf_mixes(inferred: DataFrame, n_topics: int) -> DataFrame:
-    mixes = inferred.select("shelf_url", "length", vector_to_array("topicDistribution").alias("mix"))
+    mixes = inferred.withColumn("mix", vector_to_array("topicDistribution"))
     masses = F.array(*(F.sum(F.get("mix", n) * F.col("length")) for n in range(n_topics)))
     whole = F.aggregate("masses", F.lit(0.0), lambda so_far, mass: so_far + mass)
     share = F.coalesce(F.try_divide("mass", "whole"), F.lit(1 / n_topics))

@@ -19,7 +19,7 @@ def latest_probes(probes: DataFrame) -> DataFrame:
 
 
 def plan_probes(books: DataFrame, probes: DataFrame, mirror_root: str) -> DataFrame:
-    """Every book's candidate ``url`` by ``priority``, with the time and status of its last probe."""
+    """Every book's candidate ``url`` by ``priority``, with its last probe's time and status."""
     candidates = F.posexplode(urls.candidate_urls(F.col("book_id"), mirror_root))
     return (
         books.select("book_id")

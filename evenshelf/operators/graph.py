@@ -29,7 +29,8 @@ def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
         reached = union_all(levels)
         targets = edges.join(frontier, "node", "left_semi").select(F.col("target").alias("node"))
         unseen = targets.distinct().join(reached, "node", "left_anti")
-        frontier, size = materialize_measuring(unseen.withColumn("depth", F.lit(depth)), F.count("*"))
+        level = unseen.withColumn("depth", F.lit(depth))
+        frontier, size = materialize_measuring(level, F.count("*"))
         if not size:
             return reached
         levels.append(frontier)

@@ -42,7 +42,7 @@ def parse_id_lists(lines: DataFrame) -> Screened:
 
 
 def manifest_entries(manifest: DataFrame) -> DataFrame:
-    """One row per entry, with its line's columns, its ``pos`` there, book_id, title and file_url."""
+    """One row per entry: its line's columns, its ``pos`` there, book_id, title and file_url."""
     return _unnest(manifest, "entries", "entry").select("*", "entry.*").drop("entry")
 
 
@@ -68,7 +68,7 @@ def audit_manifest(lines: DataFrame, files: DataFrame) -> DataFrame:
     """
     manifest = parse_manifest(lines).accepted
     line = ["line_id", "shelf_url", "n_bytes"]
-    lengths = files.select(F.col("url").alias("file_url"), F.octet_length("raw_bytes").alias("size"))
+    lengths = files.select("url", F.octet_length("raw_bytes")).toDF("file_url", "size")
     n_entries = F.count("book_id")
     findings = (
         manifest.select(*line, F.inline_outer("entries"))

@@ -83,7 +83,7 @@ def pack_heaviest_first(
     if not isinstance(items.schema["weight"].dataType, T.IntegralType):
         return pack_in_order(items, scope, order, capacity, max_bins, loads).drop("load_after")
     rule = _Rule(capacity, max_bins, loads)
-    light, heavy = split_heavy(items, scope, stragglers=False)
+    light, heavy, _ = split_heavy(items, scope, stragglers=False)
     packed = _place_each(rule.stamp(light), scope, order, loads).drop("load_after")
     if heavy is None:
         return packed
@@ -100,7 +100,7 @@ def pack_in_order(
 ) -> DataFrame:
     """Add each item's ``bin`` and that bin's ``load_after``, packing in an order without ties."""
     rule = _Rule(capacity, max_bins, loads)
-    light, heavy = split_heavy(items, scope, stragglers=False)
+    light, heavy, _ = split_heavy(items, scope, stragglers=False)
     packed = _place_each(rule.stamp(light), scope, order, loads)
     if heavy is None:
         return packed

@@ -20,10 +20,11 @@ _WORTH_SPLITTING = 8
 
 
 class Split(NamedTuple):
-    """The rows of groups that fit one task, and those of groups that do not, if there are any."""
+    """The groups that fit one task, the others if there are any, and the size of all together."""
 
     light: DataFrame
     heavy: DataFrame | None
+    n_rows: int
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
@@ -83,13 +84,14 @@ def split_heavy(
     if stragglers:
         limit = min(limit, max(n_rows // full_width(rows), limit // _WORTH_SPLITTING))
     if not largest or largest <= limit:
-        return Split(rows, None)
+        return Split(rows, None, n_rows)
     if not keys:
-        return Split(rows.limit(0), rows)
+        return Split(rows.limit(0), rows, n_rows)
     heavy = lookup_table(sizes.where(F.col("_size") > limit).drop("_size"))
     return Split(
         join_null_safe(rows, heavy, keys, "left_anti"),
         join_null_safe(rows, heavy, keys, "left_semi"),
+        n_rows,
     )
 
 
@@ -107,7 +109,7 @@ def with_offset(
     shifted by the totals of the ranges before it.
     """
     amount = F.lit(1) if amount is None else amount
-    light, heavy = split_heavy(rows, keys)
+    light, heavy, _ = split_heavy(rows, keys)
     summed = light.withColumn(name, _sum_before(amount, keys, order))
     if heavy is None:
         return summed
@@ -131,11 +133,17 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), tables)
 
 
-def full_width(rows: DataFrame) -> int:
-    """A partition count for steps that multiply their rows, where input size is a poor guide."""
+def full_width(rows: DataFrame, n_rows: int | None = None) -> int:
+    """A partition count for steps that multiply their rows, where input size is a poor guide.
+
+    It is at least the number of cores. If the step is known to make only ``n_rows``, it is no more
+    than they need.
+    """
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n_rows is not None:
+        width = min(width, n_rows * _WORTH_SPLITTING // limits.max_group_rows(spark))
+    return max(width, spark.sparkContext.defaultParallelism)
 
 
 def _sum_before(amount: Column, keys: Sequence[str], order: Sequence[Column | str]) -> Column:

@@ -143,14 +143,14 @@ def tf_idf_within_groups(
         return kept.select(key, "term", group, "weight", "rank")
 
     bags = bags.select(key, group, *BAG_COLUMNS, (F.size("terms") > k).alias("_is_long"))
-    light, heavy = split_heavy(bags, [group], F.size("terms") + 1)
+    light, heavy, n_postings = split_heavy(bags, [group], F.size("terms") + 1)
 
     # Sorting on hashes first is much faster than on URLs, which share long prefixes.
     same_group = Window.partitionBy("_group_hash", group)
     same_term = Window.partitionBy(F.xxhash64("_group_hash", "term"), "_group_hash", "term", group)
     gathered = (
         light.withColumn("_group_hash", F.xxhash64(group))
-        .repartition(full_width(bags), "_group_hash")
+        .repartition(full_width(bags, n_postings), "_group_hash")
         .withColumn("_n_documents", F.count("*").over(same_group))
     )
     local = term_frequency(gathered).withColumn("df", F.count("*").over(same_term))

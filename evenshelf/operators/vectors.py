@@ -9,7 +9,7 @@ from evenshelf.functions.binding import let
 
 
 def unit_vectors(index: DataFrame, key: str) -> DataFrame:
-    """Gather a cut index into vectors of length 1. Documents with only zero weights are left out."""
+    """Gather a cut index into vectors of length 1, without the documents that weigh all zero."""
     entries = F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("entries")
     gathered = index.where(F.col("weight") != 0).groupBy(key).agg(entries)
     weights = F.col("entries.weight")
@@ -18,6 +18,12 @@ def unit_vectors(index: DataFrame, key: str) -> DataFrame:
     return gathered.select(key, F.col("entries.term").alias("terms"), scaled.alias("weights"))
 
 
+def fingerprint() -> Column:
+    """A 128-bit name that vectors share when they are equal but for rounding."""
+    rounded = F.transform("weights", lambda weight: F.rint(weight * 1e12).cast("long"))
+    return F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(half), "terms", rounded)) for half in (0, 1)))
+
+
 def components() -> Column:
     """Select one row of ``term`` and ``weight`` for each component of a vector."""
     return F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")

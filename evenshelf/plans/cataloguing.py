@@ -13,7 +13,7 @@ from evenshelf.operators.skew import full_width
 from evenshelf.scratch import materialize
 from evenshelf.session import run_together
 from evenshelf.sources import line_files
-from evenshelf.sources.mirrors import LOADED, MISSING, Mirror, WebMirror
+from evenshelf.sources.mirrors import GONE_STATUSES, LOADED, MISSING, Mirror, WebMirror
 from evenshelf.sources.tables import save, save_all
 
 
@@ -118,7 +118,7 @@ def fetch_remote_files(shelves: DataFrame, mirror: WebMirror, output: str) -> Da
 
     # Some servers refuse probes yet serve the file, so only a plain "not found" is taken as final.
     by_url = probes.withColumnRenamed("url", "file_url")
-    not_found = F.col("http_status").eqNullSafe(404)
+    not_found = F.col("http_status").isin(*GONE_STATUSES).eqNullSafe(True)
     to_load = by_url.where(~not_found).repartition(full_width(wanted), "file_url")
     downloads = mirror.load(to_load).withColumn("n_fetched", F.octet_length("raw_bytes"))
     saved = save(downloads.withColumnRenamed("file_url", "url"), f"{output}/files")

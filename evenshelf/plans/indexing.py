@@ -18,8 +18,9 @@ from evenshelf.operators.manifest import manifest_entries
 from evenshelf.operators.shelf_loads import pack_shelves
 from evenshelf.plans.cataloguing import Crawl
 from evenshelf.scratch import materialize
+from evenshelf.session import run_together
 from evenshelf.sources import files
-from evenshelf.sources.index_store import SavedIndex, write_index
+from evenshelf.sources.index_store import SavedIndex, write_index, write_shelf_index
 from evenshelf.sources.line_files import read_manifest
 from evenshelf.sources.mirrors import LOADED, Mirror
 from evenshelf.sources.rules import TextRules
@@ -53,7 +54,7 @@ class Indexer:
         """
         layout_name = mode.removesuffix(_FULL)
         if layout_name not in LAYOUTS:
-            raise ValueError(f"unknown mode {mode!r}: use one of {LAYOUTS}, with or without {_FULL}")
+            raise ValueError(f"unknown mode {mode!r}: use one of {LAYOUTS}, or append {_FULL}")
         if files.child_names(self.spark, output):
             raise FileExistsError(f"{output} is not empty")
 
@@ -67,12 +68,12 @@ class Indexer:
 
         manifest = materialize(manifest.select("shelf_url", "entries", "n_books", "n_bytes"))
         bags = self.load_bags(self.lay_out(numbered_entries(manifest), manifest, layout_name))
-        further["shelves"] = shelves = manifest.select("shelf_url").distinct()
+        shelves = manifest.select("shelf_url").distinct()
+        jobs = [lambda: write_index(output, **book_index_tables(bags), shelves=shelves, **further)]
         if mode.endswith(_FULL):
-            with_empty_shelves = bags.unionByName(shelves, allowMissingColumns=True)
-            counts = tfidf.merge_bags(with_empty_shelves, "shelf_url")
-            further["shelf_weights"] = tfidf.tf_idf_across_groups(counts, "shelf_url")
-        return write_index(output, **book_index_tables(bags), **further)
+            jobs.append(lambda: write_shelf_index(output, shelf_index(bags, shelves)))
+        run_together(self.spark, *jobs)
+        return SavedIndex(self.spark, output)
 
     def lay_out(self, entries: DataFrame, manifest: DataFrame, layout_name: str) -> DataFrame:
         """Arrange the manifest's entries, which hold only URLs as yet, in one of the layouts."""
@@ -132,6 +133,13 @@ def book_index_tables(bags: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def shelf_index(bags: DataFrame, shelves: DataFrame) -> DataFrame:
+    """The weights of whole shelves against each other, with empty ``shelves`` counted too."""
+    with_empty_shelves = bags.unionByName(shelves, allowMissingColumns=True)
+    counts = tfidf.merge_bags(with_empty_shelves, "shelf_url")
+    return tfidf.tf_idf_across_groups(counts, "shelf_url")
+
+
 def index_texts(texts: DataFrame, stop_words: Collection[str], output: str) -> SavedIndex:
     """Index, within their shelves, entries whose text is already at hand in a ``body`` column."""
     bags = materialize(tfidf.count_terms(texts, "body", stop_words))

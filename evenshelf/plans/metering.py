@@ -29,7 +29,7 @@ def run_model_trials(
 
 
 def forecast_loads(deliveries: DataFrame, start: datetime, n_hours: int, output: str) -> DataFrame:
-    """Save a model of each transformer's load before ``start``, and forecast from the saved ones."""
+    """Save a model of each transformer's load before ``start``, and forecast from those."""
     history = readings.valid_readings(deliveries.where(F.col("read_at") < F.lit(start)))
     profiles = load_forecast.fit_profiles(readings.hourly_loads(history))
     return load_forecast.forecast(save(profiles, f"{output}/profiles"), start, n_hours)

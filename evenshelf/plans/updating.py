@@ -55,7 +55,8 @@ class TextStore:
             "entry_id", F.lit("updated").alias("origin")
         )
         puts = self.tables.read("changes").where(is_put()).select(*loaded.columns)
-        return kept.unionByName(puts.join(replaced, "entry_id", "left").fillna("inserted", "origin"))
+        put = puts.join(replaced, "entry_id", "left").fillna("inserted", "origin")
+        return kept.unionByName(put)
 
 
 class RefreshableIndex:

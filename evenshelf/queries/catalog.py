@@ -50,7 +50,7 @@ def resolve_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a manifest of every listed shelf's books, titles, files and size, and return its lines."""
+    """Save a manifest of every listed shelf's books, titles, files and size; return its lines."""
     return cataloguing.build_catalog(inputs.crawl(spark, data_dir), new_folder(spark, "catalog"))
 
 

@@ -148,7 +148,8 @@ CATALOG_DRIFT = statement(
     ID_LISTS,
     """
 SELECT shelf_url, book_id, coalesce(was, 0) AS n_saved, coalesce(has, 0) AS n_current,
-    CASE WHEN was IS NULL THEN 'added' WHEN has IS NULL THEN 'removed' ELSE 'recounted' END AS change
+    CASE WHEN was IS NULL THEN 'added' WHEN has IS NULL THEN 'removed' ELSE 'recounted' END
+        AS change
 FROM (SELECT shelf_url, book_id, count(*) AS was FROM listed_ids GROUP BY ALL)
 FULL JOIN (SELECT shelf_url, book_id, count(*) AS has FROM members GROUP BY ALL)
     USING (shelf_url, book_id)

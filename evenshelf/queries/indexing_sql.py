@@ -51,4 +51,5 @@ SELECT shelf_url, n_books AS n_docs,
 FROM manifest_shelves s""",
 )
 
-SHELF_TOTALS_BY_MODE = f"SELECT unnest(['skew', 'partition', 'pack']) AS mode, * FROM ({SHELF_TOTALS})"
+SHELF_TOTALS_BY_MODE = f"""
+SELECT unnest(['skew', 'partition', 'pack']) AS mode, * FROM ({SHELF_TOTALS})"""

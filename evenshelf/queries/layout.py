@@ -70,7 +70,8 @@ def improve_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the few moves that even out the extended assignment, and give each shelf's two slots."""
     weights, known = _byte_weights(spark, data_dir), _last_slots(spark, data_dir)
     placed = materialize(rebalance.extend_assignment(weights, known, "shelf_url", WORKERS))
-    moves = save(rebalance.balancing_moves(placed, "shelf_url", WORKERS), new_folder(spark, "moves"))
+    planned = rebalance.balancing_moves(placed, "shelf_url", WORKERS)
+    moves = save(planned, new_folder(spark, "moves"))
     return placed.join(moves.select("shelf_url", "new_bin"), "shelf_url", "left").select(
         "shelf_url",
         F.col("weight").alias("n_bytes"),

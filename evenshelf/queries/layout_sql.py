@@ -71,7 +71,8 @@ placed AS (
     FROM stored LEFT JOIN manifest USING (file_name)
     UNION ALL
     SELECT 'packed', number, shelf_url, written, line_bytes
-    FROM range(16) r(number) LEFT JOIN packed ON bin = number LEFT JOIN manifest ON shelf_url = item),
+    FROM range(16) r(number)
+    LEFT JOIN packed ON bin = number LEFT JOIN manifest ON shelf_url = item),
 loads AS (
     SELECT layout, number::INT AS partition_id, count(DISTINCT shelf_url) AS n_shelves,
         coalesce(sum(len(written)), 0)::BIGINT AS n_books,
@@ -97,7 +98,8 @@ GROUP BY measure""",
 BALANCED_PARTITIONS = statement(
     _TEXT_SIZES,
     packing(f"SELECT 0 AS scope, shelf_url AS item, {_BLEND} AS weight FROM sizes", max_bins="16"),
-    "SELECT entry_id, shelf_url, bin AS partition_id FROM shelf_texts JOIN packed ON item = shelf_url",
+    """
+SELECT entry_id, shelf_url, bin AS partition_id FROM shelf_texts JOIN packed ON item = shelf_url""",
 )
 
 ASSIGNED_PARTITIONS = statement(

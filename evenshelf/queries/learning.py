@@ -30,7 +30,7 @@ def cluster_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_shelf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A shelf for each later book from a model saved from the earlier ones, and whether it is right."""
+    """A shelf for each later book by a model saved from the earlier ones, and if it is right."""
     texts, stop_words = inputs.texts(spark, data_dir), inputs.stop_words(spark, data_dir)
     folder = new_folder(spark, "shelver")
     Shelver.fit(texts.where(inputs.is_old_text()), stop_words).save(folder)

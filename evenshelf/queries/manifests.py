@@ -65,7 +65,8 @@ def load_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def strip_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every book file's body without its header and licence footer."""
     stripped = inputs.rules(spark, data_dir).strip(F.col("raw_bytes"))
-    return read_table_for_all_cores(spark, data_dir, "book_files").select("url", fields_of(stripped))
+    files = read_table_for_all_cores(spark, data_dir, "book_files")
+    return files.select("url", fields_of(stripped))
 
 
 def write_file_shards(spark: SparkSession, data_dir: str) -> DataFrame:

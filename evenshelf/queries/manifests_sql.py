@@ -48,7 +48,7 @@ FIRST_TITLES = statement(
     """
 SELECT book_id, coalesce(known, 'unknown') AS title, known IS NOT NULL AS found
 FROM (SELECT DISTINCT book_id FROM listed_ids)
-LEFT JOIN (SELECT book_id, first(title ORDER BY line_id, pos) AS known FROM entries GROUP BY book_id)
+LEFT JOIN (SELECT book_id, first(title ORDER BY line_id, pos) AS known FROM entries GROUP BY ALL)
     USING (book_id)""",
 )
 

@@ -52,7 +52,7 @@ def forecast_transformer_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bin_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest worker's rows when whole transformers are packed for clusters of several sizes."""
+    """The busiest worker's rows when whole transformers are packed for 2 to 64 workers."""
     weights = _row_counts(spark, data_dir, "transformer_id")
     return capacity.bin_count_sweep(weights, "transformer_id", CLUSTER_SIZES)
 

@@ -52,20 +52,24 @@ usable AS (
     SELECT *, hour(read_at AT TIME ZONE 'UTC') AS hour_of_day, read_at < {METER_SPLIT} AS trains
     FROM readings WHERE temp_c IS NOT NULL),
 fits AS (
-    SELECT transformer_id, count(*) AS n_train, avg(wh) AS mean, min(temp_c) < max(temp_c) AS varies,
+    SELECT transformer_id, count(*) AS n_train, avg(wh) AS mean,
+        min(temp_c) < max(temp_c) AS varies,
         regr_slope(wh, temp_c) AS slope, regr_intercept(wh, temp_c) AS intercept
     FROM usable WHERE trains GROUP BY ALL),
-hours AS (SELECT transformer_id, hour_of_day, avg(wh) AS at_hour FROM usable WHERE trains GROUP BY ALL),
+hours AS (
+    SELECT transformer_id, hour_of_day, avg(wh) AS at_hour FROM usable WHERE trains GROUP BY ALL),
 predictions AS (
     SELECT transformer_id, n_train, wh, unnest(['mean', 'hour', 'temperature']) AS model,
-        unnest([mean, coalesce(at_hour, mean), if(varies, intercept + slope * temp_c, mean)]) AS guess
+        unnest([mean, coalesce(at_hour, mean), if(varies, intercept + slope * temp_c, mean)])
+            AS guess
     FROM usable JOIN fits USING (transformer_id) LEFT JOIN hours USING (transformer_id, hour_of_day)
     WHERE NOT trains),
 errors AS (
     SELECT transformer_id, model, n_train, count(*) AS n_test, sqrt(avg((wh - guess) ** 2)) AS rmse
     FROM predictions GROUP BY ALL)""",
     """
-SELECT *, row_number() OVER (PARTITION BY transformer_id ORDER BY round(rmse, 6), model) = 1 AS is_best
+SELECT *,
+    row_number() OVER (PARTITION BY transformer_id ORDER BY round(rmse, 6), model) = 1 AS is_best
 FROM errors""",
 )
 

@@ -19,7 +19,8 @@ bins AS (
     SELECT scope, max(bin) + 1 AS bin_count, unnest(range(max(bin) + 1))::INT AS bin
     FROM packed GROUP BY scope)""",
     """
-SELECT scope AS queue_name, bin, coalesce(sum(weight), 0)::BIGINT AS bin_load, count(item) AS n_items,
+SELECT scope AS queue_name, bin, coalesce(sum(weight), 0)::BIGINT AS bin_load,
+    count(item) AS n_items,
     coalesce(list(item ORDER BY step) FILTER (item IS NOT NULL), []) AS item_ids, bin_count
 FROM bins LEFT JOIN packed USING (scope, bin) GROUP BY ALL""",
 )

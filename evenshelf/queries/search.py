@@ -48,7 +48,7 @@ def best_books_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers of ``best_books_overall``, from only the searched terms of a saved inverted index."""
+    """The ten best books for every search, read from only its own terms of an inverted index."""
     bags, searches = inputs.bags_and_searches(spark, data_dir)
     folder = new_folder(spark, "postings")
     index_store.write_posting_blocks(posting_blocks(tfidf.tf_idf(bags, "entry_id")), folder)
@@ -87,7 +87,7 @@ def search_shelves_then_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_term_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why a search is weak: which of its terms are unknown, cut, or weigh nothing on their shelves."""
+    """Why a search is weak: which of its terms are unknown, cut, or weighted at zero or less."""
     bags, searches = inputs.bags_and_searches(spark, data_dir, "shelf_url")
     index = tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url", only=searches.vocabulary())
     return search.term_coverage(bags, index, searches).select(

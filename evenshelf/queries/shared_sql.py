@@ -80,9 +80,7 @@ files AS (
 _TAIL = "[89AB]."
 _THREE_BYTE_START = f"(?:E0[AB].|ED[89].|E[1-9ABCEF]{_TAIL})"
 _FOUR_BYTE_START = f"(?:F0[9AB].|F48.|F[123]{_TAIL})"
-_CHARACTER = (
-    f"(?:[0-7].|(?:C[2-9A-F]|D.){_TAIL}|{_THREE_BYTE_START}{_TAIL}|{_FOUR_BYTE_START}{_TAIL}{_TAIL})"
-)
+_CHARACTER = f"(?:[0-7].|(?:C[2-9A-F]|D.|{_THREE_BYTE_START}|{_FOUR_BYTE_START}{_TAIL}){_TAIL})"
 
 DECODED_FILES = rf"""
 decoded AS (
@@ -101,7 +99,8 @@ file_lines AS (
           FROM decoded WHERE raw_text <> '')),
 marked AS (
     SELECT url, number, rule_kind FROM file_lines JOIN text_rules ON starts_with(line, rule_text)),
-starts AS (SELECT url, min(number) AS opens FROM marked WHERE rule_kind = 'start_marker' GROUP BY url),
+starts AS (
+    SELECT url, min(number) AS opens FROM marked WHERE rule_kind = 'start_marker' GROUP BY url),
 ends AS (
     SELECT url, min(number) AS closes FROM marked JOIN starts USING (url)
     WHERE rule_kind = 'end_marker' AND number > opens GROUP BY url),
@@ -112,7 +111,8 @@ bodies AS (
 stripped AS (
     SELECT url, CASE WHEN raw_text IS NOT NULL THEN coalesce(kept, '') END AS body,
         opens IS NOT NULL AS has_start, closes IS NOT NULL AS has_end
-    FROM decoded LEFT JOIN starts USING (url) LEFT JOIN ends USING (url) LEFT JOIN bodies USING (url))"""
+    FROM decoded
+    LEFT JOIN starts USING (url) LEFT JOIN ends USING (url) LEFT JOIN bodies USING (url))"""
 
 
 def term_counts(name: str, documents: str) -> str:
@@ -136,19 +136,22 @@ def index(name: str, documents: str, corpus: str | None = None) -> str:
         row_number() OVER (PARTITION BY doc ORDER BY round(weight, 12) DESC, term)::INT AS rank
     FROM {name}_counts
     JOIN (SELECT scope, count(*) AS n_docs FROM {corpus}_docs GROUP BY ALL) USING (scope)
-    LEFT JOIN (SELECT scope, term, count(*) AS df FROM {corpus}_counts GROUP BY ALL) USING (scope, term)
+    LEFT JOIN (SELECT scope, term, count(*) AS df FROM {corpus}_counts GROUP BY ALL)
+        USING (scope, term)
     QUALIFY rank <= 500)"""
 
 
-CORPUS_INDEX = index("corpus", "SELECT 0, entry_id, body FROM shelf_texts")
+_BODIES = "SELECT 0, entry_id, body FROM shelf_texts"
+
+CORPUS_INDEX = index("corpus", _BODIES)
 BOOK_INDEX = index("books", "SELECT shelf_url, entry_id, body FROM shelf_texts")
 SHELF_INDEX = index(
     "shelves", "SELECT 0, shelf_url, string_agg(body, ' ') FROM shelf_texts GROUP BY shelf_url"
 )
 LATER_INDEX = ",".join(
     [
-        term_counts("old", f"SELECT 0, entry_id, body FROM shelf_texts WHERE loaded_at < {LIBRARY_SPLIT}"),
-        index("later", f"SELECT 0, entry_id, body FROM shelf_texts WHERE loaded_at >= {LIBRARY_SPLIT}", "old"),
+        term_counts("old", f"{_BODIES} WHERE loaded_at < {LIBRARY_SPLIT}"),
+        index("later", f"{_BODIES} WHERE loaded_at >= {LIBRARY_SPLIT}", corpus="old"),
     ]
 )
 QUERY_TERMS = term_counts("query", "SELECT 0, query_id, query_text FROM search_queries")
@@ -158,13 +161,15 @@ def scores(name: str) -> str:
     """``NAME_scores``: every document of the index ``NAME`` against every saved search."""
     return f"""
 {name}_scores AS (
-    SELECT query_id, scope, doc, coalesce(summed, 0) AS score, coalesce(matched, 0)::INT AS n_matched,
+    SELECT query_id, scope, doc, coalesce(summed, 0) AS score,
+        coalesce(matched, 0)::INT AS n_matched,
         row_number() OVER (
             PARTITION BY query_id, scope ORDER BY round(score, 9) DESC, doc)::INT AS rank
     FROM (SELECT scope, doc, unnest((SELECT list(query_id) FROM search_queries)) AS query_id
           FROM {name}_docs)
     LEFT JOIN (SELECT q.doc AS query_id, w.doc, sum(w.weight * q.n) AS summed, count(*) AS matched
-               FROM {name} w JOIN query_counts q USING (term) GROUP BY ALL) USING (query_id, doc))"""
+               FROM {name} w JOIN query_counts q USING (term) GROUP BY ALL)
+        USING (query_id, doc))"""
 
 
 CHANGED_TEXTS = """
@@ -195,7 +200,7 @@ QUEUED_ITEMS = """
 def packing(
     items: str, order: str = "weight DESC, item", capacity: str = "NULL", max_bins: str = "NULL"
 ) -> str:
-    """From a SELECT with scope, item and weight: ``packed``, with each item's bin and load_after."""
+    """From a SELECT of scope, item and weight: ``packed``, with each item's bin and load_after."""
     return f"""
 queue AS (
     SELECT scope, item, weight, {max_bins} AS max_bins, row_number() OVER in_order AS step,

@@ -45,7 +45,7 @@ def stream_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_standing_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved search's ten best hits among the books that arrive after the vocabulary is fixed."""
+    """Each saved search's ten best hits among the books that arrive after the earlier ones."""
     texts, stop_words = inputs.texts(spark, data_dir), inputs.stop_words(spark, data_dir)
     vocabulary = fit_vocabulary(texts.where(inputs.is_old_text()), "body", stop_words)
     queries = read_table(spark, data_dir, "search_queries")

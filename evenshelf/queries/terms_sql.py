@@ -12,14 +12,16 @@ TOKENS_AND_TERMS = statement(
     """
 split AS (
     SELECT entry_id,
-        (SELECT coalesce(list(rule_text), []) FROM text_rules WHERE rule_kind = 'stop_word') AS stops,
+        (SELECT coalesce(list(rule_text), []) FROM text_rules WHERE rule_kind = 'stop_word')
+            AS stops,
         list_transform(regexp_extract_all(coalesce(body, ''), '[A-Za-z0-9_]+'),
             lambda token: lower(token)) AS words
     FROM shelf_texts)""",
     """
 SELECT entry_id, coalesce(array_to_string(words, ' '), '') AS tokens,
     coalesce(array_to_string(kept, ' '), '') AS terms, len(words) AS n_tokens, len(kept) AS n_terms
-FROM (SELECT *, list_filter(words, lambda word: NOT list_contains(stops, word)) AS kept FROM split)""",
+FROM (SELECT *, list_filter(words, lambda word: NOT list_contains(stops, word)) AS kept
+      FROM split)""",
 )
 
 TERM_FREQUENCIES = statement(CORPUS_INDEX, "SELECT doc AS entry_id, term, n, tf FROM corpus_counts")
@@ -52,7 +54,8 @@ UNIT_WEIGHTS = statement(
     CORPUS_INDEX,
     """
 SELECT doc AS entry_id, term,
-    coalesce(weight / nullif(sqrt(sum(weight * weight) OVER (PARTITION BY doc)), 0), 0) AS unit_weight
+    coalesce(weight / nullif(sqrt(sum(weight * weight) OVER (PARTITION BY doc)), 0), 0)
+        AS unit_weight
 FROM corpus""",
 )
 

@@ -17,7 +17,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+def materialize_measuring(
+    rows: DataFrame, *aggregates: Column
+) -> tuple[DataFrame, *tuple[Any, ...]]:
     """As ``materialize``, followed by the values of some aggregates that the same job computes."""
     observation = Observation()
     named = {f"measure_{number}": aggregate for number, aggregate in enumerate(aggregates)}

@@ -31,7 +31,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def is_smaller_than(spark: SparkSession, path: str, n_bytes: int) -> bool:
-    """Whether all files under ``path`` total less than ``n_bytes``. Stops listing once they don't."""
+    """Whether the files under ``path`` total less than ``n_bytes``. Lists no more than needed."""
     system, location = _locate(spark, path)
     listing = system.listFiles(location, True)
     while n_bytes > 0 and listing.hasNext():

@@ -70,6 +70,11 @@ def write_index(
     return SavedIndex(weights.sparkSession, folder)
 
 
+def write_shelf_index(folder: str, shelf_weights: DataFrame) -> None:
+    """Add the weights of whole shelves to an index folder."""
+    save(shelf_weights, f"{folder}/shelf_weights")
+
+
 def write_records(
     documents: DataFrame, weights: DataFrame, folder: str, replace: bool = False
 ) -> None:
@@ -104,7 +109,7 @@ def read_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
 
 
 def write_posting_blocks(blocks: DataFrame, folder: str) -> DataFrame:
-    """Save blocks sorted by term within each file, so that Parquet statistics can skip to a term."""
+    """Save blocks sorted by term in each file, so that Parquet statistics can skip to a term."""
     return save(blocks.sortWithinPartitions("term", "block"), folder)
 
 

@@ -61,7 +61,7 @@ class StreamJob(ABC):
     def _commit_each_batch(
         self, rows: DataFrame, changes: Callable[[DataFrame], dict[str, DataFrame]]
     ) -> DataStreamWriter:
-        """Commit what ``changes`` derives from each batch. Version 0 is left for a starting state."""
+        """Commit what ``changes`` derives from each batch. Version 0 is for a starting state."""
 
         def commit(batch: DataFrame, number: int) -> None:
             version = number + 1

@@ -45,7 +45,8 @@ class QueuePacker(StreamJob):
 
     def _place(self, batch: DataFrame) -> dict[str, DataFrame]:
         items, rejects = screen_items(batch, _QUEUE)
-        loads = self.tables.read("loads").join(items.select(*_QUEUE).distinct(), _QUEUE, "left_semi")
+        queues = items.select(*_QUEUE).distinct()
+        loads = self.tables.read("loads").join(queues, _QUEUE, "left_semi")
         due = items.select("item_id", *_QUEUE, "weight")
         placed = materialize(
             pack_in_order(due, _QUEUE, ["item_id"], self._capacity, self._max_bins, loads)

@@ -27,7 +27,7 @@ class Tally:
     """Counts and sums per ``group`` over the row of each ``key`` that is last in ``order``.
 
     A row with a null in its group columns counts nowhere, which is how it withdraws its key. Rows
-    that arrive together should be close in the first key column, which is used to skip stored files.
+    that arrive together should be close in the first key column, an integer used to skip files.
     """
 
     key: Sequence[str]

@@ -10,15 +10,9 @@ from tests.support import settings
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "4g",
-        },
-    )
+def spark():
+    small = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    session = build_session("local[*]", small)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -51,7 +45,7 @@ def either_dir(request):
 
 @pytest.fixture(params=["small_data_plan", "large_data_plan"])
 def either_plan(request, spark):
-    """Run a test twice: as usual, and with limits so low that any group is hot and no table small."""
+    """Run a test twice: as usual, and with limits that make groups hot and no table small."""
     lowered = {
         limits.GROUP_ROWS: "4",
         limits.BROADCAST_BYTES: "0",

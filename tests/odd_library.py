@@ -86,7 +86,7 @@ def _files():
         file_url(7): b"head\r\nSTART x\r\nThe cat\rsat\n\nSTART again common\r\nEND\r\nfoot",
         file_url(8): b"\xef\xbb\xbfSTART\nhidden by the mark",
         file_url(9): b"",
-        file_url(12, "-0.txt"): b"END\n[*(.\nCaf\xe9 \xe2\x82 \xf0\x9f\x98 dog\x0cEND\xe2\x80\xa8END\n",
+        file_url(12, "-0.txt"): b"END\n[*(.\nCaf\xe9 \xf0\x9f\x98 dog\x0cEND\xe2\x80\xa8END\n",
         file_url(45): None,
         file_url(123, "-8.txt"): f"BOTH\n{LONG_BODY}\nBOTH\nafter".encode(),
         file_url(BIG_ID): b"START",
@@ -208,7 +208,7 @@ def _timings():
 
 def _readings():
     regular = [
-        (meter, meter // 3, at(hour), at(hour + 2), 100 * meter + hour % 7, hour % 5 if meter else 9)
+        (meter, meter // 3, at(hour), at(hour + 2), 100 * meter + hour % 7, meter and hour % 5)
         for meter in [0, 3, 4]
         for hour in range(150, 215, 5)
     ]

@@ -12,11 +12,14 @@ bin_limits = st.none() | st.integers(1, 9)
 @given(st.lists(st.integers(0, 30)) | st.lists(st.floats(0, 30)), capacities, bin_limits)
 def test_single_items_go_where_a_linear_scan_puts_them(weights, capacity, max_bins):
     bins = Bins(capacity, max_bins)
-    assert [bins.place(weight)[0] for weight in weights] == plain.pack(weights, capacity, max_bins)[0]
+    placed = [bins.place(weight)[0] for weight in weights]
+    assert placed == plain.pack(weights, capacity, max_bins)[0]
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 30), st.integers(1, 40)), max_size=8), capacities, bin_limits)
+@given(
+    st.lists(st.tuples(st.integers(0, 30), st.integers(1, 40)), max_size=8), capacities, bin_limits
+)
 def test_runs_go_where_their_items_would_one_by_one(runs, capacity, max_bins):
     bins, placed = Bins(capacity, max_bins), []
     for weight, count in runs:

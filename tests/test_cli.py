@@ -14,7 +14,9 @@ def test_from_pages_to_a_search(spark, odd_dir, tmp_path, capsys):
     manifest, index = tmp_path / "manifest", tmp_path / "index"
     run("catalog", pages=f"{odd_dir}/wiki_pages.parquet", site=SITE, output=manifest, **mirror)
     run("audit", manifest=manifest, files=files, output=tmp_path / "audit")
-    assert spark.read.parquet(f"{tmp_path}/audit").where("NOT well_formed OR n_mispaired > 0").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/audit").where(
+        "NOT well_formed OR n_mispaired > 0"
+    ).isEmpty()
 
     run("index", manifest=manifest, files=files, rules=rules, mode="pack_full", output=index)
     run("search", index=index, rules=rules, query="w5")

@@ -35,10 +35,8 @@ def test_no_rows_have_no_frequent_values(spark):
 
 
 def test_heavy_transformers(spark, either_dir):
-    counts = pairs(
-        "SELECT transformer_id, count(*) FROM meter_readings WHERE transformer_id NOTNULL GROUP BY 1",
-        either_dir,
-    )
+    counts = pairs("SELECT transformer_id, count(*) FROM meter_readings GROUP BY 1", either_dir)
+    counts.pop(None, None)
     n = sum(counts.values())
     estimates = dict(tuples(meters.approx_heavy_transformers(spark, either_dir)))
     assert_frequent(estimates, counts, must=0.02 * n, may=0.01 * n, error=0.005 * n)
@@ -54,7 +52,8 @@ def test_common_terms(spark, either_dir):
 def test_shelf_vocabularies(spark, either_dir):
     exact = run_sql(terms_sql.SHELF_VOCABULARY_SIZES, either_dir).to_pydict().values()
     assert tuples(terms.approx_shelf_vocabulary(spark, either_dir)) == [
-        (shelf, n_terms, pytest.approx(size, rel=0.1)) for shelf, n_terms, size in sorted(zip(*exact))
+        (shelf, n_terms, pytest.approx(size, rel=0.1))
+        for shelf, n_terms, size in sorted(zip(*exact))
     ]
 
 
@@ -64,6 +63,8 @@ def test_weight_quantiles(spark, either_dir):
     assert [row[:3] for row in estimated] == [(name, len(w), w[-1]) for name, w in queues.items()]
     for name, n, _, *estimates in estimated:
         for share, estimate in zip([0.5, 0.9, 0.99], estimates):
-            first, last = bisect_left(queues[name], estimate) + 1, bisect_right(queues[name], estimate)
+            first, last = bisect_left(queues[name], estimate) + 1, bisect_right(
+                queues[name], estimate
+            )
             assert first <= last
             assert first - (0.005 * n + 1) <= share * n <= last + (0.005 * n + 1)

@@ -12,14 +12,18 @@ PLACES = "shelf_url string, book_id long"
 
 def test_depths_follow_long_chains_shortcuts_and_cycles(spark):
     edges = [(n, n + 1) for n in range(11)] + [(11, 0), (0, 2), (0, 2), (50, 0)]
-    depths = graph.shortest_depths(frame(spark, edges, EDGES), frame(spark, [(0,), (70,)], "node long"))
+    depths = graph.shortest_depths(
+        frame(spark, edges, EDGES), frame(spark, [(0,), (70,)], "node long")
+    )
     assert tuples(depths) == [(0, 0), (1, 1), *((n, n - 1) for n in range(2, 12)), (70, 0)]
 
 
 def test_components_of_a_chain_a_star_and_pairs(spark, either_plan):
     chain = [(n, n + 1) for n in range(40)]
     star = [(n, 100) for n in range(101, 130)]
-    labels = graph.connected_components(frame(spark, chain + star + [(200, 201), (201, 200)], EDGES))
+    labels = graph.connected_components(
+        frame(spark, chain + star + [(200, 201), (201, 200)], EDGES)
+    )
     members = labels.toPandas().groupby("component")["node"].apply(sorted)
     assert sorted(members) == [list(range(41)), list(range(100, 130)), [200, 201]]
 

@@ -20,7 +20,9 @@ class WatchedMirror:
     """A table of made-up book files that notes which shelves were loaded."""
 
     def __init__(self, spark):
-        held = [(file_url(n), f"*** START OF\n{text}\n*** END OF".encode()) for n, text in BOOKS.items()]
+        held = [
+            (file_url(n), f"*** START OF\n{text}\n*** END OF".encode()) for n, text in BOOKS.items()
+        ]
         self._table = TableMirror(frame(spark, held, "url string, raw_bytes binary"))
         self.loaded = []
 
@@ -32,7 +34,9 @@ class WatchedMirror:
 @pytest.fixture
 def manifest_folder(tmp_path):
     lines = [
-        manifest_line(shelf, [(book, f'"Book {book}"', file_url(book)) for book in books], len(books))
+        manifest_line(
+            shelf, [(book, f'"Book {book}"', file_url(book)) for book in books], len(books)
+        )
         for shelf, books in SHELVES.items()
     ]
     (tmp_path / "manifest").mkdir()
@@ -50,11 +54,15 @@ def test_a_full_run_loads_once_and_can_be_searched(spark, indexer, manifest_fold
     index = indexer.run(manifest_folder, output, "pack_full")
     assert sorted(indexer.mirror.loaded) == ["pets", "sky", "water"]
     assert tuples(index.failed_loads(), "file_url", "outcome") == [(file_url(99), "missing")]
-    assert tuples(spark.read.parquet(f"{output}/quarantine"), "line_text") == [("a made-up log line",)]
+    assert tuples(spark.read.parquet(f"{output}/quarantine"), "line_text") == [
+        ("a made-up log line",)
+    ]
 
     assert searching.score_books(spark, output, "Dog").count() == 7
     best = searching.best_books_by_shelf(spark, output, "the DOG")
-    assert tuples(best, "shelf_url", "title") == [("pets", "Book 2"), ("sky", "Book 3"), ("water", "Book 4")]
+    assert tuples(best, "shelf_url", "title") == [
+        ("pets", "Book 2"), ("sky", "Book 3"), ("water", "Book 4")
+    ]
     shelves = searching.best_shelves(spark, output, "fish", k=2)
     assert tuples(shelves, "rank", "shelf_url") == [(1, "water"), (2, "bare")]
 
@@ -111,7 +119,9 @@ def test_resuming_after_a_stop_and_a_crash(indexer, manifest_folder, tmp_path, m
 def test_resumed_totals_equal_an_uninterrupted_runs(spark, either_dir):
     totals = indexing.resume_indexing(spark, either_dir).toArrow()
     assert set(totals["attempt"].to_pylist()) == {1, 2}
-    assert_same_table(totals.drop_columns("attempt"), run_sql(indexing_sql.SHELF_TOTALS, either_dir))
+    assert_same_table(
+        totals.drop_columns("attempt"), run_sql(indexing_sql.SHELF_TOTALS, either_dir)
+    )
 
 
 def test_every_timed_run_builds_the_same_index(spark, tiny_dir):

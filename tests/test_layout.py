@@ -34,7 +34,9 @@ def test_balancing_puts_each_group_in_its_bins_partition(rows, either_plan):
 def test_inexact_balancing_still_keeps_groups_whole_and_loads_even(rows, either_plan):
     weights = layout.group_weights(rows, "shelf", [F.count("*") / 7])
     balanced = layout.balance_partitions(rows, "shelf", weights, 3, exact=False)
-    groups = balanced.groupBy("shelf", F.spark_partition_id().alias("bin")).agg(F.count("*").alias("weight"))
+    groups = balanced.groupBy("shelf", F.spark_partition_id().alias("bin")).agg(
+        F.count("*").alias("weight")
+    )
     assert dict(tuples(groups, "shelf", "weight")) == GROUP_SIZES
     assert_even(groups.toPandas(), 3)
 
@@ -51,7 +53,9 @@ def test_rows_without_a_valid_assignment_are_rejected(spark, rows):
     moved, rejected = layout.repartition_by_assignment(few, assignment, "shelf", 4)
     loads = layout.partition_loads(moved, 4, {"n": F.count("*")})
     assert tuples(loads) == [(0, 0), (1, 1), (2, 0), (3, 2)]
-    assert set(tuples(rejected, "shelf", "reason")) == {("f", "no assignment"), ("g", "no such partition")}
+    assert set(tuples(rejected, "shelf", "reason")) == {
+        ("f", "no assignment"), ("g", "no such partition")
+    }
 
 
 def test_blended_weights_ignore_a_measure_that_is_all_zero(spark):
@@ -93,8 +97,12 @@ def test_many_keys_are_balanced_whatever_their_order(spark):
 
 
 def test_many_groups_report(spark, either_dir):
-    placed = balance_many_groups(spark, either_dir).withColumnRenamed("partition_id", "bin").toPandas()
-    expected = run_sql("SELECT item_id FROM weighted_items WHERE weight >= 0 ORDER BY 1", either_dir)
+    placed = balance_many_groups(spark, either_dir).withColumnRenamed(
+        "partition_id", "bin"
+    ).toPandas()
+    expected = run_sql(
+        "SELECT item_id FROM weighted_items WHERE weight >= 0 ORDER BY 1", either_dir
+    )
     assert sorted(placed["item_id"]) == expected["item_id"].to_pylist()
     assert_even(placed, MANY_PARTITIONS)
 
@@ -114,7 +122,9 @@ def test_moves_match_moving_one_group_at_a_time(spark, either_plan, heaviest):
     weights = {f"k{number}": rng.randrange(heaviest) for number in range(80)}
     homes = {key: rng.choice([0, 0, 0, 1, 3]) for key in weights}
     placed = [(key, weights[key], homes[key]) for key in weights]
-    moves = rebalance.balancing_moves(frame(spark, placed, "key string, weight long, bin int"), "key", 7)
+    moves = rebalance.balancing_moves(
+        frame(spark, placed, "key string, weight long, bin int"), "key", 7
+    )
     final = plain.even_out(weights, homes, 7)
     assert tuples(moves, "key", "new_bin") == sorted(final.items() - homes.items())
 
@@ -130,8 +140,12 @@ def test_improved_balance_report(spark, either_dir):
 def test_extending_a_stored_assignment_twice_changes_nothing(spark, tmp_path):
     assignment = ShelfAssignment(spark, str(tmp_path), 3)
     assignment.upsert(frame(spark, [("old", 2), ("retired", 1)], "shelf_url string, bin int"))
-    weights = frame(spark, [("old", 5), ("x", 9), ("y", 4), ("z", 1)], "shelf_url string, weight long")
-    assert tuples(assignment.extend(weights).where("is_new"), "shelf_url") == [("x",), ("y",), ("z",)]
+    weights = frame(
+        spark, [("old", 5), ("x", 9), ("y", 4), ("z", 1)], "shelf_url string, weight long"
+    )
+    assert tuples(assignment.extend(weights).where("is_new"), "shelf_url") == [
+        ("x",), ("y",), ("z",)
+    ]
     versions = assignment.tables.versions()
     assert assignment.extend(weights).where("is_new").isEmpty()
     assert assignment.tables.versions() == versions

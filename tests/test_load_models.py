@@ -20,7 +20,9 @@ def reading(hour, wh, temp_c=None, transformer=1, received=0):
 
 
 def test_an_invalid_correction_is_quarantined_and_not_undone(spark, tmp_path):
-    rows = [reading(0, 5), reading(0, -1, received=1), reading(1, 1500, received=2.5), reading(2, None)]
+    rows = [
+        reading(0, 5), reading(0, -1, received=1), reading(1, 1500, received=2.5), reading(2, None)
+    ]
     valid = metering.clean_readings(frame(spark, rows * 2, "meter_readings"), str(tmp_path))
     assert tuples(valid, "kwh", "is_late") == [(1.5, True)]
     reasons = tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "reason")
@@ -57,8 +59,12 @@ def test_each_transformer_picks_the_model_that_made_its_data(spark, tmp_path, ei
         for hour in range(60)
     ]
     peak = Candidate("peak", lambda: F.array(F.max("wh").cast("double")), lambda fitted: fitted[0])
-    deliveries = frame(spark, [*rows, reading(0, 1, 1, 5), reading(0, 1, 1, None)], "meter_readings")
-    trials = metering.run_model_trials(deliveries, [MEAN, HOUR, TEMPERATURE, peak], at(48), str(tmp_path))
+    deliveries = frame(
+        spark, [*rows, reading(0, 1, 1, 5), reading(0, 1, 1, None)], "meter_readings"
+    )
+    trials = metering.run_model_trials(
+        deliveries, [MEAN, HOUR, TEMPERATURE, peak], at(48), str(tmp_path)
+    )
     assert tuples(trials.where("is_best"), "transformer_id", "model", F.round("rmse", 6)) == [
         (1, "hour", 0),
         (2, "temperature", 0),
@@ -87,9 +93,12 @@ def test_the_forecast_beats_hourly_means_on_held_out_days(spark, data_dir):
 
     ahead = meters.forecast_transformer_load(spark, data_dir).toArrow().to_pandas()
     assert len(ahead) == 48 * len(overall) and ahead["forecast_wh"].ge(0).all()
-    known = ahead.merge(loads).join(hourly, ["transformer_id", "hour"]).join(overall, "transformer_id")
+    known = ahead.merge(loads).join(hourly, ["transformer_id", "hour"]).join(
+        overall, "transformer_id"
+    )
     simple = known["hourly"].fillna(known["overall"])
-    assert (known["forecast_wh"] - known["total_wh"]).abs().sum() < (simple - known["total_wh"]).abs().sum()
+    actual = known["total_wh"]
+    assert (known["forecast_wh"] - actual).abs().sum() < (simple - actual).abs().sum()
 
 
 def test_shelf_cost_recovers_a_line_from_nearly_proportional_sizes(spark, tmp_path):
@@ -100,7 +109,9 @@ def test_shelf_cost_recovers_a_line_from_nearly_proportional_sizes(spark, tmp_pa
     assert ShelfCost.load(spark, f"{tmp_path}/cost") == ShelfCost(500, 40, 2)
 
 
-@pytest.mark.parametrize("timings", [[], [(1, 5, 9), (2, 3, 4)], [(n, 3 * n + 1, n % 4) for n in range(9)]])
+@pytest.mark.parametrize(
+    "timings", [[], [(1, 5, 9), (2, 3, 4)], [(n, 3 * n + 1, n % 4) for n in range(9)]]
+)
 def test_shelf_cost_without_a_unique_fit(spark, timings):
     cost = ShelfCost.fit(frame(spark, timings, TIMINGS))
     shelf = frame(spark, [(1, 1, None)], TIMINGS)

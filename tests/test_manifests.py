@@ -18,7 +18,9 @@ def test_any_title_survives_formatting_and_parsing(spark):
     titles = ["".join(rng.choices(pieces, k=rng.randrange(8))) for _ in range(500)]
 
     def there_and_back(title):
-        entry = F.struct(F.lit(7).alias("book_id"), title.alias("title"), F.lit("u").alias("file_url"))
+        entry = F.struct(
+            F.lit(7).alias("book_id"), title.alias("title"), F.lit("u").alias("file_url")
+        )
         line = lines.manifest_line(F.lit("s"), F.array(entry, entry), F.lit(1))
         return F.when(lines.is_manifest_line(line), lines.entries(line)["title"])
 
@@ -62,7 +64,9 @@ def test_a_book_without_a_file_never_shifts_the_others(spark):
     sizes = {(7, ".txt"): 100, (7, "-8.txt"): 110, (123, "-8.txt"): 200, (123, "-0.txt"): 210}
     probes = [(file_url(*file), at(0), 200, size) for file, size in sizes.items()]
     files = catalog.preferred_files(frame(spark, probes, "mirror_listing"), MIRROR)
-    id_lists = manifest.parse_id_lists(frame(spark, [(1, "f", '["s" (7 99 123 7)]')], "id_list_lines"))
+    id_lists = manifest.parse_id_lists(
+        frame(spark, [(1, "f", '["s" (7 99 123 7)]')], "id_list_lines")
+    )
     expected_urls = [file_url(7), file_url(123, "-8.txt"), file_url(7)]
     assert tuples(catalog.manifest_from_id_lists(id_lists.accepted, files)) == [
         (1, "s", [7, 123, 7], expected_urls, 1, 400)
@@ -119,7 +123,9 @@ def test_repair_keeps_lines_and_titles_and_is_final(spark, tmp_path):
     current = frame(spark, [(n, "f", line) for n, line in enumerate(broken)], "manifest_lines")
     for attempt, actions in enumerate([{"dropped", "replaced", "kept"}, {"kept"}]):
         output = f"{tmp_path}/{attempt}"
-        done = cataloguing.repair_manifest(current, frame(spark, probes, "mirror_listing"), MIRROR, output)
+        done = cataloguing.repair_manifest(
+            current, frame(spark, probes, "mirror_listing"), MIRROR, output
+        )
         current = line_files.read_lines_in_order(spark, f"{output}/manifest")
         assert {row.action for row in done.collect()} == actions
         assert tuples(current, "line_id", "line_text") == repaired

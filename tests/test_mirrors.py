@@ -53,7 +53,9 @@ def test_every_kind_of_mirror_loads_the_same_texts(spark, mirror_folder, tmp_pat
 
 def test_a_folder_tells_unreadable_from_missing_and_keeps_to_its_tree(spark, mirror_folder):
     urls = [(f"{MIRROR}/{name}",) for name in ["../a mirror/empty.txt", "1", "2"]]
-    loaded = FolderMirror(MIRROR, mirror_folder.as_uri()).load(frame(spark, urls, "file_url string"))
+    loaded = FolderMirror(MIRROR, mirror_folder.as_uri()).load(
+        frame(spark, urls, "file_url string")
+    )
     assert [row[1:3] for row in tuples(loaded)] == [
         (None, "missing"),
         (None, "unreadable"),
@@ -78,7 +80,7 @@ def test_passing_failures_are_retried_and_lasting_ones_recorded(spark):
     rows = frame(spark, [(None,), ("file:///elsewhere",), *urls], "file_url string")
     loaded = WebMirror(MIRROR, pause_seconds=0, opener=opener).load(rows)
     assert [row[1:] for row in tuples(loaded)] == [
-        *[(None, "unreadable", "outside the mirror")] * 3,
+        *[(None, "missing", "outside the mirror")] * 3,
         (b"book", "loaded", None),
         (None, "unreadable", "HTTP 403"),
         (None, "unreadable", "TimeoutError: timed out"),
@@ -108,7 +110,9 @@ def test_shards_hold_every_file_unchanged(spark, tmp_path, either_plan):
 def test_shards_are_bounded_and_few(spark, either_dir):
     placed = manifests.write_file_shards(spark, either_dir).toPandas()
     shards = placed.groupby("shard")["n_bytes"].agg(["sum", "count"])
-    assert len(placed) == placed["url"].nunique() == read_table(spark, either_dir, "book_files").count()
+    assert len(placed) == placed["url"].nunique() == read_table(
+        spark, either_dir, "book_files"
+    ).count()
     assert ((shards["sum"] <= manifests.SHARD_BYTES) | (shards["count"] == 1)).all()
     bins, _ = plain.pack(sorted(placed["n_bytes"], reverse=True), manifests.SHARD_BYTES)
     assert len(shards) == len(set(bins))

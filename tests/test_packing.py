@@ -61,7 +61,9 @@ def test_given_order_is_exact_for_hot_and_small_scopes(spark, either_plan, limit
     packed = packing.pack_in_order(items_of(spark, scopes), ["scope"], ["key"], limit, max_bins)
     rows = tuples(packed, "scope", "key", "bin")
     for scope, weights in scopes.items():
-        assert [row[2] for row in rows if row[0] == scope] == plain.pack(weights, limit, max_bins)[0]
+        assert [row[2] for row in rows if row[0] == scope] == plain.pack(
+            weights, limit, max_bins
+        )[0]
 
 
 def test_new_items_join_the_lightest_of_partly_filled_bins(spark, either_plan):
@@ -84,7 +86,9 @@ def test_summary_lists_an_empty_first_bin(spark):
 
 
 def test_unpackable_items_are_rejected_with_a_reason(spark):
-    accepted, rejected = packing.screen_items(items_of(spark, {"s": [0, None, -1], None: [1]}), ["scope"])
+    accepted, rejected = packing.screen_items(
+        items_of(spark, {"s": [0, None, -1], None: [1]}), ["scope"]
+    )
     assert tuples(accepted) == [("s", 0, 0)]
     assert tuples(rejected, "reason") == [("negative weight",), ("no scope",), ("no weight",)]
 

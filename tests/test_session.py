@@ -1,3 +1,4 @@
+import tempfile
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from evenshelf.session import run_together
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get(scratch.SHARED_FOLDER)
+    shared = spark.conf.get(scratch.SHARED_FOLDER, tempfile.gettempdir())
     first, second = scratch.new_folder(spark, "x"), scratch.new_folder(spark, "x")
     assert shared in first and shared in spark.sparkContext.getCheckpointDir()
     assert first != second

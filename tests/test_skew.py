@@ -46,7 +46,7 @@ def test_nested_values_count_towards_the_size(spark):
 def test_stragglers_are_split_before_they_reach_the_limit(spark, hot_rows):
     with settings(spark, {limits.GROUP_ROWS: "30000"}):
         assert skew.split_heavy(hot_rows, ["key"], stragglers=False).heavy is None
-        light, heavy = skew.split_heavy(hot_rows, ["key"])
+        light, heavy, _ = skew.split_heavy(hot_rows, ["key"])
     assert tuples(heavy.groupBy("key").count()) == [(0, 20_000)]
     assert light.count() == 40_000
 
@@ -70,7 +70,9 @@ def test_selecting_keys_repeats_no_row(spark):
 
 
 def test_lookup_takes_the_first_value_and_defaults_only_for_unknown_keys(spark):
-    known = frame(spark, [(1, 9, "late"), (1, 2, "first"), (2, 0, None)], "key int, at int, v string")
+    known = frame(
+        spark, [(1, 9, "late"), (1, 2, "first"), (2, 0, None)], "key int, at int, v string"
+    )
     wanted = frame(spark, [(1,), (1,), (2,), (3,)], "key int")
     found = keyed.lookup_or_default(wanted, known, "v", ["at"], "?")
     assert tuples(found) == [(1, "first", True), (2, None, True), (3, "?", False)]
@@ -80,7 +82,9 @@ def test_a_map_is_whole_unless_it_is_too_large(spark):
     rows = [("small", 1, 0, "old"), ("small", 1, 5, None), *(("hot", n, 0, "t") for n in range(50))]
     table = frame(spark, rows, "scope string, key int, at int, title string")
     with settings(spark, {limits.GROUP_ROWS: "10"}):
-        *hot, small = keyed.to_maps(table, ["scope"], "key", "title", ["at"]).sort("scope").collect()
+        *hot, small = keyed.to_maps(
+            table, ["scope"], "key", "title", ["at"]
+        ).sort("scope").collect()
     assert tuple(small) == ("small", 1, 0, {1: None})
     assert len(hot) == 5 and {part.map_size for part in hot} == {50}
     assert sorted(key for part in hot for key in part.entries) == list(range(50))
@@ -93,7 +97,9 @@ def test_parts_make_up_the_combined_text_and_its_checksum(spark, either_plan):
     parts = combine.combine_texts(table, "shelf", "key", "body", ["pos"], part_bytes=50)
     whole = " ".join(body for body in bodies if body is not None)
 
-    offsets, sizes, texts = zip(*tuples(parts.where("shelf = 'hot'"), "byte_offset", "n_bytes", "text"))
+    offsets, sizes, texts = zip(
+        *tuples(parts.where("shelf = 'hot'"), "byte_offset", "n_bytes", "text")
+    )
     assert "".join(texts) == whole and len(texts) > 5
     assert list(offsets) == [0, *accumulate(sizes[:-1])]
     assert tuples(combine.describe_combined(parts, "shelf")) == [

@@ -77,9 +77,10 @@ def test_shelf_weights_follow_a_folder_while_running(spark, inbox, output):
 
 
 def test_a_late_probe_does_not_replace_a_newer_one(spark, deliver, output):
-    deliver(MirrorState(spark, output), "mirror_listing", [("u", at(5), None, None), ("v", at(1), 404, 0)])
-    deliver(MirrorState(spark, output), "mirror_listing", [("u", at(1), 200, 9), ("v", at(2), 200, 7)] * 2)
-    state = MirrorState(spark, output).result()
+    job = MirrorState(spark, output)
+    deliver(job, "mirror_listing", [("u", at(5), None, None), ("v", at(1), 404, 0)])
+    deliver(job, "mirror_listing", [("u", at(1), 200, 9), ("v", at(2), 200, 7)] * 2)
+    state = job.result()
     assert tuples(state, "url", "n_bytes", "is_present") == [("u", None, False), ("v", 7, True)]
 
 
@@ -92,7 +93,9 @@ def test_files_are_counted_once_and_unreadable_ones_recorded(spark, deliver, out
 
 
 def test_frequencies_survive_a_crash(spark, deliver, deliver_and_crash, output):
-    deliver_and_crash(DocumentFrequency(spark, output), "shelf_texts", [book(1, "cat cat"), book(2, None)])
+    deliver_and_crash(
+        DocumentFrequency(spark, output), "shelf_texts", [book(1, "cat cat"), book(2, None)]
+    )
     deliver(DocumentFrequency(spark, output), "shelf_texts", [book(3, "cat dog")])
     assert tuples(DocumentFrequency(spark, output).result(), "term", "df", "idf") == [
         ("cat", 2, 0.0),
@@ -109,11 +112,17 @@ def test_later_hits_push_out_weaker_ones(spark, deliver, output):
     assert tuples(job.result(), "query_id", "rank", "entry_id") == [(1, 1, 3), (1, 2, 2)]
 
 
-def test_bin_loads_survive_a_crash_and_no_item_is_placed_twice(spark, deliver, deliver_and_crash, output):
+def test_bin_loads_survive_a_crash_and_no_item_is_placed_twice(
+    spark, deliver, deliver_and_crash, output
+):
     job = QueuePacker(spark, output, capacity=10, max_bins=2)
-    deliver_and_crash(job, "weighted_items", [(2, "q", at(0), 6), (1, "q", at(0), 11), (3, None, at(0), 1)])
+    deliver_and_crash(
+        job, "weighted_items", [(2, "q", at(0), 6), (1, "q", at(0), 11), (3, None, at(0), 1)]
+    )
     deliver(job, "weighted_items", [(4, "q", at(0), 5), (5, "q", at(0), 1)])
-    assert tuples(job.result()) == [(1, "q", 1, 11), (2, "q", 0, 6), (4, "q", 0, 11), (5, "q", 1, 12)]
+    assert tuples(job.result()) == [
+        (1, "q", 1, 11), (2, "q", 0, 6), (4, "q", 0, 11), (5, "q", 1, 12)
+    ]
     assert tuples(job.tables.read("rejects"), "item_id") == [(3,)]
 
 
@@ -122,11 +131,13 @@ def test_shelf_sizes_through_moves_deletes_and_late_puts(spark, deliver, output)
         return change_id, entry_id, at(hour), kind, shelf, None, None, None, body
 
     job = ShelfSizes(spark, output)
-    job.start_from(frame(spark, [book(1, "é"), book(2, "abc"), book(3, None, shelf="t")], "shelf_texts"))
+    job.start_from(
+        frame(spark, [book(1, "é"), book(2, "abc"), book(3, None, shelf="t")], "shelf_texts")
+    )
     deliver(job, "text_changes", [change(1, 1, 5, "delete"), change(2, 3, 1, "put", "s", "four")])
     assert tuples(job.result()) == [("s", 2, 7)]
-    late = [change(3, 1, 4, "put", "t", "old"), change(2, 3, 1, "put", "s", "four"), change(4, 2, 9, "?")]
-    deliver(job, "text_changes", late)
+    late, repeated = change(3, 1, 4, "put", "t", "old"), change(2, 3, 1, "put", "s", "four")
+    deliver(job, "text_changes", [late, repeated, change(4, 2, 9, "?")])
     assert tuples(job.result()) == [("s", 2, 7)]
     assert tuples(job.tables.read("quarantine"), "change_id") == [(4,)]
 
@@ -136,7 +147,13 @@ def test_corrections_withdraw_the_reading_they_replace(spark, deliver, deliver_a
         return meter, transformer, at(0.5), at(received), wh, None
 
     job = TransformerLoads(spark, output)
-    deliver_and_crash(job, "meter_readings", [reading(meter, meter % 2, 2, 10) for meter in range(4)])
-    corrections = [reading(0, 7, 3, 5), reading(2, 0, 3, -1), reading(1, 1, 1, 99), reading(3, 1, 3, 12)]
+    deliver_and_crash(
+        job, "meter_readings", [reading(meter, meter % 2, 2, 10) for meter in range(4)]
+    )
+    corrections = [
+        reading(0, 7, 3, 5), reading(2, 0, 3, -1), reading(1, 1, 1, 99), reading(3, 1, 3, 12)
+    ]
     deliver(job, "meter_readings", corrections * 2)
-    assert tuples(job.result(), "transformer_id", "n_readings", "total_wh") == [(1, 2, 22), (7, 1, 5)]
+    assert tuples(job.result(), "transformer_id", "n_readings", "total_wh") == [
+        (1, 2, 22), (7, 1, 5)
+    ]

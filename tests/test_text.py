@@ -24,7 +24,9 @@ def test_tokens_are_ascii_runs_lowered_after_splitting(spark):
 
 
 def test_terms_keep_their_order_and_repeats(spark):
-    assert evaluate(spark, text.extract_terms, ["The cat and THE dog, cat"]) == [["cat", "dog", "cat"]]
+    assert evaluate(spark, text.extract_terms, ["The cat and THE dog, cat"]) == [
+        ["cat", "dog", "cat"]
+    ]
     assert evaluate(spark, lambda value: text.extract_terms(value, ()), ["The"]) == [["the"]]
 
 
@@ -50,7 +52,9 @@ def test_body_lies_between_the_markers(spark):
         b"BOTH\none\nBOTH\ntwo": "one",
         None: None,
     }
-    assert [row.body for row in evaluate(spark, RULES.strip, bodies, "binary")] == [*bodies.values()]
+    assert [row.body for row in evaluate(spark, RULES.strip, bodies, "binary")] == [
+        *bodies.values()
+    ]
 
 
 @pytest.mark.parametrize(
@@ -59,11 +63,15 @@ def test_body_lies_between_the_markers(spark):
 )
 def test_stripping_agrees_with_reading_line_by_line(spark, start_markers, end_markers):
     # Made-up files, deliberately corrupted with invalid UTF-8.
-    pieces = [b"S", b"E", b"B", b".*", b" ", b"\n", b"\n", b"\r", b"\xe2\x80\xa8", b"\xe9", b"\xc2\x85"]
+    pieces = [
+        b"S", b"E", b"B", b".*", b" ", b"\n", b"\n", b"\r", b"\xe2\x80\xa8", b"\xe9", b"\xc2\x85"
+    ]
     rng = random.Random(2)
     files = [b"".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(1500)]
     stripped = evaluate(spark, TextRules((), start_markers, end_markers).strip, files, "binary")
-    assert [*map(tuple, stripped)] == [plain.strip(raw, start_markers, end_markers) for raw in files]
+    assert [*map(tuple, stripped)] == [
+        plain.strip(raw, start_markers, end_markers) for raw in files
+    ]
 
 
 def test_a_long_book_is_processed_whole(spark):
@@ -76,8 +84,12 @@ def test_a_long_book_is_processed_whole(spark):
 
 
 def test_rules_are_read_by_kind(spark):
-    rows = [("stop_word", "b"), ("stop_word", "a"), ("stop_word", "a"), ("end_marker", " E"), ("x", "y")]
-    assert TextRules.from_table(frame(spark, rows, "text_rules")) == TextRules(("a", "b"), (), (" E",))
+    rows = [
+        ("stop_word", "b"), ("stop_word", "a"), ("stop_word", "a"), ("end_marker", " E"), ("x", "y")
+    ]
+    assert TextRules.from_table(frame(spark, rows, "text_rules")) == TextRules(
+        ("a", "b"), (), (" E",)
+    )
 
 
 def test_an_unbounded_rule_table_is_refused(spark):

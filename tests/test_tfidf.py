@@ -104,13 +104,19 @@ def test_corpus_weights_with_and_without_ranks(spark, either_plan):
 
 def test_weights_across_groups_equal_those_of_the_joined_texts(spark, either_plan):
     books = [*random_books(), ("termless", 99, None)]
-    index = tfidf.tf_idf_across_groups(tfidf.merge_bags(bags_of(spark, books), "shelf"), "shelf", KEPT)
+    index = tfidf.tf_idf_across_groups(
+        tfidf.merge_bags(bags_of(spark, books), "shelf"), "shelf", KEPT
+    )
     joined = {shelf: " ".join(filter(None, on.values())) for shelf, on in by_shelf(books).items()}
-    assert tuples(index, "shelf", "rank", "term", "weight") == ranked_rows(plain.tf_idf(joined, KEPT))
+    assert tuples(index, "shelf", "rank", "term", "weight") == ranked_rows(
+        plain.tf_idf(joined, KEPT)
+    )
 
 
 def test_unit_length_keeps_signs_and_zero_vectors(spark):
-    index = frame(spark, [(1, "a", 3.0), (1, "b", -4.0), (2, "a", 0.0)], "key int, term string, weight double")
+    index = frame(
+        spark, [(1, "a", 3.0), (1, "b", -4.0), (2, "a", 0.0)], "key int, term string, weight double"
+    )
     assert tuples(tfidf.unit_length(index, "key")) == [(1, "a", 0.6), (1, "b", -0.8), (2, "a", 0.0)]
 
 
@@ -124,8 +130,11 @@ def test_new_texts_are_weighed_from_a_saved_vocabulary(spark, tmp_path):
 
 
 def test_records_reload_without_loss_and_replace_only_on_request(spark, tmp_path):
-    documents = frame(spark, [(1, "s", 'two\r\n"lines"'), (2, "", None)], "entry_id long, shelf_url string, title string")
-    weights = frame(spark, [(1, "a", "s", -1e-300, 2), (1, "b", "s", 0.1 + 0.2, 1)], index_store.WEIGHTS)
+    titled = [(1, "s", 'two\r\n"lines"'), (2, "", None)]
+    documents = frame(spark, titled, "entry_id long, shelf_url string, title string")
+    weights = frame(
+        spark, [(1, "a", "s", -1e-300, 2), (1, "b", "s", 0.1 + 0.2, 1)], index_store.WEIGHTS
+    )
     folder = f"{tmp_path}/records"
     index_store.write_records(documents, weights, folder)
     first, second = tuples(index_store.read_records(spark, folder))

@@ -18,7 +18,9 @@ def delete(change_id, entry_id, hour):
 
 
 FIRST_FEED = [delete(1, 1, 5), put(2, 3, 1, "a", "fish cat"), put(3, 9, 1, None, "no shelf")]
-LATE_FEED = [put(4, 1, 4, "a", "too old to revive"), put(5, 7, 1, "b", "eel"), put(6, 3, 2, "c", None)]
+LATE_FEED = [
+    put(4, 1, 4, "a", "too old to revive"), put(5, 7, 1, "b", "eel"), put(6, 3, 2, "c", None)
+]
 FINAL_ENTRIES = {2: ("a", "dog cat"), 3: ("c", None), 4: ("quiet", "bird"), 7: ("b", "eel")}
 
 
@@ -30,7 +32,9 @@ def texts(spark):
 
 def test_reads_combine_the_versions_since_the_last_snapshot(spark, tmp_path):
     tables = {
-        "sums": Table("key string, n long", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))),
+        "sums": Table(
+            "key string, n long", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+        ),
         "log": Table("key string"),
     }
     stored = VersionedTables(spark, str(tmp_path), tables, snapshot_every=2)
@@ -57,14 +61,18 @@ def test_feeds_merge_once_in_any_pieces(spark, texts, tmp_path):
     assert tuples(store.read(), "entry_id", "shelf_url", "body", "origin") == [
         (key, *entry, origins[key]) for key, entry in FINAL_ENTRIES.items()
     ]
-    assert tuples(store.tables.read("quarantine"), "change_id", "reason") == [(3, "put without a shelf")]
+    assert tuples(store.tables.read("quarantine"), "change_id", "reason") == [
+        (3, "put without a shelf")
+    ]
 
 
 def test_refreshing_redoes_touched_shelves_only(spark, texts, tmp_path):
     index = RefreshableIndex(spark, str(tmp_path))
     index.create(texts)
     assert index.refresh(frame(spark, FIRST_FEED, "text_changes"))
-    assert tuples(index.weights().select("shelf_url", "version").distinct()) == [("a", 1), ("quiet", 0)]
+    assert tuples(index.weights().select("shelf_url", "version").distinct()) == [
+        ("a", 1), ("quiet", 0)
+    ]
     assert index.refresh(frame(spark, LATE_FEED, "text_changes"))
     assert not index.refresh(frame(spark, FIRST_FEED + LATE_FEED, "text_changes"))
 
