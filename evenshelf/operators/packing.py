@@ -12,7 +12,8 @@ one task still gets the exact result, by one of two routes:
   places whole runs, and a join hands the places back to the items. A scope with total weight ``W``
   has at most ``sqrt(2 W) + 1`` distinct weights, however many items it has.
 * In any other order, the scope is cut into legs of bounded size. Each leg is a job that starts from
-  the stored loads of the one before, so a lost executor costs one leg.
+  the stored loads of the one before, so a lost executor costs one leg. The legs still run one after
+  another; where that is too slow, ``pack_in_lanes`` trades a few more bins for full parallelism.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -107,6 +108,30 @@ def pack_in_order(
     return packed.unionByName(_place_in_legs(heavy, scope, order, rule))
 
 
+def pack_in_lanes(
+    items: DataFrame,
+    scope: Sequence[str],
+    order: Sequence[Column | str],
+    capacity: float,
+    lane_size: int,
+) -> DataFrame:
+    """Add each item's ``bin``, packing every ``lane_size`` consecutive items of a scope apart.
+
+    All lanes are packed at once, however large the scope. The price is that an item never fills a
+    gap that an earlier lane left. A scope's bins are numbered from 0, and none is empty.
+    """
+    lane = [*scope, "_lane"]
+    numbered = with_offset(items, scope, order, "_place")
+    in_lanes = numbered.withColumn("_lane", floor_div(F.col("_place"), lane_size))
+    rule = _Rule(capacity, max_bins=None, loads=None)
+    packed = materialize(_place_each(rule.stamp(in_lanes), lane, ["_place"], rule.loads))
+
+    spans = packed.groupBy(*lane).agg(F.min("bin").alias("_low"), F.max("bin").alias("_high"))
+    starts = with_offset(spans, scope, ["_lane"], "_start", F.col("_high") - F.col("_low") + 1)
+    number = (F.col("_start") + F.col("bin") - F.col("_low")).cast("int")
+    return attach(packed, starts, lane).select(*items.columns, number.alias("bin"))
+
+
 def add_to_lightest(
     items: DataFrame, key: str, n_bins: int, placed: DataFrame | None = None
 ) -> DataFrame:

@@ -56,7 +56,7 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the book ids of every listed shelf, and return the lines."""
-    fetches = read_table(spark, data_dir, "wiki_pages")
+    fetches = inputs.fetches(spark, data_dir)
     return cataloguing.build_id_lists(fetches, SITE, new_folder(spark, "id-lists"))
 
 
@@ -74,4 +74,4 @@ def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return links.current_pages(read_table(spark, data_dir, "wiki_pages"))
+    return links.current_pages(inputs.fetches(spark, data_dir))

@@ -92,10 +92,15 @@ def line_folder(spark: SparkSession, data_dir: str, table: str) -> str:
     return folder
 
 
+def fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fetches of web pages, ready to be searched for links on all cores."""
+    return read_table_for_all_cores(spark, data_dir, "wiki_pages")
+
+
 def crawl(spark: SparkSession, data_dir: str) -> Crawl:
     """The stored pages and mirror probes."""
-    pages = read_table(spark, data_dir, "wiki_pages")
-    return Crawl(pages, SITE, read_table(spark, data_dir, "mirror_listing"), MIRROR_ROOT)
+    probes = read_table(spark, data_dir, "mirror_listing")
+    return Crawl(fetches(spark, data_dir), SITE, probes, MIRROR_ROOT)
 
 
 def _bags(

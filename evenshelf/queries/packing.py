@@ -9,6 +9,7 @@ from evenshelf.queries.inputs import BATCH_BYTES, WORKERS
 from evenshelf.scratch import new_folder
 from evenshelf.sources.tables import read_table, save
 
+LANE_ITEMS = 256
 MANY_PARTITIONS = 256
 _QUEUE = ["queue_name"]
 _ITEM = ["item_id", "queue_name", "weight"]
@@ -27,6 +28,13 @@ def pack_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed.select(*_ITEM, "bin")
 
 
+def pack_queues_in_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches in queued order from lanes of 256 items, so that one huge queue packs in parallel."""
+    items = _set_rejects_aside(_screened(spark, data_dir))
+    packed = packing.pack_in_lanes(items, _QUEUE, ["queued_at", "item_id"], BATCH_BYTES, LANE_ITEMS)
+    return packed.select(*_ITEM, "bin")
+
+
 def pack_into_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every queue shared evenly among at most 16 workers."""
     items = _set_rejects_aside(_screened(spark, data_dir)).select(*_ITEM)

@@ -10,6 +10,22 @@ BINS_IN_ARRIVAL_ORDER = statement(
     packing(QUEUED_ITEMS, order="queued_at, item", capacity="5000000"), _ITEM_BINS
 )
 
+BINS_IN_LANES = statement(
+    packing(
+        f"""SELECT item, weight, queued_at,
+                struct_pack(name := q.scope, lane := place // 256) AS scope
+            FROM (SELECT *, row_number() OVER (PARTITION BY scope ORDER BY queued_at, item) - 1
+                      AS place
+                  FROM ({QUEUED_ITEMS})) q""",
+        order="queued_at, item",
+        capacity="5000000",
+    ),
+    """
+SELECT item AS item_id, scope.name AS queue_name, weight,
+    (dense_rank() OVER (PARTITION BY scope.name ORDER BY scope.lane, bin) - 1)::INT AS bin
+FROM packed""",
+)
+
 BINS_OF_WORKERS = statement(packing(QUEUED_ITEMS, max_bins="16"), _ITEM_BINS)
 
 BIN_SUMMARY = statement(

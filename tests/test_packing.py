@@ -66,6 +66,15 @@ def test_given_order_is_exact_for_hot_and_small_scopes(spark, either_plan, limit
         )[0]
 
 
+def test_lanes_are_packed_apart_and_numbered_without_gaps(spark, either_plan):
+    items = items_of(spark, {"hot": [6, 5, 4, 11, 12, 13, 1, 9, 1, 0], "small": [11, 1]})
+    packed = packing.pack_in_lanes(items, ["scope"], ["key"], capacity=10, lane_size=3)
+    assert [row[2] for row in tuples(packed, "scope", "key", "bin")] == [
+        *[0, 1, 0, 2, 3, 4, 5, 5, 6, 7],
+        *[1, 0],
+    ]
+
+
 def test_new_items_join_the_lightest_of_partly_filled_bins(spark, either_plan):
     weights = sorted(random_scopes({"s": 40})["s"], reverse=True)
     placed = frame(spark, [(0, 20), (0, 11), (2, 5)], "bin int, weight long")
