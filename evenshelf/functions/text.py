@@ -11,6 +11,9 @@ from evenshelf.functions.binding import let
 # The default English stop words.
 STOP_WORDS = tuple("a all and any are for in is it of on or our so that the this to we".split())
 
+_LINE_END = r"(?>\r\n?|\n)"
+_REST_OF_LINE = r"[^\r\n]*+"
+
 
 def decode_utf8(raw: Column) -> Column:
     """Bytes as text. Each invalid sequence becomes U+FFFD and a byte order mark stays."""
@@ -47,11 +50,10 @@ def term_bag(terms: Column) -> Column:
     """
 
     def run_ends(ordered: Column) -> Column:
-        return F.array_compact(
-            F.transform(
-                ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i + 1)
-            )
-        )
+        def ends_a_run(place: Column) -> Column:
+            return (place > 0) & ~F.get(ordered, place - 1).eqNullSafe(F.get(ordered, place))
+
+        return F.filter(F.sequence(F.lit(0), F.size(ordered)), ends_a_run)
 
     def bag(ordered: Column, ends: Column) -> Column:
         counts = F.transform(ends, lambda end, i: end - F.coalesce(F.get(ends, i - 1), F.lit(0)))
@@ -67,37 +69,47 @@ def term_bag(terms: Column) -> Column:
     )
 
 
+def body_lines(
+    text: Column, start_markers: Collection[str], end_markers: Collection[str]
+) -> Column:
+    """The lines after the first start marker and before the next end marker, if there is one.
+
+    A marker is the literal beginning of a line. Each line keeps the line end before it. The result
+    is null without a start marker.
+    """
+    pattern = F.lit(_body_pattern(start_markers, end_markers))
+    return F.get(F.regexp_extract_all(text, pattern, 1), 0)
+
+
 def strip_boilerplate(
     text: Column, start_markers: Collection[str], end_markers: Collection[str]
 ) -> Column:
     """Cut the header and footer from a book. Gives a struct of body, has_start and has_end.
 
-    A marker is the literal beginning of a line. The body is the lines after the first start marker
-    and before the next end marker, joined by spaces. It is empty without a start marker, runs to
-    the end without an end marker, and is null for a null text.
+    The body is the ``body_lines`` joined by spaces. It is empty without a start marker, and null
+    for a null text.
     """
-    unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    around_start = F.split(let(unified, _lead_lines), _line_start(start_markers) + r"[^\n]*+", 2)
-    around_end = F.split(F.get(around_start, 1), _line_start(end_markers), 2)
+    a_line_follows = rf"{_body_pattern(start_markers, end_markers)}{_LINE_END}(?!\z)"
 
-    def outcome(parts: Column) -> Column:
-        body = F.replace(F.substr(parts[0], F.lit(2)), F.lit("\n"), F.lit(" "))
+    def outcome(lines: Column) -> Column:
+        body = F.substr(F.regexp_replace(lines, _LINE_END, " "), F.lit(2))
         return F.struct(
             F.coalesce(body, F.when(text.isNotNull(), "")).alias("body"),
-            parts.isNotNull().alias("has_start"),
-            F.get(parts, 1).isNotNull().alias("has_end"),
+            lines.isNotNull().alias("has_start"),
+            (lines.isNotNull() & text.rlike(a_line_follows)).alias("has_end"),
         )
 
-    return let(around_end, outcome)
+    return let(body_lines(text, start_markers, end_markers), outcome)
 
 
-def _lead_lines(text: Column) -> Column:
-    """Put the line feed before each line instead of after it, so that all lines start alike."""
-    unterminated = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return F.when(text == "", "").otherwise(F.concat(F.lit("\n"), unterminated))
+def _body_pattern(start_markers: Collection[str], end_markers: Collection[str]) -> str:
+    """Walks the text once, line by line. A line end at the very end begins no further line."""
+    start, end = _any_of(start_markers), _any_of(end_markers)
+    header = rf"\A(?:(?!{start}){_REST_OF_LINE}{_LINE_END})*+(?!\z){start}{_REST_OF_LINE}"
+    return rf"{header}((?:{_LINE_END}(?!\z|{end}){_REST_OF_LINE})*+)"
 
 
-def _line_start(markers: Collection[str]) -> str:
-    """A pattern for a line feed followed by any marker. One that spans lines can never match."""
+def _any_of(markers: Collection[str]) -> str:
+    """A pattern for any of the markers. One that spans lines can never begin a line."""
     choices = [re.escape(marker) for marker in markers if not re.search("[\r\n]", marker)]
-    return rf"\n(?:{'|'.join(choices)})" if choices else "(?!)"
+    return f"(?:{'|'.join(choices)})" if choices else "(?!)"

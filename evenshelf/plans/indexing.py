@@ -88,7 +88,7 @@ class Indexer:
     def load_bags(self, entries: DataFrame) -> DataFrame:
         """Load, strip and count each entry's file, once. A failed load is a termless document."""
         loaded = self.mirror.load(entries)
-        bodies = loaded.withColumn("body", self.rules.strip(F.col("raw_bytes"))["body"])
+        bodies = loaded.withColumn("body", self.rules.text_to_index(F.col("raw_bytes")))
         bags = tfidf.count_terms(bodies.drop("raw_bytes"), "body", self.rules.stop_words)
         return materialize(bags)
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenshelf.functions.text import STOP_WORDS, decode_utf8, strip_boilerplate
+from evenshelf.functions.text import STOP_WORDS, body_lines, decode_utf8, strip_boilerplate
 
 # Rules become literals in the query plan, so there must not be arbitrarily many.
 MAX_RULES = 100_000
@@ -33,3 +33,7 @@ class TextRules:
     def strip(self, raw_bytes: Column) -> Column:
         """Decode a book file and cut it at the markers: a struct of body, has_start and has_end."""
         return strip_boilerplate(decode_utf8(raw_bytes), self.start_markers, self.end_markers)
+
+    def text_to_index(self, raw_bytes: Column) -> Column:
+        """A text with the same terms as the file's body, which spares joining its lines."""
+        return body_lines(decode_utf8(raw_bytes), self.start_markers, self.end_markers)

@@ -23,7 +23,7 @@ class FileTerms(StreamJob):
         self._rules = rules
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        bodies = stream.select("url", self._rules.strip(F.col("raw_bytes"))["body"].alias("body"))
+        bodies = stream.select("url", self._rules.text_to_index(F.col("raw_bytes")).alias("body"))
         counts = tfidf.term_frequency(tfidf.count_terms(bodies, "body", self._rules.stop_words))
         unreadable = stream.where(F.col("raw_bytes").isNull()).drop("raw_bytes")
         return {
