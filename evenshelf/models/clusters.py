@@ -5,14 +5,13 @@ are a table by term that is joined, never dense arrays that every task must hold
 """
 
 import math
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenshelf.functions.numbers import total
-from evenshelf.operators.skew import lookup_table, size_in_memory, sized_for_join
+from evenshelf.operators.skew import TieredLookup, lookup_table, size_in_memory, sized_for_join
 from evenshelf.operators.vectors import dot_products, fingerprint, sum_by_label
 from evenshelf.scratch import materialize, materialize_measuring
 
@@ -50,9 +49,7 @@ def cluster_vectors(
     while True:
         labelled = distinct.join(assignment, "vector_id")
         sums = sum_by_label(labelled, "cluster", n_clusters, F.col("copies"))
-        squares = (total(F.get("sums", number) ** 2) for number in range(n_clusters))
-        sums, n_bytes, *squares = materialize_measuring(sums, size_in_memory(sums), *squares)
-        scored = _score(labelled, sized_for_join(sums, n_bytes), squares)
+        scored = _score(labelled, sums, n_clusters)
         scored, n_bytes = materialize_measuring(scored, size_in_memory(scored))
         clusters = (
             scored.groupBy("cluster")
@@ -73,10 +70,10 @@ def cluster_vectors(
 
     sizes = {row.cluster: row.size for row in clusters}
     size = F.get(F.lit([sizes.get(number, 1) for number in range(n_clusters)]), F.col("cluster"))
-    centres = sums.select("term", F.posexplode("sums").alias("cluster", "sum")).where("sum != 0")
+    centres = sums.table().select("term", F.posexplode("sums").alias("cluster", "sum"))
     return Clustering(
         vectors.join(scored, "vector_id").select(key, "cluster", "similarity"),
-        centres.select("cluster", "term", (F.col("sum") / size).alias("weight")),
+        centres.where("sum != 0").select("cluster", "term", (F.col("sum") / size).alias("weight")),
     )
 
 
@@ -87,16 +84,17 @@ def _seed(distinct: DataFrame, n_clusters: int) -> DataFrame:
     own = F.array_position(seeds, F.col("vector_id")).cast("int") - 1
     labelled = distinct.withColumn("own", own)
     sums = sum_by_label(labelled.where(F.col("own") >= 0), "own", n_clusters, F.lit(1.0))
-    dots = dot_products(labelled, ["vector_id", "own"], lookup_table(sums), n_clusters)
+    dots = dot_products(labelled, ["vector_id", "own"], sums, n_clusters)
     cluster = F.when(F.col("own") >= 0, F.col("own")).otherwise(_place_of_greatest("dots"))
     return dots.select("vector_id", cluster.alias("cluster"))
 
 
-def _score(labelled: DataFrame, sums: DataFrame, squares: Sequence[float]) -> DataFrame:
+def _score(labelled: DataFrame, sums: TieredLookup, n_clusters: int) -> DataFrame:
     """Each vector's similarity to its own centre, the nearest centre, and the gain from moving."""
+    squares = sums.table().agg(*(total(F.get("sums", n) ** 2) for n in range(n_clusters))).first()
     scales = F.lit([1 / math.sqrt(square) if square else 0.0 for square in squares])
     kept = ["vector_id", "copies", "cluster"]
-    cosines = dot_products(labelled, kept, sums, len(squares)).withColumn(
+    cosines = dot_products(labelled, kept, sums, n_clusters).withColumn(
         "cosines", F.zip_with("dots", scales, lambda dot, scale: dot * scale)
     )
     similarity = F.get("cosines", F.col("cluster"))

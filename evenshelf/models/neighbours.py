@@ -108,7 +108,7 @@ def _audit_set(vectors: DataFrame) -> DataFrame:
 
 
 def _exact_neighbours(audited: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    by_term = lookup_table(sum_by_label(audited, "label", AUDITED_DOCUMENTS, F.lit(1.0)))
+    by_term = sum_by_label(audited, "label", AUDITED_DOCUMENTS, F.lit(1.0))
     dots = dot_products(vectors, ["entry_id", "book_id"], by_term, AUDITED_DOCUMENTS)
     cosines = dots.select(*_as_neighbour(), F.posexplode("dots").alias("label", "cosine"))
     pairs = cosines.join(F.broadcast(audited.select("label", "entry_id", "book_id")), "label")

@@ -1,7 +1,9 @@
 """Joins and windows that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +29,50 @@ class Split(NamedTuple):
     n_rows: int
 
 
+@dataclass(frozen=True)
+class TieredLookup:
+    """A lookup table whose ``count`` column tells how many rows will ask for each key.
+
+    The most wanted keys are broadcast, as many as the limit allows, and only rows with other keys
+    are shuffled. For a vocabulary that spares most of the shuffle and leaves no hot key in it.
+    """
+
+    keys: Sequence[str]
+    count: str
+    common: DataFrame
+    rare: DataFrame | None
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str], count: str) -> "TieredLookup":
+        """Store and measure a table with one row per key."""
+        limit = limits.max_broadcast_bytes(table.sparkSession)
+        stored, n_bytes = materialize_measuring(table, size_in_memory(table))
+        if n_bytes <= limit:
+            return cls(keys, count, stored, None)
+
+        # Counts have 63 bits, so there are at most 253 quarter-octave tiers to collect.
+        tier = F.floor(4 * F.log2(count)).alias("tier")
+        tiers = sorted(stored.groupBy(tier).agg(size_in_memory(stored)).collect(), reverse=True)
+        sizes = accumulate(size for _, size in tiers)
+        first_rare = next(number for (number, _), size in zip(tiers, sizes) if size > limit)
+        return cls(keys, count, stored.where(tier > first_rare), stored.where(tier <= first_rare))
+
+    def table(self) -> DataFrame:
+        """All stored rows."""
+        return self.common if self.rare is None else self.common.unionByName(self.rare)
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Left-join the table to ``rows``, which may be scanned twice."""
+        tried = join_null_safe(rows, F.broadcast(self.common), self.keys, "left")
+        if self.rare is None:
+            return tried
+        found = F.col(self.count).isNotNull()
+        rest = tried.where(~found).select(*rows.columns)
+        return tried.where(found).unionByName(
+            join_null_safe(rest, self.rare.hint("merge"), self.keys, "left")
+        )
+
+
 def lookup_table(table: DataFrame) -> DataFrame:
     """Store and measure the side of a join that has few rows per key.
 

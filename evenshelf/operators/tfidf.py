@@ -19,7 +19,14 @@ from evenshelf.functions.binding import fields_of
 from evenshelf.functions.numbers import highest_first
 from evenshelf.functions.text import STOP_WORDS, extract_terms, term_bag
 from evenshelf.operators.keyed import top_k
-from evenshelf.operators.skew import attach, full_width, join_null_safe, lookup_table, split_heavy
+from evenshelf.operators.skew import (
+    TieredLookup,
+    attach,
+    full_width,
+    join_null_safe,
+    lookup_table,
+    split_heavy,
+)
 from evenshelf.scratch import materialize
 from evenshelf.session import run_together
 
@@ -36,9 +43,9 @@ class Vocabulary:
     frequencies: DataFrame
 
     @cached_property
-    def lookup(self) -> DataFrame:
+    def lookup(self) -> TieredLookup:
         """The frequencies, prepared once for any number of joins."""
-        return lookup_table(self.frequencies.select("term", "df"))
+        return TieredLookup.of(self.frequencies.select("term", "df"), ["term"], "df")
 
     def with_idf(self) -> DataFrame:
         """The frequencies with each term's inverse document frequency as ``idf``."""
@@ -103,7 +110,7 @@ def weigh(
 
     def weights(some_bags: DataFrame) -> DataFrame:
         terms = term_frequency(some_bags.where(F.lit(vocabulary.n_documents > 0)))
-        looked_up = terms.join(vocabulary.lookup, "term", "left")
+        looked_up = vocabulary.lookup.attach(terms)
         return looked_up.select(key, "term", df.alias("df"), weight.alias("weight"))
 
     if ranked:
@@ -130,38 +137,16 @@ def tf_idf_within_groups(
     ``only``, a table of distinct terms, narrows the result to those terms and drops the rank. The
     other terms are then sorted only in documents long enough to be cut.
     """
-
-    def cut(terms: DataFrame, document: Sequence[str], gather: bool) -> DataFrame:
-        weight = F.col("tf") * idf(F.col("_n_documents"), F.col("df"))
-        weights = terms.withColumn("weight", weight)
-        if only is not None:
-            marked = weights.join(only.withColumn("_wanted", F.lit(True)), "term", "left")
-            weights = marked.where(F.col("_wanted") | F.col("_is_long"))
-        kept = top_terms(weights.repartition(*document) if gather else weights, document, k)
-        if only is not None:
-            return kept.where("_wanted").select(key, "term", group, "weight")
-        return kept.select(key, "term", group, "weight", "rank")
-
     bags = bags.select(key, group, *BAG_COLUMNS, (F.size("terms") > k).alias("_is_long"))
     light, heavy, n_postings = split_heavy(bags, [group], F.size("terms") + 1)
-
-    # Sorting on hashes first is much faster than on URLs, which share long prefixes.
-    same_group = Window.partitionBy("_group_hash", group)
-    same_term = Window.partitionBy(F.xxhash64("_group_hash", "term"), "_group_hash", "term", group)
-    gathered = (
-        light.withColumn("_group_hash", F.xxhash64(group))
-        .repartition(full_width(bags, n_postings), "_group_hash")
-        .withColumn("_n_documents", F.count("*").over(same_group))
-    )
-    local = term_frequency(gathered).withColumn("df", F.count("*").over(same_term))
-    index = cut(local, [key, "_group_hash"], gather=False)
-    if heavy is None:
-        return index
-
-    sizes = heavy.groupBy(group).agg(F.count("*").alias("_n_documents"))
-    terms = term_frequency(attach(heavy, sizes, [group]))
-    spread = attach(terms, document_frequency(heavy, [group]), ["term", group])
-    return index.unionByName(cut(spread, [key], gather=True))
+    local = _weigh_in_place(light, group, full_width(bags, n_postings))
+    index = top_terms(_contending(local, only), [key, "_group_hash"], k).drop("_group_hash")
+    if heavy is not None:
+        spread = _contending(_weigh_by_join(heavy, group), only).repartition(key)
+        index = index.unionByName(top_terms(spread, [key], k))
+    if only is None:
+        return index.select(key, "term", group, "weight", "rank")
+    return index.where("_is_wanted").select(key, "term", group, "weight")
 
 
 def tf_idf_across_groups(counts: DataFrame, group: str, k: int = KEPT_TERMS) -> DataFrame:
@@ -175,10 +160,10 @@ def tf_idf_across_groups(counts: DataFrame, group: str, k: int = KEPT_TERMS) ->
     totals, frequencies = run_together(
         counts.sparkSession,
         lambda: lookup_table(counts.groupBy(group).agg(F.sum("n").alias("_n_terms"))),
-        lambda: lookup_table(held.groupBy("term").agg(F.count("*").alias("df"))),
+        lambda: TieredLookup.of(held.groupBy("term").agg(F.count("*").alias("df")), ["term"], "df"),
     )
     weight = F.col("n") / F.col("_n_terms") * idf(F.lit(totals.count()), F.col("df"))
-    weights = join_null_safe(held, totals, [group], "left").join(frequencies, "term", "left")
+    weights = frequencies.attach(join_null_safe(held, totals, [group], "left"))
     return top_terms(weights.select(group, "term", weight.alias("weight")), [group], k)
 
 
@@ -200,3 +185,32 @@ def unit_length(index: DataFrame, key: str) -> DataFrame:
     """Scale each document's weights to Euclidean length 1. All-zero documents stay zero."""
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(key)))
     return index.withColumn("weight", F.coalesce(F.try_divide("weight", length), F.lit(0.0)))
+
+
+def _weigh_in_place(bags: DataFrame, group: str, n_partitions: int) -> DataFrame:
+    # Sorting on hashes first is much faster than on URLs, which share long prefixes.
+    same_group = Window.partitionBy("_group_hash", group)
+    same_term = Window.partitionBy(F.xxhash64("_group_hash", "term"), "_group_hash", "term", group)
+    gathered = (
+        bags.withColumn("_group_hash", F.xxhash64(group))
+        .repartition(n_partitions, "_group_hash")
+        .withColumn("_n_documents", F.count("*").over(same_group))
+    )
+    weight = F.col("tf") * idf(F.col("_n_documents"), F.count("*").over(same_term))
+    return term_frequency(gathered).withColumn("weight", weight)
+
+
+def _weigh_by_join(bags: DataFrame, group: str) -> DataFrame:
+    sizes = bags.groupBy(group).agg(F.count("*").alias("_n_documents"))
+    frequencies = TieredLookup.of(document_frequency(bags, [group]), ["term", group], "df")
+    terms = frequencies.attach(term_frequency(attach(bags, sizes, [group])))
+    weight = F.col("tf") * idf(F.col("_n_documents"), F.col("df"))
+    return terms.withColumn("weight", weight).drop("df")
+
+
+def _contending(weights: DataFrame, only: DataFrame | None) -> DataFrame:
+    """The wanted terms' rows, and those that may push them out of a long document."""
+    if only is None:
+        return weights
+    marked = weights.join(only.withColumn("_is_wanted", F.lit(True)), "term", "left")
+    return marked.where(F.col("_is_wanted") | F.col("_is_long"))

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenshelf.functions.binding import let
+from evenshelf.functions.numbers import total
+from evenshelf.operators.skew import TieredLookup
 
 
 def unit_vectors(index: DataFrame, key: str) -> DataFrame:
@@ -29,26 +31,23 @@ def components() -> Column:
     return F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
 
 
-def sum_by_label(vectors: DataFrame, label: str, n_labels: int, factor: Column) -> DataFrame:
+def sum_by_label(vectors: DataFrame, label: str, n_labels: int, factor: Column) -> TieredLookup:
     """Sum the vectors of each label from 0, times ``factor``.
 
-    The sums may span the whole vocabulary, so they come by ``term``: its ``sums`` array has one
-    number per label.
+    The sums may span the whole vocabulary, so they come as a lookup by ``term``, whose ``sums``
+    array has one number per label.
     """
     amounts = vectors.select(label, factor.alias("factor"), components())
     amount = F.col("weight") * F.col("factor")
     sums = (F.sum(F.when(F.col(label) == n, amount).otherwise(0.0)) for n in range(n_labels))
-    return amounts.groupBy("term").agg(F.array(*sums).alias("sums"))
+    by_term = amounts.groupBy("term").agg(F.array(*sums).alias("sums"), F.count("*").alias("df"))
+    return TieredLookup.of(by_term, ["term"], "df")
 
 
 def dot_products(
-    vectors: DataFrame, keys: Sequence[str], sums: DataFrame, n_labels: int
+    vectors: DataFrame, keys: Sequence[str], sums: TieredLookup, n_labels: int
 ) -> DataFrame:
     """Each vector's ``keys`` and an array of its ``dots`` with every sum of ``sum_by_label``."""
-    products = (F.sum(F.col("weight") * F.get("sums", n)) for n in range(n_labels))
-    return (
-        vectors.select(*keys, components())
-        .join(sums, "term", "left")
-        .groupBy(*keys)
-        .agg(F.array(*(F.coalesce(product, F.lit(0.0)) for product in products)).alias("dots"))
-    )
+    products = (total(F.col("weight") * F.get("sums", n)) for n in range(n_labels))
+    looked_up = sums.attach(vectors.select(*keys, components()))
+    return looked_up.groupBy(*keys).agg(F.array(*products).alias("dots"))

@@ -30,13 +30,14 @@ class ResumableIndex:
     """A book index in ``folder`` that may be built over several starts.
 
     The first start divides the manifest's shelves into even batches and saves that plan as version
-    0. Each finished batch is committed as the version of its number. Readers see whole shelves
-    only, and a later start loads no text for a batch that is already there.
+    0. Each finished batch is committed as the version of its number. Readers of ``saved`` see whole
+    shelves only, and a later start loads no text for a batch that is already there.
     """
 
     def __init__(self, indexer: Indexer, folder: str) -> None:
         self._indexer = indexer
         self.tables = VersionedTables(indexer.spark, folder, _TABLES)
+        self.saved = index_store.SavedIndex(indexer.spark, folder)
 
     def build(self, manifest_folder: str, n_batches: int = 8, stop_after: int | None = None) -> int:
         """Index the unfinished batches, or only ``stop_after`` of them. Returns how many are left.
@@ -58,14 +59,6 @@ class ResumableIndex:
         """The finished shelves, each with the ``attempt`` that saved it, counted from 1."""
         return self.tables.read("shelves")
 
-    def documents(self) -> DataFrame:
-        """The documents of the finished shelves."""
-        return self.tables.read("documents")
-
-    def weights(self) -> DataFrame:
-        """The weights of the finished shelves."""
-        return self.tables.read("weights")
-
     def _plan(self, manifest_folder: str, n_batches: int) -> None:
         manifest, malformed = read_manifest(self._indexer.spark, manifest_folder)
         manifest = materialize(manifest)

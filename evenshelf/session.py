@@ -20,6 +20,7 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Only ASCII is ever lower-cased, so the Unicode case tables need not be loaded.
     "spark.sql.icu.caseMappings.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from evenshelf.operators.keyed import in_order
 from evenshelf.operators.postings import unpack_blocks
 from evenshelf.operators.tfidf import Vocabulary
-from evenshelf.sources.tables import save, save_all
+from evenshelf.sources.tables import read_existing, save, save_all
+from evenshelf.sources.versioned import committed_versions
 
 SHELVES = "shelf_url string"
 DOCUMENTS = (
@@ -29,7 +30,7 @@ _MAX_PUSHED_TERMS = 1000
 
 @dataclass(frozen=True)
 class SavedIndex:
-    """The tables of an index folder.
+    """The tables of an index folder, whether it was written in one go or in resumable batches.
 
     The document list is saved beside the weights because a document without terms has no weights,
     yet still gets a score.
@@ -59,6 +60,9 @@ class SavedIndex:
         return self._read("failed_loads", FAILED_LOADS)
 
     def _read(self, table: str, schema: str) -> DataFrame:
+        batches = committed_versions(self.spark, self.folder).values()
+        if batches:
+            return read_existing(self.spark, schema, (f"{batch}/{table}" for batch in batches))
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
 
 

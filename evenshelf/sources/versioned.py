@@ -20,6 +20,16 @@ from evenshelf.sources.tables import read_existing, save_all
 _MARKER = "_COMMITTED"
 
 
+def committed_versions(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The path of every committed version in a folder, by ascending number."""
+    return {
+        int(match[1]): f"{folder}/{name}"
+        for name in files.child_names(spark, folder)
+        if (match := re.fullmatch(r"v([0-9]+)-\w+", name))
+        and files.exists(spark, f"{folder}/{name}/{_MARKER}")
+    }
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's columns and, unless it is append-only, how the rows of its versions combine.
@@ -47,12 +57,7 @@ class VersionedTables:
 
     def versions(self) -> dict[int, str]:
         """The folder of every committed version, in order."""
-        return {
-            int(match[1]): f"{self.folder}/{name}"
-            for name in files.child_names(self.spark, self.folder)
-            if (match := re.fullmatch(r"v([0-9]+)-\w+", name))
-            and files.exists(self.spark, f"{self.folder}/{name}/{_MARKER}")
-        }
+        return committed_versions(self.spark, self.folder)
 
     def next_version(self) -> int:
         """The number after the last committed version."""

@@ -1,6 +1,6 @@
 """Growing folders as streams, and replaying a stored table through a streaming job."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +17,18 @@ DELIVERIES = 3
 
 
 def parquet_stream(
-    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """The rows of Parquet files as they land in a folder, oldest file first."""
     return _reader(spark, batch_bytes).schema(schema).parquet(folder)
 
 
-def line_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def line_stream(
+    spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """The ``file_name`` and ``line_text`` of text files as they land in a folder."""
     lines = _reader(spark, batch_bytes).text(folder)
     return lines.select(
@@ -34,21 +39,26 @@ def line_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES
 def replay(job: StreamJob, rows: DataFrame, order: Column, n_deliveries: int = DELIVERIES) -> None:
     """Backfill a job from a table, in deliveries of ascending numeric ``order``.
 
-    The rows are unchanged. The job is started afresh for each delivery, as a scheduler would.
+    The rows are unchanged. The job is started afresh for each delivery, as a scheduler would, and
+    takes it as one batch, since a delivery's own files are in no order.
     """
     batched = rows.withColumn("delivery", _delivery(rows, order, n_deliveries))
-    _deliver(job, batched, "parquet", lambda inbox: parquet_stream(job.spark, inbox, rows.schema))
+    for inbox in _deliveries(batched, "parquet"):
+        job.catch_up(parquet_stream(job.spark, inbox, rows.schema, batch_bytes=None))
 
 
 def replay_lines(job: StreamJob, lines: DataFrame, n_deliveries: int = DELIVERIES) -> None:
     """As ``replay``, for a table of lines that is delivered as text files."""
     delivery = _delivery(lines, F.col("line_id"), n_deliveries).alias("delivery")
     batched = lines.select(as_single_line(F.col("line_text")), delivery)
-    _deliver(job, batched, "text", lambda inbox: line_stream(job.spark, inbox))
+    for inbox in _deliveries(batched, "text"):
+        job.catch_up(line_stream(job.spark, inbox, batch_bytes=None))
 
 
-def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
-    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+def _reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    # By default Spark skips a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
 
 
 def _delivery(rows: DataFrame, order: Column, n_deliveries: int) -> Column:
@@ -57,12 +67,12 @@ def _delivery(rows: DataFrame, order: Column, n_deliveries: int) -> Column:
     return sum(((order > bound).cast("int") for bound in bounds[:-1]), F.lit(0))
 
 
-def _deliver(
-    job: StreamJob, batched: DataFrame, file_format: str, follow: Callable[[str], DataFrame]
-) -> None:
-    folder = new_folder(job.spark, "replay")
+def _deliveries(batched: DataFrame, file_format: str) -> Iterator[str]:
+    """Write the rows once, then yield an inbox each time one more delivery has landed in it."""
+    spark = batched.sparkSession
+    folder = new_folder(spark, "replay")
     batched.write.partitionBy("delivery").format(file_format).save(f"{folder}/waiting")
-    names = files.child_names(job.spark, f"{folder}/waiting")
+    names = files.child_names(spark, f"{folder}/waiting")
     for number in sorted(int(name.split("=")[1]) for name in names if name.startswith("delivery=")):
-        files.move(job.spark, f"{folder}/waiting/delivery={number}", f"{folder}/inbox/{number}")
-        job.catch_up(follow(f"{folder}/inbox"))
+        files.move(spark, f"{folder}/waiting/delivery={number}", f"{folder}/inbox/{number}")
+        yield f"{folder}/inbox"

@@ -93,7 +93,7 @@ def test_layouts_keep_shelves_whole(spark, indexer, manifest_folder, name, n_par
 def test_resuming_after_a_stop_and_a_crash(indexer, manifest_folder, tmp_path, monkeypatch):
     index = ResumableIndex(indexer, f"{tmp_path}/index")
     assert index.build(manifest_folder, n_batches=2, stop_after=1) == 1
-    first_shelves, first_weights = tuples(index.shelves()), tuples(index.weights())
+    first_shelves, first_weights = tuples(index.shelves()), tuples(index.saved.weights())
     assert first_shelves == [("sky", 1), ("water", 1)]
 
     def crash(*_):
@@ -102,7 +102,9 @@ def test_resuming_after_a_stop_and_a_crash(indexer, manifest_folder, tmp_path, m
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(files, "touch", crash)
         index.build(manifest_folder)
-    assert (tuples(index.shelves()), tuples(index.weights())) == (first_shelves, first_weights)
+    assert (tuples(index.shelves()), tuples(index.saved.weights())) == (
+        first_shelves, first_weights
+    )
 
     indexer.mirror.loaded.clear()
     assert index.build(manifest_folder) == 0
@@ -113,7 +115,9 @@ def test_resuming_after_a_stop_and_a_crash(indexer, manifest_folder, tmp_path, m
     assert index.build(manifest_folder) == 0
     assert sorted((tmp_path / "index").rglob("*")) == written
     in_one_go = indexer.run(manifest_folder, f"{tmp_path}/whole", "skew")
-    assert tuples(index.weights()) == tuples(in_one_go.weights())
+    assert tuples(index.saved.weights()) == tuples(in_one_go.weights())
+    scores = searching.score_books(indexer.spark, f"{tmp_path}/index", "dog")
+    assert tuples(scores.where("score > 0"), "title") == [("Book 2",)]
 
 
 def test_resumed_totals_equal_an_uninterrupted_runs(spark, either_dir):

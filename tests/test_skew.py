@@ -38,6 +38,16 @@ def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, hot_rows, null
     assert "Broadcast" not in plan and "skew=true" in plan
 
 
+@pytest.mark.parametrize("limit, n_common", [(0, 0), (100, 1), (16_000, 1000)])
+def test_the_most_wanted_keys_are_broadcast_as_far_as_they_fit(spark, hot_rows, limit, n_common):
+    counts = hot_rows.groupBy("key").count().where("key != 7")
+    with settings(spark, {limits.BROADCAST_BYTES: str(limit)}):
+        lookup = skew.TieredLookup.of(counts, ["key"], "count")
+    assert lookup.common.count() == n_common
+    assert lookup.common.where("key = 0").count() == min(n_common, 1)
+    assert tuples(lookup.attach(hot_rows)) == tuples(hot_rows.join(counts, "key", "left"))
+
+
 def test_nested_values_count_towards_the_size(spark):
     table = spark.sql("SELECT map('k', array(named_struct('text', repeat('x', 5000)))) AS nested")
     assert 5000 < table.agg(skew.size_in_memory(table)).first()[0] < 5200

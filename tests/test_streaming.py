@@ -1,4 +1,5 @@
 import math
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -84,6 +85,15 @@ def test_a_late_probe_does_not_replace_a_newer_one(spark, deliver, output):
     assert tuples(state, "url", "n_bytes", "is_present") == [("u", None, False), ("v", 7, True)]
 
 
+def test_a_file_that_was_written_long_ago_still_counts(spark, inbox, deliver, output):
+    job = MirrorState(spark, output)
+    deliver(job, "mirror_listing", [("new", at(1), 200, 1)])
+    pq.write_table(arrow_table([("old", at(0), 200, 1)], "mirror_listing"), inbox / "old.parquet")
+    os.utime(inbox / "old.parquet", (1, 1))
+    deliver(job, "mirror_listing", [])
+    assert tuples(job.result(), "url") == [("new",), ("old",)]
+
+
 def test_files_are_counted_once_and_unreadable_ones_recorded(spark, deliver, output):
     job = FileTerms(spark, output)
     deliver(job, "book_files", [("u", b"*** START OF\ncat cat", at(0)), ("bad", None, at(0))])
