@@ -12,6 +12,7 @@ is the exact search.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evenshelf import limits
 from evenshelf.functions.numbers import highest_first, total
 from evenshelf.operators.keyed import top_k
 from evenshelf.operators.skew import full_width, lookup_table
@@ -56,9 +57,11 @@ def _search(vectors: DataFrame, postings: DataFrame, k: int, width: int) -> Data
         "terms", "weights", lambda t, w: F.struct((-F.abs(w)).alias("order"), t, w)
     )
     heaviest = F.inline(F.slice(F.sort_array(by_strength), 1, width)).alias("order", "term", "own")
+    # Each document meets up to width ** 2 others, and each task's pairs should fit in memory.
+    n_tasks = vectors.count() * width**2 // limits.max_group_rows(vectors.sparkSession)
     partial = (
         vectors.select("entry_id", "book_id", heaviest)
-        .repartition(full_width(vectors), "entry_id")
+        .repartition(max(n_tasks, full_width(vectors)), "entry_id")
         .join(lookup_table(_leaders(postings, ["term"], width)), "term")
         .where(F.col("book_id") != F.col("other_book"))
         .groupBy("entry_id", "neighbour_id")

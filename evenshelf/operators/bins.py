@@ -1,6 +1,5 @@
 """The state of one scope's bins, carried by a task as it walks that scope's sorted rows."""
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,12 +31,13 @@ class Bins:
         # Level k maps each aligned block of 2 ** k bins to the least load in it.
         self._least: list[dict[int, float]] = [{0: 0}]
         self._loads = self._least[0]
+        self._below_root: list[dict[int, float]] = []
         # How many bins, from this one on, have its load. One if absent.
         self._alike: dict[int, int] = {}
 
     def restore(self, number: int, load: float) -> None:
         """Carry over a bin's load from earlier packing."""
-        self._n_bins = max(self._n_bins, number + 1)
+        self._grow_to(number + 1)
         self._set(number, load)
 
     def place(self, weight: float) -> tuple[int, float]:
@@ -81,49 +81,56 @@ class Bins:
     def _deal(self, weight: int, done: int, count: int) -> Iterator[Stretch]:
         """Give items to the lightest bin. Bins within one weight of it take turns in a cycle."""
         loads = self._loads
-        while done < count:
+        while count - done > len(loads):
             order = sorted((load, -number) for number, load in loads.items())
             next_turn = (order[0][0] + weight, order[0][1])
             cycle = [-number for load, number in order if (load, number) <= next_turn]
             laps = (count - done) // len(cycle)
             if weight and len(cycle) < len(order):
                 laps = min(laps, (order[len(cycle)][0] - loads[cycle[-1]]) // weight)
-            cycle, laps = cycle[: count - done], max(laps, 1)
+            laps = max(laps, 1)
             for turn, number in enumerate(cycle):
                 self._set(number, loads[number] + laps * weight)
                 yield Stretch(done + turn, len(cycle), laps, number, laps)
             done += laps * len(cycle)
+        for item in range(done, count):
+            yield Stretch(item, 1, 1, self.place(weight)[0], 1)
 
     def _first_with_room(self, weight: float) -> int | None:
-        if self._least[-1][0] + weight > self.capacity:
+        block, capacity = 0, self.capacity
+        if self._least[-1][block] + weight > capacity:
             return None
-        block = 0
-        for level in self._least[-2::-1]:
+        for level in self._below_root:
             block *= 2
-            if level.get(block, math.inf) + weight > self.capacity:
+            if block not in level or level[block] + weight > capacity:
                 block += 1
         return block
 
     def _lightest(self) -> int:
         block, least = 0, self._least[-1][0]
-        for level in self._least[-2::-1]:
+        for level in self._below_root:
             block = 2 * block + (level.get(2 * block + 1) == least)
         return block
 
     def _open(self, n_bins: int) -> int:
         number = self._n_bins
-        self._n_bins += n_bins
+        self._grow_to(number + n_bins)
         if n_bins > 1:
             self._alike[number] = n_bins
         self._set(number, 0)
         return number
 
-    def _set(self, number: int, load: float) -> None:
-        while number >> len(self._least) - 1:
+    def _grow_to(self, n_bins: int) -> None:
+        self._n_bins = max(self._n_bins, n_bins)
+        while self._n_bins > 2 ** len(self._below_root):
+            self._below_root.insert(0, self._least[-1])
             self._least.append(dict(self._least[-1]))
+
+    def _set(self, number: int, load: float) -> None:
         for level in self._least:
             if level.get(number) == load:
                 return
             level[number] = load
-            load = min(load, level.get(number ^ 1, load))
+            if (sibling := level.get(number ^ 1, load)) < load:
+                load = sibling
             number >>= 1

@@ -11,6 +11,8 @@ from evenshelf.functions.numbers import ceil_div
 from evenshelf.operators.skew import attach, lookup_table
 from evenshelf.scratch import materialize
 
+_SMALL_MAP = 1024
+
 
 class Screened(NamedTuple):
     """The rows that passed a check, and the others with a ``reason`` column."""
@@ -100,8 +102,15 @@ def to_maps(
     pairs = materialize(latest(keyed, [*scope, key], order).select(*scope, key, value))
     sizes = pairs.groupBy(*scope).agg(F.count("*").alias("map_size"))
     n_parts = ceil_div(F.col("map_size"), limits.max_group_rows(rows.sparkSession))
+    entries = F.col("entries")
+    # A map expression clears its whole hash table for every row, so one huge map would slow down
+    # all small ones after it. Two different expressions keep two tables.
+    as_map = F.when(F.size(entries) <= _SMALL_MAP, F.map_from_entries(entries)).otherwise(
+        F.map_from_arrays(entries[key], entries[value])
+    )
     return (
         attach(pairs, sizes, scope)
         .groupBy(*scope, "map_size", F.pmod(F.xxhash64(key), n_parts).alias("part"))
-        .agg(F.map_from_entries(in_order(F.struct(key, value), [key])).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct(key, value))).alias("entries"))
+        .withColumn("entries", as_map)
     )

@@ -89,15 +89,15 @@ def test_lookup_takes_the_first_value_and_defaults_only_for_unknown_keys(spark):
 
 
 def test_a_map_is_whole_unless_it_is_too_large(spark):
-    rows = [("small", 1, 0, "old"), ("small", 1, 5, None), *(("hot", n, 0, "t") for n in range(50))]
+    rows = [("small", 1, 0, "old"), ("small", 1, 5, None), *(("hot", n, 0, "t") for n in range(6000))]
     table = frame(spark, rows, "scope string, key int, at int, title string")
-    with settings(spark, {limits.GROUP_ROWS: "10"}):
+    with settings(spark, {limits.GROUP_ROWS: "1200"}):
         *hot, small = keyed.to_maps(
             table, ["scope"], "key", "title", ["at"]
         ).sort("scope").collect()
     assert tuple(small) == ("small", 1, 0, {1: None})
-    assert len(hot) == 5 and {part.map_size for part in hot} == {50}
-    assert sorted(key for part in hot for key in part.entries) == list(range(50))
+    assert len(hot) == 5 and {part.map_size for part in hot} == {6000}
+    assert sorted(key for part in hot for key in part.entries) == list(range(6000))
 
 
 def test_parts_make_up_the_combined_text_and_its_checksum(spark, either_plan):
