@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenshelf.functions.clock import hour_of_day
-from evenshelf.operators.skew import join_null_safe, lookup_table
+from evenshelf.operators.skew import TieredLookup
 
 RMSE_DECIMALS = 6
 
@@ -58,14 +58,16 @@ def try_candidates(
     usable = readings.where(F.col("temp_c").isNotNull()).withColumn("hour", hour_of_day("read_at"))
     is_training = F.col("read_at") < F.lit(split_at)
     fits = F.array(*(candidate.fit() for candidate in candidates)).alias("fits")
-    fitted = lookup_table(
-        usable.where(is_training).groupBy("transformer_id").agg(F.count("*").alias("n_train"), fits)
+    training = usable.where(is_training).groupBy("transformer_id")
+    fitted = TieredLookup.of(
+        training.agg(F.count("*").alias("n_train"), fits), ["transformer_id"], "n_train"
     )
 
     misses = (F.col("wh") - c.predict(F.col("fits")[place]) for place, c in enumerate(candidates))
     errors = F.array(*(F.sqrt(F.avg(miss * miss)) for miss in misses)).alias("errors")
     tested = (
-        join_null_safe(usable.where(~is_training), fitted, ["transformer_id"], "inner")
+        fitted.attach(usable.where(~is_training))
+        .where(F.col("n_train").isNotNull())
         .groupBy("transformer_id")
         .agg(F.count("*").alias("n_test"), errors)
     )
@@ -74,7 +76,7 @@ def try_candidates(
     trials = F.inline(F.arrays_zip(names, "fits", "errors")).alias("model", "parameters", "rmse")
     contest = Window.partitionBy("transformer_id").orderBy(F.round("rmse", RMSE_DECIMALS), "model")
     return (
-        tested.join(fitted, "transformer_id")
+        tested.join(fitted.table(), "transformer_id")
         .select("transformer_id", "n_train", "n_test", trials)
         .withColumn("is_best", F.row_number().over(contest) == 1)
     )

@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 
 from evenshelf.functions.text import STOP_WORDS, extract_terms
 from evenshelf.operators.tfidf import document_frequency
-from evenshelf.scratch import materialize
+from evenshelf.scratch import materialize, materialize_measuring
 
-_TOPICS = "topic int, leading_terms array<string>"
 _MIXES = "shelf_url string, topic int, share double"
 _MIN_BOOKS_PER_STEP = 1000
 _MAX_TOPICAL_SHARE = 0.1
 
 
 class Topics(NamedTuple):
-    """Each topic's leading_terms, and every shelf's ``share`` of each topic."""
+    """The leading terms of topic 0, 1 and so on, and every shelf's ``share`` of each topic."""
 
-    topics: DataFrame
+    leading_terms: list[list[str]]
     mixes: DataFrame
 
 
@@ -42,13 +41,11 @@ def fit_topics(
     books' mixes by length. A shelf with none of the model's terms has an even mix.
     """
     spark = books.sparkSession
-    texts = materialize(
-        books.select("shelf_url", extract_terms(F.col("body"), stop_words).alias("terms"))
-    )
-    n_books = texts.count()
+    terms = extract_terms(F.col("body"), stop_words).alias("terms")
+    texts, n_books = materialize_measuring(books.select("shelf_url", terms), F.count("*"))
     vocabulary = _topical_terms(texts, n_books, vocabulary_size)
     if not vocabulary:
-        return Topics(spark.createDataFrame([], _TOPICS), spark.createDataFrame([], _MIXES))
+        return Topics([], spark.createDataFrame([], _MIXES))
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     counted = materialize(
@@ -58,11 +55,9 @@ def fit_topics(
     step_share = min(1.0, max(1 / n_steps, _MIN_BOOKS_PER_STEP / n_books))
     model = LDA(k=n_topics, maxIter=n_steps, subsamplingRate=step_share, seed=seed).fit(counted)
 
-    described = model.describeTopics(n_leading_terms).collect()
-    leading = [(row.topic, [vocabulary[place] for place in row.termIndices]) for row in described]
-    return Topics(
-        spark.createDataFrame(leading, _TOPICS), _shelf_mixes(model.transform(counted), n_topics)
-    )
+    described = sorted(model.describeTopics(n_leading_terms).collect())
+    leading = [[vocabulary[place] for place in row.termIndices] for row in described]
+    return Topics(leading, _shelf_mixes(model.transform(counted), n_topics))
 
 
 def _topical_terms(texts: DataFrame, n_books: int, size: int) -> list[str]:

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from evenshelf.functions.numbers import ceil_div
 from evenshelf.operators.packing import pack_heaviest_first
-from evenshelf.operators.skew import attach, full_width
+from evenshelf.operators.skew import TieredLookup, full_width
 from evenshelf.scratch import materialize, materialize_measuring
 
 _SEARCH_RESULT = ("lower_bound", "capacity", "n_bins", "peak_load")
@@ -20,6 +20,8 @@ _SEARCH_RESULT = ("lower_bound", "capacity", "n_bins", "peak_load")
 
 def bin_count_sweep(items: DataFrame, key: str, bin_counts: Sequence[int]) -> DataFrame:
     """For each bin count ``n``, the bins used, the peak load and the least possible peak."""
+    if min(bin_counts) < 1:
+        raise ValueError(f"every bin count must be at least 1, not {min(bin_counts)}")
     trials = materialize(items).select(key, "weight", F.explode(F.lit(list(bin_counts))).alias("n"))
     bins = (
         pack_heaviest_first(trials, ["n"], key, max_bins=F.col("n"))
@@ -43,7 +45,8 @@ def split_heavy_groups(items: DataFrame, group: str, key: str, n_workers: int) -
     items, capacity = materialize_measuring(items, share)
     sliced = materialize(pack_heaviest_first(items, [group], key, capacity))
     counts = sliced.groupBy(group).agg((F.max("bin") + 1).alias("n_slices"))
-    return attach(sliced, counts, [group]).withColumnRenamed("bin", "slice")
+    counted = TieredLookup.of(counts, [group], "n_slices").attach(sliced)
+    return counted.withColumnRenamed("bin", "slice")
 
 
 def tightest_capacity(items: DataFrame, scope: str, n_bins: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from evenshelf import limits
 from evenshelf.functions.numbers import ceil_div
-from evenshelf.operators.skew import attach, lookup_table
+from evenshelf.operators.skew import TieredLookup, lookup_table
 from evenshelf.scratch import materialize
 
 _SMALL_MAP = 1024
@@ -109,7 +109,8 @@ def to_maps(
         F.map_from_arrays(entries[key], entries[value])
     )
     return (
-        attach(pairs, sizes, scope)
+        TieredLookup.of(sizes, scope, "map_size")
+        .attach(pairs)
         .groupBy(*scope, "map_size", F.pmod(F.xxhash64(key), n_parts).alias("part"))
         .agg(F.sort_array(F.collect_list(F.struct(key, value))).alias("entries"))
         .withColumn("entries", as_map)

@@ -100,8 +100,8 @@ def balance_many(weights: DataFrame, key: str, n_bins: int) -> DataFrame:
     weight. A bin therefore exceeds an even share by less than its own heaviest key.
     """
     hashed = weights.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(_HASH_BUCKETS)))
-    line = Window.partitionBy(floor_div(F.col("_bucket"), _HASH_BUCKETS))
-    # There are at most _HASH_BUCKETS rows here, whatever the size of the input.
+    # This window and the broadcast hold at most _HASH_BUCKETS rows, whatever the input.
+    line = Window.partitionBy()
     buckets = (
         hashed.groupBy("_bucket")
         .agg(F.sum("weight").alias("_sum"))

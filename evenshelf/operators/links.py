@@ -1,6 +1,6 @@
 """From stored fetches of the library's web pages to the links and books on them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenshelf.functions import markup, urls
@@ -33,19 +33,21 @@ def extract_links(pages: DataFrame) -> DataFrame:
     )
 
 
+def absolute_links(links: DataFrame, site: str, wanted: Column, name: str) -> DataFrame:
+    """The site-relative links that pass a filter, as page_url, pos and their URL under ``name``."""
+    target = urls.absolute_url(F.col("href"), site).alias(name)
+    return links.where(wanted).select("page_url", "pos", target)
+
+
 def category_links(links: DataFrame, site: str) -> DataFrame:
-    """The links to categories, as page_url, pos and an absolute ``category_url``."""
-    href = F.col("href")
-    target = urls.absolute_url(href, site).alias("category_url")
-    return links.where(urls.is_category_href(href)).select("page_url", "pos", target)
+    """Every page's links to categories, with an absolute ``category_url``."""
+    return absolute_links(links, site, urls.is_category_href(F.col("href")), "category_url")
 
 
 def shelf_links(links: DataFrame, site: str) -> DataFrame:
-    """All index pages' links to shelves, as page_url, pos and an absolute ``shelf_url``."""
-    href = F.col("href")
-    wanted = urls.is_index_page(F.col("page_url")) & urls.is_shelf_href(href)
-    target = urls.absolute_url(href, site).alias("shelf_url")
-    return links.where(wanted).select("page_url", "pos", target)
+    """All index pages' links to shelves, with an absolute ``shelf_url``."""
+    wanted = urls.is_index_page(F.col("page_url")) & urls.is_shelf_href(F.col("href"))
+    return absolute_links(links, site, wanted, "shelf_url")
 
 
 def book_refs(links: DataFrame) -> DataFrame:

@@ -29,7 +29,14 @@ from evenshelf import limits
 from evenshelf.functions.numbers import floor_div
 from evenshelf.operators.bins import Bins, Stretch
 from evenshelf.operators.keyed import Screened, in_order, screen
-from evenshelf.operators.skew import attach, full_width, join_null_safe, split_heavy, with_offset
+from evenshelf.operators.skew import (
+    TieredLookup,
+    attach,
+    full_width,
+    join_null_safe,
+    split_heavy,
+    with_offset,
+)
 from evenshelf.scratch import materialize, new_folder
 
 Step = Callable[[Bins, float, int], Iterable[tuple]]
@@ -164,7 +171,8 @@ def bin_summary(packed: DataFrame, scope: Sequence[str], key: str) -> DataFrame:
     )
     nothing = {"bin": F.lit(0), "bin_load": F.lit(0), "n_items": F.lit(0), "members": F.array()}
     empty_bins = scopes.where(F.col("_lowest") > 0).withColumns(nothing)
-    return attach(bins, scopes, scope).unionByName(empty_bins).drop("_lowest")
+    counted = TieredLookup.of(scopes, scope, "bin_count").attach(bins)
+    return counted.unionByName(empty_bins).drop("_lowest")
 
 
 def bin_loads(placed: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from evenshelf.operators.keyed import Screened, in_order, newest, screen
 from evenshelf.operators.layout import apply_per_group
 
 READING_KEY = ["meter_id", "read_at"]
-LATE_AFTER = "INTERVAL 2 HOURS"
+LATE_AFTER_MICROS = 2 * 3600 * 10**6
 
 # How much of the smoothed load carries over from one reading time to the next, and how much is new.
 CARRIED_SHARE, NEW_SHARE = 0.7, 0.3
@@ -53,7 +53,7 @@ def valid_readings(deliveries: DataFrame) -> DataFrame:
 
 def for_models(readings: DataFrame) -> DataFrame:
     """Readings in kilowatt-hours, with a flag on those that arrived late."""
-    is_late = F.col("received_at") - F.col("read_at") > F.expr(LATE_AFTER)
+    is_late = F.unix_micros("received_at") - F.unix_micros("read_at") > LATE_AFTER_MICROS
     kwh = F.col("wh") / 1000
     return readings.select(
         *READING_KEY, "transformer_id", kwh.alias("kwh"), "temp_c", is_late.alias("is_late")

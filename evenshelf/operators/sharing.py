@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from evenshelf.functions.numbers import ceil_div
 from evenshelf.operators.graph import connected_components
-from evenshelf.operators.skew import full_width, lookup_table
+from evenshelf.operators.skew import TieredLookup, full_width, lookup_table
 from evenshelf.scratch import materialize
 
 SHELVES_PER_TILE = 512
@@ -70,7 +70,8 @@ def shelf_families(places: DataFrame) -> DataFrame:
         F.count("*").alias("n_shelves"),
         F.sum("count").alias("n_books"),
     )
-    return shelves.join(lookup_table(families), "component").drop("component", "count")
+    named = TieredLookup.of(families, ["component"], "n_shelves").attach(shelves)
+    return named.drop("component", "count")
 
 
 def _holdings(places: DataFrame) -> DataFrame:

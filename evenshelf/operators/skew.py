@@ -31,7 +31,7 @@ class Split(NamedTuple):
 
 @dataclass(frozen=True)
 class TieredLookup:
-    """A lookup table whose ``count`` column tells how many rows will ask for each key.
+    """A lookup table whose ``count`` column grows with how many rows will ask for the key.
 
     The most wanted keys are broadcast, as many as the limit allows, and only rows with other keys
     are shuffled. For a vocabulary that spares most of the shuffle and leaves no hot key in it.
@@ -51,7 +51,7 @@ class TieredLookup:
             return cls(keys, count, stored, None)
 
         # Counts have 63 bits, so there are at most 253 quarter-octave tiers to collect.
-        tier = F.floor(4 * F.log2(count)).alias("tier")
+        tier = F.floor(4 * F.log2(F.greatest(count, F.lit(1)))).alias("tier")
         tiers = sorted(stored.groupBy(tier).agg(size_in_memory(stored)).collect(), reverse=True)
         sizes = accumulate(size for _, size in tiers)
         first_rare = next(number for (number, _), size in zip(tiers, sizes) if size > limit)
@@ -63,6 +63,8 @@ class TieredLookup:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Left-join the table to ``rows``, which may be scanned twice."""
+        if not self.keys:
+            return attach(rows, self.table(), self.keys)
         tried = join_null_safe(rows, F.broadcast(self.common), self.keys, "left")
         if self.rare is None:
             return tried

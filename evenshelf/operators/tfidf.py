@@ -10,7 +10,7 @@ They read their bags more than once, so pass bags that are materialized or saved
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,10 +24,11 @@ from evenshelf.operators.skew import (
     attach,
     full_width,
     join_null_safe,
-    lookup_table,
+    size_in_memory,
+    sized_for_join,
     split_heavy,
 )
-from evenshelf.scratch import materialize
+from evenshelf.scratch import materialize, materialize_measuring
 from evenshelf.session import run_together
 
 KEPT_TERMS = 500
@@ -157,13 +158,15 @@ def tf_idf_across_groups(counts: DataFrame, group: str, k: int = KEPT_TERMS) ->
     """
     counts = materialize(counts)
     held = counts.where(F.col("term").isNotNull())
-    totals, frequencies = run_together(
+    totals = counts.groupBy(group).agg(F.sum("n").alias("_n_terms"))
+    (totals, n_groups, n_bytes), frequencies = run_together(
         counts.sparkSession,
-        lambda: lookup_table(counts.groupBy(group).agg(F.sum("n").alias("_n_terms"))),
+        partial(materialize_measuring, totals, F.count("*"), size_in_memory(totals)),
         lambda: TieredLookup.of(held.groupBy("term").agg(F.count("*").alias("df")), ["term"], "df"),
     )
-    weight = F.col("n") / F.col("_n_terms") * idf(F.lit(totals.count()), F.col("df"))
-    weights = frequencies.attach(join_null_safe(held, totals, [group], "left"))
+    weight = F.col("n") / F.col("_n_terms") * idf(F.lit(n_groups), F.col("df"))
+    with_totals = join_null_safe(held, sized_for_join(totals, n_bytes), [group], "left")
+    weights = frequencies.attach(with_totals)
     return top_terms(weights.select(group, "term", weight.alias("weight")), [group], k)
 
 

@@ -63,10 +63,10 @@ class ResumableIndex:
         manifest, malformed = read_manifest(self._indexer.spark, manifest_folder)
         manifest = materialize(manifest)
         sizes = shelf_sizes(manifest).withColumn("weight", F.col("n_books") + 1)
-        shelves = lookup_table(
+        shelves = materialize(
             add_to_lightest(sizes, "shelf_url", n_batches).withColumn("batch", F.col("bin") + 1)
         )
-        entries = numbered_entries(manifest).join(shelves, "shelf_url")
+        entries = numbered_entries(manifest).join(lookup_table(shelves), "shelf_url")
         self.tables.commit(
             0,
             planned_shelves=shelves,

@@ -92,8 +92,8 @@ class RefreshableIndex:
         changed = lookup_table(fresh.select("entry_id"))
         puts = fresh.where(is_put())
         left_behind = stored.join(changed, "entry_id", "left_semi").select("shelf_url")
-        touched = lookup_table(left_behind.union(puts.select("shelf_url")).distinct())
-        neighbours = stored.join(touched, "shelf_url", "left_semi")
+        touched = materialize(left_behind.union(puts.select("shelf_url")).distinct())
+        neighbours = stored.join(lookup_table(touched), "shelf_url", "left_semi")
         bags = neighbours.join(changed, "entry_id", "left_anti").unionByName(
             tfidf.count_terms(puts, "body", self._stop_words).select(*stored.columns)
         )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenshelf.operators import search, tfidf
+from evenshelf.operators.keyed import select_keys
 from evenshelf.operators.postings import posting_blocks
-from evenshelf.operators.skew import lookup_table
 from evenshelf.plans.indexing import index_texts
 from evenshelf.plans.searching import score_books
 from evenshelf.queries import inputs
@@ -63,13 +63,13 @@ def search_shelves_then_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stop_words = inputs.stop_words(spark, data_dir)
     searches = inputs.searches(spark, data_dir, stop_words)
-    shelves = lookup_table(
+    shelves = materialize(
         _best_shelves(spark, data_dir, searches, stop_words, TOP_PER_LEVEL).withColumnsRenamed(
             {"rank": "shelf_rank", "score": "shelf_score"}
         )
     )
     texts = inputs.texts(spark, data_dir).select("entry_id", "shelf_url", "body")
-    chosen = texts.join(shelves, "shelf_url", "left_semi")
+    chosen = select_keys(texts, shelves.select("shelf_url"))
     bags = materialize(tfidf.count_terms(chosen, "body", stop_words))
     index = tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url", only=searches.vocabulary())
     books = search.best_per_group(

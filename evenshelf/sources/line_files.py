@@ -39,9 +39,12 @@ def write_lines(lines: DataFrame, folder: str, order: str) -> None:
 
 def restore_line_files(lines: DataFrame, folder: str) -> None:
     """Write a table of lines back as the separate text files that its ``file_name`` records."""
-    in_files = lines.repartition("file_name").sortWithinPartitions("file_name", "line_id")
-    texts = in_files.select("file_name", as_single_line(F.col("line_text")))
-    texts.write.partitionBy("file_name").text(folder)
+    # A recorded name may be anything, so it is cut down to what every file system accepts.
+    portable = F.regexp_replace(F.right("file_name", F.lit(100)), "[^A-Za-z0-9.-]", "_")
+    named = lines.withColumn("file", portable).repartition("file")
+    in_files = named.sortWithinPartitions("file", "line_id")
+    texts = in_files.select("file", as_single_line(F.col("line_text")))
+    texts.write.partitionBy("file").text(folder)
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,7 +122,7 @@ def _manifest_lines():
         whole.replace(":size 1", f":size 1{BIG_ID}"),
         "",
     ]
-    names = ["b", "b", "a/=%", "", "B"]
+    names = ["b", "b", "a/=%", "", "é" * 300]
     return [(5 * n - 9, names[n] if n < 5 else f"part {n}", line) for n, line in enumerate(lines)]
 
 

@@ -38,6 +38,16 @@ def test_days_and_hours_are_utc_in_any_session(spark):
     assert hours == [(at(23).timestamp(), 3), (at(24).timestamp(), 4)]
 
 
+def test_a_change_of_clocks_neither_delays_readings_nor_skips_hours(spark):
+    # New York moves its clocks forward at hour 223.
+    rows = frame(spark, [reading(222, 1, received=1.5)], "meter_readings")
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert tuples(readings.for_models(rows), "is_late") == [(False,)]
+        profiles = load_forecast.fit_profiles(readings.hourly_loads(rows))
+        hours = tuples(load_forecast.forecast(profiles, at(192), 48), F.unix_seconds("hour_start"))
+    assert hours == [(at(hour).timestamp(),) for hour in range(192, 240)]
+
+
 def test_peaks_do_not_depend_on_where_chunks_end():
     rows = [(9, 1, 20, 10), (9, 1, 10, 5), (9, 2, 30, 100), (9, 2, 20, 90), (9, 3, 10, 5)]
     group = pd.DataFrame(rows, columns=["transformer_id", "meter_id", "micros", "wh"])

@@ -89,7 +89,9 @@ def test_lookup_takes_the_first_value_and_defaults_only_for_unknown_keys(spark):
 
 
 def test_a_map_is_whole_unless_it_is_too_large(spark):
-    rows = [("small", 1, 0, "old"), ("small", 1, 5, None), *(("hot", n, 0, "t") for n in range(6000))]
+    rows = [
+        ("small", 1, 0, "old"), ("small", 1, 5, None), *(("hot", n, 0, "t") for n in range(6000))
+    ]
     table = frame(spark, rows, "scope string, key int, at int, title string")
     with settings(spark, {limits.GROUP_ROWS: "1200"}):
         *hot, small = keyed.to_maps(
