@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from evenshelf import limits
 from evenshelf.functions.numbers import highest_first, total
 from evenshelf.operators.keyed import top_k
-from evenshelf.operators.skew import full_width, lookup_table
+from evenshelf.operators.skew import full_width, lookup_table, salted_join
 from evenshelf.operators.vectors import components, dot_products, fingerprint, sum_by_label
 from evenshelf.scratch import materialize
 from evenshelf.session import run_together
@@ -23,6 +23,7 @@ from evenshelf.session import run_together
 MIN_COSINE = 1e-6
 COSINE_DECIMALS = 9
 AUDITED_DOCUMENTS = 48
+_PAIRS_PER_TASK = 10_000
 
 
 def similar_books(
@@ -71,7 +72,8 @@ def _search(vectors: DataFrame, postings: DataFrame, k: int, width: int) -> Data
 
     maps = vectors.select("entry_id", F.map_from_arrays("terms", "weights").alias("own"))
     others = maps.toDF("neighbour_id", "other")
-    pairs = shortlist.join(others, "neighbour_id").join(maps, "entry_id")
+    halves = salted_join(materialize(shortlist), others, "neighbour_id", _PAIRS_PER_TASK)
+    pairs = halves.join(maps, "entry_id")
     scored = pairs.select("entry_id", "neighbour_id", _dot("own", "other").alias("cosine"))
     return materialize(_nearest(scored, k))
 

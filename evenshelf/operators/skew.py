@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evenshelf import limits
-from evenshelf.functions.numbers import total
+from evenshelf.functions.numbers import ceil_div, total
 from evenshelf.functions.text import byte_length
 from evenshelf.scratch import materialize, materialize_measuring
 
@@ -117,6 +117,28 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Left-join narrow, distinct rows to a table with one wide row per key.
+
+    Adaptive execution judges skew by input bytes, so it overlooks a hot key whose rows only become
+    large through the join. Such a key's table row is copied once per ``rows_per_task`` of its rows,
+    and each row meets one copy. ``rows`` is scanned twice.
+    """
+    counts = rows.groupBy(key).agg(ceil_div(F.count("*"), rows_per_task).alias("_copies"))
+    hot = counts.where(F.col("_copies") > 1)
+    hot, n_bytes = materialize_measuring(hot, size_in_memory(hot))
+    if not n_bytes:
+        joined = rows.join(table, key, "left")
+    else:
+        hot, copies = sized_for_join(hot, n_bytes), F.coalesce("_copies", F.lit(1))
+        salts = F.explode(F.sequence(F.lit(0), copies - 1))
+        salt = F.pmod(F.xxhash64(*rows.columns), copies)
+        copied = table.join(hot, key, "left").withColumn("_salt", salts)
+        salted = rows.join(hot, key, "left").withColumn("_salt", salt)
+        joined = salted.join(copied, [key, "_salt"], "left")
+    return joined.select(*rows.columns, *table.drop(key).columns)
+
+
 def split_heavy(
     rows: DataFrame, keys: Sequence[str], size: Column | None = None, stragglers: bool = True
 ) -> Split:

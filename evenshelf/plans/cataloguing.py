@@ -114,7 +114,7 @@ def fetch_remote_files(shelves: DataFrame, mirror: WebMirror, output: str) -> Da
     and ``failed_loads``. Returns each file's probe, outcome and downloaded size.
     """
     wanted = _listed_files(shelves).withColumnRenamed("file_url", "url")
-    probes = save(mirror.probe(wanted.repartition(full_width(wanted), "url")), f"{output}/probes")
+    probes = save(mirror.probe(wanted), f"{output}/probes")
 
     # Some servers refuse probes yet serve the file, so only a plain "not found" is taken as final.
     by_url = probes.withColumnRenamed("url", "file_url")
@@ -135,4 +135,6 @@ def fetch_remote_files(shelves: DataFrame, mirror: WebMirror, output: str) -> Da
 
 def _listed_files(shelves: DataFrame) -> DataFrame:
     entries = manifest.manifest_entries(shelves.select("entries"))
-    return entries.groupBy("file_url").agg(F.count("*").alias("n_entries"))
+    listed = entries.groupBy("file_url").agg(F.count("*").alias("n_entries"))
+    # URLs are tiny beside the files behind them, so they are spread wider than their size suggests.
+    return materialize(listed).repartition(full_width(listed), "file_url")

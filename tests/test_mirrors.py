@@ -51,6 +51,19 @@ def test_every_kind_of_mirror_loads_the_same_texts(spark, mirror_folder, tmp_pat
     assert failure.file_url == f"{MIRROR}/gone.txt" and failure.reason
 
 
+def test_a_file_that_most_entries_name_is_loaded_for_each(spark, either_plan):
+    mirror = TableMirror(
+        frame(spark, [("hot", b"x"), ("bad", None)], "url string, raw_bytes binary")
+    )
+    urls = ["hot"] * 600 + ["gone"] * 300 + ["bad"]
+    loaded = mirror.load(frame(spark, enumerate(urls), "entry_id long, file_url string"))
+    assert tuples(loaded.groupBy("outcome", "raw_bytes").count()) == [
+        ("loaded", b"x", 600),
+        ("missing", None, 300),
+        ("unreadable", None, 1),
+    ]
+
+
 def test_a_folder_tells_unreadable_from_missing_and_keeps_to_its_tree(spark, mirror_folder):
     urls = [(f"{MIRROR}/{name}",) for name in ["../a mirror/empty.txt", "1", "2"]]
     loaded = FolderMirror(MIRROR, mirror_folder.as_uri()).load(

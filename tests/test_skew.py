@@ -48,6 +48,19 @@ def test_the_most_wanted_keys_are_broadcast_as_far_as_they_fit(spark, hot_rows,
     assert tuples(lookup.attach(hot_rows)) == tuples(hot_rows.join(counts, "key", "left"))
 
 
+def test_salting_spreads_a_hot_key_and_keeps_every_row(spark, hot_rows):
+    table = spark.range(900).select(F.col("id").alias("key"), F.hex("id").alias("wide"))
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, shuffled):
+        joined = skew.salted_join(hot_rows, table, "key", rows_per_task=100)
+        assert tuples(joined) == tuples(hot_rows.join(table, "key", "left"))
+        loads = joined.groupBy(F.spark_partition_id()).agg(F.count("wide").alias("load"))
+        assert max(tuples(loads, "load"))[0] < 60_000 / 6
+
+
 def test_nested_values_count_towards_the_size(spark):
     table = spark.sql("SELECT map('k', array(named_struct('text', repeat('x', 5000)))) AS nested")
     assert 5000 < table.agg(skew.size_in_memory(table)).first()[0] < 5200
