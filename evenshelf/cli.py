@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from evenshelf import queries
 from evenshelf.models.load_trials import HOUR, MEAN, TEMPERATURE
 from evenshelf.operators.manifest import audit_manifest
-from evenshelf.plans import cataloguing, metering, searching
+from evenshelf.plans import cataloguing, metering, placing, searching
 from evenshelf.plans.indexing import Indexer
 from evenshelf.plans.resuming import ResumableIndex
 from evenshelf.session import build_session
@@ -47,6 +47,10 @@ _OPTIONS = {
     "index": {"help": "folder of a saved index"},
     "query": {"help": "the text to search for"},
     "find": {"choices": list(_SEARCHES), "default": "books"},
+    "items": {"help": "Parquet table of weighted items"},
+    "capacity": {"type": int, "help": "a bin's capacity; by default its queue's first weight"},
+    "bins": {"type": int, "help": "the most bins for one queue"},
+    "queued-order": {"action": "store_true", "help": "pack as queued, not heaviest first"},
     "readings": {"help": "Parquet table of meter deliveries"},
     "models": {"nargs": "+", "choices": list(_CANDIDATES), "default": list(_CANDIDATES)},
     "split": {"type": datetime.fromisoformat, "help": "start of the test period; UTC by default"},
@@ -70,6 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         (_index, "output", f"manifest mode pages site probes {mirror}"),
         (_resume, "manifest output", f"batches stop-after {mirror}"),
         (_search, "index query", "find rules output"),
+        (_pack, "items output", "capacity bins queued-order"),
         (_trials, "readings split output", "models"),
         (_report, "name data", "output"),
     ]:
@@ -148,6 +153,13 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(_SEARCHES[options.find](spark, options.index, options.query, stop_words), options)
 
 
+def _pack(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Pack every queue of weighted items into bins."""
+    items = _table(spark, options.items, "weighted_items")
+    rule = options.capacity, options.bins, options.queued_order
+    save(placing.pack_queues(items, options.output, *rule), f"{options.output}/bins")
+
+
 def _trials(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fit and score candidate models for every transformer."""
     deliveries = _table(spark, options.readings, "meter_readings")

@@ -70,6 +70,7 @@ class Searches:
         )
 
     def _for_join(self, table: DataFrame) -> DataFrame:
+        """Every table made from the bags has at most one short row per query or per term."""
         is_small = self.n_bytes <= limits.max_broadcast_bytes(table.sparkSession)
         return F.broadcast(table) if is_small else lookup_table(table)
 

@@ -192,8 +192,10 @@ def with_offset(
     starts = range_totals.select(
         *in_range, _sum_before(F.col("_total"), keys, ["_range"]).alias("_range_start")
     )
-    shifted = attach(ranges, starts, in_range).withColumn(
-        name, F.col("_range_start") + _sum_before(amount, in_range, order)
+    shifted = (
+        attach(ranges, starts, in_range)
+        .repartitionById(full_width(rows), "_range")
+        .withColumn(name, F.col("_range_start") + _sum_before(amount, in_range, order))
     )
     return summed.unionByName(shifted.drop("_range", "_range_start"))
 

@@ -1,16 +1,18 @@
-"""Jobs that save where things go: shelves on workers, and small files in shards."""
+"""Jobs that save where things go: queued items in bins, shelves on workers, files in shards."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenshelf.functions.text import byte_length
-from evenshelf.operators.keyed import latest
-from evenshelf.operators.packing import pack_heaviest_first
+from evenshelf.operators.keyed import Screened, latest
+from evenshelf.operators.packing import pack_heaviest_first, pack_in_order, screen_items
 from evenshelf.operators.rebalance import extend_assignment
 from evenshelf.scratch import materialize, materialize_measuring
 from evenshelf.sources.tables import save
 from evenshelf.sources.versioned import Table, VersionedTables
 
+QUEUE = ["queue_name"]
+QUEUED_ORDER = ["queued_at", "item_id"]
 SHARD_BYTES = 128 << 20
 
 
@@ -41,6 +43,34 @@ class ShelfAssignment:
         return placed
 
 
+def set_rejects_aside(rows: Screened, output: str) -> DataFrame:
+    """Write the rejected rows to the table ``rejects``, and return the accepted ones."""
+    save(rows.rejected, f"{output}/rejects")
+    return rows.accepted
+
+
+def pack_queues(
+    items: DataFrame,
+    output: str,
+    capacity: int | None = None,
+    max_bins: int | None = None,
+    in_queued_order: bool = False,
+) -> DataFrame:
+    """Each weighted item's ``bin`` in its queue, heaviest first unless ``in_queued_order``.
+
+    Items that cannot be packed are written to ``rejects``.
+    """
+    screened = screen_items(items, QUEUE)
+    columns = ["item_id", *QUEUE, "weight"]
+    if in_queued_order:
+        packed = pack_in_order(screened.accepted, QUEUE, QUEUED_ORDER, capacity, max_bins)
+    else:
+        narrow = screened.accepted.select(*columns)
+        packed = pack_heaviest_first(narrow, QUEUE, "item_id", capacity, max_bins)
+    set_rejects_aside(screened, output)
+    return packed.select(*columns, "bin")
+
+
 def write_shards(files: DataFrame, output: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Compact files (url, raw_bytes) into few shards of bounded size, and return them as saved.
 

@@ -5,47 +5,44 @@ from pyspark.sql import functions as F
 
 from evenshelf.operators import capacity, layout, packing, sketches
 from evenshelf.operators.keyed import Screened
+from evenshelf.plans.placing import QUEUE, QUEUED_ORDER, pack_queues, set_rejects_aside
 from evenshelf.queries.inputs import BATCH_BYTES, WORKERS
 from evenshelf.scratch import new_folder
-from evenshelf.sources.tables import read_table, save
+from evenshelf.sources.tables import read_table
 
 LANE_ITEMS = 256
 MANY_PARTITIONS = 256
-_QUEUE = ["queue_name"]
 _ITEM = ["item_id", "queue_name", "weight"]
 
 
 def pack_by_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every queue in few batches, none heavier than the queue's heaviest item."""
-    items = _set_rejects_aside(_screened(spark, data_dir)).select(*_ITEM)
-    return packing.pack_heaviest_first(items, _QUEUE, "item_id")
+    return pack_queues(_items(spark, data_dir), new_folder(spark, "packing"))
 
 
 def pack_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every queue in batches of fixed capacity, filled in the order that items were queued."""
-    items = _set_rejects_aside(_screened(spark, data_dir))
-    packed = packing.pack_in_order(items, _QUEUE, ["queued_at", "item_id"], BATCH_BYTES)
-    return packed.select(*_ITEM, "bin")
+    output = new_folder(spark, "packing")
+    return pack_queues(_items(spark, data_dir), output, BATCH_BYTES, in_queued_order=True)
 
 
 def pack_queues_in_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches in queued order from lanes of 256 items, so that one huge queue packs in parallel."""
-    items = _set_rejects_aside(_screened(spark, data_dir))
-    packed = packing.pack_in_lanes(items, _QUEUE, ["queued_at", "item_id"], BATCH_BYTES, LANE_ITEMS)
+    items = set_rejects_aside(_screened(spark, data_dir), new_folder(spark, "packing"))
+    packed = packing.pack_in_lanes(items, QUEUE, QUEUED_ORDER, BATCH_BYTES, LANE_ITEMS)
     return packed.select(*_ITEM, "bin")
 
 
 def pack_into_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every queue shared evenly among at most 16 workers."""
-    items = _set_rejects_aside(_screened(spark, data_dir)).select(*_ITEM)
-    return packing.pack_heaviest_first(items, _QUEUE, "item_id", max_bins=WORKERS)
+    return pack_queues(_items(spark, data_dir), new_folder(spark, "packing"), max_bins=WORKERS)
 
 
 def bin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch of fixed capacity with its load and members, and its queue's batch count."""
     items = _screened(spark, data_dir).accepted.select(*_ITEM)
-    packed = packing.pack_heaviest_first(items, _QUEUE, "item_id", BATCH_BYTES)
-    return packing.bin_summary(packed, _QUEUE, "item_id").withColumnRenamed("members", "item_ids")
+    packed = packing.pack_heaviest_first(items, QUEUE, "item_id", BATCH_BYTES)
+    return packing.bin_summary(packed, QUEUE, "item_id").withColumnRenamed("members", "item_ids")
 
 
 def tightest_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,15 +57,15 @@ def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_many_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All items, whatever their queue, balanced by weight over 256 partitions."""
-    items = _set_rejects_aside(packing.screen_items(read_table(spark, data_dir, "weighted_items")))
+    screened = packing.screen_items(_items(spark, data_dir))
+    items = set_rejects_aside(screened, new_folder(spark, "packing"))
     balanced = layout.balance_many(items, "item_id", MANY_PARTITIONS)
     return balanced.select("item_id", "weight", F.col("bin").alias("partition_id"))
 
 
-def _screened(spark: SparkSession, data_dir: str) -> Screened:
-    return packing.screen_items(read_table(spark, data_dir, "weighted_items"), _QUEUE)
+def _items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "weighted_items")
 
 
-def _set_rejects_aside(items: Screened) -> DataFrame:
-    save(items.rejected, new_folder(items.rejected.sparkSession, "rejects"))
-    return items.accepted
+def _screened(spark: SparkSession, data_dir: str) -> Screened:
+    return packing.screen_items(_items(spark, data_dir), QUEUE)

@@ -18,18 +18,8 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def data_dir(data_root):
-    return str(data_root / "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def tiny_dir(data_root):
-    return str(data_root / "sf0.001")
+def data_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,9 @@ import pytest
 
 from evenshelf import cli
 from evenshelf.queries.inputs import MIRROR_ROOT, SITE
+from evenshelf.sources.index_store import SavedIndex
+from tests.odd_library import TABLES, manifest_line
+from tests.support import tuples
 
 
 def run(command, **options):
@@ -23,6 +26,43 @@ def test_from_pages_to_a_search(spark, odd_dir, tmp_path, capsys):
     assert "In bold" in capsys.readouterr().out
 
 
+def test_from_id_lists_to_a_manifest_table(spark, odd_dir, tmp_path):
+    mirror = {"probes": f"{odd_dir}/mirror_listing.parquet", "mirror_root": MIRROR_ROOT}
+    run("id-lists", pages=f"{odd_dir}/wiki_pages.parquet", site=SITE, output=tmp_path / "ids")
+    run("resolve", id_lists=tmp_path / "ids", output=tmp_path / "resolved", **mirror)
+    assert spark.read.parquet(f"{tmp_path}/resolved/manifest").count() == 3
+
+
+def test_repairing_fetching_and_resuming_against_a_mirror(spark, tmp_path, capsys):
+    (tmp_path / "mirror/0/7").mkdir(parents=True)
+    (tmp_path / "mirror/0/7/7.txt").write_text("*** START OF\na made-up book")
+    root = (tmp_path / "mirror").as_uri()
+    entries = [(7, '"Right"', f"{root}/0/7/7.txt"), (7, '"Wrong"', f"{root}/0/8/8.txt")]
+    (tmp_path / "lines").write_text(manifest_line("s", entries, 0))
+
+    old, new = {"manifest": tmp_path / "lines", "mirror_root": root}, tmp_path / "new"
+    run("fetch", **old, output=tmp_path / "fetched")
+    run("repair", **old, probes=tmp_path / "fetched/probes", output=new)
+    copy = {"mirror_root": root, "files_folder": tmp_path / "mirror"}
+    run("resume", manifest=new / "manifest", **copy, output=tmp_path / "index")
+    assert capsys.readouterr().out == "0 batches left\n"
+    documents = SavedIndex(spark, f"{tmp_path}/index").documents()
+    assert tuples(documents, "title", "outcome") == [("Right", "loaded"), ("Wrong", "loaded")]
+
+
+def test_packing_accounts_for_every_item(spark, odd_dir, tmp_path):
+    run("pack", items=f"{odd_dir}/weighted_items.parquet", bins=2, output=tmp_path)
+    bins, rejects = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("bins", "rejects"))
+    assert tuples(bins.select("bin").distinct()) == [(0,), (1,)]
+    assert (bins.count(), rejects.count()) == (len(TABLES["weighted_items"]) - 4, 4)
+
+
+def test_trials_of_chosen_models(spark, odd_dir, tmp_path):
+    readings = f"{odd_dir}/meter_readings.parquet"
+    run("trials", readings=readings, split="2024-03-09", models="mean", output=tmp_path)
+    assert set(tuples(spark.read.parquet(f"{tmp_path}/trials"), "model")) == {("mean",)}
+
+
 def test_reports_are_run_by_name(spark, odd_dir, tmp_path):
     run("report", name="network_totals", data=odd_dir, output=tmp_path / "totals")
     assert spark.read.parquet(f"{tmp_path}/totals").count() == 1

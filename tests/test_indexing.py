@@ -128,9 +128,9 @@ def test_resumed_totals_equal_an_uninterrupted_runs(spark, either_dir):
     )
 
 
-def test_every_timed_run_builds_the_same_index(spark, tiny_dir):
-    timings = indexing.time_layouts(spark, tiny_dir).toPandas()
-    n_weights = sum(run_sql(indexing_sql.SHELF_TOTALS, tiny_dir)["n_weights"].to_pylist())
+def test_every_timed_run_builds_the_same_index(spark, odd_dir):
+    timings = indexing.time_layouts(spark, odd_dir).toPandas()
+    n_weights = sum(run_sql(indexing_sql.SHELF_TOTALS, odd_dir)["n_weights"].to_pylist())
     assert timings["layout"].value_counts().to_dict() == {"skew": 2, "partition": 2, "pack": 2}
     assert set(timings["n_weights"]) == {n_weights}
     assert timings.loc[timings["seconds"].idxmin(), "is_fastest_layout"]
