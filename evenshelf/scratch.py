@@ -28,6 +28,13 @@ def materialize_measuring(
     return stored, *(values[name] for name in named)
 
 
+def store_table(rows: DataFrame, label: str) -> DataFrame:
+    """As ``materialize``, for wide rows: they are compressed, and readers skip unused columns."""
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{_session_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"

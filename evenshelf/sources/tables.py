@@ -43,14 +43,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table ahead of costly work on each row, such as splitting texts.
+    """An input table ahead of costly work on each row, such as splitting texts."""
+    return spread_if_small(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
 
-    A small table has too few row groups to keep every core busy, so it is spread first. A large
-    one is read as it lies.
-    """
-    table = read_table(spark, data_dir, name)
+
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Spread a table with too few row groups to keep every core busy; leave a large one as it lies."""
+    spark = table.sparkSession
     n_cores = spark.sparkContext.defaultParallelism
-    if files.is_smaller_than(spark, f"{data_dir}/{name}.parquet", n_cores * _SMALL_BYTES_PER_CORE):
+    if files.is_smaller_than(spark, path, n_cores * _SMALL_BYTES_PER_CORE):
         return table.repartition(n_cores, table.columns[0])
     return table
 
