@@ -1,15 +1,11 @@
 """Searches over a table of edges with the columns ``source`` and ``target``."""
 
-from collections.abc import Iterator
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from evenshelf import limits
-from evenshelf.operators.skew import union_all
+from evenshelf.operators.skew import size_in_memory, sized_for_join, union_all
 from evenshelf.scratch import materialize, materialize_measuring
 
 _MAX_LOOSE_LEVELS = 8
@@ -39,29 +35,27 @@ def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` linked to another with a ``component``, which is one of its nodes.
 
-    Each pass merges every node into whichever of itself and its neighbours hashes lowest. That
-    shrinks any graph by a constant factor, long chains included (Boegeholz, Brand and Todor,
-    "In-database connected component analysis", 2020). What is left once the edges fit one task is
-    finished there.
+    Each pass merges every node into whichever of itself and its neighbours hashes lowest, until no
+    edge is left. That shrinks any graph by a constant factor, long chains included (Boegeholz, Brand
+    and Todor, "In-database connected component analysis", 2020).
     """
     edges, n_edges = _store_undirected(edges)
     merges = []
-    while n_edges > limits.max_group_rows(edges.sparkSession):
-        leaders = materialize(_lowest_neighbours(edges, seed=len(merges)))
+    while n_edges or not merges:
+        leaders = _lowest_neighbours(edges, seed=len(merges))
+        leaders, n_bytes = materialize_measuring(leaders, size_in_memory(leaders))
+        merges.append((leaders, n_bytes))
         for end in ("source", "target"):
-            edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end)
-            edges = edges.withColumnRenamed("leader", end)
+            edges = edges.join(sized_for_join(leaders.toDF(end, "leader"), n_bytes), end)
+            edges = edges.drop(end).withColumnRenamed("leader", end)
         edges, n_edges = _store_undirected(edges)
-        merges.append(leaders)
 
-    kind = edges.schema["source"].dataType
-    schema = StructType().add("node", kind).add("component", kind)
-    labels = edges.repartition(1).mapInPandas(_label_components, schema)
-    for leaders in reversed(merges):
-        merged = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-        component = F.coalesce("component", "leader").alias("component")
-        labels = materialize(merged.select("node", component))
-    return labels
+    labels, n_bytes = merges.pop()
+    for leaders, n_leader_bytes in reversed(merges):
+        later = sized_for_join(labels.toDF("leader", "component"), n_bytes)
+        merged = leaders.join(later, "leader", "left")
+        labels, n_bytes = merged.select("node", F.coalesce("component", "leader")), n_leader_bytes
+    return labels.toDF("node", "component")
 
 
 def _store_undirected(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -78,19 +72,3 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     lower_end = F.least(by_hash("source"), by_hash("target")).alias("offer")
     offers = edges.select(F.explode(F.array("source", "target")).alias("node"), lower_end)
     return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
-
-
-def _label_components(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parents = {}
-
-    def root(node):
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    for chunk in chunks:
-        for source, target in zip(chunk["source"], chunk["target"]):
-            parents[root(source)] = root(target)
-    if parents:
-        yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
