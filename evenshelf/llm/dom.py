@@ -1,7 +1,7 @@
 """A page as a tree of block elements and its blocks of text, and the alignment of two such trees."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -64,12 +64,13 @@ class Node(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A run of text in a node, how much of it is linked, and whether it is the node's first."""
+    """A run of text, how much of it is linked, and if its node had no text, or this one, before."""
 
     node: int
     text: str
     link_chars: int
     is_first: bool
+    is_repeat: bool
 
 
 def read_page(html: str) -> tuple[list[Node], list[Block]]:
@@ -165,7 +166,7 @@ class _Reader(HTMLParser):
         self.nodes, self.blocks = [Node(-1, "page", "", "")], []
         self._children: list[list[int]] = [[]]
         self._open, self._n_open = [_Open("page", 0, 0, 0, False, False)], Counter()
-        self._parts, self._link_chars, self._nodes_with_text = [], 0, set()
+        self._parts, self._link_chars, self._texts_by_node = [], 0, defaultdict(set)
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -199,9 +200,9 @@ class _Reader(HTMLParser):
     def end_block(self):
         if text := " ".join("".join(self._parts).split()):
             node = self._open[-1].node
-            is_first = node not in self._nodes_with_text
-            self.blocks.append(Block(node, text, min(self._link_chars, len(text)), is_first))
-            self._nodes_with_text.add(node)
+            earlier, link_chars = self._texts_by_node[node], min(self._link_chars, len(text))
+            self.blocks.append(Block(node, text, link_chars, not earlier, text in earlier))
+            earlier.add(text)
         self._parts, self._link_chars = [], 0
 
     def _start_block(self, tag: str, name: str, role: str):

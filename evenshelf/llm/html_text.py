@@ -3,8 +3,8 @@
 1. Every page is parsed once, into its layout and its blocks of text.
 2. Each distinct layout of a host is aligned with the host's commonest one by simple tree matching,
    which gives its nodes their slots.
-3. All pages vote on what each slot shows. Pages with the same longest block are one story and vote
-   once, so that copies of an article do not pass for template.
+3. All pages vote on what each slot shows. Pages with the same text are one story and vote once,
+   so that copies of an article do not pass for template.
 4. Constant nodes become template, and the region with the varying text becomes content. Menus and
    adverts vary too, so markup that declares itself as such is template as well.
 
@@ -17,6 +17,8 @@ import json
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from evenshelf.functions.numbers import total
 from evenshelf.llm import dom, wrappers
@@ -25,10 +27,7 @@ from evenshelf.operators.skew import lookup_table
 from evenshelf.scratch import materialize, store_table
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#\s]+)"
-_PARSED = "tree string, blocks array<struct<node: int, text: string, link_chars: int, first: boolean>>"
-_BLOCK = pa.struct(
-    {"node": pa.int32(), "text": pa.string(), "link_chars": pa.int32(), "first": pa.bool_()}
-)
+_BLOCKS = "array<struct<node: int, text: string, link_chars: int, first: boolean, repeat: boolean>>"
 _LAYOUT = ["site", "layout"]
 
 
@@ -55,10 +54,15 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
 
 
 def _parse(pages: DataFrame, url: str, html: str) -> DataFrame:
+    blocks_type = to_arrow_type(DataType.fromDDL(_BLOCKS))
+
     def parse_chunk(documents: pa.Array) -> pa.Array:
         trees, blocks = zip(*map(dom.read_page, documents.to_pylist()))
-        trees = pa.array(map(json.dumps, trees), pa.string())
-        return records(tree=trees, blocks=pa.array(blocks, pa.list_(_BLOCK)))
+        return records(
+            story=pa.array(map(wrappers.story_of, trees, blocks), pa.int64()),
+            tree=pa.array(map(json.dumps, trees), pa.string()),
+            blocks=pa.array(blocks, blocks_type),
+        )
 
     host = F.nullif(F.lower(F.regexp_extract(whole_text(url), _HOST, 1)), F.lit(""))
     rows = pages.select(
@@ -66,7 +70,8 @@ def _parse(pages: DataFrame, url: str, html: str) -> DataFrame:
         F.xxhash64(F.coalesce(host, whole_text(html))).alias("site"),
         F.col(html).alias("html"),
     )
-    parsed = with_fields(rows, per_text("html", lambda: parse_chunk, _PARSED))
+    result = f"story long, tree string, blocks {_BLOCKS}"
+    parsed = with_fields(rows, per_text("html", lambda: parse_chunk, result))
     return parsed.drop("html").withColumn("layout", F.xxhash64("tree"))
 
 
@@ -95,9 +100,10 @@ def _slot_statistics(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
             *(block[name].alias(name) for name in ("node", "link_chars", "first")),
         )
 
-    marked = parsed.select(*_LAYOUT, F.transform("blocks", measured).alias("marks"))
+    marks = F.transform(F.filter("blocks", lambda block: ~block["repeat"]), measured)
+    marked = parsed.select(*_LAYOUT, "story", marks.alias("marks"))
     telling = F.max(F.struct("layout", "marks")).alias("telling")
-    stories = marked.groupBy("site", F.array_max("marks")["text"]).agg(telling)
+    stories = marked.groupBy("site", "story").agg(telling)
     stories = store_table(stories.select("site", "telling.*"), "stories")
     site_sizes = lookup_table(stories.groupBy("site").agg(F.count("*").alias("n_site_stories")))
 

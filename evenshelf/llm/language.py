@@ -23,6 +23,7 @@ from evenshelf.llm.columns import (
     whole_text,
     with_fields,
 )
+from evenshelf.llm.hashing import scramble
 from evenshelf.llm.ragged import Ragged, bounds_of
 
 UNDETERMINED = "und"
@@ -32,7 +33,7 @@ BUCKET_BITS = 17
 SMOOTHING = 0.1
 
 _N_BUCKETS = 1 << BUCKET_BITS
-_MULTIPLIER = np.uint32(0x9E3779B1)
+_MULTIPLIERS = scramble(np.arange(MAX_ORDER)).astype(np.uint32) | np.uint32(1)
 _CHUNK_BYTES = 128 << 10
 _GAP = "\0" * (MAX_ORDER - 1)
 _ONLY_LETTERS = bytes(
@@ -112,10 +113,10 @@ def hashed_ngrams(texts: pa.Array) -> Iterator[Ragged]:
     points = np.frombuffer(characters.encode("utf-32-le"), np.uint32)
     bounds = bounds_of(pc.utf8_length(lowered).to_numpy() + len(_GAP))
     hashes = np.zeros(bounds[-1], np.uint32)
-    for last in range(MAX_ORDER):
+    for last, multiplier in enumerate(_MULTIPLIERS):
         hashes ^= hashes >> np.uint32(15)
         hashes += points[last : last + len(hashes)]
-        hashes *= _MULTIPLIER + np.uint32(2 * last)
+        hashes *= multiplier
         yield Ragged((hashes >> np.uint32(32 - BUCKET_BITS)).astype(np.intp), bounds)
 
 

@@ -18,6 +18,9 @@ SURE_SHARE = 0.9
 _DOMINANT_SHARE = 0.6
 _MAX_LINK_SHARE = 0.6
 
+# More nameless siblings than this are the lines of a text, not the parts of a page.
+_MAX_PAGE_PARTS = 8
+
 
 class Slot(NamedTuple):
     """What all of a site's stories show in one aligned place.
@@ -31,6 +34,18 @@ class Slot(NamedTuple):
     recurring: tuple[tuple[int, int, int], ...] = ()
 
 
+def story_of(layout: list[Node], blocks: list[dom.Block]) -> int:
+    """A hash that pages share if they differ only in links and in what is marked as furniture."""
+    is_marked = [False]
+    for node in layout[1:]:
+        is_marked.append(
+            node.role not in (dom.ARTICLE, dom.MAIN)
+            and (is_marked[node.parent] or node.role in (dom.FURNITURE, dom.DOUBTFUL))
+        )
+    own = (text for node, text, linked, _ in blocks if not is_marked[node] and linked < len(text))
+    return xxh3_64_intdigest("\n".join(own).encode()) >> 1
+
+
 def slots_of(layout: list[Node], seed: list[Node]) -> list[int]:
     """A number for every node that is the same wherever the site's layouts have that node.
 
@@ -58,7 +73,10 @@ def induce_wrapper(
         node, slot = layout[number], slots[number]
         pending += page.open_children(number)
         is_menu = slot.link_chars > _MAX_LINK_SHARE * slot.varying_chars
-        if node.tag in dom.HEADINGS or not (page.in_header[number] or is_menu and node.tag != "p"):
+        is_aside = page.in_header[number] or (is_menu and node.tag != "p")
+        if node.tag == "h1" and page.in_article[number]:
+            wrapper[number] = []
+        elif node.tag in dom.HEADINGS or not is_aside:
             is_guarded = page.in_article[number] or node.tag == "h1"
             wrapper[number] = _template_texts(slot, n_site_stories, is_guarded)
     return wrapper
@@ -111,9 +129,9 @@ class _Page:
         if layout[number].role == dom.ARTICLE or not children:
             return [number]
         best = max(marked or children, key=weights.__getitem__)
-        has_namesakes = layout[best].name or layout[best].tag in ("article", "section")
-        chosen = [child for child in children if has_namesakes and layout[child] == layout[best]]
-        chosen = chosen or [best]
+        alike = [child for child in children if layout[child] == layout[best]]
+        is_named = layout[best].name or layout[best].tag in ("article", "section")
+        chosen = alike if is_named or len(alike) > _MAX_PAGE_PARTS else [best]
 
         is_dominant = sum(weights[child] for child in chosen) > _DOMINANT_SHARE * weights[number]
         has_paragraphs = any(layout[child].tag == "p" and weights[child] for child in children)
