@@ -1,125 +1,107 @@
 """Search by example: each book's most similar other books, without comparing all pairs.
 
-Most of a high cosine comes from a few terms that weigh much in both documents. So each document
-looks up its heaviest terms, meets the documents that lead in those terms, and has its best few
-matches scored exactly. That work is linear in the corpus.
-
-The search then measures itself: a fixed number of documents get their true neighbours by an exact
-scan. While it finds too little of their similarity it is repeated twice as wide, which in the end
-is the exact search.
+A hash of a whole vector picks one of its terms, each with the chance of its squared weight, and two
+vectors pick the same term about as often as they are alike (Moulton and Jiang, "Maximally consistent
+sampling and the Jaccard index of probability distributions", 2018). Sorting by a few such hashes puts
+similar documents side by side. Each of several orders is cut into blocks, so a popular term's bucket
+is split by the next hashes and never truncated, and within a block all cosines are exact.
+
+The many entries of one book could fill blocks by themselves. So every entry also tries the best
+neighbours that any entry of its book found. All of this is linear in the corpus.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenshelf import limits
-from evenshelf.functions.numbers import highest_first, total
+from evenshelf.functions.binding import let
+from evenshelf.functions.numbers import floor_div, highest_first
 from evenshelf.operators.keyed import top_k
-from evenshelf.operators.skew import full_width, lookup_table, salted_join
-from evenshelf.operators.vectors import components, dot_products, fingerprint, sum_by_label
+from evenshelf.operators.skew import full_width, lookup_table, salted_join, with_offset
 from evenshelf.scratch import materialize
-from evenshelf.session import run_together
 
 MIN_COSINE = 1e-6
 COSINE_DECIMALS = 9
-AUDITED_DOCUMENTS = 48
+N_ORDERS = 12
+BLOCK_DOCUMENTS = 256
+
+_HASHES_PER_ORDER = 3
 _PAIRS_PER_TASK = 10_000
 
 
 def similar_books(
-    vectors: DataFrame, k: int = 5, min_recall: float = 0.88, width: int = 16
+    vectors: DataFrame, k: int = 5, n_orders: int = N_ORDERS, block_size: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
     """Up to ``k`` neighbours of each document: entry_id, neighbour_id, their true cosine and rank.
 
     ``vectors`` are unit vectors with an entry_id and a book_id. Copies of one book are never each
-    other's neighbours. ``min_recall`` is the share of the true neighbours' summed cosine that must
-    be found for the audited documents, and ``width`` is where the search starts.
+    other's neighbours. More orders or larger blocks find more of the true neighbours.
     """
-    # Fixed-width hashes stand in for the terms, which makes every join and comparison cheaper.
+    # Fixed-width hashes stand in for the terms, which makes every move and comparison cheaper.
     hashes = F.transform("terms", lambda term: F.xxhash64(term))
-    vectors = materialize(vectors.withColumn("terms", hashes))
-    audited = materialize(_audit_set(vectors))
-    postings = _without_surplus_copies(vectors, k).select(*_as_neighbour(), components())
-    attainable, found = run_together(
-        vectors.sparkSession,
-        lambda: _summed_cosine(_exact_neighbours(audited, vectors, k), audited),
-        lambda: _search(vectors, postings, k, width),
-    )
-    while _summed_cosine(found, audited) < min_recall * attainable - MIN_COSINE:
-        # Many versions of one book may have crowded all others out, so thin those as well.
-        varied = _leaders(postings, ["term", "other_book"], max(k, width // 4))
-        width *= 2
-        found = _search(vectors, varied, k, width)
-    return found
-
+    vectors = vectors.withColumn("terms", hashes).repartition(full_width(vectors), "entry_id")
+    vectors = materialize(vectors)
 
-def _search(vectors: DataFrame, postings: DataFrame, k: int, width: int) -> DataFrame:
-    by_strength = F.zip_with(
-        "terms", "weights", lambda t, w: F.struct((-F.abs(w)).alias("order"), t, w)
+    in_blocks = _blocks(vectors, n_orders, block_size).join(vectors, "entry_id")
+    found = in_blocks.groupBy("order", "block").applyInArrow(
+        lambda block: _best_in_block(block, k),
+        "book_id long, entry_id long, neighbour_id long, cosine double",
     )
-    heaviest = F.inline(F.slice(F.sort_array(by_strength), 1, width)).alias("order", "term", "own")
-    # Each document meets up to width ** 2 others, and each task's pairs should fit in memory.
-    n_tasks = vectors.count() * width**2 // limits.max_group_rows(vectors.sparkSession)
-    partial = (
-        vectors.select("entry_id", "book_id", heaviest)
-        .repartition(max(n_tasks, full_width(vectors)), "entry_id")
-        .join(lookup_table(_leaders(postings, ["term"], width)), "term")
-        .where(F.col("book_id") != F.col("other_book"))
-        .groupBy("entry_id", "neighbour_id")
-        .agg(F.sum(F.col("own") * F.col("weight")).alias("cosine"))
-    )
-    shortlist = _nearest(partial, max(k, width // 2)).select("entry_id", "neighbour_id")
-
-    maps = vectors.select("entry_id", F.map_from_arrays("terms", "weights").alias("own"))
-    others = maps.toDF("neighbour_id", "other")
-    halves = salted_join(materialize(shortlist), others, "neighbour_id", _PAIRS_PER_TASK)
-    pairs = halves.join(maps, "entry_id")
-    scored = pairs.select("entry_id", "neighbour_id", _dot("own", "other").alias("cosine"))
-    return materialize(_nearest(scored, k))
+    found = materialize(_nearest(found, ["book_id", "entry_id"], k))
+    pairs = found.unionByName(_tried_for_whole_book(vectors, found, k), allowMissingColumns=True)
+    return _nearest(pairs, ["entry_id"], k)
 
 
-def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
-    """Leave out the documents that can be nobody's neighbour, as equal ones win every tie.
+def _blocks(vectors: DataFrame, n_orders: int, block_size: int) -> DataFrame:
+    """Every entry's ``block`` in each ``order``."""
 
-    Whichever book is searching, ``k`` equal documents of other books remain if there were as many.
-    """
-    copies = vectors.select("entry_id", "book_id", fingerprint().alias("vector_id"))
-    of_each_book = top_k(copies, ["vector_id", "book_id"], ["entry_id"], k)
-    needed = top_k(of_each_book, ["vector_id"], ["entry_id"], 2 * k).select("entry_id")
-    return vectors.join(lookup_table(needed), "entry_id", "left_semi")
+    def picked_term(seed: Column) -> Column:
+        def finish(term: Column, weight: Column) -> Column:
+            uniform = (F.shiftrightunsigned(F.xxhash64(term, seed), 11) + 1) / 2.0**53
+            return -F.log(uniform) / (weight * weight)
 
+        def first(times: Column) -> Column:
+            return F.get("terms", F.array_position(times, F.array_min(times)).cast("int") - 1)
 
-def _leaders(postings: DataFrame, keys: list[str], n: int) -> DataFrame:
-    return top_k(postings, keys, [F.abs("weight").desc(), "neighbour_id"], n).drop("rank")
+        return F.xxhash64(let(F.zip_with("terms", "weights", finish), first), -seed)
 
+    seeds = F.sequence(F.lit(1), F.lit(n_orders + _HASHES_PER_ORDER - 1))
+    picks = materialize(vectors.select("entry_id", F.transform(seeds, picked_term).alias("picks")))
+    keys = F.array(*(F.slice("picks", order + 1, _HASHES_PER_ORDER) for order in range(n_orders)))
+    keyed = picks.select("entry_id", F.posexplode(keys).alias("order", "key"))
+    placed = with_offset(keyed, ["order"], ["key", "entry_id"], "place")
+    return placed.select("entry_id", "order", floor_div(F.col("place"), block_size).alias("block"))
 
-def _as_neighbour() -> list[Column]:
-    return [F.col("entry_id").alias("neighbour_id"), F.col("book_id").alias("other_book")]
 
+def _best_in_block(block: pa.Table, k: int) -> pa.Table:
+    ids, books = block["entry_id"].to_numpy(), block["book_id"].to_numpy()
+    terms, weights = (block[name].combine_chunks() for name in ("terms", "weights"))
+    _, term, n_holders = np.unique(terms.flatten(), return_inverse=True, return_counts=True)
+    # Column 0 collects the terms that only one document has, which add to no cosine.
+    column = (np.cumsum(n_holders > 1) * (n_holders > 1))[term]
+    matrix = np.zeros((len(ids), column.max() + 1))
+    matrix[terms.value_parent_indices(), column] = weights.flatten()
 
-def _dot(left: str, right: str) -> Column:
-    products = F.map_values(F.map_zip_with(left, right, lambda _, x, y: x * y))
-    return F.aggregate(products, F.lit(0.0), lambda so_far, xy: F.coalesce(so_far + xy, so_far))
+    cosines = np.where(books[:, None] == books, 0, matrix[:, 1:] @ matrix[:, 1:].T)
+    ranked = np.lexsort((np.broadcast_to(ids, cosines.shape), -cosines.round(COSINE_DECIMALS)))
+    own, other = np.arange(len(ids)).repeat(ranked[:, :k].shape[1]), ranked[:, :k].ravel()
+    columns = [books[own], ids[own], ids[other], cosines[own, other]]
+    return pa.table(columns, ["book_id", "entry_id", "neighbour_id", "cosine"])
 
 
-def _nearest(pairs: DataFrame, k: int) -> DataFrame:
-    order = [highest_first("cosine", COSINE_DECIMALS), "neighbour_id"]
-    return top_k(pairs, ["entry_id"], order, k).where(F.col("cosine") > MIN_COSINE)
-
-
-def _audit_set(vectors: DataFrame) -> DataFrame:
-    chosen = vectors.orderBy(F.xxhash64("entry_id")).limit(AUDITED_DOCUMENTS)
-    return chosen.withColumn("label", F.row_number().over(Window.orderBy("entry_id")) - 1)
-
-
-def _exact_neighbours(audited: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    by_term = sum_by_label(audited, "label", AUDITED_DOCUMENTS, F.lit(1.0))
-    dots = dot_products(vectors, ["entry_id", "book_id"], by_term, AUDITED_DOCUMENTS)
-    cosines = dots.select(*_as_neighbour(), F.posexplode("dots").alias("label", "cosine"))
-    pairs = cosines.join(F.broadcast(audited.select("label", "entry_id", "book_id")), "label")
-    return _nearest(pairs.where(F.col("book_id") != F.col("other_book")), k)
+def _tried_for_whole_book(vectors: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    of_book = _nearest(found, ["book_id"], k).select("book_id", "neighbour_id")
+    pairs = vectors.join(lookup_table(of_book), "book_id").select("entry_id", "neighbour_id")
+    untried = materialize(pairs.join(found, ["entry_id", "neighbour_id"], "left_anti"))
+    maps = vectors.select("entry_id", F.map_from_arrays("terms", "weights").alias("own"))
+    halves = salted_join(untried, maps.toDF("neighbour_id", "other"), "neighbour_id", _PAIRS_PER_TASK)
+    products = F.map_values(F.map_zip_with("own", "other", lambda _, x, y: x * y))
+    dot = F.aggregate(products, F.lit(0.0), lambda so_far, xy: F.coalesce(so_far + xy, so_far))
+    return halves.join(maps, "entry_id").select("entry_id", "neighbour_id", dot.alias("cosine"))
 
 
-def _summed_cosine(neighbours: DataFrame, audited: DataFrame) -> float:
-    of_audited = neighbours.join(F.broadcast(audited.select("entry_id")), "entry_id")
-    return of_audited.agg(total("cosine")).first()[0]
+def _nearest(pairs: DataFrame, searcher: list[str], k: int) -> DataFrame:
+    distinct = pairs.groupBy(*searcher, "neighbour_id").agg(F.max("cosine").alias("cosine"))
+    order = [highest_first("cosine", COSINE_DECIMALS), "neighbour_id"]
+    return top_k(distinct, searcher, order, k).where(F.col("cosine") > MIN_COSINE)

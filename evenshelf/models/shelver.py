@@ -1,80 +1,121 @@
 """Learning from shelved books which shelf a new book belongs on.
 
-Each term votes for the shelves that hold a good part of all its occurrences. A vote is that part
-times the log of how much more common the term is on the shelf than in the corpus. Parts sum to at
-most 1, so a term has few votes however many shelves use it, and a book meets only those shelves.
+Each term votes for every shelf that holds it. A vote is the shelf's part of all the term's
+occurrences, times the log of how common the term is there against the corpus. A book goes to the
+shelf with the most votes.
+
+So that a book need not meet every shelf, the shelves are the leaves of a tree, in which a node has
+each term's highest vote below it. No shelf can then beat the tally of its ancestors. One greedy
+descent finds a good shelf, and a second one enters only the nodes that could match it. The winner is
+exactly that of counting all votes.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenshelf.functions.numbers import floor_div
 from evenshelf.functions.text import STOP_WORDS
 from evenshelf.operators.keyed import top_k
-from evenshelf.operators.skew import lookup_table
+from evenshelf.operators.skew import lookup_table, with_offset
 from evenshelf.operators.tfidf import count_terms, group_term_counts, term_frequency
-from evenshelf.scratch import materialize
+from evenshelf.scratch import materialize, materialize_measuring
 from evenshelf.sources.tables import save_all
 
-MIN_PART = 1 / 32
+FAN_OUT = 16
 
 # Votes are integers, so their sums do not depend on order and equal texts get equal suggestions.
 _VOTE_SCALE = 1_000_000
+_VOTES = "level int, parent long, node long, term string, vote long"
+_SHELVES = "shelf_url string, n_books long, node long"
 
 
 @dataclass(frozen=True)
 class Shelver:
-    """The terms' ``votes`` (term, shelf_url, vote), and the ``largest`` shelf as a fallback."""
+    """The terms' ``votes`` for the nodes of every level, and the ``shelves``, which are level 0."""
 
     votes: DataFrame
-    largest: DataFrame
+    shelves: DataFrame
 
     @classmethod
-    def fit(cls, books: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> "Shelver":
-        """Learn from books with a ``shelf_url`` and a ``body``."""
+    def fit(
+        cls, books: DataFrame, stop_words: Collection[str] = STOP_WORDS, fan_out: int = FAN_OUT
+    ) -> "Shelver":
+        """Learn from books with a ``shelf_url`` and a ``body``. ``fan_out`` changes no suggestion."""
+        sizes = books.groupBy("shelf_url").agg(F.count("*").alias("n_books"))
+        numbered = with_offset(materialize(sizes), [], ["shelf_url"], "node")
+        shelves, n_shelves = materialize_measuring(numbered, F.count("*"))
+        n_levels = next(levels for levels in count(1) if fan_out**levels >= n_shelves)
+
         counts = materialize(group_term_counts(books, "shelf_url", "body", stop_words).dropna())
         on_shelf = counts.groupBy("shelf_url").agg(F.sum("n").alias("on_shelf"))
         of_term = counts.groupBy("term").agg(F.sum("n").alias("of_term"))
         n_all = counts.agg(F.sum("n")).scalar()
         part = F.col("n") / (F.col("of_term") + 1)
         lift = (F.col("n") / F.col("on_shelf")) / (F.col("of_term") / n_all)
-        vote = F.rint(part * F.log(lift) * _VOTE_SCALE).cast("long").alias("vote")
+        vote = F.ceil(part * F.log1p(lift) * _VOTE_SCALE).alias("vote")
+        ancestors = F.array(*(floor_div(F.col("node"), fan_out**up) for up in range(n_levels)))
         votes = (
             counts.join(lookup_table(of_term), "term")
-            .where(part >= MIN_PART)
-            .join(lookup_table(on_shelf), "shelf_url")
-            .select("term", "shelf_url", vote)
+            .join(lookup_table(on_shelf.join(shelves, "shelf_url")), "shelf_url")
+            .select("term", vote, F.posexplode(ancestors).alias("level", "node"))
+            .groupBy("level", floor_div(F.col("node"), fan_out).alias("parent"), "node", "term")
+            .agg(F.max("vote").alias("vote"))
         )
-        by_size = books.groupBy("shelf_url").count().orderBy(F.desc("count"), "shelf_url")
-        return cls(votes.where(F.col("vote") > 0), by_size.limit(1).select("shelf_url"))
+        return cls(votes, shelves)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Shelver":
         """Reload a saved model."""
-        votes = spark.read.schema("term string, shelf_url string, vote long")
-        largest = spark.read.schema("shelf_url string")
-        return cls(votes.parquet(f"{folder}/votes"), largest.parquet(f"{folder}/largest"))
+        votes = spark.read.schema(_VOTES).parquet(f"{folder}/votes")
+        return cls(votes, spark.read.schema(_SHELVES).parquet(f"{folder}/shelves"))
 
     def save(self, folder: str) -> None:
         """Save the model in a new folder."""
-        save_all(folder, votes=self.votes, largest=self.largest)
+        save_all(folder, votes=self.votes.sortWithinPartitions("level"), shelves=self.shelves)
 
     def suggest(self, books: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
         """Replace the ``body`` of books, keyed by entry_id, with a ``suggested_shelf``.
 
-        A book whose terms cast no vote goes on the largest shelf; one without terms gets null.
+        Ties go to the first shelf by URL. A book whose terms cast no vote goes on the largest shelf,
+        and one without terms gets null.
         """
         bags = materialize(count_terms(books, "body", stop_words))
-        tallies = (
-            term_frequency(bags.select("entry_id", "n_terms", "terms", "counts"))
-            .join(self.votes, "term")
-            .groupBy("entry_id", F.col("shelf_url").alias("winner"))
-            .agg(F.sum(F.col("vote") * F.col("n")).alias("tally"))
+        top_level = self.votes.agg(F.max("level")).first()[0] or 0
+        levels = [
+            lookup_table(self.votes.where(F.col("level") == level).drop("level"))
+            for level in range(top_level, -1, -1)
+        ]
+        bars = _descend(bags, levels, _best).select("entry_id", F.col("tally").alias("bar"))
+        contenders = _descend(
+            bags, levels, lambda tallies: tallies.join(bars, "entry_id").where("tally >= bar")
         )
-        winners = top_k(tallies, ["entry_id"], [F.desc("tally"), "winner"], 1)
-        suggestion = F.when(F.col("n_terms") > 0, F.coalesce("winner", self.largest.scalar()))
+
+        names = self.shelves.select("node", F.col("shelf_url").alias("winner"))
+        winners = _best(contenders).join(names, "node").select("entry_id", "winner")
+        largest = self.shelves.orderBy(F.desc("n_books"), "shelf_url").limit(1).select("shelf_url")
+        suggestion = F.when(F.col("n_terms") > 0, F.coalesce("winner", largest.scalar()))
         return bags.join(winners, "entry_id", "left").select(
             *books.drop("body").columns, suggestion.alias("suggested_shelf")
         )
+
+
+def _descend(
+    bags: DataFrame, levels: list[DataFrame], choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Each book's ``tally`` for the leaves that it reaches by the chosen ``node``s of each level."""
+    bags = bags.select("entry_id", "n_terms", "terms", "counts")
+    visits = bags.withColumn("parent", F.lit(0).cast("long"))
+    for votes in levels:
+        cast = term_frequency(visits).join(votes, ["parent", "term"])
+        tallies = cast.groupBy("entry_id", "node").agg(F.sum(F.col("vote") * F.col("n")).alias("tally"))
+        chosen = materialize(choose(tallies).select(*tallies.columns))
+        visits = bags.join(chosen.select("entry_id", F.col("node").alias("parent")), "entry_id")
+    return chosen
+
+
+def _best(tallies: DataFrame) -> DataFrame:
+    return top_k(tallies, ["entry_id"], [F.desc("tally"), "node"], 1)

@@ -1,28 +1,36 @@
-"""The corpus's topics, by latent Dirichlet allocation, and each shelf as a mix of them."""
+"""The corpus's topics, by latent Dirichlet allocation, and each shelf as a mix of them.
+
+Every pass of variational inference (Blei, Ng and Jordan, 2003) covers every book and every term. The
+topics are a table by term that is joined to the books, so the vocabulary may have any size.
+"""
 
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenshelf.functions.text import STOP_WORDS, extract_terms
-from evenshelf.operators.tfidf import document_frequency
-from evenshelf.scratch import materialize, materialize_measuring
+from evenshelf.functions.numbers import total
+from evenshelf.functions.text import STOP_WORDS
+from evenshelf.operators.keyed import top_k
+from evenshelf.operators.skew import TieredLookup, full_width
+from evenshelf.operators.tfidf import count_terms, term_frequency
+from evenshelf.scratch import materialize
+
+BOOK_PRIOR = 0.1
+TERM_PRIOR = 0.05
 
-_MIXES = "shelf_url string, topic int, share double"
-_MIN_BOOKS_PER_STEP = 1000
-_MAX_TOPICAL_SHARE = 0.1
+_STEPS_PER_BOOK = 12
 
 
 class Topics(NamedTuple):
-    """The leading terms of topic 0, 1 and so on, and every shelf's ``share`` of each topic."""
+    """Topic 0, 1 and so on: their leading terms, each shelf's ``share``, each term's ``masses``."""
 
     leading_terms: list[list[str]]
     mixes: DataFrame
+    terms: DataFrame
 
 
 def fit_topics(
@@ -30,54 +38,98 @@ def fit_topics(
     stop_words: Collection[str] = STOP_WORDS,
     n_topics: int = 12,
     n_leading_terms: int = 10,
-    vocabulary_size: int = 10_000,
-    n_steps: int = 20,
+    n_passes: int = 10,
     seed: int = 1,
 ) -> Topics:
     """Learn topics from books with a ``shelf_url`` and a ``body``.
 
-    The model holds ``n_topics`` times ``vocabulary_size`` numbers, whatever the corpus. Its
-    documents are single books, so no shelf is ever in one row; a shelf's mix is the mean of its
-    books' mixes by length. A shelf with none of the model's terms has an even mix.
+    A term's masses share out all of its occurrences among the topics, and a shelf's shares those of
+    its books. No shelf is ever in one row. A shelf without terms has an even mix.
     """
-    spark = books.sparkSession
-    terms = extract_terms(F.col("body"), stop_words).alias("terms")
-    texts, n_books = materialize_measuring(books.select("shelf_url", terms), F.count("*"))
-    vocabulary = _topical_terms(texts, n_books, vocabulary_size)
-    if not vocabulary:
-        return Topics([], spark.createDataFrame([], _MIXES))
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    counted = materialize(
-        counter.transform(texts).select("shelf_url", F.size("terms").alias("length"), "features")
+    counted = count_terms(books.select("shelf_url", "body"), "body", stop_words)
+    bags = materialize(counted.withColumn("book", F.monotonically_increasing_id()))
+    leanings = (F.pmod(F.xxhash64("terms", F.lit(seed), F.lit(n)), 1000) for n in range(n_topics))
+    leaning = bags.withColumn("leanings", F.array(*((draw + 1) ** 4 for draw in leanings)))
+    first_shares = F.transform("leanings", lambda part: F.col("n") * part / _sum("leanings"))
+    shared_out = term_frequency(leaning).withColumn("masses", first_shares)
+
+    for _ in range(n_passes):
+        model = _by_term(shared_out, n_topics)
+        shared_out = _share_out(bags, model, n_topics)
+    shared_out = materialize(shared_out)
+    terms = _by_term(shared_out, n_topics).table()
+
+    shelves = bags.select("shelf_url").distinct()
+    by_shelf = shared_out.unionByName(shelves, allowMissingColumns=True).groupBy("shelf_url")
+    share = F.coalesce(F.try_divide("mass", "whole"), F.lit(1 / n_topics))
+    mixes = (
+        by_shelf.agg(_summed_masses(n_topics))
+        .select("*", _sum("masses").alias("whole"), F.posexplode("masses").alias("topic", "mass"))
+        .select("shelf_url", "topic", share.alias("share"))
     )
-    # The steps add up to one pass over a large corpus, and to several over a small one.
-    step_share = min(1.0, max(1 / n_steps, _MIN_BOOKS_PER_STEP / n_books))
-    model = LDA(k=n_topics, maxIter=n_steps, subsamplingRate=step_share, seed=seed).fit(counted)
+    return Topics(_leading_terms(terms, n_topics, n_leading_terms), mixes, terms)
 
-    described = sorted(model.describeTopics(n_leading_terms).collect())
-    leading = [[vocabulary[place] for place in row.termIndices] for row in described]
-    return Topics(leading, _shelf_mixes(model.transform(counted), n_topics))
 
+def _sum(values: str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-def _topical_terms(texts: DataFrame, n_books: int, size: int) -> list[str]:
-    """The most widely used terms, but for those too common to mark a topic, unless all are."""
-    frequencies = materialize(
-        document_frequency(texts.select(F.array_distinct("terms").alias("terms")))
-    )
-    topical = frequencies.where(F.col("df").between(2, _MAX_TOPICAL_SHARE * n_books))
-    candidates = frequencies if topical.isEmpty() else topical
-    return [row.term for row in candidates.orderBy(F.desc("df"), "term").take(size)]
 
+def _summed_masses(n_topics: int) -> Column:
+    return F.array(*(total(F.get("masses", n)) for n in range(n_topics))).alias("masses")
 
-def _shelf_mixes(inferred: DataFrame, n_topics: int) -> DataFrame:
-    mixes = inferred.withColumn("mix", vector_to_array("topicDistribution"))
-    masses = F.array(*(F.sum(F.get("mix", n) * F.col("length")) for n in range(n_topics)))
-    whole = F.aggregate("masses", F.lit(0.0), lambda so_far, mass: so_far + mass)
-    share = F.coalesce(F.try_divide("mass", "whole"), F.lit(1 / n_topics))
-    return (
-        mixes.groupBy("shelf_url")
-        .agg(masses.alias("masses"))
-        .select("shelf_url", whole.alias("whole"), F.posexplode("masses").alias("topic", "mass"))
-        .select("shelf_url", "topic", share.alias("share"))
+
+def _by_term(shared_out: DataFrame, n_topics: int) -> TieredLookup:
+    summed = shared_out.groupBy("term").agg(_summed_masses(n_topics), F.count("*").alias("df"))
+    return TieredLookup.of(summed, ["term"], "df")
+
+
+def _share_out(bags: DataFrame, model: TieredLookup, n_topics: int) -> DataFrame:
+    """Each book's occurrences of each ``term``, as ``masses`` by topic under the model so far."""
+    masses, n_terms = model.table().agg(_summed_masses(n_topics), F.count("*")).first()
+    topic_sizes = np.array(masses) + TERM_PRIOR * n_terms
+
+    @F.arrow_udf("array<array<double>>")
+    def infer(books: pa.Array) -> pa.Array:
+        return _infer(books, topic_sizes)
+
+    terms = model.attach(term_frequency(bags.repartition(full_width(bags), "book")))
+    gathered = terms.groupBy("book", "shelf_url").agg(
+        F.collect_list(F.struct("term", "n", "masses")).alias("entries")
     )
+    inferred = gathered.select("shelf_url", "entries.term", infer("entries").alias("masses"))
+    return inferred.select("shelf_url", F.inline(F.arrays_zip("term", "masses")))
+
+
+def _infer(books: pa.Array, topic_sizes: np.ndarray) -> pa.Array:
+    entries, lengths = books.flatten(), books.value_lengths().to_numpy()
+    bounds = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    counts = entries.field("n").to_numpy()[:, None]
+    masses = entries.field("masses").flatten().to_numpy().reshape(len(entries), -1)
+    likelihoods = (masses + TERM_PRIOR) / topic_sizes
+
+    mixes = np.ones((len(books), len(topic_sizes)))
+    for _ in range(_STEPS_PER_BOOK):
+        masses = likelihoods * np.repeat(mixes, lengths, axis=0)
+        masses *= counts / masses.sum(axis=1, keepdims=True)
+        mixes = _exp_digamma(BOOK_PRIOR + np.add.reduceat(masses, bounds[:-1]))
+    offsets = np.arange(0, masses.size + 1, len(topic_sizes), dtype=np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.ListArray.from_arrays(offsets, masses.ravel()))
+
+
+def _exp_digamma(values: np.ndarray) -> np.ndarray:
+    """Two steps of the digamma recurrence, then its series; good to three decimal places."""
+    shifted = values + 1.5
+    return (shifted + 1 / (24 * shifted)) * np.exp(-1 / values - 1 / (values + 1))
+
+
+def _leading_terms(terms: DataFrame, n_topics: int, n_leading: int) -> list[list[str]]:
+    """The terms that add most to a topic's divergence from the corpus, which common ones do not."""
+    sizes = terms.agg(_summed_masses(n_topics)).first().masses
+    topic_share = F.get(F.lit([size / (sum(sizes) or 1) for size in sizes]), F.col("topic"))
+    masses = terms.select("*", F.posexplode("masses").alias("topic", "mass")).where("mass > 0")
+    divergence = F.col("mass") * F.log(F.col("mass") / (_sum("masses") * topic_share))
+    ranked = top_k(masses, ["topic"], [divergence.desc(), "term"], n_leading)
+    leading = [[] for _ in range(n_topics)]
+    for topic, _, term in sorted(ranked.select("topic", "rank", "term").collect()):
+        leading[topic].append(term)
+    return leading

@@ -41,9 +41,9 @@ def suggest_shelf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shelf_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shelf's share of each of the corpus's topics, with that topic's leading terms."""
-    topics, mixes = fit_topics(inputs.texts(spark, data_dir), inputs.stop_words(spark, data_dir))
-    leading_terms = F.get(F.lit(topics).cast("array<array<string>>"), F.col("topic"))
-    return mixes.withColumn("leading_terms", leading_terms)
+    topics = fit_topics(inputs.texts(spark, data_dir), inputs.stop_words(spark, data_dir))
+    leading_terms = F.get(F.lit(topics.leading_terms).cast("array<array<string>>"), "topic")
+    return topics.mixes.withColumn("leading_terms", leading_terms)
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
