@@ -1,21 +1,19 @@
 """Sizing questions: how many workers a load needs, and how tight a capacity it fits."""
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, groupby
-from operator import itemgetter, mul
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from evenshelf.functions.numbers import ceil_div
 from evenshelf.operators.packing import pack_heaviest_first
-from evenshelf.operators.skew import TieredLookup, full_width
+from evenshelf.operators.skew import TieredLookup, attach, full_width, union_all
 from evenshelf.scratch import materialize, materialize_measuring
 
-_SEARCH_RESULT = ("lower_bound", "capacity", "n_bins", "peak_load")
+_STEPS_PER_PASS = 7
 
 
 def bin_count_sweep(items: DataFrame, key: str, bin_counts: Sequence[int]) -> DataFrame:
@@ -53,78 +51,66 @@ def tightest_capacity(items: DataFrame, scope: str, n_bins: int) -> DataFrame:
     """Bisect, for every scope, for a capacity at which heaviest-first packing fits ``n_bins``.
 
     The search runs from ``lower_bound``, below which nothing can fit, to twice that. Gives the
-    ``capacity`` found, with the n_bins and peak_load at it. Spark first counts each integer weight,
-    so a task sees a scope's distinct weights and never its items.
+    ``capacity`` found, with the n_bins and peak_load at it.
+
+    Spark counts and sorts each scope's integer weights, and they stream past a task once per pass.
+    A pass tries every capacity that the next few bisection steps could ask for, and holds nothing
+    but ``n_bins`` loads for each.
     """
     if n_bins < 1:
         raise ValueError(f"the bin count must be at least 1, not {n_bins}")
+    searched = [scope, "lower_bound", "low", "capacity"]
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        found = []
-        for name, runs in groupby(rows, itemgetter(0)):
-            _, weights, counts = zip(*runs)
-            found.append((name, *_SortedWeights(weights, counts).tighten(n_bins)))
+        found = [
+            (name, lower_bound, *_bisect((row[-2:] for row in runs), low, high, n_bins))
+            for (name, lower_bound, low, high), runs in groupby(rows, lambda row: row[:-2])
+        ]
         if found:
-            yield pa.record_batch(list(zip(*found)), [scope, *_SEARCH_RESULT])
-
-    results = (T.StructField(name, T.LongType()) for name in _SEARCH_RESULT)
-    return (
-        items.groupBy(scope, "weight")
-        .count()
-        .repartition(full_width(items), scope)
-        .sortWithinPartitions(scope, F.desc("weight"))
-        .mapInArrow(search, T.StructType([items.schema[scope], *results]))
-        .withColumn("n_bins", F.col("n_bins").cast("int"))
-    )
-
-
-class _SortedWeights:
-    """A scope's items from heaviest to lightest, addressed by position but stored as runs."""
+            yield pa.record_batch(list(zip(*found)), [*searched, "n_bins", "peak_load"])
+
+    runs = materialize(items.groupBy(scope, "weight").count())
+    least = F.greatest(F.max("weight"), ceil_div(F.sum(F.col("weight") * F.col("count")), n_bins))
+    most = F.when(F.sum("count") <= n_bins, least).otherwise(2 * least)
+    unsettled = runs.groupBy(scope).agg(least, least, most).toDF(*searched)
+    schema = unsettled.withColumns({"n_bins": F.col("low"), "peak_load": F.col("low")}).schema
+
+    settled, n_unsettled = [], 1
+    while n_unsettled:
+        queue = attach(runs, unsettled.select(*searched), [scope], "inner")
+        queue = queue.select(*searched, "weight", "count").repartition(full_width(items), scope)
+        narrowed = queue.sortWithinPartitions(scope, F.desc("weight")).mapInArrow(narrow, schema)
+        is_open = F.col("low") < F.col("capacity")
+        narrowed, n_unsettled = materialize_measuring(narrowed, F.count_if(is_open))
+        settled.append(narrowed.where(~is_open))
+        unsettled = narrowed.where(is_open)
+    return union_all(settled).drop("low").withColumn("n_bins", F.col("n_bins").cast("int"))
+
+
+def _bisect(runs: Iterable[tuple[int, int]], low: int, high: int, n_bins: int) -> tuple[int, ...]:
+    """Low and high after one pass over the (weight, count) runs, with the bins and peak at high."""
+    trials = [high, *_midpoints(low, high, _STEPS_PER_PASS)]
+    rooms = np.tile(np.array(trials, np.int64), (n_bins, 1))
+    n_unplaced = np.zeros(len(trials), np.int64)
+    for weight, count in runs:
+        if weight:
+            taken = np.minimum(np.cumsum(rooms // weight, axis=0), count)
+            n_unplaced += count - taken[-1]
+            taken[1:] -= taken[:-1]
+            rooms -= taken * weight
+
+    for _ in range(_STEPS_PER_PASS):
+        if low < high:
+            middle = (low + high) // 2
+            low, high = (middle + 1, high) if n_unplaced[trials.index(middle)] else (low, middle)
+    loads = high - rooms[:, trials.index(high)]
+    return low, high, max(int(np.count_nonzero(loads)), 1), int(loads.max())
 
-    def __init__(self, weights: Sequence[int], counts: Sequence[int]) -> None:
-        self._weights = [*weights, 0]
-        self._negated = [-weight for weight in weights]
-        self._starts = [0, *accumulate(counts)]
-        self._sums = [0, *accumulate(map(mul, weights, counts))]
 
-    def tighten(self, n_bins: int) -> tuple[int, int, int, int]:
-        lower_bound = low = max(self._weights[0], -(-self._sums[-1] // n_bins))
-        high = low if self._starts[-1] <= n_bins else 2 * low
-        while low < high:
-            middle = (low + high) // 2
-            if self._bin_loads(middle, n_bins) is None:
-                low = middle + 1
-            else:
-                high = middle
-        loads = self._bin_loads(high, n_bins)
-        return lower_bound, high, len(loads), max(loads)
-
-    def _bin_loads(self, capacity: int, n_bins: int) -> list[int] | None:
-        """First fit, one bin at a time: each takes whole ranges of the items that still wait."""
-        waiting, loads = [(0, self._starts[-1])], []
-        while waiting and len(loads) < n_bins:
-            room, fitting, skipped = capacity, 0, []
-            for start, end in waiting:
-                while (first := max(start, fitting)) < end:
-                    if first > start:
-                        skipped.append((start, first))
-                    before = self._sum_before(first)
-                    start = min(end, self._reach(before + room))
-                    room -= self._sum_before(start) - before
-                    fitting = self._starts[bisect_left(self._negated, -room)]
-                if start < end:
-                    skipped.append((start, end))
-            waiting = skipped
-            loads.append(capacity - room)
-        return None if waiting else loads
-
-    def _sum_before(self, position: int) -> int:
-        run = bisect_right(self._starts, position) - 1
-        return self._sums[run] + (position - self._starts[run]) * self._weights[run]
-
-    def _reach(self, total: int) -> int:
-        """How many of the first items weigh at most ``total`` together."""
-        run = bisect_right(self._sums, total) - 1
-        weight = self._weights[run]
-        return self._starts[run] + ((total - self._sums[run]) // weight if weight else 0)
+def _midpoints(low: int, high: int, n_steps: int) -> list[int]:
+    if low >= high or not n_steps:
+        return []
+    middle = (low + high) // 2
+    below, above = _midpoints(low, middle, n_steps - 1), _midpoints(middle + 1, high, n_steps - 1)
+    return [middle, *below, *above]

@@ -58,6 +58,11 @@ def combine_texts(
     )
 
 
+def whole_texts(parts: DataFrame, group: str) -> DataFrame:
+    """The parts of ``combine_texts`` as one ``text`` per group. Filter to those needed first."""
+    return parts.groupBy(group).agg(F.concat_ws("", in_order("text", ["byte_offset"])).alias("text"))
+
+
 def describe_combined(parts: DataFrame, group: str) -> DataFrame:
     """Each combined text's n_texts, n_bytes and CRC-32 ``checksum``, without reading the text."""
     lengths = parts.groupBy(group).agg(F.sum("n_bytes").alias("_whole"))

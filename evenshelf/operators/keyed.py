@@ -6,11 +6,13 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenshelf import limits
 from evenshelf.functions.numbers import ceil_div
 from evenshelf.operators.skew import TieredLookup, lookup_table
 from evenshelf.scratch import materialize
 
+# A property of the saved format: one row holds about this many entries of a map at most.
+MAP_PART_ENTRIES = 1 << 20
+
 _SMALL_MAP = 1024
 
 
@@ -91,17 +93,22 @@ def lookup_or_default(
 
 
 def to_maps(
-    rows: DataFrame, scope: Sequence[str], key: str, value: str, order: Sequence[str]
+    rows: DataFrame,
+    scope: Sequence[str],
+    key: str,
+    value: str,
+    order: Sequence[str],
+    part_entries: int = MAP_PART_ENTRIES,
 ) -> DataFrame:
     """One map per scope from ``key`` to ``value``, in which the last duplicate by ``order`` wins.
 
-    Gives the scope, ``map_size``, ``part`` and ``entries``. A map too large for one row is split
+    Gives the scope, ``map_size``, ``part`` and ``entries``. A map over ``part_entries`` is split
     by key hash into several parts; every other map is whole in part 0. Null keys are left out.
     """
     keyed = rows.where(F.col(key).isNotNull())
     pairs = materialize(latest(keyed, [*scope, key], order).select(*scope, key, value))
     sizes = pairs.groupBy(*scope).agg(F.count("*").alias("map_size"))
-    n_parts = ceil_div(F.col("map_size"), limits.max_group_rows(rows.sparkSession))
+    n_parts = ceil_div(F.col("map_size"), part_entries)
     entries = F.col("entries")
     # A map expression clears its whole hash table for every row, so one huge map would slow down
     # all small ones after it. Two different expressions keep two tables.
@@ -115,3 +122,9 @@ def to_maps(
         .agg(F.sort_array(F.collect_list(F.struct(key, value))).alias("entries"))
         .withColumn("entries", as_map)
     )
+
+
+def whole_maps(parts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The parts of ``to_maps`` as one map of ``entries`` per scope. Filter to those needed first."""
+    pairs = F.sort_array(F.flatten(F.collect_list(F.map_entries("entries"))))
+    return parts.groupBy(*scope).agg(F.map_from_entries(pairs).alias("entries"))

@@ -12,21 +12,22 @@ one task still gets the exact result, by one of two routes:
   places whole runs, and a join hands the places back to the items. A scope with total weight ``W``
   has at most ``sqrt(2 W) + 1`` distinct weights, however many items it has.
 * In any other order, the scope is cut into legs of bounded size. Each leg is a job that starts from
-  the stored loads of the one before, so a lost executor costs one leg. The legs still run one after
-  another; where that is too slow, ``pack_in_lanes`` trades a few more bins for full parallelism.
+  the stored loads of the one before, so a lost executor costs one leg. Bins that no remaining item
+  can enter are not carried on. The legs still run one after another; where that is too slow,
+  ``pack_in_lanes`` trades a few more bins for full parallelism.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from evenshelf import limits
-from evenshelf.functions.numbers import floor_div
+from evenshelf.functions.numbers import floor_div, total
 from evenshelf.operators.bins import Bins, Stretch
 from evenshelf.operators.keyed import Screened, in_order, screen
 from evenshelf.operators.skew import (
@@ -37,13 +38,15 @@ from evenshelf.operators.skew import (
     split_heavy,
     with_offset,
 )
-from evenshelf.scratch import materialize, new_folder
+from evenshelf.scratch import materialize, materialize_measuring, new_folder
 
 Step = Callable[[Bins, float, int], Iterable[tuple]]
 
 _CONTROLS = ["_carried_bin", "_capacity", "_max_bins", "_count"]
 _NO_ROOM = -1
 _PLACES_PER_ROW = 65_536
+_NARROW_LANE_BINS, _WIDE_LANE_BINS = 16, 256
+_FULL_SHARE = 0.9
 
 
 @dataclass(frozen=True)
@@ -139,6 +142,22 @@ def pack_in_lanes(
     return attach(packed, starts, lane).select(*items.columns, number.alias("bin"))
 
 
+def pack_loosely(items: DataFrame, key: str, capacity: int) -> DataFrame:
+    """Add each item's ``bin``, where any placement with few bins will do and all tasks should help.
+
+    The items are hashed into lanes of a few bins, which are packed at once. Bins that come out
+    nearly full stay. The items of the others are packed again in wider lanes. Bin numbers are long
+    and not consecutive.
+    """
+    load = F.sum("weight").over(Window.partitionBy("bin"))
+    first = _pack_hashed_lanes(items, key, capacity, _NARROW_LANE_BINS)
+    first = materialize(first.withColumn("_is_full", load >= _FULL_SHARE * capacity))
+    rest = first.where("NOT _is_full").select(*items.columns)
+    second = _pack_hashed_lanes(rest, key, capacity, _WIDE_LANE_BINS)
+    even = first.where("_is_full").drop("_is_full").withColumn("bin", 2 * F.col("bin"))
+    return even.unionByName(second.withColumn("bin", 2 * F.col("bin") + 1))
+
+
 def add_to_lightest(
     items: DataFrame, key: str, n_bins: int, placed: DataFrame | None = None
 ) -> DataFrame:
@@ -185,6 +204,15 @@ def _load_type(items: DataFrame) -> T.DataType:
     return T.LongType() if is_integer else T.DoubleType()
 
 
+def _pack_hashed_lanes(items: DataFrame, key: str, capacity: int, lane_bins: int) -> DataFrame:
+    stored, weight = materialize_measuring(items, total(F.least("weight", F.lit(capacity))))
+    n_lanes = weight // (lane_bins * capacity) + 1
+    lane = F.pmod(F.xxhash64(key, F.lit(lane_bins)), F.lit(n_lanes))
+    packed = pack_heaviest_first(stored.withColumn("_lane", lane), ["_lane"], key, capacity)
+    number = F.col("bin").cast("long") * n_lanes + F.col("_lane")
+    return packed.select(*items.columns, number.alias("bin"))
+
+
 def _place_each(
     items: DataFrame, scope: Sequence[str], order: Sequence[Column | str], loads: DataFrame | None
 ) -> DataFrame:
@@ -229,8 +257,12 @@ def _place_in_legs(
     numbered.withColumn("leg", leg).write.partitionBy("leg").parquet(f"{folder}/waiting")
     waiting = spark.read.parquet(f"{folder}/waiting")
 
+    lightest = F.min(F.when(F.col("weight") > 0, F.col("weight"))).alias("weight")
+    outlook = waiting.groupBy(*scope, "leg", "_capacity", "_max_bins").agg(lightest)
+    outlook, last_leg = materialize_measuring(outlook, F.max("leg"))
+
     loads = rule.loads
-    for number in range(waiting.agg(F.max("leg")).first()[0] + 1):
+    for number in range(last_leg + 1):
         due = waiting.where(F.col("leg") == number).drop("leg")
         path = f"{folder}/placed/{number}"
         placed = _place_each(due, scope, ["_place"], loads).drop("_place")
@@ -238,9 +270,28 @@ def _place_in_legs(
         grown = bin_loads(spark.read.schema(placed.schema).parquet(path), scope)
         known = grown if loads is None else loads.unionByName(grown)
         loads = materialize(known.groupBy(*scope, "bin").agg(F.max("load").alias("load")))
+        loads = _still_open(loads, outlook.where(F.col("leg") > number), scope)
     return spark.read.option("recursiveFileLookup", True).parquet(f"{folder}/placed")
 
 
+def _still_open(loads: DataFrame, remaining: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The bins that matter to the remaining items. Under a bin limit, all of them do.
+
+    Otherwise they are those with room for the lightest positive weight, the first one within its
+    capacity, which takes all weights of zero, and the first and last, which fix the numbering.
+    """
+    needs = remaining.groupBy(*scope).agg(
+        *(F.min(name).alias(name) for name in ("weight", "_capacity", "_max_bins"))
+    )
+    bins = attach(loads, needs, scope).where(F.col("_capacity").isNotNull())
+    number, capacity = F.col("bin"), F.col("_capacity")
+    landmarks = F.array(F.lit(0), F.min(F.when(F.col("load") <= capacity, number)), F.max(number))
+    marked = attach(bins, bins.groupBy(*scope).agg(landmarks.alias("_landmarks")), scope)
+    has_room = F.col("load") + F.col("weight") <= capacity
+    matters = (F.col("_max_bins") > 0) | has_room | F.array_contains("_landmarks", number)
+    return marked.where(matters).select(*loads.columns)
+
+
 def _sorted_queue(
     rows: DataFrame, scope: Sequence[str], order: Sequence[Column | str], loads: DataFrame | None
 ) -> DataFrame:

@@ -1,20 +1,17 @@
 """Keeping an existing placement: adding new groups to it, and evening it out with few moves."""
 
 import heapq
-from bisect import bisect_left, insort
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from evenshelf.operators.keyed import top_k
 from evenshelf.operators.packing import add_to_lightest
-from evenshelf.operators.skew import attach, with_offset
+from evenshelf.operators.skew import join_null_safe
 from evenshelf.scratch import materialize
 
-_MOVE = ["step", "weight", "source", "target"]
+CANDIDATES_PER_BIN = 256
 
 
 def extend_assignment(weights: DataFrame, known: DataFrame, key: str, n_bins: int) -> DataFrame:
@@ -31,62 +28,53 @@ def extend_assignment(weights: DataFrame, known: DataFrame, key: str, n_bins: in
     )
 
 
-def balancing_moves(placed: DataFrame, key: str, n_bins: int) -> DataFrame:
+def balancing_moves(
+    placed: DataFrame, key: str, n_bins: int, candidates_per_bin: int = CANDIDATES_PER_BIN
+) -> DataFrame:
     """The groups of ``placed`` (key, integer weight, bin) to move, each with its ``new_bin``.
 
     Step by step, the heaviest bin gives the lightest its largest group that weighs less than their
     difference, until it has none. Ties go to the lowest heavy bin, the highest light bin and the
     lowest key. The peak load never rises.
 
-    Groups of equal weight are interchangeable, so the steps are planned on each bin's counts of
-    distinct weights. Which groups make those moves is then worked out weight by weight.
+    That difference never grows either, so only each bin's largest groups below it can move next.
+    Spark finds ``candidates_per_bin`` of those, the steps go on until they could need another, and
+    Spark applies the moves and finds the next ones. The number never changes the result.
     """
-    placed = materialize(placed.select(key, "weight", "bin").where(F.col("weight") > 0))
-    runs = placed.groupBy("bin", "weight").count().repartition(1)
-    schema = ", ".join(f"{name} long" for name in _MOVE)
-    moves = materialize(runs.mapInPandas(lambda chunks: _plan_moves(chunks, n_bins), schema))
+    groups = materialize(placed.select(key, "weight", "bin", F.col("bin").alias("new_bin")))
+    held = dict(groups.groupBy("bin").sum("weight").collect())
+    loads = [held.get(number, 0) for number in range(n_bins)]
+    has_moved, is_settled = F.col("bin") != F.col("new_bin"), False
+    while not is_settled:
+        may_move = F.col("weight").between(1, max(loads) - min(loads) - 1)
+        largest = top_k(groups.where(may_move), ["new_bin"], [F.desc("weight"), key], candidates_per_bin)
+        homes, is_settled = _step(largest.drop("bin").collect(), loads, candidates_per_bin)
+
+        schema = groups.select(key, F.col("new_bin").alias("_home")).schema
+        moves = F.broadcast(groups.sparkSession.createDataFrame(list(homes.items()), schema))
+        moved = join_null_safe(groups.where(may_move | has_moved), moves, [key], "left")
+        groups = materialize(moved.withColumn("new_bin", F.coalesce("_home", "new_bin")).drop("_home"))
+    return groups.where(has_moved)
+
+
+def _step(candidates: Sequence[Row], loads: list[int], per_bin: int) -> tuple[dict, bool]:
+    """Make the moves that are certain and update ``loads``. Gives the new bins and if that is all."""
+    in_line, last_known, homes = [[] for _ in loads], {}, {}
+    for key, weight, number, rank in candidates:
+        heapq.heappush(in_line[number], (-weight, key))
+        if rank == per_bin:
+            last_known[number] = (-weight, key)
 
-    departures = moves.groupBy("weight", F.col("source").cast("int").alias("bin")).count()
-    affected = attach(placed, departures, ["weight", "bin"], "inner")
-    in_line = with_offset(affected, ["weight", "bin"], [key], "_place")
-    movable = in_line.where(F.col("_place") < F.col("count")).select(key, "weight", "bin")
-
-    def follow(groups: pd.DataFrame, steps: pd.DataFrame) -> pd.DataFrame:
-        members = defaultdict(list, {at: sorted(keys) for at, keys in groups.groupby("bin")[key]})
-        for step in steps.sort_values("step").itertuples():
-            heapq.heappush(members[step.target], heapq.heappop(members[step.source]))
-        homes = {member: at for at, keys in members.items() for member in keys}
-        return groups.assign(new_bin=groups[key].map(homes))
-
-    by_weight = moves.withColumnRenamed("weight", "moved_weight").groupBy("moved_weight")
-    result = T.StructType([*movable.schema, T.StructField("new_bin", T.IntegerType())])
-    followed = movable.groupBy("weight").cogroup(by_weight).applyInPandas(follow, result)
-    return followed.where(F.col("bin") != F.col("new_bin"))
-
-
-def _plan_moves(chunks: Iterator[pd.DataFrame], n_bins: int) -> Iterator[pd.DataFrame]:
-    counts = [Counter() for _ in range(n_bins)]
-    for chunk in chunks:
-        for number, weight, count in chunk.itertuples(index=False):
-            counts[number][weight] = count
-    weights = [sorted(held) for held in counts]
-    loads = [sum(weight * count for weight, count in held.items()) for held in counts]
-
-    moves = []
     while True:
-        source = max(range(n_bins), key=loads.__getitem__)
-        target = min(reversed(range(n_bins)), key=loads.__getitem__)
-        n_lighter = bisect_left(weights[source], loads[source] - loads[target])
-        if not n_lighter:
-            break
-        weight = weights[source][n_lighter - 1]
-        counts[source][weight] -= 1
-        counts[target][weight] += 1
-        if not counts[source][weight]:
-            del weights[source][n_lighter - 1]
-        if counts[target][weight] == 1:
-            insort(weights[target], weight)
-        loads[source] -= weight
-        loads[target] += weight
-        moves.append((len(moves), weight, source, target))
-    yield pd.DataFrame(moves, columns=_MOVE, dtype="int64")
+        source = max(range(len(loads)), key=loads.__getitem__)
+        target = min(reversed(range(len(loads))), key=loads.__getitem__)
+        line = in_line[source]
+        while line and -line[0][0] >= loads[source] - loads[target]:
+            heapq.heappop(line)
+        if not line or line[0] > last_known.get(source, line[0]):
+            return homes, source not in last_known
+        negated_weight, key = group = heapq.heappop(line)
+        heapq.heappush(in_line[target], group)
+        homes[key] = target
+        loads[source] += negated_weight
+        loads[target] -= negated_weight

@@ -1,6 +1,6 @@
 """Shelves that hold the same books. The input has a ``shelf_url`` and a ``book_id`` per place."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenshelf.functions.numbers import ceil_div
@@ -24,23 +24,25 @@ def shelf_overlap(places: DataFrame, shelves_per_tile: int = SHELVES_PER_TILE) -
     sizes = held.groupBy("shelf_url").agg(F.count("*").alias("size"))
     holders = held.join(lookup_table(shared), "book_id").join(lookup_table(sizes), "shelf_url")
     cell = ["book_id", "tile_a", "tile_b"]
+    tile = F.pmod(F.xxhash64("shelf_url"), "n_tiles")
 
-    def side(own: str, other: str) -> DataFrame:
+    def side(own: str, other: str, other_tiles: Column) -> DataFrame:
         return holders.select(
             "book_id",
             F.col("shelf_url").alias(f"shelf_{own}"),
             F.col("size").alias(f"size_{own}"),
-            F.pmod(F.xxhash64("shelf_url"), "n_tiles").alias(f"tile_{own}"),
-            F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias(f"tile_{other}"),
+            tile.alias(f"tile_{own}"),
+            F.explode(other_tiles).alias(f"tile_{other}"),
         ).repartition(full_width(places), *cell)
 
+    pair = ("shelf_a", "shelf_b")
     n_shared = F.count("*")
     jaccard = n_shared / (F.max(F.col("size_a") + F.col("size_b")) - n_shared)
     return (
-        side("a", "b")
-        .join(side("b", "a").hint("merge"), cell)
-        .where(F.col("shelf_a") < F.col("shelf_b"))
-        .groupBy("shelf_a", "shelf_b")
+        side("a", "b", F.sequence(tile, F.col("n_tiles") - 1))
+        .join(side("b", "a", F.sequence(F.lit(0), tile)).hint("merge"), cell)
+        .where((F.col("tile_a") < F.col("tile_b")) | (F.col("shelf_a") < F.col("shelf_b")))
+        .groupBy(F.least(*pair).alias("shelf_a"), F.greatest(*pair).alias("shelf_b"))
         .agg(n_shared.alias("n_shared"), jaccard.alias("jaccard"))
     )
 

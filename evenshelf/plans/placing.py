@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from evenshelf.functions.text import byte_length
 from evenshelf.operators.keyed import Screened, latest
-from evenshelf.operators.packing import pack_heaviest_first, pack_in_order, screen_items
+from evenshelf.operators.packing import (
+    pack_heaviest_first,
+    pack_in_order,
+    pack_loosely,
+    screen_items,
+)
 from evenshelf.operators.rebalance import extend_assignment
-from evenshelf.scratch import materialize, materialize_measuring
+from evenshelf.scratch import materialize_measuring
 from evenshelf.sources.tables import save
 from evenshelf.sources.versioned import Table, VersionedTables
 
@@ -78,8 +83,7 @@ def write_shards(files: DataFrame, output: str, shard_bytes: int = SHARD_BYTES)
     Writes ``locations``, from url to ``shard``, and ``shards``, in which each shard's files are
     adjacent rows of one Parquet file.
     """
-    sizes = materialize(files.select("url", byte_length("raw_bytes").alias("weight")))
-    packed = pack_heaviest_first(sizes, [], "url", shard_bytes)
-    locations = packed.select("url", F.col("bin").cast("long").alias("shard"))
+    sizes = files.select("url", byte_length("raw_bytes").alias("weight"))
+    locations = pack_loosely(sizes, "url", shard_bytes).select("url", F.col("bin").alias("shard"))
     sharded = files.join(save(locations, f"{output}/locations"), "url", "left")
     return save(sharded.repartition("shard").sortWithinPartitions("shard"), f"{output}/shards")

@@ -4,11 +4,12 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from evenshelf import limits
 from evenshelf.operators import capacity, packing
 from evenshelf.queries import packing as reports
 from evenshelf.queries.shared_sql import QUEUED_ITEMS
 from tests import plain
-from tests.support import frame, run_sql, tuples
+from tests.support import frame, run_sql, settings, tuples
 
 ITEMS = "scope string, key long, weight long"
 
@@ -66,6 +67,30 @@ def test_given_order_is_exact_for_hot_and_small_scopes(spark, either_plan, limit
         )[0]
 
 
+def test_full_bins_are_not_carried_from_leg_to_leg(spark, monkeypatch):
+    weights, carried, place_each = [10, 6, *[9] * 16, 0, 11, 4, 0, 9, 4], [], packing._place_each
+
+    def watched(items, scope, order, loads):
+        carried.append(loads and [number for (number,) in tuples(loads, "bin")])
+        return place_each(items, scope, order, loads)
+
+    monkeypatch.setattr(packing, "_place_each", watched)
+    with settings(spark, {limits.GROUP_ROWS: "8"}):
+        packed = packing.pack_in_order(items_of(spark, {"s": weights}), ["scope"], ["key"], 10)
+    assert tuples(packed, "key", "bin") == list(enumerate(plain.pack(weights, 10)[0]))
+    assert carried[-2:] == [[0, 1, 7], [0, 1, 15]]
+
+
+@pytest.mark.parametrize("sizes", [range(120), [40, 60], [0, 1, 2]])
+def test_loose_packing_uses_many_lanes_and_few_more_bins(spark, sizes):
+    weights = random.Random(8).choices(sizes, k=3000)
+    packed = packing.pack_loosely(items_of(spark, {"s": weights}), "key", 100).toPandas()
+    bins = packed.groupby("bin")["weight"].agg(["sum", "count"])
+    assert sorted(packed["key"]) == list(range(3000))
+    assert ((bins["sum"] <= 100) | (bins["count"] == 1)).all()
+    assert len(bins) <= 1.05 * len(set(plain.pack(sorted(weights, reverse=True), 100)[0])) + 1
+
+
 def test_lanes_are_packed_apart_and_numbered_without_gaps(spark, either_plan):
     items = items_of(spark, {"hot": [6, 5, 4, 11, 12, 13, 1, 9, 1, 0], "small": [11, 1]})
     packed = packing.pack_in_lanes(items, ["scope"], ["key"], capacity=10, lane_size=3)

@@ -106,10 +106,12 @@ def test_a_map_is_whole_unless_it_is_too_large(spark):
         ("small", 1, 0, "old"), ("small", 1, 5, None), *(("hot", n, 0, "t") for n in range(6000))
     ]
     table = frame(spark, rows, "scope string, key int, at int, title string")
-    with settings(spark, {limits.GROUP_ROWS: "1200"}):
-        *hot, small = keyed.to_maps(
-            table, ["scope"], "key", "title", ["at"]
-        ).sort("scope").collect()
+    with settings(spark, {limits.GROUP_ROWS: "4"}):
+        assert keyed.to_maps(table, ["scope"], "key", "title", ["at"]).count() == 2
+    parts = keyed.to_maps(table, ["scope"], "key", "title", ["at"], part_entries=1200)
+    *hot, small = parts.sort("scope").collect()
+    whole = dict(keyed.whole_maps(parts, ["scope"]).collect())
+    assert whole == {"hot": dict.fromkeys(range(6000), "t"), "small": {1: None}}
     assert tuple(small) == ("small", 1, 0, {1: None})
     assert len(hot) == 5 and {part.map_size for part in hot} == {6000}
     assert sorted(key for part in hot for key in part.entries) == list(range(6000))
@@ -126,6 +128,7 @@ def test_parts_make_up_the_combined_text_and_its_checksum(spark, either_plan):
         *tuples(parts.where("shelf = 'hot'"), "byte_offset", "n_bytes", "text")
     )
     assert "".join(texts) == whole and len(texts) > 5
+    assert tuples(combine.whole_texts(parts, "shelf")) == [("bare", ""), ("hot", whole)]
     assert list(offsets) == [0, *accumulate(sizes[:-1])]
     assert tuples(combine.describe_combined(parts, "shelf")) == [
         ("bare", 0, 0, 0),
