@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +11,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a glob pattern matches anything within ``folder``."""
+    literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)
+    system, location = _locate(spark, f"{literal}/{pattern}")
+    return bool(system.globStatus(location))
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

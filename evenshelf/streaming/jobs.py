@@ -65,7 +65,7 @@ class StreamJob(ABC):
 
         def commit(batch: DataFrame, number: int) -> None:
             version = number + 1
-            if version in self.tables.versions():
+            if self.tables.is_committed(version):
                 # The job stopped between this commit and Spark's. Running the batch through
                 # without output brings any aggregation state level with the tables.
                 batch.write.format("noop").mode("append").save()

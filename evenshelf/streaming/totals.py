@@ -1,7 +1,8 @@
 """Group totals over rows that may be corrected, moved or deleted at any later time.
 
 Spark's streaming aggregates can only add. Here the current row of each key is stored, so that a
-newer one withdraws its predecessor from one group's totals and adds itself to another's.
+newer one withdraws its predecessor from one group's totals and adds itself to another's. That state is
+kept in zones of neighbouring keys, and a batch reads and writes only the zones that it touches.
 """
 
 from collections.abc import Sequence
@@ -12,22 +13,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from evenshelf.functions.clock import hour_start
+from evenshelf.functions.numbers import floor_div
 from evenshelf.functions.text import byte_length
 from evenshelf.operators.changes import CHANGE_ORDER, is_put, screen_changes
 from evenshelf.operators.keyed import latest
 from evenshelf.operators.readings import reading_fault
 from evenshelf.scratch import materialize, materialize_measuring
 from evenshelf.sources.tables import SCHEMAS
-from evenshelf.sources.versioned import Table
+from evenshelf.sources.versioned import Table, VersionedTables
 from evenshelf.streaming.jobs import StreamJob
 
+ENTRIES_PER_ZONE = 4096
+MICROS_PER_ZONE = 24 * 3600 * 10**6
+
 
 @dataclass(frozen=True)
 class Tally:
     """Counts and sums per ``group`` over the row of each ``key`` that is last in ``order``.
 
-    A row with a null in its group columns counts nowhere, which is how it withdraws its key. Rows
-    that arrive together should be close in the first key column, an integer used to skip files.
+    A row with a null in its group columns counts nowhere, which is how it withdraws its key.
     """
 
     key: Sequence[str]
@@ -44,11 +48,11 @@ class Tally:
         """The groups that still have rows once all differences are summed."""
         return self._summed(differences).where(F.col(self.count) > 0)
 
-    def changes(self, stored: DataFrame, arrived: DataFrame) -> dict[str, DataFrame]:
+    def changes(self, state: VersionedTables, arrived: DataFrame) -> dict[str, DataFrame]:
         """The arrived rows that become ``current``, and the differences they make to ``totals``."""
-        leading = F.col(self.key[0])
-        arrived, first, last = materialize_measuring(arrived, F.min(leading), F.max(leading))
-        nearby = stored.where(leading.between(F.lit(first), F.lit(last))).select(*arrived.columns)
+        zone = state.tables["current"].zone_number()
+        arrived, touched = materialize_measuring(arrived, F.collect_set(zone))
+        nearby = state.read_unfolded("current", touched).select(*arrived.columns)
         rivals = nearby.join(arrived.select(*self.key), list(self.key), "left_semi")
 
         # Structs compare field by field, so the greatest is the last in order.
@@ -92,6 +96,7 @@ class ShelfSizes(StreamJob):
         "current": Table(
             "entry_id long, changed_at timestamp, change_id long, shelf_url string, n_bytes long",
             _TALLY.current,
+            lambda: floor_div(F.col("entry_id"), ENTRIES_PER_ZONE),
         ),
         "totals": Table("shelf_url string, n_books long, n_bytes long", _TALLY.totals),
         "quarantine": Table(f"{SCHEMAS['text_changes']}, reason string"),
@@ -99,7 +104,7 @@ class ShelfSizes(StreamJob):
 
     def start_from(self, texts: DataFrame) -> None:
         """Record the entries that exist before any change, unless the job has begun already."""
-        if self.tables.versions():
+        if self.tables.next_version():
             return
         sizes = texts.select("entry_id", "shelf_url", byte_length("body").alias("n_bytes"))
         entries = materialize(sizes)
@@ -120,8 +125,7 @@ class ShelfSizes(StreamJob):
             F.when(is_put(), F.col("shelf_url")).alias("shelf_url"),
             byte_length("body").alias("n_bytes"),
         )
-        stored = self.tables.read_unfolded("current")
-        return {**self._TALLY.changes(stored, arrived), "quarantine": unusable}
+        return {**self._TALLY.changes(self.tables, arrived), "quarantine": unusable}
 
 
 class TransformerLoads(StreamJob):
@@ -139,10 +143,12 @@ class TransformerLoads(StreamJob):
             "read_micros long, meter_id long, received_at timestamp, transformer_id long, "
             "hour_start timestamp, total_wh long",
             _TALLY.current,
+            lambda: floor_div(F.col("read_micros"), MICROS_PER_ZONE),
         ),
         "totals": Table(
             "transformer_id long, hour_start timestamp, n_readings long, total_wh long",
             _TALLY.totals,
+            lambda: floor_div(F.unix_micros("hour_start"), MICROS_PER_ZONE),
         ),
     }
 
@@ -161,4 +167,4 @@ class TransformerLoads(StreamJob):
         return self.tables.read("totals")
 
     def _apply(self, arrived: DataFrame) -> dict[str, DataFrame]:
-        return self._TALLY.changes(self.tables.read_unfolded("current"), arrived)
+        return self._TALLY.changes(self.tables, arrived)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from evenshelf.operators.tfidf import fit_vocabulary
 from evenshelf.sources import files
 from evenshelf.sources.tables import SCHEMAS
+from evenshelf.sources.versioned import VersionedTables
 from evenshelf.streaming.catalog import MirrorState, ShelfWeights
 from evenshelf.streaming.inbox import line_stream, parquet_stream
 from evenshelf.streaming.packing import QueuePacker
@@ -167,3 +168,23 @@ def test_corrections_withdraw_the_reading_they_replace(spark, deliver, deliver_a
     assert tuples(job.result(), "transformer_id", "n_readings", "total_wh") == [
         (1, 2, 22), (7, 1, 5)
     ]
+
+
+def test_a_small_batch_reads_and_writes_only_its_own_days(spark, deliver, output, monkeypatch):
+    def reading(day, received, wh):
+        return 1, 7, at(24 * day), at(received), wh, None
+
+    job, read, scanned = TransformerLoads(spark, output), VersionedTables.read_unfolded, []
+    deliver(job, "meter_readings", [reading(day, 999, 10) for day in range(20)])
+
+    def watched(*arguments):
+        rows = read(*arguments)
+        scanned.extend(rows.inputFiles())
+        return rows
+
+    with monkeypatch.context() as patched:
+        patched.setattr(VersionedTables, "read_unfolded", watched)
+        deliver(job, "meter_readings", [reading(0, 1000, 1), reading(19, 1000, 2)])
+    assert len(scanned) == 2
+    assert len(job.tables.read_unfolded("current").inputFiles()) == 22
+    assert tuples(job.result(), "total_wh") == [(1,), (2,), *[(10,)] * 18]
