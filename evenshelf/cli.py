@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenshelf import queries
 from evenshelf.models.load_trials import HOUR, MEAN, TEMPERATURE
+from evenshelf.models.shelf_cost import ShelfCost
 from evenshelf.operators.manifest import audit_manifest
 from evenshelf.plans import cataloguing, metering, placing, searching
-from evenshelf.plans.indexing import Indexer
+from evenshelf.plans.indexing import Indexer, audit_books
 from evenshelf.plans.resuming import ResumableIndex
+from evenshelf.plans.updating import refresh_index
 from evenshelf.session import build_session
+from evenshelf.sources.index_store import SavedIndex
 from evenshelf.sources.line_files import read_lines_in_order, read_manifest
-from evenshelf.sources.mirrors import FolderMirror, TableMirror, WebMirror
+from evenshelf.sources.mirrors import FolderMirror, Mirror, TableMirror, WebMirror
 from evenshelf.sources.rules import TextRules
 from evenshelf.sources.tables import SCHEMAS, save
 
@@ -42,6 +45,8 @@ _OPTIONS = {
     "rules": {"help": "Parquet table of stop words and markers"},
     "mode": {"default": "pack", "help": "skew, partition or pack, optionally with _full"},
     "partitions": {"type": int, "help": "how many partitions the layout makes"},
+    "shelf-cost": {"help": "folder of a saved cost model to pack by, in place of the blend"},
+    "changes": {"help": "Parquet table of changes to the indexed texts"},
     "batches": {"type": int, "default": 8, "help": "how many batches to save the shelves in"},
     "stop-after": {"type": int, "help": "do only this many batches now"},
     "index": {"help": "folder of a saved index"},
@@ -54,6 +59,7 @@ _OPTIONS = {
     "readings": {"help": "Parquet table of meter deliveries"},
     "models": {"nargs": "+", "choices": list(_CANDIDATES), "default": list(_CANDIDATES)},
     "split": {"type": datetime.fromisoformat, "help": "start of the test period; UTC by default"},
+    "trials": {"help": "output folder of earlier trials"},
     "name": {"help": "the report's name"},
     "data": {"help": "folder of input tables"},
 }
@@ -63,19 +69,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     parser = argparse.ArgumentParser(prog="evenshelf")
     commands = parser.add_subparsers(required=True)
-    mirror = "mirror-root files files-folder rules partitions"
+    mirror = "mirror-root files files-folder rules partitions shelf-cost"
     for job, required, optional in [
-        (_catalog, "pages site probes mirror-root output", ""),
+        (_catalog, "pages site mirror-root output", "probes files files-folder"),
         (_id_lists, "pages site output", ""),
         (_resolve, "id-lists probes mirror-root output", ""),
         (_audit, "manifest files", "output"),
         (_repair, "manifest probes mirror-root output", ""),
         (_fetch, "manifest mirror-root output", ""),
         (_index, "output", f"manifest mode pages site probes {mirror}"),
+        (_export, "manifest output", f"mode {mirror}"),
         (_resume, "manifest output", f"batches stop-after {mirror}"),
-        (_search, "index query", "find rules output"),
+        (_search, "index query", "find output"),
+        (_refresh, "index changes", ""),
+        (_audit_index, "index", "output"),
         (_pack, "items output", "capacity bins queued-order"),
         (_trials, "readings split output", "models"),
+        (_predict, "readings trials", "output"),
         (_report, "name data", "output"),
     ]:
         command = commands.add_parser(job.__name__[1:].replace("_", "-"), help=job.__doc__)
@@ -100,8 +110,14 @@ def reports() -> dict[str, Report]:
 
 
 def _catalog(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Build a manifest from stored pages and mirror probes."""
-    cataloguing.build_catalog(_crawl(spark, options), options.output)
+    """Build a manifest from stored pages and mirror probes, or else by probing the mirror."""
+    if options.probes:
+        cataloguing.build_catalog(_crawl(spark, options), options.output)
+    else:
+        fetches, mirror = _table(spark, options.pages, "wiki_pages"), _mirror(spark, options)
+        cataloguing.build_catalog_by_probing(
+            fetches, options.site, mirror, options.mirror_root, options.output
+        )
 
 
 def _id_lists(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -141,6 +157,11 @@ def _index(spark: SparkSession, options: argparse.Namespace) -> None:
     _indexer(spark, options).run(options.manifest, options.output, options.mode, crawl)
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Index a manifest and deliver the result as JSON lines."""
+    _indexer(spark, options).export(options.manifest, options.output, options.mode)
+
+
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Index a manifest in batches, going on from wherever an earlier start stopped."""
     index = ResumableIndex(_indexer(spark, options), options.output)
@@ -149,8 +170,17 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     """Search a saved index."""
-    stop_words = _rules(spark, options).stop_words
-    _deliver(_SEARCHES[options.find](spark, options.index, options.query, stop_words), options)
+    _deliver(_SEARCHES[options.find](spark, options.index, options.query), options)
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a saved index up to date with a feed of changes."""
+    refresh_index(SavedIndex(spark, options.index), _table(spark, options.changes, "text_changes"))
+
+
+def _audit_index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Tell for every book of a saved index whether a search can find it."""
+    _deliver(audit_books(SavedIndex(spark, options.index).documents()), options)
 
 
 def _pack(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -168,6 +198,12 @@ def _trials(spark: SparkSession, options: argparse.Namespace) -> None:
     metering.run_model_trials(deliveries, candidates, split_at, options.output)
 
 
+def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply every transformer's best saved model to readings."""
+    deliveries, candidates = _table(spark, options.readings, "meter_readings"), _CANDIDATES.values()
+    _deliver(metering.apply_saved_models(deliveries, list(candidates), options.trials), options)
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made report on a folder of input tables."""
     known = reports()
@@ -194,16 +230,20 @@ def _crawl(spark: SparkSession, options: argparse.Namespace) -> cataloguing.Craw
     return cataloguing.Crawl(fetches, options.site, probes, options.mirror_root)
 
 
-def _indexer(spark: SparkSession, options: argparse.Namespace) -> Indexer:
+def _mirror(spark: SparkSession, options: argparse.Namespace) -> Mirror:
     if options.files:
-        mirror = TableMirror(_table(spark, options.files, "book_files"))
-    elif not options.mirror_root:
+        return TableMirror(_table(spark, options.files, "book_files"))
+    if not options.mirror_root:
         raise SystemExit("give --files or --mirror-root")
-    elif options.files_folder:
-        mirror = FolderMirror(options.mirror_root, options.files_folder)
-    else:
-        mirror = WebMirror(options.mirror_root)
-    return Indexer(spark, mirror, _rules(spark, options), options.partitions)
+    if options.files_folder:
+        return FolderMirror(options.mirror_root, options.files_folder)
+    return WebMirror(options.mirror_root)
+
+
+def _indexer(spark: SparkSession, options: argparse.Namespace) -> Indexer:
+    cost = ShelfCost.load(spark, options.shelf_cost) if options.shelf_cost else ShelfCost()
+    mirror, rules = _mirror(spark, options), _rules(spark, options)
+    return Indexer(spark, mirror, rules, options.partitions, cost.layout_weight())
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

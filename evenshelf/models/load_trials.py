@@ -80,3 +80,22 @@ def try_candidates(
         .select("transformer_id", "n_train", "n_test", trials)
         .withColumn("is_best", F.row_number().over(contest) == 1)
     )
+
+
+def predict_with_best(
+    readings: DataFrame, trials: DataFrame, candidates: Sequence[Candidate]
+) -> DataFrame:
+    """Add the best ``model`` of each reading's transformer in ``trials``, and its ``predicted_wh``.
+
+    Both are null for a transformer without trials. A model that is not a candidate fails the job.
+    """
+    best = trials.where("is_best").select("transformer_id", "model", "parameters", "n_train")
+    fitted = TieredLookup.of(best, ["transformer_id"], "n_train")
+    predicted = F.when(F.col("model").isNull(), None)
+    for candidate in candidates:
+        is_chosen = F.col("model") == candidate.name
+        predicted = predicted.when(is_chosen, candidate.predict(F.col("parameters")))
+    predicted = predicted.otherwise(F.raise_error(F.format_string("unknown model %s", "model")))
+    return fitted.attach(readings.withColumn("hour", hour_of_day("read_at"))).select(
+        *readings.columns, "model", predicted.alias("predicted_wh")
+    )

@@ -60,3 +60,7 @@ class ShelfCost:
     def packing_weight(self) -> Column:
         """The fitted time in whole milliseconds, at least 1. Without a fit, all shelves weigh 1."""
         return F.greatest(F.ceil(self.predicted_millis()), F.lit(1))
+
+    def layout_weight(self) -> Column | None:
+        """The fitted time, at least 0, as the weight of an indexing run. None without a fit."""
+        return None if self.base is None else F.greatest(self.predicted_millis(), F.lit(0.0))

@@ -18,13 +18,16 @@ def latest_probes(probes: DataFrame) -> DataFrame:
     return newest(probes, ["url"], "checked_at")
 
 
+def candidate_files(books: DataFrame, mirror_root: str) -> DataFrame:
+    """Every distinct book's candidate ``url`` by ``priority``."""
+    candidates = F.posexplode(urls.candidate_urls(F.col("book_id"), mirror_root))
+    return books.select("book_id").distinct().select("book_id", candidates.alias("priority", "url"))
+
+
 def plan_probes(books: DataFrame, probes: DataFrame, mirror_root: str) -> DataFrame:
     """Every book's candidate ``url`` by ``priority``, with its last probe's time and status."""
-    candidates = F.posexplode(urls.candidate_urls(F.col("book_id"), mirror_root))
     return (
-        books.select("book_id")
-        .distinct()
-        .select("book_id", candidates.alias("priority", "url"))
+        candidate_files(books, mirror_root)
         .join(latest_probes(probes), "url", "left")
         .select("book_id", "priority", "url", "checked_at", "http_status")
     )

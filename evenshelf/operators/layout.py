@@ -5,15 +5,19 @@ the groups, pack one row per group into bins, and then move the rows once, each
 numbered by its bin. No layout can beat the heaviest single group.
 """
 
+import heapq
+import math
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from evenshelf import limits
-from evenshelf.functions.numbers import ceil_div, floor_div
+from evenshelf.functions.numbers import ceil_div, floor_div, total
+from evenshelf.operators.bins import Bins
 from evenshelf.operators.keyed import Screened, screen
 from evenshelf.operators.packing import add_to_lightest, pack_heaviest_first
 from evenshelf.operators.skew import attach, full_width
@@ -24,7 +28,8 @@ GroupFunction = Callable[[Iterator[pd.DataFrame]], pd.DataFrame]
 PACKED_PARTITIONS = 16
 SPREAD_PARTITIONS = 228
 _HASH_BUCKETS = 65_536
-_WEIGHT_UNITS = 2.0**50
+_LOTS_PER_BIN = 256
+_PLACED_LOTS = pa.schema({"_lot": pa.int64(), "bin": pa.int32()})
 
 
 def blend(divisors: Mapping[str, float | None]) -> Column:
@@ -63,27 +68,42 @@ def repartition_by_assignment(
 
 
 def balance_partitions(
-    rows: DataFrame,
-    group: str,
-    weights: DataFrame,
-    n_bins: int = PACKED_PARTITIONS,
-    exact: bool = True,
+    rows: DataFrame, group: str, weights: DataFrame, n_bins: int = PACKED_PARTITIONS
 ) -> DataFrame:
     """Pack whole groups into ``n_bins`` partitions by ``weights`` (group, weight); add ``bin``.
 
     The heaviest group sets the capacity, so trailing partitions stay empty when fewer bins finish
     as soon. A group without a weight fails the job.
+    """
+    return _move_all(rows, pack_heaviest_first(weights, [], group, max_bins=n_bins), group, n_bins)
+
 
-    Where only evenness matters, pass ``exact=False``: more groups than one task may be given are
-    then placed by ``balance_many``, in parallel.
+def balance_in_lots(weights: DataFrame, key: str, n_bins: int) -> DataFrame:
+    """Add a ``bin`` to any number of keys, about as evenly as packing them one by one would.
+
+    A key that matters to the balance is a lot of its own, and those lots are packed heaviest first.
+    Spark pools all other keys into lots by hash, which then level the bins. Neither kind of lot can
+    number more than ``_LOTS_PER_BIN`` per bin. ``weights`` is scanned three times.
     """
-    if exact or weights.count() <= limits.max_group_rows(rows.sparkSession):
-        assignment = pack_heaviest_first(weights, [], group, max_bins=n_bins)
-    else:
-        share = F.coalesce(F.try_divide("weight", weights.agg(F.sum("weight")).scalar()), F.lit(0))
-        integral = weights.withColumn("weight", F.ceil(share * _WEIGHT_UNITS).cast("long"))
-        assignment = balance_many(integral, group, n_bins)
-    return _move_all(rows, assignment, group, n_bins)
+    if n_bins < 1:
+        raise ValueError(f"the bin count must be at least 1, not {n_bins}")
+    weight, n_lots = F.col("weight").cast("double"), _LOTS_PER_BIN * n_bins
+    is_usable = F.coalesce(weight.between(0, sys.float_info.max), F.lit(False))
+    whole, n_unusable = weights.agg(total(weight), F.count_if(~is_usable)).first()
+    if n_unusable:
+        raise ValueError("weights must not be null, negative or infinite")
+
+    # Rounding the bound to a power of two keeps the order of summation from moving it.
+    is_heavy = weight > 2.0 ** math.frexp(whole / n_lots)[1]
+    own_lot = F.xxhash64(key).bitwiseOR(-(2**63))
+    in_lots = weights.withColumn(
+        "_lot", F.when(is_heavy, own_lot).otherwise(F.pmod(F.xxhash64(key), F.lit(n_lots)))
+    )
+    lots = in_lots.groupBy("_lot").agg(F.sum(weight)).collect()
+    placed = _place_lots(dict(lots), n_bins)
+    table = pa.table([list(placed), list(placed.values())], schema=_PLACED_LOTS)
+    bins = F.broadcast(weights.sparkSession.createDataFrame(table))
+    return in_lots.join(bins, "_lot").drop("_lot")
 
 
 def spread_partitions(
@@ -189,6 +209,20 @@ def skew_profile(sizes: DataFrame, group: str) -> DataFrame:
     )
 
 
+def _place_lots(weights: Mapping[int, float], n_bins: int) -> dict[int, int]:
+    """Each lot's bin. Lots of a single key have negative numbers."""
+    by_weight = sorted(weights, key=lambda lot: (-weights[lot], lot))
+    bins, loads, placed = Bins(max_bins=n_bins), [0.0] * n_bins, {}
+    for lot in (lot for lot in by_weight if lot < 0):
+        bins.capacity = bins.capacity or weights[lot]
+        placed[lot], loads[placed[lot]] = bins.place(weights[lot])
+    levels = sorted((load, 0, number) for number, load in enumerate(loads))
+    for lot in (lot for lot in by_weight if lot >= 0):
+        load, n_lots, placed[lot] = levels[0]
+        heapq.heapreplace(levels, (load + weights[lot], n_lots + 1, placed[lot]))
+    return placed
+
+
 def _move_all(rows: DataFrame, assignment: DataFrame, group: str, n_partitions: int) -> DataFrame:
     # Spark would send a null partition number to partition 0 without a word.
     unweighed = F.raise_error(F.format_string("no weight for group %s", group))

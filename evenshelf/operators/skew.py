@@ -117,6 +117,20 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``wanted``, and a few others, found without shuffling ``rows``.
+
+    Each wanted key sets one bit of a bitmap that cannot outgrow the broadcast limit.
+    """
+    n_words = max(limits.max_broadcast_bytes(rows.sparkSession) // (2 * _WORD_BYTES), 1)
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(n_words))
+    place = F.xxhash64(key).bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     """Left-join narrow, distinct rows to a table with one wide row per key.
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenshelf.functions.lines import id_list_line, manifest_line
@@ -44,6 +44,31 @@ def build_catalog(crawl: Crawl, output: str) -> DataFrame:
     return shelves
 
 
+def build_catalog_by_probing(
+    fetches: DataFrame, site: str, mirror: Mirror, mirror_root: str, output: str
+) -> DataFrame:
+    """A first catalogue, for which the mirror itself is asked about every candidate file.
+
+    Writes the text files ``manifest``, and ``probes``, which later runs can use as their listing.
+    Returns every titled book by its ``pos`` on its shelf, with its file_url and n_bytes if it has one.
+    """
+    members = catalog.shelf_members(current_pages(fetches), site)
+    members = materialize(members.where(F.col("title").isNotNull()))
+    candidates = catalog.candidate_files(members, mirror_root).select("url")
+    probes = mirror.probe(candidates.repartition(full_width(members), "url"))
+    files = catalog.preferred_files(save(probes, f"{output}/probes"), mirror_root)
+
+    line = manifest_line(F.col("shelf_url"), F.col("entries"), F.col("n_bytes"))
+    shelves = catalog.build_manifest(members, files).withColumn("line_text", line)
+    line_files.write_lines(shelves, f"{output}/manifest", order="shelf_url")
+
+    # A shelf's books come from one page, which bounds the window.
+    place = F.row_number().over(Window.partitionBy("shelf_url").orderBy("pos")) - 1
+    return catalog.with_files(members, files).select(
+        "shelf_url", place.alias("pos"), "book_id", "title", "file_url", "n_bytes"
+    )
+
+
 def build_id_lists(fetches: DataFrame, site: str, output: str) -> DataFrame:
     """Write the book ids of every listed shelf as text files. Returns the lines by shelf."""
     id_lists = catalog.build_id_lists(catalog.shelf_members(current_pages(fetches), site))

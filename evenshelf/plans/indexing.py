@@ -1,32 +1,46 @@
 """The main job: from a manifest and a mirror to a saved TF-IDF index.
 
-The manifest's entries are laid out, their files are loaded, stripped and counted once, and every
-output is derived from those counts. The layout decides how evenly loading is shared. It never
-changes the index, and the weighing that follows splits any shelf that is too large for one task.
+Each shelf is assigned a partition before anything is loaded. Files are stripped and counted where
+they are read, the counts end up in their shelves' partitions, and every output is derived from them.
+So no shuffle carries a file's bytes. The layout never changes the index, and the weighing that
+follows splits any shelf that is too large for one task.
 """
 
+import logging
 import time
 from collections.abc import Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from evenshelf.functions.binding import fields_of
 from evenshelf.functions.numbers import total
 from evenshelf.operators import layout, tfidf
 from evenshelf.operators.manifest import manifest_entries
-from evenshelf.operators.shelf_loads import pack_shelves
+from evenshelf.operators.shelf_loads import shelf_weights
+from evenshelf.operators.skew import lookup_table
 from evenshelf.plans.cataloguing import Crawl
-from evenshelf.scratch import materialize
+from evenshelf.scratch import materialize, materialize_measuring
 from evenshelf.session import run_together
-from evenshelf.sources import files
-from evenshelf.sources.index_store import SavedIndex, write_index, write_shelf_index
+from evenshelf.sources import files, index_store
+from evenshelf.sources.index_store import SavedIndex
 from evenshelf.sources.line_files import read_manifest
 from evenshelf.sources.mirrors import LOADED, Mirror
 from evenshelf.sources.rules import TextRules
 
 LAYOUTS = ("skew", "partition", "pack")
 _FULL = "_full"
+_LOG = logging.getLogger(__name__)
+
+
+class Layout(NamedTuple):
+    """A manifest's entries, each with the ``bin`` that is to be its partition, and its shelves."""
+
+    entries: DataFrame
+    shelves: DataFrame
+    n_partitions: int
 
 
 @dataclass(frozen=True)
@@ -34,13 +48,15 @@ class Indexer:
     """Indexes manifests whose files come from ``mirror``.
 
     ``n_partitions`` is how many partitions the ``partition`` and ``pack`` layouts make. For
-    ``pack``, set it to the cluster's number of task slots.
+    ``pack``, set it to the cluster's number of task slots. ``shelf_weight`` is what ``pack`` evens
+    out: an expression over a shelf's shelf_url, n_books and n_bytes, by default their blend.
     """
 
     spark: SparkSession
     mirror: Mirror
     rules: TextRules = TextRules()
     n_partitions: int | None = None
+    shelf_weight: Column | None = None
 
     def run(
         self, manifest_folder: str | None, output: str, mode: str, crawl: Crawl | None = None
@@ -58,39 +74,76 @@ class Indexer:
         if files.child_names(self.spark, output):
             raise FileExistsError(f"{output} is not empty")
 
-        further = {}
+        tables = {}
         if manifest_folder is not None:
-            manifest, further["quarantine"] = read_manifest(self.spark, manifest_folder)
+            manifest, tables["quarantine"] = read_manifest(self.spark, manifest_folder)
         elif crawl is not None:
             manifest = crawl.manifest()
         else:
             raise ValueError("give a manifest folder or a crawl to build one from")
 
         manifest = materialize(manifest.select("shelf_url", "entries", "n_books", "n_bytes"))
-        bags = self.load_bags(self.lay_out(numbered_entries(manifest), manifest, layout_name))
-        shelves = manifest.select("shelf_url").distinct()
-        jobs = [lambda: write_index(output, **book_index_tables(bags), shelves=shelves, **further)]
+        planned = self.lay_out(numbered_entries(manifest), manifest, layout_name)
+        bags = self.load_bags(planned)
+        parts = [lambda: book_index_tables(bags)]
+        if mode.endswith(_FULL):
+            parts.append(lambda: {"shelf_weights": shelf_index(bags, planned.shelves)})
+        for part in run_together(self.spark, *parts):
+            tables |= part
+        index = SavedIndex(self.spark, output)
+        index.create(self.rules.stop_words, shelves=planned.shelves, **tables)
+        return index
+
+    def export(self, manifest_folder: str, output: str, mode: str) -> None:
+        """``run`` into ``index``, and deliver it as JSON lines in ``books`` and, if full, ``shelves``."""
+        index = self.run(manifest_folder, f"{output}/index", mode)
+        index_store.write_records(index.documents(), index.weights(), f"{output}/books")
         if mode.endswith(_FULL):
-            jobs.append(lambda: write_shelf_index(output, shelf_index(bags, shelves)))
-        run_together(self.spark, *jobs)
-        return SavedIndex(self.spark, output)
-
-    def lay_out(self, entries: DataFrame, manifest: DataFrame, layout_name: str) -> DataFrame:
-        """Arrange the manifest's entries, which hold only URLs as yet, in one of the layouts."""
-        if layout_name == "pack":
-            n_partitions = self.n_partitions or layout.PACKED_PARTITIONS
-            return pack_shelves(entries, manifest, n_partitions, exact=False)
+            shelves, weights = index.shelves(), index.shelf_weights()
+            index_store.write_shelf_records(shelves, weights, f"{output}/shelves")
+
+    def lay_out(self, entries: DataFrame, manifest: DataFrame, layout_name: str) -> Layout:
+        """Assign the manifest's entries, which hold only URLs as yet, to partitions."""
+        shelves = manifest.select("shelf_url").distinct()
+        if layout_name == "skew":
+            as_stored = entries.withColumn("bin", F.spark_partition_id())
+            as_stored, last = materialize_measuring(as_stored, F.max("bin"))
+            return Layout(as_stored, shelves, (last or 0) + 1)
         if layout_name == "partition":
             n_partitions = self.n_partitions or layout.SPREAD_PARTITIONS
-            return layout.spread_partitions(entries, "shelf_url", n_partitions)
-        return entries
+            by_hash = F.pmod(F.hash("shelf_url"), F.lit(n_partitions))
+            return Layout(entries.withColumn("bin", by_hash), shelves, n_partitions)
+
+        n_partitions = self.n_partitions or layout.PACKED_PARTITIONS
+        weight = F.col("blended") if self.shelf_weight is None else self.shelf_weight
+        weights = shelf_weights(manifest).select("shelf_url", weight.cast("double").alias("weight"))
+        shelves = lookup_table(layout.balance_in_lots(weights, "shelf_url", n_partitions))
+        return Layout(entries.join(shelves.drop("weight"), "shelf_url"), shelves, n_partitions)
+
+    def load_bags(self, planned: Layout) -> DataFrame:
+        """Every entry's counted terms, stored as laid out and with the ``partition_id`` it lies in.
+
+        A failed load is a termless document. Books that load but strip to nothing cause a warning.
+        """
 
-    def load_bags(self, entries: DataFrame) -> DataFrame:
-        """Load, strip and count each entry's file, once. A failed load is a termless document."""
-        loaded = self.mirror.load(entries)
-        bodies = loaded.withColumn("body", self.rules.text_to_index(F.col("raw_bytes")))
-        bags = tfidf.count_terms(bodies.drop("raw_bytes"), "body", self.rules.stop_words)
-        return materialize(bags)
+        def count(loaded: DataFrame) -> DataFrame:
+            stripped = loaded.select("*", fields_of(self.rules.strip(F.col("raw_bytes"))))
+            return tfidf.count_terms(stripped.drop("raw_bytes"), "body", self.rules.stop_words)
+
+        def move(rows: DataFrame) -> DataFrame:
+            return rows.repartitionById(planned.n_partitions, "bin")
+
+        nothing = {"n_terms": F.lit(0), "terms": F.array(), "counts": F.array()}
+        bags = self.mirror.load(planned.entries, count, move).withColumns(
+            {name: F.coalesce(name, empty) for name, empty in nothing.items()}
+        )
+        bags, n_blank = materialize_measuring(
+            bags.withColumn("partition_id", F.spark_partition_id()).drop("bin"),
+            F.count_if((F.col("outcome") == LOADED) & (F.col("n_terms") == 0)),
+        )
+        if n_blank:
+            _LOG.warning("%d loaded books strip to nothing; check the start markers", n_blank)
+        return bags
 
     def time_layouts(self, manifest_folder: str, output: str, n_runs: int = 3) -> DataFrame:
         """Run the job ``n_runs`` times under every layout, one run at a time, and time each.
@@ -123,14 +176,17 @@ def numbered_entries(manifest: DataFrame) -> DataFrame:
 
 def book_index_tables(bags: DataFrame) -> dict[str, DataFrame]:
     """The weights, document list and failed loads of the whole shelves in ``bags``."""
-    # The lists are tiny beside the bags, and would otherwise make one small file per partition.
-    documents = bags.drop(*tfidf.BAG_COLUMNS)
-    failed = documents.where(F.col("outcome") != LOADED).hint("rebalance")
-    return {
-        "weights": tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url"),
-        "documents": documents.drop("reason").hint("rebalance"),
-        "failed_loads": failed.select("entry_id", "shelf_url", "file_url", "outcome", "reason"),
-    }
+    # Failures are few, and would otherwise make one small file per partition.
+    failed = bags.drop(*tfidf.BAG_COLUMNS).where(F.col("outcome") != LOADED).hint("rebalance")
+    weights = tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url")
+    return {"weights": weights, "documents": bags, "failed_loads": failed}
+
+
+def text_index_tables(bags: DataFrame) -> dict[str, DataFrame]:
+    """The weights, document list and shelves of counted texts that needed no loading."""
+    bags = materialize(bags)
+    weights = tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url")
+    return {"weights": weights, "documents": bags, "shelves": bags.select("shelf_url").distinct()}
 
 
 def shelf_index(bags: DataFrame, shelves: DataFrame) -> DataFrame:
@@ -142,13 +198,30 @@ def shelf_index(bags: DataFrame, shelves: DataFrame) -> DataFrame:
 
 def index_texts(texts: DataFrame, stop_words: Collection[str], output: str) -> SavedIndex:
     """Index, within their shelves, entries whose text is already at hand in a ``body`` column."""
-    bags = materialize(tfidf.count_terms(texts, "body", stop_words))
-    weights = tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url")
-    return write_index(output, bags.drop(*tfidf.BAG_COLUMNS), weights)
+    index = SavedIndex(texts.sparkSession, output)
+    index.create(stop_words, **text_index_tables(tfidf.count_terms(texts, "body", stop_words)))
+    return index
+
+
+def audit_books(documents: DataFrame) -> DataFrame:
+    """For each shelf, book and file of a saved index: its copies, n_terms and first fault, or ok."""
+    outcome = (
+        F.when(F.col("outcome") != LOADED, F.col("outcome"))
+        .when(~F.col("has_start"), "no_start")
+        .when(F.col("n_terms") == 0, "no_terms")
+        .when(~F.col("has_end"), "no_end")
+        .otherwise("ok")
+    )
+    return documents.groupBy("shelf_url", "book_id", "file_url").agg(
+        F.count("*").alias("copies"),
+        F.min("n_terms").cast("long").alias("n_terms"),
+        F.min_by(outcome, "n_terms").alias("outcome"),
+    )
 
 
-def shelf_totals(shelves: DataFrame, documents: DataFrame, weights: DataFrame) -> DataFrame:
+def shelf_totals(shelves: DataFrame, index: SavedIndex) -> DataFrame:
     """Control totals of an index for each shelf: n_docs, n_failed, n_weights and abs_weight."""
+    documents, weights = index.documents(), index.weights()
     listed = documents.groupBy("shelf_url").agg(
         F.count("*").alias("n_docs"), F.count_if(F.col("outcome") != LOADED).alias("n_failed")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenshelf.models import load_forecast
-from evenshelf.models.load_trials import Candidate, try_candidates
+from evenshelf.models.load_trials import Candidate, predict_with_best, try_candidates
 from evenshelf.operators import readings
 from evenshelf.scratch import materialize
 from evenshelf.sources.tables import save, save_all
@@ -28,6 +28,15 @@ def run_model_trials(
     return save_all(output, trials=trials, quarantine=invalid)["trials"]
 
 
+def apply_saved_models(
+    deliveries: DataFrame, candidates: Sequence[Candidate], trials_folder: str
+) -> DataFrame:
+    """Every valid reading with the prediction of the best model that ``run_model_trials`` saved."""
+    trials = deliveries.sparkSession.read.parquet(f"{trials_folder}/trials")
+    predicted = predict_with_best(readings.valid_readings(deliveries), trials, candidates)
+    return predicted.select(*readings.READING_KEY, "transformer_id", "wh", "model", "predicted_wh")
+
+
 def forecast_loads(deliveries: DataFrame, start: datetime, n_hours: int, output: str) -> DataFrame:
     """Save a model of each transformer's load before ``start``, and forecast from those."""
     history = readings.valid_readings(deliveries.where(F.col("read_at") < F.lit(start)))

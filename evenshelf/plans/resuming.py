@@ -7,23 +7,9 @@ from evenshelf.operators.manifest import shelf_sizes
 from evenshelf.operators.packing import add_to_lightest
 from evenshelf.operators.skew import lookup_table
 from evenshelf.plans.indexing import Indexer, book_index_tables, numbered_entries
-from evenshelf.scratch import materialize
-from evenshelf.sources import index_store
+from evenshelf.scratch import materialize, materialize_measuring
+from evenshelf.sources.index_store import SavedIndex
 from evenshelf.sources.line_files import read_manifest
-from evenshelf.sources.versioned import Table, VersionedTables
-
-_TABLES = {
-    "planned_shelves": Table("shelf_url string, n_books long, n_bytes long, batch int"),
-    "planned_entries": Table(
-        "entry_id long, shelf_url string, pos int, book_id long, title string, file_url string, "
-        "batch int"
-    ),
-    "quarantine": Table("file_name string, line_text string, reason string"),
-    "shelves": Table("shelf_url string, attempt int"),
-    "documents": Table(index_store.DOCUMENTS),
-    "weights": Table(index_store.WEIGHTS),
-    "failed_loads": Table(index_store.FAILED_LOADS),
-}
 
 
 class ResumableIndex:
@@ -36,16 +22,19 @@ class ResumableIndex:
 
     def __init__(self, indexer: Indexer, folder: str) -> None:
         self._indexer = indexer
-        self.tables = VersionedTables(indexer.spark, folder, _TABLES)
-        self.saved = index_store.SavedIndex(indexer.spark, folder)
+        self.saved = SavedIndex(indexer.spark, folder)
+        self.tables = self.saved.tables
 
     def build(self, manifest_folder: str, n_batches: int = 8, stop_after: int | None = None) -> int:
         """Index the unfinished batches, or only ``stop_after`` of them. Returns how many are left.
 
-        The manifest and ``n_batches`` matter on the first start only.
+        The manifest and ``n_batches`` matter on the first start only. The stop words must not change.
         """
         if not self.tables.versions():
             self._plan(manifest_folder, n_batches)
+        saved_words = self.tables.read("settings").first().stop_words
+        if set(saved_words) != set(self._indexer.rules.stop_words):
+            raise ValueError(f"{self.saved.folder} was begun with other stop words")
         batches = self.tables.read("planned_shelves").select("batch").distinct().collect()
         pending = sorted({row.batch for row in batches} - set(self.tables.versions()))
         due = pending[:stop_after]
@@ -57,18 +46,20 @@ class ResumableIndex:
 
     def shelves(self) -> DataFrame:
         """The finished shelves, each with the ``attempt`` that saved it, counted from 1."""
-        return self.tables.read("shelves")
+        return self.tables.read("shelves").select("shelf_url", "attempt")
 
     def _plan(self, manifest_folder: str, n_batches: int) -> None:
         manifest, malformed = read_manifest(self._indexer.spark, manifest_folder)
         manifest = materialize(manifest)
         sizes = shelf_sizes(manifest).withColumn("weight", F.col("n_books") + 1)
-        shelves = materialize(
-            add_to_lightest(sizes, "shelf_url", n_batches).withColumn("batch", F.col("bin") + 1)
+        shelves, batches = materialize_measuring(
+            add_to_lightest(sizes, "shelf_url", n_batches).withColumn("batch", F.col("bin") + 1),
+            F.collect_set("batch"),
         )
         entries = numbered_entries(manifest).join(lookup_table(shelves), "shelf_url")
-        self.tables.commit(
-            0,
+        self.saved.create(
+            self._indexer.rules.stop_words,
+            len(batches),
             planned_shelves=shelves,
             planned_entries=entries.sortWithinPartitions("batch"),
             quarantine=malformed,
@@ -77,6 +68,7 @@ class ResumableIndex:
     def _index_batch(self, batch: int, attempt: int) -> None:
         shelves = self.tables.read("planned_shelves").where(F.col("batch") == batch)
         entries = self.tables.read("planned_entries").where(F.col("batch") == batch)
-        bags = self._indexer.load_bags(self._indexer.lay_out(entries, shelves, "pack"))
-        finished = shelves.withColumn("attempt", F.lit(attempt))
+        planned = self._indexer.lay_out(entries, shelves, "pack")
+        bags = self._indexer.load_bags(planned)
+        finished = planned.shelves.withColumn("attempt", F.lit(attempt))
         self.tables.commit(batch, **book_index_tables(bags), shelves=finished)

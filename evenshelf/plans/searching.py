@@ -1,62 +1,48 @@
-"""Searching a saved index. These jobs read only the index folder."""
+"""Searching a saved index, fresh or refreshed, under the stop words that it was built with.
 
-from collections.abc import Collection
+These jobs read only the index folder, and refuse one that holds no complete index. ``queries`` is one
+text, or a table of query_id and query_text.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenshelf.functions.text import STOP_WORDS
 from evenshelf.operators import search
 from evenshelf.operators.search import Searches
 from evenshelf.sources.index_store import SavedIndex
 
 
-def score_books(
-    spark: SparkSession,
-    index_folder: str,
-    queries: str | DataFrame,
-    stop_words: Collection[str] = STOP_WORDS,
-) -> DataFrame:
-    """Every book's score for one query text, or for each row of query_id and query_text."""
-    index = SavedIndex(spark, index_folder)
+def score_books(spark: SparkSession, index_folder: str, queries: str | DataFrame) -> DataFrame:
+    """Every book's score for every query."""
+    index, searches = _open(spark, index_folder, queries)
     documents = index.documents().select("entry_id", "shelf_url", "title")
-    searches = _searches(spark, queries, stop_words)
     scored = search.score_all(index.weights(), documents, searches, "entry_id")
     return scored.select("query_id", *documents.columns, "score")
 
 
 def best_books_by_shelf(
-    spark: SparkSession,
-    index_folder: str,
-    queries: str | DataFrame,
-    stop_words: Collection[str] = STOP_WORDS,
-    k: int = 1,
+    spark: SparkSession, index_folder: str, queries: str | DataFrame, k: int = 1
 ) -> DataFrame:
     """The ``k`` books of each shelf to which a query's terms matter most."""
-    index = SavedIndex(spark, index_folder)
+    index, searches = _open(spark, index_folder, queries)
     documents = index.documents()
-    searches = _searches(spark, queries, stop_words)
     best = search.best_per_group(index.weights(), documents, searches, "entry_id", "shelf_url", k)
     titled = best.join(documents.select("entry_id", "title"), "entry_id")
     return titled.select("query_id", "shelf_url", "rank", "entry_id", "title", "score")
 
 
 def best_shelves(
-    spark: SparkSession,
-    index_folder: str,
-    queries: str | DataFrame,
-    stop_words: Collection[str] = STOP_WORDS,
-    k: int = 10,
+    spark: SparkSession, index_folder: str, queries: str | DataFrame, k: int = 10
 ) -> DataFrame:
     """The ``k`` shelves to which a query's terms matter most. Needs the index of a full run."""
-    index = SavedIndex(spark, index_folder)
-    searches = _searches(spark, queries, stop_words)
+    index, searches = _open(spark, index_folder, queries)
     best = search.best_overall(index.shelf_weights(), index.shelves(), searches, "shelf_url", k)
     return best.select("query_id", "rank", "shelf_url", "score")
 
 
-def _searches(
-    spark: SparkSession, queries: str | DataFrame, stop_words: Collection[str]
-) -> Searches:
+def _open(
+    spark: SparkSession, index_folder: str, queries: str | DataFrame
+) -> tuple[SavedIndex, Searches]:
+    index = SavedIndex(spark, index_folder)
     if isinstance(queries, str):
         queries = spark.sql("SELECT 0L AS query_id, :text AS query_text", {"text": queries})
-    return Searches.of(queries, stop_words)
+    return index, Searches.of(queries, index.stop_words())

@@ -4,17 +4,15 @@ Both remember the last change applied to each entry. So a feed may be applied tw
 in any order, and an old put never revives a deleted entry.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenshelf.functions.text import STOP_WORDS
 from evenshelf.operators import tfidf
 from evenshelf.operators.changes import is_put, screen_changes, unapplied_changes, winning_changes
 from evenshelf.operators.skew import lookup_table
-from evenshelf.scratch import materialize, materialize_measuring
-from evenshelf.sources.index_store import WEIGHTS
+from evenshelf.plans.indexing import text_index_tables
+from evenshelf.scratch import materialize_measuring
+from evenshelf.sources.index_store import SavedIndex
 from evenshelf.sources.tables import SCHEMAS
 from evenshelf.sources.versioned import Table, VersionedTables
 
@@ -59,72 +57,27 @@ class TextStore:
         return kept.unionByName(put)
 
 
-class RefreshableIndex:
-    """A stored index of books within their shelves, in which a change redoes only its shelves.
+def refresh_index(index: SavedIndex, changes: DataFrame) -> bool:
+    """Redo the shelves that a feed's entries leave or join. Returns whether any of it was new.
 
-    Each document's term counts are stored beside the weights, so a refresh reads no old text.
+    New texts are counted under the index's own stop words, and no old text is read.
     """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, stop_words: Collection[str] = STOP_WORDS
-    ) -> None:
-        tables = {
-            "bags": Table(f"{_ENTRY}, n_terms int, terms array<string>, counts array<int>"),
-            "weights": Table(WEIGHTS),
-            "replaced_shelves": Table("shelf_url string"),
-            "applied": Table("entry_id long, changed_at timestamp, change_id long"),
-        }
-        self.tables = VersionedTables(spark, folder, tables)
-        self._stop_words = stop_words
-
-    def create(self, texts: DataFrame) -> None:
-        """Index and store the first load of entries."""
-        self._commit(0, tfidf.count_terms(texts, "body", self._stop_words))
-
-    def refresh(self, changes: DataFrame) -> bool:
-        """Replace the shelves that a feed's entries leave or join. Returns whether any was new."""
-        usable = screen_changes(changes).accepted
-        fresh, n_fresh = _unapplied(usable, self.tables.read("applied"))
-        if not n_fresh:
-            return False
-
-        stored = self._current("bags").drop("version")
-        changed = lookup_table(fresh.select("entry_id"))
-        puts = fresh.where(is_put())
-        left_behind = stored.join(changed, "entry_id", "left_semi").select("shelf_url")
-        touched = materialize(left_behind.union(puts.select("shelf_url")).distinct())
-        neighbours = stored.join(lookup_table(touched), "shelf_url", "left_semi")
-        bags = neighbours.join(changed, "entry_id", "left_anti").unionByName(
-            tfidf.count_terms(puts, "body", self._stop_words).select(*stored.columns)
-        )
-        self._commit(self.tables.next_version(), bags, replaced_shelves=touched, applied=fresh)
-        return True
-
-    def documents(self) -> DataFrame:
-        """The current entries, without their texts."""
-        return self._current("bags").drop(*tfidf.BAG_COLUMNS, "version")
-
-    def weights(self) -> DataFrame:
-        """The current weights, with the ``version`` that computed them: 0 until a refresh."""
-        return self._current("weights")
-
-    def _commit(self, version: int, bags: DataFrame, **further: DataFrame) -> None:
-        bags = materialize(bags)
-        weights = tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url")
-        self.tables.commit(version, weights=weights, bags=bags, **further)
-
-    def _current(self, table: str) -> DataFrame:
-        rows = self.tables.read_unfolded(table)
-        if self.tables.next_version() <= 1:
-            return rows
-        replacements = (
-            self.tables.read_unfolded("replaced_shelves")
-            .groupBy("shelf_url")
-            .agg(F.max("version").alias("_replaced_in"))
-        )
-        is_current = F.col("version") == F.coalesce("_replaced_in", F.lit(0))
-        marked = rows.join(lookup_table(replacements), "shelf_url", "left")
-        return marked.where(is_current).select(*rows.columns)
+    stop_words = index.stop_words()
+    fresh, n_fresh = _unapplied(screen_changes(changes).accepted, index.tables.read("applied"))
+    if not n_fresh:
+        return False
+
+    stored, changed = index.documents(), lookup_table(fresh.select("entry_id"))
+    puts = fresh.where(is_put())
+    left_behind = stored.join(changed, "entry_id", "left_semi").select("shelf_url")
+    touched = lookup_table(left_behind.union(puts.select("shelf_url")).distinct())
+    neighbours = stored.join(touched, "shelf_url", "left_semi")
+    bags = neighbours.join(changed, "entry_id", "left_anti").unionByName(
+        tfidf.count_terms(puts, "body", stop_words), allowMissingColumns=True
+    )
+    tables = text_index_tables(bags) | {"replaced_shelves": touched, "applied": fresh}
+    index.tables.commit(index.tables.next_version(), **tables)
+    return True
 
 
 def _unapplied(changes: DataFrame, applied: DataFrame) -> tuple[DataFrame, int]:

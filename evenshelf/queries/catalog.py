@@ -8,6 +8,7 @@ from evenshelf.plans import cataloguing
 from evenshelf.queries import inputs
 from evenshelf.queries.inputs import MIRROR_ROOT, SITE
 from evenshelf.scratch import new_folder
+from evenshelf.sources.mirrors import TableMirror
 from evenshelf.sources.tables import read_table
 
 
@@ -54,6 +55,13 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return cataloguing.build_catalog(inputs.crawl(spark, data_dir), new_folder(spark, "catalog"))
 
 
+def catalog_from_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a manifest whose files are found by asking the mirror, and list every titled book."""
+    mirror = TableMirror(read_table(spark, data_dir, "book_files"))
+    fetches, folder = inputs.fetches(spark, data_dir), new_folder(spark, "catalog")
+    return cataloguing.build_catalog_by_probing(fetches, SITE, mirror, MIRROR_ROOT, folder)
+
+
 def build_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the book ids of every listed shelf, and return the lines."""
     fetches = inputs.fetches(spark, data_dir)

@@ -109,6 +109,19 @@ FROM candidates LEFT JOIN probes USING (url)""",
 
 RESOLVED_FILES = statement(ID_LISTS, files_of("listed_ids"), "SELECT * FROM files")
 
+PROBED_CATALOG = statement(
+    _LINKS,
+    files_of(
+        "members",
+        """probes AS (SELECT url, 200 AS http_status, octet_length(raw_bytes) AS n_bytes
+                      FROM book_files WHERE raw_bytes IS NOT NULL)""",
+    ),
+    """
+SELECT shelf_url, (row_number() OVER (PARTITION BY shelf_url ORDER BY pos) - 1)::INT AS pos,
+    book_id, title, file_url, n_bytes
+FROM members LEFT JOIN files USING (book_id) WHERE title IS NOT NULL""",
+)
+
 CATALOG_LINES = statement(
     CATALOG_ENTRIES,
     r"""

@@ -1,7 +1,7 @@
 """DuckDB SQL for the reports of the main job."""
 
 from evenshelf.queries.catalog_sql import CATALOG_ENTRIES
-from evenshelf.queries.shared_sql import MANIFEST, STRIPPED_FILES, index, statement
+from evenshelf.queries.shared_sql import MANIFEST, STRIPPED_FILES, index, statement, term_counts
 
 _LOADED_ENTRIES = f"""{MANIFEST}, {STRIPPED_FILES},
 loaded AS (
@@ -18,14 +18,14 @@ SELECT shelf_url, book_id, file_url, term, count(*) AS copies, max(weight) AS we
 FROM books JOIN loaded USING (doc) GROUP BY ALL""",
 )
 
+_SHELVES = index(
+    "shelves",
+    """SELECT 0, shelf_url, string_agg(body, ' ')
+       FROM manifest_shelves LEFT JOIN loaded USING (shelf_url) GROUP BY shelf_url""",
+)
+
 SHELF_WEIGHTS = statement(
-    _LOADED_ENTRIES,
-    index(
-        "shelves",
-        """SELECT 0, shelf_url, string_agg(body, ' ')
-           FROM manifest_shelves LEFT JOIN loaded USING (shelf_url) GROUP BY shelf_url""",
-    ),
-    "SELECT doc AS shelf_url, term, weight FROM shelves",
+    _LOADED_ENTRIES, _SHELVES, "SELECT doc AS shelf_url, term, weight FROM shelves"
 )
 
 CRAWLED_BOOK_WEIGHTS = statement(
@@ -53,3 +53,27 @@ FROM manifest_shelves s""",
 
 SHELF_TOTALS_BY_MODE = f"""
 SELECT unnest(['skew', 'partition', 'pack']) AS mode, * FROM ({SHELF_TOTALS})"""
+
+BOOK_OUTCOMES = statement(
+    MANIFEST,
+    STRIPPED_FILES,
+    term_counts("file", "SELECT 0, url, body FROM stripped"),
+    """
+SELECT shelf_url, book_id, file_url, copies,
+    (SELECT coalesce(sum(n), 0) FROM file_counts WHERE doc = file_url)::BIGINT AS n_terms,
+    CASE WHEN url IS NULL THEN 'missing' WHEN body IS NULL THEN 'unreadable'
+        WHEN NOT has_start THEN 'no_start' WHEN url NOT IN (SELECT doc FROM file_counts)
+        THEN 'no_terms' WHEN NOT has_end THEN 'no_end' ELSE 'ok' END AS outcome
+FROM (SELECT shelf_url, book_id, file_url, count(*) AS copies FROM entries GROUP BY ALL)
+LEFT JOIN stripped ON url = file_url""",
+)
+
+SHELF_RECORD_SUMMARIES = statement(
+    _LOADED_ENTRIES,
+    _SHELVES,
+    """
+SELECT shelf_url, count(term)::INT AS n_terms,
+    coalesce(list(term ORDER BY rank) FILTER (term IS NOT NULL), []) AS terms,
+    max(weight) AS max_weight, coalesce(sum(abs(weight)), 0) AS abs_weight
+FROM manifest_shelves LEFT JOIN shelves ON doc = shelf_url GROUP BY shelf_url""",
+)

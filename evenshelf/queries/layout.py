@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from evenshelf.functions.text import byte_length
 from evenshelf.models.shelf_cost import ShelfCost
 from evenshelf.operators import layout, rebalance, shelf_loads, timings
-from evenshelf.operators.packing import pack_heaviest_first
 from evenshelf.plans.placing import ShelfAssignment
 from evenshelf.queries import inputs
 from evenshelf.queries.inputs import WORKERS
@@ -100,7 +99,7 @@ def pack_by_learned_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     cost = ShelfCost.fit(read_table(spark, data_dir, "shelf_timings"))
     sizes = materialize(inputs.text_sizes(spark, data_dir))
     weights = sizes.withColumn("weight", cost.packing_weight())
-    packed = pack_heaviest_first(weights, [], "shelf_url", max_bins=WORKERS)
+    packed = layout.balance_in_lots(weights, "shelf_url", WORKERS)
     return packed.withColumnsRenamed({"weight": "expected_millis", "bin": "slot"})
 
 

@@ -153,15 +153,16 @@ SELECT timing_id, shelf_url, {_PREDICTED} AS predicted_millis FROM shelf_timings
 WHERE started_at >= {LIBRARY_SPLIT} AND n_books IS NOT NULL AND n_bytes IS NOT NULL""",
 )
 
-SLOTS_BY_LEARNED_COST = statement(
+EXPECTED_MILLIS = statement(
     _TEXT_SIZES,
     _cost_line("FROM shelf_timings"),
-    packing(
-        f"""SELECT 0 AS scope, shelf_url AS item, greatest(ceil({_PREDICTED}), 1)::BIGINT AS weight
-            FROM sizes""",
-        max_bins="16",
-    ),
-    """
-SELECT shelf_url, n_books, n_bytes, weight AS expected_millis, bin AS slot
-FROM sizes JOIN packed ON item = shelf_url""",
+    f"SELECT *, greatest(ceil({_PREDICTED}), 1)::BIGINT AS expected_millis FROM sizes",
+)
+
+LEARNED_SHELF_WEIGHTS = statement(
+    MANIFEST,
+    _cost_line(f"FROM shelf_timings WHERE started_at < {LIBRARY_SPLIT}"),
+    f"""
+SELECT shelf_url, if(millis IS NULL, blended, greatest(millis, 0)) AS weight
+FROM (SELECT shelf_url, {_PREDICTED} AS millis, {_BLEND} AS blended FROM manifest_shelves)""",
 )

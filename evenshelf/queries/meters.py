@@ -12,6 +12,7 @@ from evenshelf.sources.tables import read_table
 
 CLUSTER_SIZES = (2, 4, 6, 8, 12, 16, 32, 64)
 FORECAST_HOURS = 48
+MODELS = (MEAN, HOUR, TEMPERATURE)
 
 
 def screen_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,15 +37,18 @@ def apply_per_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transformer_model_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of three models of each transformer's readings, with the best one marked."""
-    trials = metering.run_model_trials(
-        _deliveries(spark, data_dir),
-        [MEAN, HOUR, TEMPERATURE],
-        METER_SPLIT,
-        new_folder(spark, "trials"),
-    )
+    deliveries, folder = _deliveries(spark, data_dir), new_folder(spark, "trials")
+    trials = metering.run_model_trials(deliveries, MODELS, METER_SPLIT, folder)
     return trials.select("transformer_id", "model", "n_train", "n_test", "rmse", "is_best")
 
 
+def apply_transformer_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid reading beside what its transformer's best saved model expects."""
+    deliveries, folder = _deliveries(spark, data_dir), new_folder(spark, "trials")
+    metering.run_model_trials(deliveries, MODELS, METER_SPLIT, folder)
+    return metering.apply_saved_models(deliveries, MODELS, folder)
+
+
 def forecast_transformer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transformer's hourly load for the two days after its training data."""
     deliveries, folder = _deliveries(spark, data_dir), new_folder(spark, "forecast")

@@ -45,9 +45,7 @@ SELECT * FROM (
 JOIN peaks USING (transformer_id)""",
 )
 
-MODEL_SCORES = statement(
-    VALID_READINGS,
-    f"""
+_TRIALS = f"""{VALID_READINGS},
 usable AS (
     SELECT *, hour(read_at AT TIME ZONE 'UTC') AS hour_of_day, read_at < {METER_SPLIT} AS trains
     FROM readings WHERE temp_c IS NOT NULL),
@@ -66,11 +64,24 @@ predictions AS (
     WHERE NOT trains),
 errors AS (
     SELECT transformer_id, model, n_train, count(*) AS n_test, sqrt(avg((wh - guess) ** 2)) AS rmse
-    FROM predictions GROUP BY ALL)""",
+    FROM predictions GROUP BY ALL),
+trials AS (
+    SELECT *, row_number() OVER (PARTITION BY transformer_id ORDER BY round(rmse, 6), model) = 1
+        AS is_best
+    FROM errors)"""
+
+MODEL_SCORES = statement(_TRIALS, "SELECT * FROM trials")
+
+PREDICTED_READINGS = statement(
+    _TRIALS,
     """
-SELECT *,
-    row_number() OVER (PARTITION BY transformer_id ORDER BY round(rmse, 6), model) = 1 AS is_best
-FROM errors""",
+SELECT meter_id, read_at, transformer_id, wh, model,
+    CASE model WHEN 'mean' THEN mean WHEN 'hour' THEN coalesce(at_hour, mean)
+        WHEN 'temperature' THEN if(varies, intercept, mean) + if(varies, slope, 0) * temp_c
+    END AS predicted_wh
+FROM (SELECT *, hour(read_at AT TIME ZONE 'UTC') AS hour_of_day FROM readings)
+LEFT JOIN (SELECT transformer_id, model FROM trials WHERE is_best) USING (transformer_id)
+LEFT JOIN fits USING (transformer_id) LEFT JOIN hours USING (transformer_id, hour_of_day)""",
 )
 
 PEAKS_BY_BIN_COUNT = statement(

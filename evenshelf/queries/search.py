@@ -7,7 +7,8 @@ from evenshelf.operators import search, tfidf
 from evenshelf.operators.keyed import select_keys
 from evenshelf.operators.postings import posting_blocks
 from evenshelf.plans.indexing import index_texts
-from evenshelf.plans.searching import score_books
+from evenshelf.plans.searching import best_books_by_shelf, score_books
+from evenshelf.plans.updating import refresh_index
 from evenshelf.queries import inputs
 from evenshelf.scratch import materialize, new_folder
 from evenshelf.sources import index_store
@@ -21,7 +22,16 @@ def search_saved_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the book index, then score every book against every search from the saved files."""
     stop_words, folder = inputs.stop_words(spark, data_dir), new_folder(spark, "index")
     index_texts(inputs.texts(spark, data_dir), stop_words, folder)
-    return score_books(spark, folder, read_table(spark, data_dir, "search_queries"), stop_words)
+    return score_books(spark, folder, read_table(spark, data_dir, "search_queries"))
+
+
+def search_refreshed_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the book index, refresh it from the change feed, then find each shelf's best books."""
+    stop_words, folder = inputs.stop_words(spark, data_dir), new_folder(spark, "index")
+    index = index_texts(inputs.texts(spark, data_dir), stop_words, folder)
+    refresh_index(index, read_table(spark, data_dir, "text_changes"))
+    queries = read_table(spark, data_dir, "search_queries")
+    return best_books_by_shelf(spark, folder, queries).drop("rank")
 
 
 def best_book_per_shelf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from evenshelf.queries.shared_sql import (
     BOOK_INDEX,
+    CHANGED_TEXTS,
     CORPUS_INDEX,
     QUERY_TERMS,
     SHELF_INDEX,
+    index,
     scores,
     statement,
 )
@@ -25,6 +27,16 @@ SELECT query_id, shelf_url, entry_id, title, score
 FROM books_scores JOIN shelf_texts ON entry_id = doc WHERE rank = 1""",
 )
 
+BEST_BOOK_PER_CHANGED_SHELF = statement(
+    CHANGED_TEXTS,
+    index("books", "SELECT shelf_url, entry_id, body FROM changed_texts"),
+    QUERY_TERMS,
+    scores("books"),
+    """
+SELECT query_id, shelf_url, entry_id, title, score
+FROM books_scores JOIN changed_texts ON entry_id = doc WHERE rank = 1""",
+)
+
 BEST_SHELVES = statement(
     SHELF_INDEX,
     QUERY_TERMS,

@@ -60,9 +60,9 @@ probes AS (
     QUALIFY row_number() OVER (PARTITION BY url ORDER BY checked_at DESC) = 1)"""
 
 
-def files_of(books: str) -> str:
+def files_of(books: str, probes: str = LATEST_PROBES) -> str:
     """``candidates`` and the chosen ``files`` for the book ids of a subquery."""
-    return rf"""{LATEST_PROBES},
+    return rf"""{probes},
 candidates AS (
     SELECT book_id, priority, 'http://mirror.example/'
         || CASE WHEN book_id < 10 THEN '0'

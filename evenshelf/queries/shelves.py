@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenshelf.operators import combine, keyed, sharing
-from evenshelf.plans.updating import RefreshableIndex, TextStore
+from evenshelf.plans import updating
+from evenshelf.plans.indexing import index_texts
 from evenshelf.queries import inputs
 from evenshelf.scratch import new_folder
 from evenshelf.sources.tables import read_table, save
@@ -44,7 +45,7 @@ def select_changed_shelves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_text_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the shelf texts, merge the change feed into them, and list every entry afterwards."""
-    store = TextStore(spark, new_folder(spark, "text-store"))
+    store = updating.TextStore(spark, new_folder(spark, "text-store"))
     store.create(read_table(spark, data_dir, "shelf_texts"))
     store.merge(read_table(spark, data_dir, "text_changes"))
     return store.read()
@@ -52,8 +53,8 @@ def merge_text_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the book index, redo the shelves that the change feed touches, and list all weights."""
-    index = RefreshableIndex(spark, new_folder(spark, "index"), inputs.stop_words(spark, data_dir))
-    index.create(inputs.texts(spark, data_dir))
-    index.refresh(read_table(spark, data_dir, "text_changes"))
+    stop_words, folder = inputs.stop_words(spark, data_dir), new_folder(spark, "index")
+    index = index_texts(inputs.texts(spark, data_dir), stop_words, folder)
+    updating.refresh_index(index, read_table(spark, data_dir, "text_changes"))
     rebuilt = (F.col("version") > 0).alias("rebuilt")
     return index.weights().select("entry_id", "term", "shelf_url", "weight", rebuilt)

@@ -1,82 +1,133 @@
 """Saved indexes, so that a search never needs the texts again."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenshelf.operators.keyed import in_order
 from evenshelf.operators.postings import unpack_blocks
+from evenshelf.operators.skew import lookup_table
 from evenshelf.operators.tfidf import Vocabulary
-from evenshelf.sources.tables import read_existing, save, save_all
-from evenshelf.sources.versioned import committed_versions
+from evenshelf.sources import files
+from evenshelf.sources.tables import save_all
+from evenshelf.sources.versioned import Table, VersionedTables
 
-SHELVES = "shelf_url string"
-DOCUMENTS = (
-    "entry_id long, shelf_url string, pos int, book_id long, title string, file_url string, "
-    "outcome string"
-)
 WEIGHTS = "entry_id long, term string, shelf_url string, weight double, rank int"
-SHELF_WEIGHTS = "shelf_url string, term string, weight double, rank int"
-FAILED_LOADS = "entry_id long, shelf_url string, file_url string, outcome string, reason string"
 RECORDS = "entry_id long, shelf_url string, title string, weights map<string, double>"
+SHELF_RECORDS = "shelf_url string, weights map<string, double>"
 POSTING_BLOCKS = (
     "term string, block int, n_postings int, first_entry long, last_entry long, "
     "max_weight double, entry_ids array<long>, weights array<double>"
 )
 
-_MAX_PUSHED_TERMS = 1000
+_EDITION = "edition-"
+_ENTRY = "entry_id long, shelf_url string, pos int, book_id long, title string, file_url string"
+_TABLES = {
+    "settings": Table("stop_words array<string>, n_batches int"),
+    "shelves": Table("shelf_url string, weight double, bin int, attempt int"),
+    "documents": Table(
+        f"{_ENTRY}, outcome string, has_start boolean, has_end boolean, partition_id int, "
+        "n_terms int, terms array<string>, counts array<int>"
+    ),
+    "weights": Table(WEIGHTS),
+    "shelf_weights": Table("shelf_url string, term string, weight double, rank int"),
+    "failed_loads": Table(
+        "entry_id long, shelf_url string, file_url string, outcome string, reason string"
+    ),
+    "quarantine": Table("file_name string, line_text string, reason string"),
+    "planned_shelves": Table("shelf_url string, n_books long, n_bytes long, batch int"),
+    "planned_entries": Table(f"{_ENTRY}, batch int"),
+    "replaced_shelves": Table("shelf_url string"),
+    "applied": Table("entry_id long, changed_at timestamp, change_id long"),
+}
+
+# A term hashes to one of these slots. Each folder of an inverted index holds a range of them.
+_TERM_SLOTS = 16_384
+_SLOTS_PER_FOLDER = 256
+_POSTING_FILES = {"parquet.block.row.count.limit": "128", "maxRecordsPerFile": "262144"}
+
+
+class NoIndexError(LookupError):
+    """A folder lacks an index, or the part of one that was asked for."""
 
 
 @dataclass(frozen=True)
 class SavedIndex:
-    """The tables of an index folder, whether it was written in one go or in resumable batches.
+    """The one format of an index folder, whether it is written at once, in batches or refreshed.
 
-    The document list is saved beside the weights because a document without terms has no weights,
-    yet still gets a score.
+    Each version adds whole shelves, in place of any earlier rows of the shelves that it lists as
+    replaced. The document list is saved beside the weights because a document without terms has no
+    weights, yet still gets a score. It also holds the term counts, so a refresh reads no old text.
     """
 
     spark: SparkSession
     folder: str
 
+    @property
+    def tables(self) -> VersionedTables:
+        return VersionedTables(self.spark, self.folder, _TABLES)
+
+    def create(self, stop_words: Collection[str], n_batches: int = 0, **tables: DataFrame) -> None:
+        """Commit version 0. The index is complete once ``n_batches`` more have followed."""
+        settings = self.spark.range(0, 1, 1, 1).select(
+            F.lit(list(stop_words)).cast("array<string>").alias("stop_words"),
+            F.lit(n_batches).alias("n_batches"),
+        )
+        self.tables.commit(0, settings=settings, **tables)
+
+    def stop_words(self) -> list[str]:
+        """The stop words that the index was built with. Fails unless the index is complete."""
+        settings = self._stored("settings").first()
+        n_missing = settings.n_batches + 1 - len(self.tables.versions())
+        if n_missing > 0:
+            raise NoIndexError(f"the index in {self.folder} still lacks {n_missing} batches")
+        return settings.stop_words
+
     def documents(self) -> DataFrame:
-        """Every document with its shelf and title, and its file and outcome if it was loaded."""
-        return self._read("documents", DOCUMENTS)
+        """Every document with its shelf, title and term counts, and how it was loaded if it was."""
+        return self._current("documents")
 
     def weights(self) -> DataFrame:
-        """The kept terms of every document."""
-        return self._read("weights", WEIGHTS)
+        """The kept terms of every document, with the ``version`` that computed them."""
+        return self._current("weights")
 
     def shelves(self) -> DataFrame:
-        """Every shelf of the manifest, empty ones too."""
-        return self._read("shelves", SHELVES)
+        """Every shelf, with its weight and bin if it was packed. A manifest's empty ones count."""
+        return self._current("shelves")
 
     def shelf_weights(self) -> DataFrame:
-        """The kept terms of every whole shelf. Only a full run saves them."""
-        return self._read("shelf_weights", SHELF_WEIGHTS)
+        """The kept terms of every whole shelf. Only a full run saves them, until a refresh."""
+        if self._versions_with("replaced_shelves"):
+            raise NoIndexError(f"{self.folder} was refreshed, and has no current shelf weights")
+        return self._stored("shelf_weights").drop("version")
 
     def failed_loads(self) -> DataFrame:
         """The documents whose file could not be loaded, and why."""
-        return self._read("failed_loads", FAILED_LOADS)
-
-    def _read(self, table: str, schema: str) -> DataFrame:
-        batches = committed_versions(self.spark, self.folder).values()
-        if batches:
-            return read_existing(self.spark, schema, (f"{batch}/{table}" for batch in batches))
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
-
-
-def write_index(
-    folder: str, documents: DataFrame, weights: DataFrame, **further: DataFrame
-) -> SavedIndex:
-    """Save a document list, its weights and any further tables of a ``SavedIndex``."""
-    save_all(folder, weights=weights, documents=documents, **further)
-    return SavedIndex(weights.sparkSession, folder)
-
-
-def write_shelf_index(folder: str, shelf_weights: DataFrame) -> None:
-    """Add the weights of whole shelves to an index folder."""
-    save(shelf_weights, f"{folder}/shelf_weights")
+        return self._stored("failed_loads").drop("version")
+
+    def _versions_with(self, table: str) -> set[int]:
+        versions = self.tables.versions().items()
+        return {number for number, path in versions if files.exists(self.spark, f"{path}/{table}")}
+
+    def _stored(self, table: str) -> DataFrame:
+        if not self._versions_with(table):
+            raise NoIndexError(f"{self.folder} holds no index with a table of {table}")
+        return self.tables.read_unfolded(table)
+
+    def _current(self, table: str) -> DataFrame:
+        versions = set(self.tables.versions())
+        lacking = versions - self._versions_with(table)
+        if not versions or (lacking and lacking != self._versions_with("planned_shelves")):
+            raise NoIndexError(f"{self.folder} holds no index with all of its {table}")
+        rows = self.tables.read_unfolded(table)
+        if not self._versions_with("replaced_shelves"):
+            return rows
+        replaced = self.tables.read_unfolded("replaced_shelves").groupBy("shelf_url")
+        last_replaced = lookup_table(replaced.agg(F.max("version").alias("_replaced_in")))
+        is_current = F.col("version") >= F.coalesce("_replaced_in", F.lit(0))
+        return rows.join(last_replaced, "shelf_url", "left").where(is_current).select(*rows.columns)
 
 
 def write_records(
@@ -84,18 +135,25 @@ def write_records(
 ) -> None:
     """Save one JSON line per document, with its term-to-weight map from heaviest to lightest.
 
-    With ``replace``, the records take the place of whatever the folder holds.
+    With ``replace``, a folder that holds records gets a new edition in a subfolder, which is what
+    ``read_records`` gives from then on. The old files stay, so a failed save loses nothing.
     """
-    ranked = in_order(F.struct("term", "weight"), ["rank"])
-    maps = weights.groupBy("entry_id").agg(F.map_from_entries(ranked).alias("weights"))
-    records = documents.select("entry_id", "shelf_url", "title").join(maps, "entry_id", "left")
-    complete = records.withColumn("weights", F.coalesce("weights", F.create_map()))
-    complete.write.json(folder, mode="overwrite" if replace else "errorifexists")
+    spark = documents.sparkSession
+    if replace and files.exists(spark, folder):
+        folder = f"{folder}/{_EDITION}{len(_editions(spark, folder)) + 2:06d}"
+    owners = documents.select("entry_id", "shelf_url", "title")
+    _with_maps(owners, weights, "entry_id").write.json(folder)
+
+
+def write_shelf_records(shelves: DataFrame, shelf_weights: DataFrame, folder: str) -> None:
+    """As ``write_records``, with one line per shelf."""
+    _with_maps(shelves.select("shelf_url"), shelf_weights, "shelf_url").write.json(folder)
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Reload what ``write_records`` saved. A damaged line fails the job rather than vanishing."""
-    return spark.read.json(folder, schema=RECORDS, mode="FAILFAST")
+def read_records(spark: SparkSession, folder: str, schema: str = RECORDS) -> DataFrame:
+    """Reload records, or ``SHELF_RECORDS``. A damaged line fails the job rather than vanishing."""
+    saved = [path for path in _editions(spark, folder) if files.exists(spark, f"{path}/_SUCCESS")]
+    return spark.read.json(max(saved, default=folder), schema=schema, mode="FAILFAST")
 
 
 def write_vocabulary(vocabulary: Vocabulary, folder: str) -> None:
@@ -113,15 +171,39 @@ def read_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
 
 
 def write_posting_blocks(blocks: DataFrame, folder: str) -> DataFrame:
-    """Save blocks sorted by term in each file, so that Parquet statistics can skip to a term."""
-    return save(blocks.sortWithinPartitions("term", "block"), folder)
+    """Save blocks in the order of their terms' slots, in small row groups and a folder per range."""
+    order = ["bucket", "slot", "term", "block"]
+    bucket = (_term_slot() / _SLOTS_PER_FOLDER).cast("int")
+    slotted = blocks.withColumns({"bucket": bucket, "slot": _term_slot()})
+    ordered = slotted.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.write.options(**_POSTING_FILES).partitionBy("bucket").parquet(folder)
+    return _read_blocks(blocks.sparkSession, folder).drop("bucket", "slot")
 
 
 def read_postings(spark: SparkSession, folder: str, terms: DataFrame) -> DataFrame:
-    """The saved postings of the given terms. A short list of terms is pushed into the scan."""
-    blocks = spark.read.schema(POSTING_BLOCKS).parquet(folder)
-    wanted = terms.select("term").distinct()
-    listed = [row.term for row in wanted.take(_MAX_PUSHED_TERMS + 1)]
-    if len(listed) > _MAX_PUSHED_TERMS:
-        return unpack_blocks(blocks.join(wanted, "term", "left_semi"))
-    return unpack_blocks(blocks.where(F.col("term").isin(listed)))
+    """The saved postings of any number of terms, from the folders and row groups of their slots."""
+    slots = [slot for (slot,) in terms.select(_term_slot()).distinct().collect()]
+    buckets = sorted({slot // _SLOTS_PER_FOLDER for slot in slots})
+    blocks = _read_blocks(spark, folder)
+    nearby = blocks.where(F.col("bucket").isin(buckets) & F.col("slot").isin(slots))
+    return unpack_blocks(nearby.join(terms.select("term"), "term", "left_semi"))
+
+
+def _term_slot() -> Column:
+    return F.pmod(F.xxhash64("term"), F.lit(_TERM_SLOTS)).cast("int")
+
+
+def _read_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(f"{POSTING_BLOCKS}, slot int, bucket int").parquet(folder)
+
+
+def _editions(spark: SparkSession, folder: str) -> list[str]:
+    names = files.child_names(spark, folder)
+    return [f"{folder}/{name}" for name in names if name.startswith(_EDITION)]
+
+
+def _with_maps(owners: DataFrame, weights: DataFrame, key: str) -> DataFrame:
+    ranked = in_order(F.struct("term", "weight"), ["rank"])
+    maps = weights.groupBy(key).agg(F.map_from_entries(ranked).alias("weights"))
+    records = owners.join(maps, key, "left")
+    return records.withColumn("weights", F.coalesce("weights", F.create_map()))

@@ -82,6 +82,19 @@ def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_nodes(table):
+    """The operators of that plan, with their metrics."""
+    table.collect()
+    nodes = [table._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return nodes
+
+
 def _describe(schema):
     def kind(arrow_type):
         if pa.types.is_list(arrow_type):

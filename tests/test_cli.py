@@ -1,6 +1,7 @@
 import pytest
 
 from evenshelf import cli
+from evenshelf.models.shelf_cost import ShelfCost
 from evenshelf.queries.inputs import MIRROR_ROOT, SITE
 from evenshelf.sources.index_store import SavedIndex
 from tests.odd_library import TABLES, manifest_line
@@ -22,8 +23,22 @@ def test_from_pages_to_a_search(spark, odd_dir, tmp_path, capsys):
     ).isEmpty()
 
     run("index", manifest=manifest, files=files, rules=rules, mode="pack_full", output=index)
-    run("search", index=index, rules=rules, query="w5")
+    run("search", index=index, query="w5")
     assert "In bold" in capsys.readouterr().out
+    run("audit-index", index=index)
+    assert "ok|" in capsys.readouterr().out
+    run("refresh", index=index, changes=f"{odd_dir}/text_changes.parquet")
+    assert list(SavedIndex(spark, str(index)).tables.versions()) == [0, 1]
+
+
+def test_from_a_probed_mirror_to_exported_records(spark, odd_dir, tmp_path):
+    mirror = {"files": f"{odd_dir}/book_files.parquet", "mirror_root": MIRROR_ROOT}
+    run("catalog", pages=f"{odd_dir}/wiki_pages.parquet", site=SITE, output=tmp_path, **mirror)
+    ShelfCost(1.0, 2.0, 0.0).save(spark, f"{tmp_path}/cost")
+    paths = {"manifest": tmp_path / "manifest", "shelf_cost": tmp_path / "cost"}
+    run("export", mode="pack_full", output=tmp_path / "out", **paths, **mirror)
+    n_shelves = spark.read.text(f"{tmp_path}/manifest").count()
+    assert spark.read.json(f"{tmp_path}/out/shelves").count() == n_shelves > 0
 
 
 def test_from_id_lists_to_a_manifest_table(spark, odd_dir, tmp_path):
@@ -61,6 +76,8 @@ def test_trials_of_chosen_models(spark, odd_dir, tmp_path):
     readings = f"{odd_dir}/meter_readings.parquet"
     run("trials", readings=readings, split="2024-03-09", models="mean", output=tmp_path)
     assert set(tuples(spark.read.parquet(f"{tmp_path}/trials"), "model")) == {("mean",)}
+    run("predict", readings=readings, trials=tmp_path, output=tmp_path / "predicted")
+    assert not spark.read.parquet(f"{tmp_path}/predicted").dropna().isEmpty()
 
 
 def test_reports_are_run_by_name(spark, odd_dir, tmp_path):

@@ -1,16 +1,22 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from evenshelf.plans import indexing as job
 from evenshelf.plans import searching
 from evenshelf.plans.indexing import Indexer, numbered_entries
 from evenshelf.plans.resuming import ResumableIndex
-from evenshelf.queries import indexing, indexing_sql
+from evenshelf.queries import indexing, indexing_sql, layout_sql
 from evenshelf.scratch import materialize
 from evenshelf.sources import files
+from evenshelf.sources.index_store import NoIndexError
 from evenshelf.sources.line_files import read_manifest
 from evenshelf.sources.mirrors import TableMirror
+from evenshelf.sources.rules import TextRules
+from tests import plain
 from tests.odd_library import file_url, manifest_line
-from tests.support import assert_same_table, frame, run_sql, tuples
+from tests.support import assert_same_table, frame, plan_nodes, run_sql, tuples
 
 BOOKS = {1: "cat sat cat", 2: "dog sat", 3: "bird", 4: "fish cat"}
 SHELVES = {"pets": [1, 2, 3, 99], "water": [4], "sky": [3, 3], "bare": []}
@@ -26,9 +32,9 @@ class WatchedMirror:
         self._table = TableMirror(frame(spark, held, "url string, raw_bytes binary"))
         self.loaded = []
 
-    def load(self, rows):
+    def load(self, rows, *steps):
         self.loaded += {row.shelf_url for row in rows.collect()}
-        return self._table.load(rows)
+        return self._table.load(rows, *steps)
 
 
 @pytest.fixture
@@ -54,9 +60,7 @@ def test_a_full_run_loads_once_and_can_be_searched(spark, indexer, manifest_fold
     index = indexer.run(manifest_folder, output, "pack_full")
     assert sorted(indexer.mirror.loaded) == ["pets", "sky", "water"]
     assert tuples(index.failed_loads(), "file_url", "outcome") == [(file_url(99), "missing")]
-    assert tuples(spark.read.parquet(f"{output}/quarantine"), "line_text") == [
-        ("a made-up log line",)
-    ]
+    assert tuples(index.tables.read("quarantine"), "line_text") == [("a made-up log line",)]
 
     assert searching.score_books(spark, output, "Dog").count() == 7
     best = searching.best_books_by_shelf(spark, output, "the DOG")
@@ -68,9 +72,10 @@ def test_a_full_run_loads_once_and_can_be_searched(spark, indexer, manifest_fold
 
 
 def test_the_shelf_index_is_saved_only_in_a_full_mode(indexer, manifest_folder, tmp_path):
-    indexer.run(manifest_folder, f"{tmp_path}/index", "skew")
-    assert (tmp_path / "index" / "weights").exists()
-    assert not (tmp_path / "index" / "shelf_weights").exists()
+    indexer.export(manifest_folder, str(tmp_path), "skew")
+    assert (tmp_path / "books").exists() and not (tmp_path / "shelves").exists()
+    with pytest.raises(NoIndexError, match="shelf_weights"):
+        searching.best_shelves(indexer.spark, f"{tmp_path}/index", "fish")
     with pytest.raises(FileExistsError):
         indexer.run(manifest_folder, f"{tmp_path}/index", "skew")
 
@@ -83,11 +88,53 @@ def test_an_unknown_mode_is_refused_before_writing(indexer, manifest_folder, tmp
 
 
 @pytest.mark.parametrize("name, n_partitions", [("skew", 1), ("partition", 228), ("pack", 16)])
-def test_layouts_keep_shelves_whole(spark, indexer, manifest_folder, name, n_partitions):
+def test_shelves_are_whole_after_loading(spark, either_plan, manifest_folder, name, n_partitions):
+    indexer = Indexer(spark, WatchedMirror(spark))
     manifest = materialize(read_manifest(spark, manifest_folder).accepted)
-    entries = indexer.lay_out(numbered_entries(manifest), manifest, name)
-    assert entries.rdd.getNumPartitions() == n_partitions
-    assert entries.select("shelf_url", F.spark_partition_id()).distinct().count() == 3
+    bags = indexer.load_bags(indexer.lay_out(numbered_entries(manifest), manifest, name))
+    assert bags.rdd.getNumPartitions() == n_partitions
+    assert bags.select("shelf_url", F.spark_partition_id()).distinct().count() == 3
+    assert bags.where(F.col("partition_id") != F.spark_partition_id()).isEmpty()
+
+
+def test_no_exchange_carries_the_bytes_of_a_file(
+    indexer, either_plan, manifest_folder, tmp_path, monkeypatch
+):
+    stored, store = [], job.materialize_measuring
+    monkeypatch.setattr(
+        job, "materialize_measuring", lambda rows, *more: stored.append(rows) or store(rows, *more)
+    )
+    indexer.run(manifest_folder, f"{tmp_path}/index", "pack")
+    outputs = [
+        (node.nodeName(), "raw_bytes" in node.output().toString()) for node in plan_nodes(stored[-1])
+    ]
+    assert ("Exchange", False) in outputs and any(has_bytes for _, has_bytes in outputs)
+    assert not any(has_bytes for name, has_bytes in outputs if "Exchange" in name)
+
+
+def test_the_callers_weight_decides_who_shares_a_partition(indexer, manifest_folder, tmp_path):
+    weight = F.when(F.col("shelf_url") == "water", 10).otherwise(F.col("n_books"))
+    own = replace(indexer, n_partitions=2, shelf_weight=weight)
+    documents = own.run(manifest_folder, f"{tmp_path}/index", "pack").documents()
+    assert dict(tuples(documents, "shelf_url", "partition_id")) == {"water": 0, "pets": 1, "sky": 1}
+
+
+def test_a_run_packed_by_learned_cost_is_even_and_gives_the_same_index(spark, either_dir):
+    shelves = indexing.index_by_learned_cost(spark, either_dir).toArrow()
+    for sql in (indexing_sql.SHELF_TOTALS, layout_sql.LEARNED_SHELF_WEIGHTS):
+        expected = run_sql(sql, either_dir)
+        assert_same_table(shelves.select(expected.column_names), expected)
+    _, loads = plain.pack(sorted(shelves["weight"].to_pylist(), reverse=True), max_bins=16)
+    peaks = shelves.to_pandas().groupby("partition_id")["weight"].sum()
+    assert set(peaks.index) <= set(range(16)) and peaks.max() <= 1.01 * max(loads)
+
+
+def test_books_that_strip_to_nothing_cause_a_warning(indexer, manifest_folder, tmp_path, caplog):
+    unmarked = replace(indexer, rules=TextRules(start_markers=("never there",)))
+    index = unmarked.run(manifest_folder, f"{tmp_path}/index", "skew")
+    assert "6 loaded books strip to nothing" in caplog.text
+    outcomes = job.audit_books(index.documents()).groupBy("outcome").sum("copies")
+    assert tuples(outcomes) == [("missing", 1), ("no_start", 6)]
 
 
 def test_resuming_after_a_stop_and_a_crash(indexer, manifest_folder, tmp_path, monkeypatch):
@@ -95,6 +142,8 @@ def test_resuming_after_a_stop_and_a_crash(indexer, manifest_folder, tmp_path, m
     assert index.build(manifest_folder, n_batches=2, stop_after=1) == 1
     first_shelves, first_weights = tuples(index.shelves()), tuples(index.saved.weights())
     assert first_shelves == [("sky", 1), ("water", 1)]
+    with pytest.raises(NoIndexError, match="still lacks 1"):
+        searching.score_books(indexer.spark, f"{tmp_path}/index", "dog")
 
     def crash(*_):
         raise OSError("stopped after writing the batch, before committing it")
@@ -115,7 +164,9 @@ def test_resuming_after_a_stop_and_a_crash(indexer, manifest_folder, tmp_path, m
     assert index.build(manifest_folder) == 0
     assert sorted((tmp_path / "index").rglob("*")) == written
     in_one_go = indexer.run(manifest_folder, f"{tmp_path}/whole", "skew")
-    assert tuples(index.saved.weights()) == tuples(in_one_go.weights())
+    assert tuples(index.saved.weights().drop("version")) == tuples(
+        in_one_go.weights().drop("version")
+    )
     scores = searching.score_books(indexer.spark, f"{tmp_path}/index", "dog")
     assert tuples(scores.where("score > 0"), "title") == [("Book 2",)]
 

@@ -5,13 +5,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from evenshelf import limits
 from evenshelf.operators import layout, rebalance
 from evenshelf.plans.placing import ShelfAssignment
 from evenshelf.queries import layout as reports
 from evenshelf.queries import layout_sql
 from evenshelf.queries.packing import MANY_PARTITIONS, balance_many_groups
 from tests import plain
-from tests.support import frame, plan_of, run_sql, settings, tuples
+from tests.support import assert_same_table, frame, plan_of, run_sql, settings, tuples
 
 GROUP_SIZES = {"a": 9, "b": 7, "c": 6, "d": 5, "e": 5, "f": 4, "g": 3, "h": 2, None: 1}
 
@@ -31,14 +32,31 @@ def test_balancing_puts_each_group_in_its_bins_partition(rows, either_plan):
     assert tuples(loads) == [(0, 14, 1.0), (1, 14, 1.0), (2, 14, 1.0)]
 
 
-def test_inexact_balancing_still_keeps_groups_whole_and_loads_even(rows, either_plan):
-    weights = layout.group_weights(rows, "shelf", [F.count("*") / 7])
-    balanced = layout.balance_partitions(rows, "shelf", weights, 3, exact=False)
-    groups = balanced.groupBy("shelf", F.spark_partition_id().alias("bin")).agg(
-        F.count("*").alias("weight")
-    )
-    assert dict(tuples(groups, "shelf", "weight")) == GROUP_SIZES
-    assert_even(groups.toPandas(), 3)
+@pytest.mark.parametrize("n_keys, tail", [(9, 1.1), (5000, 1.1), (5000, 5)])
+def test_lots_balance_like_packing_one_by_one_under_any_limits(spark, n_keys, tail):
+    rng = random.Random(n_keys)
+    keys = [(key, rng.paretovariate(tail) - 1) for key in range(n_keys)]
+    weights = frame(spark, keys, "key long, weight double")
+    placed = tuples(layout.balance_in_lots(weights, "key", 4))
+    assert [row[:2] for row in placed] == keys
+    _, loads = plain.pack(sorted(dict(keys).values(), reverse=True), max_bins=4)
+    peak = max(sum(row[1] for row in placed if row[2] == number) for number in range(4))
+    assert peak <= 1.01 * max(loads)
+    with settings(spark, {limits.GROUP_ROWS: "4", limits.BROADCAST_BYTES: "0"}):
+        assert tuples(layout.balance_in_lots(weights.repartition(3), "key", 4)) == placed
+
+
+@pytest.mark.parametrize("weight", [None, -1.0, float("nan")])
+def test_lots_refuse_an_unusable_weight(spark, weight):
+    with pytest.raises(ValueError, match="must not be"):
+        layout.balance_in_lots(frame(spark, [(1, weight)], "key long, weight double"), "key", 4)
+
+
+def test_workers_are_even_in_learned_cost(spark, either_dir):
+    placed = reports.pack_by_learned_cost(spark, either_dir).toArrow()
+    assert_same_table(placed.drop_columns("slot"), run_sql(layout_sql.EXPECTED_MILLIS, either_dir))
+    _, loads = plain.pack(sorted(placed["expected_millis"].to_pylist(), reverse=True), max_bins=16)
+    assert placed.to_pandas().groupby("slot")["expected_millis"].sum().max() <= 1.01 * max(loads)
 
 
 def test_a_group_without_a_weight_is_not_placed_by_default(spark, rows):
@@ -116,14 +134,14 @@ def test_spreading_keeps_shelves_whole(spark, either_dir):
     assert homes["partition_id"].value_counts().max() <= 2 * len(homes) / 228 + 8
 
 
-@pytest.mark.parametrize("heaviest", [6, 1000])
-def test_moves_match_moving_one_group_at_a_time(spark, either_plan, heaviest):
+@pytest.mark.parametrize("heaviest, candidates", [(6, 9), (1000, 9), (1000, 100)])
+def test_moves_match_moving_one_group_at_a_time(spark, heaviest, candidates):
     rng = random.Random(heaviest)
     weights = {f"k{number}": rng.randrange(heaviest) for number in range(80)}
     homes = {key: rng.choice([0, 0, 0, 1, 3]) for key in weights}
     placed = [(key, weights[key], homes[key]) for key in weights]
     moves = rebalance.balancing_moves(
-        frame(spark, placed, "key string, weight long, bin int"), "key", 7
+        frame(spark, placed, "key string, weight long, bin int"), "key", 7, candidates
     )
     final = plain.even_out(weights, homes, 7)
     assert tuples(moves, "key", "new_bin") == sorted(final.items() - homes.items())

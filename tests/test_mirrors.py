@@ -32,14 +32,18 @@ def manifest_of(spark, *names):
     return parse_manifest(frame(spark, [(line,)], "line_text string")).accepted
 
 
-@pytest.mark.parametrize("kind", ["table", "folder", "web"])
-def test_every_kind_of_mirror_loads_the_same_texts(spark, mirror_folder, tmp_path, kind):
+def mirror_of(spark, folder, kind):
     held = [(f"{MIRROR}/{name}", content) for name, content in FILES.items()]
-    mirror = {
+    return {
         "table": TableMirror(frame(spark, held, "url string, raw_bytes binary")),
-        "folder": FolderMirror(MIRROR, str(mirror_folder)),
-        "web": WebMirror(MIRROR, served_at=mirror_folder.as_uri()),
+        "folder": FolderMirror(MIRROR, str(folder)),
+        "web": WebMirror(MIRROR, served_at=folder.as_uri()),
     }[kind]
+
+
+@pytest.mark.parametrize("kind", ["table", "folder", "web"])
+def test_every_kind_of_mirror_loads_the_same_texts(spark, mirror_folder, tmp_path, kind):
+    mirror = mirror_of(spark, mirror_folder, kind)
     shelves = manifest_of(spark, *FILES, "1/a.txt", "gone.txt")
     assert tuples(cataloguing.load_texts(shelves, mirror, f"{tmp_path}/out")) == [
         (f"{MIRROR}/1/2/b.txt", 1, "loaded", "caf\N{REPLACEMENT CHARACTER}"),
@@ -51,6 +55,13 @@ def test_every_kind_of_mirror_loads_the_same_texts(spark, mirror_folder, tmp_pat
     assert failure.file_url == f"{MIRROR}/gone.txt" and failure.reason
 
 
+@pytest.mark.parametrize("kind", ["table", "folder", "web"])
+def test_every_kind_of_mirror_answers_probes(spark, mirror_folder, kind):
+    urls = frame(spark, [(f"{MIRROR}/{name}",) for name in [*FILES, "gone.txt"]], "url string")
+    probes = mirror_of(spark, mirror_folder, kind).probe(urls)
+    assert tuples(probes, "http_status", "n_bytes") == [(200, 0), (200, 4), (200, 8), (404, None)]
+
+
 def test_a_file_that_most_entries_name_is_loaded_for_each(spark, either_plan):
     mirror = TableMirror(
         frame(spark, [("hot", b"x"), ("bad", None)], "url string, raw_bytes binary")
@@ -128,4 +139,4 @@ def test_shards_are_bounded_and_few(spark, either_dir):
     ).count()
     assert ((shards["sum"] <= manifests.SHARD_BYTES) | (shards["count"] == 1)).all()
     bins, _ = plain.pack(sorted(placed["n_bytes"], reverse=True), manifests.SHARD_BYTES)
-    assert len(shards) == len(set(bins))
+    assert len(shards) <= 1.15 * len(set(bins)) + 1

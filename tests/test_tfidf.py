@@ -9,7 +9,7 @@ from evenshelf.operators import postings, search, tfidf
 from evenshelf.scratch import materialize
 from evenshelf.sources import index_store
 from tests import plain
-from tests.support import frame, plan_of, tuples
+from tests.support import frame, plan_nodes, plan_of, tuples
 
 WORKED_BOOKS = [
     ("g1", 1, "The cat sat; the CAT ran."),
@@ -161,7 +161,20 @@ def test_posting_blocks_of_a_hot_term(spark, tmp_path, either_plan):
     ]
     reread = index_store.read_postings(spark, folder, index.where("term = 'hot'"))
     assert tuples(reread) == rows[:-1]
-    assert "EqualTo(term,hot)" in plan_of(reread)
+
+
+def test_a_search_scans_few_blocks_however_many_terms_it_has(spark, tmp_path):
+    index = spark.range(60_000).selectExpr("concat('t', id) AS term", "id AS entry_id", "1D AS weight")
+    index_store.write_posting_blocks(postings.posting_blocks(index), f"{tmp_path}/blocks")
+
+    def share_scanned(n_terms):
+        terms = index.where(f"entry_id < {n_terms}")
+        found = index_store.read_postings(spark, f"{tmp_path}/blocks", terms)
+        [scan] = [node for node in plan_nodes(found) if node.nodeName().startswith("Scan parquet")]
+        assert found.count() == n_terms
+        return scan.metrics().apply("numOutputRows").value() / 60_000
+
+    assert share_scanned(1) < 0.01 and share_scanned(100) < 0.3 and share_scanned(1001) < 1
 
 
 @pytest.mark.parametrize("copies", [1, 100])

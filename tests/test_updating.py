@@ -1,7 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from evenshelf.plans.updating import RefreshableIndex, TextStore
+from evenshelf.functions.text import STOP_WORDS
+from evenshelf.plans import searching
+from evenshelf.plans.indexing import index_texts
+from evenshelf.plans.updating import TextStore, refresh_index
+from evenshelf.sources.index_store import NoIndexError, SavedIndex
 from evenshelf.sources.versioned import Table, VersionedTables
 from tests import plain
 from tests.support import at, frame, tuples
@@ -49,6 +53,19 @@ def test_reads_combine_the_versions_since_the_last_snapshot(spark, tmp_path):
         stored.commit(3, log=row)
 
 
+def test_each_zone_is_read_and_folded_by_itself(spark, tmp_path):
+    def summed(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    tables = {"sums": Table("key long, n long", summed, zone=lambda: F.col("key"))}
+    stored = VersionedTables(spark, str(tmp_path), tables, snapshot_every=2)
+    for version, keys in enumerate([[1, 2], [1], [1, 3], [], [1]]):
+        stored.commit(version, sums=frame(spark, [(key, 1) for key in keys], "key long, n long"))
+    assert tuples(stored.read_unfolded("sums")) == [(1, 1, 4), (1, 3, 2), (2, 1, 0), (3, 1, 2)]
+    assert tuples(stored.read("sums")) == [(1, 4), (2, 1), (3, 1)]
+    assert tuples(stored.read_unfolded("sums", [2, 9])) == [(2, 1, 0)]
+
+
 def test_feeds_merge_once_in_any_pieces(spark, texts, tmp_path):
     store = TextStore(spark, str(tmp_path))
     store.create(texts)
@@ -67,14 +84,13 @@ def test_feeds_merge_once_in_any_pieces(spark, texts, tmp_path):
 
 
 def test_refreshing_redoes_touched_shelves_only(spark, texts, tmp_path):
-    index = RefreshableIndex(spark, str(tmp_path))
-    index.create(texts)
-    assert index.refresh(frame(spark, FIRST_FEED, "text_changes"))
+    index = index_texts(texts, STOP_WORDS, str(tmp_path))
+    assert refresh_index(index, frame(spark, FIRST_FEED, "text_changes"))
     assert tuples(index.weights().select("shelf_url", "version").distinct()) == [
         ("a", 1), ("quiet", 0)
     ]
-    assert index.refresh(frame(spark, LATE_FEED, "text_changes"))
-    assert not index.refresh(frame(spark, FIRST_FEED + LATE_FEED, "text_changes"))
+    assert refresh_index(index, frame(spark, LATE_FEED, "text_changes"))
+    assert not refresh_index(index, frame(spark, FIRST_FEED + LATE_FEED, "text_changes"))
 
     assert tuples(index.documents(), "entry_id") == [(key,) for key in FINAL_ENTRIES]
     assert tuples(index.weights(), "entry_id", "term", "weight", "version") == sorted(
@@ -82,3 +98,38 @@ def test_refreshing_redoes_touched_shelves_only(spark, texts, tmp_path):
         for key, (shelf, body) in FINAL_ENTRIES.items()
         for term, weight in plain.tf_idf({key: body})[key].items()
     )
+
+
+def test_a_refreshed_index_answers_like_a_fresh_one(spark, texts, tmp_path):
+    index = index_texts(texts, ["cat"], f"{tmp_path}/refreshed")
+    late_put = put(7, 8, 1, "a", "the cat")
+    refresh_index(index, frame(spark, [*FIRST_FEED, *LATE_FEED, late_put], "text_changes"))
+    entries = FINAL_ENTRIES | {8: ("a", "the cat")}
+    rows = [(key, shelf, 0, 0, None, body, at(0)) for key, (shelf, body) in entries.items()]
+    index_texts(frame(spark, rows, "shelf_texts"), ["cat"], f"{tmp_path}/fresh")
+
+    for search in (searching.score_books, searching.best_books_by_shelf):
+        refreshed, fresh = (
+            tuples(search(spark, f"{tmp_path}/{name}", "eel bird").drop("title"))
+            for name in ("refreshed", "fresh")
+        )
+        assert refreshed == fresh and len(fresh) >= 4
+    assert tuples(index.weights().where("entry_id = 8"), "term") == [("the",)]
+    assert tuples(index.shelves(), "shelf_url") == [("a",), ("b",), ("c",), ("quiet",)]
+
+
+def test_a_search_uses_the_stop_words_that_were_saved(spark, tmp_path):
+    rows = [(key, "s", 0, 0, None, body, at(0)) for key, body in enumerate(["it", "x", "y"])]
+    index_texts(frame(spark, rows, "shelf_texts"), ["other"], str(tmp_path))
+    scores = searching.score_books(spark, str(tmp_path), "it")
+    assert tuples(scores.where("score > 0"), "entry_id") == [(0,)]
+
+
+def test_a_folder_without_an_index_is_refused(spark, texts, tmp_path):
+    TextStore(spark, f"{tmp_path}/texts").create(texts)
+    SavedIndex(spark, f"{tmp_path}/hollow").create(STOP_WORDS)
+    for name in ("absent", "texts", "hollow"):
+        with pytest.raises(NoIndexError):
+            searching.score_books(spark, f"{tmp_path}/{name}", "cat")
+    with pytest.raises(NoIndexError):
+        refresh_index(SavedIndex(spark, f"{tmp_path}/texts"), frame(spark, [], "text_changes"))
