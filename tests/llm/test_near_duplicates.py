@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from evenshelf.llm import forest, queries, queries_sql
+from evenshelf.llm.confirm import Confirmer
 from evenshelf.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import MIXED_TEXTS, documents, edit, prose
 from tests.support import assert_same_table, frame, settings, tuples
@@ -48,12 +49,28 @@ def test_odd_texts_chains_and_the_exact_threshold_equal_all_pairs(spark):
     assert [row[2] for row in groups[:29]] == [0, 0, 2, 3] + [4] * 25
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_a_crowd_split_over_blocks_loses_no_link(spark, percent):
-    groups = group_near_duplicates(documents(spark, crowd()), percent / 100, block_docs=16)
+@pytest.mark.parametrize("percent, block_docs", [(80, 16), (85, 16), (85, 2)])
+def test_a_crowd_split_over_blocks_loses_no_link(spark, percent, block_docs):
+    groups = group_near_duplicates(documents(spark, crowd()), percent / 100, block_docs=block_docs)
     assert tuples(groups) == plain_groups(crowd(), percent)
 
 
+def test_two_large_versions_of_a_text_are_not_compared_with_each_other(spark, monkeypatch):
+    first = prose("version", 400)
+    versions = [first, edit(first, "second", 11)]
+    texts = [edit(versions[seed % 2], seed, 1) for seed in range(600)]
+    n_placed, link_within = [], Confirmer._link_within
+
+    def watched(confirmer, placed, *block):
+        n_placed.append(placed.count())
+        return link_within(confirmer, placed, *block)
+
+    monkeypatch.setattr(Confirmer, "_link_within", watched)
+    groups = group_near_duplicates(documents(spark, texts), block_docs=16)
+    assert tuples(groups, "doc_id", "component_id") == [(key, key % 2) for key in range(600)]
+    assert len(n_placed) > 1 and sum(n_placed) < 6 * len(texts)
+
+
 def test_pairs_are_found_across_ranges_and_without_broadcasts(spark, either_plan):
     texts = [prose(0, 200), prose(1, 200), edit(prose(0, 200), 0, 1), None]
     one_row_each = {
