@@ -1,10 +1,11 @@
 """Search by example: each book's most similar other books, without comparing all pairs.
 
 A hash of a whole vector picks one of its terms, each with the chance of its squared weight, and two
-vectors pick the same term about as often as they are alike (Moulton and Jiang, "Maximally consistent
-sampling and the Jaccard index of probability distributions", 2018). Sorting by a few such hashes puts
-similar documents side by side. Each of several orders is cut into blocks, so a popular term's bucket
-is split by the next hashes and never truncated, and within a block all cosines are exact.
+vectors pick the same term about as often as they are alike (Moulton and Jiang, "Maximally
+consistent sampling and the Jaccard index of probability distributions", 2018). Sorting by a few
+such hashes puts similar documents side by side. Each of several orders is cut into blocks, so a
+popular term's bucket is split by the next hashes and never truncated, and within a block all
+cosines are exact.
 
 The many entries of one book could fill blocks by themselves. So every entry also tries the best
 neighbours that any entry of its book found. All of this is linear in the corpus.
@@ -95,7 +96,8 @@ def _tried_for_whole_book(vectors: DataFrame, found: DataFrame, k: int) -> DataF
     pairs = vectors.join(lookup_table(of_book), "book_id").select("entry_id", "neighbour_id")
     untried = materialize(pairs.join(found, ["entry_id", "neighbour_id"], "left_anti"))
     maps = vectors.select("entry_id", F.map_from_arrays("terms", "weights").alias("own"))
-    halves = salted_join(untried, maps.toDF("neighbour_id", "other"), "neighbour_id", _PAIRS_PER_TASK)
+    others = maps.toDF("neighbour_id", "other")
+    halves = salted_join(untried, others, "neighbour_id", _PAIRS_PER_TASK)
     products = F.map_values(F.map_zip_with("own", "other", lambda _, x, y: x * y))
     dot = F.aggregate(products, F.lit(0.0), lambda so_far, xy: F.coalesce(so_far + xy, so_far))
     return halves.join(maps, "entry_id").select("entry_id", "neighbour_id", dot.alias("cosine"))

@@ -6,8 +6,8 @@ shelf with the most votes.
 
 So that a book need not meet every shelf, the shelves are the leaves of a tree, in which a node has
 each term's highest vote below it. No shelf can then beat the tally of its ancestors. One greedy
-descent finds a good shelf, and a second one enters only the nodes that could match it. The winner is
-exactly that of counting all votes.
+descent finds a good shelf, and a second one enters only the nodes that could match it. The winner
+is exactly that of counting all votes.
 """
 
 from collections.abc import Callable, Collection
@@ -44,7 +44,7 @@ class Shelver:
     def fit(
         cls, books: DataFrame, stop_words: Collection[str] = STOP_WORDS, fan_out: int = FAN_OUT
     ) -> "Shelver":
-        """Learn from books with a ``shelf_url`` and a ``body``. ``fan_out`` changes no suggestion."""
+        """Learn from books with a ``shelf_url`` and a ``body``. ``fan_out`` changes no result."""
         sizes = books.groupBy("shelf_url").agg(F.count("*").alias("n_books"))
         numbered = with_offset(materialize(sizes), [], ["shelf_url"], "node")
         shelves, n_shelves = materialize_measuring(numbered, F.count("*"))
@@ -80,8 +80,8 @@ class Shelver:
     def suggest(self, books: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
         """Replace the ``body`` of books, keyed by entry_id, with a ``suggested_shelf``.
 
-        Ties go to the first shelf by URL. A book whose terms cast no vote goes on the largest shelf,
-        and one without terms gets null.
+        Ties go to the first shelf by URL. A book whose terms cast no vote goes on the largest
+        shelf, and one without terms gets null.
         """
         bags = materialize(count_terms(books, "body", stop_words))
         top_level = self.votes.agg(F.max("level")).first()[0] or 0
@@ -106,12 +106,13 @@ class Shelver:
 def _descend(
     bags: DataFrame, levels: list[DataFrame], choose: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Each book's ``tally`` for the leaves that it reaches by the chosen ``node``s of each level."""
+    """Each book's ``tally`` for every leaf ``node`` that its chosen nodes lead to."""
     bags = bags.select("entry_id", "n_terms", "terms", "counts")
     visits = bags.withColumn("parent", F.lit(0).cast("long"))
     for votes in levels:
         cast = term_frequency(visits).join(votes, ["parent", "term"])
-        tallies = cast.groupBy("entry_id", "node").agg(F.sum(F.col("vote") * F.col("n")).alias("tally"))
+        tally = F.sum(F.col("vote") * F.col("n")).alias("tally")
+        tallies = cast.groupBy("entry_id", "node").agg(tally)
         chosen = materialize(choose(tallies).select(*tallies.columns))
         visits = bags.join(chosen.select("entry_id", F.col("node").alias("parent")), "entry_id")
     return chosen

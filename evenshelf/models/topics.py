@@ -1,7 +1,7 @@
 """The corpus's topics, by latent Dirichlet allocation, and each shelf as a mix of them.
 
-Every pass of variational inference (Blei, Ng and Jordan, 2003) covers every book and every term. The
-topics are a table by term that is joined to the books, so the vocabulary may have any size.
+Every pass of variational inference (Blei, Ng and Jordan, 2003) covers every book and every term.
+The topics are a table by term that is joined to the books, so the vocabulary may have any size.
 """
 
 from collections.abc import Collection

@@ -60,7 +60,8 @@ def combine_texts(
 
 def whole_texts(parts: DataFrame, group: str) -> DataFrame:
     """The parts of ``combine_texts`` as one ``text`` per group. Filter to those needed first."""
-    return parts.groupBy(group).agg(F.concat_ws("", in_order("text", ["byte_offset"])).alias("text"))
+    text = F.concat_ws("", in_order("text", ["byte_offset"]))
+    return parts.groupBy(group).agg(text.alias("text"))
 
 
 def describe_combined(parts: DataFrame, group: str) -> DataFrame:

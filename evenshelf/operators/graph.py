@@ -36,8 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` linked to another with a ``component``, which is one of its nodes.
 
     Each pass merges every node into whichever of itself and its neighbours hashes lowest, until no
-    edge is left. That shrinks any graph by a constant factor, long chains included (Boegeholz, Brand
-    and Todor, "In-database connected component analysis", 2020).
+    edge is left. That shrinks any graph by a constant factor, long chains included (Boegeholz,
+    Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges, n_edges = _store_undirected(edges)
     merges = []

@@ -125,6 +125,6 @@ def to_maps(
 
 
 def whole_maps(parts: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The parts of ``to_maps`` as one map of ``entries`` per scope. Filter to those needed first."""
+    """The parts of ``to_maps`` as one map per scope. Filter to those needed first."""
     pairs = F.sort_array(F.flatten(F.collect_list(F.map_entries("entries"))))
     return parts.groupBy(*scope).agg(F.map_from_entries(pairs).alias("entries"))

@@ -47,18 +47,20 @@ def balancing_moves(
     has_moved, is_settled = F.col("bin") != F.col("new_bin"), False
     while not is_settled:
         may_move = F.col("weight").between(1, max(loads) - min(loads) - 1)
-        largest = top_k(groups.where(may_move), ["new_bin"], [F.desc("weight"), key], candidates_per_bin)
+        order = [F.desc("weight"), key]
+        largest = top_k(groups.where(may_move), ["new_bin"], order, candidates_per_bin)
         homes, is_settled = _step(largest.drop("bin").collect(), loads, candidates_per_bin)
 
         schema = groups.select(key, F.col("new_bin").alias("_home")).schema
         moves = F.broadcast(groups.sparkSession.createDataFrame(list(homes.items()), schema))
         moved = join_null_safe(groups.where(may_move | has_moved), moves, [key], "left")
-        groups = materialize(moved.withColumn("new_bin", F.coalesce("_home", "new_bin")).drop("_home"))
+        moved = moved.withColumn("new_bin", F.coalesce("_home", "new_bin"))
+        groups = materialize(moved.drop("_home"))
     return groups.where(has_moved)
 
 
 def _step(candidates: Sequence[Row], loads: list[int], per_bin: int) -> tuple[dict, bool]:
-    """Make the moves that are certain and update ``loads``. Gives the new bins and if that is all."""
+    """Make the certain moves and update ``loads``. Gives the new bins, and if that is all."""
     in_line, last_known, homes = [[] for _ in loads], {}, {}
     for key, weight, number, rank in candidates:
         heapq.heappush(in_line[number], (-weight, key))

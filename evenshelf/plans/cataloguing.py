@@ -50,7 +50,8 @@ def build_catalog_by_probing(
     """A first catalogue, for which the mirror itself is asked about every candidate file.
 
     Writes the text files ``manifest``, and ``probes``, which later runs can use as their listing.
-    Returns every titled book by its ``pos`` on its shelf, with its file_url and n_bytes if it has one.
+    Returns every titled book by its ``pos`` on its shelf, with its file_url and n_bytes if it has
+    one.
     """
     members = catalog.shelf_members(current_pages(fetches), site)
     members = materialize(members.where(F.col("title").isNotNull()))

@@ -1,9 +1,9 @@
 """The main job: from a manifest and a mirror to a saved TF-IDF index.
 
 Each shelf is assigned a partition before anything is loaded. Files are stripped and counted where
-they are read, the counts end up in their shelves' partitions, and every output is derived from them.
-So no shuffle carries a file's bytes. The layout never changes the index, and the weighing that
-follows splits any shelf that is too large for one task.
+they are read, the counts end up in their shelves' partitions, and every output is derived from
+them. So no shuffle carries a file's bytes. The layout never changes the index, and the weighing
+that follows splits any shelf that is too large for one task.
 """
 
 import logging
@@ -95,7 +95,7 @@ class Indexer:
         return index
 
     def export(self, manifest_folder: str, output: str, mode: str) -> None:
-        """``run`` into ``index``, and deliver it as JSON lines in ``books`` and, if full, ``shelves``."""
+        """``run`` into ``index``, then write JSON lines to ``books`` and, if full, ``shelves``."""
         index = self.run(manifest_folder, f"{output}/index", mode)
         index_store.write_records(index.documents(), index.weights(), f"{output}/books")
         if mode.endswith(_FULL):
@@ -204,7 +204,7 @@ def index_texts(texts: DataFrame, stop_words: Collection[str], output: str) -> S
 
 
 def audit_books(documents: DataFrame) -> DataFrame:
-    """For each shelf, book and file of a saved index: its copies, n_terms and first fault, or ok."""
+    """For each shelf, book and file of an index: its copies, n_terms and first fault, or ok."""
     outcome = (
         F.when(F.col("outcome") != LOADED, F.col("outcome"))
         .when(~F.col("has_start"), "no_start")

@@ -28,7 +28,8 @@ class ResumableIndex:
     def build(self, manifest_folder: str, n_batches: int = 8, stop_after: int | None = None) -> int:
         """Index the unfinished batches, or only ``stop_after`` of them. Returns how many are left.
 
-        The manifest and ``n_batches`` matter on the first start only. The stop words must not change.
+        The manifest and ``n_batches`` matter on the first start only. The stop words must not
+        change.
         """
         if not self.tables.versions():
             self._plan(manifest_folder, n_batches)

@@ -1,7 +1,7 @@
 """Searching a saved index, fresh or refreshed, under the stop words that it was built with.
 
-These jobs read only the index folder, and refuse one that holds no complete index. ``queries`` is one
-text, or a table of query_id and query_text.
+These jobs read only the index folder, and refuse one that holds no complete index. ``queries`` is
+one text, or a table of query_id and query_text.
 """
 
 from pyspark.sql import DataFrame, SparkSession

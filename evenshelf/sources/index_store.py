@@ -171,7 +171,7 @@ def read_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
 
 
 def write_posting_blocks(blocks: DataFrame, folder: str) -> DataFrame:
-    """Save blocks in the order of their terms' slots, in small row groups and a folder per range."""
+    """Save blocks ordered by their terms' slots, in small row groups and a folder per range."""
     order = ["bucket", "slot", "term", "block"]
     bucket = (_term_slot() / _SLOTS_PER_FOLDER).cast("int")
     slotted = blocks.withColumns({"bucket": bucket, "slot": _term_slot()})

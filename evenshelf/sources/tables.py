@@ -48,7 +48,7 @@ def read_table_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> D
 
 
 def spread_if_small(table: DataFrame, path: str) -> DataFrame:
-    """Spread a table with too few row groups to keep every core busy; leave a large one as it lies."""
+    """Spread a table with too few row groups to keep every core busy. A large one stays put."""
     spark = table.sparkSession
     n_cores = spark.sparkContext.defaultParallelism
     if files.is_smaller_than(spark, path, n_cores * _SMALL_BYTES_PER_CORE):

@@ -1,8 +1,8 @@
 """Group totals over rows that may be corrected, moved or deleted at any later time.
 
 Spark's streaming aggregates can only add. Here the current row of each key is stored, so that a
-newer one withdraws its predecessor from one group's totals and adds itself to another's. That state is
-kept in zones of neighbouring keys, and a batch reads and writes only the zones that it touches.
+newer one withdraws its predecessor from one group's totals and adds itself to another's. That state
+is kept in zones of neighbouring keys, and a batch reads and writes only the zones that it touches.
 """
 
 from collections.abc import Sequence

@@ -105,9 +105,8 @@ def test_no_exchange_carries_the_bytes_of_a_file(
         job, "materialize_measuring", lambda rows, *more: stored.append(rows) or store(rows, *more)
     )
     indexer.run(manifest_folder, f"{tmp_path}/index", "pack")
-    outputs = [
-        (node.nodeName(), "raw_bytes" in node.output().toString()) for node in plan_nodes(stored[-1])
-    ]
+    nodes = plan_nodes(stored[-1])
+    outputs = [(node.nodeName(), "raw_bytes" in node.output().toString()) for node in nodes]
     assert ("Exchange", False) in outputs and any(has_bytes for _, has_bytes in outputs)
     assert not any(has_bytes for name, has_bytes in outputs if "Exchange" in name)
 

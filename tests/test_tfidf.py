@@ -164,7 +164,7 @@ def test_posting_blocks_of_a_hot_term(spark, tmp_path, either_plan):
 
 
 def test_a_search_scans_few_blocks_however_many_terms_it_has(spark, tmp_path):
-    index = spark.range(60_000).selectExpr("concat('t', id) AS term", "id AS entry_id", "1D AS weight")
+    index = spark.range(60_000).selectExpr("'t' || id AS term", "id AS entry_id", "1D AS weight")
     index_store.write_posting_blocks(postings.posting_blocks(index), f"{tmp_path}/blocks")
 
     def share_scanned(n_terms):

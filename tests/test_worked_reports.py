@@ -15,7 +15,8 @@ BODIES = {"a": ["cat cat dog", "dog", "dog eel"], "b": ["dog"], "c": ["owl é"],
 
 
 def manifest_row(line_id, file_name, shelf, n_books, n_bytes):
-    return line_id, file_name, odd_library.manifest_line(shelf, [(1, '"t"', "u")] * n_books, n_bytes)
+    entries = [(1, '"t"', "u")] * n_books
+    return line_id, file_name, odd_library.manifest_line(shelf, entries, n_bytes)
 
 
 def timing(timing_id, slot, n_books, n_bytes, millis):
@@ -28,7 +29,7 @@ def library(spark, tmp_path_factory):
     anchors = "".join(f'<a title="ebook:{book}">Title</a>' for book in (1, 2, 2, 4))
     rows_per_transformer = {1: 5, 2: 4, 3: 3, 4: 3, 5: 1, None: 9}
     tables = {
-        "shelf_texts": [(key, s, key, key, None, body, at(0)) for key, (s, body) in enumerate(books)],
+        "shelf_texts": [(n, url, n, n, None, body, at(0)) for n, (url, body) in enumerate(books)],
         "search_queries": [(1, "The cat, CAT and dog")],
         "text_rules": [("stop_word", "the")],
         "manifest_lines": [
