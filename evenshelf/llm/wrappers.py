@@ -42,7 +42,8 @@ def story_of(layout: list[Node], blocks: list[dom.Block]) -> int:
             node.role not in (dom.ARTICLE, dom.MAIN)
             and (is_marked[node.parent] or node.role in (dom.FURNITURE, dom.DOUBTFUL))
         )
-    own = (text for node, text, linked, _ in blocks if not is_marked[node] and linked < len(text))
+    unmarked = (block for block in blocks if not is_marked[block.node])
+    own = (block.text for block in unmarked if block.link_chars < len(block.text))
     return xxh3_64_intdigest("\n".join(own).encode()) >> 1
 
 
