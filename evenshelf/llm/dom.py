@@ -1,4 +1,4 @@
-"""A page as a tree of block elements and its blocks of text, and the alignment of two such trees."""
+"""A page as a tree of block elements with its blocks of text, and the alignment of two trees."""
 
 import re
 from collections import Counter, defaultdict
@@ -12,8 +12,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre ul".split())
 
 _BLOCK = PROSE | frozenset(
-    """address article aside caption center details dialog div fieldset figcaption footer form header
-    hgroup legend main menu nav search section summary table td th tr""".split()
+    """address article aside caption center details dialog div fieldset figcaption footer form
+    header hgroup legend main menu nav search section summary table td th tr""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
@@ -46,7 +46,9 @@ _DOUBTFUL_WORDS = frozenset(
     related share sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TAG_START = re.compile("<[A-Za-z/!]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"(?:article|entry|node|page|post|story)[-_]?\d+|\d{3,}")
 _STATE_NAME = re.compile(r"(?:category|has|no|tag|with)[-_].*|.*[-_](?:closed|enabled|open)")
 
 # Beyond these, further elements share a node with their like. All of their text is still read.
@@ -76,7 +78,8 @@ class Block(NamedTuple):
 def read_page(html: str) -> tuple[list[Node], list[Block]]:
     """A page's layout, and its visible blocks in order, decoded and with single spaces."""
     reader = _Reader()
-    reader.feed(html.removeprefix("\ufeff"))
+    cut_off = _TAG_START.search(html, html.rfind(">") + 1)
+    reader.feed(html[: cut_off.start() if cut_off else None].removeprefix("\ufeff"))
     reader.close()
     reader.end_block()
     return reader.nodes, reader.blocks
@@ -130,8 +133,10 @@ def match_trees(layout: list[Node], seed: list[Node]) -> dict[int, int]:
 
 
 def _describe(tag: str, attributes: dict[str, str | None]) -> tuple[str, str]:
-    """An element's name, which is its first class or its id without digits, and its role."""
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
+    """An element's name, which is its first class or id without any serial number, and role."""
+    # A heading's id only repeats its text.
+    sources = ["class"] if tag in HEADINGS else ["class", "id"]
+    names = [name for source in sources for name in (attributes.get(source) or "").split()]
     telling = " ".join(name for name in [tag, *names] if not _STATE_NAME.fullmatch(name))
     words = {word.lower() for word in _NAME_WORD.findall(telling)}
     kind = attributes.get("role") or tag
@@ -148,7 +153,7 @@ def _describe(tag: str, attributes: dict[str, str | None]) -> tuple[str, str]:
         role = DOUBTFUL
     else:
         role = HEADER if words & {"header", "masthead"} and tag not in HEADINGS else ""
-    return re.sub(r"\d+", "", names[0]) if names else "", role
+    return _SERIAL_NUMBER.sub("#", names[0]) if names else "", role
 
 
 class _Open(NamedTuple):
@@ -173,11 +178,12 @@ class _Reader(HTMLParser):
             self.handle_data(" ")
         elif tag == "hr":
             self.end_block()
-        elif tag in _BLOCK or "-" in tag:
+        elif tag in _BLOCK:
             self._start_block(tag, *_describe(tag, dict(attrs)))
         elif tag not in _VOID:
             outer = self._open[-1]
-            is_marked = attrs and tag not in ("html", "body")
+            in_code = self._n_open["pre"] or self._n_open["code"]
+            is_marked = (attrs or "-" in tag) and tag not in ("html", "body") and not in_code
             role = _describe(tag, dict(attrs))[1] if is_marked else ""
             is_unseen = outer.is_unseen or tag in _UNSEEN or role in (FURNITURE, DOUBTFUL)
             self._push(_Open(tag, *outer[1:4], outer.is_link or tag == "a", is_unseen))
@@ -185,7 +191,7 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag):
         if not self._n_open[tag]:
             return
-        closes_blocks = tag in _BLOCK or tag in _UNSEEN or "-" in tag
+        closes_blocks = tag in _BLOCK or tag in _UNSEEN
         floor = 0 if closes_blocks else self._open[-1].block_place
         for place in range(len(self._open) - 1, floor, -1):
             if self._open[place].tag == tag:
@@ -222,7 +228,7 @@ class _Reader(HTMLParser):
         siblings = self._children[wanted.parent]
         is_crowded = len(siblings) >= _MAX_CHILDREN
         if is_crowded:
-            wanted = wanted._replace(tag=wanted.tag if wanted.tag in _BLOCK else "div", name="")
+            wanted = wanted._replace(name="")
         if is_crowded or wanted.tag in PROSE:
             for sibling in siblings:
                 if self.nodes[sibling] == wanted:

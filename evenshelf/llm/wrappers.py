@@ -16,7 +16,7 @@ SURE_STORIES = 5
 SURE_SHARE = 0.9
 
 _DOMINANT_SHARE = 0.6
-_MAX_LINK_SHARE = 0.6
+_MAX_LINK_SHARE = 0.8
 
 # More nameless siblings than this are the lines of a text, not the parts of a page.
 _MAX_PAGE_PARTS = 8
@@ -123,7 +123,8 @@ class _Page:
     def content_roots(self, number: int) -> list[int]:
         """Descend while one child, with its namesakes, holds the article or most varying text.
 
-        A varying headline beside that child goes along.
+        An element with its own paragraphs or title is the article. A headline further up goes
+        along.
         """
         layout, weights, children = self.layout, self.weights, self.open_children(number)
         marked = [child for child in children if self.is_marked[child]]
@@ -135,8 +136,9 @@ class _Page:
         chosen = alike if is_named or len(alike) > _MAX_PAGE_PARTS else [best]
 
         is_dominant = sum(weights[child] for child in chosen) > _DOMINANT_SHARE * weights[number]
-        has_paragraphs = any(layout[child].tag == "p" and weights[child] for child in children)
-        if not marked and (has_paragraphs or layout[best].tag in dom.PROSE or not is_dominant):
+        own_text = {"p", "h1", "h2", "header"} if number else {"p"}
+        has_own_text = any(layout[child].tag in own_text and weights[child] for child in children)
+        if not marked and (has_own_text or layout[best].tag in dom.PROSE or not is_dominant):
             return [number]
         headlines = [child for child in children if layout[child].tag == "h1" and weights[child]]
         if layout[best].role == dom.ARTICLE and self._has_headline(best):

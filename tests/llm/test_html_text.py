@@ -25,6 +25,12 @@ ALONE = {
     "<aside>More</aside></div><div class=cookie-notice>We use cookies</div>": "Title\nBody text.",
     "<form><div>Log in</div><main><p>All in one form.</main></form>": "All in one form.",
     "<article><p>same<p>same<p>cut off in the mid": "same\nsame\ncut off in the mid",
+    "<app-sidebar><p>More</app-sidebar><h2 id=related-work>Related work</h2><p>At <x-time>noon"
+    "</x-time>.<pre>x <span class=comment># why</span></pre>": "Related work\nAt noon.\nx # why",
+    "<p>cut off in a <a hre": "cut off in a",
+    "<div><h2>Title</h2><div>The longer part of the text.</div><div>End.</div></div>": (
+        "Title\nThe longer part of the text.\nEnd."
+    ),
     "<div>" * 3000 + "deep": "deep",
     "<div>wide</div>" * 20_000: "\n".join(["wide"] * 20_000),
 }
@@ -59,11 +65,12 @@ def cases():
     return {
         "pages_without_a_host": [(None, page, text) for page, text in ALONE.items()],
         "an_unmarked_template": [
-            (f"https://A.example/{seed}", unmarked_page(seed, article(seed)), "\n".join(article(seed)))
-            for seed in [*range(8), *[0] * 20]
+            (f"https://A.example/{n}", unmarked_page(n, article(n)), "\n".join(article(n)))
+            for n in [*range(8), *[0] * 20]
         ],
         "copies_of_one_article": [
-            ("http://b.example", marked_page(blocks), "\n".join(blocks)) for blocks in near_copies * 3
+            ("http://b.example", marked_page(blocks), "\n".join(blocks))
+            for blocks in near_copies * 3
         ],
         "a_refrain_within_one_article": [
             ("http://d.example", marked_page(blocks), "\n".join(blocks))
