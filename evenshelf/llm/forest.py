@@ -1,10 +1,10 @@
 """Candidate pairs from an LSH forest (Bawa, Condie and Ganesan, 2005), held as sorted rows.
 
 Each tree sorts all sets by its own few MinHash labels, so a prefix of them names a region of that
-order. A region is followed down until it holds no more than a leaf of sets: shallow where the corpus
-is sparse, deep where it is crowded. A set's candidates are the others in its leaf, and the set on
-either side of it, which shares its longest prefix. So the pairs grow with the rows, whatever the
-size of a group, and range partitioning spreads even one key over many tasks.
+order. A region is followed down until it holds no more than a leaf of sets: shallow where the
+corpus is sparse, deep where it is crowded. A set's candidates are the others in its leaf, and the
+set on either side of it, which shares its longest prefix. So the pairs grow with the rows, whatever
+the size of a group, and range partitioning spreads even one key over many tasks.
 """
 
 import math
@@ -45,7 +45,7 @@ _FOUND = pa.schema(
 
 
 def sketch(sets: Ragged) -> dict[str, pa.Array]:
-    """Every set's ``signature``, with the keys of all trees, and its ``probe`` of two bits a label."""
+    """Every set's ``signature``, with all its tree keys, and its ``probe`` of two bits a label."""
     labels = min_hashes(sets, _N_HASHES)
     low_bits = np.stack([labels & 1, labels >> 1 & 1], axis=2).reshape(len(labels), -1)
     return {"signature": _as_binary(labels), "probe": _as_binary(np.packbits(low_bits, axis=1))}
@@ -55,7 +55,8 @@ def candidate_pairs(sketches: DataFrame, threshold: float) -> DataFrame:
     """Pairs of ``source`` and ``target`` from rows of ``doc_id``, ``signature`` and ``probe``.
 
     A pair is dropped if its probes put it five standard deviations below ``threshold``. It comes
-    once per tree that finds it, with the ``depth`` of the common prefix if the two lie side by side.
+    once per tree that finds it, with the ``depth`` of the common prefix if the two lie side by
+    side.
     """
     # Two bits of unequal labels agree one time in four.
     agreement = threshold + (1 - threshold) / 4
@@ -110,7 +111,7 @@ def _found(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
 
 
 def neighbours(paths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The first and second row of every candidate pair among sorted (tree, labels), and its depth."""
+    """The two rows of every candidate pair among sorted (tree, labels), and its depth."""
     with_next = np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1).sum(axis=1) - 1
     region_sizes = np.zeros((MAX_DEPTH + 1, len(paths)), np.int64)
     for depth in range(MIN_DEPTH, MAX_DEPTH + 1):

@@ -35,9 +35,9 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     """Replace the ``html`` column by ``text``: the article's blocks in order, one per line.
 
     A host's only page, or a page without a host, has nothing to be compared with and is judged by
-    its own markup and text. Null or empty html gives an empty text, and broken markup is read as far
-    as it goes. Repeated rows repeat their result, and an empty table gives no rows. Other columns
-    pass through; one named ``text`` is replaced.
+    its own markup and text. Null or empty html gives an empty text, and broken markup is read as
+    far as it goes. Repeated rows repeat their result, and an empty table gives no rows. Other
+    columns pass through; one named ``text`` is replaced.
     """
     parsed = store_table(_parse(pages, url, html), "pages")
     layouts = materialize(_align_layouts(parsed))
@@ -91,7 +91,7 @@ def _align_layouts(parsed: DataFrame) -> DataFrame:
 
 
 def _slot_statistics(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The fields of ``wrappers.Slot`` for every slot with text, and its site's number of stories."""
+    """The fields of ``wrappers.Slot`` for every slot with text, and its site's story count."""
 
     def measured(block: Column) -> Column:
         return F.struct(

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenshelf import limits
@@ -49,6 +49,24 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """Reload a saved model."""
+        saved = spark.read.parquet(folder).toArrow().sort_by("lang")
+        matrix = saved["log_probabilities"].combine_chunks().flatten().to_numpy()
+        languages, log_priors = saved["lang"].to_pylist(), saved["log_prior"].to_numpy()
+        return cls(languages, log_priors, matrix.reshape(-1, _N_BUCKETS))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the model in a new folder, as a row per language."""
+        bounds = _N_BUCKETS * np.arange(len(self.languages) + 1)
+        columns = {
+            "lang": pa.array(self.languages, pa.string()),
+            "log_prior": self.log_priors,
+            "log_probabilities": Ragged(self.log_probabilities.ravel(), bounds).to_lists(),
+        }
+        spark.createDataFrame(pa.table(columns)).write.parquet(folder)
+
     def predict(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add the likeliest language as ``lang_pred``, and its posterior probability as ``score``.
 

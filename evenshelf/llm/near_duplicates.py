@@ -1,8 +1,9 @@
 """Near-duplicate detection: MinHash sketches, an LSH forest, then an exact check.
 
 Documents with equal shingle sets are first folded into one, by an aggregate that combines within
-each task. ``forest`` proposes pairs among the distinct sets, and ``confirm`` links them on their full
-sets. Only documents with a candidate have their text moved, and no link passes through one task.
+each task. ``forest`` proposes pairs among the distinct sets, and ``confirm`` links them on their
+full sets. Only documents with a candidate have their text moved, and no link passes through one
+task.
 """
 
 from fractions import Fraction
@@ -35,13 +36,13 @@ def group_near_duplicates(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    Documents are linked if the Jaccard similarity of their shingle sets is at least ``threshold``. A
-    component is named by the smallest integer key that links reach, and only that document is kept.
-    Every link is exact, up to collisions of 64-bit shingle hashes. The forest is built for thresholds
-    from about 0.7; ``block_docs`` tunes the exact check and never changes a result.
+    Documents are linked if the Jaccard similarity of their shingle sets is at least ``threshold``.
+    A component is named by the smallest integer key that links reach, and only that document is
+    kept. Every link is exact, up to collisions of 64-bit shingle hashes. The forest is built for
+    thresholds from about 0.7; ``block_docs`` tunes the exact check and never changes a result.
 
-    A document without words, text or key is linked with nothing and kept. Rows with the same key are
-    one document and repeat its result. An empty table gives no rows. Other columns are ignored.
+    A document without words, text or key is linked with nothing and kept. Rows with the same key
+    are one document and repeat its result. An empty table gives no rows. Other columns are ignored.
     ``docs`` is read twice.
     """
     if not 0 < threshold <= 1:

@@ -57,7 +57,8 @@ def fit_weights(bags: Bags, n_cues: int) -> tuple[np.ndarray, float]:
 def gradient(bags: Bags, weights: np.ndarray, bias: float) -> np.ndarray:
     """The slope of the penalised negative log likelihood by each weight, and last by the bias."""
     n_documents, n_sentences = len(bags.is_toxic), len(bags.document_of_sentence)
-    hazards = hazard(bias + np.bincount(bags.sentence_of_hit, weights[bags.cue_of_hit], n_sentences))
+    logits = bias + np.bincount(bags.sentence_of_hit, weights[bags.cue_of_hit], n_sentences)
+    hazards = hazard(logits)
     totals = bags.n_plain_sentences * hazard(bias)
     totals += np.bincount(bags.document_of_sentence, hazards, n_documents)
 

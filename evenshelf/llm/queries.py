@@ -40,7 +40,7 @@ def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's counts, whether it is too short or repetitive, and its verdict by all rules."""
+    """Every document's counts, whether it is too short or repetitive, and its full verdict."""
     basic = F.lit([quality.TOO_SHORT.name, quality.REPEATED_PHRASES.name])
     return quality.judge_quality(read_texts(spark, data_dir)).select(
         "doc_id",

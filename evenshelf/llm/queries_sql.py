@@ -2,7 +2,9 @@
 
 from evenshelf.llm.quality import STOP_WORDS
 
-_STOP_WORDS = ", ".join(f"'{word}', '{word.title()}', '{word.upper()}'" for word in sorted(STOP_WORDS))
+_STOP_WORDS = ", ".join(
+    f"'{word}', '{word.title()}', '{word.upper()}'" for word in sorted(STOP_WORDS)
+)
 
 QUALITY_VERDICTS = rf"""
 WITH split AS (

@@ -46,7 +46,7 @@ _PUBLIC = re.compile(
     | (?:.*[/_-])?(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})  # UUID
     | [0-7][0-9A-HJKMNP-TV-Z]{25}                                   # ULID
     | [0-9+/_TZ-]++                                                 # number, date or time
-    | [/_-]*+(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)[0-9]{0,4}+(?:[/_-]++[0-9]*+)*+){1,12}+  # word or name
+    | [/_-]*+(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)[0-9]{0,4}+(?:[/_-]++[0-9]*+)*+){1,12}+  # words
     """,
     re.VERBOSE,
 )
@@ -72,8 +72,8 @@ def find_secrets(
     string of 20 or more key characters with at most ``max_chars_per_token`` under the tiktoken
     ranks at ``ranks_path``). Spans of different kinds may overlap, and tie in that order.
 
-    A null or empty text has no secrets. Each row is scanned alone and whole, so repeated rows repeat
-    their result and an empty table gives no rows. A column named ``secrets`` is replaced.
+    A null or empty text has no secrets. Each row is scanned alone and whole, so repeated rows
+    repeat their result and an empty table gives no rows. A column named ``secrets`` is replaced.
     """
 
     def listed(texts: pa.Array, found: dict[int, list[Span]]) -> pa.Array:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenshelf.llm import noisy_or
@@ -48,6 +48,17 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """Reload a saved model."""
+        cues, weights, bias = spark.read.parquet(folder).first()
+        return cls(np.array(cues, np.int64).view(np.uint64), np.array(weights, float), bias)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the model in a new folder."""
+        row = {"cues": [self.cues.view(np.int64)], "weights": [self.weights], "bias": [self.bias]}
+        spark.createDataFrame(pa.table(row)).write.parquet(folder)
+
     def score(
         self, docs: DataFrame, offending_score: float = OFFENDING_SCORE, text: str = "text"
     ) -> DataFrame:
@@ -74,9 +85,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the rows whose label is 0 or 1; the others are ignored.
 
-    Of each class at most ``max_docs`` distinct whole texts with ``max_bytes`` in all are used, drawn
-    by hash and weighted to stand for the rest. That bounds the model and what is collected to fit
-    it. Without a toxic example the model has no cues, and scores every text near 0.
+    Of each class at most ``max_docs`` distinct whole texts with ``max_bytes`` in all are used,
+    drawn by hash and weighted to stand for the rest. That bounds the model and what is collected to
+    fit it. Without a toxic example the model has no cues, and scores every text near 0.
     """
     sample, toxic, clean = _draw_sample(labelled, label, text, max_docs, max_bytes)
     cues = _find_cues(sample, toxic.n_drawn, clean.n_drawn)

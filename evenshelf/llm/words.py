@@ -1,4 +1,4 @@
-"""Cutting a chunk of texts into words, with the work on a word done once however often it occurs."""
+"""Cutting a chunk of texts into words, so that work on a word is done once per chunk."""
 
 import string
 from collections.abc import Callable, Iterator
@@ -26,7 +26,7 @@ _KEYS_PER_FLUSH = 4_000_000
 
 @dataclass(frozen=True)
 class Words:
-    """Every text's words as ``codes`` into ``distinct``, and each word's first byte in the chunk."""
+    """Every text's words as ``codes`` into ``distinct``, and each one's first byte in the chunk."""
 
     codes: Ragged
     distinct: pa.Array

@@ -9,7 +9,7 @@ SYLLABLES = {
     "de": "sch ung ein ich ber ge keit ü ä tz pf lich zu ver".split(),
     "fr": "eau é è ou ai oi que ment eux tre ç ier elle".split(),
 }
-FUNCTION_WORDS = {"en": ["the", "of", "and"], "de": ["der", "und", "mit"], "fr": ["le", "et", "dans"]}
+FUNCTION_WORDS = {"en": "the of and", "de": "der und mit", "fr": "le et dans"}
 
 ODD_TEXTS = [
     None,
@@ -24,13 +24,13 @@ ODD_TEXTS = [
     "x x x x",
     "It's they'll   we'VE 'd\n'm ''s",
     "line\n\n\nline\r\nline\n \n\tline\n",
-    "no break  wide　 gap\u0085next   \x1c\x1f end ",
-    "Kelvin İstanbul ÉCOLE école ſ",
-    "emoji 😀😀 👩‍👩‍👧 and 𝒜𝒷 12345 ٣٤٥ ՘\U00011de0",
+    "no\u00a0break \u2003wide\u3000 gap\u0085next \u2028 \x1c\x1f end\u2029",
+    "\u212aelvin İstanbul ÉCOLE école ſ",
+    "emoji 😀😀 👩\u200d👩\u200d👧 and 𝒜𝒷 12345 ٣٤٥ \u0558\U00011de0",
     "日本語のテキストです。中文，没有空格。",
     "<|endoftext|> a  <|endoftext|>b <s> </s> <unk> <0x0A>",
     "▁marked▁ ▁ spaces▁",
-    "nul\x00byte ﻿mark �",
+    "nul\x00byte \ufeffmark \ufffd",
     "#*$%&|<> ... !!!",
     " " * 70 + "indented" + "\n" * 40,
     "ab" * 3000,
@@ -43,7 +43,7 @@ def prose(seed, n_words, language="en"):
     words = []
     for _ in range(n_words):
         invented = "".join(pick.choices(SYLLABLES[language], k=pick.randint(2, 3)))
-        word = pick.choice(FUNCTION_WORDS[language]) if pick.random() < 0.25 else invented
+        word = pick.choice(FUNCTION_WORDS[language].split()) if pick.random() < 0.25 else invented
         words.append(word + pick.choices(["", ",", "."], [20, 1, 2])[0])
     return " ".join(words)
 

@@ -24,8 +24,8 @@ from tests.support import frame, tuples
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 RANKS = vocabulary_path(queries.SCANNING_RANKS)
 TOKENIZER = vocabulary_path(queries.PACKING_TOKENIZER)
-CLASHING = """Kept score n_words secrets fingerprint token_ids n_tokens lang_pred length piece offset
-component_id digest key draw site row blocks _record_0 _verdict_0 a.b""".split()
+CLASHING = """Kept score n_words secrets fingerprint token_ids n_tokens lang_pred length piece
+offset component_id digest key draw site row blocks _record_0 _verdict_0 a.b""".split()
 
 OPERATORS = {
     "quality": quality.judge_quality,

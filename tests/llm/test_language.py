@@ -31,6 +31,13 @@ def test_held_out_texts_are_identified(spark, model):
     assert [row.lang_pred for row in by_id(model.predict(documents(spark, texts)))] == expected
 
 
+def test_a_reloaded_model_predicts_the_same(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    reloaded = language.LanguageModel.load(spark, f"{tmp_path}/model")
+    docs = documents(spark, ODD_TEXTS)
+    assert by_id(reloaded.predict(docs)) == by_id(model.predict(docs))
+
+
 def test_the_posterior_equals_plain_naive_bayes(spark):
     training = [("The cat, the hat", "en"), ("a thin thing", "en"), ("Der Hut über dem", "de")]
     counts = {"de": Counter(), "en": Counter()}
@@ -38,9 +45,10 @@ def test_the_posterior_equals_plain_naive_bayes(spark):
         counts[name].update(plain_ngrams(text))
     seen = counts["de"] | counts["en"]
     joint = {"de": 1 / 3, "en": 2 / 3}
+    grams = [gram for gram in plain_ngrams("the Hut") if gram in seen]
     for name, own in counts.items():
         whole = own.total() + language.SMOOTHING * len(seen)
-        shares = [(own[g] + language.SMOOTHING) / whole for g in plain_ngrams("the Hut") if g in seen]
+        shares = [(own[gram] + language.SMOOTHING) / whole for gram in grams]
         joint[name] *= math.prod(shares) ** (1 / language.MAX_ORDER)
 
     fitted = language.fit_language_model(frame(spark, training, LABELLED))

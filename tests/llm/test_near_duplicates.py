@@ -96,7 +96,7 @@ def test_regions_are_followed_deeper_where_they_are_crowded():
 def test_one_row_of_each_group_stays_unchanged(spark):
     first, second = prose(0, 200), prose(1, 200)
     rows = [(5, first, "a"), (5, first, "a"), (9, edit(first, 0, 1), "b"), (3, second, None)]
-    rows += [(None, second, "c"), (4, None, "d"), (6, None, "e"), (7, second, "f"), (7, second, "f")]
+    rows += [(None, second, "c"), (4, None, "d"), (6, None, "e"), *[(7, second, "f")] * 2]
     kept = drop_near_duplicates(frame(spark, rows, "doc_id long, text string, kept string"))
     assert tuples(kept, "doc_id", "kept") == [(None, "c"), (3, None), (4, "d"), (5, "a"), (6, "e")]
 

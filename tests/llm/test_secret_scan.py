@@ -16,7 +16,7 @@ ACCESS = "AKIA" + "MADEUP0123456789"
 SHAPED = [
     f'😀é token = "{HEX}" and {ACCESS}',
     "PassWord:abcdef pASSWD'  = 'abcde API_KEY=a.b-c/d apikey:123456",
-    "token=token =abcdefgh secret\t=abcdefgh ſecret=abcdefgh toKen=abcdefgh",
+    "token=token =abcdefgh secret\t=abcdefgh ſecret=abcdefgh to\u212aen=abcdefgh",
     f"{ACCESS[:-1]} x{ACCESS}Zz {HEX[:23]} g{HEX[:24]}g {HEX.upper()}",
 ]
 
@@ -31,7 +31,8 @@ def plain_spans(text):
 
 
 def spans_of(spark, texts):
-    return [list(map(tuple, row.secrets)) for row in by_id(find_secrets(documents(spark, texts), RANKS))]
+    scanned = by_id(find_secrets(documents(spark, texts), RANKS))
+    return [list(map(tuple, row.secrets)) for row in scanned]
 
 
 def test_known_shapes_equal_plain_python(spark):
@@ -72,7 +73,8 @@ def test_redaction_replaces_overlapping_spans_once_and_leaves_nothing_to_find(sp
 
 
 def test_the_report_digests_the_known_shapes(spark, corpus_dir, corpus_texts):
-    for row, text in zip(by_id(queries.secret_findings(spark, corpus_dir)), corpus_texts, strict=True):
+    findings = by_id(queries.secret_findings(spark, corpus_dir))
+    for row, text in zip(findings, corpus_texts, strict=True):
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_spans(text))
         assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
         assert row[1:4] == tuple(map(listed.count, ("assign", "access", "hex")))

@@ -30,7 +30,8 @@ def plain_pieces(texts, capacity):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         ends = range(len(ids), 0, -capacity)[::-1]
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-            yield doc_id, piece, start, end - start, struct.pack(f"<{end - start}I", *ids[start:end])
+            length = end - start
+            yield doc_id, piece, start, length, struct.pack(f"<{length}I", *ids[start:end])
 
 
 def gapless_loads(packed):

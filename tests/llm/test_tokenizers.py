@@ -23,7 +23,7 @@ RANKS = vocabulary_path(queries.ENCODING_RANKS)
 JSON = vocabulary_path(queries.PACKING_TOKENIZER)
 MODEL = vocabulary_path(queries.COUNTING_TOKENIZER)
 
-FRAGMENTS = [*"  \n\r\t'.a1é▁  \x1c<", "'s", "'ll", "the", "ing", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\r\t'.a1é▁\u00a0\u2003\x1c<", "'s", "'ll", "the", "ing", "<|endoftext|>"]
 AWKWARD_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
 AWKWARD_TEXTS = st.lists(AWKWARD_TEXT, min_size=1, max_size=6)
 
@@ -93,15 +93,17 @@ def test_segments_get_the_tokens_of_the_whole_text():
 
 def test_tables_are_encoded_and_decoded(spark, library):
     rows = by_id(byte_bpe.decode(byte_bpe.encode(documents(spark, MIXED_TEXTS), RANKS), RANKS))
-    assert [row.token_ids for row in rows] == [library.encode_ordinary(t or "") for t in MIXED_TEXTS]
-    assert [row.decoded for row in rows] == [(text or "").encode() for text in MIXED_TEXTS]
+    texts = [text or "" for text in MIXED_TEXTS]
+    assert [row.token_ids for row in rows] == [library.encode_ordinary(text) for text in texts]
+    assert [row.decoded for row in rows] == [text.encode() for text in texts]
     no_ids = frame(spark, [(None,), ([],)], "token_ids array<int>")
     assert [row.decoded for row in byte_bpe.decode(no_ids, RANKS).collect()] == [b"", b""]
 
 
 @pytest.mark.parametrize("path", [MODEL, JSON, vocabulary_path("word_bpe_49k.json")])
 def test_counts_equal_the_library(spark, path):
-    counted, encode = by_id(count_tokens(documents(spark, MIXED_TEXTS), path)), library_encoder(path)
+    counted = by_id(count_tokens(documents(spark, MIXED_TEXTS), path))
+    encode = library_encoder(path)
     expected = [(len((text or "").encode()), len(encode(text or ""))) for text in MIXED_TEXTS]
     assert [(row.n_bytes, row.n_tokens) for row in counted] == expected
 

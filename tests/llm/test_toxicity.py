@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from evenshelf.llm import noisy_or, queries
-from evenshelf.llm.toxicity import fit_toxicity_model
+from evenshelf.llm.toxicity import ToxicityModel, fit_toxicity_model
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame
 
@@ -36,8 +36,10 @@ def n_wrong(spark, model):
     return sum((row.score >= 0.7) != label for row, label in zip(scored, labels))
 
 
-def test_held_out_documents_are_classified(spark, model):
+def test_held_out_documents_are_classified(spark, model, tmp_path):
     assert n_wrong(spark, model) == 0
+    model.save(spark, f"{tmp_path}/model")
+    assert n_wrong(spark, ToxicityModel.load(spark, f"{tmp_path}/model")) == 0
 
 
 def test_a_bounded_sample_is_enough(spark):
@@ -73,9 +75,8 @@ def test_without_both_classes_nothing_is_toxic(spark, rows):
 
 def test_the_gradient_is_that_of_the_likelihood():
     sentences = [(0, [0, 1]), (0, [1]), (1, [1, 2])]
-    bags = noisy_or.Bags(
-        *map(np.array, ([True, False], [1.0, 2.0], [3, 5], [0, 0, 1], [0, 0, 1, 2, 2], [0, 1, 1, 1, 2]))
-    )
+    fields = [True, False], [1.0, 2.0], [3, 5], [0, 0, 1], [0, 0, 1, 2, 2], [0, 1, 1, 1, 2]
+    bags = noisy_or.Bags(*map(np.array, fields))
 
     def loss(parameters):
         weights, bias = parameters[:-1], parameters[-1]
