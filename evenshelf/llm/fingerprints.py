@@ -10,14 +10,16 @@ range from large to tiny, so the share of equal signatures falls gradually as te
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenshelf import limits
-from evenshelf.llm.columns import chunk_slices, per_text, unused_name, whole_text, with_fields
+from evenshelf.llm.columns import chunk_slices, unused_name, whole_text
 from evenshelf.llm.hashing import hash_each, scramble
 from evenshelf.llm.ragged import Ragged, bounds_of, positions_in
 from evenshelf.llm.words import as_bytes, document_frequencies, split_terms
@@ -40,21 +42,24 @@ class Lexicon:
     n_terms: int
 
     def fingerprint(
-        self, docs: DataFrame, shares: Sequence[float] = SUBSET_SHARES, text: str = "text"
+        self,
+        docs: DataFrame,
+        text: str = "text",
+        name: str = "fingerprint",
+        shares: Sequence[float] = SUBSET_SHARES,
     ) -> DataFrame:
-        """Add ``fingerprint``: a signature per subset, or 0 where the text has no term in it.
+        """Add the column ``name``: a signature per subset, or 0 where the text has no term in it.
 
         A text with fewer than ``MIN_TERMS`` lexicon terms is signed by all of its terms, so that
         short unrelated texts do not collide. Null and empty texts have only zeros. Equal texts have
-        equal fingerprints, an empty table gives no rows, and a ``fingerprint`` column is replaced.
+        equal fingerprints, an empty table gives no rows, and a column of that name is replaced.
 
-        The lexicon is broadcast within the broadcast limit and joined beyond it, with equal results.
+        The lexicon is broadcast within the broadcast limit and joined beyond it, with equal
+        results.
         """
-        spark = docs.sparkSession
-        if self.n_terms * _HASH_BYTES > limits.max_broadcast_bytes(spark):
-            return _fingerprint_by_join(docs, self.terms, shares, text)
-        keys = self.terms.toArrow()["key"].to_numpy().view(np.uint64)
-        shared = spark.sparkContext.broadcast(np.sort(keys))
+        if self.n_terms * _HASH_BYTES > limits.max_broadcast_bytes(docs.sparkSession):
+            return _fingerprint_by_join(docs, self.terms, text, name, shares)
+        shared = self._broadcast
 
         def sign(texts: pa.Array) -> pa.Array:
             terms = split_terms(texts)
@@ -62,8 +67,16 @@ class Lexicon:
             in_lexicon = positions_in(shared.value, hashes) >= 0
             return _signatures(terms.spread(ranks.astype(np.int32)), hashes, in_lexicon, shares)
 
-        signed = per_text(text, lambda: sign, "array<long>")
-        return with_fields(docs, F.struct(signed.alias("fingerprint")))
+        @F.arrow_udf("array<long>")
+        def sign_in_chunks(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([sign(texts[run]) for run in chunk_slices(texts)])
+
+        return docs.withColumn(name, sign_in_chunks(whole_text(text)))
+
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        keys = self.terms.toArrow()["key"].to_numpy().view(np.uint64)
+        return self.terms.sparkSession.sparkContext.broadcast(np.sort(keys))
 
 
 def fit_lexicon(
@@ -119,7 +132,7 @@ def _signatures(
 
 
 def _fingerprint_by_join(
-    docs: DataFrame, lexicon: DataFrame, shares: Sequence[float], text: str
+    docs: DataFrame, lexicon: DataFrame, text: str, name: str, shares: Sequence[float]
 ) -> DataFrame:
     """Each distinct text is signed once, under its digest, and joined back to its rows."""
 
@@ -143,9 +156,9 @@ def _fingerprint_by_join(
     marked = postings.join(lexicon.withColumn("known", F.col("key")).hint("merge"), "key", "left")
     holder = unused_name(docs, "digest")
     signed = marked.groupBy(F.col("digest").alias(holder)).agg(
-        sign(F.collect_list("key"), F.collect_list("known")).alias("fingerprint")
+        sign(F.collect_list("key"), F.collect_list("known")).alias(name)
     )
-    keyed = docs.withColumn(holder, digest).drop("fingerprint")
+    keyed = docs.withColumn(holder, digest).drop(name)
     without_terms = F.array_repeat(F.lit(0).cast("long"), len(shares))
     joined = keyed.join(materialize(signed).hint("merge"), holder, "left").drop(holder)
-    return joined.withColumn("fingerprint", F.coalesce("fingerprint", without_terms))
+    return joined.withColumn(name, F.coalesce(name, without_terms))
