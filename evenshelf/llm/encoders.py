@@ -1,4 +1,4 @@
-"""The ``tokenizers`` and ``sentencepiece`` libraries, applied to segments instead of whole texts."""
+"""The ``tokenizers`` and ``sentencepiece`` libraries, applied to segments of texts."""
 
 import json
 import re
@@ -15,7 +15,8 @@ from evenshelf.llm.segments import TOKEN_ID, pretoken_cuts, split_before
 from evenshelf.llm.words import Words
 
 _SPACE_MARK = "▁"
-_JOINED_AT_ONCE = 256
+_WORD = r"^ ?[^\pZ\pC]+$"
+_JOINED_AT_ONCE = 64
 
 
 class Encoder(Protocol):
@@ -55,12 +56,13 @@ class JsonEncoder:
 
     def encode(self, segments: list[bytes]) -> list[bytes]:
         """The ids of each segment as ``TOKEN_ID`` bytes."""
-        words = [item for item in segments if item[:1] == b" " and item[1:2].isalpha()]
-        joined = {}
-        for start in range(0, len(words) if self._is_plain else 0, _JOINED_AT_ONCE):
-            run = words[start : start + _JOINED_AT_ONCE]
-            joined.update(zip(run, self._encode_words(run)))
-        return [joined.get(item) or self._ids(item).tobytes() for item in segments]
+        listed, encoded = pa.array(segments, pa.large_string()), np.empty(len(segments), object)
+        is_word = pc.match_substring_regex(listed, _WORD).to_numpy(zero_copy_only=False)
+        is_word &= self._is_plain
+        encoded[is_word] = self._encode_words(listed.filter(is_word))
+        for place in np.flatnonzero(~is_word):
+            encoded[place] = self._ids(segments[place]).tobytes()
+        return encoded.tolist()
 
     def count(self, segments: list[bytes]) -> list[int]:
         return [len(ids) // TOKEN_ID.itemsize for ids in self.encode(segments)]
@@ -69,15 +71,23 @@ class JsonEncoder:
         ids = range(self._tokenizer.get_vocab_size())
         return [self._tokenizer.decode([token]).encode() for token in ids]
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Space-led words cannot merge with each other, so one call serves many."""
-        ids = self._ids(b"".join(words))
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of([*map(len, words)]))
-        return [row.tobytes() for row in Ragged(ids, bounds).rows()]
+    def _encode_words(self, words: pa.Array) -> np.ndarray:
+        """Words cannot merge across a space or a line end, so one call serves many of them."""
+        spelled = Ragged.of_bytes(words)
+        lacks_space = spelled.values[spelled.starts] != ord(" ")
+        joined = np.insert(spelled.values, spelled.starts[lacks_space], ord("\n"))
+        byte_bounds = bounds_of(spelled.lengths + lacks_space)
+        calls = np.split(joined, byte_bounds[_JOINED_AT_ONCE::_JOINED_AT_ONCE])
+        ids = np.concatenate([self._ids(text.tobytes()) for text in calls])
+
+        per_word = Ragged(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds))
+        is_own = np.ones(len(ids), bool)
+        is_own[per_word.starts[lacks_space]] = False
+        return per_word.where(is_own).to_binary().to_numpy(zero_copy_only=False)
 
     def _ids(self, segment: bytes) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([segment.decode()], add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN_ID)
+        encoded = self._tokenizer.encode_batch_fast([segment.decode()], add_special_tokens=False)
+        return np.array(encoded[0].ids, TOKEN_ID)
 
 
 class PieceEncoder:

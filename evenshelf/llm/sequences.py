@@ -26,6 +26,7 @@ from evenshelf.scratch import store_table
 CAPACITY = 2048
 
 _CELLS_PER_TASK = 4
+_CHUNK_BYTES = 6 << 20
 
 
 def cut_pieces(
@@ -41,8 +42,8 @@ def cut_pieces(
     Gives ``doc_id``, ``piece`` from 0, its ``start`` within the document, its ``length``, and its
     ``token_ids`` as little-endian 32-bit integers. All pieces after a document's first are full.
 
-    A null or empty text is one piece that holds the end id. Repeated rows and null keys are cut like
-    any other, an empty table gives no rows, and other columns are left out.
+    A null or empty text is one piece that holds the end id. Repeated rows and null keys are cut
+    like any other, an empty table gives no rows, and other columns are left out.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_path))
 
@@ -50,7 +51,7 @@ def cut_pieces(
         encoder = JsonEncoder(definition.value)
         memo = Memo(encoder.encode)
         for batch in batches:
-            for run in chunk_slices(batch["text"]):
+            for run in chunk_slices(batch["text"], _CHUNK_BYTES):
                 ids = token_ids(encoder.split(batch["text"][run]), memo)
                 yield _pieces(batch["doc_id"][run], ids, end_id, capacity)
 
