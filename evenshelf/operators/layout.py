@@ -20,7 +20,7 @@ from evenshelf.functions.numbers import ceil_div, floor_div, total
 from evenshelf.operators.bins import Bins
 from evenshelf.operators.keyed import Screened, screen
 from evenshelf.operators.packing import add_to_lightest, pack_heaviest_first
-from evenshelf.operators.skew import attach, full_width
+from evenshelf.operators.skew import attach, full_width, with_offset
 from evenshelf.scratch import materialize, materialize_measuring
 
 GroupFunction = Callable[[Iterator[pd.DataFrame]], pd.DataFrame]
@@ -191,21 +191,26 @@ def skew_profile(sizes: DataFrame, group: str) -> DataFrame:
     """How uneven the groups are in each size column of a table with one row per group.
 
     ``useful_partitions`` is how many partitions whole groups can fill before the largest group
-    alone decides the run time. The exact median holds one counter per distinct size.
+    alone decides the run time. The median is exact, and comes from running counts of the sizes.
     """
-    size = F.col("size")
-    return (
+    size, n_groups = F.col("size"), F.sum("n")
+    runs = materialize(
         sizes.unpivot(group, None, "measure", "size")
-        .groupBy("measure")
-        .agg(
-            F.count("*").alias("n_groups"),
-            F.sum(size).alias("total"),
-            F.median(size).alias("median"),
-            F.max(size).alias("largest"),
-            F.min_by(group, F.struct(-size, group)).alias("largest_group"),
-            F.try_divide(F.max(size), F.avg(size)).alias("max_to_mean"),
-            F.when(F.sum(size) > 0, ceil_div(F.sum(size), F.max(size))).alias("useful_partitions"),
-        )
+        .groupBy("measure", "size")
+        .agg(F.count("*").alias("n"), F.min(group).alias("first_group"))
+    )
+    counted = attach(runs, runs.groupBy("measure").agg(n_groups.alias("n_all")), ["measure"])
+    ranked = with_offset(counted, ["measure"], ["size"], "n_before", F.col("n"))
+    is_middle = F.col("n_all").between(2 * F.col("n_before"), 2 * (F.col("n_before") + F.col("n")))
+    whole = F.sum(size * F.col("n"))
+    return ranked.groupBy("measure").agg(
+        n_groups.alias("n_groups"),
+        whole.alias("total"),
+        F.avg(F.when(is_middle, size)).alias("median"),
+        F.max(size).alias("largest"),
+        F.max_by("first_group", size).alias("largest_group"),
+        F.try_divide(F.max(size), whole / n_groups).alias("max_to_mean"),
+        F.when(whole > 0, ceil_div(whole, F.max(size))).alias("useful_partitions"),
     )
 
 
