@@ -4,7 +4,7 @@ The measures and most default limits follow Rae et al., "Scaling Language Models
 shuffled and no Python runs on executors.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -64,7 +64,7 @@ def judge_quality(
     A word is a run of anything but ASCII white space, and a line counts if it holds a word.
 
     * ``n_words``, ``n_lines``; ``word_chars``, the code points in words.
-    * ``n_symbols``, the characters among ``#*$%&|<>``; ``n_stop_words``, in any case.
+    * ``n_symbols``, the characters among ``#*$%&|<>``; ``n_stop_words``, also in capitals.
     * ``n_repeat_words``, the words within a phrase of three that the text holds more than once.
     * ``n_dup_lines``, those equal to an earlier one; ``n_bullet_lines``; ``n_ellipsis_lines``.
     * Per word: ``mean_word_length``, ``symbol_ratio``, ``stop_word_ratio``, ``repeat_word_ratio``.
@@ -138,27 +138,39 @@ def _ratios(counted: Column) -> dict[str, Column]:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal phrases together, so a long text costs n log n and not n squared."""
+    """Phrases whose hashes repeat are suspects, and only those are spelled out and compared."""
 
-    def phrase_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + step] for step in range(_PHRASE_WORDS)))
-        return _struct({"phrase": phrase, "start": start})
+    def phrase(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_PHRASE_WORDS)]
 
-    def covered(ordered: Column) -> Column:
-        def places(rank: Column) -> Column:
-            start = ordered[rank]["start"]
-            return F.sequence(start, start + (_PHRASE_WORDS - 1))
+    def hash_above_start(start: Column) -> Column:
+        return F.shiftleft(F.hash(*phrase(start)).cast("long"), 32) + start
 
-        def equals_previous(rank: Column) -> Column:
-            return ordered[rank]["phrase"] == ordered[rank - 1]["phrase"]
+    def spelled(hashed: Column) -> Column:
+        start = hashed.bitwiseAND(2**32 - 1).cast("int")
+        return _struct({"phrase": F.concat_ws(" ", *phrase(start)), "start": start})
 
-        twins = F.filter(F.sequence(F.lit(1), last_start), equals_previous)
-        spans = F.transform(twins, lambda rank: F.concat(places(rank - 1), places(rank)))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def places(repeat: Column) -> Column:
+        return F.sequence(repeat["start"], repeat["start"] + (_PHRASE_WORDS - 1))
 
     last_start = F.size(words) - _PHRASE_WORDS
-    phrases = F.transform(F.sequence(F.lit(0), last_start), phrase_at)
-    return F.when(last_start > 0, let(F.sort_array(phrases), covered)).otherwise(0)
+    hashes = F.transform(F.sequence(F.lit(0), last_start), hash_above_start)
+    suspects = _with_a_twin(hashes, lambda hashed: F.shiftright(hashed, 32))
+    repeats = _with_a_twin(F.transform(suspects, spelled), lambda suspect: suspect["phrase"])
+    n_covered = F.size(F.array_distinct(F.flatten(F.transform(repeats, places))))
+    return F.when(last_start > 0, n_covered).otherwise(0)
+
+
+def _with_a_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share the key they sort by. A long array costs n log n, not n squared."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, rank - 1)), key(F.get(ordered, rank + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), among)
 
 
 def _name_if_failed(rule: Rule, measures: dict[str, Column]) -> Column:

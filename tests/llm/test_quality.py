@@ -15,7 +15,8 @@ def plain_counts(text):
     lines = [line for line in text.split("\n") if line.strip(" \t\r\x0b\x0c")]
     phrases = list(zip(words, words[1:], words[2:]))
     seen = Counter(phrases)
-    repeated = {at + step for at, phrase in enumerate(phrases) if seen[phrase] > 1 for step in (0, 1, 2)}
+    starts = [at for at, phrase in enumerate(phrases) if seen[phrase] > 1]
+    repeated = {at + step for at in starts for step in range(3)}
     n_symbols = sum(character in "#*$%&|<>" for character in text)
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -58,7 +59,7 @@ def test_limits_are_included_and_come_from_the_table(spark):
 def test_the_rules_need_no_python_and_no_shuffle_and_split_each_text_once(spark, corpus_dir):
     plan = plan_of(keep_good_quality(spark.read.parquet(f"{corpus_dir}/documents.parquet")))
     assert not re.search("Python|Arrow|Exchange", plan)
-    assert plan.count("sort_array") == 1
+    assert plan.count(r"[^\x20\x09-\x0D]+, 0)") == 1
 
 
 def test_the_report_equals_its_sql(spark, corpus_dir, stated):
