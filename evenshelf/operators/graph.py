@@ -9,6 +9,7 @@ from evenshelf.operators.skew import size_in_memory, sized_for_join, union_all
 from evenshelf.scratch import materialize, materialize_measuring
 
 _MAX_LOOSE_LEVELS = 8
+_EDGES_PER_TASK = 20_000
 
 
 def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -39,16 +40,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edge is left. That shrinks any graph by a constant factor, long chains included (Boegeholz,
     Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges, n_edges = _store_undirected(edges)
+    edges, n_edges = materialize_measuring(_undirected(edges), F.count("*"))
     merges = []
     while n_edges or not merges:
-        leaders = _lowest_neighbours(edges, seed=len(merges))
+        # Most passes see few edges, and would otherwise spend their time on empty tasks.
+        n_tasks = n_edges // _EDGES_PER_TASK + 1
+        edges = edges.coalesce(n_tasks)
+        leaders = _lowest_neighbours(edges, seed=len(merges)).coalesce(n_tasks)
         leaders, n_bytes = materialize_measuring(leaders, size_in_memory(leaders))
         merges.append((leaders, n_bytes))
         for end in ("source", "target"):
             edges = edges.join(sized_for_join(leaders.toDF(end, "leader"), n_bytes), end)
             edges = edges.drop(end).withColumnRenamed("leader", end)
-        edges, n_edges = _store_undirected(edges)
+        edges, n_edges = materialize_measuring(_undirected(edges).coalesce(n_tasks), F.count("*"))
 
     labels, n_bytes = merges.pop()
     for leaders, n_leader_bytes in reversed(merges):
@@ -58,11 +62,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.toDF("node", "component")
 
 
-def _store_undirected(edges: DataFrame) -> tuple[DataFrame, int]:
+def _undirected(edges: DataFrame) -> DataFrame:
     ends = ("source", "target")
     ordered = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-    links = ordered.where(F.col("source") != F.col("target")).distinct()
-    return materialize_measuring(links, F.count("*"))
+    return ordered.where(F.col("source") != F.col("target")).distinct()
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
