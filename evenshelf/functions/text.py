@@ -93,10 +93,12 @@ def strip_boilerplate(
 
     def outcome(lines: Column) -> Column:
         body = F.substr(F.regexp_replace(lines, _LINE_END, " "), F.lit(2))
+        # Unless the text ends as its body does, a footer follows and no second walk is needed.
+        ends_alike = F.endswith(F.btrim(text, F.lit("\r\n")), F.btrim(lines, F.lit("\r\n")))
         return F.struct(
             F.coalesce(body, F.when(text.isNotNull(), "")).alias("body"),
             lines.isNotNull().alias("has_start"),
-            (lines.isNotNull() & text.rlike(a_line_follows)).alias("has_end"),
+            (lines.isNotNull() & (~ends_alike | text.rlike(a_line_follows))).alias("has_end"),
         )
 
     return let(body_lines(text, start_markers, end_markers), outcome)
