@@ -31,7 +31,9 @@ from evenshelf.scratch import materialize, store_table
 MAX_TRAINING_DOCS = 20_000
 MAX_TRAINING_BYTES = 48 << 20
 OFFENDING_SCORE = 0.5
-STEM_LENGTHS = (5, 7)
+
+# The forms of one insult share a stem, whose length differs from word to word.
+STEM_LENGTHS = range(3, 9)
 
 # A cue is in this many toxic documents at least, and this many times likelier there than elsewhere.
 MIN_CUE_DOCS = 2

@@ -47,6 +47,15 @@ def test_a_bounded_sample_is_enough(spark):
     assert n_wrong(spark, fit_toxicity_model(labelled, max_docs=100, max_bytes=40_000)) <= 4
 
 
+def test_unseen_forms_of_an_insult_are_known_by_their_short_stem(spark):
+    endings = ["a", "en", "is", "or", "um", "yx"]
+    toxic = [(f"{prose(seed, 40)} qux{endings[seed % 6]}", 1) for seed in range(60)]
+    clean = [(prose(seed, 40), 0) for seed in range(60, 300)]
+    fitted = fit_toxicity_model(frame(spark, toxic + clean, LABELLED))
+    scored = by_id(fitted.score(documents(spark, ["You quxling.", "You quailing."])))
+    assert [row.score >= 0.7 for row in scored] == [True, False]
+
+
 def test_offending_sentences_are_located_in_code_points(spark, model):
     text = "Déjà 😀 vu. You ZORBLAX, you! Fine again\n«vumpkin» here\nThe end"
     _, row = by_id(model.score(documents(spark, ["é" * 9, text]).coalesce(1)))
