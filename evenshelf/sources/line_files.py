@@ -38,10 +38,13 @@ def write_lines(lines: DataFrame, folder: str, order: str) -> None:
 
 
 def restore_line_files(lines: DataFrame, folder: str) -> None:
-    """Write a table of lines back as the separate text files that its ``file_name`` records."""
+    """Write a table of lines back as the separate text files that its ``file_name`` records.
+
+    Each becomes a folder. A file too large for one task is written there in consecutive parts.
+    """
     # A recorded name may be anything, so it is cut down to what every file system accepts.
     portable = F.regexp_replace(F.right("file_name", F.lit(100)), "[^A-Za-z0-9.-]", "_")
-    named = lines.withColumn("file", portable).repartition("file")
+    named = lines.withColumn("file", portable).repartitionByRange("file", "line_id")
     in_files = named.sortWithinPartitions("file", "line_id")
     texts = in_files.select("file", as_single_line(F.col("line_text")))
     texts.write.partitionBy("file").text(folder)
