@@ -14,7 +14,7 @@ from evenshelf import limits
 from evenshelf.functions.numbers import highest_first
 from evenshelf.functions.text import STOP_WORDS
 from evenshelf.operators.keyed import top_k
-from evenshelf.operators.skew import lookup_table, size_in_memory, union_all
+from evenshelf.operators.skew import join_null_safe, lookup_table, size_in_memory, union_all
 from evenshelf.operators.tfidf import count_terms, document_frequency, term_frequency
 from evenshelf.scratch import materialize_measuring
 
@@ -59,15 +59,34 @@ class Searches:
         The ids travel in arrays of bounded length that are unpacked where the rows lie, so the
         multiplied rows are never shuffled here.
         """
-        n_batches = self.n_queries // _QUERIES_PER_BATCH + 1
-        batch = F.pmod(F.hash("query_id"), F.lit(n_batches)).alias("_batch")
-        batches = self.bags.groupBy(batch).agg(F.collect_list("query_id").alias("_ids"))
-        return (
-            rows.withColumn("_batch", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))))
-            .join(self._for_join(batches), "_batch")
-            .withColumn("query_id", F.explode("_ids"))
-            .drop("_batch", "_ids")
-        )
+        return self._unpack(self._for_each_batch(rows))
+
+    def answer_each(self, rows: DataFrame, answers: DataFrame, key: str) -> DataFrame:
+        """As ``for_each``, with the ``_answer`` listed for the query and ``key``, or else null.
+
+        A batch's answers fit one small map, so a row is shuffled once per batch, not per query.
+        """
+        by_query = F.map_from_entries(F.collect_list(F.struct("query_id", "_answer")))
+        maps = answers.groupBy(key, self._batch()).agg(by_query.alias("_answers"))
+        answered = join_null_safe(self._for_each_batch(rows), maps, [key, "_batch"], "left")
+        answer = F.try_element_at("_answers", "query_id")
+        return self._unpack(answered).withColumn("_answer", answer).drop("_answers")
+
+    @property
+    def _n_batches(self) -> int:
+        return self.n_queries // _QUERIES_PER_BATCH + 1
+
+    def _batch(self) -> Column:
+        return F.pmod(F.hash("query_id"), F.lit(self._n_batches)).alias("_batch")
+
+    def _for_each_batch(self, rows: DataFrame) -> DataFrame:
+        numbers = F.sequence(F.lit(0), F.lit(self._n_batches - 1))
+        return rows.withColumn("_batch", F.explode(numbers))
+
+    def _unpack(self, batched: DataFrame) -> DataFrame:
+        batches = self.bags.groupBy(self._batch()).agg(F.collect_list("query_id").alias("_ids"))
+        with_ids = batched.join(self._for_join(batches), "_batch")
+        return with_ids.withColumn("query_id", F.explode("_ids")).drop("_batch", "_ids")
 
     def _for_join(self, table: DataFrame) -> DataFrame:
         """Every table made from the bags has at most one short row per query or per term."""
@@ -92,16 +111,9 @@ def score_matches(index: DataFrame, searches: Searches, keys: Sequence[str]) ->
 
 def score_all(index: DataFrame, documents: DataFrame, searches: Searches, key: str) -> DataFrame:
     """Every document's columns with its ``score`` for every query."""
-    scores = F.map_from_entries(F.collect_list(F.struct("query_id", "score"))).alias("_scores")
-    matches = score_matches(index, searches, [key])
-    if searches.n_queries > _QUERIES_PER_BATCH:
-        scored = searches.for_each(documents).join(matches, ["query_id", key], "left")
-        return scored.fillna(0.0, ["score"])
-
-    # A few queries' scores fit one small map, so each document is shuffled once, not per query.
-    scored = searches.for_each(documents.join(matches.groupBy(key).agg(scores), key, "left"))
-    score = F.coalesce(F.try_element_at("_scores", "query_id"), F.lit(0.0))
-    return scored.withColumn("score", score).drop("_scores")
+    scores = score_matches(index, searches, [key]).withColumnRenamed("score", "_answer")
+    scored = searches.answer_each(documents, scores, key)
+    return scored.withColumn("score", F.coalesce("_answer", F.lit(0.0))).drop("_answer")
 
 
 def best_overall(
@@ -129,28 +141,42 @@ def best_per_group(
     group: str,
     k: int = 1,
     within: DataFrame | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each query's ``k`` best documents of every group, as in ``best_overall``.
 
-    ``within`` narrows the search to the pairs of query_id and group that it lists.
+    ``within`` narrows the search to the pairs of query_id and group that it lists, and ``carry``
+    names further columns of ``documents`` to return. Only groups with a match are ranked for a
+    query. The others answer with their first documents, which are repeated after the last shuffle.
     """
     contest = ["query_id", group]
-    members = documents.select(group, key)
-    first_members = top_k(members, [group], [key], k).drop("rank")
+    members = documents.select(group, key, *carry)
+    first_members = top_k(members, [group], [key], k)
     matches = score_matches(index, searches, [group, key])
-    if within is None:
-        first_members = searches.for_each(first_members)
-    else:
-        wanted = lookup_table(within.select(*contest).distinct())
-        first_members = first_members.join(wanted, group)
-        matches = matches.join(wanted, contest, "left_semi")
-
-    unmatched = [first_members]
+    if within is not None:
+        within = lookup_table(within.select(*contest).distinct())
+        matches = matches.join(within, contest, "left_semi")
     matches, n_sunk = materialize_measuring(matches, _count_sunk())
+
+    def entered(entrants: DataFrame, contests: DataFrame) -> DataFrame:
+        return join_null_safe(entrants.select(group, key), contests, [group], "inner")
+
+    contested = matches.select(*contest).distinct() if within is None else within
+    unmatched = [entered(first_members, contested)]
     if n_sunk:
         sunk = matches.where(F.col("score") < 0).select(*contest).distinct()
-        unmatched.append(members.join(lookup_table(sunk), group))
-    return _rank(matches, unmatched, contest, key, k)
+        unmatched.append(entered(members, lookup_table(sunk)))
+    ranked = _rank(matches, unmatched, contest, key, k)
+    if carry:
+        ranked = ranked.join(members.drop(group), key).select(*ranked.columns, *carry)
+    if within is not None:
+        return ranked
+
+    places = F.collect_list(F.struct(*ranked.drop(*contest).columns))
+    answers = ranked.groupBy(*contest).agg(places.alias("_answer"))
+    defaults = _without_match(first_members).groupBy(group).agg(places.alias("_default"))
+    answered = searches.answer_each(defaults, answers, group)
+    return answered.select(*contest, F.inline(F.coalesce("_answer", "_default")))
 
 
 def term_coverage(bags: DataFrame, index: DataFrame, searches: Searches) -> DataFrame:
@@ -170,13 +196,16 @@ def _count_sunk() -> Column:
     return F.count_if(F.col("score") < 0)
 
 
+def _without_match(documents: DataFrame) -> DataFrame:
+    return documents.withColumns({"score": F.lit(0.0), "n_matched": F.lit(0)})
+
+
 def _rank(
     matches: DataFrame, unmatched: Sequence[DataFrame], contest: Sequence[str], key: str, k: int
 ) -> DataFrame:
     """Rank the matches together with documents that score 0 unless they are among the matches."""
-    zeros = union_all(unmatched).withColumns({"score": F.lit(0.0), "n_matched": F.lit(0)})
     contenders = (
-        matches.unionByName(zeros)
+        matches.unionByName(_without_match(union_all(unmatched)))
         .groupBy(*contest, key)
         .agg(F.sum("score").alias("score"), F.max("n_matched").alias("n_matched"))
     )

@@ -24,10 +24,10 @@ def best_books_by_shelf(
 ) -> DataFrame:
     """The ``k`` books of each shelf to which a query's terms matter most."""
     index, searches = _open(spark, index_folder, queries)
-    documents = index.documents()
-    best = search.best_per_group(index.weights(), documents, searches, "entry_id", "shelf_url", k)
-    titled = best.join(documents.select("entry_id", "title"), "entry_id")
-    return titled.select("query_id", "shelf_url", "rank", "entry_id", "title", "score")
+    best = search.best_per_group(
+        index.weights(), index.documents(), searches, "entry_id", "shelf_url", k, carry=["title"]
+    )
+    return best.select("query_id", "shelf_url", "rank", "entry_id", "title", "score")
 
 
 def best_shelves(

@@ -39,9 +39,8 @@ def best_book_per_shelf(spark: SparkSession, data_dir: str) -> DataFrame:
     bags, searches = inputs.bags_and_searches(spark, data_dir, "shelf_url")
     entries = read_table(spark, data_dir, "shelf_texts")
     index = tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url", only=searches.vocabulary())
-    best = search.best_per_group(index, entries, searches, "entry_id", "shelf_url")
-    titled = best.join(entries.select("entry_id", "title"), "entry_id")
-    return titled.select("query_id", "shelf_url", "entry_id", "title", "score")
+    best = search.best_per_group(index, entries, searches, "entry_id", "shelf_url", carry=["title"])
+    return best.select("query_id", "shelf_url", "entry_id", "title", "score")
 
 
 def best_shelves(spark: SparkSession, data_dir: str) -> DataFrame:

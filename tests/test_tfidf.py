@@ -216,3 +216,21 @@ def test_best_documents_of_each_group(spark, either_plan):
     best = search.best_per_group(index, bags, searches_of(spark, QUERIES), "entry_id", "shelf", 2)
     expected = [row for texts in by_shelf(books).values() for row in best_rows(texts, 2)]
     assert tuples(best, "query_id", "entry_id", "rank", "score") == sorted(expected)
+
+
+def test_groups_without_a_match_are_not_shuffled_per_query(spark, either_plan):
+    books = [(f"s{key}" if key else None, key, f"w{key}") for key in range(200)]
+    bags = bags_of(spark, books)
+    documents = bags.withColumn("title", F.concat(F.lit("Book "), "entry_id"))
+    index = bags.select("shelf", "entry_id", F.explode("terms").alias("term"))
+    searches = searches_of(spark, [f"w{number}" for number in range(300)])
+    index = index.withColumn("weight", F.lit(1.0))
+    best = search.best_per_group(index, documents, searches, "entry_id", "shelf", carry=["title"])
+
+    exchanges = [node for node in plan_nodes(best) if node.nodeName() == "Exchange"]
+    assert max(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges) <= 400
+    assert tuples(best, "query_id", "entry_id", "shelf", "title", "rank", "score") == [
+        (query, key, shelf, f"Book {key}", 1, float(query == key))
+        for query in range(300)
+        for shelf, key, _ in books
+    ]
