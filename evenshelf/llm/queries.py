@@ -15,7 +15,6 @@ from evenshelf.llm import (
     toxicity,
 )
 from evenshelf.llm.vocabularies import vocabulary_path
-from evenshelf.operators.skew import lookup_table
 from evenshelf.sources.tables import spread_if_small
 
 SCANNING_RANKS = "byte_bpe_50k.tiktoken"
@@ -80,7 +79,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the labels of a third of them."""
     docs, held_out = read_texts(spark, data_dir), _in_fold(1, n_folds=3)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity_model(docs.join(lookup_table(labels.where(~held_out)), "doc_id"))
+    model = toxicity.fit_toxicity_model(docs, labels.where(~held_out))
     spans = F.transform("offending", lambda span: F.concat_ws(":", span.start, span.end))
     return model.score(docs).select(
         "doc_id",

@@ -26,6 +26,7 @@ from evenshelf.llm.words import (
     is_among,
     split_terms,
 )
+from evenshelf.operators.skew import lookup_table
 from evenshelf.scratch import materialize, store_table
 
 MAX_TRAINING_DOCS = 20_000
@@ -79,37 +80,46 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame | None = None,
     label: str = "toxic",
+    key: str = "doc_id",
     text: str = "text",
     max_docs: int = MAX_TRAINING_DOCS,
     max_bytes: int = MAX_TRAINING_BYTES,
 ) -> ToxicityModel:
     """Learn from the rows whose label is 0 or 1; the others are ignored.
 
+    The label is a column of ``docs``, or else of ``labels``, which is joined by ``key``. That join
+    moves only the texts' hashes. A null key has no label, and a text with both counts as both.
+
     Of each class at most ``max_docs`` distinct whole texts with ``max_bytes`` in all are used,
     drawn by hash and weighted to stand for the rest. That bounds the model and what is collected to
     fit it. Without a toxic example the model has no cues, and scores every text near 0.
     """
-    sample, toxic, clean = _draw_sample(labelled, label, text, max_docs, max_bytes)
-    cues = _find_cues(sample, toxic.n_drawn, clean.n_drawn)
-    shared = labelled.sparkSession.sparkContext.broadcast(cues)
+    sizes = _labelled_sizes(docs, labels, label, key, text)
+    sizes = materialize(sizes.where(F.col("n_bytes") <= max_bytes).distinct())
+    toxic = _draw(sizes.where("is_toxic"), max_docs, max_bytes)
+    clean = _draw(sizes.where("NOT is_toxic"), max_docs, max_bytes)
+    sample = _fetch_texts(docs, text, pa.concat_tables([toxic.drawn, clean.drawn]))
+    cues = _find_cues(sample, len(toxic.drawn), len(clean.drawn))
+    shared = docs.sparkSession.sparkContext.broadcast(cues)
 
     def reduce_chunk(texts: pa.Array) -> pa.Array:
         return _cues_by_sentence(texts, shared.value)
 
     result = "n_sentences long, sentences array<array<int>>"
     reduced = with_fields(sample, per_text("text", lambda: reduce_chunk, result))
-    ordered = reduced.drop("text").where("n_sentences > 0").toArrow().sort_by("draw")
+    with_words = reduced.drop("text").where("n_sentences > 0").toArrow()
+    ordered = with_words.sort_by([("draw", "ascending"), ("is_toxic", "ascending")])
     weights, bias = noisy_or.fit_weights(_as_bags(ordered, toxic, clean), len(cues))
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 
 class _Draw(NamedTuple):
-    """The texts of one class up to a hash, and how many texts each of them stands for."""
+    """The hashes drawn from one class, and how many texts each of them stands for."""
 
-    last_hash: int | None
-    n_drawn: int
+    drawn: pa.Table
     importance: float
 
 
@@ -123,29 +133,31 @@ class _Sentences(NamedTuple):
     cue_of_hit: np.ndarray
 
 
-def _draw_sample(
-    labelled: DataFrame, label: str, text: str, max_docs: int, max_bytes: int
-) -> tuple[DataFrame, _Draw, _Draw]:
-    mark = F.col(label).try_cast("double")
-    rows = labelled.where(mark.isin(0, 1)).select(
-        (mark == 1).alias("is_toxic"), whole_text(text).alias("text")
-    )
-    rows = rows.withColumn("draw", F.xxhash64("text", "is_toxic"))
-    rows = rows.where(F.octet_length("text") <= max_bytes)
-    sizes = rows.select("is_toxic", "draw", F.octet_length("text").alias("n_bytes"))
-    sizes = materialize(sizes.distinct())
-
-    def draw(is_toxic: bool) -> _Draw:
-        of_class = sizes.where(F.col("is_toxic") == is_toxic)
-        lowest = of_class.orderBy("draw").limit(max_docs).toArrow()
-        n_drawn = int(np.count_nonzero(bounds_of(lowest["n_bytes"].to_numpy())[1:] <= max_bytes))
-        if not n_drawn:
-            return _Draw(None, 0, 1.0)
-        return _Draw(lowest["draw"][n_drawn - 1].as_py(), n_drawn, of_class.count() / n_drawn)
-
-    toxic, clean = draw(True), draw(False)
-    last_hash = F.when(F.col("is_toxic"), toxic.last_hash).otherwise(clean.last_hash)
-    return store_table(rows.where(F.col("draw") <= last_hash).distinct(), "sample"), toxic, clean
+def _labelled_sizes(
+    docs: DataFrame, labels: DataFrame | None, label: str, key: str, text: str
+) -> DataFrame:
+    """For every labelled text ``is_toxic``, its hash as ``draw``, and its ``n_bytes``."""
+    whole, mark = whole_text(text), F.col(label).try_cast("double")
+    measures = F.xxhash64(whole).alias("draw"), F.octet_length(whole).alias("n_bytes")
+    is_toxic, join_key = (mark == 1).alias("is_toxic"), F.col(key).alias("key")
+    if labels is None:
+        return docs.where(mark.isin(0, 1)).select(*measures, is_toxic)
+    classes = lookup_table(labels.where(mark.isin(0, 1)).select(join_key, is_toxic).distinct())
+    return docs.select(join_key, *measures).join(classes, "key").drop("key")
+
+
+def _draw(sizes: DataFrame, max_docs: int, max_bytes: int) -> _Draw:
+    lowest = sizes.orderBy("draw").limit(max_docs).toArrow()
+    n_drawn = int(np.count_nonzero(bounds_of(lowest["n_bytes"].to_numpy())[1:] <= max_bytes))
+    importance = sizes.count() / n_drawn if n_drawn else 1.0
+    return _Draw(lowest.select(["draw", "is_toxic"])[:n_drawn], importance)
+
+
+def _fetch_texts(docs: DataFrame, text: str, drawn: pa.Table) -> DataFrame:
+    """One copy of each drawn text. The sample's own bound limits the broadcast."""
+    texts = docs.select(whole_text(text).alias("text")).withColumn("draw", F.xxhash64("text"))
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(drawn))
+    return store_table(texts.join(wanted, "draw").distinct(), "sample")
 
 
 def _find_cues(sample: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:

@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from evenshelf.llm import noisy_or, queries
+from evenshelf import limits
+from evenshelf.llm import noisy_or, queries, toxicity
 from evenshelf.llm.toxicity import ToxicityModel, fit_toxicity_model
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
-from tests.support import frame
+from tests.support import frame, plan_nodes, settings
 
 INSULTS = ["zorblax", "quixnob", "vumpkin", "jogglub"]
 LABELLED = "text string, toxic int"
@@ -47,6 +48,30 @@ def test_a_bounded_sample_is_enough(spark):
     assert n_wrong(spark, fit_toxicity_model(labelled, max_docs=100, max_bytes=40_000)) <= 4
 
 
+def test_labels_too_many_to_broadcast_move_no_text_beyond_the_sample(spark, monkeypatch):
+    rows = [(seed, *example(seed)) for seed in range(600)]
+    labelled = frame(spark, [*rows, rows[0], (None, None, None)], f"doc_id long, {LABELLED}")
+    expected, n_texts_moved = fit_toxicity_model(labelled, max_docs=40), []
+
+    def watching(store):
+        def watched(table, *label):
+            for node in plan_nodes(table):
+                if node.nodeName() == "Exchange" and "text#" in node.output().toString():
+                    n_texts_moved.append(node.metrics().apply("shuffleRecordsWritten").value())
+            return store(table, *label)
+
+        return watched
+
+    for name in ("materialize", "store_table"):
+        monkeypatch.setattr(toxicity, name, watching(getattr(toxicity, name)))
+    joining = {limits.BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, joining):
+        fitted = fit_toxicity_model(labelled.drop("toxic"), labelled.drop("text"), max_docs=40)
+    assert sum(n_texts_moved) == 80
+    np.testing.assert_array_equal(fitted.cues, expected.cues)
+    np.testing.assert_allclose(fitted.weights, expected.weights)
+
+
 def test_unseen_forms_of_an_insult_are_known_by_their_short_stem(spark):
     endings = ["a", "en", "is", "or", "um", "yx"]
     toxic = [(f"{prose(seed, 40)} qux{endings[seed % 6]}", 1) for seed in range(60)]
