@@ -146,20 +146,25 @@ def apply_per_group(
     schema: StructType | str,
     order: Sequence[str] = (),
     n_partitions: int | None = None,
+    weights: DataFrame | None = None,
 ) -> DataFrame:
     """Call ``function`` once on each whole group, over partitions balanced by row count.
 
     The function is given the group as an iterator of pandas chunks, sorted by ``order``, and
     returns a frame of ``schema``. It need not hold a large group in memory, but one task does read
     all of it: express work that can be split as an aggregate instead.
+
+    ``rows`` is scanned twice, first only to count it. Where that is costly, give ``weights``
+    (group, weight) from a cheaper source. A group without a weight fails the job.
     """
 
     def call(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield function(chunks)
 
     n_partitions = n_partitions or full_width(rows)
-    rows = materialize(rows)
-    assignment = add_to_lightest(group_weights(rows, group, [F.count("*")]), group, n_partitions)
+    if weights is None:
+        weights = group_weights(rows, group, [F.count("*")])
+    assignment = add_to_lightest(weights, group, n_partitions)
     # With the bin among the grouping keys, Spark keeps the balanced partitions as they are.
     return (
         _move_all(rows, assignment, group, n_partitions)

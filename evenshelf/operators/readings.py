@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from evenshelf.functions import clock
 from evenshelf.operators.keyed import Screened, in_order, newest, screen
-from evenshelf.operators.layout import apply_per_group
+from evenshelf.operators.layout import apply_per_group, group_weights
 
 READING_KEY = ["meter_id", "read_at"]
 LATE_AFTER_MICROS = 2 * 3600 * 10**6
@@ -89,11 +89,15 @@ def control_totals(deliveries: DataFrame) -> DataFrame:
     return totals.select(deliveries.agg(F.count("*")).scalar().alias("n_delivered"), "*")
 
 
-def peak_loads(readings: DataFrame) -> DataFrame:
-    """Each transformer's peak and smoothed peak load, found by a function on its whole group."""
-    micros = F.unix_micros("read_at").alias("micros")
-    narrow = readings.select("transformer_id", "meter_id", micros, "wh")
-    peaks = apply_per_group(narrow, "transformer_id", find_peaks, PEAK_SCHEMA, order=["meter_id"])
+def peak_loads(deliveries: DataFrame) -> DataFrame:
+    """Each transformer's peak and smoothed peak load, found by a function on its valid readings.
+
+    Transformers are balanced by their readings as delivered, which one narrow scan counts.
+    """
+    group, micros = "transformer_id", F.unix_micros("read_at").alias("micros")
+    weights = group_weights(screen_readings(deliveries).accepted, group, [F.count("*")])
+    narrow = valid_readings(deliveries).select(group, "meter_id", micros, "wh")
+    peaks = apply_per_group(narrow, group, find_peaks, PEAK_SCHEMA, ["meter_id"], weights=weights)
     timed = peaks.withColumn("peak_micros", F.timestamp_micros("peak_micros"))
     return timed.withColumnRenamed("peak_micros", "peak_at")
 

@@ -32,7 +32,7 @@ def network_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_per_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transformer's peak and sustained peak, from a Python function on its whole group."""
-    return readings.peak_loads(readings.valid_readings(_deliveries(spark, data_dir)))
+    return readings.peak_loads(_deliveries(spark, data_dir))
 
 
 def transformer_model_trials(spark: SparkSession, data_dir: str) -> DataFrame:
