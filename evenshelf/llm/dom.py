@@ -2,10 +2,12 @@
 
 import re
 from collections import Counter, defaultdict
-from functools import cache
+from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+import numpy as np
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that a text uses any number of times. Siblings with the same label share one node.
@@ -51,9 +53,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"(?:article|entry|node|page|post|story)[-_]?\d+|\d{3,}")
 _STATE_NAME = re.compile(r"(?:category|has|no|tag|with)[-_].*|.*[-_](?:closed|enabled|open)")
 
-# Beyond these, further elements share a node with their like. All of their text is still read.
+# Beyond this, further elements share a node with their like. All of their text is still read.
 _MAX_DEPTH = 64
-_MAX_CHILDREN = 48
 
 
 class Node(NamedTuple):
@@ -102,34 +103,101 @@ def match_trees(layout: list[Node], seed: list[Node]) -> dict[int, int]:
     if layout == seed:
         return {number: number for number in range(len(layout))}
     own, other = children_of(layout), children_of(seed)
+    shapes = _Shapes(layout, seed)
+    matched = [(0, 0)]
+    for node, partner in matched:
+        rows, columns = own[node], other[partner]
+        pairs = shapes.align([shapes.own[n] for n in rows], [shapes.other[n] for n in columns])
+        matched += [(rows[i], columns[j]) for i, j in pairs]
+    return dict(matched)
 
-    def size(node: int, partner: int) -> int:
-        alike = layout[node].tag == seed[partner].tag and layout[node].name == seed[partner].name
-        return 1 + table(node, partner)[0][0] if alike else 0
 
-    @cache
-    def table(node: int, partner: int) -> list[list[int]]:
-        rows, columns = own[node], other[partner]
-        best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
-        for i in reversed(range(len(rows))):
-            for j in reversed(range(len(columns))):
-                paired = best[i + 1][j + 1] + size(rows[i], columns[j])
-                best[i][j] = max(paired, best[i + 1][j], best[i][j + 1])
-        return best
+def is_namesake(node: Node, model: Node) -> bool:
+    """Whether ``node`` equals ``model``, or is an early one of its series, as p7 is of p100."""
+    if "#" in model.name:
+        node, model = (n._replace(name=re.sub(r"\d+", "#", n.name)) for n in (node, model))
+    return node == model
+
+
+class _Shapes:
+    """The subtrees of two layouts, numbered so that equal ones are compared only once."""
+
+    def __init__(self, layout: list[Node], seed: list[Node]):
+        labels = [[(node.tag, node.name) for node in tree] for tree in (layout, seed)]
+        shared, numbers = set(labels[0]) & set(labels[1]), {}
+        self.own, self.other = [0] * len(layout), [0] * len(seed)
+        for tree, label, shapes in zip((layout, seed), labels, (self.own, self.other)):
+            for node, children in reversed(list(enumerate(children_of(tree)))):
+                # A label that only one layout has pairs with nothing, so it tells no shapes apart.
+                parts = tuple(shapes[child] for child in children if label[child] in shared)
+                shapes[node] = numbers.setdefault((label[node], parts), len(numbers))
+        self._labels, self._parts = zip(*numbers)
+        self._sizes: dict[tuple[int, int], int] = {}
+
+    def align(self, rows: Sequence[int], columns: Sequence[int]) -> list[tuple[int, int]]:
+        """The places to pair in two runs of sibling shapes, so that the most nodes match."""
+        pending = self._unmeasured(rows, columns)
+        while pending:
+            if (pair := pending.pop()) in self._sizes:
+                continue
+            own, other = (self._parts[shape] for shape in pair)
+            if missing := self._unmeasured(own, other):
+                pending += [pair, *missing]
+            else:
+                sizes = (self._sizes[own[i], other[j]] for i, j in self._pairs(own, other))
+                self._sizes[pair] = 1 + sum(sizes)
+        return list(self._pairs(rows, columns))
+
+    def _unmeasured(self, rows: Sequence[int], columns: Sequence[int]) -> list[tuple[int, int]]:
+        start = _n_leading_equal(rows, columns)
+        places = self._places(columns[start:])
+        pairs = [(row, row) for row in set(rows[:start])]
+        pairs += [(row, shape) for row in set(rows[start:]) for shape in places[self._labels[row]]]
+        return [pair for pair in pairs if pair not in self._sizes]
+
+    def _pairs(self, rows: Sequence[int], columns: Sequence[int]) -> Iterator[tuple[int, int]]:
+        start = _n_leading_equal(rows, columns)
+        yield from zip(range(start), range(start))
+        rows, columns = rows[start:], columns[start:]
+        if not rows or not columns:
+            return
 
-    matched = [(0, 0)]
-    for node, partner in matched:
-        best, rows, columns, i, j = table(node, partner), own[node], other[partner], 0, 0
-        while best[i][j]:
-            gain = size(rows[i], columns[j])
-            if gain and best[i][j] == best[i + 1][j + 1] + gain:
-                matched.append((rows[i], columns[j]))
+        # Of the table of best sizes only one row is kept, and two bits a cell for the way back.
+        places, below, choices = self._places(columns), np.zeros(len(columns) + 1, np.int32), []
+        for row in reversed(rows):
+            gains = np.zeros(len(columns), np.int32)
+            for shape, at in places[self._labels[row]].items():
+                gains[at] = self._sizes[row, shape]
+            paired = below[1:] + gains
+            best = np.maximum.accumulate(np.maximum(paired, below[:-1])[::-1])[::-1]
+            flags = [(gains > 0) & (best == paired), best == below[:-1]]
+            choices.append(np.packbits(flags, axis=1, bitorder="little"))
+            below[:-1] = best
+
+        i = j = 0
+        while i < len(rows) and j < len(columns):
+            is_paired, is_skipped = choices[-1 - i][:, j // 8] >> j % 8 & 1
+            if is_paired:
+                yield start + i, start + j
                 i, j = i + 1, j + 1
-            elif best[i][j] == best[i + 1][j]:
+            elif is_skipped:
                 i += 1
             else:
                 j += 1
-    return dict(matched)
+
+    def _places(self, shapes: Sequence[int]) -> dict[tuple[str, str], dict[int, np.ndarray]]:
+        """Where each shape stands, by its label."""
+        by_shape, by_label = defaultdict(list), defaultdict(dict)
+        for place, shape in enumerate(shapes):
+            by_shape[shape].append(place)
+        for shape, places in by_shape.items():
+            by_label[self._labels[shape]][shape] = np.array(places)
+        return by_label
+
+
+def _n_leading_equal(rows: Sequence[int], columns: Sequence[int]) -> int:
+    differing = (place for place, (row, column) in enumerate(zip(rows, columns)) if row != column)
+    return next(differing, min(len(rows), len(columns)))
 
 
 def _describe(tag: str, attributes: dict[str, str | None]) -> tuple[str, str]:
@@ -169,7 +237,7 @@ class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.nodes, self.blocks = [Node(-1, "page", "", "")], []
-        self._children: list[list[int]] = [[]]
+        self._prose_nodes: dict[Node, int] = {}
         self._open, self._n_open = [_Open("page", 0, 0, 0, False, False)], Counter()
         self._parts, self._link_chars, self._texts_by_node = [], 0, defaultdict(set)
 
@@ -225,18 +293,12 @@ class _Reader(HTMLParser):
         self._push(_Open(tag, node, len(self._open), outer.depth + 1, outer.is_link, False))
 
     def _node_for(self, wanted: Node) -> int:
-        siblings = self._children[wanted.parent]
-        is_crowded = len(siblings) >= _MAX_CHILDREN
-        if is_crowded:
-            wanted = wanted._replace(name="")
-        if is_crowded or wanted.tag in PROSE:
-            for sibling in siblings:
-                if self.nodes[sibling] == wanted:
-                    return sibling
-        siblings.append(len(self.nodes))
-        self.nodes.append(wanted)
-        self._children.append([])
-        return siblings[-1]
+        number = len(self.nodes)
+        if wanted.tag in PROSE:
+            number = self._prose_nodes.setdefault(wanted, number)
+        if number == len(self.nodes):
+            self.nodes.append(wanted)
+        return number
 
     def _push(self, element: _Open):
         self._open.append(element)

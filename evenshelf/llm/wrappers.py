@@ -131,7 +131,7 @@ class _Page:
         if layout[number].role == dom.ARTICLE or not children:
             return [number]
         best = max(marked or children, key=weights.__getitem__)
-        alike = [child for child in children if layout[child] == layout[best]]
+        alike = [child for child in children if dom.is_namesake(layout[child], layout[best])]
         is_named = layout[best].name or layout[best].tag in ("article", "section")
         chosen = alike if is_named or len(alike) > _MAX_PAGE_PARTS else [best]
 

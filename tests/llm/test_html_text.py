@@ -90,6 +90,37 @@ def test_articles_are_extracted_whole_and_alone(spark, either_plan):
     assert [(row.site, row.text[:200]) for row in extracted if row.text != row.expected] == []
 
 
+def wrongly_extracted(spark, rows):
+    pages = frame(spark, rows, "name string, url string, html string, expected string")
+    extracted = extract_main_text(pages).collect()
+    assert len(extracted) == len(rows)
+    return [(row.name, row.url) for row in extracted if row.text != row.expected]
+
+
+def test_any_number_of_named_siblings_is_extracted_whole(spark):
+    forms = [
+        ("<main>{}</main>", "<article class=entry><p>{text}</p></article>"),
+        ("<div class=body>{}</div>", "<div class=para>{text}</div>"),
+        ("<div class=body>{}</div>", "<section class=x>{text}</section>"),
+        ("<div class=body>{}</div>", "<div id=para{place}>{text}</div>"),
+    ]
+    rows = []
+    for form, (outer, inner) in enumerate(forms):
+        for n in (48, 49, 60, 200, 400):
+            texts = [prose((n, place), 12) for place in range(n)]
+            body = "".join(inner.format(place=place, text=text) for place, text in enumerate(texts))
+            page = f"<nav>Home</nav>{outer.format(body)}<footer>Page {n}</footer>"
+            for url in (None, f"//site{form}.example/{n}"):
+                rows.append((f"{n} of {inner}", url, page, "\n".join(texts)))
+    assert wrongly_extracted(spark, rows) == []
+
+
+def test_tree_matching_pairs_thousands_of_siblings():
+    lines = "<div class=line><p></div>" * 5000
+    layout, seed = (dom.read_page(page)[0] for page in ("<nav></nav>" + lines, lines))
+    assert dom.match_trees(layout, seed) == {0: 0} | {n + 1: n for n in range(1, 10_001)}
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
