@@ -53,9 +53,6 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"(?:article|entry|node|page|post|story)[-_]?\d+|\d{3,}")
 _STATE_NAME = re.compile(r"(?:category|has|no|tag|with)[-_].*|.*[-_](?:closed|enabled|open)")
 
-# Beyond this, further elements share a node with their like. All of their text is still read.
-_MAX_DEPTH = 64
-
 
 class Node(NamedTuple):
     """An element of a layout. Node 0 is the page, and parents come before their children."""
@@ -228,7 +225,6 @@ class _Open(NamedTuple):
     tag: str
     node: int
     block_place: int
-    depth: int
     is_link: bool
     is_unseen: bool
 
@@ -238,7 +234,7 @@ class _Reader(HTMLParser):
         super().__init__()
         self.nodes, self.blocks = [Node(-1, "page", "", "")], []
         self._prose_nodes: dict[Node, int] = {}
-        self._open, self._n_open = [_Open("page", 0, 0, 0, False, False)], Counter()
+        self._open, self._n_open = [_Open("page", 0, 0, False, False)], Counter()
         self._parts, self._link_chars, self._texts_by_node = [], 0, defaultdict(set)
 
     def handle_starttag(self, tag, attrs):
@@ -254,7 +250,7 @@ class _Reader(HTMLParser):
             is_marked = (attrs or "-" in tag) and tag not in ("html", "body") and not in_code
             role = _describe(tag, dict(attrs))[1] if is_marked else ""
             is_unseen = outer.is_unseen or tag in _UNSEEN or role in (FURNITURE, DOUBTFUL)
-            self._push(_Open(tag, *outer[1:4], outer.is_link or tag == "a", is_unseen))
+            self._push(_Open(tag, *outer[1:3], outer.is_link or tag == "a", is_unseen))
 
     def handle_endtag(self, tag):
         if not self._n_open[tag]:
@@ -287,10 +283,8 @@ class _Reader(HTMLParser):
         while self._open[place := self._open[-1].block_place].tag in closed:
             self._close_from(place)
         outer = self._open[-1]
-        node = outer.node
-        if outer.depth < _MAX_DEPTH:
-            node = self._node_for(Node(outer.node, tag, name, role))
-        self._push(_Open(tag, node, len(self._open), outer.depth + 1, outer.is_link, False))
+        node = self._node_for(Node(outer.node, tag, name, role))
+        self._push(_Open(tag, node, len(self._open), outer.is_link, False))
 
     def _node_for(self, wanted: Node) -> int:
         number = len(self.nodes)

@@ -126,10 +126,18 @@ class _Page:
         An element with its own paragraphs or title is the article. A headline further up goes
         along.
         """
+        roots, inner = [], number
+        while inner is not None:
+            found, inner = self._descend(inner)
+            roots += found
+        return roots
+
+    def _descend(self, number: int) -> tuple[list[int], int | None]:
+        """The content roots at this level, and the child to look into for more, if any."""
         layout, weights, children = self.layout, self.weights, self.open_children(number)
         marked = [child for child in children if self.is_marked[child]]
         if layout[number].role == dom.ARTICLE or not children:
-            return [number]
+            return [number], None
         best = max(marked or children, key=weights.__getitem__)
         alike = [child for child in children if dom.is_namesake(layout[child], layout[best])]
         is_named = layout[best].name or layout[best].tag in ("article", "section")
@@ -139,13 +147,14 @@ class _Page:
         own_text = {"p", "h1", "h2", "header"} if number else {"p"}
         has_own_text = any(layout[child].tag in own_text and weights[child] for child in children)
         if not marked and (has_own_text or layout[best].tag in dom.PROSE or not is_dominant):
-            return [number]
+            return [number], None
         headlines = [child for child in children if layout[child].tag == "h1" and weights[child]]
         if layout[best].role == dom.ARTICLE and self._has_headline(best):
             headlines = []
-        return headlines + (chosen if len(chosen) > 1 else self.content_roots(best))
+        return (headlines + chosen, None) if len(chosen) > 1 else (headlines, best)
 
     def _has_headline(self, number: int) -> bool:
-        return self.layout[number].tag == "h1" or any(
-            self._has_headline(child) for child in self.open_children(number)
-        )
+        within = [number]
+        for node in within:
+            within += self.open_children(node)
+        return any(self.layout[node].tag == "h1" for node in within)

@@ -115,6 +115,20 @@ def test_any_number_of_named_siblings_is_extracted_whole(spark):
     assert wrongly_extracted(spark, rows) == []
 
 
+def test_furniture_is_told_from_the_article_at_any_depth(spark):
+    rows = []
+    for depth in (10, 100, 3000):
+        for n in range(2):
+            page = (
+                f"{'<div>' * (depth + n)}<nav>Menu {n}</nav>{marked_page(article(n))}"
+                f"<div class=ad>Offer {n}</div><p hidden>Hint {n}</p>"
+                f"<div id=comments>Remark {n}</div><footer>Page {n}</footer>"
+            )
+            for url in (None, f"//depth{depth}.example/{n}"):
+                rows.append((f"depth {depth}", url, page, "\n".join(article(n))))
+    assert wrongly_extracted(spark, rows) == []
+
+
 def test_tree_matching_pairs_thousands_of_siblings():
     lines = "<div class=line><p></div>" * 5000
     layout, seed = (dom.read_page(page)[0] for page in ("<nav></nav>" + lines, lines))
