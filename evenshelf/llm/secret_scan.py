@@ -46,10 +46,15 @@ _PUBLIC = re.compile(
     | (?:.*[/_-])?(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})  # UUID
     | [0-7][0-9A-HJKMNP-TV-Z]{25}                                   # ULID
     | [0-9+/_TZ-]++                                                 # number, date or time
-    | [/_-]*+(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)[0-9]{0,4}+(?:[/_-]++[0-9]*+)*+){1,12}+  # words
     """,
     re.VERBOSE,
 )
+
+# Names and paths have this shape, but so do keys in one case, so it clears nothing by itself.
+_WORD = re.compile("[A-Z]?[a-z]{2,}+|[A-Z]{2,}+")
+_WORDS = re.compile("[/_-]*+(?:(?:" + _WORD.pattern + ")[0-9]{0,4}+(?:[/_-]++[0-9]*+)*+){1,12}+")
+_UNBROKEN = re.compile(f"[A-Za-z0-9]{{{MIN_RANDOM_CHARS}}}")
+
 _DIGEST_LABEL = re.compile(r"(?i)(?:md5|sha-?\d+|checksum|digest|commit|etag)[\"':= ]{1,4}\Z")
 _LABEL_CHARS = 12
 _COUNTED_AT_ONCE = 4096
@@ -158,14 +163,25 @@ class _Scanner:
             if not known[match.start() : match.end()].all()
             and not _is_public(match)
             and self.looks_random(match[0])
+            and not self.reads_as_words(match[0])
         ]
         return sorted(spans, key=lambda span: span[1])
 
     def looks_random(self, candidate: str) -> bool:
-        starts = range(0, len(candidate), _COUNTED_AT_ONCE)
-        parts = (candidate[start : start + _COUNTED_AT_ONCE] for start in starts)
-        n_tokens = sum(len(self.encoding.encode_ordinary(part)) for part in parts)
-        return len(candidate) <= self.max_chars_per_token * n_tokens
+        return len(candidate) <= self.max_chars_per_token * self.n_tokens(candidate)
+
+    def reads_as_words(self, candidate: str) -> bool:
+        """Separators and capitals cost tokens, so the parts of a name are also counted as prose."""
+        if _UNBROKEN.search(candidate) or not _WORDS.fullmatch(candidate):
+            return False
+        words = _WORD.findall(candidate)
+        as_prose = "".join(f" {word.lower()}" for word in words)
+        return sum(map(len, words)) > self.max_chars_per_token * self.n_tokens(as_prose)
+
+    def n_tokens(self, text: str) -> int:
+        starts = range(0, len(text), _COUNTED_AT_ONCE)
+        parts = (text[start : start + _COUNTED_AT_ONCE] for start in starts)
+        return sum(len(self.encoding.encode_ordinary(part)) for part in parts)
 
 
 def _is_public(match: re.Match) -> bool:

@@ -49,6 +49,20 @@ def test_random_strings_are_exposed_by_their_tokens(spark):
     assert sum(spans == [("random", 4, 40)] for spans in found) >= 196
 
 
+def test_keys_in_one_case_are_told_from_names(spark):
+    # Made up for the test: none of these is a real key or seed.
+    keys = [
+        "qzxkvjwpfhgtrbnmdlcsyeua",
+        "QZXKVJWPFHGTRBNMDLCSYEUA",
+        "JBSWY3DPEHPK3PXPJBSWY3DPEHPK3PXP",
+        "qzx7kvjw42pfhg9trbn3mdlc",
+        "QZXKV-JWPFH-GTRBN-MDLCS-YEUAQ",
+    ]
+    names = ["DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT", "POP_JUMP_IF_NOT_NONE", "to-be-or-not-to-be-it"]
+    found = spans_of(spark, [f"use {text} here" for text in keys + names])
+    assert found == [[("random", 4, 4 + len(key))] for key in keys] + [[]] * len(names)
+
+
 def test_digests_identifiers_and_long_words_are_left_alone(spark):
     harmless = [
         HEX.upper(),
