@@ -9,26 +9,36 @@ cosines are exact.
 
 The many entries of one book could fill blocks by themselves. So every entry also tries the best
 neighbours that any entry of its book found. All of this is linear in the corpus.
+
+Blocks of a fixed size miss more as a corpus grows. So a sample of documents is compared with all
+others, and until the search finds most of their true best, every block meets twice as many of the
+blocks around it. Once that would cost as much as all pairs, it compares those, which is exact.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenshelf.functions.binding import let
-from evenshelf.functions.numbers import floor_div, highest_first
+from evenshelf.functions.numbers import floor_div, highest_first, total
 from evenshelf.operators.keyed import top_k
 from evenshelf.operators.skew import full_width, lookup_table, salted_join, with_offset
-from evenshelf.scratch import materialize
+from evenshelf.scratch import materialize, materialize_measuring
 
 MIN_COSINE = 1e-6
 COSINE_DECIMALS = 9
 N_ORDERS = 12
 BLOCK_DOCUMENTS = 256
+AUDITED_DOCUMENTS = 256
+MIN_AUDITED_SHARE = 0.9
 
 _HASHES_PER_ORDER = 3
 _PAIRS_PER_TASK = 10_000
+_TERMS_AT_ONCE = 16_384
+_PAIRS = "book_id long, entry_id long, neighbour_id long, cosine double"
 
 
 def similar_books(
@@ -37,21 +47,67 @@ def similar_books(
     """Up to ``k`` neighbours of each document: entry_id, neighbour_id, their true cosine and rank.
 
     ``vectors`` are unit vectors with an entry_id and a book_id. Copies of one book are never each
-    other's neighbours. More orders or larger blocks find more of the true neighbours.
+    other's neighbours. More orders or larger blocks find more true neighbours in the first pass.
     """
     # Fixed-width hashes stand in for the terms, which makes every move and comparison cheaper.
     hashes = F.transform("terms", lambda term: F.xxhash64(term))
     vectors = vectors.withColumn("terms", hashes).repartition(full_width(vectors), "entry_id")
-    vectors = materialize(vectors)
-
-    in_blocks = _blocks(vectors, n_orders, block_size).join(vectors, "entry_id")
-    found = in_blocks.groupBy("order", "block").applyInArrow(
-        lambda block: _best_in_block(block, k),
-        "book_id long, entry_id long, neighbour_id long, cosine double",
-    )
-    found = materialize(_nearest(found, ["book_id", "entry_id"], k))
-    pairs = found.unionByName(_tried_for_whole_book(vectors, found, k), allowMissingColumns=True)
-    return _nearest(pairs, ["entry_id"], k)
+    vectors, n_documents = materialize_measuring(vectors, F.count("*"))
+    blocks, n_blocks = _blocks(vectors, n_orders, block_size), -(-n_documents // block_size)
+    is_audited, true_sum = _audit(vectors, blocks, k)
+
+    found = None
+    for meetings in _widening(blocks, n_orders, n_blocks):
+        met = meetings.join(vectors, "entry_id").groupBy("order", "block", "partner")
+        pairs = met.applyInArrow(lambda block: _best_in_block(block, k), _PAIRS)
+        if found is not None:
+            pairs = pairs.unionByName(found.drop("rank"))
+        found = materialize(_nearest(pairs, ["book_id", "entry_id"], k))
+        tried = _tried_for_whole_book(vectors, found, k)
+        nearest, found_sum = materialize_measuring(
+            _nearest(found.unionByName(tried, allowMissingColumns=True), ["entry_id"], k),
+            total(F.when(is_audited, F.col("cosine"))),
+        )
+        if found_sum >= MIN_AUDITED_SHARE * true_sum:
+            break
+    return nearest
+
+
+def _audit(vectors: DataFrame, blocks: DataFrame, k: int) -> tuple[Column, float]:
+    """Which entries are in the sample, and the sum of their true best cosines."""
+    sample = vectors.orderBy(F.xxhash64("entry_id")).limit(AUDITED_DOCUMENTS).toArrow()
+    shared = vectors.sparkSession.sparkContext.broadcast(sample)
+
+    def best_for_sample(block: pa.Table) -> pa.Table:
+        own = shared.value
+        others = block.filter(~np.isin(block["entry_id"], own["entry_id"])).select(own.column_names)
+        return _best_in_block(pa.concat_tables([own, others.cast(own.schema)]), k, len(own))
+
+    once = blocks.where(F.col("order") == 0).join(vectors, "entry_id")
+    best = _nearest(once.groupBy("block").applyInArrow(best_for_sample, _PAIRS), ["entry_id"], k)
+    is_audited = F.col("entry_id").isin(sample["entry_id"].to_pylist())
+    return is_audited, best.agg(total(F.col("cosine"))).first()[0]
+
+
+def _widening(blocks: DataFrame, n_orders: int, n_blocks: int) -> Iterator[DataFrame]:
+    """For each pass, the entries of every ``block`` and ``partner`` that meet for the first time.
+
+    After the last pass, every entry has met every other.
+    """
+    block, partner = F.col("block"), F.col("partner")
+    yield blocks.withColumn("partner", block)
+    reach = 1
+    while reach < n_blocks:
+        end = 2 * reach
+        if n_orders * reach >= n_blocks - reach:
+            blocks, end = blocks.where(F.col("order") == 0), 1 << (n_blocks - 1).bit_length()
+        # Flipping the same bits leads from either block of a pair to the other.
+        flips = blocks.withColumn("bits", F.explode(F.sequence(F.lit(reach), F.lit(end - 1))))
+        paired = flips.withColumn("partner", block.bitwiseXOR(F.col("bits"))).drop("bits")
+        yield paired.where(partner < n_blocks).withColumns(
+            {"block": F.least(block, partner), "partner": F.greatest(block, partner)}
+        )
+        reach = end
 
 
 def _blocks(vectors: DataFrame, n_orders: int, block_size: int) -> DataFrame:
@@ -75,18 +131,24 @@ def _blocks(vectors: DataFrame, n_orders: int, block_size: int) -> DataFrame:
     return placed.select("entry_id", "order", floor_div(F.col("place"), block_size).alias("block"))
 
 
-def _best_in_block(block: pa.Table, k: int) -> pa.Table:
+def _best_in_block(block: pa.Table, k: int, n_searchers: int | None = None) -> pa.Table:
+    """The ``k`` best within the block for each of its rows, or for the first ``n_searchers``."""
     ids, books = block["entry_id"].to_numpy(), block["book_id"].to_numpy()
     terms, weights = (block[name].combine_chunks() for name in ("terms", "weights"))
     _, term, n_holders = np.unique(terms.flatten(), return_inverse=True, return_counts=True)
     # Column 0 collects the terms that only one document has, which add to no cosine.
     column = (np.cumsum(n_holders > 1) * (n_holders > 1))[term]
-    matrix = np.zeros((len(ids), column.max() + 1))
-    matrix[terms.value_parent_indices(), column] = weights.flatten()
-
-    cosines = np.where(books[:, None] == books, 0, matrix[:, 1:] @ matrix[:, 1:].T)
+    row, weight = terms.value_parent_indices().to_numpy(), weights.flatten().to_numpy()
+    cosines = np.zeros((len(ids[:n_searchers]), len(ids)))
+    for start in range(1, column.max() + 1, _TERMS_AT_ONCE):
+        within = (column >= start) & (column < start + _TERMS_AT_ONCE)
+        matrix = np.zeros((len(ids), column[within].max() + 1 - start))
+        matrix[row[within], column[within] - start] = weight[within]
+        cosines += matrix[:n_searchers] @ matrix.T
+
+    cosines[books[:n_searchers, None] == books] = 0
     ranked = np.lexsort((np.broadcast_to(ids, cosines.shape), -cosines.round(COSINE_DECIMALS)))
-    own, other = np.arange(len(ids)).repeat(ranked[:, :k].shape[1]), ranked[:, :k].ravel()
+    own, other = np.arange(len(ranked)).repeat(ranked[:, :k].shape[1]), ranked[:, :k].ravel()
     columns = [books[own], ids[own], ids[other], cosines[own, other]]
     return pa.table(columns, ["book_id", "entry_id", "neighbour_id", "cosine"])
 
