@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from evenshelf.functions.numbers import ceil_div, floor_div, total
 from evenshelf.operators.bins import Bins
 from evenshelf.operators.keyed import Screened, screen
-from evenshelf.operators.packing import add_to_lightest, pack_heaviest_first
+from evenshelf.operators.packing import pack_heaviest_first
 from evenshelf.operators.skew import attach, full_width, with_offset
 from evenshelf.scratch import materialize, materialize_measuring
 
@@ -78,12 +78,14 @@ def balance_partitions(
     return _move_all(rows, pack_heaviest_first(weights, [], group, max_bins=n_bins), group, n_bins)
 
 
-def balance_in_lots(weights: DataFrame, key: str, n_bins: int) -> DataFrame:
+def balance_in_lots(weights: DataFrame, key: str, n_bins: int, spread: bool = False) -> DataFrame:
     """Add a ``bin`` to any number of keys, about as evenly as packing them one by one would.
 
     A key that matters to the balance is a lot of its own, and those lots are packed heaviest first.
     Spark pools all other keys into lots by hash, which then level the bins. Neither kind of lot can
     number more than ``_LOTS_PER_BIN`` per bin. ``weights`` is scanned three times.
+
+    With ``spread``, a heavy key joins the lightest bin rather than the first one with room.
     """
     if n_bins < 1:
         raise ValueError(f"the bin count must be at least 1, not {n_bins}")
@@ -100,7 +102,7 @@ def balance_in_lots(weights: DataFrame, key: str, n_bins: int) -> DataFrame:
         "_lot", F.when(is_heavy, own_lot).otherwise(F.pmod(F.xxhash64(key), F.lit(n_lots)))
     )
     lots = in_lots.groupBy("_lot").agg(F.sum(weight)).collect()
-    placed = _place_lots(dict(lots), n_bins)
+    placed = _place_lots(dict(lots), n_bins, spread)
     table = pa.table([list(placed), list(placed.values())], schema=_PLACED_LOTS)
     bins = F.broadcast(weights.sparkSession.createDataFrame(table))
     return in_lots.join(bins, "_lot").drop("_lot")
@@ -164,7 +166,7 @@ def apply_per_group(
     n_partitions = n_partitions or full_width(rows)
     if weights is None:
         weights = group_weights(rows, group, [F.count("*")])
-    assignment = add_to_lightest(weights, group, n_partitions)
+    assignment = balance_in_lots(weights, group, n_partitions, spread=True)
     # With the bin among the grouping keys, Spark keeps the balanced partitions as they are.
     return (
         _move_all(rows, assignment, group, n_partitions)
@@ -219,10 +221,14 @@ def skew_profile(sizes: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _place_lots(weights: Mapping[int, float], n_bins: int) -> dict[int, int]:
+def _place_lots(weights: Mapping[int, float], n_bins: int, spread: bool) -> dict[int, int]:
     """Each lot's bin. Lots of a single key have negative numbers."""
     by_weight = sorted(weights, key=lambda lot: (-weights[lot], lot))
     bins, loads, placed = Bins(max_bins=n_bins), [0.0] * n_bins, {}
+    if spread:
+        bins.capacity = -1.0
+        for number in range(n_bins):
+            bins.restore(number, 0.0)
     for lot in (lot for lot in by_weight if lot < 0):
         bins.capacity = bins.capacity or weights[lot]
         placed[lot], loads[placed[lot]] = bins.place(weights[lot])

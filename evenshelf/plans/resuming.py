@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenshelf.operators.layout import balance_in_lots
 from evenshelf.operators.manifest import shelf_sizes
-from evenshelf.operators.packing import add_to_lightest
 from evenshelf.operators.skew import lookup_table
 from evenshelf.plans.indexing import Indexer, book_index_tables, numbered_entries
 from evenshelf.scratch import materialize, materialize_measuring
@@ -52,10 +52,10 @@ class ResumableIndex:
     def _plan(self, manifest_folder: str, n_batches: int) -> None:
         manifest, malformed = read_manifest(self._indexer.spark, manifest_folder)
         manifest = materialize(manifest)
-        sizes = shelf_sizes(manifest).withColumn("weight", F.col("n_books") + 1)
+        sizes = materialize(shelf_sizes(manifest).withColumn("weight", F.col("n_books") + 1))
+        placed = balance_in_lots(sizes, "shelf_url", n_batches, spread=True)
         shelves, batches = materialize_measuring(
-            add_to_lightest(sizes, "shelf_url", n_batches).withColumn("batch", F.col("bin") + 1),
-            F.collect_set("batch"),
+            placed.withColumn("batch", F.col("bin") + 1), F.collect_set("batch")
         )
         entries = numbered_entries(manifest).join(lookup_table(shelves), "shelf_url")
         self.saved.create(

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from evenshelf import limits
+from evenshelf.operators import packing
 from evenshelf.session import build_session
 from tests import odd_library
 from tests.support import settings
@@ -40,6 +41,12 @@ def either_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def no_single_queue(monkeypatch):
+    """Fail a test whose groups are lined up in one task to be packed."""
+    monkeypatch.setattr(packing, "_sorted_queue", lambda *_: pytest.fail("packed in one task"))
+
+
 @pytest.fixture(params=["small_data_plan", "large_data_plan"])
 def either_plan(request, spark):
     """Run a test twice: as usual, and with limits that make groups hot and no table small."""

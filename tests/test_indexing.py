@@ -170,6 +170,15 @@ def test_resuming_after_a_stop_and_a_crash(indexer, manifest_folder, tmp_path, m
     assert tuples(scores.where("score > 0"), "title") == [("Book 2",)]
 
 
+def test_batches_are_planned_evenly_without_a_single_queue(
+    indexer, manifest_folder, tmp_path, no_single_queue
+):
+    index = ResumableIndex(indexer, f"{tmp_path}/index")
+    assert index.build(manifest_folder, n_batches=2, stop_after=0) == 2
+    loads = index.tables.read("planned_shelves").groupBy("batch").agg(F.sum(F.col("n_books") + 1))
+    assert tuples(loads) == [(1, 5), (2, 6)]
+
+
 def test_resumed_totals_equal_an_uninterrupted_runs(spark, either_dir):
     totals = indexing.resume_indexing(spark, either_dir).toArrow()
     assert set(totals["attempt"].to_pylist()) == {1, 2}

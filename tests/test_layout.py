@@ -96,6 +96,17 @@ def test_a_function_sees_each_whole_group_once_in_order_and_in_chunks(spark, row
         assert plan_of(results).count("- Exchange ") == 1
 
 
+def test_many_groups_reach_a_function_evenly_without_a_single_queue(spark, no_single_queue):
+    def count(chunks):
+        seen = pd.concat(chunks)
+        return pd.DataFrame([(seen["bin"].iat[0], len(seen))])
+
+    rows = spark.range(5000).selectExpr("id % 2000 AS key")
+    counted = layout.apply_per_group(rows, "key", count, "bin int, n long", [], 4).toPandas()
+    assert (len(counted), counted["n"].sum()) == (2000, 5000)
+    assert counted.groupby("bin")["n"].sum().max() <= 1.01 * 5000 / 4
+
+
 def assert_even(placed, n_bins):
     loads = placed.groupby("bin")["weight"].agg(["sum", "max"])
     assert placed["bin"].between(0, n_bins - 1).all()
