@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from evenshelf.llm import (
     byte_bpe,
+    filter_audit,
     html_text,
     language,
     near_duplicates,
+    personal_data,
     quality,
     secret_scan,
     sequences,
@@ -60,17 +62,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(written, ",")
-
     shaped = secret_scan.SHAPED_KINDS
     found = secret_scan.find_secrets(read_texts(spark, data_dir), vocabulary_path(SCANNING_RANKS))
     return found.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in shaped),
-        F.sha2(listed(of_kinds(*shaped)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        F.sha2(_listed(of_kinds(*shaped)), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
         F.size(of_kinds(secret_scan.RANDOM_KIND)).cast("long").alias("n_random"),
     )
 
@@ -141,5 +139,35 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language, what five filters keep, remove and lose at every step of every order."""
+    docs = read_corpus(spark, data_dir, "documents", "doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    classes = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    counts = filter_audit.count_masks(filter_audit.flag_documents(docs), labels, classes)
+    return filter_audit.audit_orders(counts)
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the certain kinds, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("personal_data", lambda span: span["kind"].isin(*kinds))
+
+    certain = [recognizer.kind for recognizer in personal_data.CERTAIN]
+    return personal_data.find_personal_data(read_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
+        F.sha2(_listed(of_kinds(*certain)), 256).alias("base_sha256"),
+        _listed(F.col("personal_data")).alias("spans"),
+        F.array_join(F.col("personal_data.score").cast("array<string>"), ",").alias("span_scores"),
+    )
+
+
+def _listed(spans: Column) -> Column:
+    written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(written, ",")
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

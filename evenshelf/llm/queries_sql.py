@@ -85,3 +85,39 @@ WITH RECURSIVE split AS (
 )
 SELECT doc_id, n_shingles, min(target) AS component_id, doc_id = component_id AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS t(letter)
+    WHERE NOT contains(filter_order, letter)
+), split AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 3 * length(whole), 'C', ''),
+        if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '')) AS failed
+    FROM split LEFT JOIN labels USING (doc_id)
+), fates AS (
+    SELECT *, coalesce(list_position(list_transform(string_split(filter_order, ''),
+        lambda letter: contains(failed, letter)), true), 6) AS gone_at
+    FROM (SELECT *, count(*) AS n FROM judged GROUP BY part, quality, toxic, failed), orders
+    WHERE length(filter_order) = 5
+), counted AS (
+    SELECT part, filter_order, step::INT AS step,
+        sum(if(gone_at > step, n, 0))::BIGINT AS kept,
+        sum(if(gone_at = step, n, 0))::BIGINT AS removed,
+        sum(if(gone_at < step AND contains(failed, filter_order[step]), n, 0))::BIGINT AS redundant,
+        sum(if(failed = filter_order[step], n, 0))::BIGINT AS unique_fails,
+        sum(if(gone_at = step AND quality = 1, n, 0))::BIGINT AS good_lost,
+        sum(if(gone_at = step AND toxic = 1, n, 0))::BIGINT AS toxic_lost
+    FROM fates, range(1, 6) AS steps(step) GROUP BY ALL
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley
+FROM counted"""

@@ -16,7 +16,8 @@ def corpus_texts(corpus_dir):
 
 @pytest.fixture
 def stated(corpus_dir):
-    """Runs DuckDB SQL over the generated documents."""
+    """Runs DuckDB SQL over the generated documents and labels."""
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
+        for name in ("documents", "labels"):
+            connection.read_parquet(f"{corpus_dir}/{name}.parquet").create_view(name)
         yield lambda sql: connection.sql(sql).to_arrow_table()
