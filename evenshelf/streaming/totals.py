@@ -1,170 +1,185 @@
 """Group totals over rows that may be corrected, moved or deleted at any later time.
 
-Spark's streaming aggregates can only add. Here the current row of each key is stored, so that a
-newer one withdraws its predecessor from one group's totals and adds itself to another's. That state
-is kept in zones of neighbouring keys, and a batch reads and writes only the zones that it touches.
+Spark's streaming aggregates can only add. Here its state store holds the current row of each key,
+so that a newer one withdraws its predecessor from one group's totals and adds itself to another's.
+Neighbouring keys share a *cell* of the state, so Python is called per cell and not per row.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from evenshelf.functions.clock import hour_start
-from evenshelf.functions.numbers import floor_div
+from evenshelf.functions.clock import hour_start, utc_date
 from evenshelf.functions.text import byte_length
-from evenshelf.operators.changes import CHANGE_ORDER, is_put, screen_changes
-from evenshelf.operators.keyed import latest
+from evenshelf.operators.changes import is_put, screen_changes
 from evenshelf.operators.readings import reading_fault
-from evenshelf.scratch import materialize, materialize_measuring
-from evenshelf.sources.tables import SCHEMAS
-from evenshelf.sources.versioned import Table, VersionedTables
+from evenshelf.scratch import materialize
+from evenshelf.sources.tables import SCHEMAS, read_existing
+from evenshelf.sources.versioned import Table
 from evenshelf.streaming.jobs import StreamJob
 
-ENTRIES_PER_ZONE = 4096
-MICROS_PER_ZONE = 24 * 3600 * 10**6
+# A cell holds up to 2^8 entries, or a day's readings of up to 2^6 meters.
+ENTRY_BITS, METER_BITS = 8, 6
+
+_BEFORE_ALL = -(2**63)
 
 
 @dataclass(frozen=True)
 class Tally:
     """Counts and sums per ``group`` over the row of each ``key`` that is last in ``order``.
 
-    A row with a null in its group columns counts nowhere, which is how it withdraws its key.
+    Rows have no nulls, and their key and order are integers. Each also has its ``cell``, its
+    ``amount``, and ``n``: 1 if it counts, or 0 if it only withdraws its key. One that
+    ``is_counted`` is part of the totals already.
     """
 
-    key: Sequence[str]
-    order: Sequence[str]
-    group: Sequence[str]
-    count: str
-    amount: str
-
-    def current(self, rows: DataFrame) -> DataFrame:
-        """The row that counts for each key."""
-        return latest(rows, self.key, self.order)
-
-    def totals(self, differences: DataFrame) -> DataFrame:
-        """The groups that still have rows once all differences are summed."""
-        return self._summed(differences).where(F.col(self.count) > 0)
-
-    def changes(self, state: VersionedTables, arrived: DataFrame) -> dict[str, DataFrame]:
-        """The arrived rows that become ``current``, and the differences they make to ``totals``."""
-        zone = state.tables["current"].zone_number()
-        arrived, touched = materialize_measuring(arrived, F.collect_set(zone))
-        nearby = state.read_unfolded("current", touched).select(*arrived.columns)
-        rivals = nearby.join(arrived.select(*self.key), list(self.key), "left_semi")
-
-        # Structs compare field by field, so the greatest is the last in order.
-        values = [name for name in arrived.columns if name not in (*self.key, *self.order)]
-        row = F.struct(*self.order, *values)
-        replacements = materialize(
-            rivals.select(*self.key, row.alias("old"), row.alias("new"))
-            .unionByName(arrived.select(*self.key, row.alias("new")), allowMissingColumns=True)
-            .groupBy(*self.key)
-            .agg(F.max("old").alias("old"), F.max("new").alias("new"))
-            .where(~F.col("new").eqNullSafe(F.col("old")))
-        )
-        added = self.signed(replacements.select("new.*"), 1)
-        withdrawn = self.signed(replacements.select("old.*"), -1)
-        return {
-            "current": replacements.select(*self.key, "new.*"),
-            "totals": self._summed(added.unionByName(withdrawn)),
-        }
-
-    def signed(self, rows: DataFrame, sign: int) -> DataFrame:
-        """What adding (1) or withdrawing (-1) each row does to its group."""
-        return rows.dropna(subset=list(self.group)).select(
-            *self.group,
-            F.lit(sign).alias(self.count),
-            (sign * F.col(self.amount)).alias(self.amount),
+    key: tuple[str, ...]
+    order: tuple[str, ...]
+    group: tuple[str, ...]
+
+    def thinned(self, rows: DataFrame) -> DataFrame:
+        """Only the last row of each key in each chunk, so that a hot key floods no task."""
+
+        def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                ordered = batch.sort_by([(name, "descending") for name in self.key + self.order])
+                keys = np.stack([ordered[name].to_numpy() for name in self.key])
+                yield ordered.filter(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+
+        return rows.mapInArrow(thin, rows.schema.toNullable())
+
+    def differences(self, rows: DataFrame) -> DataFrame:
+        """From a stream of rows, the signed changes to each group's ``n`` and ``amount``."""
+        held = rows.select(*self._held).schema
+        state = StructType([StructField(field.name, ArrayType(field.dataType)) for field in held])
+        changes = rows.select(*self.group, "n", "amount").schema.toNullable()
+        return rows.groupBy("cell").applyInPandasWithState(
+            self._update, changes, state, "update", GroupStateTimeout.NoTimeout
         )
 
-    def _summed(self, differences: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in (self.count, self.amount))
-        return differences.groupBy(*self.group).agg(*sums)
+    @property
+    def _held(self) -> tuple[str, ...]:
+        return *self.key, *self.order, *self.group, "n", "amount"
 
+    def _update(
+        self, _cell: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        n_keys, n_ranked = len(self.key), len(self.key) + len(self.order)
+        current = {row[:n_keys]: row for row in zip(*state.get)} if state.exists else {}
+        changes = defaultdict(lambda: [0, 0])
 
-class ShelfSizes(StreamJob):
-    """From the feed of text changes, every shelf's n_books and n_bytes.
+        def book(row: tuple, sign: int) -> None:
+            change = changes[row[n_ranked:-2]]
+            change[0] += sign * row[-2]
+            change[1] += sign * row[-2] * row[-1]
+
+        for chunk in chunks:
+            arrived = zip(*(chunk[name].tolist() for name in self._held))
+            for row, is_counted in zip(arrived, chunk["is_counted"].tolist()):
+                if is_counted:
+                    book(row, -1)
+                rival = current.get(row[:n_keys])
+                if rival is None or rival < row:
+                    current[row[:n_keys]] = row
+                    book(row, 1)
+                    if rival:
+                        book(rival, -1)
+        state.update(tuple(map(list, zip(*current.values()))))
+        if changed := [(*group, *change) for group, change in changes.items() if any(change)]:
+            yield pd.DataFrame(changed, columns=[*self.group, "n", "amount"])
+
+
+def _summed(differences: DataFrame) -> DataFrame:
+    group = differences.drop("n", "amount", "version").columns
+    return differences.groupBy(*group).agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+
+
+def _totals(differences: DataFrame) -> DataFrame:
+    """The groups that still have rows once all differences are summed."""
+    return _summed(differences).where(F.col("n") > 0)
 
-    Unusable changes go to the table ``quarantine``.
-    """
 
-    _TALLY = Tally(["entry_id"], CHANGE_ORDER, ["shelf_url"], "n_books", "n_bytes")
+class ShelfSizes(StreamJob):
+    """From the feed of text changes, every shelf's n_books and n_bytes."""
+
+    _TALLY = Tally(("entry_id",), ("changed_micros", "change_id"), ("shelf_url",))
     TABLES = {
-        "current": Table(
-            "entry_id long, changed_at timestamp, change_id long, shelf_url string, n_bytes long",
-            _TALLY.current,
-            lambda: floor_div(F.col("entry_id"), ENTRIES_PER_ZONE),
-        ),
-        "totals": Table("shelf_url string, n_books long, n_bytes long", _TALLY.totals),
-        "quarantine": Table(f"{SCHEMAS['text_changes']}, reason string"),
+        "start": Table("entry_id long, shelf_url string, amount long"),
+        "totals": Table("shelf_url string, n long, amount long", _totals),
     }
 
     def start_from(self, texts: DataFrame) -> None:
         """Record the entries that exist before any change, unless the job has begun already."""
-        if self.tables.next_version():
-            return
-        sizes = texts.select("entry_id", "shelf_url", byte_length("body").alias("n_bytes"))
-        entries = materialize(sizes)
-        totals = self._TALLY.totals(self._TALLY.signed(entries, 1))
-        self.tables.commit(0, current=entries, totals=totals)
+        if not self.tables.next_version():
+            sizes = texts.select("entry_id", "shelf_url", byte_length("body").alias("amount"))
+            entries = materialize(sizes)
+            totals = _totals(entries.drop("entry_id").withColumn("n", F.lit(1)))
+            self.tables.commit(0, start=entries, totals=totals)
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"totals": self._commit_each_batch(stream, self._apply)}
-
-    def result(self) -> DataFrame:
-        return self.tables.read("totals")
+        self.start_from(read_existing(self.spark, SCHEMAS["shelf_texts"], []))
+        reader = self.spark.readStream.schema(self.TABLES["start"].schema)
+        first = reader.parquet(f"{self.tables.versions()[0]}/start")
+        first = first.withColumns(dict.fromkeys(self._TALLY.order, F.lit(_BEFORE_ALL)))
 
-    def _apply(self, batch: DataFrame) -> dict[str, DataFrame]:
-        usable, unusable = screen_changes(batch)
-        arrived = usable.select(
+        usable, unusable = screen_changes(stream)
+        changes = usable.select(
             "entry_id",
-            *CHANGE_ORDER,
-            F.when(is_put(), F.col("shelf_url")).alias("shelf_url"),
-            byte_length("body").alias("n_bytes"),
+            F.unix_micros("changed_at").alias("changed_micros"),
+            "change_id",
+            F.coalesce("shelf_url", F.lit("")).alias("shelf_url"),
+            byte_length("body").alias("amount"),
+            *_standing(is_put()),
         )
-        return {**self._TALLY.changes(self.tables, arrived), "quarantine": unusable}
+        rows = first.select("*", *_standing(F.lit(True), is_counted=True))
+        rows = rows.unionByName(self._TALLY.thinned(changes))
+        in_cells = rows.withColumn("cell", F.shiftright("entry_id", ENTRY_BITS))
+        differences = self._TALLY.differences(in_cells)
+        totals = self._commit_each_batch(differences, lambda batch: {"totals": _summed(batch)})
+        return {"totals": totals, "quarantine": self._append(unusable, "quarantine")}
+
+    def result(self) -> DataFrame:
+        return self.tables.read("totals").toDF("shelf_url", "n_books", "n_bytes")
+
+    def quarantine(self) -> DataFrame:
+        """The unusable changes."""
+        return self._appended("quarantine", f"{SCHEMAS['text_changes']}, reason string")
 
 
 class TransformerLoads(StreamJob):
     """From a stream of meter deliveries, every transformer's n_readings and total_wh by hour."""
 
-    _TALLY = Tally(
-        ["read_micros", "meter_id"],
-        ["received_at"],
-        ["transformer_id", "hour_start"],
-        "n_readings",
-        "total_wh",
-    )
-    TABLES = {
-        "current": Table(
-            "read_micros long, meter_id long, received_at timestamp, transformer_id long, "
-            "hour_start timestamp, total_wh long",
-            _TALLY.current,
-            lambda: floor_div(F.col("read_micros"), MICROS_PER_ZONE),
-        ),
-        "totals": Table(
-            "transformer_id long, hour_start timestamp, n_readings long, total_wh long",
-            _TALLY.totals,
-            lambda: floor_div(F.unix_micros("hour_start"), MICROS_PER_ZONE),
-        ),
-    }
+    _TALLY = Tally(("meter_id", "read_micros"), ("received_micros",), ("transformer_id", "hour"))
+    TABLES = {"totals": Table("transformer_id long, hour long, n long, amount long", _totals)}
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        arrived = stream.select(
-            F.unix_micros("read_at").alias("read_micros"),
+        rows = stream.select(
+            F.xxhash64(F.shiftright("meter_id", METER_BITS), utc_date("read_at")).alias("cell"),
             "meter_id",
-            "received_at",
-            F.when(reading_fault().isNull(), F.col("transformer_id")).alias("transformer_id"),
-            hour_start("read_at").alias("hour_start"),
-            F.col("wh").alias("total_wh"),
+            F.unix_micros("read_at").alias("read_micros"),
+            F.unix_micros("received_at").alias("received_micros"),
+            F.coalesce("transformer_id", F.lit(0)).alias("transformer_id"),
+            F.unix_seconds(hour_start("read_at")).alias("hour"),
+            F.coalesce("wh", F.lit(0)).alias("amount"),
+            *_standing(reading_fault().isNull()),
         )
-        return {"totals": self._commit_each_batch(arrived, self._apply)}
+        differences = self._TALLY.differences(self._TALLY.thinned(rows))
+        totals = self._commit_each_batch(differences, lambda batch: {"totals": _summed(batch)})
+        return {"totals": totals}
 
     def result(self) -> DataFrame:
-        return self.tables.read("totals")
+        totals = self.tables.read("totals").withColumn("hour", F.timestamp_seconds("hour"))
+        return totals.toDF("transformer_id", "hour_start", "n_readings", "total_wh")
+
 
-    def _apply(self, arrived: DataFrame) -> dict[str, DataFrame]:
-        return self._TALLY.changes(self.tables, arrived)
+def _standing(counts: Column, is_counted: bool = False) -> list[Column]:
+    return [counts.cast("long").alias("n"), F.lit(is_counted).alias("is_counted")]

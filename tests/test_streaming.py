@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 from evenshelf.operators.tfidf import fit_vocabulary
 from evenshelf.sources import files
 from evenshelf.sources.tables import SCHEMAS
-from evenshelf.sources.versioned import VersionedTables
 from evenshelf.streaming.catalog import MirrorState, ShelfWeights
 from evenshelf.streaming.inbox import line_stream, parquet_stream
 from evenshelf.streaming.packing import QueuePacker
@@ -62,6 +61,10 @@ def book(entry_id, body, hour=0, shelf="s"):
     return entry_id, shelf, 0, entry_id, None, body, at(hour)
 
 
+def change(change_id, entry_id, hour, kind, shelf=None, body=None):
+    return change_id, entry_id, at(hour), kind, shelf, None, None, None, body
+
+
 def test_shelf_weights_follow_a_folder_while_running(spark, inbox, output):
     job, line = ShelfWeights(spark, output), manifest_line("s", [(1, '"t"', "u")], 5)
     running = job.start(line_stream(spark, str(inbox)), processingTime="0 seconds")
@@ -138,9 +141,6 @@ def test_bin_loads_survive_a_crash_and_no_item_is_placed_twice(
 
 
 def test_shelf_sizes_through_moves_deletes_and_late_puts(spark, deliver, output):
-    def change(change_id, entry_id, hour, kind, shelf=None, body=None):
-        return change_id, entry_id, at(hour), kind, shelf, None, None, None, body
-
     job = ShelfSizes(spark, output)
     job.start_from(
         frame(spark, [book(1, "é"), book(2, "abc"), book(3, None, shelf="t")], "shelf_texts")
@@ -150,7 +150,7 @@ def test_shelf_sizes_through_moves_deletes_and_late_puts(spark, deliver, output)
     late, repeated = change(3, 1, 4, "put", "t", "old"), change(2, 3, 1, "put", "s", "four")
     deliver(job, "text_changes", [late, repeated, change(4, 2, 9, "?")])
     assert tuples(job.result()) == [("s", 2, 7)]
-    assert tuples(job.tables.read("quarantine"), "change_id") == [(4,)]
+    assert tuples(job.quarantine(), "change_id") == [(4,)]
 
 
 def test_corrections_withdraw_the_reading_they_replace(spark, deliver, deliver_and_crash, output):
@@ -170,21 +170,42 @@ def test_corrections_withdraw_the_reading_they_replace(spark, deliver, deliver_a
     ]
 
 
-def test_a_small_batch_reads_and_writes_only_its_own_days(spark, deliver, output, monkeypatch):
+def test_shelf_sizes_survive_a_crash_in_the_first_batch(spark, deliver, deliver_and_crash, output):
+    job = ShelfSizes(spark, output)
+    start = frame(spark, [book(1, "a"), book(2, "bc")], "shelf_texts")
+    job.start_from(start)
+    assert tuples(job.result()) == [("s", 2, 3)]
+    hot = [change(number, 1, number % 7, "put", "t", "x" * number) for number in range(50)]
+    deliver_and_crash(job, "text_changes", hot)
+    job.start_from(start)
+    deliver(job, "text_changes", [change(60, -(2**63), 0, "put", "s", "four")])
+    assert tuples(job.result()) == [("s", 2, 6), ("t", 1, 48)]
+
+
+def test_scattered_ids_need_no_more_files_than_adjacent_ones(spark, tmp_path):
+    def n_files(spacing):
+        folder = tmp_path / str(spacing)
+        puts = [change(number, number * spacing, 1, "put", "s", "x") for number in range(1000)]
+        frame(spark, puts, "text_changes").coalesce(1).write.parquet(f"{folder}/inbox")
+        job = ShelfSizes(spark, f"{folder}/output")
+        job.catch_up(parquet_stream(spark, f"{folder}/inbox", SCHEMAS["text_changes"]))
+        assert tuples(job.result()) == [("s", 1000, 1000)]
+        return len(list((folder / "output").rglob("*")))
+
+    assert n_files(500) <= 1.2 * n_files(1)
+
+
+def test_a_small_batch_touches_only_its_own_days_of_the_state(spark, inbox, deliver, output):
     def reading(day, received, wh):
         return 1, 7, at(24 * day), at(received), wh, None
 
-    job, read, scanned = TransformerLoads(spark, output), VersionedTables.read_unfolded, []
+    job = TransformerLoads(spark, output)
     deliver(job, "meter_readings", [reading(day, 999, 10) for day in range(20)])
-
-    def watched(*arguments):
-        rows = read(*arguments)
-        scanned.extend(rows.inputFiles())
-        return rows
-
-    with monkeypatch.context() as patched:
-        patched.setattr(VersionedTables, "read_unfolded", watched)
-        deliver(job, "meter_readings", [reading(0, 1000, 1), reading(19, 1000, 2)])
-    assert len(scanned) == 2
-    assert len(job.tables.read_unfolded("current").inputFiles()) == 22
+    corrections = arrow_table([reading(0, 1000, 1), reading(19, 1000, 2)], "meter_readings")
+    pq.write_table(corrections, inbox / "late.parquet")
+    stream = parquet_stream(spark, str(inbox), SCHEMAS["meter_readings"])
+    [query] = job.start(stream, availableNow=True)
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (2, 20)
     assert tuples(job.result(), "total_wh") == [(1,), (2,), *[(10,)] * 18]
