@@ -4,7 +4,9 @@ Deliveries may be repeated or corrected: of a meter's rows for one time, the las
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenshelf.functions import clock
+from evenshelf.operators.folding import Fold, fold_per_group
 from evenshelf.operators.keyed import Screened, in_order, newest, screen
 from evenshelf.operators.layout import apply_per_group, group_weights
 
@@ -21,10 +24,8 @@ LATE_AFTER_MICROS = 2 * 3600 * 10**6
 # How much of the smoothed load carries over from one reading time to the next, and how much is new.
 CARRIED_SHARE, NEW_SHARE = 0.7, 0.3
 
-PEAK_SCHEMA = (
-    "transformer_id long, n_readings long, n_meters long, peak_wh long, peak_micros long, "
-    "smoothed_peak double"
-)
+_PEAKS = "n_readings long, n_meters long, peak_wh long, peak_micros long, smoothed_peak double"
+PEAK_SCHEMA = f"transformer_id long, {_PEAKS}"
 
 
 def reading_fault() -> Column:
@@ -94,32 +95,70 @@ def peak_loads(deliveries: DataFrame) -> DataFrame:
 
     Transformers are balanced by their readings as delivered, which one narrow scan counts.
     """
-    group, micros = "transformer_id", F.unix_micros("read_at").alias("micros")
+    group, narrow = "transformer_id", _timed_loads(deliveries)
     weights = group_weights(screen_readings(deliveries).accepted, group, [F.count("*")])
-    narrow = valid_readings(deliveries).select(group, "meter_id", micros, "wh")
     peaks = apply_per_group(narrow, group, find_peaks, PEAK_SCHEMA, ["meter_id"], weights=weights)
-    timed = peaks.withColumn("peak_micros", F.timestamp_micros("peak_micros"))
-    return timed.withColumnRenamed("peak_micros", "peak_at")
+    return _with_peak_time(peaks)
+
+
+def folded_peak_loads(deliveries: DataFrame) -> DataFrame:
+    """The rows of ``peak_loads``, with a large transformer shared among many tasks."""
+    fold = Fold(_Usage.of, _Usage.followed_by, _Usage.peaks, _PEAKS)
+    peaks = fold_per_group(_timed_loads(deliveries), "transformer_id", fold, ["meter_id"])
+    return _with_peak_time(peaks)
 
 
 def find_peaks(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
     """Summarise one transformer's readings, sorted by meter, holding only one load per time."""
-    times = loads = np.empty(0, np.int64)
-    n_readings = n_meters = 0
-    last_meter = None
-    for chunk in chunks:
+    first = next(chunks)
+    usage = reduce(_Usage.followed_by, map(_Usage.of, chunks), _Usage.of(first))
+    return pd.DataFrame([(first["transformer_id"].iat[0], *usage.peaks())])
+
+
+class _Usage(NamedTuple):
+    """A run of one transformer's readings in the order of their meters, summed by time."""
+
+    n_readings: int
+    n_meters: int
+    first_meter: int
+    last_meter: int
+    times: np.ndarray
+    loads: np.ndarray
+
+    @classmethod
+    def of(cls, chunk: pd.DataFrame) -> "_Usage":
         meters = chunk["meter_id"].to_numpy()
-        n_readings += len(meters)
-        n_meters += np.count_nonzero(meters[1:] != meters[:-1]) + (meters[0] != last_meter)
-        last_meter = meters[-1]
-        amounts = np.concatenate([loads, chunk["wh"].to_numpy()])
-        times, places = np.unique(np.concatenate([times, chunk["micros"]]), return_inverse=True)
-        loads = np.zeros_like(times)
-        np.add.at(loads, places, amounts)
-
-    smoothed = accumulate(loads.tolist(), lambda old, new: CARRIED_SHARE * old + NEW_SHARE * new)
-    peak = loads.argmax()
-    transformer = chunk["transformer_id"].iat[0]
-    return pd.DataFrame(
-        [(transformer, n_readings, n_meters, loads[peak], times[peak], float(max(smoothed)))]
-    )
+        n_meters = 1 + np.count_nonzero(meters[1:] != meters[:-1])
+        summed = _sum_by_time(chunk["micros"].to_numpy(), chunk["wh"].to_numpy())
+        return cls(len(meters), n_meters, meters[0], meters[-1], *summed)
+
+    def followed_by(self, later: "_Usage") -> "_Usage":
+        return type(self)(
+            self.n_readings + later.n_readings,
+            self.n_meters + later.n_meters - int(self.last_meter == later.first_meter),
+            self.first_meter,
+            later.last_meter,
+            *_sum_by_time(np.append(self.times, later.times), np.append(self.loads, later.loads)),
+        )
+
+    def peaks(self) -> tuple:
+        loads, peak = self.loads.tolist(), self.loads.argmax()
+        smoothed = accumulate(loads, lambda old, new: CARRIED_SHARE * old + NEW_SHARE * new)
+        return self.n_readings, self.n_meters, loads[peak], self.times[peak], float(max(smoothed))
+
+
+def _sum_by_time(micros: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    times, places = np.unique(micros, return_inverse=True)
+    loads = np.zeros_like(times)
+    np.add.at(loads, places, amounts)
+    return times, loads
+
+
+def _timed_loads(deliveries: DataFrame) -> DataFrame:
+    micros = F.unix_micros("read_at").alias("micros")
+    return valid_readings(deliveries).select("transformer_id", "meter_id", micros, "wh")
+
+
+def _with_peak_time(peaks: DataFrame) -> DataFrame:
+    timed = peaks.withColumn("peak_micros", F.timestamp_micros("peak_micros"))
+    return timed.withColumnRenamed("peak_micros", "peak_at")

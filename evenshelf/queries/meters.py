@@ -35,6 +35,11 @@ def apply_per_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.peak_loads(_deliveries(spark, data_dir))
 
 
+def fold_per_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transformer's peaks from summaries that merge, so no task reads all of a hot one."""
+    return readings.folded_peak_loads(_deliveries(spark, data_dir))
+
+
 def transformer_model_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of three models of each transformer's readings, with the best one marked."""
     deliveries, folder = _deliveries(spark, data_dir), new_folder(spark, "trials")
