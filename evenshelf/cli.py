@@ -16,12 +16,15 @@ from evenshelf.operators.manifest import audit_manifest
 from evenshelf.plans import cataloguing, metering, placing, searching
 from evenshelf.plans.indexing import Indexer, audit_books
 from evenshelf.plans.resuming import ResumableIndex
-from evenshelf.plans.updating import refresh_index
+from evenshelf.plans.updating import compact_index, refresh_index
 from evenshelf.session import build_session
+from evenshelf.sources.file_tables import TableMirror
 from evenshelf.sources.index_store import SavedIndex
 from evenshelf.sources.line_files import read_lines_in_order, read_manifest
-from evenshelf.sources.mirrors import FolderMirror, Mirror, TableMirror, WebMirror
+from evenshelf.sources.mirrors import FolderMirror, Mirror, WebMirror
+from evenshelf.sources.pacing import RequestBudget
 from evenshelf.sources.rules import TextRules
+from evenshelf.sources.shards import ShardMirror
 from evenshelf.sources.tables import SCHEMAS, save
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -31,6 +34,7 @@ _SEARCHES = {
     "books": searching.best_books_by_shelf,
     "shelves": searching.best_shelves,
     "scores": searching.score_books,
+    "inverted": searching.best_of_inverted,
 }
 _OPTIONS = {
     "output": {"help": "new folder to write"},
@@ -42,6 +46,9 @@ _OPTIONS = {
     "mirror-root": {"help": "base URL of the mirror, called live unless its files are given"},
     "files": {"help": "Parquet table of the mirror's files"},
     "files-folder": {"help": "absolute path or URI of a copy of the mirror"},
+    "shards": {"help": "folder of the mirror's files in shards"},
+    "buckets": {"type": int, "help": "store a table with so many buckets by URL, not shards"},
+    "requests-per-second": {"type": float, "help": "the whole cluster's limit for a live mirror"},
     "rules": {"help": "Parquet table of stop words and markers"},
     "mode": {"default": "pack", "help": "skew, partition or pack, optionally with _full"},
     "partitions": {"type": int, "help": "how many partitions the layout makes"},
@@ -52,6 +59,7 @@ _OPTIONS = {
     "index": {"help": "folder of a saved index"},
     "query": {"help": "the text to search for"},
     "find": {"choices": list(_SEARCHES), "default": "books"},
+    "whole-shelves": {"action": "store_true", "help": "invert the shelves, not the books"},
     "items": {"help": "Parquet table of weighted items"},
     "capacity": {"type": int, "help": "a bin's capacity; by default its queue's first weight"},
     "bins": {"type": int, "help": "the most bins for one queue"},
@@ -69,19 +77,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     parser = argparse.ArgumentParser(prog="evenshelf")
     commands = parser.add_subparsers(required=True)
-    mirror = "mirror-root files files-folder rules partitions shelf-cost"
+    source = "files files-folder shards requests-per-second"
+    mirror = f"mirror-root {source} rules partitions shelf-cost"
     for job, required, optional in [
-        (_catalog, "pages site mirror-root output", "probes files files-folder"),
+        (_catalog, "pages site mirror-root output", f"probes {source}"),
         (_id_lists, "pages site output", ""),
         (_resolve, "id-lists probes mirror-root output", ""),
         (_audit, "manifest files", "output"),
         (_repair, "manifest probes mirror-root output", ""),
-        (_fetch, "manifest mirror-root output", ""),
+        (_fetch, "manifest mirror-root output", "requests-per-second"),
+        (_store_mirror, "files output", "buckets"),
+        (_load, "manifest output", f"mirror-root {source}"),
+        (_compare_layouts, "manifest output", mirror),
         (_index, "output", f"manifest mode pages site probes {mirror}"),
         (_export, "manifest output", f"mode {mirror}"),
         (_resume, "manifest output", f"batches stop-after {mirror}"),
         (_search, "index query", "find output"),
         (_refresh, "index changes", ""),
+        (_compact, "index output", ""),
+        (_invert, "index output", "whole-shelves"),
         (_audit_index, "index", "output"),
         (_pack, "items output", "capacity bins queued-order"),
         (_trials, "readings split output", "models"),
@@ -148,7 +162,28 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Download the files of a manifest from a live mirror."""
     manifest = read_manifest(spark, options.manifest).accepted
-    cataloguing.fetch_remote_files(manifest, WebMirror(options.mirror_root), options.output)
+    cataloguing.fetch_remote_files(manifest, _web_mirror(options), options.output)
+
+
+def _store_mirror(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy a table of files into shards, or into buckets, to load from without a shuffle."""
+    files = _table(spark, options.files, "book_files")
+    if options.buckets:
+        TableMirror.store(files, options.output, options.buckets)
+    else:
+        ShardMirror.store(files, options.output)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save the whole text of every file in a manifest."""
+    manifest = read_manifest(spark, options.manifest).accepted
+    cataloguing.load_texts(manifest, _mirror(spark, options), options.output)
+
+
+def _compare_layouts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a manifest under every layout, and save each partition's bytes and time."""
+    lines = read_lines_in_order(spark, options.manifest)
+    _indexer(spark, options).compare_layouts(lines, options.output)
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -178,6 +213,16 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh_index(SavedIndex(spark, options.index), _table(spark, options.changes, "text_changes"))
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite a refreshed index without its replaced and deleted rows."""
+    compact_index(SavedIndex(spark, options.index), options.output)
+
+
+def _invert(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save an index by term, for searches that read only a few blocks of it."""
+    searching.invert_index(SavedIndex(spark, options.index), options.output, options.whole_shelves)
+
+
 def _audit_index(spark: SparkSession, options: argparse.Namespace) -> None:
     """Tell for every book of a saved index whether a search can find it."""
     _deliver(audit_books(SavedIndex(spark, options.index).documents()), options)
@@ -231,13 +276,20 @@ def _crawl(spark: SparkSession, options: argparse.Namespace) -> cataloguing.Craw
 
 
 def _mirror(spark: SparkSession, options: argparse.Namespace) -> Mirror:
+    if options.shards:
+        return ShardMirror(spark, options.shards)
     if options.files:
-        return TableMirror(_table(spark, options.files, "book_files"))
+        return TableMirror.open(spark, options.files)
     if not options.mirror_root:
-        raise SystemExit("give --files or --mirror-root")
+        raise SystemExit("give --shards, --files or --mirror-root")
     if options.files_folder:
         return FolderMirror(options.mirror_root, options.files_folder)
-    return WebMirror(options.mirror_root)
+    return _web_mirror(options)
+
+
+def _web_mirror(options: argparse.Namespace) -> WebMirror:
+    rate = options.requests_per_second
+    return WebMirror(options.mirror_root, budget=None if rate is None else RequestBudget(rate))
 
 
 def _indexer(spark: SparkSession, options: argparse.Namespace) -> Indexer:

@@ -1,4 +1,4 @@
-"""UTC calendar fields that do not depend on the session's time zone."""
+"""Times and UTC calendar fields that do not depend on the session's time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,3 +23,8 @@ def hour_of_day(instant: Column | str) -> Column:
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar date."""
     return F.date_from_unix_date(F.floor(_hours_since_epoch(instant) / 24).cast("int"))
+
+
+def wall_millis() -> Column:
+    """The executor's clock as a row passes, whereas ``current_timestamp`` is fixed for a query."""
+    return F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("long")

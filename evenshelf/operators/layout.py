@@ -75,7 +75,12 @@ def balance_partitions(
     The heaviest group sets the capacity, so trailing partitions stay empty when fewer bins finish
     as soon. A group without a weight fails the job.
     """
-    return _move_all(rows, pack_heaviest_first(weights, [], group, max_bins=n_bins), group, n_bins)
+    return _move_all(rows, balance_one_by_one(weights, group, n_bins), group, n_bins)
+
+
+def balance_one_by_one(weights: DataFrame, key: str, n_bins: int) -> DataFrame:
+    """Add the ``bin`` that ``balance_partitions`` gives each key. One task walks all the keys."""
+    return pack_heaviest_first(weights, [], key, max_bins=n_bins)
 
 
 def balance_in_lots(weights: DataFrame, key: str, n_bins: int, spread: bool = False) -> DataFrame:
@@ -154,7 +159,7 @@ def apply_per_group(
 
     The function is given the group as an iterator of pandas chunks, sorted by ``order``, and
     returns a frame of ``schema``. It need not hold a large group in memory, but one task does read
-    all of it: express work that can be split as an aggregate instead.
+    all of it: give work that can be split to an aggregate or to ``folding.fold_per_group``.
 
     ``rows`` is scanned twice, first only to count it. Where that is costly, give ``weights``
     (group, weight) from a cheaper source. A group without a weight fails the job.

@@ -1,5 +1,7 @@
 """An index turned inside out: for each term, the documents that keep it, in short blocks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def posting_blocks(index: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     )
 
 
-def unpack_blocks(blocks: DataFrame) -> DataFrame:
-    """The rows of term, entry_id and weight that the blocks hold."""
+def unpack_blocks(blocks: DataFrame, keep: Sequence[str] = ("term",)) -> DataFrame:
+    """Some columns of each block, with every entry_id and weight that it holds."""
     members = F.inline(F.arrays_zip("entry_ids", "weights")).alias("entry_id", "weight")
-    return blocks.select("term", members)
+    return blocks.select(*keep, members)

@@ -120,7 +120,14 @@ def best_overall(
     index: DataFrame, documents: DataFrame, searches: Searches, key: str, k: int
 ) -> DataFrame:
     """Each query's ``k`` best documents: query_id, ``key``, score, n_matched and rank."""
-    matches, n_sunk = materialize_measuring(score_matches(index, searches, [key]), _count_sunk())
+    return rank_overall(score_matches(index, searches, [key]), documents, searches, key, k)
+
+
+def rank_overall(
+    matches: DataFrame, documents: DataFrame, searches: Searches, key: str, k: int
+) -> DataFrame:
+    """As ``best_overall``, from scored matches. Every other document scores 0."""
+    matches, n_sunk = materialize_measuring(matches, _count_sunk())
     keys = documents.select(key)
     unmatched = [searches.for_each(keys.orderBy(key).limit(k))]
 

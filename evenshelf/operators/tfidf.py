@@ -128,23 +128,37 @@ def tf_idf(bags: DataFrame, key: str, k: int = KEPT_TERMS, ranked: bool = False)
 
 
 def tf_idf_within_groups(
-    bags: DataFrame, key: str, group: str, k: int = KEPT_TERMS, only: DataFrame | None = None
+    bags: DataFrame,
+    key: str,
+    group: str,
+    k: int = KEPT_TERMS,
+    only: DataFrame | None = None,
+    home: str | None = None,
 ) -> DataFrame:
     """Weigh documents against their own group. Gives ``key``, term, ``group``, weight and rank.
 
     A group that fits one task is moved there as bags and finished without another shuffle. A
-    larger one stays spread over the cluster, and its frequencies are aggregated and joined back.
+    larger one is spread over the cluster, and its frequencies are aggregated and joined back.
 
     ``only``, a table of distinct terms, narrows the result to those terms and drops the rank. The
     other terms are then sorted only in documents long enough to be cut.
+
+    ``home`` names a column by which the bags are bucketed, and which is the same throughout a
+    group. The groups that fit a task are then weighed where they lie, with no shuffle at all.
     """
-    bags = bags.select(key, group, *BAG_COLUMNS, (F.size("terms") > k).alias("_is_long"))
+    is_long = (F.size("terms") > k).alias("_is_long")
+    place = (F.col(home) if home else F.xxhash64(group)).alias("_home")
+    bags = bags.select(key, group, *BAG_COLUMNS, is_long, place)
     light, heavy, n_postings = split_heavy(bags, [group], F.size("terms") + 1)
-    local = _weigh_in_place(light, group, full_width(bags, n_postings))
-    index = top_terms(_contending(local, only), [key, "_group_hash"], k).drop("_group_hash")
+    if not home:
+        light = light.repartition(full_width(bags, n_postings), "_home")
+    elif heavy is not None:
+        heavy = materialize(heavy.repartition(full_width(bags), key))
+
+    index = top_terms(_contending(_weigh_in_place(light, group), only), [key, "_home"], k)
     if heavy is not None:
-        spread = _contending(_weigh_by_join(heavy, group), only).repartition(key)
-        index = index.unionByName(top_terms(spread, [key], k))
+        spread = _contending(_weigh_by_join(heavy.drop("_home"), group), only).repartition(key)
+        index = index.drop("_home").unionByName(top_terms(spread, [key], k))
     if only is None:
         return index.select(key, "term", group, "weight", "rank")
     return index.where("_is_wanted").select(key, "term", group, "weight")
@@ -157,16 +171,33 @@ def tf_idf_across_groups(counts: DataFrame, group: str, k: int = KEPT_TERMS) ->
     group's texts joined by spaces, but no group's text or vocabulary is ever in one place.
     """
     counts = materialize(counts)
-    held = counts.where(F.col("term").isNotNull())
+    return weigh_groups(counts, group_frequency(counts), group, k)
+
+
+def group_frequency(counts: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+    """How many groups hold each term, as ``df``.
+
+    With the ``withdrawn`` counts that these replace, it is by how much that number changes.
+    """
+    signed = counts.select("term", F.lit(1).alias("df"))
+    if withdrawn is not None:
+        signed = signed.union(withdrawn.select("term", F.lit(-1)))
+    return signed.dropna().groupBy("term").agg(F.sum("df").alias("df")).where(F.col("df") != 0)
+
+
+def weigh_groups(
+    counts: DataFrame, frequencies: DataFrame, group: str, k: int = KEPT_TERMS
+) -> DataFrame:
+    """As ``tf_idf_across_groups``, for stored counts whose ``group_frequency`` is known."""
     totals = counts.groupBy(group).agg(F.sum("n").alias("_n_terms"))
-    (totals, n_groups, n_bytes), frequencies = run_together(
+    (totals, n_groups, n_bytes), lookup = run_together(
         counts.sparkSession,
         partial(materialize_measuring, totals, F.count("*"), size_in_memory(totals)),
-        lambda: TieredLookup.of(held.groupBy("term").agg(F.count("*").alias("df")), ["term"], "df"),
+        lambda: TieredLookup.of(frequencies, ["term"], "df"),
     )
     weight = F.col("n") / F.col("_n_terms") * idf(F.lit(n_groups), F.col("df"))
-    with_totals = join_null_safe(held, sized_for_join(totals, n_bytes), [group], "left")
-    weights = frequencies.attach(with_totals)
+    held = counts.where(F.col("term").isNotNull())
+    weights = lookup.attach(join_null_safe(held, sized_for_join(totals, n_bytes), [group], "left"))
     return top_terms(weights.select(group, "term", weight.alias("weight")), [group], k)
 
 
@@ -190,17 +221,15 @@ def unit_length(index: DataFrame, key: str) -> DataFrame:
     return index.withColumn("weight", F.coalesce(F.try_divide("weight", length), F.lit(0.0)))
 
 
-def _weigh_in_place(bags: DataFrame, group: str, n_partitions: int) -> DataFrame:
+def _weigh_in_place(bags: DataFrame, group: str) -> DataFrame:
+    """Every window has ``_home`` among its keys, so bags partitioned by it stay where they are."""
     # Sorting on hashes first is much faster than on URLs, which share long prefixes.
-    same_group = Window.partitionBy("_group_hash", group)
-    same_term = Window.partitionBy(F.xxhash64("_group_hash", "term"), "_group_hash", "term", group)
-    gathered = (
-        bags.withColumn("_group_hash", F.xxhash64(group))
-        .repartition(n_partitions, "_group_hash")
-        .withColumn("_n_documents", F.count("*").over(same_group))
-    )
+    same_group = Window.partitionBy("_group_hash", "_home", group)
+    same_term = Window.partitionBy(F.xxhash64("_group_hash", "term"), "_home", "term", group)
+    gathered = bags.withColumn("_group_hash", F.xxhash64(group))
+    gathered = gathered.withColumn("_n_documents", F.count("*").over(same_group))
     weight = F.col("tf") * idf(F.col("_n_documents"), F.count("*").over(same_term))
-    return term_frequency(gathered).withColumn("weight", weight)
+    return term_frequency(gathered).withColumn("weight", weight).drop("_group_hash")
 
 
 def _weigh_by_join(bags: DataFrame, group: str) -> DataFrame:

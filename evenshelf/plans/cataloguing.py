@@ -13,6 +13,7 @@ from evenshelf.operators.skew import full_width
 from evenshelf.scratch import materialize
 from evenshelf.session import run_together
 from evenshelf.sources import line_files
+from evenshelf.sources.buckets import save_bucketed
 from evenshelf.sources.mirrors import GONE_STATUSES, LOADED, MISSING, Mirror, WebMirror
 from evenshelf.sources.tables import save, save_all
 
@@ -123,7 +124,10 @@ def repair_manifest(
 
 
 def load_texts(shelves: DataFrame, mirror: Mirror, output: str) -> DataFrame:
-    """Load each file of a manifest once. Writes the tables ``texts`` and ``failed_loads``."""
+    """Load each file of a manifest once. Writes the tables ``texts`` and ``failed_loads``.
+
+    Only URLs are shuffled, whatever the kind of mirror and the size of the manifest.
+    """
     raw_text = decode_utf8(F.col("raw_bytes")).alias("raw_text")
     loaded = mirror.load(_listed_files(shelves))
     texts = save(
@@ -136,8 +140,9 @@ def load_texts(shelves: DataFrame, mirror: Mirror, output: str) -> DataFrame:
 def fetch_remote_files(shelves: DataFrame, mirror: WebMirror, output: str) -> DataFrame:
     """Probe and download each file of a manifest once, from all executors.
 
-    Writes ``probes``, a mirror listing; ``files``, which a ``TableMirror`` can serve from then on;
-    and ``failed_loads``. Returns each file's probe, outcome and downloaded size.
+    Writes ``probes``, a mirror listing; ``files``, which ``TableMirror.open`` can serve from then
+    on; and ``failed_loads``. Each task downloads one bucket of URLs, so the files are bucketed
+    without ever being shuffled. Returns each file's probe, outcome and downloaded size.
     """
     wanted = _listed_files(shelves).withColumnRenamed("file_url", "url")
     probes = save(mirror.probe(wanted), f"{output}/probes")
@@ -145,9 +150,11 @@ def fetch_remote_files(shelves: DataFrame, mirror: WebMirror, output: str) -> Da
     # Some servers refuse probes yet serve the file, so only a plain "not found" is taken as final.
     by_url = probes.withColumnRenamed("url", "file_url")
     not_found = F.col("http_status").isin(*GONE_STATUSES).eqNullSafe(True)
-    to_load = by_url.where(~not_found).repartition(full_width(wanted), "file_url")
+    n_buckets = full_width(wanted)
+    to_load = by_url.where(~not_found).repartition(n_buckets, "file_url")
     downloads = mirror.load(to_load).withColumn("n_fetched", F.octet_length("raw_bytes"))
-    saved = save(downloads.withColumnRenamed("file_url", "url"), f"{output}/files")
+    files = downloads.withColumnRenamed("file_url", "url")
+    saved = save_bucketed(files, f"{output}/files", "url", n_buckets)
 
     skipped = {"outcome": F.lit(MISSING), "reason": F.lit("probe found no file")}
     report = (

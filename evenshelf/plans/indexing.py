@@ -1,62 +1,35 @@
 """The main job: from a manifest and a mirror to a saved TF-IDF index.
 
-Each shelf is assigned a partition before anything is loaded. Files are stripped and counted where
-they are read, the counts end up in their shelves' partitions, and every output is derived from
-them. So no shuffle carries a file's bytes. The layout never changes the index, and the weighing
-that follows splits any shelf that is too large for one task.
+The books are loaded and counted under a layout (see ``loading``), and every output is derived from
+those counts. Shelves are weighed in the partitions that loaded them, except for any that is too
+large for one task. The layout never changes the index.
 """
 
-import logging
 import time
 from collections.abc import Collection
-from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenshelf.functions.binding import fields_of
 from evenshelf.functions.numbers import total
-from evenshelf.operators import layout, tfidf
-from evenshelf.operators.manifest import manifest_entries
-from evenshelf.operators.shelf_loads import shelf_weights
-from evenshelf.operators.skew import lookup_table
+from evenshelf.operators import tfidf
 from evenshelf.plans.cataloguing import Crawl
+from evenshelf.plans.loading import HOME, LAYOUTS, Loader, numbered_entries, partition_work
 from evenshelf.scratch import materialize, materialize_measuring
 from evenshelf.session import run_together
 from evenshelf.sources import files, index_store
 from evenshelf.sources.index_store import SavedIndex
 from evenshelf.sources.line_files import read_manifest
-from evenshelf.sources.mirrors import LOADED, Mirror
-from evenshelf.sources.rules import TextRules
-
-LAYOUTS = ("skew", "partition", "pack")
-_FULL = "_full"
-_LOG = logging.getLogger(__name__)
-
-
-class Layout(NamedTuple):
-    """A manifest's entries, each with the ``bin`` that is to be its partition, and its shelves."""
-
-    entries: DataFrame
-    shelves: DataFrame
-    n_partitions: int
+from evenshelf.sources.mirrors import LOADED
 
+# Shelves that had no layout are hashed into at least so many buckets, of about so many counts.
+MIN_BUCKETS, COUNTS_PER_BUCKET = 16, 8_000_000
 
-@dataclass(frozen=True)
-class Indexer:
-    """Indexes manifests whose files come from ``mirror``.
+_FULL = "_full"
 
-    ``n_partitions`` is how many partitions the ``partition`` and ``pack`` layouts make. For
-    ``pack``, set it to the cluster's number of task slots. ``shelf_weight`` is what ``pack`` evens
-    out: an expression over a shelf's shelf_url, n_books and n_bytes, by default their blend.
-    """
 
-    spark: SparkSession
-    mirror: Mirror
-    rules: TextRules = TextRules()
-    n_partitions: int | None = None
-    shelf_weight: Column | None = None
+class Indexer(Loader):
+    """Indexes the manifests that it loads."""
 
     def run(
         self, manifest_folder: str | None, output: str, mode: str, crawl: Crawl | None = None
@@ -78,16 +51,17 @@ class Indexer:
         if manifest_folder is not None:
             manifest, tables["quarantine"] = read_manifest(self.spark, manifest_folder)
         elif crawl is not None:
-            manifest = crawl.manifest()
+            manifest = crawl.manifest().withColumn("file_name", F.spark_partition_id())
         else:
             raise ValueError("give a manifest folder or a crawl to build one from")
 
-        manifest = materialize(manifest.select("shelf_url", "entries", "n_books", "n_bytes"))
+        columns = ["file_name", "shelf_url", "entries", "n_books", "n_bytes"]
+        manifest = materialize(manifest.select(*columns))
         planned = self.lay_out(numbered_entries(manifest), manifest, layout_name)
-        bags = self.load_bags(planned)
-        parts = [lambda: book_index_tables(bags)]
+        bags = self.load_bags(planned._replace(entries=planned.entries.drop("file_name")))
+        parts = [lambda: self.book_tables(bags)]
         if mode.endswith(_FULL):
-            parts.append(lambda: {"shelf_weights": shelf_index(bags, planned.shelves)})
+            parts.append(lambda: shelf_tables(bags.unionByName(planned.shelves, True)))
         for part in run_together(self.spark, *parts):
             tables |= part
         index = SavedIndex(self.spark, output)
@@ -102,64 +76,44 @@ class Indexer:
             shelves, weights = index.shelves(), index.shelf_weights()
             index_store.write_shelf_records(shelves, weights, f"{output}/shelves")
 
-    def lay_out(self, entries: DataFrame, manifest: DataFrame, layout_name: str) -> Layout:
-        """Assign the manifest's entries, which hold only URLs as yet, to partitions."""
-        shelves = manifest.select("shelf_url").distinct()
-        if layout_name == "skew":
-            as_stored = entries.withColumn("bin", F.spark_partition_id())
-            as_stored, last = materialize_measuring(as_stored, F.max("bin"))
-            return Layout(as_stored, shelves, (last or 0) + 1)
-        if layout_name == "partition":
-            n_partitions = self.n_partitions or layout.SPREAD_PARTITIONS
-            by_hash = F.pmod(F.hash("shelf_url"), F.lit(n_partitions))
-            return Layout(entries.withColumn("bin", by_hash), shelves, n_partitions)
-
-        n_partitions = self.n_partitions or layout.PACKED_PARTITIONS
-        weight = F.col("blended") if self.shelf_weight is None else self.shelf_weight
-        weights = shelf_weights(manifest).select("shelf_url", weight.cast("double").alias("weight"))
-        shelves = lookup_table(layout.balance_in_lots(weights, "shelf_url", n_partitions))
-        return Layout(entries.join(shelves.drop("weight"), "shelf_url"), shelves, n_partitions)
-
-    def load_bags(self, planned: Layout) -> DataFrame:
-        """Every entry's counted terms, stored as laid out and with the ``partition_id`` it lies in.
-
-        A failed load is a termless document. Books that load but strip to nothing cause a warning.
-        """
-
-        def count(loaded: DataFrame) -> DataFrame:
-            stripped = loaded.select("*", fields_of(self.rules.strip(F.col("raw_bytes"))))
-            return tfidf.count_terms(stripped.drop("raw_bytes"), "body", self.rules.stop_words)
-
-        def move(rows: DataFrame) -> DataFrame:
-            return rows.repartitionById(planned.n_partitions, "bin")
-
-        nothing = {"n_terms": F.lit(0), "terms": F.array(), "counts": F.array()}
-        bags = self.mirror.load(planned.entries, count, move).withColumns(
-            {name: F.coalesce(name, empty) for name, empty in nothing.items()}
-        )
-        bags, n_blank = materialize_measuring(
-            bags.withColumn("partition_id", F.spark_partition_id()).drop("bin"),
-            F.count_if((F.col("outcome") == LOADED) & (F.col("n_terms") == 0)),
-        )
-        if n_blank:
-            _LOG.warning("%d loaded books strip to nothing; check the start markers", n_blank)
-        return bags
+    def book_tables(self, bags: DataFrame) -> dict[str, DataFrame]:
+        """The weights, document list and loading records of the shelves from ``load_bags``."""
+        home = HOME if HOME in bags.columns else None
+        # Failures are few, and would otherwise make one small file per partition.
+        failed = bags.drop(*tfidf.BAG_COLUMNS).where(F.col("outcome") != LOADED).hint("rebalance")
+        tables = {
+            "weights": tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url", home=home),
+            "documents": bags.withColumn("bucket", F.col("partition_id")),
+            "failed_loads": failed,
+        }
+        if self.mirror.loads_in_place:
+            tables["partition_work"] = partition_work(bags)
+        return tables
 
     def time_layouts(self, manifest_folder: str, output: str, n_runs: int = 3) -> DataFrame:
         """Run the job ``n_runs`` times under every layout, one run at a time, and time each.
 
-        The layouts take turns to go first, so that warming up does not always cost the same one.
+        Beside its ``seconds``, a run has the bytes and the loading time of its busiest partitions,
+        which is what it would wait for on a cluster with a slot for each. The layouts take turns to
+        go first, so that warming up does not always cost the same one.
         """
+        if not self.mirror.loads_in_place:
+            raise ValueError("a table of files is read alike under all layouts; store it in shards")
         timings = []
         for run in range(n_runs):
             first = run % len(LAYOUTS)
             for name in LAYOUTS[first:] + LAYOUTS[:first]:
                 started = time.perf_counter()
                 index = self.run(manifest_folder, f"{output}/{name}-{run}", name)
-                timings.append((name, run, time.perf_counter() - started, index.weights().count()))
+                seconds = time.perf_counter() - started
+                peaks = index.partition_work().agg(F.max("loaded_bytes"), F.max("millis") / 1000)
+                timings.append((name, run, seconds, index.weights().count(), *peaks.first()))
 
         fastest = min(timings, key=lambda timing: timing[2])[0]
-        schema = "layout string, run int, seconds double, n_weights long"
+        schema = (
+            "layout string, run int, seconds double, n_weights long, "
+            "peak_loaded_bytes long, peak_loading_seconds double"
+        )
         return self.spark.createDataFrame(timings, schema).withColumns(
             {
                 "best_seconds": F.min("seconds").over(Window.partitionBy("layout")),
@@ -168,39 +122,47 @@ class Indexer:
         )
 
 
-def numbered_entries(manifest: DataFrame) -> DataFrame:
-    """The entries of a materialized manifest, each with a unique ``entry_id``."""
-    entries = manifest_entries(manifest.select("shelf_url", "entries"))
-    return entries.select(F.monotonically_increasing_id().alias("entry_id"), "*")
+def index_texts(
+    texts: DataFrame, stop_words: Collection[str], output: str, full: bool = False
+) -> SavedIndex:
+    """Index, within their shelves, entries whose text is already at hand in a ``body`` column.
+
+    With ``full``, whole shelves are indexed against each other too.
+    """
+    bags, n_counts = stored_bags(tfidf.count_terms(texts, "body", stop_words))
+    tables = text_tables(bags, n_counts) | (shelf_tables(bags) if full else {})
+    index = SavedIndex(texts.sparkSession, output)
+    index.create(stop_words, **tables)
+    return index
 
 
-def book_index_tables(bags: DataFrame) -> dict[str, DataFrame]:
-    """The weights, document list and failed loads of the whole shelves in ``bags``."""
-    # Failures are few, and would otherwise make one small file per partition.
-    failed = bags.drop(*tfidf.BAG_COLUMNS).where(F.col("outcome") != LOADED).hint("rebalance")
-    weights = tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url")
-    return {"weights": weights, "documents": bags, "failed_loads": failed}
+def stored_bags(bags: DataFrame) -> tuple[DataFrame, int]:
+    """The bags materialized, and how many term counts they hold."""
+    return materialize_measuring(bags, total(F.size("terms")))
 
 
-def text_index_tables(bags: DataFrame) -> dict[str, DataFrame]:
-    """The weights, document list and shelves of counted texts that needed no loading."""
-    bags = materialize(bags)
-    weights = tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url")
-    return {"weights": weights, "documents": bags, "shelves": bags.select("shelf_url").distinct()}
+def text_tables(bags: DataFrame, n_counts: int) -> dict[str, DataFrame]:
+    """The weights, document list and shelves of ``stored_bags`` that needed no loading."""
+    return {
+        "weights": tfidf.tf_idf_within_groups(bags, "entry_id", "shelf_url"),
+        "documents": in_shelf_buckets(bags, n_counts),
+        "shelves": bags.select("shelf_url").distinct(),
+    }
 
 
-def shelf_index(bags: DataFrame, shelves: DataFrame) -> DataFrame:
-    """The weights of whole shelves against each other, with empty ``shelves`` counted too."""
-    with_empty_shelves = bags.unionByName(shelves, allowMissingColumns=True)
-    counts = tfidf.merge_bags(with_empty_shelves, "shelf_url")
-    return tfidf.tf_idf_across_groups(counts, "shelf_url")
+def shelf_tables(bags: DataFrame) -> dict[str, DataFrame]:
+    """The weights of whole shelves, and the counts and frequencies that keep them refreshable."""
+    counts = materialize(tfidf.merge_bags(bags, "shelf_url"))
+    frequencies = materialize(tfidf.group_frequency(counts))
+    weights = tfidf.weigh_groups(counts, frequencies, "shelf_url")
+    return {"shelf_counts": counts, "shelf_frequencies": frequencies, "shelf_weights": weights}
 
 
-def index_texts(texts: DataFrame, stop_words: Collection[str], output: str) -> SavedIndex:
-    """Index, within their shelves, entries whose text is already at hand in a ``body`` column."""
-    index = SavedIndex(texts.sparkSession, output)
-    index.create(stop_words, **text_index_tables(tfidf.count_terms(texts, "body", stop_words)))
-    return index
+def in_shelf_buckets(documents: DataFrame, n_counts: int) -> DataFrame:
+    """Documents gathered by the ``bucket`` of their shelf. Many tasks share a hot bucket."""
+    n_buckets = max(n_counts // COUNTS_PER_BUCKET, MIN_BUCKETS)
+    bucketed = documents.withColumn("bucket", F.pmod(F.xxhash64("shelf_url"), F.lit(n_buckets)))
+    return bucketed.hint("rebalance", "bucket")
 
 
 def audit_books(documents: DataFrame) -> DataFrame:

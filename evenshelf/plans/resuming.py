@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from evenshelf.operators.layout import balance_in_lots
 from evenshelf.operators.manifest import shelf_sizes
 from evenshelf.operators.skew import lookup_table
-from evenshelf.plans.indexing import Indexer, book_index_tables, numbered_entries
+from evenshelf.plans.indexing import Indexer
+from evenshelf.plans.loading import numbered_entries
 from evenshelf.scratch import materialize, materialize_measuring
 from evenshelf.sources.index_store import SavedIndex
 from evenshelf.sources.line_files import read_manifest
@@ -72,4 +73,4 @@ class ResumableIndex:
         planned = self._indexer.lay_out(entries, shelves, "pack")
         bags = self._indexer.load_bags(planned)
         finished = planned.shelves.withColumn("attempt", F.lit(attempt))
-        self.tables.commit(batch, **book_index_tables(bags), shelves=finished)
+        self.saved.commit(batch, **self._indexer.book_tables(bags), shelves=finished)

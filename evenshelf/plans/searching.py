@@ -4,11 +4,16 @@ These jobs read only the index folder, and refuse one that holds no complete ind
 one text, or a table of query_id and query_text.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from evenshelf.operators import search
+from evenshelf.operators.block_max import contending_matches
 from evenshelf.operators.search import Searches
+from evenshelf.operators.skew import lookup_table
 from evenshelf.sources.index_store import SavedIndex
+from evenshelf.sources.inverted_index import InvertedIndex
 
 
 def score_books(spark: SparkSession, index_folder: str, queries: str | DataFrame) -> DataFrame:
@@ -39,10 +44,42 @@ def best_shelves(
     return best.select("query_id", "rank", "shelf_url", "score")
 
 
+def invert_index(index: SavedIndex, output: str, whole_shelves: bool = False) -> InvertedIndex:
+    """Save by term the current weights of an index's books or, if it is full, of its shelves."""
+    source, inverted = index.as_of_now(), InvertedIndex(index.spark, output)
+    stop_words = source.stop_words()
+    if whole_shelves:
+        shelves = source.shelves().select("shelf_url")
+        inverted.create(source.shelf_weights(), shelves, "shelf_url", stop_words)
+    else:
+        books = source.documents().select("entry_id", "shelf_url", "title")
+        inverted.create(source.weights(), books, "entry_id", stop_words)
+    return inverted
+
+
+def best_of_inverted(
+    spark: SparkSession, index_folder: str, queries: str | DataFrame, k: int = 10
+) -> DataFrame:
+    """The ``k`` best books or shelves of an inverted index, from only the blocks that may hold one.
+
+    Gives query_id, rank, the columns of the index's owners, score and n_matched.
+    """
+    index = InvertedIndex(spark, index_folder)
+    searches, owners = _searches(spark, queries, index.stop_words()), index.owners()
+    matches = contending_matches(index.headers(searches.vocabulary()), index.read, searches, k)
+    best = lookup_table(search.rank_overall(matches, owners, searches, "entry_id", k))
+    named = owners.join(best, "entry_id")
+    return named.select("query_id", "rank", *owners.columns, "score", "n_matched")
+
+
 def _open(
     spark: SparkSession, index_folder: str, queries: str | DataFrame
 ) -> tuple[SavedIndex, Searches]:
-    index = SavedIndex(spark, index_folder)
+    index = SavedIndex(spark, index_folder).as_of_now()
+    return index, _searches(spark, queries, index.stop_words())
+
+
+def _searches(spark: SparkSession, queries: str | DataFrame, words: Collection[str]) -> Searches:
     if isinstance(queries, str):
         queries = spark.sql("SELECT 0L AS query_id, :text AS query_text", {"text": queries})
-    return index, Searches.of(queries, index.stop_words())
+    return Searches.of(queries, words)

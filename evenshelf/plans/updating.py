@@ -7,11 +7,13 @@ in any order, and an old put never revives a deleted entry.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenshelf.functions.numbers import total
 from evenshelf.operators import tfidf
 from evenshelf.operators.changes import is_put, screen_changes, unapplied_changes, winning_changes
 from evenshelf.operators.skew import lookup_table
-from evenshelf.plans.indexing import text_index_tables
-from evenshelf.scratch import materialize_measuring
+from evenshelf.plans.indexing import in_shelf_buckets, stored_bags, text_tables
+from evenshelf.scratch import materialize, materialize_measuring
+from evenshelf.sources import files
 from evenshelf.sources.index_store import SavedIndex
 from evenshelf.sources.tables import SCHEMAS
 from evenshelf.sources.versioned import Table, VersionedTables
@@ -60,25 +62,75 @@ class TextStore:
 def refresh_index(index: SavedIndex, changes: DataFrame) -> bool:
     """Redo the shelves that a feed's entries leave or join. Returns whether any of it was new.
 
-    New texts are counted under the index's own stop words, and no old text is read.
+    New texts are counted under the index's own stop words, and no old text is read. Of the stored
+    documents, only the buckets of those shelves are. In a full index, all shelves are then weighed
+    against each other anew, from their stored counts.
     """
-    stop_words = index.stop_words()
-    fresh, n_fresh = _unapplied(screen_changes(changes).accepted, index.tables.read("applied"))
+    before = index.as_of_now()
+    stop_words = before.stop_words()
+    fresh, n_fresh = _unapplied(screen_changes(changes).accepted, before.applied_changes())
     if not n_fresh:
         return False
 
-    stored, changed = index.documents(), lookup_table(fresh.select("entry_id"))
-    puts = fresh.where(is_put())
-    left_behind = stored.join(changed, "entry_id", "left_semi").select("shelf_url")
+    changed, puts = lookup_table(fresh.select("entry_id")), fresh.where(is_put())
+    left_behind = before.directory().join(changed, "entry_id", "left_semi").select("shelf_url")
     touched = lookup_table(left_behind.union(puts.select("shelf_url")).distinct())
-    neighbours = stored.join(touched, "shelf_url", "left_semi")
-    bags = neighbours.join(changed, "entry_id", "left_anti").unionByName(
-        tfidf.count_terms(puts, "body", stop_words), allowMissingColumns=True
+    old_bags = before.documents_on(touched)
+    bags, n_counts = stored_bags(
+        old_bags.join(changed, "entry_id", "left_anti").unionByName(
+            tfidf.count_terms(puts, "body", stop_words), allowMissingColumns=True
+        )
     )
-    tables = text_index_tables(bags) | {"replaced_shelves": touched, "applied": fresh}
-    index.tables.commit(index.tables.next_version(), **tables)
+    tables = text_tables(bags, n_counts) | {"replaced_shelves": touched, "applied": fresh}
+    if before.has("shelf_counts"):
+        tables |= _reweighed_shelves(before, touched, old_bags, bags)
+    index.commit(max(before.pinned) + 1, **tables)
     return True
 
 
+def compact_index(index: SavedIndex, output: str) -> SavedIndex:
+    """Rewrite what is current in an index as the only version of the new folder ``output``.
+
+    Nothing is counted or weighed again, and the source stays as it is. The last change applied to
+    each entry goes along, so that an old feed cannot undo a newer one in the new folder either.
+    """
+    if files.child_names(index.spark, output):
+        raise FileExistsError(f"{output} is not empty")
+    source, compacted = index.as_of_now(), SavedIndex(index.spark, output)
+    stop_words, documents = source.stop_words(), source.documents()
+    applied = winning_changes(source.applied_changes())
+    # A document's terms are at least as many as its counts, and are a far narrower column.
+    n_terms = documents.agg(total("n_terms")).first()[0]
+    tables = {
+        "documents": in_shelf_buckets(documents, n_terms),
+        "weights": source.weights(),
+        "shelves": source.shelves(),
+        "applied": applied,
+    }
+    if source.has("failed_loads"):
+        tables["failed_loads"] = source.failed_loads().join(applied, "entry_id", "left_anti")
+    if source.has("shelf_counts"):
+        tables["shelf_counts"] = source.shelf_counts()
+        tables["shelf_frequencies"] = source.shelf_frequencies()
+        tables["shelf_weights"] = source.shelf_weights()
+    compacted.create(stop_words, **tables)
+    return compacted
+
+
+def _reweighed_shelves(
+    before: SavedIndex, touched: DataFrame, old_bags: DataFrame, bags: DataFrame
+) -> dict[str, DataFrame]:
+    """The touched shelves' counts, what they do to each term's df, and the weights of all shelves.
+
+    Every weight depends on the number of shelves and on a df, so none of them can be kept.
+    """
+    counts = materialize(tfidf.merge_bags(bags, "shelf_url"))
+    withdrawn = tfidf.merge_bags(old_bags, "shelf_url")
+    differences = materialize(tfidf.group_frequency(counts, withdrawn))
+    all_counts = before.shelf_counts().join(touched, "shelf_url", "left_anti").unionByName(counts)
+    weights = tfidf.weigh_groups(all_counts, before.shelf_frequencies(differences), "shelf_url")
+    return {"shelf_counts": counts, "shelf_frequencies": differences, "shelf_weights": weights}
+
+
 def _unapplied(changes: DataFrame, applied: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measuring(unapplied_changes(changes, applied), F.count("*"))

@@ -8,7 +8,7 @@ from evenshelf.plans import cataloguing
 from evenshelf.queries import inputs
 from evenshelf.queries.inputs import MIRROR_ROOT, SITE
 from evenshelf.scratch import new_folder
-from evenshelf.sources.mirrors import TableMirror
+from evenshelf.sources.file_tables import TableMirror
 from evenshelf.sources.tables import read_table
 
 

@@ -1,6 +1,7 @@
 """DuckDB SQL for the reports of the main job."""
 
 from evenshelf.queries.catalog_sql import CATALOG_ENTRIES
+from evenshelf.queries.layout_sql import PACKED_SHELVES, STORED_FILES
 from evenshelf.queries.shared_sql import MANIFEST, STRIPPED_FILES, index, statement, term_counts
 
 _LOADED_ENTRIES = f"""{MANIFEST}, {STRIPPED_FILES},
@@ -77,3 +78,25 @@ SELECT shelf_url, count(term)::INT AS n_terms,
     max(weight) AS max_weight, coalesce(sum(abs(weight)), 0) AS abs_weight
 FROM manifest_shelves LEFT JOIN shelves ON doc = shelf_url GROUP BY shelf_url""",
 )
+
+# Where a shelf is spread to depends on Spark's hash, so that partition is null here.
+LOADING_WORK = statement(
+    MANIFEST,
+    STRIPPED_FILES,
+    PACKED_SHELVES,
+    STORED_FILES,
+    term_counts("file", "SELECT 0, url, body FROM stripped"),
+    """
+work AS (
+    SELECT file_name, entries.shelf_url, count(*) AS n_docs,
+        count(*) - count(raw_bytes) AS n_failed,
+        coalesce(sum(octet_length(raw_bytes)), 0)::BIGINT AS loaded_bytes,
+        coalesce(sum(n), 0)::BIGINT AS n_terms
+    FROM entries JOIN manifest USING (line_id) LEFT JOIN book_files ON url = file_url
+    LEFT JOIN (SELECT doc, sum(n) AS n FROM file_counts GROUP BY doc) ON doc = file_url
+    GROUP BY ALL)""",
+    """
+SELECT unnest(['skew', 'partition', 'pack']) AS mode, file_name, shelf_url,
+    unnest([number, NULL, bin])::INT AS partition_id, n_docs, n_failed, loaded_bytes, n_terms
+FROM work JOIN stored USING (file_name) JOIN packed ON item = shelf_url""",
+)

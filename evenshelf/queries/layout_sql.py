@@ -56,16 +56,20 @@ FROM (SELECT scope, bin, sum(n_books) AS books, sum(n_bytes) AS size
 GROUP BY scope""",
 )
 
+PACKED_SHELVES = packing(
+    f"SELECT 0 AS scope, shelf_url AS item, {_BLEND} AS weight FROM manifest_shelves", max_bins="16"
+)
+
+STORED_FILES = """
+stored AS (
+    SELECT file_name, row_number() OVER (ORDER BY file_name) - 1 AS number
+    FROM manifest_lines GROUP BY file_name)"""
+
 PARTITION_LOADS = statement(
     MANIFEST,
-    packing(
-        f"SELECT 0 AS scope, shelf_url AS item, {_BLEND} AS weight FROM manifest_shelves",
-        max_bins="16",
-    ),
+    PACKED_SHELVES,
+    STORED_FILES,
     """
-stored AS (
-    SELECT file_name, row_number() OVER (ORDER BY file_name) - 1 AS number
-    FROM manifest_lines GROUP BY file_name),
 placed AS (
     SELECT 'stored' AS layout, number, shelf_url, written, line_bytes
     FROM stored LEFT JOIN manifest USING (file_name)

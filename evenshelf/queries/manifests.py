@@ -7,10 +7,11 @@ from evenshelf.functions.binding import fields_of
 from evenshelf.functions.text import byte_length
 from evenshelf.operators import manifest
 from evenshelf.operators.keyed import lookup_or_default
+from evenshelf.operators.skew import full_width
 from evenshelf.plans import cataloguing, placing
 from evenshelf.queries import inputs
 from evenshelf.scratch import new_folder
-from evenshelf.sources.mirrors import TableMirror
+from evenshelf.sources.file_tables import TableMirror
 from evenshelf.sources.tables import read_table, read_table_for_all_cores
 
 SHARD_BYTES = 262_144
@@ -62,6 +63,14 @@ def load_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cataloguing.load_texts(shelves, mirror, new_folder(spark, "texts"))
 
 
+def load_bucketed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole text of every listed file, from a copy of the files that is bucketed by URL."""
+    files, folder = read_table(spark, data_dir, "book_files"), new_folder(spark, "buckets")
+    TableMirror.store(files, folder, full_width(files))
+    mirror, shelves = TableMirror.open(spark, folder), inputs.manifest(spark, data_dir)
+    return cataloguing.load_texts(shelves, mirror, new_folder(spark, "texts"))
+
+
 def strip_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every book file's body without its header and licence footer."""
     stripped = inputs.rules(spark, data_dir).strip(F.col("raw_bytes"))

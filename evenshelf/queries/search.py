@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from evenshelf.operators import search, tfidf
 from evenshelf.operators.keyed import select_keys
-from evenshelf.operators.postings import posting_blocks
+from evenshelf.plans import searching
 from evenshelf.plans.indexing import index_texts
-from evenshelf.plans.searching import best_books_by_shelf, score_books
 from evenshelf.plans.updating import refresh_index
 from evenshelf.queries import inputs
 from evenshelf.scratch import materialize, new_folder
-from evenshelf.sources import index_store
+from evenshelf.sources.inverted_index import InvertedIndex
 from evenshelf.sources.tables import read_table
 
 TOP_RESULTS = 10
@@ -22,7 +21,7 @@ def search_saved_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the book index, then score every book against every search from the saved files."""
     stop_words, folder = inputs.stop_words(spark, data_dir), new_folder(spark, "index")
     index_texts(inputs.texts(spark, data_dir), stop_words, folder)
-    return score_books(spark, folder, read_table(spark, data_dir, "search_queries"))
+    return searching.score_books(spark, folder, read_table(spark, data_dir, "search_queries"))
 
 
 def search_refreshed_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +30,7 @@ def search_refreshed_index(spark: SparkSession, data_dir: str) -> DataFrame:
     index = index_texts(inputs.texts(spark, data_dir), stop_words, folder)
     refresh_index(index, read_table(spark, data_dir, "text_changes"))
     queries = read_table(spark, data_dir, "search_queries")
-    return best_books_by_shelf(spark, folder, queries).drop("rank")
+    return searching.best_books_by_shelf(spark, folder, queries).drop("rank")
 
 
 def best_book_per_shelf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,16 +52,29 @@ def best_shelves(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_books_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every search, the ten best books of the whole corpus."""
     bags, searches = inputs.bags_and_searches(spark, data_dir)
-    return _best_books(spark, data_dir, tfidf.tf_idf(bags, "entry_id"), searches)
+    index, entries = tfidf.tf_idf(bags, "entry_id"), read_table(spark, data_dir, "shelf_texts")
+    best = search.best_overall(index, entries, searches, "entry_id", TOP_RESULTS)
+    return best.select("query_id", "rank", "entry_id", "score", "n_matched")
 
 
 def search_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best books for every search, read from only its own terms of an inverted index."""
-    bags, searches = inputs.bags_and_searches(spark, data_dir)
-    folder = new_folder(spark, "postings")
-    index_store.write_posting_blocks(posting_blocks(tfidf.tf_idf(bags, "entry_id")), folder)
-    postings = index_store.read_postings(spark, folder, searches.terms())
-    return _best_books(spark, data_dir, postings, searches)
+    """The ten best books for every search, from the few blocks of an inverted index that matter."""
+    bags, folder = inputs.bags(spark, data_dir), new_folder(spark, "postings")
+    weights, stop_words = tfidf.tf_idf(bags, "entry_id"), inputs.stop_words(spark, data_dir)
+    InvertedIndex(spark, folder).create(weights, bags.select("entry_id"), "entry_id", stop_words)
+    queries = read_table(spark, data_dir, "search_queries")
+    return searching.best_of_inverted(spark, folder, queries, TOP_RESULTS)
+
+
+def search_inverted_shelves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a full index and invert its shelves, then find every search's ten best shelves."""
+    stop_words, folder = inputs.stop_words(spark, data_dir), new_folder(spark, "postings")
+    texts = inputs.texts(spark, data_dir)
+    index = index_texts(texts, stop_words, new_folder(spark, "index"), full=True)
+    searching.invert_index(index, folder, whole_shelves=True)
+    queries = read_table(spark, data_dir, "search_queries")
+    best = searching.best_of_inverted(spark, folder, queries, TOP_RESULTS)
+    return best.select("query_id", "rank", "shelf_url", "score")
 
 
 def search_shelves_then_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,11 +128,3 @@ def _best_shelves(
     shelves = read_table(spark, data_dir, "shelf_texts").select("shelf_url").distinct()
     best = search.best_overall(index, shelves, searches, "shelf_url", k)
     return best.select("query_id", "rank", "shelf_url", "score")
-
-
-def _best_books(
-    spark: SparkSession, data_dir: str, index: DataFrame, searches: search.Searches
-) -> DataFrame:
-    entries = read_table(spark, data_dir, "shelf_texts")
-    best = search.best_overall(index, entries, searches, "entry_id", TOP_RESULTS)
-    return best.select("query_id", "rank", "entry_id", "score", "n_matched")

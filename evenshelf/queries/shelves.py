@@ -1,8 +1,11 @@
 """Whole shelves: their combined texts, their titles, what they share and how they change."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenshelf.functions.clock import utc_date
 from evenshelf.operators import combine, keyed, sharing
 from evenshelf.plans import updating
 from evenshelf.plans.indexing import index_texts
@@ -10,6 +13,8 @@ from evenshelf.queries import inputs
 from evenshelf.scratch import new_folder
 from evenshelf.sources.tables import read_table, save
 
+MIDDLE_DAY = date(2024, 3, 12)
+
 
 def combine_shelf_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each shelf's books as one text, and give its size and checksum."""
@@ -58,3 +63,33 @@ def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
     updating.refresh_index(index, read_table(spark, data_dir, "text_changes"))
     rebuilt = (F.col("version") > 0).alias("rebuilt")
     return index.weights().select("entry_id", "term", "shelf_url", "weight", rebuilt)
+
+
+def refresh_shelf_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a full index, refresh it from the change feed, and list the weights of all shelves."""
+    stop_words, folder = inputs.stop_words(spark, data_dir), new_folder(spark, "index")
+    index = index_texts(inputs.texts(spark, data_dir), stop_words, folder, full=True)
+    updating.refresh_index(index, read_table(spark, data_dir, "text_changes"))
+    return index.shelf_weights()
+
+
+def compact_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a book index three times and compact it, then summarise each document it stores."""
+    stop_words, folder = inputs.stop_words(spark, data_dir), new_folder(spark, "index")
+    index = index_texts(inputs.texts(spark, data_dir), stop_words, folder)
+    changes, day = read_table(spark, data_dir, "text_changes"), utc_date("changed_at")
+    for is_due in (day < MIDDLE_DAY, day == MIDDLE_DAY, day > MIDDLE_DAY):
+        updating.refresh_index(index, changes.where(is_due))
+
+    stored = updating.compact_index(index, new_folder(spark, "compacted")).tables
+    summaries = (
+        stored.read("weights")
+        .groupBy("entry_id")
+        .agg(
+            F.count("*").cast("int").alias("n_terms"),
+            F.sum(F.abs("weight")).alias("abs_weight"),
+            F.min_by("term", "rank").alias("top_term"),
+        )
+    )
+    documents = stored.read("documents").select("entry_id", "shelf_url", "title")
+    return documents.join(summaries, "entry_id", "left").fillna(0, ["n_terms", "abs_weight"])

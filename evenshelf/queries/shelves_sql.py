@@ -43,9 +43,11 @@ FROM shelf_texts SEMI JOIN text_changes USING (shelf_url)"""
 
 MERGED_TEXTS = statement(CHANGED_TEXTS, "SELECT * FROM changed_texts")
 
+_CHANGED_BOOKS = index("books", "SELECT shelf_url, entry_id, body FROM changed_texts")
+
 REFRESHED_WEIGHTS = statement(
     CHANGED_TEXTS,
-    index("books", "SELECT shelf_url, entry_id, body FROM changed_texts"),
+    _CHANGED_BOOKS,
     """
 touched AS (
     SELECT shelf_url FROM shelf_texts SEMI JOIN winners USING (entry_id)
@@ -54,3 +56,18 @@ touched AS (
 SELECT doc AS entry_id, term, scope AS shelf_url, weight, scope IN (FROM touched) AS rebuilt
 FROM books""",
 )
+
+REFRESHED_SHELF_WEIGHTS = statement(
+    CHANGED_TEXTS,
+    index("shelves", "SELECT 0, shelf_url, string_agg(body, ' ') FROM changed_texts GROUP BY 2"),
+    "SELECT doc AS shelf_url, term, weight, rank FROM shelves",
+)
+
+CURRENT_BOOK_SUMMARIES = statement(
+    CHANGED_TEXTS,
+    _CHANGED_BOOKS,
+    """
+SELECT entry_id, shelf_url, title, count(term)::INT AS n_terms,
+    coalesce(sum(abs(weight)), 0) AS abs_weight, min(term) FILTER (rank = 1) AS top_term
+FROM changed_texts LEFT JOIN books ON doc = entry_id GROUP BY ALL""",
+)

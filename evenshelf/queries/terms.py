@@ -9,6 +9,7 @@ from evenshelf.operators.postings import posting_blocks
 from evenshelf.queries import inputs
 from evenshelf.scratch import materialize, new_folder
 from evenshelf.sources import index_store
+from evenshelf.sources.inverted_index import write_posting_blocks
 
 
 def extract_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def weigh_new_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the corpus index by term in blocks, and list each block's id range and top weight."""
     blocks = posting_blocks(tfidf.tf_idf(inputs.bags(spark, data_dir), "entry_id"))
-    saved = index_store.write_posting_blocks(blocks, new_folder(spark, "postings"))
+    saved = write_posting_blocks(blocks, new_folder(spark, "postings"))
     return saved.drop("entry_ids", "weights")
 
 

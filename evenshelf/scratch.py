@@ -3,13 +3,17 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a DataFrame that reads the stored result."""
@@ -21,9 +25,16 @@ def materialize_measuring(
     rows: DataFrame, *aggregates: Column
 ) -> tuple[DataFrame, *tuple[Any, ...]]:
     """As ``materialize``, followed by the values of some aggregates that the same job computes."""
+    return measuring(materialize, rows, *aggregates)
+
+
+def measuring(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, *aggregates: Column
+) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """As ``materialize_measuring``, for any way to ``store`` the rows."""
     observation = Observation()
     named = {f"measure_{number}": aggregate for number, aggregate in enumerate(aggregates)}
-    stored = materialize(rows.observe(observation, *(named[name].alias(name) for name in named)))
+    stored = store(rows.observe(observation, *(named[name].alias(name) for name in named)))
     values = observation.get
     return stored, *(values[name] for name in named)
 
@@ -42,8 +53,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def _session_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(SHARED_FOLDER, None) or _local_folder(spark))
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(spark.conf.get(SHARED_FOLDER, None) or _local_folder(spark))
     return context.getCheckpointDir()
 
 

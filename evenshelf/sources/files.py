@@ -2,6 +2,7 @@
 
 import re
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -48,6 +49,19 @@ def is_smaller_than(spark: SparkSession, path: str, n_bytes: int) -> bool:
     return n_bytes > 0
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def for_tasks(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """The PyArrow file system and path by which a Python task reaches one of Spark's paths."""
+    system, location = _locate(spark, path)
+    uri = system.makeQualified(location).toUri().toASCIIString()
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

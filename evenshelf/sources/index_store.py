@@ -1,15 +1,16 @@
 """Saved indexes, so that a search never needs the texts again."""
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenshelf.operators.keyed import in_order
-from evenshelf.operators.postings import unpack_blocks
 from evenshelf.operators.skew import lookup_table
 from evenshelf.operators.tfidf import Vocabulary
+from evenshelf.scratch import materialize
 from evenshelf.sources import files
 from evenshelf.sources.tables import save_all
 from evenshelf.sources.versioned import Table, VersionedTables
@@ -17,25 +18,34 @@ from evenshelf.sources.versioned import Table, VersionedTables
 WEIGHTS = "entry_id long, term string, shelf_url string, weight double, rank int"
 RECORDS = "entry_id long, shelf_url string, title string, weights map<string, double>"
 SHELF_RECORDS = "shelf_url string, weights map<string, double>"
-POSTING_BLOCKS = (
-    "term string, block int, n_postings int, first_entry long, last_entry long, "
-    "max_weight double, entry_ids array<long>, weights array<double>"
-)
 
 _EDITION = "edition-"
 _ENTRY = "entry_id long, shelf_url string, pos int, book_id long, title string, file_url string"
+
+
+def _summed_frequencies(differences: DataFrame) -> DataFrame:
+    return differences.groupBy("term").agg(F.sum("df").alias("df")).where(F.col("df") > 0)
+
+
 _TABLES = {
     "settings": Table("stop_words array<string>, n_batches int"),
     "shelves": Table("shelf_url string, weight double, bin int, attempt int"),
     "documents": Table(
         f"{_ENTRY}, outcome string, has_start boolean, has_end boolean, partition_id int, "
-        "n_terms int, terms array<string>, counts array<int>"
+        "n_terms int, terms array<string>, counts array<int>, bucket long",
+        partition_by="bucket",
     ),
+    "directory": Table("entry_id long, shelf_url string, bucket long"),
     "weights": Table(WEIGHTS),
+    "shelf_counts": Table("shelf_url string, term string, n long"),
+    "shelf_frequencies": Table("term string, df long", _summed_frequencies),
     "shelf_weights": Table("shelf_url string, term string, weight double, rank int"),
     "failed_loads": Table(
         "entry_id long, shelf_url string, file_url string, outcome string, reason string"
     ),
+    "partition_work": Table(
+        "partition_id int, n_docs long, n_failed long, loaded_bytes long, n_terms long, millis long"
+    ),
     "quarantine": Table("file_name string, line_text string, reason string"),
     "planned_shelves": Table("shelf_url string, n_books long, n_bytes long, batch int"),
     "planned_entries": Table(f"{_ENTRY}, batch int"),
@@ -43,16 +53,18 @@ _TABLES = {
     "applied": Table("entry_id long, changed_at timestamp, change_id long"),
 }
 
-# A term hashes to one of these slots. Each folder of an inverted index holds a range of them.
-_TERM_SLOTS = 16_384
-_SLOTS_PER_FOLDER = 256
-_POSTING_FILES = {"parquet.block.row.count.limit": "128", "maxRecordsPerFile": "262144"}
+_BUCKETS_PER_VERSION = 10**9
 
 
 class NoIndexError(LookupError):
     """A folder lacks an index, or the part of one that was asked for."""
 
 
+class _Version(NamedTuple):
+    path: str
+    tables: Collection[str]
+
+
 @dataclass(frozen=True)
 class SavedIndex:
     """The one format of an index folder, whether it is written at once, in batches or refreshed.
@@ -60,27 +72,45 @@ class SavedIndex:
     Each version adds whole shelves, in place of any earlier rows of the shelves that it lists as
     replaced. The document list is saved beside the weights because a document without terms has no
     weights, yet still gets a score. It also holds the term counts, so a refresh reads no old text.
+    It lies in a folder per ``bucket`` of shelves, and a narrow directory says who is in which.
     """
 
     spark: SparkSession
     folder: str
+    pinned: Mapping[int, _Version] | None = None
 
     @property
     def tables(self) -> VersionedTables:
         return VersionedTables(self.spark, self.folder, _TABLES)
 
+    def as_of_now(self) -> "SavedIndex":
+        """A reader that lists the folder only once, and so sees no part of any later version."""
+        return replace(self, pinned=self._versions())
+
     def create(self, stop_words: Collection[str], n_batches: int = 0, **tables: DataFrame) -> None:
         """Commit version 0. The index is complete once ``n_batches`` more have followed."""
         settings = self.spark.range(0, 1, 1, 1).select(
             F.lit(list(stop_words)).cast("array<string>").alias("stop_words"),
             F.lit(n_batches).alias("n_batches"),
         )
-        self.tables.commit(0, settings=settings, **tables)
+        self.commit(0, settings=settings, **tables)
+
+    def commit(self, version: int, **tables: DataFrame) -> None:
+        """Add a version. Its ``documents``, if any, should be partitioned by their ``bucket``."""
+        if "documents" in tables:
+            own_bucket = F.col("bucket").cast("long") + version * _BUCKETS_PER_VERSION
+            documents = tables["documents"].withColumn("bucket", own_bucket)
+            tables |= {"documents": documents, "directory": documents}
+        self.tables.commit(version, **tables)
+
+    def has(self, table: str) -> bool:
+        """Whether any version has saved this table."""
+        return any(table in version.tables for version in self._versions().values())
 
     def stop_words(self) -> list[str]:
         """The stop words that the index was built with. Fails unless the index is complete."""
         settings = self._stored("settings").first()
-        n_missing = settings.n_batches + 1 - len(self.tables.versions())
+        n_missing = settings.n_batches + 1 - len(self._versions())
         if n_missing > 0:
             raise NoIndexError(f"the index in {self.folder} still lacks {n_missing} batches")
         return settings.stop_words
@@ -89,6 +119,19 @@ class SavedIndex:
         """Every document with its shelf, title and term counts, and how it was loaded if it was."""
         return self._current("documents")
 
+    def directory(self) -> DataFrame:
+        """Every document's entry_id, shelf_url and bucket, without a look at the documents."""
+        return self._current("directory")
+
+    def documents_on(self, shelves: DataFrame) -> DataFrame:
+        """The documents of some shelves, read from the folders of their buckets only."""
+        theirs = self.directory().join(shelves, "shelf_url", "left_semi")
+        buckets = materialize(theirs.select("bucket").distinct())
+        # At most a row per folder. Spark prunes by a join only if its small side is filtered.
+        wanted = F.broadcast(buckets.where(F.col("bucket") >= 0))
+        nearby = self._stored("documents").join(wanted, "bucket", "left_semi")
+        return self._unreplaced(nearby.join(shelves, "shelf_url", "left_semi"))
+
     def weights(self) -> DataFrame:
         """The kept terms of every document, with the ``version`` that computed them."""
         return self._current("weights")
@@ -97,34 +140,56 @@ class SavedIndex:
         """Every shelf, with its weight and bin if it was packed. A manifest's empty ones count."""
         return self._current("shelves")
 
+    def shelf_counts(self) -> DataFrame:
+        """All term counts of every whole shelf of a full index, as ``tfidf.merge_bags`` gives."""
+        return self._current("shelf_counts").drop("version")
+
+    def shelf_frequencies(self, differences: DataFrame | None = None) -> DataFrame:
+        """How many shelves of a full index hold each term, after any further ``differences``."""
+        rows = self._stored("shelf_frequencies").drop("version")
+        return _summed_frequencies(rows if differences is None else rows.unionByName(differences))
+
     def shelf_weights(self) -> DataFrame:
-        """The kept terms of every whole shelf. Only a full run saves them, until a refresh."""
-        if self._versions_with("replaced_shelves"):
-            raise NoIndexError(f"{self.folder} was refreshed, and has no current shelf weights")
-        return self._stored("shelf_weights").drop("version")
+        """The kept terms of every whole shelf. Each version of a full index saves them all anew."""
+        latest = replace(self, pinned=dict(list(self._versions().items())[-1:]))
+        return latest._stored("shelf_weights").drop("version")
 
     def failed_loads(self) -> DataFrame:
         """The documents whose file could not be loaded, and why."""
         return self._stored("failed_loads").drop("version")
 
-    def _versions_with(self, table: str) -> set[int]:
-        versions = self.tables.versions().items()
-        return {number for number, path in versions if files.exists(self.spark, f"{path}/{table}")}
-
-    def _stored(self, table: str) -> DataFrame:
-        if not self._versions_with(table):
+    def applied_changes(self) -> DataFrame:
+        """The entry_id, changed_at and change_id of the changes that refreshes have applied."""
+        return self._stored("applied", required=False).drop("version")
+
+    def partition_work(self) -> DataFrame:
+        """Each partition's books, bytes and time, if the partitions loaded their own files."""
+        return self._stored("partition_work")
+
+    def _versions(self) -> Mapping[int, _Version]:
+        if self.pinned is not None:
+            return self.pinned
+        return {
+            number: _Version(path, files.child_names(self.spark, path))
+            for number, path in self.tables.versions().items()
+        }
+
+    def _stored(self, table: str, required: bool = True) -> DataFrame:
+        paths = {number: path for number, (path, held) in self._versions().items() if table in held}
+        if required and not paths:
             raise NoIndexError(f"{self.folder} holds no index with a table of {table}")
-        return self.tables.read_unfolded(table)
+        return self.tables.read_unfolded(table, paths)
 
     def _current(self, table: str) -> DataFrame:
-        versions = set(self.tables.versions())
-        lacking = versions - self._versions_with(table)
-        if not versions or (lacking and lacking != self._versions_with("planned_shelves")):
+        index = self.as_of_now()
+        if any({table, "planned_shelves"}.isdisjoint(held) for _, held in index.pinned.values()):
             raise NoIndexError(f"{self.folder} holds no index with all of its {table}")
-        rows = self.tables.read_unfolded(table)
-        if not self._versions_with("replaced_shelves"):
+        return index._unreplaced(index._stored(table, required=not index.has("planned_shelves")))
+
+    def _unreplaced(self, rows: DataFrame) -> DataFrame:
+        if not self.has("replaced_shelves"):
             return rows
-        replaced = self.tables.read_unfolded("replaced_shelves").groupBy("shelf_url")
+        replaced = self._stored("replaced_shelves").groupBy("shelf_url")
         last_replaced = lookup_table(replaced.agg(F.max("version").alias("_replaced_in")))
         is_current = F.col("version") >= F.coalesce("_replaced_in", F.lit(0))
         return rows.join(last_replaced, "shelf_url", "left").where(is_current).select(*rows.columns)
@@ -170,33 +235,6 @@ def read_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
     return Vocabulary(size.n_documents, frequencies)
 
 
-def write_posting_blocks(blocks: DataFrame, folder: str) -> DataFrame:
-    """Save blocks ordered by their terms' slots, in small row groups and a folder per range."""
-    order = ["bucket", "slot", "term", "block"]
-    bucket = (_term_slot() / _SLOTS_PER_FOLDER).cast("int")
-    slotted = blocks.withColumns({"bucket": bucket, "slot": _term_slot()})
-    ordered = slotted.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.write.options(**_POSTING_FILES).partitionBy("bucket").parquet(folder)
-    return _read_blocks(blocks.sparkSession, folder).drop("bucket", "slot")
-
-
-def read_postings(spark: SparkSession, folder: str, terms: DataFrame) -> DataFrame:
-    """The saved postings of any number of terms, from the folders and row groups of their slots."""
-    slots = [slot for (slot,) in terms.select(_term_slot()).distinct().collect()]
-    buckets = sorted({slot // _SLOTS_PER_FOLDER for slot in slots})
-    blocks = _read_blocks(spark, folder)
-    nearby = blocks.where(F.col("bucket").isin(buckets) & F.col("slot").isin(slots))
-    return unpack_blocks(nearby.join(terms.select("term"), "term", "left_semi"))
-
-
-def _term_slot() -> Column:
-    return F.pmod(F.xxhash64("term"), F.lit(_TERM_SLOTS)).cast("int")
-
-
-def _read_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(f"{POSTING_BLOCKS}, slot int, bucket int").parquet(folder)
-
-
 def _editions(spark: SparkSession, folder: str) -> list[str]:
     names = files.child_names(spark, folder)
     return [f"{folder}/{name}" for name in names if name.startswith(_EDITION)]

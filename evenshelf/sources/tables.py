@@ -1,10 +1,8 @@
 """The input tables, each stored as ``NAME.parquet`` in one folder, and plain Parquet output."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from evenshelf.session import run_together
 from evenshelf.sources import files
@@ -37,7 +35,6 @@ SCHEMAS = {
 }
 
 _SMALL_BYTES_PER_CORE = 8 << 20
-_STRIPED_BYTES, _MAX_STRIPES = 32 << 20, 8
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,16 +47,6 @@ def read_table_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> D
     return spread_if_small(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
 
 
-def read_table_in_stripes(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """As ``read_table_for_all_cores``, without a shuffle: each core scans its part of the rows."""
-    table, n_cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    n_stripes = min(n_cores, _MAX_STRIPES)
-    if not files.is_smaller_than(spark, f"{data_dir}/{name}.parquet", _STRIPED_BYTES):
-        return table
-    stripe = F.pmod(F.hash(table.columns[0]), F.lit(n_stripes))
-    return reduce(lambda a, b: a.union(b), (table.where(stripe == n) for n in range(n_stripes)))
-
-
 def spread_if_small(table: DataFrame, path: str) -> DataFrame:
     """Spread a table with too few row groups to keep every core busy. A large one stays put."""
     spark = table.sparkSession
@@ -71,7 +58,9 @@ def spread_if_small(table: DataFrame, path: str) -> DataFrame:
 
 def read_existing(spark: SparkSession, schema: str, paths: Iterable[str]) -> DataFrame:
     """The rows of those Parquet folders that exist so far, which may be none."""
-    return spark.read.schema(schema).parquet(*(path for path in paths if files.exists(spark, path)))
+    # Without this option, Spark refuses partition folders under more than one root.
+    reader = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+    return reader.parquet(*(path for path in paths if files.exists(spark, path)))
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:

@@ -7,24 +7,20 @@ overwritten or deleted. There must be one writer at a time.
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from evenshelf.scratch import materialize_measuring
 from evenshelf.session import run_together
 from evenshelf.sources import files
 from evenshelf.sources.tables import read_existing
 
-N_ZONES = 4096
-
 _MARKER = "_COMMITTED"
 _ATTEMPT = re.compile(r"v([0-9]+)-[0-9a-f]+")
-_WHOLE = "-whole"
 
 
 @dataclass(frozen=True)
@@ -33,26 +29,19 @@ class Table:
 
     ``fold`` is for example the latest row per key or the sum per key. It is given rows with their
     ``version``, and must accept its own earlier result among them.
-
-    ``zone`` gives an integer that rows of one key share, such as their day. The table is then kept
-    in a folder per zone, and each zone is read and folded without touching the others.
     """
 
     schema: str
     fold: Callable[[DataFrame], DataFrame] | None = None
-    zone: Callable[[], Column] | None = None
-
-    def zone_number(self) -> Column:
-        """A row's zone. The numbers wrap around, which bounds the folders of a table."""
-        return F.pmod(self.zone(), F.lit(N_ZONES))
+    partition_by: str | None = None
 
 
 @dataclass(frozen=True)
 class VersionedTables:
     """Named tables in one folder that are committed together.
 
-    A commit writes only new rows. At every ``snapshot_every``-th version of a folded table, or of
-    one of its zones, that table or zone is written whole. This bounds what a read has to combine.
+    A commit writes only new rows. At every ``snapshot_every``-th version, the folded tables are
+    written whole. This bounds what a read has to combine.
     """
 
     spark: SparkSession
@@ -79,14 +68,14 @@ class VersionedTables:
         rows = {name: self._stamp(name, added[name], version) for name in added}
         if version and version % self.snapshot_every == 0:
             for name, table in self.tables.items():
-                if table.fold and not table.zone:
+                if table.fold:
                     earlier = self.read_unfolded(name)
                     whole = earlier.unionByName(rows[name]) if name in rows else earlier
                     rows[name] = self._stamp(name, table.fold(whole), version)
-        attempt = f"v{version:09d}-{uuid.uuid4().hex[:8]}"
-        writes = (partial(self._write, name, rows[name], version, attempt) for name in rows)
+        attempt = f"{self.folder}/v{version:09d}-{uuid.uuid4().hex[:8]}"
+        writes = (partial(self._write, name, rows[name], attempt) for name in rows)
         run_together(self.spark, *writes)
-        files.touch(self.spark, f"{self.folder}/{attempt}/{_MARKER}")
+        files.touch(self.spark, f"{attempt}/{_MARKER}")
 
     def read(self, name: str) -> DataFrame:
         """The table's current content."""
@@ -94,56 +83,27 @@ class VersionedTables:
         folded = table.fold(rows) if table.fold else rows
         return folded.select(*StructType.fromDDL(table.schema).names)
 
-    def read_unfolded(self, name: str, zones: Iterable[int] | None = None) -> DataFrame:
-        """The stored rows that make up the table, or some of its zones, with their ``version``."""
+    def read_unfolded(self, name: str, versions: Mapping[int, str] | None = None) -> DataFrame:
+        """The stored rows that make up the table now, or as of an earlier listing of ``versions``.
+
+        Each has the ``version`` that wrote it.
+        """
         table, paths = self.tables[name], []
-        if table.zone:
-            paths = [path for pieces in self._pieces(name, zones).values() for path in pieces]
-        else:
-            for number, path in self._newest_first():
-                paths.append(f"{path}/{name}")
-                if table.fold and number % self.snapshot_every == 0:
-                    break
+        listed = self._newest_first() if versions is None else reversed(versions.items())
+        for number, path in listed:
+            paths.append(f"{path}/{name}")
+            if table.fold and number % self.snapshot_every == 0:
+                break
         return read_existing(self.spark, f"{table.schema}, version long", paths)
 
     def _newest_first(self) -> Iterator[tuple[int, str]]:
         for name in reversed(files.child_names(self.spark, self.folder)):
-            if (match := _ATTEMPT.fullmatch(name)) and self._has_marker(name):
-                yield int(match[1]), f"{self.folder}/{name}"
-
-    def _has_marker(self, attempt: str) -> bool:
-        return files.exists(self.spark, f"{self.folder}/{attempt}/{_MARKER}")
-
-    def _pieces(self, name: str, zones: Iterable[int] | None) -> dict[int, list[str]]:
-        """Each zone's committed folders, back to the last one that holds it whole."""
-        root, has_marker = f"{self.folder}/{name}", cache(self._has_marker)
-        if zones is None:
-            listed = (child.partition("=") for child in files.child_names(self.spark, root))
-            zones = [int(number) for column, _, number in listed if column == "zone"]
-        pieces = {zone: [] for zone in zones}
-        for zone, paths in pieces.items():
-            for piece in reversed(files.child_names(self.spark, f"{root}/zone={zone}")):
-                if (attempt := _ATTEMPT.search(piece)) and has_marker(attempt[0]):
-                    paths.append(f"{root}/zone={zone}/{piece}")
-                    if piece.endswith(_WHOLE):
-                        break
-        return pieces
-
-    def _write(self, name: str, rows: DataFrame, version: int, attempt: str) -> None:
-        table = self.tables[name]
-        if not table.zone:
-            return rows.write.parquet(f"{self.folder}/{attempt}/{name}")
-
-        zone = table.zone_number()
-        rows, touched = materialize_measuring(rows, F.collect_set(zone))
-        pieces = self._pieces(name, touched) if table.fold else {}
-        due = [number for number, paths in pieces.items() if len(paths) >= self.snapshot_every]
-        if due:
-            whole = table.fold(self.read_unfolded(name, due).union(rows.where(zone.isin(due))))
-            rows = rows.where(~zone.isin(due)).union(self._stamp(name, whole, version))
-        piece = F.when(zone.isin(due), attempt + _WHOLE).otherwise(attempt)
-        zoned = rows.withColumns({"zone": zone, "piece": piece}).hint("rebalance", "zone")
-        zoned.write.partitionBy("zone", "piece").parquet(f"{self.folder}/{name}", mode="append")
+            path, match = f"{self.folder}/{name}", _ATTEMPT.fullmatch(name)
+            if match and files.exists(self.spark, f"{path}/{_MARKER}"):
+                yield int(match[1]), path
+
+    def _write(self, name: str, rows: DataFrame, attempt: str) -> None:
+        rows.write.parquet(f"{attempt}/{name}", partitionBy=self.tables[name].partition_by)
 
     def _stamp(self, name: str, rows: DataFrame, version: int) -> DataFrame:
         declared = rows.to(StructType.fromDDL(self.tables[name].schema))

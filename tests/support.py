@@ -1,7 +1,9 @@
 """Helpers for comparing Spark results with DuckDB and with plain Python."""
 
+import re
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import takewhile
 
 import duckdb
 import numpy as np
@@ -95,6 +97,36 @@ def plan_nodes(table):
     return nodes
 
 
+@contextmanager
+def executed_plans(spark):
+    """Gives a list that, after the block, holds the plan of every query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        newest = store.executionsList().reverseIterator()
+        while newest.hasNext():
+            yield newest.next()
+
+    last_before = next((execution.executionId() for execution in executions()), -1)
+    yield plans
+    recent = takewhile(lambda execution: execution.executionId() > last_before, executions())
+    plans += [execution.physicalPlanDescription() for execution in recent]
+
+
+def exchanged_columns(plans):
+    """The names of all columns that these plans shuffle or broadcast."""
+    inputs = re.findall(r"\(\d+\) (?:Broadcast)?Exchange\nInput .*", "\n".join(plans))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def scanned_rows(table, column):
+    """How many rows a DataFrame reads from the Parquet tables of which it needs this column."""
+    scans = (node for node in plan_nodes(table) if node.nodeName().startswith("Scan parquet"))
+    theirs = (scan for scan in scans if f"{column}#" in scan.output().toString())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in theirs)
+
+
 def _describe(schema):
     def kind(arrow_type):
         if pa.types.is_list(arrow_type):

@@ -2,7 +2,7 @@ import pytest
 
 from evenshelf import cli
 from evenshelf.models.shelf_cost import ShelfCost
-from evenshelf.queries.inputs import MIRROR_ROOT, SITE
+from evenshelf.queries.inputs import MIRROR_ROOT, SITE, line_folder
 from evenshelf.sources.index_store import SavedIndex
 from tests.odd_library import TABLES, manifest_line
 from tests.support import tuples
@@ -31,6 +31,28 @@ def test_from_pages_to_a_search(spark, odd_dir, tmp_path, capsys):
     assert list(SavedIndex(spark, str(index)).tables.versions()) == [0, 1]
 
 
+def test_from_shards_to_a_compacted_and_inverted_index(spark, odd_dir, tmp_path, capsys):
+    files, manifest = f"{odd_dir}/book_files.parquet", line_folder(spark, odd_dir, "manifest_lines")
+    shards, index, compacted = (tmp_path / name for name in ("shards", "index", "compacted"))
+    run("store-mirror", files=files, output=shards)
+    loading = {"manifest": manifest, "shards": shards, "partitions": 2}
+    run("compare-layouts", **loading, output=tmp_path / "layouts")
+    assert spark.read.parquet(f"{tmp_path}/layouts/partitions").count() > 3
+    run("index", **loading, mode="pack_full", output=index)
+    run("refresh", index=index, changes=f"{odd_dir}/text_changes.parquet")
+    run("compact", index=index, output=compacted)
+    run("invert", index=compacted, output=tmp_path / "inverted")
+    run("search", index=tmp_path / "inverted", find="inverted", query="w5")
+    assert "n_matched" in capsys.readouterr().out
+
+
+def test_loading_from_buckets(spark, odd_dir, tmp_path):
+    run("store-mirror", files=f"{odd_dir}/book_files.parquet", buckets=2, output=tmp_path / "copy")
+    manifest = line_folder(spark, odd_dir, "manifest_lines")
+    run("load", manifest=manifest, files=tmp_path / "copy", output=tmp_path / "out")
+    assert not spark.read.parquet(f"{tmp_path}/out/texts").where("outcome = 'loaded'").isEmpty()
+
+
 def test_from_a_probed_mirror_to_exported_records(spark, odd_dir, tmp_path):
     mirror = {"files": f"{odd_dir}/book_files.parquet", "mirror_root": MIRROR_ROOT}
     run("catalog", pages=f"{odd_dir}/wiki_pages.parquet", site=SITE, output=tmp_path, **mirror)
@@ -56,7 +78,7 @@ def test_repairing_fetching_and_resuming_against_a_mirror(spark, tmp_path, capsy
     (tmp_path / "lines").write_text(manifest_line("s", entries, 0))
 
     old, new = {"manifest": tmp_path / "lines", "mirror_root": root}, tmp_path / "new"
-    run("fetch", **old, output=tmp_path / "fetched")
+    run("fetch", **old, requests_per_second=100, output=tmp_path / "fetched")
     run("repair", **old, probes=tmp_path / "fetched/probes", output=new)
     copy = {"mirror_root": root, "files_folder": tmp_path / "mirror"}
     run("resume", manifest=new / "manifest", **copy, output=tmp_path / "index")

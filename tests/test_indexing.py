@@ -5,31 +5,46 @@ from pyspark.sql import functions as F
 
 from evenshelf.plans import indexing as job
 from evenshelf.plans import searching
-from evenshelf.plans.indexing import Indexer, numbered_entries
+from evenshelf.plans.indexing import Indexer
+from evenshelf.plans.loading import numbered_entries
 from evenshelf.plans.resuming import ResumableIndex
 from evenshelf.queries import indexing, indexing_sql, layout_sql
 from evenshelf.scratch import materialize
 from evenshelf.sources import files
+from evenshelf.sources.file_tables import TableMirror
 from evenshelf.sources.index_store import NoIndexError
 from evenshelf.sources.line_files import read_manifest
-from evenshelf.sources.mirrors import TableMirror
 from evenshelf.sources.rules import TextRules
+from evenshelf.sources.shards import ShardMirror
 from tests import plain
 from tests.odd_library import file_url, manifest_line
-from tests.support import assert_same_table, frame, plan_nodes, run_sql, tuples
+from tests.support import (
+    assert_same_table,
+    exchanged_columns,
+    executed_plans,
+    frame,
+    plan_of,
+    run_sql,
+    settings,
+    tuples,
+)
 
 BOOKS = {1: "cat sat cat", 2: "dog sat", 3: "bird", 4: "fish cat"}
 SHELVES = {"pets": [1, 2, 3, 99], "water": [4], "sky": [3, 3], "bare": []}
 
 
+def book_files(spark):
+    held = [(file_url(n), f"*** START OF\n{BOOKS[n]}\n*** END OF".encode()) for n in BOOKS]
+    return frame(spark, held, "url string, raw_bytes binary")
+
+
 class WatchedMirror:
     """A table of made-up book files that notes which shelves were loaded."""
 
+    loads_in_place = False
+
     def __init__(self, spark):
-        held = [
-            (file_url(n), f"*** START OF\n{text}\n*** END OF".encode()) for n, text in BOOKS.items()
-        ]
-        self._table = TableMirror(frame(spark, held, "url string, raw_bytes binary"))
+        self._table = TableMirror(materialize(book_files(spark)))
         self.loaded = []
 
     def load(self, rows, *steps):
@@ -55,6 +70,16 @@ def indexer(spark):
     return Indexer(spark, WatchedMirror(spark))
 
 
+@pytest.fixture
+def in_place(spark, tmp_path):
+    return Indexer(spark, ShardMirror.store(book_files(spark), f"{tmp_path}/shards"))
+
+
+def loaded_bags(indexer, manifest_folder, layout_name):
+    manifest = materialize(read_manifest(indexer.spark, manifest_folder).accepted)
+    return indexer.load_bags(indexer.lay_out(numbered_entries(manifest), manifest, layout_name))
+
+
 def test_a_full_run_loads_once_and_can_be_searched(spark, indexer, manifest_folder, tmp_path):
     output = f"{tmp_path}/index"
     index = indexer.run(manifest_folder, output, "pack_full")
@@ -89,26 +114,71 @@ def test_an_unknown_mode_is_refused_before_writing(indexer, manifest_folder, tmp
 
 @pytest.mark.parametrize("name, n_partitions", [("skew", 1), ("partition", 228), ("pack", 16)])
 def test_shelves_are_whole_after_loading(spark, either_plan, manifest_folder, name, n_partitions):
-    indexer = Indexer(spark, WatchedMirror(spark))
-    manifest = materialize(read_manifest(spark, manifest_folder).accepted)
-    bags = indexer.load_bags(indexer.lay_out(numbered_entries(manifest), manifest, name))
+    bags = loaded_bags(Indexer(spark, WatchedMirror(spark)), manifest_folder, name)
+    # Spark reads a table bucket by bucket only for a query that gains by it, unless told to.
+    with settings(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
+        bags = materialize(bags)
     assert bags.rdd.getNumPartitions() == n_partitions
     assert bags.select("shelf_url", F.spark_partition_id()).distinct().count() == 3
     assert bags.where(F.col("partition_id") != F.spark_partition_id()).isEmpty()
 
 
+@pytest.mark.parametrize("kind", ["indexer", "in_place"])
 def test_no_exchange_carries_the_bytes_of_a_file(
-    indexer, either_plan, manifest_folder, tmp_path, monkeypatch
+    spark, request, kind, either_plan, manifest_folder, tmp_path
 ):
-    stored, store = [], job.materialize_measuring
-    monkeypatch.setattr(
-        job, "materialize_measuring", lambda rows, *more: stored.append(rows) or store(rows, *more)
+    with executed_plans(spark) as plans:
+        request.getfixturevalue(kind).run(manifest_folder, f"{tmp_path}/index", "pack")
+    assert any("raw_bytes" in plan for plan in plans)
+    assert "file_url" in exchanged_columns(plans) and "raw_bytes" not in exchanged_columns(plans)
+
+
+@pytest.mark.parametrize("name", ["partition", "pack"])
+def test_light_shelves_are_weighed_where_they_lie(in_place, manifest_folder, tmp_path, name):
+    few = replace(in_place, n_partitions=3)
+    weights = few.book_tables(loaded_bags(few, manifest_folder, name))["weights"]
+    assert "Exchange" not in plan_of(weights) and weights.count() == 9
+    with executed_plans(few.spark) as plans:
+        few.run(manifest_folder, f"{tmp_path}/index", name)
+    assert exchanged_columns(plans).isdisjoint(["terms", "term"])
+
+
+def test_an_index_records_what_each_partition_loaded(in_place, manifest_folder, tmp_path):
+    work = in_place.run(manifest_folder, f"{tmp_path}/index", "pack").partition_work()
+    size = {book: len(text) + len("*** START OF\n\n*** END OF") for book, text in BOOKS.items()}
+    assert tuples(work.drop("millis", "version")) == [
+        (0, 4, 1, size[1] + size[2] + size[3], 6), (1, 3, 0, 2 * size[3] + size[4], 4)
+    ]
+    assert all(0 <= millis < 60_000 for (millis,) in tuples(work, "millis"))
+
+
+def test_the_loading_work_under_each_layout_matches_its_sql(spark, either_dir):
+    work = indexing.load_shelves_in_place(spark, either_dir)
+    spread = work.where("mode = 'partition'")
+    homes = spread.select("shelf_url", "partition_id").distinct().toPandas()
+    assert homes["shelf_url"].is_unique and homes["partition_id"].between(0, 227).all()
+    assert homes["partition_id"].value_counts().max() <= 2 * len(homes) / 228 + 8
+
+    unless_spread = F.when(F.col("mode") != "partition", F.col("partition_id"))
+    stated = work.withColumn("partition_id", unless_spread).toArrow()
+    assert_same_table(stated, run_sql(indexing_sql.LOADING_WORK, either_dir))
+
+
+def test_a_file_of_malformed_lines_keeps_its_partition(spark, in_place, tmp_path):
+    line = manifest_line("s", [(3, '"t"', file_url(3))], 1)
+    lines = [(1, "b", line), (2, "B", "a made-up log line"), (3, "a", line), (4, "a", line)]
+    replace(in_place, n_partitions=2).compare_layouts(
+        frame(spark, lines, "manifest_lines"), f"{tmp_path}/out"
     )
-    indexer.run(manifest_folder, f"{tmp_path}/index", "pack")
-    nodes = plan_nodes(stored[-1])
-    outputs = [(node.nodeName(), "raw_bytes" in node.output().toString()) for node in nodes]
-    assert ("Exchange", False) in outputs and any(has_bytes for _, has_bytes in outputs)
-    assert not any(has_bytes for name, has_bytes in outputs if "Exchange" in name)
+    partitions = spark.read.parquet(f"{tmp_path}/out/partitions").where("mode <> 'partition'")
+    assert tuples(partitions.dropna(), "mode", "partition_id", "n_docs") == [
+        ("pack", 0, 3), ("skew", 1, 2), ("skew", 2, 1)
+    ]
+
+
+def test_layouts_are_not_timed_on_a_mirror_that_ignores_them(indexer, manifest_folder, tmp_path):
+    with pytest.raises(ValueError, match="shards"):
+        indexer.time_layouts(manifest_folder, f"{tmp_path}/timed")
 
 
 def test_the_callers_weight_decides_who_shares_a_partition(indexer, manifest_folder, tmp_path):
@@ -193,3 +263,4 @@ def test_every_timed_run_builds_the_same_index(spark, odd_dir):
     assert timings["layout"].value_counts().to_dict() == {"skew": 2, "partition": 2, "pack": 2}
     assert set(timings["n_weights"]) == {n_weights}
     assert timings.loc[timings["seconds"].idxmin(), "is_fastest_layout"]
+    assert timings.groupby("layout")["peak_loaded_bytes"].nunique().eq(1).all()

@@ -1,21 +1,29 @@
 import io
+import random
+import time
 from collections import Counter
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
+from pyspark.sql import functions as F
 
 from evenshelf.operators.manifest import parse_manifest
 from evenshelf.plans import cataloguing, placing
 from evenshelf.queries import manifests
-from evenshelf.sources.mirrors import FolderMirror, TableMirror, WebMirror
-from evenshelf.sources.tables import read_table
+from evenshelf.sources.file_tables import TableMirror
+from evenshelf.sources.mirrors import FolderMirror, WebMirror
+from evenshelf.sources.pacing import RequestBudget
+from evenshelf.sources.shards import ShardMirror
+from evenshelf.sources.tables import read_table, save
 from tests import plain
 from tests.odd_library import MIRROR, manifest_line
-from tests.support import frame, tuples
+from tests.support import exchanged_columns, executed_plans, frame, plan_of, settings, tuples
 
 # Made-up files; the second is deliberately not valid UTF-8.
 FILES = {"1/a.txt": b"\xef\xbb\xbfone\r\n", "1/2/b.txt": b"caf\xe9", "empty.txt": b""}
+KINDS = ["table", "buckets", "shards", "folder", "web"]
+FILE_TABLE = "url string, raw_bytes binary"
 
 
 @pytest.fixture
@@ -34,18 +42,27 @@ def manifest_of(spark, *names):
 
 def mirror_of(spark, folder, kind):
     held = [(f"{MIRROR}/{name}", content) for name, content in FILES.items()]
+    table, copy = frame(spark, held, FILE_TABLE), f"{folder}'s copy"
     return {
-        "table": TableMirror(frame(spark, held, "url string, raw_bytes binary")),
-        "folder": FolderMirror(MIRROR, str(folder)),
-        "web": WebMirror(MIRROR, served_at=folder.as_uri()),
-    }[kind]
-
-
-@pytest.mark.parametrize("kind", ["table", "folder", "web"])
-def test_every_kind_of_mirror_loads_the_same_texts(spark, mirror_folder, tmp_path, kind):
+        "table": lambda: TableMirror(save(table, copy)),
+        "buckets": lambda: TableMirror.store(table, copy, 3) and TableMirror.open(spark, copy),
+        "shards": lambda: ShardMirror.store(table, copy),
+        "folder": lambda: FolderMirror(MIRROR, str(folder)),
+        "web": lambda: WebMirror(MIRROR, served_at=folder.as_uri()),
+    }[kind]()
+
+
+@pytest.mark.parametrize("kind", KINDS)
+def test_every_kind_of_mirror_loads_the_same_texts_and_shuffles_none(
+    spark, mirror_folder, tmp_path, kind, either_plan
+):
     mirror = mirror_of(spark, mirror_folder, kind)
     shelves = manifest_of(spark, *FILES, "1/a.txt", "gone.txt")
-    assert tuples(cataloguing.load_texts(shelves, mirror, f"{tmp_path}/out")) == [
+    with executed_plans(spark) as plans:
+        texts = cataloguing.load_texts(shelves, mirror, f"{tmp_path}/out")
+    assert "file_url" in exchanged_columns(plans)
+    assert exchanged_columns(plans).isdisjoint(["raw_bytes", "raw_text"])
+    assert tuples(texts) == [
         (f"{MIRROR}/1/2/b.txt", 1, "loaded", "caf\N{REPLACEMENT CHARACTER}"),
         (f"{MIRROR}/1/a.txt", 2, "loaded", "\N{ZERO WIDTH NO-BREAK SPACE}one\r\n"),
         (f"{MIRROR}/empty.txt", 1, "loaded", ""),
@@ -55,19 +72,18 @@ def test_every_kind_of_mirror_loads_the_same_texts(spark, mirror_folder, tmp_pat
     assert failure.file_url == f"{MIRROR}/gone.txt" and failure.reason
 
 
-@pytest.mark.parametrize("kind", ["table", "folder", "web"])
+@pytest.mark.parametrize("kind", KINDS)
 def test_every_kind_of_mirror_answers_probes(spark, mirror_folder, kind):
     urls = frame(spark, [(f"{MIRROR}/{name}",) for name in [*FILES, "gone.txt"]], "url string")
     probes = mirror_of(spark, mirror_folder, kind).probe(urls)
     assert tuples(probes, "http_status", "n_bytes") == [(200, 0), (200, 4), (200, 8), (404, None)]
 
 
-def test_a_file_that_most_entries_name_is_loaded_for_each(spark, either_plan):
-    mirror = TableMirror(
-        frame(spark, [("hot", b"x"), ("bad", None)], "url string, raw_bytes binary")
-    )
+@pytest.mark.parametrize("steps", [[], [lambda rows: rows]], ids=["whole", "condensed"])
+def test_a_file_that_most_entries_name_is_loaded_for_each(spark, either_plan, steps):
+    mirror = TableMirror(frame(spark, [("hot", b"x"), ("bad", None)], FILE_TABLE))
     urls = ["hot"] * 600 + ["gone"] * 300 + ["bad"]
-    loaded = mirror.load(frame(spark, enumerate(urls), "entry_id long, file_url string"))
+    loaded = mirror.load(frame(spark, enumerate(urls), "entry_id long, file_url string"), *steps)
     assert tuples(loaded.groupBy("outcome", "raw_bytes").count()) == [
         ("loaded", b"x", 600),
         ("missing", None, 300),
@@ -75,6 +91,78 @@ def test_a_file_that_most_entries_name_is_loaded_for_each(spark, either_plan):
     ]
 
 
+def test_buckets_meet_their_rows_unsorted_and_leave_no_table_behind(spark, tmp_path, either_plan):
+    table = spark.range(0, 500, 1, 7).selectExpr("'u' || id AS url", "binary('x') AS raw_bytes")
+    mirror = TableMirror.store(table, f"{tmp_path}/buckets", 4)
+    plan = plan_of(mirror.load(table.select(F.col("url").alias("file_url"))))
+    assert "Bucketed: true" in plan and "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert len(list(tmp_path.glob("buckets/*.parquet"))) == 4
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+    with pytest.raises(FileExistsError):
+        TableMirror.store(table, f"{tmp_path}/buckets", 4)
+
+
+def test_each_partition_fetches_its_own_rows_files_from_shards(spark, tmp_path):
+    pick = random.Random(0)
+    sizes = [*pick.choices([0, 10, 3000, 100_000], k=80), 17 << 20]
+    held = {f"u{n}": pick.randbytes(size) for n, size in enumerate(sizes)} | {"unread": None}
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        table = frame(spark, held.items(), FILE_TABLE).repartition(2)
+        mirror = ShardMirror.store(table, f"{tmp_path}/é %20", shard_bytes=300_000)
+    assert mirror.locations().select("shard").distinct().count() > 4
+
+    urls = [*pick.sample(sorted(held), 40), *["u3"] * 50, "u80", "unread", "gone", None]
+    rows = frame(spark, enumerate(urls), "place int, file_url string")
+    loaded = mirror.load(
+        rows,
+        condense=lambda read: read.withColumn("read_in", F.spark_partition_id()),
+        arrange=lambda placed: placed.repartitionById(3, "place"),
+    )
+    assert tuples(loaded, "place", "raw_bytes", "read_in") == [
+        (place, held.get(url), place % 3) for place, url in enumerate(urls)
+    ]
+    assert tuples(loaded.where("reason IS NOT NULL").select("file_url", "outcome").distinct()) == [
+        (None, "missing"), ("gone", "missing"), ("unread", "unreadable")
+    ]
+
+
+def test_a_damaged_shard_costs_only_its_damaged_files(spark, tmp_path):
+    table = frame(spark, [("a", b"one"), ("b", b"two"), ("c", b"three")], FILE_TABLE)
+    mirror = ShardMirror.store(table.coalesce(1), str(tmp_path))
+    [shard] = tmp_path.glob("shards/*")
+    # The damage is made up for the test: a changed byte, and a lost end.
+    shard.write_bytes(b"onetwXthr")
+    assert tuples(mirror.load(table.select(F.col("url").alias("file_url")))) == [
+        ("a", b"one", "loaded", None),
+        ("b", None, "unreadable", "damaged"),
+        ("c", None, "unreadable", "damaged"),
+    ]
+    with pytest.raises(FileExistsError):
+        ShardMirror.store(table, str(tmp_path))
+
+
+@pytest.mark.parametrize("n_tasks", [1, 5])
+def test_all_tasks_together_keep_to_the_request_budget(spark, tmp_path, n_tasks):
+    log, failed_once = tmp_path / "requests", set()
+
+    # A made-up server that notes when it is called, and fails some first attempts.
+    def opener(request, timeout):
+        with open(log, "a") as noted:
+            print(time.time(), file=noted)
+        if request.full_url.endswith("0") and request.full_url not in failed_once:
+            failed_once.add(request.full_url)
+            raise HTTPError(request.full_url, 429, "", {}, None)
+        return addinfourl(io.BytesIO(), {}, request.full_url, 200)
+
+    mirror = WebMirror(MIRROR, pause_seconds=0, opener=opener, budget=RequestBudget(40, n_tasks))
+    urls = spark.range(0, 100, 1, 20).select(F.concat(F.lit(f"{MIRROR}/"), "id").alias("url"))
+    assert tuples(mirror.probe(urls), "http_status") == [(200,)] * 100
+    times = sorted(map(float, log.read_text().split()))
+    busiest_second = max(sum(start <= at < start + 1 for at in times) for start in times)
+    # A thread can wake a little late, which shifts a few requests into the next second.
+    assert len(times) == 110 and 25 <= busiest_second <= 44
+
+
 def test_a_folder_tells_unreadable_from_missing_and_keeps_to_its_tree(spark, mirror_folder):
     urls = [(f"{MIRROR}/{name}",) for name in ["../a mirror/empty.txt", "1", "2"]]
     loaded = FolderMirror(MIRROR, mirror_folder.as_uri()).load(
@@ -119,7 +207,8 @@ def test_fetched_files_can_serve_as_a_mirror(spark, mirror_folder, tmp_path):
         (200, 2, 4, "loaded", 4),
         (404, 1, None, "missing", None),
     ]
-    copy = TableMirror(spark.read.parquet(f"{tmp_path}/out/files"))
+    copy = TableMirror.open(spark, f"{tmp_path}/out/files")
+    assert copy.n_buckets
     assert tuples(copy.load(report.select("file_url")), "raw_bytes") == [(None,), (b"caf\xe9",)]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from evenshelf.operators import postings, search, tfidf
 from evenshelf.scratch import materialize
 from evenshelf.sources import index_store
+from evenshelf.sources.inverted_index import read_postings, write_posting_blocks
 from tests import plain
 from tests.support import frame, plan_nodes, plan_of, tuples
 
@@ -152,24 +153,24 @@ def test_posting_blocks_of_a_hot_term(spark, tmp_path, either_plan):
     rows = [("hot", key * key, key / 2) for key in range(21)] + [("rare", 5, -1.0)]
     index = frame(spark, rows[::-1], "term string, entry_id long, weight double")
     folder = f"{tmp_path}/blocks"
-    blocks = index_store.write_posting_blocks(postings.posting_blocks(index, block_size=8), folder)
+    blocks = write_posting_blocks(postings.posting_blocks(index, block_size=8), folder)
     assert tuples(blocks.drop("entry_ids", "weights")) == [
         ("hot", 0, 8, 0, 49, 3.5),
         ("hot", 1, 8, 64, 225, 7.5),
         ("hot", 2, 5, 256, 400, 10.0),
         ("rare", 0, 1, 5, 5, -1.0),
     ]
-    reread = index_store.read_postings(spark, folder, index.where("term = 'hot'"))
+    reread = read_postings(spark, folder, index.where("term = 'hot'"))
     assert tuples(reread) == rows[:-1]
 
 
 def test_a_search_scans_few_blocks_however_many_terms_it_has(spark, tmp_path):
     index = spark.range(60_000).selectExpr("'t' || id AS term", "id AS entry_id", "1D AS weight")
-    index_store.write_posting_blocks(postings.posting_blocks(index), f"{tmp_path}/blocks")
+    write_posting_blocks(postings.posting_blocks(index), f"{tmp_path}/blocks")
 
     def share_scanned(n_terms):
         terms = index.where(f"entry_id < {n_terms}")
-        found = index_store.read_postings(spark, f"{tmp_path}/blocks", terms)
+        found = read_postings(spark, f"{tmp_path}/blocks", terms)
         [scan] = [node for node in plan_nodes(found) if node.nodeName().startswith("Scan parquet")]
         assert found.count() == n_terms
         return scan.metrics().apply("numOutputRows").value() / 60_000

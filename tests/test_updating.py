@@ -1,14 +1,16 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from evenshelf.functions.text import STOP_WORDS
-from evenshelf.plans import searching
+from evenshelf.plans import searching, updating
 from evenshelf.plans.indexing import index_texts
-from evenshelf.plans.updating import TextStore, refresh_index
+from evenshelf.plans.updating import TextStore, compact_index, refresh_index
 from evenshelf.sources.index_store import NoIndexError, SavedIndex
 from evenshelf.sources.versioned import Table, VersionedTables
 from tests import plain
-from tests.support import at, frame, tuples
+from tests.support import at, frame, scanned_rows, tuples
 
 ENTRIES = {1: ("a", "cat"), 2: ("a", "dog cat"), 3: ("b", "fish"), 4: ("quiet", "bird")}
 
@@ -53,19 +55,6 @@ def test_reads_combine_the_versions_since_the_last_snapshot(spark, tmp_path):
         stored.commit(3, log=row)
 
 
-def test_each_zone_is_read_and_folded_by_itself(spark, tmp_path):
-    def summed(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-    tables = {"sums": Table("key long, n long", summed, zone=lambda: F.col("key"))}
-    stored = VersionedTables(spark, str(tmp_path), tables, snapshot_every=2)
-    for version, keys in enumerate([[1, 2], [1], [1, 3], [], [1]]):
-        stored.commit(version, sums=frame(spark, [(key, 1) for key in keys], "key long, n long"))
-    assert tuples(stored.read_unfolded("sums")) == [(1, 1, 4), (1, 3, 2), (2, 1, 0), (3, 1, 2)]
-    assert tuples(stored.read("sums")) == [(1, 4), (2, 1), (3, 1)]
-    assert tuples(stored.read_unfolded("sums", [2, 9])) == [(2, 1, 0)]
-
-
 def test_feeds_merge_once_in_any_pieces(spark, texts, tmp_path):
     store = TextStore(spark, str(tmp_path))
     store.create(texts)
@@ -133,3 +122,98 @@ def test_a_folder_without_an_index_is_refused(spark, texts, tmp_path):
             searching.score_books(spark, f"{tmp_path}/{name}", "cat")
     with pytest.raises(NoIndexError):
         refresh_index(SavedIndex(spark, f"{tmp_path}/texts"), frame(spark, [], "text_changes"))
+
+
+def plain_shelf_weights(entries):
+    shelves = {shelf: "" for shelf, _ in entries.values()}
+    for shelf, body in entries.values():
+        shelves[shelf] += f" {body or ''}"
+    return sorted(
+        (shelf, term, pytest.approx(weight), rank)
+        for shelf, weights in plain.tf_idf(shelves).items()
+        for rank, (term, weight) in enumerate(weights.items(), 1)
+    )
+
+
+def texts_of(spark, entries):
+    rows = [(key, shelf, 0, 0, None, body, at(0)) for key, (shelf, body) in entries.items()]
+    return frame(spark, rows, "shelf_texts")
+
+
+def test_a_full_index_follows_random_feeds_and_a_compaction(spark, tmp_path, either_plan):
+    pick = random.Random(3)
+
+    def entry():
+        shelf = pick.choice("abcdefg")
+        return shelf, " ".join(pick.choices("stuvwxyz", k=pick.randrange(3))) or None
+
+    entries = {key: entry() for key in range(9)}
+    index = index_texts(texts_of(spark, entries), STOP_WORDS, f"{tmp_path}/first", full=True)
+    for hour in range(2):
+        feed = []
+        for key in pick.sample(range(12), 6):
+            entries[key] = entry()
+            feed.append(put(hour * 100 + key, key, hour, *entries[key]))
+            if pick.random() < 0.5:
+                del entries[key]
+                feed.append(delete(hour * 100 + 50 + key, key, hour))
+        assert refresh_index(index, frame(spark, feed, "text_changes"))
+        assert tuples(index.shelf_weights()) == plain_shelf_weights(entries)
+        index = compact_index(index, f"{tmp_path}/{hour}")
+        assert not refresh_index(index, frame(spark, feed, "text_changes"))
+
+    fresh = index_texts(texts_of(spark, entries), STOP_WORDS, f"{tmp_path}/fresh", full=True)
+    assert tuples(index.shelf_frequencies()) == tuples(fresh.shelf_frequencies())
+    for folder in (f"{tmp_path}/0", index.folder):
+        found = tuples(searching.best_shelves(spark, folder, "x y y"))
+        assert found == tuples(searching.best_shelves(spark, fresh.folder, "x y y"))
+
+
+def test_a_term_cut_from_an_untouched_shelf_can_come_back(spark, tmp_path):
+    long_text = " ".join(f"w{number}" for number in range(501))
+    entries = {1: ("quiet", long_text), 2: ("busy", "w0"), 3: ("other", "cat"), 4: ("gone", None)}
+    index = index_texts(texts_of(spark, entries), STOP_WORDS, str(tmp_path), full=True)
+    assert index.shelf_weights().where("shelf_url = 'quiet' AND term = 'w0'").isEmpty()
+
+    before, feed = index.as_of_now(), [put(1, 2, 1, "busy", "cat"), delete(2, 4, 1)]
+    refresh_index(index, frame(spark, feed, "text_changes"))
+    current = {1: entries[1], 2: ("busy", "cat"), 3: entries[3]}
+    assert tuples(index.shelf_weights()) == plain_shelf_weights(current)
+    assert index.shelf_weights().where("shelf_url = 'quiet' AND term = 'w0'").count() == 1
+    differences = index.tables.read_unfolded("shelf_frequencies").where("version = 1")
+    assert tuples(differences, "term", "df") == [("cat", 1), ("w0", -1)]
+    assert tuples(before.shelf_weights()) == plain_shelf_weights(entries)
+
+
+def test_refreshing_one_shelf_scans_few_documents(spark, tmp_path, either_plan, monkeypatch):
+    entries = {key: (f"s{key % 400}", f"w{key}") for key in range(800)}
+    index, scanned = index_texts(texts_of(spark, entries), STOP_WORDS, str(tmp_path)), []
+    store = updating.stored_bags
+
+    def watched(bags):
+        scanned.append(scanned_rows(bags, "counts"))
+        return store(bags)
+
+    monkeypatch.setattr(updating, "stored_bags", watched)
+    for change in (delete(1, 7, 1), put(2, 900, 1, "s7", "new")):
+        refresh_index(index, frame(spark, [change], "text_changes"))
+    assert 2 <= scanned[0] < 800 / 10 and scanned[1] == 1
+    assert tuples(index.documents().where("shelf_url = 's7'"), "entry_id") == [(407,), (900,)]
+
+
+def test_compaction_keeps_only_what_is_current_and_leaves_its_source(spark, texts, tmp_path):
+    old = index_texts(texts, ["dog"], f"{tmp_path}/old")
+    for feed in (FIRST_FEED, LATE_FEED[1:]):
+        refresh_index(old, frame(spark, feed, "text_changes"))
+    written = sorted((tmp_path / "old").rglob("*"))
+    new = compact_index(old, f"{tmp_path}/new")
+    assert sorted((tmp_path / "old").rglob("*")) == written
+    with pytest.raises(FileExistsError):
+        compact_index(old, new.folder)
+
+    assert scanned_rows(old.weights(), "weight") > scanned_rows(new.weights(), "weight") == 3
+    assert tuples(new.tables.read("documents"), "entry_id") == [(key,) for key in FINAL_ENTRIES]
+    assert new.stop_words() == ["dog"]
+    scores = [tuples(searching.score_books(spark, index.folder, "eel cat")) for index in (old, new)]
+    assert scores[0] == scores[1]
+    assert not refresh_index(new, frame(spark, LATE_FEED[:1], "text_changes"))
