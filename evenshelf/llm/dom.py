@@ -35,18 +35,31 @@ _CLOSES = {
 }
 
 # What an element's tag, class, id and role say that it is. Furniture surrounds the article. A
-# doubtful element does too, unless it turns out to hold the article.
-ARTICLE, MAIN, HEADER, FURNITURE, DOUBTFUL = "article", "main", "header", "furniture", "doubtful"
+# doubtful element does too, unless it turns out to hold the article. A hinted one only has a word
+# in its name that furniture has as well, so within the article it belongs to it.
+ARTICLE, MAIN, HEADER = "article", "main", "header"
+FURNITURE, DOUBTFUL, HINTED = "furniture", "doubtful", "hinted"
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
-_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
-_DOUBTFUL_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs consent cookie
-    cookies footer menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related share sharing sidebar social sponsor sponsored subscribe widget""".split()
+
+# Words in class names and ids: for what others wrote, for a site's own fittings, and for mere form.
+_FOREIGN_WORDS = frozenset(
+    """ad ads adsbygoogle advert advertisement adverts comment commentlist comments consent disqus
+    replies reply respond""".split()
+)
+_FITTING_WORDS = frozenset(
+    """banner breadcrumb breadcrumbs cookie cookies discussion footer menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo related responses share sharing
+    sidebar social sponsor sponsored subscribe widget""".split()
+)
+_FORM_WORDS = frozenset(
+    """app area bar block bottom box button buttons container count inner item items left link links
+    list main outer page panel post posts primary reader right secondary section signup site slot
+    stories thread top unit user wrap wrapper""".split()
 )
+_TEXT_WORDS = frozenset("article body content entry story text".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TAG_START = re.compile("<[A-Za-z/!]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -116,6 +129,11 @@ def is_namesake(node: Node, model: Node) -> bool:
     return node == model
 
 
+def is_named_as_text(node: Node) -> bool:
+    """Whether an element's name says that it holds part of a text."""
+    return not _TEXT_WORDS.isdisjoint(_words_of(node.name))
+
+
 class _Shapes:
     """The subtrees of two layouts, numbered so that equal ones are compared only once."""
 
@@ -202,25 +220,42 @@ def _describe(tag: str, attributes: dict[str, str | None]) -> tuple[str, str]:
     # A heading's id only repeats its text.
     sources = ["class"] if tag in HEADINGS else ["class", "id"]
     names = [name for source in sources for name in (attributes.get(source) or "").split()]
-    telling = " ".join(name for name in [tag, *names] if not _STATE_NAME.fullmatch(name))
-    words = {word.lower() for word in _NAME_WORD.findall(telling)}
+    named = {_role_by_name(name) for name in (names + [tag] if "-" in tag else names)}
     kind = attributes.get("role") or tag
     is_hidden = (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or _HIDING_STYLE.search(attributes.get("style") or "")
     )
-    if is_hidden or tag in _FURNITURE_TAGS or kind in _FURNITURE_ROLES or words & _COMMENT_WORDS:
+    if is_hidden or tag in _FURNITURE_TAGS or kind in _FURNITURE_ROLES or FURNITURE in named:
         role = FURNITURE
     elif kind in (ARTICLE, MAIN):
         role = kind
-    elif kind == "form" or words & _DOUBTFUL_WORDS:
-        role = DOUBTFUL
+    elif kind == "form" or DOUBTFUL in named:
+        # A section is often named after its heading, as in a paper's discussion.
+        role = HINTED if tag == "section" and "class" not in attributes else DOUBTFUL
+    elif (tag == HEADER or HEADER in named) and tag not in HEADINGS:
+        role = HEADER
     else:
-        role = HEADER if words & {"header", "masthead"} and tag not in HEADINGS else ""
+        role = HINTED if HINTED in named else ""
     return _SERIAL_NUMBER.sub("#", names[0]) if names else "", role
 
 
+def _role_by_name(name: str) -> str:
+    """A name counts in full only if it says nothing else, unlike share-price or text-widget."""
+    words = set() if _STATE_NAME.fullmatch(name) else _words_of(name)
+    says_more = words - _FOREIGN_WORDS - _FITTING_WORDS - _FORM_WORDS
+    if words & _FOREIGN_WORDS:
+        return DOUBTFUL if says_more else FURNITURE
+    if words & _FITTING_WORDS:
+        return HINTED if says_more else DOUBTFUL
+    return HEADER if words & {"header", "masthead"} else ""
+
+
+def _words_of(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}
+
+
 class _Open(NamedTuple):
     tag: str
     node: int
@@ -249,7 +284,8 @@ class _Reader(HTMLParser):
             in_code = self._n_open["pre"] or self._n_open["code"]
             is_marked = (attrs or "-" in tag) and tag not in ("html", "body") and not in_code
             role = _describe(tag, dict(attrs))[1] if is_marked else ""
-            is_unseen = outer.is_unseen or tag in _UNSEEN or role in (FURNITURE, DOUBTFUL)
+            is_fitting = role == FURNITURE or (role == DOUBTFUL and (tag == "a" or "-" in tag))
+            is_unseen = outer.is_unseen or tag in _UNSEEN or is_fitting
             self._push(_Open(tag, *outer[1:3], outer.is_link or tag == "a", is_unseen))
 
     def handle_endtag(self, tag):

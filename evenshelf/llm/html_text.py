@@ -3,10 +3,10 @@
 1. Every page is parsed once, into its layout and its blocks of text.
 2. Each distinct layout of a host is aligned with the host's commonest one by simple tree matching,
    which gives its nodes their slots.
-3. All pages vote on what each slot shows. Pages with the same text are one story and vote once,
-   so that copies of an article do not pass for template.
+3. All pages vote on what each slot shows. Pages with the same article are one story and vote once,
+   so that copies and later fetches of it do not pass for template.
 4. Constant nodes become template, and the region with the varying text becomes content. Menus and
-   adverts vary too, so markup that declares itself as such is template as well.
+   adverts vary too, so markup that declares itself as such is template unless it holds the article.
 
 Every step groups by layout, story, slot or text and combines within tasks, so a host with most of
 the pages is spread like any other.
@@ -36,8 +36,10 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
 
     A host's only page, or a page without a host, has nothing to be compared with and is judged by
     its own markup and text. Null or empty html gives an empty text, and broken markup is read as
-    far as it goes. Repeated rows repeat their result, and an empty table gives no rows. Other
-    columns pass through; one named ``text`` is replaced.
+    far as it goes. A page of any length or depth is read whole. Of layouts that tie as a host's
+    commonest, the one with the greatest hash is aligned with, whatever the order of the rows.
+    Repeated rows repeat their result, and an empty table gives no rows. Other columns pass
+    through; one named ``text`` is replaced.
     """
     parsed = store_table(_parse(pages, url, html), "pages")
     layouts = materialize(_align_layouts(parsed))

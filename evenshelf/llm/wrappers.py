@@ -1,6 +1,13 @@
-"""The wrapper of one layout: which of its nodes are content, given what varies across its site."""
+"""The wrapper of one layout: which of its nodes are content, given what varies across its site.
 
+A constant slot is template and a varying slot is content. Menus, adverts and comments vary too, so
+only the varying slots of the article's region count, and markup helps to find that region. No name
+ever removes the element that holds the article, and within the region size decides nothing.
+"""
+
+import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -11,15 +18,11 @@ from evenshelf.llm.dom import Node
 # A text recurs if this share of a site's stories, and two at least, show it in the same slot.
 RECURRING_SHARE = 0.5
 
-# Within an article, or among varying paragraphs, it takes this much to call a text template.
-SURE_STORIES = 5
+# Among varying paragraphs, a text is template only if this share of the stories show it.
 SURE_SHARE = 0.9
 
-_DOMINANT_SHARE = 0.6
-_MAX_LINK_SHARE = 0.8
-
-# More nameless siblings than this are the lines of a text, not the parts of a page.
-_MAX_PAGE_PARTS = 8
+_MARKS = (dom.ARTICLE, dom.MAIN)
+_DIGITS = re.compile("[0-9]+")
 
 
 class Slot(NamedTuple):
@@ -35,16 +38,20 @@ class Slot(NamedTuple):
 
 
 def story_of(layout: list[Node], blocks: list[dom.Block]) -> int:
-    """A hash that pages share if they differ only in links and in what is marked as furniture."""
-    is_marked = [False]
-    for node in layout[1:]:
-        is_marked.append(
-            node.role not in (dom.ARTICLE, dom.MAIN)
-            and (is_marked[node.parent] or node.role in (dom.FURNITURE, dom.DOUBTFUL))
-        )
-    unmarked = (block for block in blocks if not is_marked[block.node])
-    own = (block.text for block in unmarked if block.link_chars < len(block.text))
-    return xxh3_64_intdigest("\n".join(own).encode()) >> 1
+    """A hash of the article as far as a page alone shows it, which all fetches of it share.
+
+    Links are left out, and so are the digits outside prose, which counters and dates are made of.
+    """
+    weights = [0] * len(layout)
+    for block in blocks:
+        weights[block.node] += len(block.text) - block.link_chars
+    region = set(_Page(layout, weights, is_compared=False).region())
+    own = (block for block in blocks if block.node in region and block.link_chars < len(block.text))
+    texts = (
+        block.text if layout[block.node].tag in dom.PROSE else _DIGITS.sub("", block.text)
+        for block in own
+    )
+    return xxh3_64_intdigest("\n".join(texts).encode()) >> 1
 
 
 def slots_of(layout: list[Node], seed: list[Node]) -> list[int]:
@@ -67,94 +74,183 @@ def induce_wrapper(
     layout: list[Node], slots: list[Slot], n_site_stories: int
 ) -> list[list[int] | None]:
     """For every node None if it is template, or else the hashes of the template texts within it."""
-    page = _Page(layout, slots)
+    weights = [(slot.varying_chars - slot.link_chars) / slot.n_stories for slot in slots]
+    page = _Page(layout, weights, is_compared=n_site_stories > 1)
+    region = page.region()
+    among_text = page.among_text(region)
+
+    # Where little varies within a marked article, the stories are edited copies of one.
+    marked = [slots[number] for number in region if page.in_article[number]]
+    n_recurring = sum(n * n_chars for slot in marked for _, n, n_chars in slot.recurring)
+    is_copied = n_recurring > sum(slot.varying_chars for slot in marked)
+
     wrapper: list[list[int] | None] = [None] * len(layout)
-    pending = page.content_roots(0)
-    for number in pending:
-        node, slot = layout[number], slots[number]
-        pending += page.open_children(number)
-        is_menu = slot.link_chars > _MAX_LINK_SHARE * slot.varying_chars
-        is_aside = page.in_header[number] or (is_menu and node.tag != "p")
-        if node.tag == "h1" and page.in_article[number]:
-            wrapper[number] = []
-        elif node.tag in dom.HEADINGS or not is_aside:
-            is_guarded = page.in_article[number] or node.tag == "h1"
-            wrapper[number] = _template_texts(slot, n_site_stories, is_guarded)
+    for number in region:
+        tag, slot = layout[number].tag, slots[number]
+        is_menu = 2 * slot.link_chars > slot.varying_chars and number not in among_text
+        if tag not in dom.HEADINGS and (page.in_header[number] or (is_menu and tag != "p")):
+            continue
+        is_whole = page.in_article[number] and (is_copied or tag == "h1")
+        wrapper[number] = [] if is_whole else _template_texts(slot, n_site_stories)
     return wrapper
 
 
-def _template_texts(slot: Slot, n_site_stories: int, is_guarded: bool) -> list[int]:
+def _template_texts(slot: Slot, n_site_stories: int) -> list[int]:
     """Copies of one article also make its text recur, so a slot that varies is given up slowly."""
     if not slot.varying_chars:
-        return [text for text, n, _ in slot.recurring if n >= SURE_STORIES or not is_guarded]
-    needed = max(SURE_STORIES, SURE_SHARE * n_site_stories)
+        return [text for text, _, _ in slot.recurring]
+    needed = SURE_SHARE * n_site_stories
     sure = {text: n * n_chars for text, n, n_chars in slot.recurring if n >= needed}
     return list(sure) if sum(sure.values()) < slot.varying_chars else []
 
 
 class _Page:
-    """A layout with, for every subtree, the unlinked varying text that a story has there."""
-
-    def __init__(self, layout: list[Node], slots: list[Slot]):
-        self.layout, self.children = layout, dom.children_of(layout)
-        self.in_article, self.in_header, in_main = ([False] * len(layout) for _ in range(3))
-        for number, node in enumerate(layout[1:], 1):
-            self.in_article[number] = self.in_article[node.parent] or node.role == dom.ARTICLE
-            self.in_header[number] = self.in_header[node.parent] or node.role == dom.HEADER
-            in_main[number] = in_main[node.parent] or node.role in (dom.ARTICLE, dom.MAIN)
-
-        self.weights = [(slot.varying_chars - slot.link_chars) / slot.n_stories for slot in slots]
-        self.is_marked = [node.role in (dom.ARTICLE, dom.MAIN) for node in layout]
-        self.is_open = [True] * len(layout)
-        for number in range(len(layout) - 1, 0, -1):
-            parent, _, _, role = layout[number]
-            self.is_open[number] = not (
-                role == dom.FURNITURE
-                or (role == dom.HEADER and not in_main[number])
-                or (role == dom.DOUBTFUL and (in_main[number] or not self.is_marked[number]))
-            )
-            if self.is_open[number]:
-                self.weights[parent] += self.weights[number]
-                self.is_marked[parent] |= self.is_marked[number]
-
-    def open_children(self, number: int) -> list[int]:
-        return [child for child in self.children[number] if self.is_open[child]]
-
-    def content_roots(self, number: int) -> list[int]:
-        """Descend while one child, with its namesakes, holds the article or most varying text.
-
-        An element with its own paragraphs or title is the article. A headline further up goes
-        along.
+    """A layout with the unlinked, varying text that a story has in each node, as its weight.
+
+    ``is_compared`` says whether that is known from other stories, or just assumed of all text.
+    """
+
+    def __init__(self, layout: list[Node], weights: list[float], is_compared: bool):
+        self.layout, self.weights, self.children = layout, weights, dom.children_of(layout)
+        self.in_article, self.in_header, self.in_main = ([False] * len(layout) for _ in range(3))
+        self.n_doubts, self.is_seen = [0] * len(layout), [True] * len(layout)
+        for number, (parent, _, _, role) in enumerate(layout[1:], 1):
+            self.in_article[number] = self.in_article[parent] or role == dom.ARTICLE
+            self.in_header[number] = self.in_header[parent] or role == dom.HEADER
+            self.in_main[number] = self.in_main[parent] or role in _MARKS
+            self.n_doubts[number] = self.n_doubts[parent] + (role in (dom.DOUBTFUL, dom.HINTED))
+            self.is_seen[number] = self.is_seen[parent] and role != dom.FURNITURE
+            if role in _MARKS:
+                self.in_header[number] = False
+
+        seen = [number for number in range(len(layout)) if self.is_seen[number]]
+        self.marks = [number for number in seen if layout[number].role in _MARKS]
+        varying = [number for number in seen if weights[number]]
+        # Only a comparison tells a headline in the site's header from the site's name.
+        self.headlines = [
+            number
+            for number in varying
+            if layout[number].tag == "h1"
+            and (is_compared or self.in_main[number] or not self.in_header[number])
+        ]
+        self.bodies = [
+            number
+            for number in varying
+            if layout[number].tag not in dom.HEADINGS and not self.in_header[number]
+        ]
+        self.is_open = [is_seen and not n for is_seen, n in zip(self.is_seen, self.n_doubts)]
+        self._open_the_way_to_the_article()
+
+    def region(self) -> list[int]:
+        """The nodes of the article."""
+        headline = next(self._open(self.headlines), None)
+        bodies = list(self._open(self.bodies))
+        roots = self._marked_roots(headline, bodies) or self._unmarked_roots(headline, bodies)
+        is_delimited = roots != [0] or headline is not None
+        nodes = self._within(roots, with_hinted=is_delimited)
+        if headline is not None and all(self.layout[number].tag != "h1" for number in nodes):
+            nodes.append(headline)
+        return nodes
+
+    def among_text(self, region: list[int]) -> set[int]:
+        """The nodes in which links are the article's own: those that follow on from its text."""
+        texts = [number for number in region if self.weights[number]]
+        prose = [number for number in texts if self.layout[number].tag in dom.PROSE - {"li"}]
+        holder = self._container_of(prose) if prose else 0
+        return {number for number in self._within([holder]) if holder and number > min(prose)}
+
+    def _open_the_way_to_the_article(self) -> None:
+        """Overrule names until an article is in sight: by its mark, its headline or its bulk."""
+        for anchors in (self.marks, self.headlines):
+            if anchors and not self._shows_an_article():
+                self._open_down_to(min(anchors, key=self.n_doubts.__getitem__))
+        if self.bodies and not self._shows_an_article():
+            closed = [number for number in self.bodies if not self.is_open[number]]
+            if self._weight_of(closed) > self._weight_of(self._open(self.bodies)):
+                self._open_down_to(max(closed, key=self.weights.__getitem__))
+
+    def _shows_an_article(self) -> bool:
+        headline = next(self._open(self.headlines), len(self.layout))
+        return any(
+            self.in_main[number] or (number > headline and self.layout[number].tag == "p")
+            for number in self._open(self.bodies)
+        )
+
+    def _open_down_to(self, anchor: int) -> None:
+        way = set(self._ancestry(anchor))
+        for number, (parent, _, _, role) in enumerate(self.layout[1:], 1):
+            is_plain = role not in (dom.FURNITURE, dom.DOUBTFUL, dom.HINTED)
+            self.is_open[number] |= number in way or (self.is_open[parent] and is_plain)
+
+    def _marked_roots(self, headline: int | None, bodies: list[int]) -> list[int]:
+        """The marked article with its namesakes, unless it is a mere teaser, or else the main."""
+        layout, marks = self.layout, list(self._open(self.marks))
+        outermost = [n for n in marks if self.in_article[n] > self.in_article[layout[n].parent]]
+        if outermost:
+            titled = set(self._ancestry(headline or 0)).intersection(outermost)
+            best = max(titled or outermost, key=lambda n: self._weight_of(self._within([n])))
+            roots = [n for n in outermost if dom.is_namesake(layout[n], layout[best])]
+            inside = self._within(roots)
+            rivals = (n for n in bodies if headline is not None or layout[n].tag == "p")
+            outside = (number for number in rivals if not self.in_article[number])
+            has_title = any(layout[number].tag == "h1" for number in inside)
+            if has_title or self._weight_of(inside) >= self._weight_of(outside):
+                return roots
+        return [number for number in marks if layout[number].role == dom.MAIN][:1]
+
+    def _unmarked_roots(self, headline: int | None, bodies: list[int]) -> list[int]:
+        """What holds the headline and the bulk of the text after it, and whatever continues that.
+
+        Without a headline to show where the article begins, it is all of the varying text.
         """
-        roots, inner = [], number
-        while inner is not None:
-            found, inner = self._descend(inner)
-            roots += found
-        return roots
-
-    def _descend(self, number: int) -> tuple[list[int], int | None]:
-        """The content roots at this level, and the child to look into for more, if any."""
-        layout, weights, children = self.layout, self.weights, self.open_children(number)
-        marked = [child for child in children if self.is_marked[child]]
-        if layout[number].role == dom.ARTICLE or not children:
-            return [number], None
-        best = max(marked or children, key=weights.__getitem__)
-        alike = [child for child in children if dom.is_namesake(layout[child], layout[best])]
-        is_named = layout[best].name or layout[best].tag in ("article", "section")
-        chosen = alike if is_named or len(alike) > _MAX_PAGE_PARTS else [best]
-
-        is_dominant = sum(weights[child] for child in chosen) > _DOMINANT_SHARE * weights[number]
-        own_text = {"p", "h1", "h2", "header"} if number else {"p"}
-        has_own_text = any(layout[child].tag in own_text and weights[child] for child in children)
-        if not marked and (has_own_text or layout[best].tag in dom.PROSE or not is_dominant):
-            return [number], None
-        headlines = [child for child in children if layout[child].tag == "h1" and weights[child]]
-        if layout[best].role == dom.ARTICLE and self._has_headline(best):
-            headlines = []
-        return (headlines + chosen, None) if len(chosen) > 1 else (headlines, best)
-
-    def _has_headline(self, number: int) -> bool:
-        within = [number]
-        for node in within:
-            within += self.open_children(node)
-        return any(self.layout[node].tag == "h1" for node in within)
+        around = set() if headline is None else set(self._ancestry(headline))
+        following = [n for n in bodies if around and (n > headline or n in around)]
+        if not following:
+            varying = [number for number, weight in enumerate(self.weights) if weight]
+            return [self._container_of(list(self._open(varying)) or [0])]
+        bulk = max(following, key=self.weights.__getitem__)
+        core = self._container_of([headline, bulk])
+        if bulk and not core:
+            start = list(self._ancestry(headline))[-2]
+            return [child for child in self._admitted(0, with_hinted=True) if child >= start]
+        return [core, *(n for part in self._ancestry(core) for n in self._continuations(part))]
+
+    def _continuations(self, part: int) -> Iterator[int]:
+        """The later siblings of a part of the article that are like it, or are named as text."""
+        model = self.layout[part]
+        for number in self._open(self.children[model.parent] if part else ()):
+            node = self.layout[number]
+            is_alike = dom.is_namesake(node, model) and (model.name or model.parent)
+            if number > part and (is_alike or node.tag == "section" or dom.is_named_as_text(node)):
+                yield number
+
+    def _container_of(self, nodes: list[int]) -> int:
+        """The innermost element around all the nodes that is not itself a piece of prose."""
+        n_held = Counter(nodes)
+        for number in range(max(nodes), 0, -1):
+            if n_held[number] == len(nodes) and self.layout[number].tag not in dom.PROSE:
+                return number
+            n_held[self.layout[number].parent] += n_held[number]
+        return 0
+
+    def _within(self, roots: list[int], with_hinted: bool = False) -> list[int]:
+        nodes = list(roots)
+        for number in nodes:
+            nodes += self._admitted(number, with_hinted)
+        return nodes
+
+    def _admitted(self, number: int, with_hinted: bool) -> list[int]:
+        barred = (dom.FURNITURE, dom.DOUBTFUL) + (() if with_hinted else (dom.HINTED,))
+        children = self.children[number]
+        return [n for n in children if self.is_open[n] or self.layout[n].role not in barred]
+
+    def _ancestry(self, number: int) -> Iterator[int]:
+        while number >= 0:
+            yield number
+            number = self.layout[number].parent
+
+    def _open(self, nodes: Iterable[int]) -> Iterator[int]:
+        return (number for number in nodes if self.is_open[number])
+
+    def _weight_of(self, nodes: Iterable[int]) -> float:
+        return sum(self.weights[number] for number in nodes)

@@ -1,6 +1,7 @@
 """The sites, articles and reader comments here are made up for the tests."""
 
 import html
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -129,6 +130,100 @@ def test_furniture_is_told_from_the_article_at_any_depth(spark):
     assert wrongly_extracted(spark, rows) == []
 
 
+# Pages in which {h} is the headline, {a}, {b} and {c} are the article, and {x} varies beside it.
+SHAPES = [
+    "<article class='post comments-allowed'><h1>{h}</h1><p>{a}<p>{b}<p>{c}</article>",
+    "<div class='post comments-allowed'><h2>{h}</h2><p>{a}<p>{b}<p>{c}</div>",
+    "<div class=content-sidebar-wrap><div><h1>{h}</h1><p>{a}<p>{b}<p>{c}</div>"
+    "<div class=sidebar><p>{x}</div></div>",
+    "<form id=aspnetForm><div><h1>{h}</h1><p>{a}<p>{b}<p>{c}</div></form><div>{x}</div>",
+    "<form id=aspnetForm><div>{h}</div><div>{a}</div><div>{b}</div><div>{c}</div></form>",
+    "<article><h1>{h}</h1><div class=text-widget><p>{a}<p>{b}<p>{c}</div></article>",
+    "<article><h1>{h}</h1><div class=widget><p>{a}<p>{b}<p>{c}</div></article>",
+    "<article><h1>{h}</h1><p>{a}<section id=related-work><p>{b}</section>"
+    "<section id=discussion><p>{c}</section><div class=related-posts><p>{x}</div></article>",
+    "<article><h1>{h}</h1><p>{a}<p>{b}<p><span class=share-price>{c}</span></article>",
+    "<main><h1>{h}</h1><p>{a}<p>{b}<p>{c}</p><div class=discussion><p>{x}</div></main>",
+    "<main><div class=lead><h1>{h}</h1><p>{a}</div><div class=body><p>{b}<p>{c}</div></main>",
+    "<div class=lead><h1>{h}</h1><p>{a}</div><div class=rest><p>{b}<p>{c}</div>",
+    "<div class=lead><h1>{h}</h1><p>{a}<p>{b}</div><div class=body><p>{c}</div><div>{x}</div>",
+    "<div><a href=/>{x}</a></div><div><h1>{h}</h1><p>{a}<p>{b}<ol><li><a href=/>{c}</a></ol></div>",
+    "<div><h1>{h}</h1>{a}<hr>{b}<hr>{c}</div><div><article><p>{x}</article></div>",
+]
+
+
+def test_no_name_or_proportion_costs_the_article_any_of_its_text(spark):
+    rows = []
+    for number, shape in enumerate(SHAPES):
+        for n in range(12):
+            sizes = {"h": 4, "a": 20, "b": 300, "c": 9, "x": 15}
+            texts = {part: prose((part, n), size) for part, size in sizes.items()}
+            expected = "\n".join(texts[part] for part in "habc")
+            for url in (f"//site{number}.example/{n}", None):
+                rows.append((shape, url, shape.format(**texts), expected))
+    assert sorted({shape for shape, _ in wrongly_extracted(spark, rows)}) == []
+
+
+def test_any_number_of_nameless_blocks_is_extracted_whole(spark):
+    rows = []
+    for n_blocks in (2, 3, 8, 9):
+        for n in range(3):
+            texts = [prose((n, place), 400 if place == 1 else 8) for place in range(n_blocks)]
+            for block in ("<div>{}</div>", "<div><p>{}</div>"):
+                page = "<nav>Home</nav>" + "".join(map(block.format, texts))
+                url = f"//{n_blocks}-{len(block)}.example"
+                rows.append((f"{n_blocks} of {block}", url, page, "\n".join(texts)))
+    assert wrongly_extracted(spark, rows) == []
+
+
+def test_an_article_stays_whole_however_often_it_was_fetched(spark):
+    body = "".join(f"<p>{block}" for block in article(2)[1:])
+    shapes = [marked_page(article(2)), f"<div><h1>{article(2)[0]}</h1>{body}</div>"]
+    rows = [
+        (f"{n} fetches", f"//{n}-{form}.example", f"{shape}<div>Visitor {visit}</div>", text)
+        for text in ["\n".join(article(2))]
+        for form, shape in enumerate(shapes)
+        for n in (2, 4, 5, 30)
+        for visit in range(n)
+    ]
+    assert wrongly_extracted(spark, rows) == []
+
+
+@pytest.mark.parametrize("n_pages", [2, 4, 5, 20])
+def test_the_template_is_what_a_plain_comparison_of_the_pages_finds(spark, n_pages):
+    """Half of the pages have another layout, so the commonest one is a tie."""
+    shape = "<article><h1>{}</h1><div>Print this</div>{}<p>{}<p>Sign up today.</article>"
+    pages = [
+        shape.format(f"Headline {n}", f"<h2>{prose(n, 3)}</h2>" * (n % 2), prose(n, 60))
+        for n in range(n_pages)
+    ]
+    blocks = [list(filter(None, re.split("<[^>]*>", page))) for page in pages]
+    constant = set.intersection(*map(set, blocks))
+    expected = ["\n".join(block for block in own if block not in constant) for own in blocks]
+    rows = [("compared", "//a.example", *case) for case in zip(pages, expected)]
+    rows += [("alone", None, page, "\n".join(own)) for page, own in zip(pages, blocks)]
+    assert len(constant) == 2 and wrongly_extracted(spark, rows) == []
+
+
+def test_tree_matching_equals_its_plain_recursion():
+    def largest(one, other, a, b):
+        if one[a][1:3] != other[b][1:3]:
+            return 0
+        rows, columns = dom.children_of(one)[a], dom.children_of(other)[b]
+        best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
+        for i, row in enumerate(rows):
+            for j, column in enumerate(columns):
+                paired = best[i][j] + largest(one, other, row, column)
+                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], paired)
+        return 1 + best[-1][-1]
+
+    pick = random.Random(0)
+    tags = ["<div>", "<div class=a>", "<section>", "</div>", "</div>", "</section>"]
+    for _ in range(300):
+        one, other = (dom.read_page("".join(pick.choices(tags, k=25)))[0] for _ in range(2))
+        assert len(dom.match_trees(one, other)) == largest(one, other, 0, 0)
+
+
 def test_tree_matching_pairs_thousands_of_siblings():
     lines = "<div class=line><p></div>" * 5000
     layout, seed = (dom.read_page(page)[0] for page in ("<nav></nav>" + lines, lines))
