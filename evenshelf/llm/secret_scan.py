@@ -52,12 +52,16 @@ _PUBLIC = re.compile(
 
 # Names and paths have this shape, but so do keys in one case, so it clears nothing by itself.
 _WORD = re.compile("[A-Z]?[a-z]{2,}+|[A-Z]{2,}+")
-_WORDS = re.compile("[/_-]*+(?:(?:" + _WORD.pattern + ")[0-9]{0,4}+(?:[/_-]++[0-9]*+)*+){1,12}+")
+_WORDS = re.compile("[/_-]*+(?:(?:" + _WORD.pattern + ")[0-9]{0,4}+(?:[/_-]++[0-9]*+)*+)++")
 _UNBROKEN = re.compile(f"[A-Za-z0-9]{{{MIN_RANDOM_CHARS}}}")
 
 _DIGEST_LABEL = re.compile(r"(?i)(?:md5|sha-?\d+|checksum|digest|commit|etag)[\"':= ]{1,4}\Z")
 _LABEL_CHARS = 12
-_COUNTED_AT_ONCE = 4096
+
+# A DOI is public as a whole. In the path of a link, a slash is no key character but parts names.
+_PATH = r'/[^\s?#"<>]*+'
+_DOI = re.compile(rf"\b10\.[0-9]{{4,9}}{_PATH}")
+_LINK = re.compile(rf"\w\.[A-Za-z]{{2,}}+(?::[0-9]++)?{_PATH}")
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
@@ -75,7 +79,8 @@ def find_secrets(
     The kinds are ``assign`` (the value given to a password, secret, token or API key), ``access``
     (a cloud access key id), ``hex`` (24 or more lower-case hex digits) and ``random`` (any other
     string of 20 or more key characters with at most ``max_chars_per_token`` under the tiktoken
-    ranks at ``ranks_path``). Spans of different kinds may overlap, and tie in that order.
+    ranks at ``ranks_path``). The path of a link is tested segment by segment. Spans of different
+    kinds may overlap, and tie in that order.
 
     A null or empty text has no secrets. Each row is scanned alone and whole, so repeated rows
     repeat their result and an empty table gives no rows. A column named ``secrets`` is replaced.
@@ -159,7 +164,7 @@ class _Scanner:
             known[start:end] = True
         spans += [
             (RANDOM_KIND, *match.span())
-            for match in self.candidate.finditer(text)
+            for match in self.candidate.finditer(_with_links_apart(text))
             if not known[match.start() : match.end()].all()
             and not _is_public(match)
             and self.looks_random(match[0])
@@ -179,9 +184,13 @@ class _Scanner:
         return sum(map(len, words)) > self.max_chars_per_token * self.n_tokens(as_prose)
 
     def n_tokens(self, text: str) -> int:
-        starts = range(0, len(text), _COUNTED_AT_ONCE)
-        parts = (text[start : start + _COUNTED_AT_ONCE] for start in starts)
-        return sum(len(self.encoding.encode_ordinary(part)) for part in parts)
+        return len(self.encoding.encode_ordinary(text))
+
+
+def _with_links_apart(text: str) -> str:
+    """A text of the same length, without DOIs and with spaces for the slashes of links."""
+    without_dois = _DOI.sub(lambda doi: " " * len(doi[0]), text)
+    return _LINK.sub(lambda link: link[0].replace("/", " "), without_dois)
 
 
 def _is_public(match: re.Match) -> bool:

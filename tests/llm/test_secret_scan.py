@@ -5,9 +5,12 @@ import random
 import re
 import string
 
+import tiktoken
+
 from evenshelf.llm import queries
 from evenshelf.llm.secret_scan import find_secrets, redact_secrets
-from evenshelf.llm.vocabularies import vocabulary_path
+from evenshelf.llm.segments import SPLIT_PATTERN
+from evenshelf.llm.vocabularies import read_ranks, vocabulary_path
 from tests.llm.corpus import MIXED_TEXTS, by_id, documents, prose
 
 RANKS = vocabulary_path(queries.SCANNING_RANKS)
@@ -75,10 +78,31 @@ def test_digests_identifiers_and_long_words_are_left_alone(spark):
         "usr/local/share/applications/x11",
         "Donaudampfschifffahrtsgesellschaft",
         "4092584840198885409258",
+        "-".join(["to-be-or-not-to-be-it"] * 9),
+        "https://doi.org/10.1016/S0140-6736-20-30183-5",
+        "see 10.1016/S0140-6736-20-30183-5.",
+        "https://shop.example.com/dp/B08N5WRWNW/ref=sr_1_3",
     ]
     assert spans_of(spark, harmless) == [[]] * len(harmless)
 
 
+def test_a_key_within_a_link_is_found_alone(spark):
+    key, link = "Zk3PqX9vLm2RtY8wBn4HcJ7d", "https://a.example/hooks/T01/{}/x?sig={}"
+    [redacted] = by_id(redact_secrets(documents(spark, [link.format(key, f"{key}/9")]), RANKS))
+    assert redacted.text == link.format("[SECRET]", "[SECRET]")
+
+
+def test_the_verdict_is_the_plain_ratio_at_any_length(spark):
+    encoding = tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(RANKS), special_tokens={}
+    )
+    pick, parts = random.Random(1), ["the", "ing", "tion", *"QzXjKv7"]
+    texts = ["".join(pick.choices(parts, k=n)) for n in [*[20, 60] * 150, *[5000] * 20, 300_000]]
+    expected = [len(text) <= 1.8 * len(encoding.encode(text)) for text in texts]
+    assert list(map(bool, spans_of(spark, texts))) == expected
+    assert 20 < sum(expected) < 300
+
+
 def test_redaction_replaces_overlapping_spans_once_and_leaves_nothing_to_find(spark):
     texts = [SHAPED[0], "key Zk3PqX9vLm2RtY8wBn4HcJ7d.", "nothing here", None]
     redacted = [row.text for row in by_id(redact_secrets(documents(spark, texts), RANKS))]
