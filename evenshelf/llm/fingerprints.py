@@ -8,7 +8,7 @@ and Alspector, "Improved robustness of signature-based near-replica detection",
 range from large to tiny, so the share of equal signatures falls gradually as texts drift apart.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,10 +23,10 @@ from evenshelf.llm.columns import chunk_slices, unused_name, whole_text
 from evenshelf.llm.hashing import hash_each, scramble
 from evenshelf.llm.ragged import Ragged, bounds_of, positions_in
 from evenshelf.llm.words import as_bytes, document_frequencies, split_terms
+from evenshelf.operators.skew import probably_among
 from evenshelf.scratch import materialize, materialize_measuring
 
 IDF_BAND = (0.2, 0.8)
-MIN_TERMS = 5
 
 # The share of the lexicon in each subset: all of it, then from two thirds down to a thousandth.
 SUBSET_SHARES = (1.0, *np.geomspace(2 / 3, 1 / 1000, 47).tolist())
@@ -50,28 +50,39 @@ class Lexicon:
     ) -> DataFrame:
         """Add the column ``name``: a signature per subset, or 0 where the text has no term in it.
 
-        A text with fewer than ``MIN_TERMS`` lexicon terms is signed by all of its terms, so that
-        short unrelated texts do not collide. Null and empty texts have only zeros. Equal texts have
-        equal fingerprints, an empty table gives no rows, and a column of that name is replaced.
+        Only lexicon terms count, however few or many a text has, and a long text is read whole. So
+        null and empty texts have only zeros, as do all others without such a term; do not take
+        those for copies. Equal texts and repeated rows have equal fingerprints, an empty table
+        gives no rows, and a column of that name is replaced.
 
         The lexicon is broadcast within the broadcast limit and joined beyond it, with equal
         results.
         """
+        return self.fingerprint_each(docs, {name: text}, shares)
+
+    def fingerprint_each(
+        self, docs: DataFrame, texts: Mapping[str, str], shares: Sequence[float] = SUBSET_SHARES
+    ) -> DataFrame:
+        """As ``fingerprint``, for several text columns by the names of their results.
+
+        No text is shuffled unless the caller goes on to use it.
+        """
         if self.n_terms * _HASH_BYTES > limits.max_broadcast_bytes(docs.sparkSession):
-            return _fingerprint_by_join(docs, self.terms, text, name, shares)
+            return _fingerprint_by_join(docs, self.terms, texts, shares)
         shared = self._broadcast
 
-        def sign(texts: pa.Array) -> pa.Array:
-            terms = split_terms(texts)
+        def sign(chunk: pa.Array) -> pa.Array:
+            terms = split_terms(chunk)
             hashes, ranks = np.unique(hash_each(as_bytes(terms.distinct)), return_inverse=True)
+            ranked = terms.spread(ranks.astype(np.int32))
             in_lexicon = positions_in(shared.value, hashes) >= 0
-            return _signatures(terms.spread(ranks.astype(np.int32)), hashes, in_lexicon, shares)
+            return _signatures(ranked.where(in_lexicon[ranked.values]), hashes, shares)
 
         @F.arrow_udf("array<long>")
-        def sign_in_chunks(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([sign(texts[run]) for run in chunk_slices(texts)])
+        def sign_in_chunks(batch: pa.Array) -> pa.Array:
+            return pa.concat_arrays([sign(batch[run]) for run in chunk_slices(batch)])
 
-        return docs.withColumn(name, sign_in_chunks(whole_text(text)))
+        return docs.withColumns({name: sign_in_chunks(whole_text(texts[name])) for name in texts})
 
     @cached_property
     def _broadcast(self) -> Broadcast:
@@ -82,7 +93,11 @@ class Lexicon:
 def fit_lexicon(
     docs: DataFrame, band: tuple[float, float] = IDF_BAND, text: str = "text"
 ) -> Lexicon:
-    """The terms whose ``ln(N / df) / ln(N)`` over all ``N`` rows lies within ``band``."""
+    """The terms whose ``ln(N / df) / ln(N)`` over all ``N`` rows lies within ``band``.
+
+    Both limits are included. Every row counts in ``N``, null texts and repeats too, and is read
+    whole. An empty table gives an empty lexicon, and other columns are ignored.
+    """
     n_docs = docs.count()
     fewest, most = (n_docs ** (1 - idf) for idf in reversed(band))
     frequencies = document_frequencies(docs, text, _term_hashes)
@@ -113,14 +128,9 @@ def _term_hashes(texts: pa.Array) -> Ragged:
     return split_terms(texts).hashes()
 
 
-def _signatures(
-    terms: Ragged, hashes: np.ndarray, in_lexicon: np.ndarray, shares: Sequence[float]
-) -> pa.Array:
-    """Sign each row of ``terms``, which are positions in the sorted ``hashes``."""
+def _signatures(terms: Ragged, hashes: np.ndarray, shares: Sequence[float]) -> pa.Array:
+    """Sign each row of lexicon ``terms``, which are positions in the sorted ``hashes``."""
     terms = terms.as_sets()
-    known = Ragged(in_lexicon[terms.values], terms.bounds)
-    terms = terms.where(known.values | np.repeat(known.sums() < MIN_TERMS, terms.lengths))
-
     signatures = np.zeros((len(terms.lengths), len(shares)), np.uint64)
     for number, share in enumerate(shares):
         in_subset = scramble(hashes, number) <= np.uint64(min(int(share * 2**64), 2**64 - 1))
@@ -132,7 +142,7 @@ def _signatures(
 
 
 def _fingerprint_by_join(
-    docs: DataFrame, lexicon: DataFrame, text: str, name: str, shares: Sequence[float]
+    docs: DataFrame, lexicon: DataFrame, texts: Mapping[str, str], shares: Sequence[float]
 ) -> DataFrame:
     """Each distinct text is signed once, under its digest, and joined back to its rows."""
 
@@ -144,21 +154,24 @@ def _fingerprint_by_join(
                 yield pa.record_batch({"digest": owners, "key": terms.values.view(np.int64)})
 
     @F.arrow_udf("array<long>")
-    def sign(every: pa.Array, known: pa.Array) -> pa.Array:
-        terms = Ragged.of_lists(every)
+    def sign(known: pa.Array) -> pa.Array:
+        terms = Ragged.of_lists(known)
         hashes, ranks = np.unique(terms.values.view(np.uint64), return_inverse=True)
-        in_lexicon = np.isin(hashes, Ragged.of_lists(known).values.view(np.uint64))
-        return _signatures(Ragged(ranks, terms.bounds), hashes, in_lexicon, shares)
-
-    digest = F.unhex(F.sha2(whole_text(text), 256))
-    texts = docs.select(digest.alias("digest"), whole_text(text).alias("text")).distinct()
-    postings = texts.mapInArrow(list_terms, "digest binary, key long")
-    marked = postings.join(lexicon.withColumn("known", F.col("key")).hint("merge"), "key", "left")
-    holder = unused_name(docs, "digest")
-    signed = marked.groupBy(F.col("digest").alias(holder)).agg(
-        sign(F.collect_list("key"), F.collect_list("known")).alias(name)
-    )
-    keyed = docs.withColumn(holder, digest).drop(name)
+        return _signatures(Ragged(ranks, terms.bounds), hashes, shares)
+
+    def digest(text: Column) -> Column:
+        return F.unhex(F.sha2(text, 256))
+
+    every = docs.select(F.explode(F.array(*map(whole_text, texts.values()))).alias("text"))
+    named = every.withColumn("digest", digest(F.col("text")))
+    postings = named.mapInArrow(list_terms, "digest binary, key long")
+    known = probably_among(postings, lexicon, "key").join(lexicon.hint("merge"), "key", "left_semi")
+    signed = materialize(known.groupBy("digest").agg(sign(F.collect_set("key"))))
+
+    holders = {name: unused_name(docs, f"digest_{number}") for number, name in enumerate(texts)}
+    keyed = docs.withColumns({holders[name]: digest(whole_text(texts[name])) for name in texts})
     without_terms = F.array_repeat(F.lit(0).cast("long"), len(shares))
-    joined = keyed.join(materialize(signed).hint("merge"), holder, "left").drop(holder)
-    return joined.withColumn(name, F.coalesce(name, without_terms))
+    for name, holder in holders.items():
+        joined = keyed.drop(name).join(signed.toDF(holder, name).hint("merge"), holder, "left")
+        keyed = joined.drop(holder).withColumn(name, F.coalesce(name, without_terms))
+    return keyed

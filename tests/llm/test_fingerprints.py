@@ -1,12 +1,16 @@
 import random
 import re
+import struct
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from evenshelf import limits
-from evenshelf.llm.fingerprints import fit_lexicon, likeness
+from evenshelf.llm.fingerprints import SUBSET_SHARES, fit_lexicon, likeness
+from evenshelf.llm.hashing import scramble
 from tests.llm.corpus import MIXED_TEXTS, by_id, documents, edit, prose
 from tests.support import frame, settings
 
@@ -63,10 +67,30 @@ def test_likeness_falls_as_texts_drift_apart(spark, lexicon):
     assert means[0] == 1 and means[1] > 0.5 > means[2] > 3 * means[3]
 
 
-def test_texts_outside_the_lexicon_do_not_collide(spark, lexicon):
-    nothing, empty, one, other = fingerprints_of(spark, lexicon, [None, "", "xq yq", "zq wq"])
-    assert not any(nothing)
-    assert likenesses(spark, [(nothing, empty), (empty, one), (one, other)]) == [1, 0, 0]
+def test_words_outside_the_lexicon_never_count_however_short_the_text(spark, lexicon):
+    texts = [" ".join(sorted(plain_lexicon())[:n_terms]) for n_terms in range(8)]
+    own = fingerprints_of(spark, lexicon, [*texts, None])
+    assert own[:-1] == fingerprints_of(spark, lexicon, [f"the {text} xq yq" for text in texts])
+    assert len(set(map(tuple, own))) == 8 and not any(own[-1])
+    assert likenesses(spark, [(own[-1], own[0]), (own[0], own[1])]) == [1, 0]
+
+
+def test_all_signatures_and_likenesses_equal_plain_sets(spark, lexicon):
+    def subsets(text):
+        hashes = sorted(xxh3_64_intdigest(term.encode()) for term in terms_of(text) & known)
+        for number, share in enumerate(SUBSET_SHARES):
+            draws = scramble(np.array(hashes, np.uint64), number).tolist()
+            yield [value for value, draw in zip(hashes, draws) if draw <= share * 2**64]
+
+    def signature(subset):
+        return xxh3_64_intdigest(struct.pack(f"={len(subset)}Q", *subset)) if subset else 0
+
+    known, texts = plain_lexicon(), [CORPUS[0], edit(CORPUS[0], 0, 10)]
+    signed = fingerprints_of(spark, lexicon, texts)
+    for fingerprint, text in zip(signed, texts):
+        assert [value % 2**64 for value in fingerprint] == list(map(signature, subsets(text)))
+    agree = [one == other for one, other in zip(*map(subsets, texts)) if one or other]
+    assert likenesses(spark, [signed]) == [sum(agree) / len(agree)]
 
 
 def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, lexicon):
