@@ -39,7 +39,8 @@ def group_near_duplicates(
     Documents are linked if the Jaccard similarity of their shingle sets is at least ``threshold``.
     A component is named by the smallest integer key that links reach, and only that document is
     kept. Every link is exact, up to collisions of 64-bit shingle hashes. The forest is built for
-    thresholds from about 0.7; ``block_docs`` tunes the exact check and never changes a result.
+    thresholds from about 0.7; like any MinHash method it finds a link with high probability, not
+    with certainty. ``block_docs`` is how many documents the exact check compares at once.
 
     A document without words, text or key is linked with nothing and kept. Rows with the same key
     are one document and repeat its result. An empty table gives no rows. Other columns are ignored.

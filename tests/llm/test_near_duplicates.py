@@ -9,7 +9,7 @@ from evenshelf.llm import forest, queries, queries_sql
 from evenshelf.llm.confirm import Confirmer
 from evenshelf.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import MIXED_TEXTS, documents, edit, prose
-from tests.support import assert_same_table, frame, settings, tuples
+from tests.support import assert_same_table, frame, plan_nodes, settings, tuples
 
 
 def plain_groups(texts, percent):
@@ -71,6 +71,36 @@ def test_two_large_versions_of_a_text_are_not_compared_with_each_other(spark, mo
     assert len(n_placed) > 1 and sum(n_placed) < 6 * len(texts)
 
 
+def templated_pages(n_pages):
+    """Pages with 24 fields of three values. Every tenth differs from the one before in six."""
+    pick, pages, values = random.Random(n_pages), [], []
+    for number in range(n_pages):
+        changed = pick.sample(range(24), 6)
+        near = [(value + (field in changed)) % 3 for field, value in enumerate(values)]
+        values = near if number % 10 == 1 else pick.choices(range(3), k=24)
+        parts = (f"{numbered_words(16 * n, 16 * n + 15)} v{values[n]}" for n in range(24))
+        pages.append(f"{' '.join(parts)} and that is all")
+    return pages
+
+
+def test_templated_pages_are_linked_with_work_in_proportion(spark, monkeypatch):
+    complete, n_moved = Confirmer._complete_links, []
+
+    def watched(*arguments):
+        links = complete(*arguments)
+        moves = (node for node in plan_nodes(links) if node.nodeName() == "Exchange")
+        with_texts = (node for node in moves if "text#" in node.output().toString())
+        n_moved.append(sum(n.metrics().apply("shuffleRecordsWritten").value() for n in with_texts))
+        return links
+
+    monkeypatch.setattr(Confirmer, "_complete_links", watched)
+    for pages in map(templated_pages, (200, 400)):
+        groups = tuples(group_near_duplicates(documents(spark, pages), 0.85, block_docs=8))
+        assert groups == plain_groups(pages, 85)
+        assert sum(not kept for *_, kept in groups) >= len(pages) / 10
+    assert 0 < n_moved[1] <= 2.1 * n_moved[0]
+
+
 def test_pairs_are_found_across_ranges_and_without_broadcasts(spark, either_plan):
     texts = [prose(0, 200), prose(1, 200), edit(prose(0, 200), 0, 1), None]
     one_row_each = {
