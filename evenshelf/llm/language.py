@@ -4,8 +4,9 @@ The model is a matrix of languages by hash buckets, so its size does not depend
 counted from every labelled text, and broadcast to score whole texts without a shuffle.
 """
 
+import logging
 import string
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,7 @@ from evenshelf.llm.columns import (
     per_text,
     records,
     rows_where,
+    unused_name,
     whole_text,
     with_fields,
 )
@@ -39,6 +41,7 @@ _GAP = "\0" * (MAX_ORDER - 1)
 _ONLY_LETTERS = bytes(
     value if value > 127 or chr(value) in string.ascii_letters else 0 for value in range(256)
 )
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -80,11 +83,32 @@ class LanguageModel:
         self, docs: DataFrame, min_score: float = MIN_SCORE, text: str = "text"
     ) -> DataFrame:
         """The rows, unchanged, that are in a learned language with at least this score."""
-        return rows_where(
-            docs,
-            self._prediction(docs, text),
-            lambda found: (found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score),
-        )
+        prediction = self._prediction(docs, text)
+        return rows_where(docs, prediction, lambda found: _is_sure(found, min_score))
+
+    def select_languages(
+        self,
+        docs: DataFrame,
+        wanted: Collection[str] | None = None,
+        min_score: float = MIN_SCORE,
+        label: str = "lang",
+        text: str = "text",
+    ) -> DataFrame:
+        """As ``keep_identified``, for the ``wanted`` languages only, and filling a null ``label``.
+
+        Wanting a language that was not learned is an error. Otherwise a model that learned nothing
+        has no ground to reject a text: it warns, and keeps every one that has a letter.
+        """
+        if unknown := set(wanted or ()) - set(self.languages):
+            raise ValueError(f"no document is labelled with {sorted(unknown)} to learn from")
+        if not self.languages:
+            _LOG.warning("no document has a language to learn from, so none is identified")
+            return docs.where(F.col(text).rlike(r"\p{L}"))
+        holder = unused_name(docs, "found")
+        held = with_fields(docs, F.struct(self._prediction(docs, text).alias(holder)))
+        found, allowed = F.col(holder), self.languages if wanted is None else list(wanted)
+        kept = held.where(_is_sure(found, min_score) & found["lang_pred"].isin(allowed))
+        return kept.withColumn(label, F.coalesce(label, found["lang_pred"])).drop(holder)
 
     def _prediction(self, docs: DataFrame, text: str) -> Column:
         parts = (self.languages, self.log_priors, self.log_probabilities)
@@ -138,6 +162,10 @@ def hashed_ngrams(texts: pa.Array) -> Iterator[Ragged]:
         yield Ragged((hashes >> np.uint32(32 - BUCKET_BITS)).astype(np.intp), bounds)
 
 
+def _is_sure(found: Column, min_score: float) -> Column:
+    return (found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score)
+
+
 def _count_ngrams(labelled: DataFrame, languages: list[str]) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(languages), _N_BUCKETS), np.int64)

@@ -15,12 +15,16 @@ from evenshelf.llm.columns import rows_where, whole_text, with_fields
 
 
 class Rule(NamedTuple):
-    """A document passes if its measure lies within the limits, which are included and optional."""
+    """A document passes if its measure lies within the limits, which are included and optional.
+
+    With ``languages``, so does every document that is known to be in another language.
+    """
 
     name: str
     measure: str
     lowest: float | None = None
     highest: float | None = None
+    languages: Collection[str] | None = None
 
 
 TOO_SHORT = Rule("too_short", "n_words", lowest=50)
@@ -30,7 +34,7 @@ RULES = (
     REPEATED_PHRASES,
     Rule("odd_word_length", "mean_word_length", lowest=3, highest=10),
     Rule("many_symbols", "symbol_ratio", highest=0.1),
-    Rule("few_stop_words", "stop_word_ratio", lowest=0.02),
+    Rule("few_stop_words", "stop_word_ratio", lowest=0.02, languages=("en", "de", "fr", "es")),
     Rule("repeated_lines", "dup_line_ratio", highest=0.5),
     Rule("mostly_bullets", "bullet_line_ratio", highest=0.9),
     Rule("cut_off_lines", "ellipsis_line_ratio", highest=0.3),
@@ -58,6 +62,7 @@ def judge_quality(
     rules: Iterable[Rule] = RULES,
     stop_words: Collection[str] = STOP_WORDS,
     text: str = "text",
+    lang: str | None = None,
 ) -> DataFrame:
     """Add every measure, the names of the ``failed_rules``, and ``kept`` if none failed.
 
@@ -70,11 +75,12 @@ def judge_quality(
     * Per word: ``mean_word_length``, ``symbol_ratio``, ``stop_word_ratio``, ``repeat_word_ratio``.
     * Per line: ``dup_line_ratio``, ``bullet_line_ratio``, ``ellipsis_line_ratio``.
 
-    ``rules`` may be any rows of (name, measure, lowest, highest). Every measure of a null or blank
-    text is 0. Each row is judged alone and whole, so repeated rows repeat their verdict and an
-    empty table gives no rows. Other columns pass through; those named like a result are replaced.
+    ``rules`` may be any rows with the fields of a ``Rule``, and ``lang`` names a column with each
+    text's language. Every measure of a null or blank text is 0. Each row is judged alone and whole,
+    so repeated rows repeat their verdict and an empty table gives no rows. Other columns pass
+    through; those named like a result are replaced.
     """
-    return with_fields(docs, _verdict(whole_text(text), rules, stop_words))
+    return with_fields(docs, _verdict(whole_text(text), rules, stop_words, lang))
 
 
 def keep_good_quality(
@@ -82,19 +88,22 @@ def keep_good_quality(
     rules: Iterable[Rule] = RULES,
     stop_words: Collection[str] = STOP_WORDS,
     text: str = "text",
+    lang: str | None = None,
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
-    verdict = _verdict(whole_text(text), rules, stop_words)
+    verdict = _verdict(whole_text(text), rules, stop_words, lang)
     return rows_where(docs, verdict, lambda judged: judged["kept"])
 
 
-def _verdict(text: Column, rules: Iterable[Rule], stop_words: Collection[str]) -> Column:
+def _verdict(
+    text: Column, rules: Iterable[Rule], stop_words: Collection[str], lang: str | None
+) -> Column:
     def tally(parts: Column) -> dict[str, Column]:
         return _counts(text, parts["words"], parts["lines"], stop_words)
 
     def judge(counted: Column) -> Column:
         measures = {name: counted[name].cast("long") for name in tally(split)} | _ratios(counted)
-        failures = [_name_if_failed(Rule(*rule), measures) for rule in rules]
+        failures = [_name_if_failed(Rule(*rule), measures, lang) for rule in rules]
         failed = F.array_compact(F.array(*failures).cast("array<string>"))
         return _struct(measures | {"failed_rules": failed, "kept": F.size(failed) == 0})
 
@@ -173,11 +182,14 @@ def _with_a_twin(items: Column, key: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(items), among)
 
 
-def _name_if_failed(rule: Rule, measures: dict[str, Column]) -> Column:
+def _name_if_failed(rule: Rule, measures: dict[str, Column], lang: str | None) -> Column:
     if rule.measure not in measures:
         raise ValueError(f"rule {rule.name!r} needs one of the measures {sorted(measures)}")
     value = measures[rule.measure]
-    return F.when((value < F.lit(rule.lowest)) | (value > F.lit(rule.highest)), rule.name)
+    fails = (value < F.lit(rule.lowest)) | (value > F.lit(rule.highest))
+    if lang and rule.languages:
+        fails &= F.col(lang).isNull() | F.col(lang).isin(*rule.languages)
+    return F.when(fails, rule.name)
 
 
 def _struct(fields: dict[str, Column]) -> Column:

@@ -56,6 +56,8 @@ def test_every_row_gets_one_result_whatever_else_it_holds(spark, name):
     assert len(result.collect()) == len(rows)
     assert len({column.lower() for column in result.columns}) == len(result.columns)
     assert result.select(*empty.columns).dtypes == empty.dtypes
+    undisturbed = OPERATORS[name](frame(spark, rows, DOCUMENTS))
+    assert tuples(result, *empty.columns) == tuples(undisturbed)
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
@@ -88,13 +90,33 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         "near_dedup": [None, 1, 3, 4],
         "secret_scan": [None, 1, 3, 4],
     }
-    assert set(kept["near_dedup"]) <= set(rows)
+    assert set(kept["near_dedup"]) <= {(key, text, "en", None, None) for key, text in texts.items()}
     redacted = f"{prose(3, 90)} password=[SECRET]"
-    assert kept["secret_scan"][2] == (3, redacted, None, None, len(redacted))
+    assert kept["secret_scan"][2] == (3, redacted, "en", None, len(redacted))
     packed = corpus_pipeline.pack_sequences(spark, with_clashing_columns(docs), "")
     assert tuples(packed.where("piece = 0"), "doc_id") == [(None,), (1,), (3,), (4,)]
 
 
+def test_languages_are_chosen_and_never_dropped_for_want_of_labels(spark, caplog):
+    rows = [(n, prose(n, 80, name), name, None, None) for n, name in enumerate(["en", "de"] * 3)]
+    docs = frame(spark, [*rows, (9, "123", None, None, None)], DOCUMENTS)
+    german = corpus_pipeline.identify_language(spark, docs, "", languages=["de"])
+    assert tuples(german, "doc_id") == [(1,), (3,), (5,)]
+
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_language(spark, unlabelled, "").count() == len(rows)
+    assert "no document has a language" in caplog.text
+    with pytest.raises(ValueError, match="labelled"):
+        corpus_pipeline.identify_language(spark, unlabelled, "", languages=["de"])
+
+
+def test_stop_words_are_not_asked_of_a_language_without_a_list(spark):
+    text = " ".join(f"слово{number}" for number in range(80))
+    rows = [(n, text, name, None, None) for n, name in enumerate(["ru", "en", None])]
+    kept = corpus_pipeline.filter_quality(spark, frame(spark, rows, DOCUMENTS), "")
+    assert tuples(kept, "lang") == [("ru",)]
+
+
 def test_the_pipeline_packs_most_documents_and_no_copy(spark, corpus_dir, corpus_texts):
     packed = corpus_pipeline.run(spark, corpus_dir)
     texts = [corpus_texts[doc_id] for (doc_id,) in tuples(packed.where("piece = 0"), "doc_id")]

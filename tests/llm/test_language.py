@@ -74,6 +74,11 @@ def test_letterless_and_unknown_texts_are_rejected(spark, model):
     assert by_id(model.keep_identified(docs)) == [(0, prose(0, 30))]
 
 
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    alike = language.fit_language_model(frame(spark, [("same", "nn"), ("same", "nb")], LABELLED))
+    assert alike.predict(documents(spark, ["same"])).first()[2:] == ("nb", 0.5)
+
+
 def test_without_labels_everything_is_undetermined(spark):
     unlabelled = language.fit_language_model(frame(spark, [("text", None)], LABELLED))
     assert unlabelled.predict(documents(spark, ["text"])).first()[2:] == ("und", 0)

@@ -137,3 +137,4 @@ def test_the_report_ranks_held_out_labels(spark, data_dir):
         for wanted in (1, 0)
     )
     assert (toxic[:, None] > clean).mean() > 0.8 and (clean >= 0.7).mean() < 0.05
+    assert (toxic >= 0.7).mean() >= 0.4
