@@ -34,11 +34,11 @@ _CLOSES = {
     "p": HEADINGS,
 }
 
-# What an element's tag, class, id and role say that it is. Furniture surrounds the article. A
-# doubtful element does too, unless it turns out to hold the article. A hinted one only has a word
-# in its name that furniture has as well, so within the article it belongs to it.
-ARTICLE, MAIN, HEADER = "article", "main", "header"
-FURNITURE, DOUBTFUL, HINTED = "furniture", "doubtful", "hinted"
+# What an element's tag, class, id and role say that it is. Furniture declares itself as such. The
+# last three are known by name only: a foreign element is set aside unless it has the headline, a
+# doubtful one unless it holds the article, and a hinted one unless it lies within the article.
+ARTICLE, MAIN, HEADER, FURNITURE = "article", "main", "header", "furniture"
+FOREIGN, DOUBTFUL, HINTED = "foreign", "doubtful", "hinted"
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
@@ -46,18 +46,18 @@ _FURNITURE_ROLES = frozenset(
 
 # Words in class names and ids: for what others wrote, for a site's own fittings, and for mere form.
 _FOREIGN_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement adverts comment commentlist comments consent disqus
-    replies reply respond""".split()
+    """ad ads adsbygoogle advert advertisement adverts comment commentlist comments consent
+    discussion disqus replies reply respond responses sponsored""".split()
 )
 _FITTING_WORDS = frozenset(
-    """banner breadcrumb breadcrumbs cookie cookies discussion footer menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related responses share sharing
-    sidebar social sponsor sponsored subscribe widget""".split()
+    """banner breadcrumb breadcrumbs cookie cookies footer menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo related share sharing sidebar social sponsor
+    subscribe widget""".split()
 )
 _FORM_WORDS = frozenset(
-    """app area bar block bottom box button buttons container count inner item items left link links
-    list main outer page panel post posts primary reader right secondary section signup site slot
-    stories thread top unit user wrap wrapper""".split()
+    """app area article articles bar block bottom box button buttons container count entry inner
+    item items left link links list main outer page panel post posts primary reader right secondary
+    section signup site slot stories thread top unit user wrap wrapper""".split()
 )
 _TEXT_WORDS = frozenset("article body content entry story text".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -217,8 +217,9 @@ def _n_leading_equal(rows: Sequence[int], columns: Sequence[int]) -> int:
 
 def _describe(tag: str, attributes: dict[str, str | None]) -> tuple[str, str]:
     """An element's name, which is its first class or id without any serial number, and role."""
-    # A heading's id only repeats its text.
-    sources = ["class"] if tag in HEADINGS else ["class", "id"]
+    # A heading's id only repeats its text, and so does that of a paper's discussion section.
+    is_titled = tag in HEADINGS or (tag, attributes.get("id")) == ("section", "discussion")
+    sources = ["class"] if is_titled else ["class", "id"]
     names = [name for source in sources for name in (attributes.get(source) or "").split()]
     named = {_role_by_name(name) for name in (names + [tag] if "-" in tag else names)}
     kind = attributes.get("role") or tag
@@ -227,13 +228,14 @@ def _describe(tag: str, attributes: dict[str, str | None]) -> tuple[str, str]:
         or attributes.get("aria-hidden") == "true"
         or _HIDING_STYLE.search(attributes.get("style") or "")
     )
-    if is_hidden or tag in _FURNITURE_TAGS or kind in _FURNITURE_ROLES or FURNITURE in named:
+    if is_hidden or tag in _FURNITURE_TAGS or kind in _FURNITURE_ROLES:
         role = FURNITURE
+    elif FOREIGN in named:
+        role = FOREIGN
     elif kind in (ARTICLE, MAIN):
         role = kind
     elif kind == "form" or DOUBTFUL in named:
-        # A section is often named after its heading, as in a paper's discussion.
-        role = HINTED if tag == "section" and "class" not in attributes else DOUBTFUL
+        role = DOUBTFUL
     elif (tag == HEADER or HEADER in named) and tag not in HEADINGS:
         role = HEADER
     else:
@@ -246,10 +248,10 @@ def _role_by_name(name: str) -> str:
     words = set() if _STATE_NAME.fullmatch(name) else _words_of(name)
     says_more = words - _FOREIGN_WORDS - _FITTING_WORDS - _FORM_WORDS
     if words & _FOREIGN_WORDS:
-        return DOUBTFUL if says_more else FURNITURE
+        return DOUBTFUL if says_more else FOREIGN
     if words & _FITTING_WORDS:
         return HINTED if says_more else DOUBTFUL
-    return HEADER if words & {"header", "masthead"} else ""
+    return HEADER if says_more in ({"header"}, {"masthead"}) else ""
 
 
 def _words_of(name: str) -> set[str]:
@@ -284,8 +286,8 @@ class _Reader(HTMLParser):
             in_code = self._n_open["pre"] or self._n_open["code"]
             is_marked = (attrs or "-" in tag) and tag not in ("html", "body") and not in_code
             role = _describe(tag, dict(attrs))[1] if is_marked else ""
-            is_fitting = role == FURNITURE or (role == DOUBTFUL and (tag == "a" or "-" in tag))
-            is_unseen = outer.is_unseen or tag in _UNSEEN or is_fitting
+            barred = (FURNITURE, FOREIGN) + ((DOUBTFUL,) if tag == "a" or "-" in tag else ())
+            is_unseen = outer.is_unseen or tag in _UNSEEN or role in barred
             self._push(_Open(tag, *outer[1:3], outer.is_link or tag == "a", is_unseen))
 
     def handle_endtag(self, tag):

@@ -1,13 +1,13 @@
 """The wrapper of one layout: which of its nodes are content, given what varies across its site.
 
 A constant slot is template and a varying slot is content. Menus, adverts and comments vary too, so
-only the varying slots of the article's region count, and markup helps to find that region. No name
-ever removes the element that holds the article, and within the region size decides nothing.
+only the varying slots of the article's region count, and markup helps to find that region. A name
+gives way to the headline or the bulk of the text, and within the region size removes nothing.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -22,6 +22,9 @@ RECURRING_SHARE = 0.5
 SURE_SHARE = 0.9
 
 _MARKS = (dom.ARTICLE, dom.MAIN)
+_SUSPECT = (dom.FOREIGN, dom.DOUBTFUL, dom.HINTED)
+_SET_ASIDE = frozenset([dom.FURNITURE, *_SUSPECT])
+_SET_ASIDE_WITHIN = _SET_ASIDE - {dom.HINTED}
 _DIGITS = re.compile("[0-9]+")
 
 
@@ -113,31 +116,33 @@ class _Page:
     def __init__(self, layout: list[Node], weights: list[float], is_compared: bool):
         self.layout, self.weights, self.children = layout, weights, dom.children_of(layout)
         self.in_article, self.in_header, self.in_main = ([False] * len(layout) for _ in range(3))
-        self.n_doubts, self.is_seen = [0] * len(layout), [True] * len(layout)
-        for number, (parent, _, _, role) in enumerate(layout[1:], 1):
+        self.n_doubts, self.in_foreign = [0] * len(layout), [False] * len(layout)
+        self.is_seen = [True] * len(layout)
+        for number, (parent, tag, _, role) in enumerate(layout[1:], 1):
             self.in_article[number] = self.in_article[parent] or role == dom.ARTICLE
             self.in_header[number] = self.in_header[parent] or role == dom.HEADER
             self.in_main[number] = self.in_main[parent] or role in _MARKS
-            self.n_doubts[number] = self.n_doubts[parent] + (role in (dom.DOUBTFUL, dom.HINTED))
+            self.n_doubts[number] = self.n_doubts[parent] + (role in _SUSPECT)
+            self.in_foreign[number] = self.in_foreign[parent] or role == dom.FOREIGN
             self.is_seen[number] = self.is_seen[parent] and role != dom.FURNITURE
-            if role in _MARKS:
+            if role in _MARKS or (tag == "p" and self.in_main[number]):
                 self.in_header[number] = False
 
         seen = [number for number in range(len(layout)) if self.is_seen[number]]
         self.marks = [number for number in seen if layout[number].role in _MARKS]
         varying = [number for number in seen if weights[number]]
+        self.headings = [number for number in varying if layout[number].tag in dom.HEADINGS]
         # Only a comparison tells a headline in the site's header from the site's name.
         self.headlines = [
             number
-            for number in varying
+            for number in self.headings
             if layout[number].tag == "h1"
             and (is_compared or self.in_main[number] or not self.in_header[number])
         ]
-        self.bodies = [
-            number
-            for number in varying
-            if layout[number].tag not in dom.HEADINGS and not self.in_header[number]
-        ]
+        texts = [number for number in varying if layout[number].tag not in dom.HEADINGS]
+        if texts and all(self.in_header[number] for number in texts):
+            self.in_header = [False] * len(layout)
+        self.bodies = [number for number in texts if not self.in_header[number]]
         self.is_open = [is_seen and not n for is_seen, n in zip(self.is_seen, self.n_doubts)]
         self._open_the_way_to_the_article()
 
@@ -147,45 +152,55 @@ class _Page:
         bodies = list(self._open(self.bodies))
         roots = self._marked_roots(headline, bodies) or self._unmarked_roots(headline, bodies)
         is_delimited = roots != [0] or headline is not None
-        nodes = self._within(roots, with_hinted=is_delimited)
+        nodes = self._within(roots, _SET_ASIDE_WITHIN if is_delimited else _SET_ASIDE)
         if headline is not None and all(self.layout[number].tag != "h1" for number in nodes):
-            nodes.append(headline)
+            lead = [n for n in bodies if headline < n < roots[0] and self.layout[n].tag == "p"]
+            nodes += [headline, *lead]
         return nodes
 
     def among_text(self, region: list[int]) -> set[int]:
         """The nodes in which links are the article's own: those that follow on from its text."""
-        texts = [number for number in region if self.weights[number]]
+        texts = sorted(number for number in region if self.weights[number])
         prose = [number for number in texts if self.layout[number].tag in dom.PROSE - {"li"}]
-        holder = self._container_of(prose) if prose else 0
-        return {number for number in self._within([holder]) if holder and number > min(prose)}
+        if not prose:
+            return set()
+        holder = self._container_of(prose)
+        marked = self._open(number for number in region if self.in_article[number])
+        return {n for n in [*marked, *(self._within([holder]) if holder else ())] if n > prose[0]}
 
     def _open_the_way_to_the_article(self) -> None:
         """Overrule names until an article is in sight: by its mark, its headline or its bulk."""
-        for anchors in (self.marks, self.headlines):
-            if anchors and not self._shows_an_article():
+        marks = [number for number in self.marks if not self.in_foreign[number]]
+        for anchors in (marks, self.headlines):
+            if anchors and not self._shows_an_article(self.headlines):
                 self._open_down_to(min(anchors, key=self.n_doubts.__getitem__))
-        if self.bodies and not self._shows_an_article():
-            closed = [number for number in self.bodies if not self.is_open[number]]
-            if self._weight_of(closed) > self._weight_of(self._open(self.bodies)):
-                self._open_down_to(max(closed, key=self.weights.__getitem__))
-
-    def _shows_an_article(self) -> bool:
-        headline = next(self._open(self.headlines), len(self.layout))
+        closed = [n for n in self.bodies if not self.is_open[n] and not self.in_foreign[n]]
+        if self._shows_an_article(self.headings):
+            closed = sorted(set(closed).intersection(self._within(self._articles(), barred=())))
+        if self._weight_of(closed) > self._weight_of(self._open(self.bodies)):
+            self._open_down_to(max(closed, key=self.weights.__getitem__))
+
+    def _shows_an_article(self, titles: list[int]) -> bool:
+        title = next(self._open(titles), len(self.layout))
         return any(
-            self.in_main[number] or (number > headline and self.layout[number].tag == "p")
+            self.in_main[number] or (number > title and self.layout[number].tag == "p")
             for number in self._open(self.bodies)
         )
 
     def _open_down_to(self, anchor: int) -> None:
         way = set(self._ancestry(anchor))
         for number, (parent, _, _, role) in enumerate(self.layout[1:], 1):
-            is_plain = role not in (dom.FURNITURE, dom.DOUBTFUL, dom.HINTED)
+            is_plain = role not in _SET_ASIDE
             self.is_open[number] |= number in way or (self.is_open[parent] and is_plain)
 
+    def _articles(self) -> list[int]:
+        """The open elements marked as articles that lie in no other."""
+        inside = self.in_article
+        return [n for n in self._open(self.marks) if inside[n] > inside[self.layout[n].parent]]
+
     def _marked_roots(self, headline: int | None, bodies: list[int]) -> list[int]:
         """The marked article with its namesakes, unless it is a mere teaser, or else the main."""
-        layout, marks = self.layout, list(self._open(self.marks))
-        outermost = [n for n in marks if self.in_article[n] > self.in_article[layout[n].parent]]
+        layout, outermost = self.layout, self._articles()
         if outermost:
             titled = set(self._ancestry(headline or 0)).intersection(outermost)
             best = max(titled or outermost, key=lambda n: self._weight_of(self._within([n])))
@@ -196,7 +211,7 @@ class _Page:
             has_title = any(layout[number].tag == "h1" for number in inside)
             if has_title or self._weight_of(inside) >= self._weight_of(outside):
                 return roots
-        return [number for number in marks if layout[number].role == dom.MAIN][:1]
+        return [n for n in self._open(self.marks) if layout[n].role == dom.MAIN][:1]
 
     def _unmarked_roots(self, headline: int | None, bodies: list[int]) -> list[int]:
         """What holds the headline and the bulk of the text after it, and whatever continues that.
@@ -212,7 +227,8 @@ class _Page:
         core = self._container_of([headline, bulk])
         if bulk and not core:
             start = list(self._ancestry(headline))[-2]
-            return [child for child in self._admitted(0, with_hinted=True) if child >= start]
+            parts = self._admitted(0, _SET_ASIDE_WITHIN)
+            return [part for part in parts if part >= start or self.layout[part].tag in dom.PROSE]
         return [core, *(n for part in self._ancestry(core) for n in self._continuations(part))]
 
     def _continuations(self, part: int) -> Iterator[int]:
@@ -233,14 +249,13 @@ class _Page:
             n_held[self.layout[number].parent] += n_held[number]
         return 0
 
-    def _within(self, roots: list[int], with_hinted: bool = False) -> list[int]:
+    def _within(self, roots: list[int], barred: Collection[str] = _SET_ASIDE) -> list[int]:
         nodes = list(roots)
         for number in nodes:
-            nodes += self._admitted(number, with_hinted)
+            nodes += self._admitted(number, barred)
         return nodes
 
-    def _admitted(self, number: int, with_hinted: bool) -> list[int]:
-        barred = (dom.FURNITURE, dom.DOUBTFUL) + (() if with_hinted else (dom.HINTED,))
+    def _admitted(self, number: int, barred: Collection[str]) -> list[int]:
         children = self.children[number]
         return [n for n in children if self.is_open[n] or self.layout[n].role not in barred]
 

@@ -134,6 +134,16 @@ def test_furniture_is_told_from_the_article_at_any_depth(spark):
 SHAPES = [
     "<article class='post comments-allowed'><h1>{h}</h1><p>{a}<p>{b}<p>{c}</article>",
     "<div class='post comments-allowed'><h2>{h}</h2><p>{a}<p>{b}<p>{c}</div>",
+    "<article class='post sponsored'><h1>{h}</h1><p>{a}<p>{b}<p>{c}</article>",
+    "<article><div><h1>{h}</h1><p>{a}<p>{b}</div><div class=sponsored-content>{x}</div>"
+    "<ul><li><a href=/>{c}</a></ul></article>",
+    "<div><h2>{h}</h2><p>{a}<p>{b}<p>{c}</div><div class=discussion><p>{b} {b} {x}</div>",
+    "<article><h1>{h}</h1><p>{a}</p><div class='content ad-free'><p>{b}<p>{c}</div></article>",
+    "<article><header><h1>{h}</h1><p>{a}</p><div>{x}</div></header><p>{b}<p>{c}</article>",
+    "<main><div class=lead><h1>{h}</h1><p>{a}</div><article><p>{b}<p>{c}</article></main>",
+    "<div class=header-fixed><h1>{h}</h1><p>{a}<p>{b}<p>{c}</div><div>{x}</div>",
+    "<div class=page-header><h1>{h}</h1><p>{a}<p>{b}<p>{c}</div>",
+    "<p>{h}<h1>{a}</h1><p>{b}<ul><li>{c}</ul>",
     "<div class=content-sidebar-wrap><div><h1>{h}</h1><p>{a}<p>{b}<p>{c}</div>"
     "<div class=sidebar><p>{x}</div></div>",
     "<form id=aspnetForm><div><h1>{h}</h1><p>{a}<p>{b}<p>{c}</div></form><div>{x}</div>",
