@@ -6,7 +6,9 @@ from evenshelf import llm
 GUIDE = (Path(llm.__file__).parent / "README.md").read_text()
 
 
-def test_the_example_turns_pages_into_sequences(spark, corpus_dir):
+def test_the_examples_run(spark, corpus_dir):
     names = {"spark": spark, "data_dir": corpus_dir}
-    exec(re.search(r"```python\n(.*?)```", GUIDE, re.DOTALL)[1], names)
+    for example in re.findall(r"```python\n(.*?)```", GUIDE, re.DOTALL):
+        exec(example, names)
     assert max(len(row.token_ids) for row in names["training"].collect()) == 4 * 2048
+    assert all(names[result].collect() for result in ("redacted", "audit", "triplets"))

@@ -6,7 +6,6 @@ import re
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
 from evenshelf.llm import check_digits, queries
 from evenshelf.llm.personal_data import (
