@@ -50,7 +50,7 @@ _OPTIONS = {
     "buckets": {"type": int, "help": "store a table with so many buckets by URL, not shards"},
     "requests-per-second": {"type": float, "help": "the whole cluster's limit for a live mirror"},
     "rules": {"help": "Parquet table of stop words and markers"},
-    "mode": {"default": "pack", "help": "skew, partition or pack, optionally with _full"},
+    "mode": {"default": "pack", "help": "skew, partition, pack or slice, optionally with _full"},
     "partitions": {"type": int, "help": "how many partitions the layout makes"},
     "shelf-cost": {"help": "folder of a saved cost model to pack by, in place of the blend"},
     "changes": {"help": "Parquet table of changes to the indexed texts"},

@@ -15,6 +15,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evenshelf import limits
 from evenshelf.functions.binding import fields_of
 from evenshelf.functions.numbers import highest_first
 from evenshelf.functions.text import STOP_WORDS, extract_terms, term_bag
@@ -143,18 +144,13 @@ def tf_idf_within_groups(
     ``only``, a table of distinct terms, narrows the result to those terms and drops the rank. The
     other terms are then sorted only in documents long enough to be cut.
 
-    ``home`` names a column by which the bags are bucketed, and which is the same throughout a
-    group. The groups that fit a task are then weighed where they lie, with no shuffle at all.
+    ``home`` names a column by which the bags are bucketed. It is the same throughout a group, and
+    null for one that is scattered. The groups that fit a task are then weighed where they lie.
     """
     is_long = (F.size("terms") > k).alias("_is_long")
     place = (F.col(home) if home else F.xxhash64(group)).alias("_home")
     bags = bags.select(key, group, *BAG_COLUMNS, is_long, place)
-    light, heavy, n_postings = split_heavy(bags, [group], F.size("terms") + 1)
-    if not home:
-        light = light.repartition(full_width(bags, n_postings), "_home")
-    elif heavy is not None:
-        heavy = materialize(heavy.repartition(full_width(bags), key))
-
+    light, heavy = _split_in_place(bags, key, group) if home else _split_and_gather(bags, group)
     index = top_terms(_contending(_weigh_in_place(light, group), only), [key, "_home"], k)
     if heavy is not None:
         spread = _contending(_weigh_by_join(heavy.drop("_home"), group), only).repartition(key)
@@ -221,6 +217,21 @@ def unit_length(index: DataFrame, key: str) -> DataFrame:
     return index.withColumn("weight", F.coalesce(F.try_divide("weight", length), F.lit(0.0)))
 
 
+def _split_and_gather(bags: DataFrame, group: str) -> tuple[DataFrame, DataFrame | None]:
+    light, heavy, n_postings = split_heavy(bags, [group], F.size("terms") + 1)
+    return light.repartition(full_width(bags, n_postings), "_home"), heavy
+
+
+def _split_in_place(bags: DataFrame, key: str, group: str) -> tuple[DataFrame, DataFrame | None]:
+    """The layout has evened out the partitions, so only a group beyond any one task leaves."""
+    has_home, too_many = F.col("_home").isNotNull(), limits.max_group_rows(bags.sparkSession) + 1
+    size = F.when(has_home, F.size("terms") + 1).otherwise(too_many)
+    light, heavy, _ = split_heavy(bags, [group], size, stragglers=False)
+    if heavy is None:
+        return light, None
+    return light.where(has_home), materialize(heavy.repartition(full_width(bags), key))
+
+
 def _weigh_in_place(bags: DataFrame, group: str) -> DataFrame:
     """Every window has ``_home`` among its keys, so bags partitioned by it stay where they are."""
     # Sorting on hashes first is much faster than on URLs, which share long prefixes.

@@ -6,7 +6,7 @@ large for one task. The layout never changes the index.
 """
 
 import time
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from evenshelf.functions.numbers import total
 from evenshelf.operators import tfidf
 from evenshelf.plans.cataloguing import Crawl
-from evenshelf.plans.loading import HOME, LAYOUTS, Loader, numbered_entries, partition_work
+from evenshelf.plans.loading import HOME, LAYOUTS, SLICED, Loader, numbered_entries, partition_work
 from evenshelf.scratch import materialize, materialize_measuring
 from evenshelf.session import run_together
 from evenshelf.sources import files, index_store
@@ -37,13 +37,13 @@ class Indexer(Loader):
         """Index the books within each shelf, and save the result in the new folder ``output``.
 
         ``mode`` names the layout: ``skew`` leaves the manifest as stored, ``partition`` spreads its
-        shelves blindly and ``pack`` balances them by weight. With ``_full`` appended, whole shelves
-        are indexed against each other too. Without a manifest folder, the manifest is built from
-        ``crawl``.
+        shelves blindly, ``pack`` balances them by weight, and ``slice`` also shares out those too
+        heavy for one partition. With ``_full`` appended, whole shelves are indexed against each
+        other too. Without a manifest folder, the manifest is built from ``crawl``.
         """
-        layout_name = mode.removesuffix(_FULL)
-        if layout_name not in LAYOUTS:
-            raise ValueError(f"unknown mode {mode!r}: use one of {LAYOUTS}, or append {_FULL}")
+        layout_name, known = mode.removesuffix(_FULL), (*LAYOUTS, SLICED)
+        if layout_name not in known:
+            raise ValueError(f"unknown mode {mode!r}: use one of {known}, or append {_FULL}")
         if files.child_names(self.spark, output):
             raise FileExistsError(f"{output} is not empty")
 
@@ -90,7 +90,9 @@ class Indexer(Loader):
             tables["partition_work"] = partition_work(bags)
         return tables
 
-    def time_layouts(self, manifest_folder: str, output: str, n_runs: int = 3) -> DataFrame:
+    def time_layouts(
+        self, manifest_folder: str, output: str, n_runs: int = 3, layouts: Sequence[str] = LAYOUTS
+    ) -> DataFrame:
         """Run the job ``n_runs`` times under every layout, one run at a time, and time each.
 
         Beside its ``seconds``, a run has the bytes and the loading time of its busiest partitions,
@@ -101,8 +103,8 @@ class Indexer(Loader):
             raise ValueError("a table of files is read alike under all layouts; store it in shards")
         timings = []
         for run in range(n_runs):
-            first = run % len(LAYOUTS)
-            for name in LAYOUTS[first:] + LAYOUTS[:first]:
+            first = run % len(layouts)
+            for name in (*layouts[first:], *layouts[:first]):
                 started = time.perf_counter()
                 index = self.run(manifest_folder, f"{output}/{name}-{run}", name)
                 seconds = time.perf_counter() - started

@@ -152,6 +152,20 @@ def test_an_index_records_what_each_partition_loaded(in_place, manifest_folder,
     assert all(0 <= millis < 60_000 for (millis,) in tuples(work, "millis"))
 
 
+def test_slicing_shares_out_a_hot_shelf_and_keeps_the_index(in_place, tmp_path):
+    shelves = {"hot": [1, 2, 4] * 40, **{f"s{n}": [n % 4 + 1, 1] for n in range(20)}}
+    books = {name: [(book, '"t"', file_url(book)) for book in shelves[name]] for name in shelves}
+    (tmp_path / "lines").write_text("\n".join(manifest_line(s, books[s], 0) for s in books))
+    packed, sliced = (
+        replace(in_place, n_partitions=4).run(f"{tmp_path}/lines", f"{tmp_path}/{mode}", mode)
+        for mode in ("pack_full", "slice_full")
+    )
+    assert max(tuples(packed.partition_work(), "n_docs")) == (120,)
+    assert max(tuples(sliced.partition_work(), "n_docs")) <= (44,)
+    assert tuples(sliced.weights()) == tuples(packed.weights())
+    assert tuples(sliced.shelf_weights()) == tuples(packed.shelf_weights())
+
+
 def test_the_loading_work_under_each_layout_matches_its_sql(spark, either_dir):
     work = indexing.load_shelves_in_place(spark, either_dir)
     spread = work.where("mode = 'partition'")
@@ -172,7 +186,7 @@ def test_a_file_of_malformed_lines_keeps_its_partition(spark, in_place, tmp_path
     )
     partitions = spark.read.parquet(f"{tmp_path}/out/partitions").where("mode <> 'partition'")
     assert tuples(partitions.dropna(), "mode", "partition_id", "n_docs") == [
-        ("pack", 0, 3), ("skew", 1, 2), ("skew", 2, 1)
+        ("pack", 0, 3), ("pack", 1, 0), ("skew", 0, 0), ("skew", 1, 2), ("skew", 2, 1)
     ]
 
 

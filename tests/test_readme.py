@@ -12,7 +12,8 @@ def test_the_examples_run(spark, odd_dir, tmp_path):
     names = {"spark": spark, "data_dir": odd_dir, "inbox": inbox, "output": str(tmp_path)}
     for example in re.findall(r"```python\n(.*?)```", README, re.DOTALL):
         exec(example, names)
-    assert all(names[result].count() for result in ("best", "balanced", "batches", "current"))
+    results = ("best", "balanced", "folded", "batches", "current")
+    assert all(names[result].count() for result in results)
 
 
 def test_every_report_is_listed():
