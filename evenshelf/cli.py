@@ -59,7 +59,7 @@ _OPTIONS = {
     "index": {"help": "folder of a saved index"},
     "query": {"help": "the text to search for"},
     "find": {"choices": list(_SEARCHES), "default": "books"},
-    "whole-shelves": {"action": "store_true", "help": "invert the shelves, not the books"},
+    "ranking": {"choices": searching.RANKINGS, "default": searching.BOOKS},
     "items": {"help": "Parquet table of weighted items"},
     "capacity": {"type": int, "help": "a bin's capacity; by default its queue's first weight"},
     "bins": {"type": int, "help": "the most bins for one queue"},
@@ -95,7 +95,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         (_search, "index query", "find output"),
         (_refresh, "index changes", ""),
         (_compact, "index output", ""),
-        (_invert, "index output", "whole-shelves"),
+        (_invert, "index output", "ranking"),
         (_audit_index, "index", "output"),
         (_pack, "items output", "capacity bins queued-order"),
         (_trials, "readings split output", "models"),
@@ -220,7 +220,7 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _invert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save an index by term, for searches that read only a few blocks of it."""
-    searching.invert_index(SavedIndex(spark, options.index), options.output, options.whole_shelves)
+    searching.invert_index(SavedIndex(spark, options.index), options.output, options.ranking)
 
 
 def _audit_index(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,7 +1,8 @@
 """The best matches of a search, without reading the posting blocks that cannot hold one.
 
 This is MaxScore (Turtle and Flood, 1995) on the block maxima of Ding and Suel (2011), as a few
-joins for all queries at once. The results are exact.
+joins for all queries at once. Documents compete within their ``scope``, such as a shelf or the
+whole corpus, and a query and a scope make one *contest*. The results are exact.
 
 1. Each term's heaviest blocks give a score that ``k`` documents are sure to reach: the *bar*.
 2. A query's terms are ordered by the most that they can add. A document can reach the bar only if
@@ -9,7 +10,8 @@ joins for all queries at once. The results are exact.
    greatest weight fails that test proposes no document, and so is not read.
 3. To score the proposed documents in full, only the blocks whose id ranges hold them are read.
 
-A common term weighs little everywhere, so most of its many blocks are skipped.
+A common term weighs little everywhere, so most of its many blocks are skipped. A contest with too
+few blocks to skip any gets no bar, and its blocks are read once.
 """
 
 from collections.abc import Callable
@@ -22,68 +24,73 @@ from evenshelf.operators.search import SCORE_DECIMALS, Searches
 from evenshelf.operators.skew import lookup_table
 from evenshelf.scratch import materialize
 
-# From rows that name a term and block, each row once for every entry_id and weight in that block.
+# From rows that name a block, each row once for every entry_id and weight in that block.
 BlockReader = Callable[[DataFrame], DataFrame]
 
 # Scores that agree to the ranked decimals tie, so the bar lies safely below them.
 _SLACK = 10.0 ** (1 - SCORE_DECIMALS)
 _NO_BAR = float("-inf")
-_BLOCK = ["query_id", "term", "n_in_query", "bar", "block"]
+_LIST, _CONTEST = ["term", "scope"], ["query_id", "scope"]
+_BLOCK = ["query_id", *_LIST, "n_in_query", "bar", "block"]
 
 
 def contending_matches(
     headers: DataFrame, read: BlockReader, searches: Searches, k: int
 ) -> DataFrame:
-    """As ``score_matches``, but only sure to hold the matches among a query's ``k`` best documents.
+    """As ``score_matches``, but only sure to hold the matches among a contest's ``k`` best.
 
-    ``headers`` has each searched term's blocks with their first_entry, last_entry, min_weight and
-    max_weight. A query for which no positive bar is found gets all of its matches.
+    ``headers`` has each searched term's blocks in every scope, with their first_entry, last_entry,
+    min_weight and max_weight. A contest for which no positive bar is found gets all of its matches.
     """
     headers = materialize(headers)
     low, high = F.min("first_entry").cast("double"), F.max("last_entry").cast("double")
     extents = lookup_table(
-        headers.groupBy("term").agg(
+        headers.groupBy(*_LIST).agg(
             F.greatest(F.max("max_weight"), F.lit(0.0)).alias("most"),
             F.least(F.min("min_weight"), F.lit(0.0)).alias("least"),
+            F.count("*").alias("n_blocks"),
             low.alias("origin"),
             ((high - low) / F.count("*") + 1).alias("stride"),
         )
     )
     terms = _with_bars(extents.join(searches.terms(), "term"), headers, read, k)
 
-    promising = headers.join(terms, "term").where(_may_reach_bar("max_weight"))
+    promising = headers.join(terms, _LIST).where(_may_reach_bar("max_weight"))
     promising = materialize(promising.select(*_BLOCK, "weaker"))
     proposed = read(promising.where(F.col("bar") > 0)).where(_may_reach_bar("weight"))
-    sought = proposed.select("query_id", "entry_id").distinct().join(terms, "query_id")
+    sought = proposed.select(*_CONTEST, "entry_id").distinct().join(terms, _CONTEST)
     needed = promising.select(*_BLOCK).union(_blocks_holding(sought, headers, extents)).distinct()
 
     score = F.sum(F.col("weight") * F.col("n_in_query"))
-    scores = read(needed).groupBy("query_id", "entry_id", "bar")
+    scores = read(needed).groupBy(*_CONTEST, "entry_id", "bar")
     # A document that was not proposed may be scored in part, but no such part reaches the bar.
     matches = scores.agg(score.alias("score"), F.count("*").cast("int").alias("n_matched"))
     return matches.where(F.col("score") >= F.col("bar")).drop("bar")
 
 
 def _with_bars(terms: DataFrame, headers: DataFrame, read: BlockReader, k: int) -> DataFrame:
-    """Add each query's ``bar``, and the most that the terms ``weaker`` than this one can add."""
-    repeats, query = F.col("n_in_query"), Window.partitionBy("query_id")
-    weakest_first = query.orderBy(repeats * F.col("most"), "term")
+    """Add each contest's ``bar``, and the most that the terms ``weaker`` than this one can add."""
+    repeats, contest = F.col("n_in_query"), Window.partitionBy(*_CONTEST)
+    weakest_first = contest.orderBy(repeats * F.col("most"), "term")
     before = weakest_first.rowsBetween(Window.unboundedPreceding, -1)
     terms = lookup_table(
         terms.withColumns(
             {
                 "weaker": F.coalesce(F.sum(repeats * F.col("most")).over(before), F.lit(0.0)),
-                "worst": F.sum(repeats * F.col("least")).over(query),
+                "worst": F.sum(repeats * F.col("least")).over(contest),
+                "can_skip": F.max("n_blocks").over(contest) > k,
             }
         )
     )
-    heaviest = top_k(headers, ["term"], [F.desc("max_weight"), "block"], k).select("term", "block")
+    skipping = terms.where("can_skip")
+    theirs = headers.join(skipping, _LIST, "left_semi")
+    heaviest = top_k(theirs, _LIST, [F.desc("max_weight"), "block"], k).select(*_LIST, "block")
     # Terms that are not seen here may weigh less than nothing, so their worst is assumed.
     assured = F.min("worst") + F.sum(repeats * (F.col("weight") - F.col("least"))) - _SLACK
-    seen = read(heaviest).join(terms, "term").groupBy("query_id", "entry_id")
-    best = top_k(seen.agg(assured.alias("bar")), ["query_id"], [F.desc("bar")], k)
-    bars = best.where((F.col("rank") == k) & (F.col("bar") > 0)).select("query_id", "bar")
-    return lookup_table(bars.join(terms, "query_id", "right").fillna(_NO_BAR, "bar"))
+    seen = read(heaviest).join(skipping, _LIST).groupBy(*_CONTEST, "entry_id")
+    best = top_k(seen.agg(assured.alias("bar")), _CONTEST, [F.desc("bar")], k)
+    bars = best.where((F.col("rank") == k) & (F.col("bar") > 0)).select(*_CONTEST, "bar")
+    return lookup_table(bars.join(terms, _CONTEST, "right").fillna(_NO_BAR, "bar"))
 
 
 def _may_reach_bar(weight: str) -> Column:
@@ -97,7 +104,7 @@ def _blocks_holding(sought: DataFrame, headers: DataFrame, extents: DataFrame) -
         return F.floor((F.col(entry) - F.col("origin")) / F.col("stride"))
 
     spanned = F.explode(F.sequence(stretch_of("first_entry"), stretch_of("last_entry")))
-    ranges = headers.join(extents, "term").select(*headers.columns, spanned.alias("stretch"))
-    near = sought.withColumn("stretch", stretch_of("entry_id")).join(ranges, ["term", "stretch"])
+    ranges = headers.join(extents, _LIST).select(*headers.columns, spanned.alias("stretch"))
+    near = sought.withColumn("stretch", stretch_of("entry_id")).join(ranges, [*_LIST, "stretch"])
     is_within = F.col("entry_id").between(F.col("first_entry"), F.col("last_entry"))
     return near.where(is_within).select(*_BLOCK)

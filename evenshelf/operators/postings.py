@@ -12,22 +12,25 @@ from evenshelf.scratch import materialize
 BLOCK_SIZE = 128
 
 
-def posting_blocks(index: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Cut each term's postings, by ascending entry_id, into numbered blocks.
+def posting_blocks(
+    index: DataFrame, block_size: int = BLOCK_SIZE, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Cut each term's postings within a ``scope``, by ascending entry_id, into numbered blocks.
 
     Every block carries its id range and greatest weight beside its ``entry_ids`` and ``weights``.
     A term that most documents keep is numbered by many tasks.
     """
-    postings = materialize(index.select("term", "entry_id", "weight"))
-    numbered = with_offset(postings, ["term"], ["entry_id"], "place")
+    postings = materialize(index.select("term", *scope, "entry_id", "weight"))
+    numbered = with_offset(postings, ["term", *scope], ["entry_id"], "place")
     block = floor_div(F.col("place"), block_size).cast("int").alias("block")
     members = F.sort_array(F.collect_list(F.struct("entry_id", "weight"))).alias("members")
     entry_ids, weights = F.col("members.entry_id"), F.col("members.weight")
     return (
-        numbered.groupBy("term", block)
+        numbered.groupBy("term", *scope, block)
         .agg(members)
         .select(
             "term",
+            *scope,
             "block",
             F.size("members").alias("n_postings"),
             F.array_min(entry_ids).alias("first_entry"),

@@ -156,10 +156,24 @@ def best_per_group(
     names further columns of ``documents`` to return. Only groups with a match are ranked for a
     query. The others answer with their first documents, which are repeated after the last shuffle.
     """
+    matches = score_matches(index, searches, [group, key])
+    return rank_per_group(matches, documents, searches, key, group, k, within, carry)
+
+
+def rank_per_group(
+    matches: DataFrame,
+    documents: DataFrame,
+    searches: Searches,
+    key: str,
+    group: str,
+    k: int = 1,
+    within: DataFrame | None = None,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """As ``best_per_group``, from scored matches. Every other document scores 0."""
     contest = ["query_id", group]
     members = documents.select(group, key, *carry)
     first_members = top_k(members, [group], [key], k)
-    matches = score_matches(index, searches, [group, key])
     if within is not None:
         within = lookup_table(within.select(*contest).distinct())
         matches = matches.join(within, contest, "left_semi")

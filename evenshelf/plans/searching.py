@@ -15,6 +15,9 @@ from evenshelf.operators.skew import lookup_table
 from evenshelf.sources.index_store import SavedIndex
 from evenshelf.sources.inverted_index import InvertedIndex
 
+# What an inverted index can rank: all books, the books within each shelf, or whole shelves.
+RANKINGS = BOOKS, BOOKS_PER_SHELF, SHELVES = "books", "books-per-shelf", "shelves"
+
 
 def score_books(spark: SparkSession, index_folder: str, queries: str | DataFrame) -> DataFrame:
     """Every book's score for every query."""
@@ -44,16 +47,19 @@ def best_shelves(
     return best.select("query_id", "rank", "shelf_url", "score")
 
 
-def invert_index(index: SavedIndex, output: str, whole_shelves: bool = False) -> InvertedIndex:
-    """Save by term the current weights of an index's books or, if it is full, of its shelves."""
+def invert_index(index: SavedIndex, output: str, ranking: str = BOOKS) -> InvertedIndex:
+    """Save an index's current weights by term, for one of ``RANKINGS``. Shelves need a full one."""
+    if ranking not in RANKINGS:
+        raise ValueError(f"unknown ranking {ranking!r}: use one of {RANKINGS}")
     source, inverted = index.as_of_now(), InvertedIndex(index.spark, output)
     stop_words = source.stop_words()
-    if whole_shelves:
+    if ranking == SHELVES:
         shelves = source.shelves().select("shelf_url")
         inverted.create(source.shelf_weights(), shelves, "shelf_url", stop_words)
     else:
         books = source.documents().select("entry_id", "shelf_url", "title")
-        inverted.create(source.weights(), books, "entry_id", stop_words)
+        within = "shelf_url" if ranking == BOOKS_PER_SHELF else None
+        inverted.create(source.weights(), books, "entry_id", stop_words, within=within)
     return inverted
 
 
@@ -62,14 +68,19 @@ def best_of_inverted(
 ) -> DataFrame:
     """The ``k`` best books or shelves of an inverted index, from only the blocks that may hold one.
 
-    Gives query_id, rank, the columns of the index's owners, score and n_matched.
+    Gives query_id, rank, the columns of the index's owners, score and n_matched. An index of books
+    per shelf gives the ``k`` best of every shelf.
     """
     index = InvertedIndex(spark, index_folder)
     searches, owners = _searches(spark, queries, index.stop_words()), index.owners()
     matches = contending_matches(index.headers(searches.vocabulary()), index.read, searches, k)
-    best = lookup_table(search.rank_overall(matches, owners, searches, "entry_id", k))
-    named = owners.join(best, "entry_id")
-    return named.select("query_id", "rank", *owners.columns, "score", "n_matched")
+    if "scope" in owners.columns:
+        names = owners.drop("entry_id", "scope").columns
+        best = search.rank_per_group(matches, owners, searches, "entry_id", "scope", k, carry=names)
+    else:
+        ranked = search.rank_overall(matches.drop("scope"), owners, searches, "entry_id", k)
+        best = owners.join(lookup_table(ranked), "entry_id")
+    return best.select("query_id", "rank", *owners.drop("scope").columns, "score", "n_matched")
 
 
 def _open(

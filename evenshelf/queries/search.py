@@ -71,12 +71,22 @@ def search_inverted_shelves(spark: SparkSession, data_dir: str) -> DataFrame:
     stop_words, folder = inputs.stop_words(spark, data_dir), new_folder(spark, "postings")
     texts = inputs.texts(spark, data_dir)
     index = index_texts(texts, stop_words, new_folder(spark, "index"), full=True)
-    searching.invert_index(index, folder, whole_shelves=True)
+    searching.invert_index(index, folder, searching.SHELVES)
     queries = read_table(spark, data_dir, "search_queries")
     best = searching.best_of_inverted(spark, folder, queries, TOP_RESULTS)
     return best.select("query_id", "rank", "shelf_url", "score")
 
 
+def search_inverted_per_shelf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shelf's best book for every search, skipping most blocks of the large shelves."""
+    stop_words, folder = inputs.stop_words(spark, data_dir), new_folder(spark, "postings")
+    index = index_texts(inputs.texts(spark, data_dir), stop_words, new_folder(spark, "index"))
+    searching.invert_index(index, folder, searching.BOOKS_PER_SHELF)
+    queries = read_table(spark, data_dir, "search_queries")
+    best = searching.best_of_inverted(spark, folder, queries, k=1)
+    return best.select("query_id", "shelf_url", "entry_id", "title", "score")
+
+
 def search_shelves_then_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search's three best shelves and the three best books on each.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from evenshelf.functions.numbers import floor_div
 from evenshelf.operators.postings import BLOCK_SIZE, posting_blocks, unpack_blocks
-from evenshelf.operators.skew import lookup_table, size_in_memory, sized_for_join, with_offset
+from evenshelf.operators.skew import attach, size_in_memory, sized_for_join, with_offset
 from evenshelf.scratch import materialize_measuring
 from evenshelf.sources import files
 from evenshelf.sources.index_store import NoIndexError
@@ -19,7 +19,8 @@ POSTING_BLOCKS = (
     "term string, block int, n_postings int, first_entry long, last_entry long, "
     "max_weight double, entry_ids array<long>, weights array<double>"
 )
-_SEARCH_AIDS = "min_weight double, stripe int, slot int, bucket int"
+_SEARCH_AIDS = "scope long, min_weight double, stripe int, slot int, bucket int"
+_BLOCK = ["term", "scope", "block"]
 
 # A term hashes to one of these slots. Each folder of an inverted index holds a range of them.
 _TERM_SLOTS = 16_384
@@ -32,7 +33,10 @@ _POSTING_FILES = {"parquet.block.row.count.limit": "128", "maxRecordsPerFile": "
 
 @dataclass(frozen=True)
 class InvertedIndex:
-    """A folder with the posting ``blocks``, the ``owners`` of the weights, and the stop words."""
+    """A folder with the posting ``blocks``, the ``owners`` of the weights, and the stop words.
+
+    No block mixes two scopes. A ``scope`` numbers a set of owners that compete with each other.
+    """
 
     spark: SparkSession
     folder: str
@@ -44,18 +48,24 @@ class InvertedIndex:
         key: str,
         stop_words: Collection[str],
         block_size: int = BLOCK_SIZE,
+        within: str | None = None,
     ) -> None:
         """Invert ``weights`` (key, term, weight). ``owners`` has one row for every key.
 
         Postings hold numbers. Any key but entry_id is numbered in its order, so ties fall alike.
+        All owners are one scope, unless ``within`` names a column of both tables that groups them.
         """
         if files.child_names(self.spark, self.folder):
             raise FileExistsError(f"{self.folder} is not empty")
         numbered = owners if key == "entry_id" else with_offset(owners, [], [key], "entry_id")
+        if within:
+            scopes = numbered.groupBy(within).agg(F.min("entry_id").alias("scope"))
+            numbered, weights = (attach(rows, scopes, [within]) for rows in (numbered, weights))
         numbered = save(numbered, f"{self.folder}/owners")
         if key != "entry_id":
-            weights = weights.join(lookup_table(numbered.select(key, "entry_id")), key)
-        write_posting_blocks(posting_blocks(weights, block_size), f"{self.folder}/blocks")
+            weights = attach(weights, numbered.select(key, "entry_id"), [key], "inner")
+        blocks = posting_blocks(weights, block_size, ["scope"] if within else [])
+        write_posting_blocks(blocks, f"{self.folder}/blocks")
         words = F.lit(list(stop_words)).cast("array<string>").alias("stop_words")
         self.spark.range(0, 1, 1, 1).select(words).write.parquet(f"{self.folder}/settings")
 
@@ -67,22 +77,22 @@ class InvertedIndex:
         return self.spark.read.schema("stop_words array<string>").parquet(settings).first()[0]
 
     def owners(self) -> DataFrame:
-        """Every book or shelf, termless ones too, with its ``entry_id`` in the postings."""
+        """Every book or shelf, termless ones too, with its ``entry_id`` and any ``scope``."""
         return self.spark.read.parquet(f"{self.folder}/owners")
 
     def headers(self, terms: DataFrame) -> DataFrame:
         """The id range and the extreme weights of all blocks of some terms. No posting is read."""
-        header = ["term", "block", "first_entry", "last_entry", "min_weight", "max_weight"]
+        header = [*_BLOCK, "first_entry", "last_entry", "min_weight", "max_weight"]
         return _of_terms(self._blocks, terms).select(*header)
 
     def read(self, chosen: DataFrame) -> DataFrame:
-        """Each row that names a term and block, with every entry_id and weight in that block."""
+        """Each row that names a term, scope and block, with every entry_id and weight in there."""
         chosen, slots, stripes, n_bytes = materialize_measuring(
             chosen, F.collect_set(_slot()), F.collect_set(_stripe()), size_in_memory(chosen)
         )
         nearby = _in_slots(self._blocks, slots).where(_is_among("stripe", stripes))
-        blocks = nearby.select("term", "block", "entry_ids", "weights")
-        found = blocks.join(sized_for_join(chosen, n_bytes), ["term", "block"])
+        blocks = nearby.select(*_BLOCK, "entry_ids", "weights")
+        found = blocks.join(sized_for_join(chosen, n_bytes), _BLOCK)
         return unpack_blocks(found, chosen.columns)
 
     @cached_property
@@ -92,16 +102,19 @@ class InvertedIndex:
 
 def write_posting_blocks(blocks: DataFrame, folder: str) -> DataFrame:
     """Save blocks ordered by their terms' slots, in small row groups and a folder per range."""
-    order = ["bucket", "slot", "term", "block"]
+    scoped = blocks
+    if "scope" not in blocks.columns:
+        scoped = blocks.withColumn("scope", F.lit(0).cast("long"))
+    order = ["bucket", "slot", *_BLOCK]
     aids = {
         "min_weight": F.array_min("weights"),
         "stripe": _stripe(),
         "slot": _slot(),
         "bucket": (_slot() / _SLOTS_PER_FOLDER).cast("int"),
     }
-    ordered = blocks.withColumns(aids).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = scoped.withColumns(aids).repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.write.options(**_POSTING_FILES).partitionBy("bucket").parquet(folder)
-    return _read_blocks(blocks.sparkSession, folder).drop(*aids)
+    return _read_blocks(blocks.sparkSession, folder).select(*blocks.columns)
 
 
 def read_postings(spark: SparkSession, folder: str, terms: DataFrame) -> DataFrame:
@@ -130,8 +143,10 @@ def _slot() -> Column:
 
 
 def _stripe() -> Column:
+    """The first runs of all scopes share a stripe, since small scopes are read together anyway."""
     run = floor_div(F.col("block"), _BLOCKS_PER_STRIPE)
-    return F.pmod(F.xxhash64("term", run), F.lit(_STRIPES)).cast("int")
+    hashed = F.xxhash64("term", run, F.when(run > 0, F.col("scope")))
+    return F.pmod(hashed, F.lit(_STRIPES)).cast("int")
 
 
 def _read_blocks(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,25 +60,67 @@ def test_skipping_blocks_changes_no_result(spark, tmp_path, either_plan, key, ke
     ]
 
 
-def test_most_blocks_of_a_common_term_are_never_read(spark, tmp_path, monkeypatch):
-    books = spark.range(200_000).select(F.col("id").alias("entry_id"))
-    common = books.withColumns({"term": F.lit("common"), "weight": F.rand(0) / 100})
-    rare = books.where("entry_id % 20000 = 7").select("*", F.lit("rare"), F.lit(1.0))
-    InvertedIndex(spark, str(tmp_path)).create(common.union(rare), books, "entry_id", [], 4)
+def test_skipping_blocks_changes_no_shelfs_result(spark, tmp_path, either_plan):
+    index, queries, pick = random_index(range(-50, 250)), random_queries(), random.Random(3)
+    names, sizes = ["hot", None, "few", *"abcdefgh"], [150, 60, 12, *[1] * 8]
+    shelf_of = dict(zip(index, pick.choices(names, sizes, k=len(index))))
+    rows = [(book, shelf_of[book], *posting) for book in index for posting in index[book].items()]
+    weights = frame(spark, rows, "entry_id long, shelf_url string, term string, weight double")
+    books = frame(spark, shelf_of.items(), "entry_id long, shelf_url string")
+    InvertedIndex(spark, str(tmp_path)).create(weights, books, "entry_id", ["the"], 4, "shelf_url")
+
+    searched = frame(spark, enumerate(queries), "search_queries")
+    best = best_of_inverted(spark, str(tmp_path), searched, k=2)
+    shelves = [{book: index[book] for book in index if shelf_of[book] == name} for name in names]
+    assert tuples(best, "query_id", "entry_id", "shelf_url", "rank", "score") == sorted(
+        (query, book, shelf_of[book], rank, pytest.approx(score))
+        for query, text in enumerate(queries)
+        for shelf in shelves
+        for rank, (book, score) in enumerate(plain.ranking(shelf, text)[:2], 1)
+    )
+
 
+@pytest.fixture
+def reads(monkeypatch):
+    """Lists the scope of every block that a search unpacks, and how many blocks each read scans."""
     read, unpacked, scanned = InvertedIndex.read, [], []
 
     def watched(index, chosen):
         postings = read(index, chosen)
-        unpacked.append(postings.select("term", "block").distinct().count())
+        unpacked.extend(tuples(postings.select("term", "scope", "block").distinct(), "scope"))
         scanned.append(scanned_rows(postings, "weights"))
         return postings
 
     monkeypatch.setattr(InvertedIndex, "read", watched)
+    return unpacked, scanned
+
+
+def common_and_rare_terms(books):
+    common = books.withColumns({"term": F.lit("common"), "weight": F.rand(0) / 100})
+    return common.union(books.where("entry_id % 20000 = 7").select("*", F.lit("rare"), F.lit(1.0)))
+
+
+def test_a_large_shelf_is_mostly_skipped_and_small_ones_are_read_once(spark, tmp_path, reads):
+    shelf = F.when(F.col("id") < 100_000, "large").otherwise(F.col("id").cast("string"))
+    books = spark.range(100_050).select(F.col("id").alias("entry_id"), shelf.alias("shelf_url"))
+    weights = common_and_rare_terms(books)
+    InvertedIndex(spark, str(tmp_path)).create(weights, books, "entry_id", [], 4, "shelf_url")
+
+    best, (unpacked, scanned) = best_of_inverted(spark, str(tmp_path), "rare common", k=1), reads
+    assert tuples(best, "n_matched") == [(1,)] * 49 + [(2,)] * 2
+    assert len(unpacked) - unpacked.count((0,)) == 50
+    assert unpacked.count((0,)) < 20 and sum(scanned) < 25_000 / 10
+
+
+def test_most_blocks_of_a_common_term_are_never_read(spark, tmp_path, reads):
+    books = spark.range(200_000).select(F.col("id").alias("entry_id"))
+    weights, (unpacked, scanned) = common_and_rare_terms(books), reads
+    InvertedIndex(spark, str(tmp_path)).create(weights, books, "entry_id", [], 4)
+
     queries = frame(spark, [(1, "rare common"), (2, "common")], "search_queries")
     best = best_of_inverted(spark, str(tmp_path), queries, k=3)
     assert tuples(best, "query_id", "n_matched") == [(1, 2)] * 3 + [(2, 1)] * 3
-    assert sum(unpacked) < 40 and sum(scanned) < 50_000 / 10
+    assert len(unpacked) < 40 and sum(scanned) < 50_000 / 10
 
 
 def test_an_unfinished_inverted_index_is_refused(spark, tmp_path):

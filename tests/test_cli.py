@@ -41,7 +41,7 @@ def test_from_shards_to_a_compacted_and_inverted_index(spark, odd_dir, tmp_path,
     run("index", **loading, mode="pack_full", output=index)
     run("refresh", index=index, changes=f"{odd_dir}/text_changes.parquet")
     run("compact", index=index, output=compacted)
-    run("invert", index=compacted, output=tmp_path / "inverted")
+    run("invert", index=compacted, ranking="books-per-shelf", output=tmp_path / "inverted")
     run("search", index=tmp_path / "inverted", find="inverted", query="w5")
     assert "n_matched" in capsys.readouterr().out
 
