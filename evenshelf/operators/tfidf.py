@@ -225,7 +225,8 @@ def _split_and_gather(bags: DataFrame, group: str) -> tuple[DataFrame, DataFrame
 def _split_in_place(bags: DataFrame, key: str, group: str) -> tuple[DataFrame, DataFrame | None]:
     """The layout has evened out the partitions, so only a group beyond any one task leaves."""
     has_home, too_many = F.col("_home").isNotNull(), limits.max_group_rows(bags.sparkSession) + 1
-    size = F.when(has_home, F.size("terms") + 1).otherwise(too_many)
+    # The counts are as many as the terms, and a far narrower column to read.
+    size = F.when(has_home, F.size("counts") + 1).otherwise(too_many)
     light, heavy, _ = split_heavy(bags, [group], size, stragglers=False)
     if heavy is None:
         return light, None
