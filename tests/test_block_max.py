@@ -108,7 +108,8 @@ def test_a_large_shelf_is_mostly_skipped_and_small_ones_are_read_once(spark, tmp
 
     best, (unpacked, scanned) = best_of_inverted(spark, str(tmp_path), "rare common", k=1), reads
     assert tuples(best, "n_matched") == [(1,)] * 49 + [(2,)] * 2
-    assert len(unpacked) - unpacked.count((0,)) == 50
+    of_small_shelves = sorted(scope for (scope,) in unpacked if scope)
+    assert of_small_shelves == sorted([*range(100_000, 100_050), 100_007])
     assert unpacked.count((0,)) < 20 and sum(scanned) < 25_000 / 10
 
 
