@@ -12,6 +12,7 @@ from evenshelf.sources import buckets, mirrors
 from evenshelf.sources.mirrors import LOADED, MISSING, UNREADABLE, Step, unchanged
 from evenshelf.sources.shards import ShardMirror
 
+_COLUMNS = "url string, raw_bytes binary"
 _COPIES_PER_TASK = 256
 
 
@@ -31,8 +32,8 @@ class TableMirror:
     def open(cls, spark: SparkSession, folder: str) -> "TableMirror":
         """A Parquet table of files, with its buckets if it has any."""
         if n_buckets := buckets.bucket_count(spark, folder, "url"):
-            return cls(buckets.read_bucketed(spark, folder, "url", n_buckets), n_buckets)
-        return cls(spark.read.schema("url string, raw_bytes binary").parquet(folder))
+            return cls(buckets.read_bucketed(spark, folder, _COLUMNS, "url", n_buckets), n_buckets)
+        return cls(spark.read.schema(_COLUMNS).parquet(folder))
 
     @classmethod
     def store(cls, files: DataFrame, folder: str, n_buckets: int) -> "TableMirror":

@@ -102,6 +102,13 @@ def test_buckets_meet_their_rows_unsorted_and_leave_no_table_behind(spark, tmp_p
         TableMirror.store(table, f"{tmp_path}/buckets", 4)
 
 
+def test_buckets_without_any_file_can_be_reopened(spark, tmp_path):
+    TableMirror.store(frame(spark, [], "book_files"), f"{tmp_path}/buckets", 4)
+    rows = frame(spark, [("absent",)], "file_url string")
+    loaded = TableMirror.open(spark, f"{tmp_path}/buckets").load(rows)
+    assert tuples(loaded, "file_url", "outcome") == [("absent", "missing")]
+
+
 def test_each_partition_fetches_its_own_rows_files_from_shards(spark, tmp_path):
     pick = random.Random(0)
     sizes = [*pick.choices([0, 10, 3000, 100_000], k=80), 17 << 20]
