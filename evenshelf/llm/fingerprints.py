@@ -41,6 +41,11 @@ class Lexicon:
     terms: DataFrame
     n_terms: int
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the terms fit the broadcast limit, so that signing leaves rows where they lie."""
+        return self.n_terms * _HASH_BYTES <= limits.max_broadcast_bytes(self.terms.sparkSession)
+
     def fingerprint(
         self,
         docs: DataFrame,
@@ -67,7 +72,7 @@ class Lexicon:
 
         No text is shuffled unless the caller goes on to use it.
         """
-        if self.n_terms * _HASH_BYTES > limits.max_broadcast_bytes(docs.sparkSession):
+        if not self.is_broadcast:
             return _fingerprint_by_join(docs, self.terms, texts, shares)
         shared = self._broadcast
 
@@ -119,6 +124,34 @@ def likeness(first: Column, second: Column) -> Column:
     return F.coalesce(F.try_divide(n_equal, n_used), F.lit(1.0))
 
 
+def likeness_to_next(
+    signed: DataFrame,
+    order: Sequence[Column | str],
+    fingerprint: str = "fingerprint",
+    name: str = "near_next",
+) -> DataFrame:
+    """Add each row's ``likeness`` to the row that follows it in ``order`` within its partition.
+
+    Unlike a window after signing, this shuffles nothing. A partition's last row gets null, rows
+    that tie may follow in either order, an empty table gives no rows, and ``name`` is replaced.
+    """
+    following = unused_name(signed, "following")
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in filter(len, batches):
+            rows = pa.concat_batches([*waiting, batch])
+            yield rows[:-1].append_column(following, rows[fingerprint][1:])
+            waiting = [rows[-1:]]
+        for last in waiting:
+            yield last.append_column(following, pa.nulls(1, last[fingerprint].type))
+
+    own, other = F.col(fingerprint), F.col(following)
+    schema = signed.withColumn(following, own).schema.toNullable()
+    paired = signed.sortWithinPartitions(*order).mapInArrow(pair, schema)
+    return paired.withColumn(name, F.when(other.isNotNull(), likeness(own, other))).drop(following)
+
+
 def as_text(fingerprint: Column) -> Column:
     """A fingerprint as its signatures in hexadecimal, joined by dots."""
     return F.lower(F.array_join(F.transform(fingerprint, lambda value: F.hex(value)), "."))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from evenshelf import limits
-from evenshelf.llm.fingerprints import SUBSET_SHARES, fit_lexicon, likeness
+from evenshelf.llm.fingerprints import SUBSET_SHARES, fit_lexicon, likeness, likeness_to_next
 from evenshelf.llm.hashing import scramble
 from tests.llm.corpus import MIXED_TEXTS, by_id, documents, edit, prose
-from tests.support import frame, settings
+from tests.support import frame, plan_of, settings, tuples
 
 CORPUS = [prose(seed, 150) for seed in range(200)]
 
@@ -98,3 +98,14 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, lex
     with settings(spark, {limits.BROADCAST_BYTES: "0"}):
         joined = fingerprints_of(spark, lexicon, texts)
     assert joined == fingerprints_of(spark, lexicon, texts)
+
+
+def test_neighbours_are_compared_across_batches_without_a_shuffle(spark):
+    signatures = F.array(F.lit(1), F.floor(F.col("id") / 3) + 1)
+    signed = spark.range(0, 10, 1, 2).select("id", signatures.alias("fingerprint"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        compared = likeness_to_next(signed, [F.desc("id")])
+        near = [near for _, near in tuples(compared, "id", "near_next")]
+    assert near == [None, 1.0, 1.0, 0.5, 1.0, None, 0.5, 1.0, 1.0, 0.5]
+    assert "Exchange" not in plan_of(compared)
+    assert likeness_to_next(signed.limit(0), ["id"]).collect() == []
