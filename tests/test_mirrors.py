@@ -6,6 +6,7 @@ from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from evenshelf.operators.manifest import parse_manifest
@@ -148,6 +149,19 @@ def test_a_damaged_shard_costs_only_its_damaged_files(spark, tmp_path):
         ShardMirror.store(table, str(tmp_path))
 
 
+def test_a_lost_shard_is_recorded_but_failing_storage_is_not_blamed_on_files(spark, tmp_path):
+    table = frame(spark, [("a", b"one")], FILE_TABLE)
+    locations = ShardMirror.store(table, f"{tmp_path}/whole").locations()
+    [(shard,)] = tuples(save(locations, f"{tmp_path}/bare/locations"), "shard")
+    bare, rows = ShardMirror(spark, f"{tmp_path}/bare"), frame(spark, [("a",)], "file_url string")
+    assert tuples(bare.load(rows)) == [("a", None, "unreadable", "shard is gone")]
+
+    # The storage error is made up for the test: a folder lies where the shard should be.
+    (tmp_path / "bare" / "shards" / shard).mkdir(parents=True)
+    with pytest.raises(PythonException, match="directory"):
+        bare.load(rows).collect()
+
+
 @pytest.mark.parametrize("n_tasks", [1, 5])
 def test_all_tasks_together_keep_to_the_request_budget(spark, tmp_path, n_tasks):
     log, failed_once = tmp_path / "requests", set()
