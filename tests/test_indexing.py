@@ -114,7 +114,7 @@ def test_an_unknown_mode_is_refused_before_writing(indexer, manifest_folder, tmp
 
 @pytest.mark.parametrize("name, n_partitions", [("skew", 1), ("partition", 228), ("pack", 16)])
 def test_shelves_are_whole_after_loading(spark, either_plan, manifest_folder, name, n_partitions):
-    bags = loaded_bags(Indexer(spark, WatchedMirror(spark)), manifest_folder, name)
+    bags = loaded_bags(Indexer(spark, WatchedMirror(spark), n_slots=16), manifest_folder, name)
     # Spark reads a table bucket by bucket only for a query that gains by it, unless told to.
     with settings(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
         bags = materialize(bags)
@@ -123,6 +123,22 @@ def test_shelves_are_whole_after_loading(spark, either_plan, manifest_folder, na
     assert bags.where(F.col("partition_id") != F.spark_partition_id()).isEmpty()
 
 
+def test_packed_shelves_fill_the_task_slots_in_one_wave(spark, indexer, tmp_path):
+    sizes = {"hot": 12, **{f"s{n}": 2 for n in range(24)}}
+    lines = (manifest_line(shelf, [(1, '"t"', file_url(1))] * n, 0) for shelf, n in sizes.items())
+    (tmp_path / "lines").write_text("\n".join(lines))
+    manifest = materialize(read_manifest(spark, f"{tmp_path}/lines").accepted)
+
+    def packed(**cluster):
+        return replace(indexer, **cluster).lay_out(numbered_entries(manifest), manifest, "pack")
+
+    assert tuples(packed(n_slots=4).entries.groupBy("bin").count(), "count") == [
+        (14,), (14,), (16,), (16,)
+    ]
+    assert packed(n_slots=100).n_partitions == packed(n_slots=4, n_partitions=16).n_partitions == 16
+    assert packed().n_partitions == min(spark.sparkContext.defaultParallelism, 16)
+
+
 @pytest.mark.parametrize("kind", ["indexer", "in_place"])
 def test_no_exchange_carries_the_bytes_of_a_file(
     spark, request, kind, either_plan, manifest_folder, tmp_path
