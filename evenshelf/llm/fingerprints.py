@@ -77,11 +77,7 @@ class Lexicon:
         shared = self._broadcast
 
         def sign(chunk: pa.Array) -> pa.Array:
-            terms = split_terms(chunk)
-            hashes, ranks = np.unique(hash_each(as_bytes(terms.distinct)), return_inverse=True)
-            ranked = terms.spread(ranks.astype(np.int32))
-            in_lexicon = positions_in(shared.value, hashes) >= 0
-            return _signatures(ranked.where(in_lexicon[ranked.values]), hashes, shares)
+            return _signatures(*_ranked_terms(chunk), shared.value, shares)
 
         @F.arrow_udf("array<long>")
         def sign_in_chunks(batch: pa.Array) -> pa.Array:
@@ -161,9 +157,19 @@ def _term_hashes(texts: pa.Array) -> Ragged:
     return split_terms(texts).hashes()
 
 
-def _signatures(terms: Ragged, hashes: np.ndarray, shares: Sequence[float]) -> pa.Array:
-    """Sign each row of lexicon ``terms``, which are positions in the sorted ``hashes``."""
-    terms = terms.as_sets()
+def _ranked_terms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """Every text's terms as positions in the sorted hashes of all of them, and those hashes."""
+    terms = split_terms(texts)
+    hashes, ranks = np.unique(hash_each(as_bytes(terms.distinct)), return_inverse=True)
+    return terms.spread(ranks.astype(np.int32)), hashes
+
+
+def _signatures(
+    terms: Ragged, hashes: np.ndarray, lexicon: np.ndarray, shares: Sequence[float]
+) -> pa.Array:
+    """Sign each row of ``_ranked_terms`` by those that are in the sorted ``lexicon``."""
+    in_lexicon = positions_in(lexicon, hashes) >= 0
+    terms = terms.where(in_lexicon[terms.values]).as_sets()
     signatures = np.zeros((len(terms.lengths), len(shares)), np.uint64)
     for number, share in enumerate(shares):
         in_subset = scramble(hashes, number) <= np.uint64(min(int(share * 2**64), 2**64 - 1))
@@ -177,29 +183,14 @@ def _signatures(terms: Ragged, hashes: np.ndarray, shares: Sequence[float]) -> p
 def _fingerprint_by_join(
     docs: DataFrame, lexicon: DataFrame, texts: Mapping[str, str], shares: Sequence[float]
 ) -> DataFrame:
-    """Each distinct text is signed once, under its digest, and joined back to its rows."""
-
-    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in chunk_slices(batch["text"]):
-                terms = _term_hashes(batch["text"][run]).as_sets()
-                owners = batch["digest"][run].take(terms.row_numbers())
-                yield pa.record_batch({"digest": owners, "key": terms.values.view(np.int64)})
-
-    @F.arrow_udf("array<long>")
-    def sign(known: pa.Array) -> pa.Array:
-        terms = Ragged.of_lists(known)
-        hashes, ranks = np.unique(terms.values.view(np.uint64), return_inverse=True)
-        return _signatures(Ragged(ranks, terms.bounds), hashes, shares)
+    """Texts are signed under their digests, by which the signatures return to their rows."""
 
     def digest(text: Column) -> Column:
         return F.unhex(F.sha2(text, 256))
 
     every = docs.select(F.explode(F.array(*map(whole_text, texts.values()))).alias("text"))
     named = every.withColumn("digest", digest(F.col("text")))
-    postings = named.mapInArrow(list_terms, "digest binary, key long")
-    known = probably_among(postings, lexicon, "key").join(lexicon.hint("merge"), "key", "left_semi")
-    signed = materialize(known.groupBy("digest").agg(sign(F.collect_set("key"))))
+    signed = materialize(_sign_by_chunk(named, lexicon, shares).distinct())
 
     holders = {name: unused_name(docs, f"digest_{number}") for number, name in enumerate(texts)}
     keyed = docs.withColumns({holders[name]: digest(whole_text(texts[name])) for name in texts})
@@ -208,3 +199,35 @@ def _fingerprint_by_join(
         joined = keyed.drop(name).join(signed.toDF(holder, name).hint("merge"), holder, "left")
         keyed = joined.drop(holder).withColumn(name, F.coalesce(name, without_terms))
     return keyed
+
+
+def _sign_by_chunk(named: DataFrame, lexicon: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """A chunk of texts looks each of its terms up once, and is signed by its part of the lexicon.
+
+    It waits for the answer as one row. A chunk without any lexicon term gives no signatures.
+    """
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in chunk_slices(batch["text"]):
+                terms, hashes = _ranked_terms(batch["text"][run])
+                parts = batch["digest"][run], terms.as_sets().to_lists(), hashes.view(np.int64)
+                one_row = [pa.ListArray.from_arrays([0, len(part)], part) for part in parts]
+                yield pa.record_batch(one_row, ["digests", "terms", "keys"])
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for digests, terms, *listed in zip(*batch.columns):
+                hashes, held = (keys.values.to_numpy().view(np.uint64) for keys in listed)
+                signed = _signatures(Ragged.of_lists(terms.values), hashes, np.sort(held), shares)
+                yield pa.record_batch({"digest": digests.values, "signatures": signed})
+
+    columns = "digests array<binary>, terms array<array<int>>, keys array<long>"
+    chunks = materialize(
+        named.mapInArrow(condense, columns).withColumn("chunk", F.monotonically_increasing_id())
+    )
+    asked = probably_among(chunks.select("chunk", F.explode("keys").alias("key")), lexicon, "key")
+    known = asked.join(lexicon.hint("merge"), "key", "left_semi")
+    answers = known.groupBy("chunk").agg(F.collect_list("key").alias("held"))
+    answered = chunks.join(answers.hint("merge"), "chunk").drop("chunk")
+    return answered.mapInArrow(sign, "digest binary, signatures array<long>")

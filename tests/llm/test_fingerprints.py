@@ -100,6 +100,14 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, lex
     assert joined == fingerprints_of(spark, lexicon, texts)
 
 
+def test_copies_and_termless_texts_keep_their_rows_across_chunks(spark, lexicon):
+    texts = [*[CORPUS[0]] * 40, *["", None, "the xq"] * 10, *CORPUS[:20]]
+    in_pairs = {limits.BROADCAST_BYTES: "0", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
+    with settings(spark, in_pairs):
+        joined = fingerprints_of(spark, lexicon, texts)
+    assert joined == fingerprints_of(spark, lexicon, texts)
+
+
 def test_neighbours_are_compared_across_batches_without_a_shuffle(spark):
     signatures = F.array(F.lit(1), F.floor(F.col("id") / 3) + 1)
     signed = spark.range(0, 10, 1, 2).select("id", signatures.alias("fingerprint"))
