@@ -7,6 +7,7 @@ because they look just as random and are public.
 
 import re
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +66,14 @@ _LINK = re.compile(rf"\w\.[A-Za-z]{{2,}}+(?::[0-9]++)?{_PATH}")
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
-Span = tuple[str, int, int]
+
+class Span(NamedTuple):
+    """A find from ``start`` to ``end``. Only its part from ``secret_start`` on must be hidden."""
+
+    kind: str
+    start: int
+    end: int
+    secret_start: int
 
 
 def find_secrets(
@@ -76,18 +84,19 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: an array of (kind, start, end) in code points, end excluded, by start.
 
-    The kinds are ``assign`` (the value given to a password, secret, token or API key), ``access``
-    (a cloud access key id), ``hex`` (24 or more lower-case hex digits) and ``random`` (any other
-    string of 20 or more key characters with at most ``max_chars_per_token`` under the tiktoken
-    ranks at ``ranks_path``). The path of a link is tested segment by segment. Spans of different
-    kinds may overlap, and tie in that order.
+    The kinds are ``assign`` (a password, secret, token or API key, from that word to the end of its
+    value), ``access`` (a cloud access key id), ``hex`` (24 or more lower-case hex digits) and
+    ``random`` (any other string of 20 or more key characters with at most ``max_chars_per_token``
+    under the tiktoken ranks at ``ranks_path``). The path of a link is tested segment by segment.
+    Spans of different kinds may overlap, and tie in that order.
 
     A null or empty text has no secrets. Each row is scanned alone and whole, so repeated rows
     repeat their result and an empty table gives no rows. A column named ``secrets`` is replaced.
     """
 
     def listed(texts: pa.Array, found: dict[int, list[Span]]) -> pa.Array:
-        spans = [found.get(row, ()) for row in range(len(texts))]
+        by_row = (found.get(row, ()) for row in range(len(texts)))
+        spans = [[(span.kind, span.start, span.end) for span in row] for row in by_row]
         return records(secrets=pa.array(spans, pa.list_(_SPAN)))
 
     result = "secrets array<struct<kind: string, start: long, end: long>>"
@@ -104,7 +113,8 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace what ``find_secrets`` finds, with one placeholder for spans that overlap.
 
-    All rows and other columns stay as they are, and so does a null text.
+    An assignment loses only its value. All rows and other columns stay as they are, and so does a
+    null text.
     """
 
     def rewritten(texts: pa.Array, found: dict[int, list[Span]]) -> pa.Array:
@@ -154,23 +164,23 @@ class _Scanner:
 
     def spans(self, text: str) -> list[Span]:
         spans = [
-            (kind, *match.span(1))
+            Span(kind, *match.span(), match.start(1))
             for kind, shape, least in self.shapes
             for match in shape.finditer(text)
             if len(match[1]) >= least
         ]
         known = np.zeros(len(text), bool)
-        for _, start, end in spans:
-            known[start:end] = True
+        for span in spans:
+            known[span.secret_start : span.end] = True
         spans += [
-            (RANDOM_KIND, *match.span())
+            Span(RANDOM_KIND, *match.span(), match.start())
             for match in self.candidate.finditer(_with_links_apart(text))
             if not known[match.start() : match.end()].all()
             and not _is_public(match)
             and self.looks_random(match[0])
             and not self.reads_as_words(match[0])
         ]
-        return sorted(spans, key=lambda span: span[1])
+        return sorted(spans, key=lambda span: span.start)
 
     def looks_random(self, candidate: str) -> bool:
         return len(candidate) <= self.max_chars_per_token * self.n_tokens(candidate)
@@ -201,7 +211,7 @@ def _is_public(match: re.Match) -> bool:
 def _replace(text: str, spans: list[Span], placeholder: str) -> str:
     def between() -> Iterator[str]:
         reached = 0
-        for _, start, end in spans:
+        for start, end in sorted((span.secret_start, span.end) for span in spans):
             if start >= reached:
                 yield text[reached:start]
             reached = max(reached, end)

@@ -26,7 +26,8 @@ SHAPED = [
 
 def plain_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", m.span(2), 6) for m in re.finditer(assign, text or "", re.I | re.A)]
+    assigned = re.finditer(assign, text or "", re.I | re.A)
+    found = [("assign", m.span(), 6) for m in assigned if len(m[2]) >= 6]
     found += [("access", m.span(), 20) for m in re.finditer("AKIA[A-Z0-9]+", text or "")]
     found += [("hex", m.span(), 24) for m in re.finditer("[0-9a-f]+", text or "")]
     spans = [(kind, start, end) for kind, (start, end), least in found if end - start >= least]
@@ -42,7 +43,18 @@ def test_known_shapes_equal_plain_python(spark):
     texts = [*SHAPED, *MIXED_TEXTS, f"{prose(0, 30_000)} secret={HEX}"]
     shaped = [[span for span in spans if span[0] != "random"] for spans in spans_of(spark, texts)]
     assert shaped == [plain_spans(text) for text in texts]
-    assert shaped[0] == [("assign", 12, 52), ("hex", 12, 52), ("access", 58, 78)]
+    assert shaped[0] == [("assign", 3, 52), ("hex", 12, 52), ("access", 58, 78)]
+
+
+def test_an_assignment_is_reported_from_its_name_but_loses_only_its_value(spark, tmp_path):
+    docs = documents(spark, ["é Token: 'abcdef' secret=abcde", f"{ACCESS}TOKEN=abcdef"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = ["assign:2:16", "access:0:25,assign:20:32"]
+    findings = by_id(queries.secret_findings(spark, str(tmp_path)))
+    assert [row.base_sha256 for row in findings] == [
+        hashlib.sha256(listed.encode()).hexdigest() for listed in expected
+    ]
+    assert by_id(redact_secrets(docs, RANKS))[0].text == "é Token: '[SECRET]' secret=abcde"
 
 
 def test_random_strings_are_exposed_by_their_tokens(spark):
