@@ -7,29 +7,25 @@ there are, the work is in proportion.
 A member that does not reach the pivot is a stray. Groups of linked members are ranked, and a
 missing link would join a stray to a higher group. Counting the shingles that no higher group has
 proves of most strays that they have no such link. If many remain, they are first grouped with their
-nearest neighbours and counted again. A few blocks of strays then meet every block of their
-neighbourhood.
+nearest neighbours and counted again, which only saves work. Every stray that is left then meets
+every member of its neighbourhood, so no link within one is lost, whatever its size.
 
-Pages made from one template leave more strays than that, since they have no shingle of their own.
-Such a crowd gets a deeper forest with wide leaves, and each leaf is linked on its full sets. That
-moves every member a fixed number of times, however large the crowd is.
+They meet as packed ``tiles``, so a text moves once and a task holds two tiles at a time. Pages made
+from one template have no shingle of their own and nearly all stay strays. For such a crowd the
+number of meetings grows with the square of its tiles.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenshelf.functions.numbers import ceil_div, total
-from evenshelf.llm import forest
-from evenshelf.llm.columns import per_text
 from evenshelf.llm.shingles import overlaps, shingle_sets
+from evenshelf.llm.tiles import Tile, links_between
 from evenshelf.operators.graph import connected_components
 from evenshelf.operators.keyed import top_k
 from evenshelf.operators.skew import lookup_table, size_in_memory, sized_for_join
@@ -38,11 +34,10 @@ from evenshelf.scratch import materialize, materialize_measuring, store_table
 BLOCK_DOCS = 128
 BLOCK_BYTES = 4 << 20
 
-# A leaf of the deeper forest holds as many members as this many blocks, within twice the bytes.
-LEAF_BLOCKS = 16
+# A tile holds as many members as this many blocks, within twice the bytes.
+TILE_BLOCKS = 16
 
-_LEAF_BYTES = 2 * BLOCK_BYTES
-_LEAVES_PER_TASK = 4
+_TILE_BYTES = 2 * BLOCK_BYTES
 _FEW_LANES = 8
 _N_NEAREST = 4
 _LINKED = "hood long, doc_id long, leader long, size long, is_stray boolean, extras array<long>"
@@ -88,24 +83,13 @@ class Confirmer:
         links = _links(linked)
         alone = F.struct(~F.col("is_stray"), "leader")
         strays = self._hopeful_strays(crowded, linked.withColumn("rank", alone))
-        lanes, most_lanes = self._block_counts(strays, "n_lanes", at_least=1)
+        _, most_lanes = self._block_counts(strays, "n_lanes", at_least=1)
+        if not most_lanes:
+            return links
         if most_lanes > _FEW_LANES:
             links = materialize(links.unionByName(self._link_nearest(crowded, strays, candidates)))
             strays = self._hopeful_strays(crowded, _ranked_by_group(linked, links))
-            lanes, most_lanes = self._block_counts(strays, "n_lanes", at_least=1)
-        if most_lanes > _FEW_LANES:
-            has_few = F.col("n_lanes") <= _FEW_LANES
-            templated = crowded.join(lanes.where(~has_few), "hood", "left_semi")
-            links, lanes = links.unionByName(self._link_in_leaves(templated)), lanes.where(has_few)
-        if not most_lanes:
-            return links
-
-        visitors = strays.join(lanes, "hood").withColumn("lane", _own_block("n_lanes"))
-        residents = crowded.join(lanes, "hood").withColumn("block", _own_block("n_blocks"))
-        met = visitors.withColumn("block", _every_block("n_blocks")).unionByName(
-            residents.withColumn("lane", _every_block("n_lanes"))
-        )
-        return links.unionByName(_links(self._link_within(met, "hood", "block", "lane")))
+        return links.unionByName(self._link_with_all(crowded, strays))
 
     def _hopeful_strays(self, crowded: DataFrame, ranked: DataFrame) -> DataFrame:
         """The strays that share enough with higher ranks to link with a member of some size.
@@ -143,25 +127,44 @@ class Confirmer:
         placed = crowded.join(lookup_table(blocks.distinct()), "doc_id")
         return _links(self._link_within(placed, "hood", "block"))
 
-    def _link_in_leaves(self, members: DataFrame) -> DataFrame:
-        """Sort each crowd by several long signatures, and link every run of neighbours in full."""
-        threshold, width, leaf_docs = self.threshold, self.width, LEAF_BLOCKS * self.block_docs
-
-        def sign(texts: pa.Array) -> pa.Array:
-            return forest.deep_keys(shingle_sets(texts, width))
-
-        def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for leaf in _leaves(pa.table(batch), leaf_docs):
-                    yield from _link_block(leaf, threshold, width).to_batches()
+    def _link_with_all(self, crowded: DataFrame, strays: DataFrame) -> DataFrame:
+        """Each tile of strays meets itself and every later tile of its crowd."""
+        threshold, width = self.threshold, self.width
 
-        n_docs, n_bytes = members.agg(F.count("*"), total(F.octet_length("text"))).first()
-        n_leaves = forest.N_TREES * (max(n_docs // leaf_docs, n_bytes // _LEAF_BYTES) + 1)
-        keyed = members.withColumn("keys", per_text("text", lambda: sign, "array<binary>"))
-        keys, order = F.posexplode_outer("keys").alias("tree", "key"), ["hood", "tree", "key"]
-        entries = keyed.select("hood", "doc_id", "text", "is_pivot", keys)
-        ranges = entries.repartitionByRange(n_leaves // _LEAVES_PER_TASK, *order, "doc_id")
-        return _links(ranges.sortWithinPartitions(*order, "doc_id").mapInArrow(link, _LINKED))
+        def pack(members: pa.Table) -> pa.Table:
+            sets = shingle_sets(members["text"].combine_chunks(), width)
+            packed = pa.array([Tile.of(members["doc_id"].to_numpy(), sets).pack()])
+            return members.select(["hood", "tile", "n_met"])[:1].append_column("packed", packed)
+
+        def link(met: pa.Table) -> pa.Table:
+            both = [Tile.unpack(packed) for packed in met["packed"].to_pylist()]
+            return links_between(both[0], both[-1], threshold)
+
+        members = self._in_tiles(crowded, strays).groupBy("hood", "tile")
+        tiles = members.applyInArrow(pack, "hood long, tile long, n_met long, packed array<binary>")
+        pair = F.sort_array(F.array("tile", "other")).alias("pair")
+        meetings = tiles.withColumn("other", _every_block("n_met")).select("hood", pair, "packed")
+        return meetings.groupBy("hood", "pair").applyInArrow(link, "source long, target long")
+
+    def _in_tiles(self, crowded: DataFrame, strays: DataFrame) -> DataFrame:
+        """The members of crowds with strays, each in a ``tile`` that meets the first ``n_met``."""
+
+        def n_tiles(is_counted: Column) -> Column:
+            by_rows = ceil_div(F.count_if(is_counted), TILE_BLOCKS * self.block_docs)
+            by_bytes = ceil_div(total(F.when(is_counted, F.octet_length("text"))), _TILE_BYTES)
+            return F.greatest(by_rows, by_bytes)
+
+        marks = lookup_table(strays.select("doc_id", F.lit(True).alias("mark")).distinct())
+        members, is_stray = crowded.join(marks, "doc_id", "left"), F.col("mark").isNotNull()
+        counts = members.groupBy("hood").agg(
+            n_tiles(is_stray).alias("n_first"), n_tiles(~is_stray).alias("n_later")
+        )
+        n_first, n_later = F.col("n_first"), F.col("n_later")
+        tile = F.when(is_stray, _own_block("n_first")).otherwise(n_first + _own_block("n_later"))
+        n_met = F.when(is_stray, n_first + n_later).otherwise(n_first)
+        return members.join(lookup_table(counts.where(n_first > 0)), "hood").select(
+            "hood", tile.alias("tile"), n_met.alias("n_met"), "doc_id", "text"
+        )
 
     def _block_counts(self, members: DataFrame, name: str, at_least: int) -> tuple[DataFrame, int]:
         """The blocks that each neighbourhood needs, if at least so many, and the most of any."""
@@ -182,19 +185,6 @@ class Confirmer:
         return needed.groupBy(*block).applyInArrow(link, _LINKED)
 
 
-def _leaves(entries: pa.Table, leaf_docs: int) -> Iterator[pa.Table]:
-    """Sorted entries in runs of one crowd and tree, each cut evenly to the size of a leaf."""
-    hoods, trees = entries["hood"].to_numpy(), entries["tree"].to_numpy()
-    starts = np.flatnonzero((hoods[1:] != hoods[:-1]) | (trees[1:] != trees[:-1])) + 1
-    shares = np.maximum(pc.binary_length(entries["text"]).to_numpy() / _LEAF_BYTES, 1 / leaf_docs)
-    for start, end in pairwise([0, *starts, len(entries)]):
-        filled = np.cumsum(shares[start:end])
-        levels = np.linspace(0, filled[-1], int(np.ceil(filled[-1])), endpoint=False)
-        cuts = np.unique(np.searchsorted(filled, levels)) + start
-        # Each leaf also holds the first entry of the next, so that neighbours always meet.
-        yield from (entries[first : min(last + 1, end)] for first, last in pairwise([*cuts, end]))
-
-
 def _link_block(members: pa.Table, threshold: Fraction, width: int) -> pa.Table:
     """Each member's smallest reachable id within the block, and how it stands to the pivot."""
     ids, is_pivot = members["doc_id"].to_numpy(), members["is_pivot"].to_numpy()

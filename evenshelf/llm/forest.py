@@ -25,9 +25,6 @@ MIN_DEPTH = 2
 MAX_DEPTH = 8
 LEAF_SETS = 8
 
-# Sets from one template agree in most labels, so it takes many to tell their regions apart.
-CROWD_DEPTH = 32
-
 _N_HASHES = N_TREES * MAX_DEPTH
 _KEY_BYTES = 2 * MAX_DEPTH
 _PROBE_DEVIATIONS = 5
@@ -54,12 +51,6 @@ def sketch(sets: Ragged) -> dict[str, pa.Array]:
     return {"signature": _as_binary(labels), "probe": _as_binary(np.packbits(low_bits, axis=1))}
 
 
-def deep_keys(sets: Ragged) -> pa.Array:
-    """Every set's keys in the trees of a forest that is ``CROWD_DEPTH`` labels deep."""
-    keys = _as_binary(min_hashes(sets, N_TREES * CROWD_DEPTH).reshape(-1, CROWD_DEPTH))
-    return pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, N_TREES, np.int32), keys)
-
-
 def candidate_pairs(sketches: DataFrame, threshold: float) -> DataFrame:
     """Pairs of ``source`` and ``target`` from rows of ``doc_id``, ``signature`` and ``probe``.
 

@@ -1,13 +1,17 @@
 import random
 import re
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from evenshelf.llm import forest, queries, queries_sql
 from evenshelf.llm.confirm import Confirmer
 from evenshelf.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from evenshelf.llm.shingles import shingle_sets
+from evenshelf.llm.tiles import Tile, links_between
 from tests.llm.corpus import MIXED_TEXTS, documents, edit, prose
 from tests.support import assert_same_table, frame, plan_nodes, settings, tuples
 
@@ -101,6 +105,33 @@ def test_templated_pages_are_linked_with_work_in_proportion(spark, monkeypatch):
     assert 0 < n_moved[1] <= 2.1 * n_moved[0]
 
 
+def templated_components(pages, n_agreeing):
+    """Every page's smallest reachable one, if pages that agree in so many fields are linked."""
+    values = np.array([re.findall(r"\bv([0-2])", page) for page in pages], int)
+    is_link, labels = (values[:, None] == values).sum(axis=2) >= n_agreeing, np.arange(len(pages))
+    while ((lowest := np.where(is_link, labels, len(pages)).min(axis=1)) < labels).any():
+        labels = lowest
+    return labels.tolist()
+
+
+def test_a_crowd_with_strays_for_many_tiles_loses_no_link(spark):
+    pages = templated_pages(600)
+    groups = group_near_duplicates(documents(spark, pages), 0.8, block_docs=1)
+    expected = list(enumerate(templated_components(pages, 16)))
+    assert tuples(groups, "doc_id", "component_id") == expected
+
+
+def test_tiles_count_both_common_and_rare_shingles_exactly():
+    def tile(first_id, n_own_words):
+        owns = (numbered_words(1000 * n, 1000 * n + n_own_words(n)) for n in range(1, 41))
+        sets = shingle_sets(pa.array([f"{numbered_words(0, 50)} {own}" for own in owns]), 5)
+        return Tile.unpack(Tile.of(np.arange(1, 41) + first_id, sets).pack())
+
+    whole, shortened = tile(0, lambda n: 54), tile(100, lambda n: 38 + n % 2)
+    links = links_between(whole, shortened, Fraction(85, 100))
+    assert links.to_pylist() == [{"source": 100 + n, "target": n} for n in range(1, 41, 2)]
+
+
 def test_pairs_are_found_across_ranges_and_without_broadcasts(spark, either_plan):
     texts = [prose(0, 200), prose(1, 200), edit(prose(0, 200), 0, 1), None]
     one_row_each = {
