@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from evenshelf.llm import forest, queries, queries_sql
+from evenshelf.llm import forest, near_duplicates, queries, queries_sql
 from evenshelf.llm.confirm import Confirmer
 from evenshelf.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from evenshelf.llm.shingles import shingle_sets
@@ -121,6 +121,13 @@ def test_a_crowd_with_strays_for_many_tiles_loses_no_link(spark):
     assert tuples(groups, "doc_id", "component_id") == expected
 
 
+def test_only_the_first_of_each_group_is_kept_from_a_crowd_of_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "Confirmer", lambda *given: Confirmer(*given[:2], 1))
+    pages = templated_pages(600)
+    kept = drop_near_duplicates(documents(spark, pages), 0.8)
+    assert [key for (key,) in tuples(kept, "doc_id")] == sorted({*templated_components(pages, 16)})
+
+
 def test_tiles_count_both_common_and_rare_shingles_exactly():
     def tile(first_id, n_own_words):
         owns = (numbered_words(1000 * n, 1000 * n + n_own_words(n)) for n in range(1, 41))
