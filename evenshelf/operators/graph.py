@@ -1,12 +1,13 @@
 """Searches over a table of edges with the columns ``source`` and ``target``."""
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenshelf.operators.skew import size_in_memory, sized_for_join, union_all
-from evenshelf.scratch import materialize, materialize_measuring
+from evenshelf.scratch import materialize, materialize_measuring, measuring, store_table
 
 _MAX_LOOSE_LEVELS = 8
 _EDGES_PER_TASK = 20_000
@@ -40,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edge is left. That shrinks any graph by a constant factor, long chains included (Boegeholz,
     Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges, n_edges = materialize_measuring(_undirected(edges), F.count("*"))
+    edges, n_edges = _stored(_undirected(edges))
     merges = []
     while n_edges or not merges:
         # Most passes see few edges, and would otherwise spend their time on empty tasks.
@@ -52,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("source", "target"):
             edges = edges.join(sized_for_join(leaders.toDF(end, "leader"), n_bytes), end)
             edges = edges.drop(end).withColumnRenamed("leader", end)
-        edges, n_edges = materialize_measuring(_undirected(edges).coalesce(n_tasks), F.count("*"))
+        edges, n_edges = _stored(_undirected(edges).coalesce(n_tasks))
 
     labels, n_bytes = merges.pop()
     for leaders, n_leader_bytes in reversed(merges):
@@ -62,6 +63,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.toDF("node", "component")
 
 
+def _stored(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges as a table whose size Spark knows, and their number.
+
+    A checkpoint would keep the planner's estimate, which every join multiplies. Its digits would
+    triple with each pass, until that one number took all of the driver's time and memory.
+    """
+    return measuring(partial(store_table, label="edges"), edges, F.count("*"))
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = ("source", "target")
     ordered = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))

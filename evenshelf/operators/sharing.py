@@ -64,7 +64,7 @@ def shelf_families(places: DataFrame) -> DataFrame:
         held.select("shelf_url")
         .distinct()
         .join(own_books, "shelf_url", "left")
-        .join(labels, "shelf_url", "left")
+        .join(labels.hint("merge"), "shelf_url", "left")
         .withColumn("component", F.coalesce("component", "shelf_url"))
     )
     families = shelves.groupBy("component").agg(

@@ -28,6 +28,20 @@ def test_components_of_a_chain_a_star_and_pairs(spark, either_plan):
     assert sorted(members) == [list(range(41)), list(range(100, 130)), [200, 201]]
 
 
+def test_size_estimates_do_not_compound_from_pass_to_pass(spark, monkeypatch):
+    n_digits, lowest_neighbours = [], graph._lowest_neighbours
+
+    def watched(edges, seed):
+        n_digits.append(len(str(edges._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())))
+        return lowest_neighbours(edges, seed)
+
+    monkeypatch.setattr(graph, "_lowest_neighbours", watched)
+    places = [(f"s{n:02}", book) for n in range(40) for book in (n, n + 1)]
+    families = sharing.shelf_families(frame(spark, places, PLACES))
+    assert tuples(families) == [(f"s{n:02}", "s00", 40, 41) for n in range(40)]
+    assert len(n_digits) > 2 and max(n_digits) < 10
+
+
 def test_families_count_shared_books_once(spark):
     places = [("c", 1), ("b", 1), ("b", 2), ("b", 2), ("a", 2), ("a", 3), ("alone", 4)]
     assert tuples(sharing.shelf_families(frame(spark, places, PLACES))) == [
