@@ -1,28 +1,48 @@
 """The corpus's topics, by latent Dirichlet allocation, and each shelf as a mix of them.
 
 Every pass of variational inference (Blei, Ng and Jordan, 2003) covers every book and every term.
-The topics are a table by term that is joined to the books, so the vocabulary may have any size.
+The books are stored once, and each task adds up what its own books give to each term, so only those
+sums are shuffled. The commonest terms' masses are broadcast, as many as the limit allows. The
+others are joined to the books that hold them, so the vocabulary may have any size.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from evenshelf.functions.numbers import total
 from evenshelf.functions.text import STOP_WORDS
 from evenshelf.operators.keyed import top_k
-from evenshelf.operators.skew import TieredLookup, full_width
-from evenshelf.operators.tfidf import count_terms, term_frequency
-from evenshelf.scratch import materialize
+from evenshelf.operators.skew import TieredLookup
+from evenshelf.operators.tfidf import count_terms, document_frequency
+from evenshelf.scratch import materialize_measuring, store_table
 
 BOOK_PRIOR = 0.1
 TERM_PRIOR = 0.05
 
 _STEPS_PER_BOOK = 12
+_COUNTS_AT_ONCE = 8192
+
+# The place of a term that is not among the broadcast ones.
+_RARE = -1
+
+# A row holds the masses of a term, with its place, or else those of a book, with its shelf.
+_SHARED_OUT = pa.schema(
+    {
+        "term": pa.string(),
+        "place": pa.int32(),
+        "shelf_url": pa.string(),
+        "masses": pa.list_(pa.float64()),
+    }
+)
 
 
 class Topics(NamedTuple):
@@ -33,6 +53,26 @@ class Topics(NamedTuple):
     terms: DataFrame
 
 
+class _Model(NamedTuple):
+    """How likely each common term is in each topic, and the topics' sizes for the other terms."""
+
+    likelihoods: np.ndarray
+    topic_sizes: np.ndarray
+
+    @classmethod
+    def of(cls, by_term: DataFrame, topic_sizes: np.ndarray) -> "_Model":
+        common = by_term.where(F.col("place") != _RARE).select("place", "masses").toArrow()
+        masses = _as_matrix(common.sort_by("place")["masses"], len(topic_sizes))
+        return cls((masses + TERM_PRIOR) / topic_sizes, topic_sizes)
+
+    def for_books(self, books: pa.RecordBatch) -> np.ndarray:
+        """The likelihoods, followed by those of each rare term of each book."""
+        if "rare_masses" not in books.column_names:
+            return self.likelihoods
+        masses = _as_matrix(books["rare_masses"], len(self.topic_sizes))
+        return np.concatenate([self.likelihoods, (masses + TERM_PRIOR) / self.topic_sizes])
+
+
 def fit_topics(
     books: DataFrame,
     stop_words: Collection[str] = STOP_WORDS,
@@ -47,27 +87,40 @@ def fit_topics(
     its books. No shelf is ever in one row. A shelf without terms has an even mix.
     """
     counted = count_terms(books.select("shelf_url", "body"), "body", stop_words)
-    bags = materialize(counted.withColumn("book", F.monotonically_increasing_id()))
-    leanings = (F.pmod(F.xxhash64("terms", F.lit(seed), F.lit(n)), 1000) for n in range(n_topics))
-    leaning = bags.withColumn("leanings", F.array(*((draw + 1) ** 4 for draw in leanings)))
-    first_shares = F.transform("leanings", lambda part: F.col("n") * part / _sum("leanings"))
-    shared_out = term_frequency(leaning).withColumn("masses", first_shares)
-
+    bags = store_table(counted.withColumn("book", F.monotonically_increasing_id()), "bags")
+    unweighed = document_frequency(bags).withColumn("masses", F.array_repeat(F.lit(0.0), n_topics))
+    vocabulary = TieredLookup.of(unweighed, ["term"], "df")
+    broadcast = books.sparkSession.sparkContext.broadcast
+    common = broadcast(vocabulary.common.select("term").toArrow()["term"].combine_chunks())
+    numbered = store_table(_numbered(bags, common, n_topics, seed), "books")
+
+    def share_out(held: DataFrame, model: Broadcast | None, per_book: bool = False) -> DataFrame:
+        task = partial(_share_out, common, model, n_topics, per_book)
+        needed = held if per_book else held.drop("shelf_url")
+        return needed.drop("book").mapInArrow(task, from_arrow_schema(_SHARED_OUT))
+
+    held, model = numbered, None
     for _ in range(n_passes):
-        model = _by_term(shared_out, n_topics)
-        shared_out = _share_out(bags, model, n_topics)
-    shared_out = materialize(shared_out)
-    terms = _by_term(shared_out, n_topics).table()
+        by_term, topic_sizes = _by_term(share_out(held, model), n_topics)
+        if model is not None:
+            model.destroy()
+        held, model = numbered.drop("leanings"), broadcast(_Model.of(by_term, topic_sizes))
+        if vocabulary.rare is not None:
+            held = _with_rare_masses(held, by_term)
+    shared_out = store_table(share_out(held, model, per_book=True), "masses")
+    by_term, _ = _by_term(shared_out, n_topics)
+    terms = by_term.drop("place").join(vocabulary.table().drop("masses").hint("merge"), "term")
 
     shelves = bags.select("shelf_url").distinct()
-    by_shelf = shared_out.unionByName(shelves, allowMissingColumns=True).groupBy("shelf_url")
+    of_books = shared_out.where(F.col("term").isNull())
+    by_shelf = of_books.unionByName(shelves, allowMissingColumns=True).groupBy("shelf_url")
     share = F.coalesce(F.try_divide("mass", "whole"), F.lit(1 / n_topics))
     mixes = (
         by_shelf.agg(_summed_masses(n_topics))
         .select("*", _sum("masses").alias("whole"), F.posexplode("masses").alias("topic", "mass"))
         .select("shelf_url", "topic", share.alias("share"))
     )
-    return Topics(_leading_terms(terms, n_topics, n_leading_terms), mixes, terms)
+    return Topics(_leading_terms(by_term, n_topics, n_leading_terms), mixes, terms)
 
 
 def _sum(values: str) -> Column:
@@ -78,42 +131,103 @@ def _summed_masses(n_topics: int) -> Column:
     return F.array(*(total(F.get("masses", n)) for n in range(n_topics))).alias("masses")
 
 
-def _by_term(shared_out: DataFrame, n_topics: int) -> TieredLookup:
-    summed = shared_out.groupBy("term").agg(_summed_masses(n_topics), F.count("*").alias("df"))
-    return TieredLookup.of(summed, ["term"], "df")
-
-
-def _share_out(bags: DataFrame, model: TieredLookup, n_topics: int) -> DataFrame:
-    """Each book's occurrences of each ``term``, as ``masses`` by topic under the model so far."""
-    masses, n_terms = model.table().agg(_summed_masses(n_topics), F.count("*")).first()
-    topic_sizes = np.array(masses) + TERM_PRIOR * n_terms
-
-    @F.arrow_udf("array<array<double>>")
-    def infer(books: pa.Array) -> pa.Array:
-        return _infer(books, topic_sizes)
-
-    terms = model.attach(term_frequency(bags.repartition(full_width(bags), "book")))
-    gathered = terms.groupBy("book", "shelf_url").agg(
-        F.collect_list(F.struct("term", "n", "masses")).alias("entries")
-    )
-    inferred = gathered.select("shelf_url", "entries.term", infer("entries").alias("masses"))
-    return inferred.select("shelf_url", F.inline(F.arrays_zip("term", "masses")))
-
-
-def _infer(books: pa.Array, topic_sizes: np.ndarray) -> pa.Array:
-    entries, lengths = books.flatten(), books.value_lengths().to_numpy()
-    bounds = np.append(0, np.cumsum(lengths)).astype(np.int32)
-    counts = entries.field("n").to_numpy()[:, None]
-    masses = entries.field("masses").flatten().to_numpy().reshape(len(entries), -1)
-    likelihoods = (masses + TERM_PRIOR) / topic_sizes
-
-    mixes = np.ones((len(books), len(topic_sizes)))
-    for _ in range(_STEPS_PER_BOOK):
-        masses = likelihoods * np.repeat(mixes, lengths, axis=0)
-        masses *= counts / masses.sum(axis=1, keepdims=True)
-        mixes = _exp_digamma(BOOK_PRIOR + np.add.reduceat(masses, bounds[:-1]))
-    offsets = np.arange(0, masses.size + 1, len(topic_sizes), dtype=np.int32)
-    return pa.ListArray.from_arrays(bounds, pa.ListArray.from_arrays(offsets, masses.ravel()))
+def _numbered(bags: DataFrame, common: Broadcast, n_topics: int, seed: int) -> DataFrame:
+    """Each book's ``places`` among the common terms, its ``rare_terms``, and first ``leanings``."""
+
+    @F.arrow_udf("array<int>")
+    def places_of(terms: pa.Array) -> pa.Array:
+        places = pc.index_in(terms.flatten(), common.value).fill_null(_RARE)
+        bounds = np.append(0, np.cumsum(terms.value_lengths())).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, places)
+
+    draws = (F.pmod(F.xxhash64("terms", F.lit(seed), F.lit(n)), 1000) for n in range(n_topics))
+    leanings = F.array(*((draw + 1) ** 4 for draw in draws)).alias("leanings")
+    rare_terms = F.filter("terms", lambda _, at: F.get("places", at) == _RARE).alias("rare_terms")
+    placed = bags.where(F.col("n_terms") > 0).withColumn("places", places_of("terms"))
+    return placed.select("book", "shelf_url", "places", "counts", rare_terms, leanings)
+
+
+def _by_term(shared_out: DataFrame, n_topics: int) -> tuple[DataFrame, np.ndarray]:
+    """Every term's summed ``masses``, stored, and the size of each topic with its prior."""
+    summed = shared_out.dropna(subset="term").groupBy("term", "place").agg(_summed_masses(n_topics))
+    sizes = (total(F.get("masses", n) + TERM_PRIOR) for n in range(n_topics))
+    stored, *topic_sizes = materialize_measuring(summed, *sizes)
+    return stored, np.array(topic_sizes)
+
+
+def _with_rare_masses(books: DataFrame, by_term: DataFrame) -> DataFrame:
+    """Add the masses of each book's rare terms, end to end. Books without any are not moved."""
+    asked = books.select("book", F.posexplode("rare_terms").alias("at", "term"))
+    found = asked.join(by_term.where(F.col("place") == _RARE).hint("merge"), "term")
+    in_order = F.sort_array(F.collect_list(F.struct("at", "masses")))
+    gathered = found.groupBy("book").agg(F.flatten(in_order["masses"]).alias("rare_masses"))
+    has_rare = F.size("rare_terms") > 0
+    joined = books.where(has_rare).join(gathered.hint("merge"), "book")
+    return joined.unionByName(books.where(~has_rare), allowMissingColumns=True)
+
+
+def _share_out(
+    common: Broadcast,
+    model: Broadcast | None,
+    n_topics: int,
+    per_book: bool,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Share the occurrences in one task's books among the topics; at first by their leanings."""
+    n_common = len(common.value)
+    sums = np.zeros((n_common, n_topics))
+    for books in batches:
+        rare_terms = books["rare_terms"].flatten()
+        places = books["places"].flatten().to_numpy().astype(np.int64)
+        places[places == _RARE] = n_common + np.arange(len(rare_terms))
+        counts, of_books = books["counts"].flatten().to_numpy(), np.zeros((len(books), n_topics))
+        sums = np.concatenate([sums[:n_common], np.zeros((len(rare_terms), n_topics))])
+        known = model.value.for_books(books) if model else _as_matrix(books["leanings"], n_topics)
+        for rows, entries, is_held in _padded_runs(books["places"].value_lengths().to_numpy()):
+            held, n = places[entries], (counts[entries] * is_held)[:, :, None]
+            odds = _infer(known[held], n) if model else known[rows, None]
+            masses = odds * (n / (odds @ np.ones((n_topics, 1))))
+            cells = held[:, :, None] * n_topics + np.arange(n_topics)
+            np.add.at(sums.ravel(), cells.ravel(), masses.ravel())
+            if per_book:
+                of_books[rows] = masses.sum(axis=1)
+        if per_book:
+            yield _rows(of_books, shelf_url=books["shelf_url"])
+        yield _rows(sums[n_common:], term=rare_terms, place=np.full(len(rare_terms), _RARE))
+
+    seen = np.flatnonzero(sums[:n_common].any(axis=1))
+    for some in np.array_split(seen, len(seen) // _COUNTS_AT_ONCE + 1):
+        yield _rows(sums[some], term=common.value.take(some), place=some)
+
+
+def _padded_runs(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """A few books of similar length, a matrix of their entries, and which are not padding."""
+    starts, order = np.cumsum(lengths) - lengths, np.argsort(lengths)
+    runs = np.cumsum(lengths[order]) // _COUNTS_AT_ONCE + np.log2(lengths[order]).astype(int)
+    for rows in np.split(order, np.flatnonzero(np.diff(runs)) + 1):
+        steps = np.arange(lengths[rows].max())
+        is_held = steps < lengths[rows, None]
+        yield rows, starts[rows, None] + steps * is_held, is_held
+
+
+def _infer(likelihoods: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """By book, term and topic, the odds that the book has the term from that topic."""
+    mixes = np.ones((len(likelihoods), 1, likelihoods.shape[2]))
+    for _ in range(_STEPS_PER_BOOK - 1):
+        scales = counts / (likelihoods @ mixes.swapaxes(1, 2))
+        mixes = _exp_digamma(BOOK_PRIOR + mixes * (scales.swapaxes(1, 2) @ likelihoods))
+    return likelihoods * mixes
+
+
+def _as_matrix(lists: pa.Array | pa.ChunkedArray, n_topics: int) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(-1, n_topics)
+
+
+def _rows(masses: np.ndarray, **keys: pa.Array | np.ndarray) -> pa.RecordBatch:
+    offsets = np.arange(0, masses.size + 1, masses.shape[1], dtype=np.int32)
+    columns = keys | {"masses": pa.ListArray.from_arrays(offsets, masses.ravel())}
+    filled = [columns.get(field.name, pa.nulls(len(masses), field.type)) for field in _SHARED_OUT]
+    return pa.record_batch(filled, schema=_SHARED_OUT)
 
 
 def _exp_digamma(values: np.ndarray) -> np.ndarray:
