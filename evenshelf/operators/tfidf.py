@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from evenshelf import limits
 from evenshelf.functions.binding import fields_of
-from evenshelf.functions.numbers import highest_first
+from evenshelf.functions.numbers import highest_first, total
 from evenshelf.functions.text import STOP_WORDS, extract_terms, term_bag
 from evenshelf.operators.keyed import top_k
 from evenshelf.operators.skew import (
@@ -28,6 +28,7 @@ from evenshelf.operators.skew import (
     size_in_memory,
     sized_for_join,
     split_heavy,
+    tasks_needed,
 )
 from evenshelf.scratch import materialize, materialize_measuring
 from evenshelf.session import run_together
@@ -145,7 +146,8 @@ def tf_idf_within_groups(
     other terms are then sorted only in documents long enough to be cut.
 
     ``home`` names a column by which the bags are bucketed. It is the same throughout a group, and
-    null for one that is scattered. The groups that fit a task are then weighed where they lie.
+    null for one that is scattered. The groups that fit a task are then weighed where they lie,
+    unless a bucket holds more of them than one task should sort.
     """
     is_long = (F.size("terms") > k).alias("_is_long")
     place = (F.col(home) if home else F.xxhash64(group)).alias("_home")
@@ -219,18 +221,31 @@ def unit_length(index: DataFrame, key: str) -> DataFrame:
 
 def _split_and_gather(bags: DataFrame, group: str) -> tuple[DataFrame, DataFrame | None]:
     light, heavy, n_postings = split_heavy(bags, [group], F.size("terms") + 1)
-    return light.repartition(full_width(bags, n_postings), "_home"), heavy
+    return _gathered(light, group, n_postings), heavy
+
+
+def _gathered(bags: DataFrame, group: str, n_postings: int) -> DataFrame:
+    n_tasks = max(full_width(bags, n_postings), tasks_needed(bags, n_postings))
+    return bags.withColumn("_home", F.xxhash64(group)).repartition(n_tasks, "_home")
 
 
 def _split_in_place(bags: DataFrame, key: str, group: str) -> tuple[DataFrame, DataFrame | None]:
-    """The layout has evened out the partitions, so only a group beyond any one task leaves."""
+    """The layout has evened out the partitions, so only a group beyond any one task is split.
+
+    A layout has no more partitions for a larger corpus. Once they are too full to be sorted, their
+    groups are dealt out anew, each still whole.
+    """
     has_home, too_many = F.col("_home").isNotNull(), limits.max_group_rows(bags.sparkSession) + 1
     # The counts are as many as the terms, and a far narrower column to read.
     size = F.when(has_home, F.size("counts") + 1).otherwise(too_many)
     light, heavy, _ = split_heavy(bags, [group], size, stragglers=False)
-    if heavy is None:
-        return light, None
-    return light.where(has_home), materialize(heavy.repartition(full_width(bags), key))
+    if heavy is not None:
+        light, heavy = light.where(has_home), materialize(heavy.repartition(full_width(bags), key))
+    loads = light.groupBy("_home").agg(F.sum(size).alias("load"))
+    n_postings, fullest = loads.agg(total("load"), F.max("load")).first()
+    if tasks_needed(bags, fullest or 0) > 1:
+        light = _gathered(light, group, n_postings)
+    return light, heavy
 
 
 def _weigh_in_place(bags: DataFrame, group: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The main job: from a manifest and a mirror to a saved TF-IDF index.
 
 The books are loaded and counted under a layout (see ``loading``), and every output is derived from
-those counts. Shelves are weighed in the partitions that loaded them, except for any that is too
-large for one task. The layout never changes the index.
+those counts. Shelves are weighed in the partitions that loaded them, unless a shelf or a partition
+is too large for one task. The layout never changes the index.
 """
 
 import time

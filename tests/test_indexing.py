@@ -3,6 +3,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from evenshelf import limits
 from evenshelf.plans import indexing as job
 from evenshelf.plans import searching
 from evenshelf.plans.indexing import Indexer
@@ -159,6 +160,24 @@ def test_light_shelves_are_weighed_where_they_lie(in_place, manifest_folder, tmp
     assert exchanged_columns(plans).isdisjoint(["terms", "term"])
 
 
+def many_shelves(folder):
+    """A manifest of 200 shelves with three books each."""
+    books = [(book, '"t"', file_url(book)) for book in (1, 2, 4)]
+    (folder / "lines").write_text("\n".join(manifest_line(f"s{n}", books, 0) for n in range(200)))
+    return f"{folder}/lines"
+
+
+@pytest.mark.parametrize("name", ["partition", "pack", "slice"])
+def test_a_partition_too_full_to_sort_is_weighed_by_many_tasks(spark, in_place, tmp_path, name):
+    few = replace(in_place, n_partitions=2)
+    bags = loaded_bags(few, many_shelves(tmp_path), name)
+    with settings(spark, {limits.TASK_ROWS: "60"}):
+        weights = few.book_tables(bags)["weights"]
+    assert max(tuples(weights.groupBy(F.spark_partition_id()).count(), "count")) <= (150,)
+    assert tuples(weights) == tuples(few.book_tables(bags)["weights"])
+    assert tuples(bags.select("partition_id").distinct()) == [(0,), (1,)]
+
+
 def test_an_index_records_what_each_partition_loaded(in_place, manifest_folder, tmp_path):
     work = in_place.run(manifest_folder, f"{tmp_path}/index", "pack").partition_work()
     size = {book: len(text) + len("*** START OF\n\n*** END OF") for book, text in BOOKS.items()}
