@@ -11,8 +11,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenshelf.functions.numbers import total
+from evenshelf.functions.numbers import floor_div, total
 from evenshelf.operators import tfidf
+from evenshelf.operators.skew import tasks_needed
 from evenshelf.plans.cataloguing import Crawl
 from evenshelf.plans.loading import HOME, LAYOUTS, SLICED, Loader, numbered_entries, partition_work
 from evenshelf.scratch import materialize, materialize_measuring
@@ -26,6 +27,7 @@ from evenshelf.sources.mirrors import LOADED
 MIN_BUCKETS, COUNTS_PER_BUCKET = 16, 8_000_000
 
 _FULL = "_full"
+_BOOKS_PER_RUN = 64
 
 
 class Indexer(Loader):
@@ -61,7 +63,8 @@ class Indexer(Loader):
         bags = self.load_bags(planned._replace(entries=planned.entries.drop("file_name")))
         parts = [lambda: self.book_tables(bags)]
         if mode.endswith(_FULL):
-            parts.append(lambda: shelf_tables(bags.unionByName(planned.shelves, True)))
+            runs = _in_runs(bags, planned.n_partitions)
+            parts.append(lambda: shelf_tables(runs.unionByName(planned.shelves, True)))
         for part in run_together(self.spark, *parts):
             tables |= part
         index = SavedIndex(self.spark, output)
@@ -124,6 +127,17 @@ class Indexer(Loader):
         )
 
 
+def _in_runs(bags: DataFrame, n_partitions: int) -> DataFrame:
+    """Loaded bags, dealt to more tasks if their partitions hold too many counts to be merged.
+
+    A shelf's entries were numbered in a row, so short runs of them can stay together.
+    """
+    n_tasks = tasks_needed(bags, bags.agg(total(F.size("counts"))).first()[0])
+    if n_tasks <= min(n_partitions, bags.sparkSession.sparkContext.defaultParallelism):
+        return bags
+    return bags.repartition(n_tasks, "shelf_url", floor_div(F.col("entry_id"), _BOOKS_PER_RUN))
+
+
 def index_texts(
     texts: DataFrame, stop_words: Collection[str], output: str, full: bool = False
 ) -> SavedIndex:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenshelf import limits
+from evenshelf.operators import tfidf
 from evenshelf.plans import indexing as job
 from evenshelf.plans import searching
 from evenshelf.plans.indexing import Indexer
@@ -178,6 +179,22 @@ def test_a_partition_too_full_to_sort_is_weighed_by_many_tasks(spark, in_place,
     assert tuples(bags.select("partition_id").distinct()) == [(0,), (1,)]
 
 
+def test_the_books_of_full_partitions_are_merged_by_many_tasks(in_place, tmp_path, monkeypatch):
+    few, manifest, fullest = replace(in_place, n_partitions=2), many_shelves(tmp_path), []
+    expected, merge_bags = few.run(manifest, f"{tmp_path}/whole", "pack_full"), tfidf.merge_bags
+
+    def watched(bags, group):
+        loads = bags.groupBy(F.spark_partition_id()).agg(F.count("terms").alias("n_books"))
+        fullest.append(max(tuples(loads, "n_books")))
+        return merge_bags(bags, group)
+
+    monkeypatch.setattr(tfidf, "merge_bags", watched)
+    with settings(few.spark, {limits.TASK_ROWS: "60"}):
+        index = few.run(manifest, f"{tmp_path}/dealt", "pack_full")
+    assert max(fullest) <= (75,)
+    assert tuples(index.shelf_weights()) == tuples(expected.shelf_weights())
+
+
 def test_an_index_records_what_each_partition_loaded(in_place, manifest_folder, tmp_path):
     work = in_place.run(manifest_folder, f"{tmp_path}/index", "pack").partition_work()
     size = {book: len(text) + len("*** START OF\n\n*** END OF") for book, text in BOOKS.items()}
