@@ -112,7 +112,8 @@ def write_posting_blocks(blocks: DataFrame, folder: str) -> DataFrame:
         "slot": _slot(),
         "bucket": (_slot() / _SLOTS_PER_FOLDER).cast("int"),
     }
-    ordered = scoped.withColumns(aids).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Ranges would need a sample, and so build every block twice. Many tasks share a large bucket.
+    ordered = scoped.withColumns(aids).hint("rebalance", "bucket").sortWithinPartitions(*order)
     ordered.write.options(**_POSTING_FILES).partitionBy("bucket").parquet(folder)
     return _read_blocks(blocks.sparkSession, folder).select(*blocks.columns)
 

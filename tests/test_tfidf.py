@@ -235,3 +235,17 @@ def test_groups_without_a_match_are_not_shuffled_per_query(spark, either_plan):
         for query in range(300)
         for shelf, key, _ in books
     ]
+
+
+def test_posting_blocks_are_built_only_once_to_be_saved(spark, tmp_path):
+    rows = [(key, f"w{key % 20}", 1.0) for key in range(100)]
+    index = frame(spark, rows, "entry_id long, term string, weight double")
+    blocks, n_built = postings.posting_blocks(index), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_built.add(len(batch))
+            yield batch
+
+    saved = write_posting_blocks(blocks.mapInArrow(counted, blocks.schema), f"{tmp_path}/blocks")
+    assert saved.count() == n_built.value == 20
