@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from evenshelf.llm import forest, near_duplicates, queries, queries_sql
+from evenshelf.llm import confirm, forest, near_duplicates, queries, queries_sql
 from evenshelf.llm.confirm import Confirmer
 from evenshelf.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from evenshelf.llm.shingles import shingle_sets
@@ -128,6 +128,22 @@ def test_only_the_first_of_each_group_is_kept_from_a_crowd_of_many_tiles(spark,
     assert [key for (key,) in tuples(kept, "doc_id")] == sorted({*templated_components(pages, 16)})
 
 
+@pytest.mark.parametrize("few_lanes", [0, 10**9])
+def test_grouping_strays_first_changes_no_result(spark, monkeypatch, few_lanes):
+    link_nearest, calls = Confirmer._link_nearest, []
+
+    def watched(*arguments):
+        calls.append(arguments)
+        return link_nearest(*arguments)
+
+    monkeypatch.setattr(Confirmer, "_link_nearest", watched)
+    monkeypatch.setattr(confirm, "_FEW_LANES", few_lanes)
+    pages = templated_pages(600)
+    kept = drop_near_duplicates(documents(spark, pages), 0.8)
+    assert [key for (key,) in tuples(kept, "doc_id")] == sorted({*templated_components(pages, 16)})
+    assert bool(calls) == (few_lanes == 0)
+
+
 def test_tiles_count_both_common_and_rare_shingles_exactly():
     def tile(first_id, n_own_words):
         owns = (numbered_words(1000 * n, 1000 * n + n_own_words(n)) for n in range(1, 41))
