@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenshelf import limits
+from evenshelf.functions.binding import fields_of
 from evenshelf.functions.numbers import highest_first
-from evenshelf.functions.text import STOP_WORDS
+from evenshelf.functions.text import STOP_WORDS, extract_terms, term_bag
 from evenshelf.operators.keyed import top_k
 from evenshelf.operators.skew import join_null_safe, lookup_table, size_in_memory, union_all
-from evenshelf.operators.tfidf import count_terms, document_frequency, term_frequency
+from evenshelf.operators.tfidf import document_frequency, term_frequency
 from evenshelf.scratch import materialize_measuring
 
 SCORE_DECIMALS = 9
@@ -33,8 +34,9 @@ class Searches:
     @classmethod
     def of(cls, queries: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> "Searches":
         """Prepare a table of ``query_id`` and ``query_text``."""
-        texts = queries.select("query_id", "query_text")
-        return cls._measure(count_terms(texts, "query_text", stop_words))
+        # Queries are too short to repay the Python workers that ``count_terms`` starts.
+        bag = term_bag(extract_terms(F.col("query_text"), stop_words))
+        return cls._measure(queries.select("query_id", fields_of(bag)))
 
     @classmethod
     def _measure(cls, bags: DataFrame) -> "Searches":

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenshelf.functions import text
+from evenshelf.operators.tfidf import count_terms
 from evenshelf.sources.rules import TextRules
 from tests import plain
-from tests.support import evaluate, frame
+from tests.support import evaluate, frame, plan_of, tuples
 
 RULES = TextRules(start_markers=("START", "BOTH"), end_markers=("END", "BOTH"))
 
@@ -40,6 +41,19 @@ def test_bags_count_every_term(spark):
         assert bag.n_terms == counts.total()
 
 
+def test_texts_counted_in_batches_equal_those_counted_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr("evenshelf.functions.bags._BYTES_AT_ONCE", 50)
+    # Made up for the test, with bytes that are deliberately not UTF-8.
+    rng, letters = random.Random(2), ["The ", "a", "Z", "_9", " ", "é", "İ", "\N{KELVIN SIGN}"]
+    pieces = [*map(str.encode, letters), b"\xe2", b"\xf0\x9f", b"\0", b"\r\n"]
+    bodies = [None, b"long" * 99, *(b"".join(rng.choices(pieces, k=n % 40)) for n in range(400))]
+    raw = frame(spark, enumerate(bodies), "key int, body binary")
+    texts = raw.withColumn("body", F.col("body").cast("string"))
+    one_by_one = texts.select("key", text.term_bag(text.extract_terms(F.col("body"))).alias("bag"))
+    assert tuples(count_terms(texts, "body")) == tuples(one_by_one, "key", "bag.*")
+    assert "lambdafunction" not in plan_of(count_terms(texts, "body"))
+
+
 def test_body_lies_between_the_markers(spark):
     bodies = {
         b"head\nSTART x\none\ntwo\nEND x\ntail": "one two",
