@@ -1,7 +1,7 @@
-"""Counting the terms of many texts at once, within one task."""
+"""Counting the terms of many texts at once, and adding up such counts, within one task."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -31,6 +31,22 @@ def text_bag(text: Column, stop_words: Collection[str]) -> Column:
     return count(F.coalesce(text.cast("string"), F.lit("")).cast("binary"))
 
 
+def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge rows of a group, ``terms`` and ``counts`` into one per group. Holds all of them."""
+    held = list(batches)
+    if not held:
+        return
+    groups, terms, counts = map(pa.concat_arrays, zip(*(batch.columns for batch in held)))
+    groups = groups.dictionary_encode(null_encoding="encode")
+    coded = terms.flatten().dictionary_encode(null_encoding="encode")
+    owners = groups.indices.to_numpy().repeat(terms.value_lengths().to_numpy())
+    pairs, places = np.unique(_paired(owners, coded.indices.to_numpy()), return_inverse=True)
+    sums = np.zeros(len(pairs), np.int64)
+    np.add.at(sums, places, counts.flatten().to_numpy().astype(np.int64))
+    merged = _by_owner(pairs, sums, coded.dictionary, len(groups.dictionary))
+    yield pa.record_batch([groups.dictionary, *merged], held[0].schema.names)
+
+
 def _count(texts: pa.Array, dropped: list[str]) -> pa.Array:
     spaced = pa.array([text.translate(_WORD_BYTES) for text in texts.to_pylist()], pa.binary())
     tokens = pc.ascii_split_whitespace(spaced.view(pa.string()))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenshelf import limits
-from evenshelf.functions.bags import text_bag
+from evenshelf.functions.bags import add_up, text_bag
 from evenshelf.functions.binding import fields_of
 from evenshelf.functions.numbers import highest_first, total
 from evenshelf.functions.text import STOP_WORDS, extract_terms
@@ -208,9 +208,23 @@ def group_term_counts(
 
 
 def merge_bags(bags: DataFrame, group: str) -> DataFrame:
-    """The same table as ``group_term_counts``, from documents that are already counted."""
-    counted = bags.select(group, F.inline_outer(F.arrays_zip("terms", "counts")).alias("term", "n"))
-    return counted.groupBy(group, "term").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    """The same table as ``group_term_counts``, from documents that are already counted.
+
+    A group that fits one task moves there as bags, and only a larger one term by term. The result
+    is materialized.
+    """
+    has_terms = F.size("counts") > 0
+    terms = F.when(has_terms, F.col("terms")).otherwise(F.array(F.lit(None))).alias("terms")
+    counts = F.when(has_terms, F.col("counts")).otherwise(F.array(F.lit(0))).alias("counts")
+    by_term = F.inline(F.arrays_zip("terms", "counts")).alias("term", "n")
+
+    light, heavy = _split_and_gather(bags.select(group, terms, counts), group)
+    schema = light.select(group, "terms", F.col("counts").cast("array<long>")).schema
+    merged = materialize(light.drop("_home").mapInArrow(add_up, schema)).select(group, by_term)
+    if heavy is None:
+        return merged
+    summed = heavy.select(group, by_term).groupBy(group, "term").agg(total("n").alias("n"))
+    return merged.unionByName(materialize(summed))
 
 
 def unit_length(index: DataFrame, key: str) -> DataFrame:

@@ -168,7 +168,7 @@ def text_tables(bags: DataFrame, n_counts: int) -> dict[str, DataFrame]:
 
 def shelf_tables(bags: DataFrame) -> dict[str, DataFrame]:
     """The weights of whole shelves, and the counts and frequencies that keep them refreshable."""
-    counts = materialize(tfidf.merge_bags(bags, "shelf_url"))
+    counts = tfidf.merge_bags(bags, "shelf_url")
     frequencies = materialize(tfidf.group_frequency(counts))
     weights = tfidf.weigh_groups(counts, frequencies, "shelf_url")
     return {"shelf_counts": counts, "shelf_frequencies": frequencies, "shelf_weights": weights}

@@ -4,6 +4,8 @@ Both remember the last change applied to each entry. So a feed may be applied tw
 in any order, and an old put never revives a deleted entry.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from evenshelf.operators.changes import is_put, screen_changes, unapplied_change
 from evenshelf.operators.skew import lookup_table
 from evenshelf.plans.indexing import in_shelf_buckets, stored_bags, text_tables
 from evenshelf.scratch import materialize, materialize_measuring
+from evenshelf.session import run_together
 from evenshelf.sources import files
 from evenshelf.sources.index_store import SavedIndex
 from evenshelf.sources.tables import SCHEMAS
@@ -124,8 +127,8 @@ def _reweighed_shelves(
 
     Every weight depends on the number of shelves and on a df, so none of them can be kept.
     """
-    counts = materialize(tfidf.merge_bags(bags, "shelf_url"))
-    withdrawn = tfidf.merge_bags(old_bags, "shelf_url")
+    merges = (partial(tfidf.merge_bags, some, "shelf_url") for some in (bags, old_bags))
+    counts, withdrawn = run_together(before.spark, *merges)
     differences = materialize(tfidf.group_frequency(counts, withdrawn))
     all_counts = before.shelf_counts().join(touched, "shelf_url", "left_anti").unionByName(counts)
     weights = tfidf.weigh_groups(all_counts, before.shelf_frequencies(differences), "shelf_url")

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,7 +11,7 @@ from evenshelf.scratch import materialize
 from evenshelf.sources import index_store
 from evenshelf.sources.inverted_index import read_postings, write_posting_blocks
 from tests import plain
-from tests.support import frame, plan_nodes, plan_of, tuples
+from tests.support import exchanged_columns, executed_plans, frame, plan_nodes, plan_of, tuples
 
 WORKED_BOOKS = [
     ("g1", 1, "The cat sat; the CAT ran."),
@@ -94,6 +95,21 @@ def test_weights_within_groups(spark, either_plan):
     assert tuples(narrowed) == tuples(index.where("term IN ('every', 'w3')").drop("rank"))
 
 
+def test_merged_bags_add_up_and_keep_termless_and_null_groups(spark, either_plan):
+    books = [*random_books(), (None, 97, "x x"), (None, 98, None), ("termless", 99, "the")]
+    counts = Counter((shelf, term) for shelf, _, body in books for term in plain.terms(body))
+    termless = {(shelf, None): 0 for shelf, _, body in books if not plain.terms(body)}
+    merged = tuples(tfidf.merge_bags(bags_of(spark, books), "shelf"))
+    assert Counter(merged) == Counter((*key, n) for key, n in {**counts, **termless}.items())
+    assert tfidf.merge_bags(bags_of(spark, []), "shelf").isEmpty()
+
+
+def test_small_groups_are_merged_without_moving_a_row_per_term(spark):
+    with executed_plans(spark) as plans:
+        tfidf.merge_bags(bags_of(spark, WORKED_BOOKS), "shelf").collect()
+    assert "shelf" in exchanged_columns(plans) and "term" not in exchanged_columns(plans)
+
+
 def test_corpus_weights_with_and_without_ranks(spark, either_plan):
     books = random_books()
     bags = bags_of(spark, books)
