@@ -186,17 +186,29 @@ def group_frequency(counts: DataFrame, withdrawn: DataFrame | None = None) -> Da
 def weigh_groups(
     counts: DataFrame, frequencies: DataFrame, group: str, k: int = KEPT_TERMS
 ) -> DataFrame:
-    """As ``tf_idf_across_groups``, for stored counts whose ``group_frequency`` is known."""
-    totals = counts.groupBy(group).agg(F.sum("n").alias("_n_terms"))
-    (totals, n_groups, n_bytes), lookup = run_together(
+    """As ``tf_idf_across_groups``, for stored counts whose ``group_frequency`` is known.
+
+    A group that fits one task is moved there and sorted once. A larger one is cut before it moves.
+    """
+    size, limit = F.col("_n_held"), limits.max_group_rows(counts.sparkSession)
+    totals = counts.groupBy(group).agg(F.sum("n").alias("_n_terms"), F.count("*").alias("_n_held"))
+    measures = F.count("*"), size_in_memory(totals), total(size), F.count_if(size > limit)
+    (totals, n_groups, n_bytes, n_postings, n_heavy), lookup = run_together(
         counts.sparkSession,
-        partial(materialize_measuring, totals, F.count("*"), size_in_memory(totals)),
+        partial(materialize_measuring, totals, *measures),
         lambda: TieredLookup.of(frequencies, ["term"], "df"),
     )
     weight = F.col("n") / F.col("_n_terms") * idf(F.lit(n_groups), F.col("df"))
     held = counts.where(F.col("term").isNotNull())
-    weights = lookup.attach(join_null_safe(held, sized_for_join(totals, n_bytes), [group], "left"))
-    return top_terms(weights.select(group, "term", weight.alias("weight")), [group], k)
+
+    def weights(of_groups: Column) -> DataFrame:
+        theirs = sized_for_join(totals.where(of_groups), n_bytes)
+        looked_up = lookup.attach(join_null_safe(held, theirs, [group], "inner"))
+        return looked_up.select(group, "term", weight.alias("weight"))
+
+    light = _gathered(weights(size <= limit), group, n_postings)
+    index = top_terms(light, ["_home", group], k).drop("_home")
+    return index.unionByName(top_terms(weights(size > limit), [group], k)) if n_heavy else index
 
 
 def group_term_counts(
@@ -239,10 +251,14 @@ def _split_and_gather(bags: DataFrame, group: str) -> tuple[DataFrame, DataFrame
 
 
 def _gathered(bags: DataFrame, group: str, n_postings: int) -> DataFrame:
-    n_tasks = max(full_width(bags, n_postings), tasks_needed(bags, n_postings))
+    n_tasks = _sorting_tasks(bags, n_postings)
     return bags.withColumn("_home", F.xxhash64(group)).repartition(n_tasks, "_home")
 
 
+def _sorting_tasks(bags: DataFrame, n_postings: int) -> int:
+    return max(full_width(bags, n_postings), tasks_needed(bags, n_postings))
+
+
 def _split_in_place(bags: DataFrame, key: str, group: str) -> tuple[DataFrame, DataFrame | None]:
     """The layout has evened out the partitions, so only a group beyond any one task is split.
 

@@ -130,6 +130,11 @@ def test_weights_across_groups_equal_those_of_the_joined_texts(spark, either_pla
     )
 
 
+def test_the_terms_of_small_groups_are_sorted_once(spark):
+    counts = tfidf.merge_bags(bags_of(spark, WORKED_BOOKS), "shelf")
+    assert plan_of(tfidf.tf_idf_across_groups(counts, "shelf")).count(" Sort [") == 1
+
+
 def test_unit_length_keeps_signs_and_zero_vectors(spark):
     index = frame(
         spark, [(1, "a", 3.0), (1, "b", -4.0), (2, "a", 0.0)], "key int, term string, weight double"
