@@ -6,21 +6,32 @@ shelf with the most votes.
 
 So that a book need not meet every shelf, the shelves are the leaves of a tree, in which a node has
 each term's highest vote below it. No shelf can then beat the tally of its ancestors. One greedy
-descent finds a good shelf, and a second one enters only the nodes that could match it. The winner
-is exactly that of counting all votes.
+descent finds a good shelf, and a second one enters only the other nodes that could match it. The
+winner is exactly that of counting all votes.
+
+A term's votes for all children of a node are one row, a *fork*. So a visit to a node joins and adds
+one row for each term of the book, however many children have that term.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenshelf.functions.numbers import floor_div
+from evenshelf.functions.numbers import floor_div, total
 from evenshelf.functions.text import STOP_WORDS
 from evenshelf.operators.keyed import top_k
-from evenshelf.operators.skew import lookup_table, with_offset
+from evenshelf.operators.skew import (
+    TieredLookup,
+    full_width,
+    lookup_table,
+    size_in_memory,
+    sized_for_join,
+    tasks_needed,
+    with_offset,
+)
 from evenshelf.operators.tfidf import count_terms, group_term_counts, term_frequency
 from evenshelf.scratch import materialize, materialize_measuring
 from evenshelf.sources.tables import save_all
@@ -29,17 +40,24 @@ FAN_OUT = 16
 
 # Votes are integers, so their sums do not depend on order and equal texts get equal suggestions.
 _VOTE_SCALE = 1_000_000
-_VOTES = "level int, parent long, node long, term string, vote long"
+_VOTE_BYTES = 8
+_FORKS = "level int, parent long, term string, votes array<int>"
 _SHELVES = "shelf_url string, n_books long, node long"
 
 
 @dataclass(frozen=True)
 class Shelver:
-    """The terms' ``votes`` for the nodes of every level, and the ``shelves``, which are level 0."""
+    """The terms' ``forks`` on every level, and the ``shelves``, which are the nodes of level 0."""
 
-    votes: DataFrame
+    forks: DataFrame
     shelves: DataFrame
 
+    @property
+    def votes(self) -> DataFrame:
+        """Every term's ``vote`` for each ``node`` that holds it, with its level and parent."""
+        votes = _by_child(self.forks, "votes", "vote")
+        return votes.select("level", "parent", "node", "term", F.col("vote").cast("long"))
+
     @classmethod
     def fit(
         cls, books: DataFrame, stop_words: Collection[str] = STOP_WORDS, fan_out: int = FAN_OUT
@@ -50,32 +68,37 @@ class Shelver:
         shelves, n_shelves = materialize_measuring(numbered, F.count("*"))
         n_levels = next(levels for levels in count(1) if fan_out**levels >= n_shelves)
 
-        counts = materialize(group_term_counts(books, "shelf_url", "body", stop_words).dropna())
+        counts = group_term_counts(books, "shelf_url", "body", stop_words).dropna()
         on_shelf = counts.groupBy("shelf_url").agg(F.sum("n").alias("on_shelf"))
-        of_term = counts.groupBy("term").agg(F.sum("n").alias("of_term"))
-        n_all = counts.agg(F.sum("n")).scalar()
+        of_term = counts.groupBy("term").agg(F.sum("n").alias("of_term"), F.count("*").alias("df"))
+        of_term = TieredLookup.of(of_term, ["term"], "df")
+        n_all, n_votes = of_term.table().agg(total("of_term"), total("df")).first()
         part = F.col("n") / (F.col("of_term") + 1)
         lift = (F.col("n") / F.col("on_shelf")) / (F.col("of_term") / n_all)
-        vote = F.ceil(part * F.log1p(lift) * _VOTE_SCALE).alias("vote")
+        vote = F.ceil(part * F.log1p(lift) * _VOTE_SCALE).cast("int").alias("vote")
         ancestors = F.array(*(floor_div(F.col("node"), fan_out**up) for up in range(n_levels)))
-        votes = (
-            counts.join(lookup_table(of_term), "term")
+        child = F.col("node") % fan_out
+        highest = (F.max(F.when(child == n, F.col("vote")).otherwise(0)) for n in range(fan_out))
+        forks = (
+            of_term.attach(counts)
             .join(lookup_table(on_shelf.join(shelves, "shelf_url")), "shelf_url")
-            .select("term", vote, F.posexplode(ancestors).alias("level", "node"))
-            .groupBy("level", floor_div(F.col("node"), fan_out).alias("parent"), "node", "term")
-            .agg(F.max("vote").alias("vote"))
+            .select("term", "node", vote)
+            .repartition(max(full_width(counts, n_votes), tasks_needed(counts, n_votes)), "term")
+            .select("term", "vote", F.posexplode(ancestors).alias("level", "node"))
+            .groupBy("level", floor_div(F.col("node"), fan_out).alias("parent"), "term")
+            .agg(F.array(*highest).alias("votes"))
         )
-        return cls(votes, shelves)
+        return cls(forks, shelves)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Shelver":
         """Reload a saved model."""
-        votes = spark.read.schema(_VOTES).parquet(f"{folder}/votes")
-        return cls(votes, spark.read.schema(_SHELVES).parquet(f"{folder}/shelves"))
+        forks = spark.read.schema(_FORKS).parquet(f"{folder}/forks")
+        return cls(forks, spark.read.schema(_SHELVES).parquet(f"{folder}/shelves"))
 
     def save(self, folder: str) -> None:
         """Save the model in a new folder."""
-        save_all(folder, votes=self.votes.sortWithinPartitions("level"), shelves=self.shelves)
+        save_all(folder, forks=self.forks.sortWithinPartitions("level"), shelves=self.shelves)
 
     def suggest(self, books: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
         """Replace the ``body`` of books, keyed by entry_id, with a ``suggested_shelf``.
@@ -84,15 +107,14 @@ class Shelver:
         shelf, and one without terms gets null.
         """
         bags = materialize(count_terms(books, "body", stop_words))
-        top_level = self.votes.agg(F.max("level")).first()[0] or 0
+        (fan_out,) = self.forks.select(F.size("votes")).first() or (1,)
+        size = size_in_memory(self.forks.drop("votes")) + F.count("*") * fan_out * _VOTE_BYTES
+        sizes = self.forks.groupBy("level").agg(size).collect() or [(0, 0)]
         levels = [
-            lookup_table(self.votes.where(F.col("level") == level).drop("level"))
-            for level in range(top_level, -1, -1)
+            sized_for_join(self.forks.where(F.col("level") == level).drop("level"), n_bytes)
+            for level, n_bytes in sorted(sizes, reverse=True)
         ]
-        bars = _descend(bags, levels, _best).select("entry_id", F.col("tally").alias("bar"))
-        contenders = _descend(
-            bags, levels, lambda tallies: tallies.join(bars, "entry_id").where("tally >= bar")
-        )
+        contenders = _contenders(bags, levels, fan_out)
 
         names = self.shelves.select("node", F.col("shelf_url").alias("winner"))
         winners = _best(contenders).join(names, "node").select("entry_id", "winner")
@@ -103,20 +125,40 @@ class Shelver:
         )
 
 
-def _descend(
-    bags: DataFrame, levels: list[DataFrame], choose: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Each book's ``tally`` for every leaf ``node`` that its chosen nodes lead to."""
+def _contenders(bags: DataFrame, levels: list[DataFrame], fan_out: int) -> DataFrame:
+    """Each book's ``tally`` for its greedy leaf ``node``, and for all leaves that match that."""
     bags = bags.select("entry_id", "n_terms", "terms", "counts")
-    visits = bags.withColumn("parent", F.lit(0).cast("long"))
-    for votes in levels:
-        cast = term_frequency(visits).join(votes, ["parent", "term"])
-        tally = F.sum(F.col("vote") * F.col("n")).alias("tally")
-        tallies = cast.groupBy("entry_id", "node").agg(tally)
-        chosen = materialize(choose(tallies).select(*tallies.columns))
-        visits = bags.join(chosen.select("entry_id", F.col("node").alias("parent")), "entry_id")
-    return chosen
-
-
-def _best(tallies: DataFrame) -> DataFrame:
-    return top_k(tallies, ["entry_id"], [F.desc("tally"), "node"], 1)
+    sums = F.array(*(F.sum(F.get("votes", child) * F.col("n")) for child in range(fan_out)))
+
+    def enter(chosen: DataFrame) -> DataFrame:
+        return bags.join(chosen.select("entry_id", F.col("node").alias("parent")), "entry_id")
+
+    def tally(visits: DataFrame, forks: DataFrame) -> DataFrame:
+        cast = term_frequency(visits).join(forks, ["term", "parent"])
+        summed = cast.groupBy("entry_id", "parent").agg(sums.alias("tallies"))
+        return _by_child(summed, "tallies", "tally").select("entry_id", "node", "tally")
+
+    visits, passed_over = bags.withColumn("parent", F.lit(0).cast("long")), []
+    for forks in levels:
+        ranked = materialize(_best(tally(visits, forks), fan_out))
+        passed_over.append(ranked.where("rank > 1").drop("rank"))
+        greedy = ranked.where("rank = 1").drop("rank")
+        visits = enter(greedy)
+
+    bars, rivals, n_rivals = greedy.select("entry_id", F.col("tally").alias("bar")), None, 0
+    for forks, tallies in zip(levels, passed_over):
+        if n_rivals:
+            tallies = tallies.unionByName(tally(enter(rivals), forks))
+        matching = tallies.join(bars, "entry_id").where("tally >= bar").drop("bar")
+        rivals, n_rivals = materialize_measuring(matching, F.count("*"))
+    return greedy.unionByName(rivals)
+
+
+def _by_child(rows: DataFrame, amounts: str, name: str) -> DataFrame:
+    """One row for each child ``node`` of a ``parent`` that has a positive one of the amounts."""
+    each = rows.select("*", F.posexplode(amounts).alias("child", name)).where(F.col(name) > 0)
+    return each.withColumn("node", F.col("parent") * F.size(amounts) + F.col("child"))
+
+
+def _best(tallies: DataFrame, k: int = 1) -> DataFrame:
+    return top_k(tallies, ["entry_id"], [F.desc("tally"), "node"], k)

@@ -215,8 +215,8 @@ def group_term_counts(
     documents: DataFrame, group: str, text: str, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """Count each group's terms from its texts. A null term with count 0 keeps termless groups."""
-    terms = F.explode_outer(extract_terms(F.col(text), stop_words)).alias("term")
-    return documents.select(group, terms).groupBy(group, "term").agg(F.count("term").alias("n"))
+    bags = count_terms(documents.select(group, F.col(text).alias("_text")), "_text", stop_words)
+    return merge_bags(materialize(bags), group)
 
 
 def merge_bags(bags: DataFrame, group: str) -> DataFrame:
