@@ -155,7 +155,9 @@ def tf_idf_within_groups(
     light, heavy = _split_in_place(bags, key, group) if home else _split_and_gather(bags, group)
     index = top_terms(_contending(_weigh_in_place(light, group), only), [key, "_home"], k)
     if heavy is not None:
-        spread = _contending(_weigh_by_join(heavy.drop("_home"), group), only).repartition(key)
+        weights = _contending(_weigh_by_join(heavy.drop("_home"), group), only)
+        n_postings = heavy.agg(total(F.size("counts"))).first()[0]
+        spread = weights.repartition(_sorting_tasks(heavy, n_postings), key)
         index = index.drop("_home").unionByName(top_terms(spread, [key], k))
     if only is None:
         return index.select(key, "term", group, "weight", "rank")

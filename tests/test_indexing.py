@@ -179,6 +179,17 @@ def test_a_partition_too_full_to_sort_is_weighed_by_many_tasks(spark, in_place,
     assert tuples(bags.select("partition_id").distinct()) == [(0,), (1,)]
 
 
+def test_a_sliced_shelf_is_ranked_by_as_many_tasks_as_it_needs(spark, in_place, tmp_path):
+    books = [(book, '"t"', file_url(book)) for book in (1, 2, 4)]
+    (tmp_path / "lines").write_text(manifest_line("hot", books * 200, 0))
+    few = replace(in_place, n_partitions=2)
+    bags = loaded_bags(few, f"{tmp_path}/lines", "slice")
+    with settings(spark, {limits.TASK_ROWS: "40"}):
+        weights = few.book_tables(bags)["weights"]
+    assert max(tuples(weights.groupBy(F.spark_partition_id()).count(), "count")) <= (100,)
+    assert tuples(weights) == tuples(few.book_tables(bags)["weights"])
+
+
 def test_the_books_of_full_partitions_are_merged_by_many_tasks(in_place, tmp_path, monkeypatch):
     few, manifest, fullest = replace(in_place, n_partitions=2), many_shelves(tmp_path), []
     expected, merge_bags = few.run(manifest, f"{tmp_path}/whole", "pack_full"), tfidf.merge_bags
