@@ -5,7 +5,7 @@ vectors pick the same term about as often as they are alike (Moulton and Jiang,
 consistent sampling and the Jaccard index of probability distributions", 2018). Sorting by a few
 such hashes puts similar documents side by side. Each of several orders is cut into blocks, so a
 popular term's bucket is split by the next hashes and never truncated, and within a block all
-cosines are exact.
+cosines are exact. A vector moves once for each order, so it travels packed.
 
 The many entries of one book could fill blocks by themselves. So every entry also tries the best
 neighbours that any entry of its book found. All of this is linear in the corpus.
@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from evenshelf.functions.binding import let
 from evenshelf.functions.numbers import floor_div, highest_first, total
+from evenshelf.models.packed_vectors import VectorPacker
 from evenshelf.operators.keyed import top_k
 from evenshelf.operators.skew import full_width, lookup_table, salted_join, with_offset
+from evenshelf.operators.tfidf import Vocabulary
 from evenshelf.scratch import materialize, materialize_measuring
 
 MIN_COSINE = 1e-6
@@ -42,28 +44,38 @@ _PAIRS = "book_id long, entry_id long, neighbour_id long, cosine double"
 
 
 def similar_books(
-    vectors: DataFrame, k: int = 5, n_orders: int = N_ORDERS, block_size: int = BLOCK_DOCUMENTS
+    vectors: DataFrame,
+    k: int = 5,
+    n_orders: int = N_ORDERS,
+    block_size: int = BLOCK_DOCUMENTS,
+    vocabulary: Vocabulary | None = None,
 ) -> DataFrame:
     """Up to ``k`` neighbours of each document: entry_id, neighbour_id, their true cosine and rank.
 
     ``vectors`` are unit vectors with an entry_id and a book_id. Copies of one book are never each
     other's neighbours. More orders or larger blocks find more true neighbours in the first pass.
+
+    Vectors that were weighed with a numbered ``vocabulary`` pack far smaller if it is given.
     """
     # Fixed-width hashes stand in for the terms, which makes every move and comparison cheaper.
     hashes = F.transform("terms", lambda term: F.xxhash64(term))
     vectors = vectors.withColumn("terms", hashes).repartition(full_width(vectors), "entry_id")
+    packer = VectorPacker.of(vocabulary)
+    packed = packer.pack("terms" if vocabulary is None else "numbers", "weights").alias("packed")
+    vectors = vectors.select("entry_id", "book_id", packed, _picks(n_orders).alias("picks"))
     vectors, n_documents = materialize_measuring(vectors, F.count("*"))
     blocks, n_blocks = _blocks(vectors, n_orders, block_size), -(-n_documents // block_size)
-    is_audited, true_sum = _audit(vectors, blocks, k)
+    vectors = vectors.drop("picks")
+    is_audited, true_sum = _audit(vectors, packer, blocks, k)
 
     found = None
     for meetings in _widening(blocks, n_orders, n_blocks):
         met = meetings.join(vectors, "entry_id").groupBy("order", "block", "partner")
-        pairs = met.applyInArrow(lambda block: _best_in_block(block, k), _PAIRS)
+        pairs = met.applyInArrow(lambda block: _best_in_block(block, packer, k), _PAIRS)
         if found is not None:
             pairs = pairs.unionByName(found.drop("rank"))
-        found = materialize(_nearest(pairs, ["book_id", "entry_id"], k))
-        tried = _tried_for_whole_book(vectors, found, k)
+        found = materialize(_nearest(pairs.repartition("entry_id"), ["book_id", "entry_id"], k))
+        tried = _tried_for_whole_book(vectors, packer, found, k)
         nearest, found_sum = materialize_measuring(
             _nearest(found.unionByName(tried, allowMissingColumns=True), ["entry_id"], k),
             total(F.when(is_audited, F.col("cosine"))),
@@ -73,7 +85,9 @@ def similar_books(
     return nearest
 
 
-def _audit(vectors: DataFrame, blocks: DataFrame, k: int) -> tuple[Column, float]:
+def _audit(
+    vectors: DataFrame, packer: VectorPacker, blocks: DataFrame, k: int
+) -> tuple[Column, float]:
     """Which entries are in the sample, and the sum of their true best cosines."""
     sample = vectors.orderBy(F.xxhash64("entry_id")).limit(AUDITED_DOCUMENTS).toArrow()
     shared = vectors.sparkSession.sparkContext.broadcast(sample)
@@ -81,7 +95,7 @@ def _audit(vectors: DataFrame, blocks: DataFrame, k: int) -> tuple[Column, float
     def best_for_sample(block: pa.Table) -> pa.Table:
         own = shared.value
         others = block.filter(~np.isin(block["entry_id"], own["entry_id"])).select(own.column_names)
-        return _best_in_block(pa.concat_tables([own, others.cast(own.schema)]), k, len(own))
+        return _best_in_block(pa.concat_tables([own, others.cast(own.schema)]), packer, k, len(own))
 
     once = blocks.where(F.col("order") == 0).join(vectors, "entry_id")
     best = _nearest(once.groupBy("block").applyInArrow(best_for_sample, _PAIRS), ["entry_id"], k)
@@ -110,8 +124,8 @@ def _widening(blocks: DataFrame, n_orders: int, n_blocks: int) -> Iterator[DataF
         reach = end
 
 
-def _blocks(vectors: DataFrame, n_orders: int, block_size: int) -> DataFrame:
-    """Every entry's ``block`` in each ``order``."""
+def _picks(n_orders: int) -> Column:
+    """The hashes of a vector, of which each order sorts by a few."""
 
     def picked_term(seed: Column) -> Column:
         def finish(term: Column, weight: Column) -> Column:
@@ -124,21 +138,26 @@ def _blocks(vectors: DataFrame, n_orders: int, block_size: int) -> DataFrame:
         return F.xxhash64(let(F.zip_with("terms", "weights", finish), first), -seed)
 
     seeds = F.sequence(F.lit(1), F.lit(n_orders + _HASHES_PER_ORDER - 1))
-    picks = materialize(vectors.select("entry_id", F.transform(seeds, picked_term).alias("picks")))
+    return F.transform(seeds, picked_term)
+
+
+def _blocks(picks: DataFrame, n_orders: int, block_size: int) -> DataFrame:
+    """Every entry's ``block`` in each ``order``."""
     keys = F.array(*(F.slice("picks", order + 1, _HASHES_PER_ORDER) for order in range(n_orders)))
     keyed = picks.select("entry_id", F.posexplode(keys).alias("order", "key"))
     placed = with_offset(keyed, ["order"], ["key", "entry_id"], "place")
     return placed.select("entry_id", "order", floor_div(F.col("place"), block_size).alias("block"))
 
 
-def _best_in_block(block: pa.Table, k: int, n_searchers: int | None = None) -> pa.Table:
+def _best_in_block(
+    block: pa.Table, packer: VectorPacker, k: int, n_searchers: int | None = None
+) -> pa.Table:
     """The ``k`` best within the block for each of its rows, or for the first ``n_searchers``."""
     ids, books = block["entry_id"].to_numpy(), block["book_id"].to_numpy()
-    terms, weights = (block[name].combine_chunks() for name in ("terms", "weights"))
-    _, term, n_holders = np.unique(terms.flatten(), return_inverse=True, return_counts=True)
+    row, term, weight = packer.unpack(block["packed"].combine_chunks())
+    _, term, n_holders = np.unique(term, return_inverse=True, return_counts=True)
     # Column 0 collects the terms that only one document has, which add to no cosine.
     column = (np.cumsum(n_holders > 1) * (n_holders > 1))[term]
-    row, weight = terms.value_parent_indices().to_numpy(), weights.flatten().to_numpy()
     cosines = np.zeros((len(ids[:n_searchers]), len(ids)))
     for start in range(1, column.max() + 1, _TERMS_AT_ONCE):
         within = (column >= start) & (column < start + _TERMS_AT_ONCE)
@@ -147,22 +166,27 @@ def _best_in_block(block: pa.Table, k: int, n_searchers: int | None = None) -> p
         cosines += matrix[:n_searchers] @ matrix.T
 
     cosines[books[:n_searchers, None] == books] = 0
-    ranked = np.lexsort((np.broadcast_to(ids, cosines.shape), -cosines.round(COSINE_DECIMALS)))
-    own, other = np.arange(len(ranked)).repeat(ranked[:, :k].shape[1]), ranked[:, :k].ravel()
+    by_id, searchers, best = np.argsort(ids), np.arange(len(cosines)), []
+    unpicked = cosines.take(by_id, axis=1).round(COSINE_DECIMALS)
+    for _ in range(min(k, len(ids))):
+        best.append(unpicked.argmax(axis=1))
+        unpicked[searchers, best[-1]] = -np.inf
+    own, other = np.tile(searchers, len(best)), by_id[np.array(best, int).ravel()]
     columns = [books[own], ids[own], ids[other], cosines[own, other]]
     return pa.table(columns, ["book_id", "entry_id", "neighbour_id", "cosine"])
 
 
-def _tried_for_whole_book(vectors: DataFrame, found: DataFrame, k: int) -> DataFrame:
+def _tried_for_whole_book(
+    vectors: DataFrame, packer: VectorPacker, found: DataFrame, k: int
+) -> DataFrame:
     of_book = _nearest(found, ["book_id"], k).select("book_id", "neighbour_id")
     pairs = vectors.join(lookup_table(of_book), "book_id").select("entry_id", "neighbour_id")
     untried = materialize(pairs.join(found, ["entry_id", "neighbour_id"], "left_anti"))
-    maps = vectors.select("entry_id", F.map_from_arrays("terms", "weights").alias("own"))
-    others = maps.toDF("neighbour_id", "other")
+    own = vectors.select("entry_id", F.col("packed").alias("own"))
+    others = own.toDF("neighbour_id", "other")
     halves = salted_join(untried, others, "neighbour_id", _PAIRS_PER_TASK)
-    products = F.map_values(F.map_zip_with("own", "other", lambda _, x, y: x * y))
-    dot = F.aggregate(products, F.lit(0.0), lambda so_far, xy: F.coalesce(so_far + xy, so_far))
-    return halves.join(maps, "entry_id").select("entry_id", "neighbour_id", dot.alias("cosine"))
+    cosine = packer.dot("own", "other").alias("cosine")
+    return halves.join(own, "entry_id").select("entry_id", "neighbour_id", cosine)
 
 
 def _nearest(pairs: DataFrame, searcher: list[str], k: int) -> DataFrame:

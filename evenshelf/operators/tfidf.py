@@ -30,6 +30,7 @@ from evenshelf.operators.skew import (
     sized_for_join,
     split_heavy,
     tasks_needed,
+    with_offset,
 )
 from evenshelf.scratch import materialize, materialize_measuring
 from evenshelf.session import run_together
@@ -46,10 +47,27 @@ class Vocabulary:
     n_documents: int
     frequencies: DataFrame
 
+    @classmethod
+    def of(cls, bags: DataFrame) -> "Vocabulary":
+        """The vocabulary of the corpus that some bags form."""
+        return cls(bags.count(), document_frequency(bags))
+
+    @property
+    def numbering(self) -> list[str]:
+        """The column that ``numbered`` adds, if it is there."""
+        return [name for name in self.frequencies.columns if name == "number"]
+
     @cached_property
     def lookup(self) -> TieredLookup:
         """The frequencies, prepared once for any number of joins."""
-        return TieredLookup.of(self.frequencies.select("term", "df"), ["term"], "df")
+        frequencies = self.frequencies.select("term", "df", *self.numbering)
+        return TieredLookup.of(frequencies, ["term"], "df")
+
+    def numbered(self) -> "Vocabulary":
+        """Give each term a ``number``, from 0 for the most frequent, which its weights carry."""
+        frequencies = materialize(self.frequencies.select("term", "df"))
+        numbers = with_offset(frequencies, [], [F.desc("df"), "term"], "number")
+        return Vocabulary(self.n_documents, materialize(numbers))
 
     def with_idf(self) -> DataFrame:
         """The frequencies with each term's inverse document frequency as ``idf``."""
@@ -114,7 +132,9 @@ def weigh(
     def weights(some_bags: DataFrame) -> DataFrame:
         terms = term_frequency(some_bags.where(F.lit(vocabulary.n_documents > 0)))
         looked_up = vocabulary.lookup.attach(terms)
-        return looked_up.select(key, "term", df.alias("df"), weight.alias("weight"))
+        return looked_up.select(
+            key, "term", df.alias("df"), weight.alias("weight"), *vocabulary.numbering
+        )
 
     if ranked:
         return top_terms(weights(bags).repartition(key), [key], k)
@@ -123,10 +143,18 @@ def weigh(
     return weights(bags.where(~too_long)).unionByName(cut)
 
 
-def tf_idf(bags: DataFrame, key: str, k: int = KEPT_TERMS, ranked: bool = False) -> DataFrame:
-    """Weigh documents against the corpus that they form. Gives ``key``, term and weight."""
-    vocabulary = Vocabulary(bags.count(), document_frequency(bags))
-    return weigh(bags, key, vocabulary, k, ranked).drop("df")
+def tf_idf(
+    bags: DataFrame,
+    key: str,
+    k: int = KEPT_TERMS,
+    ranked: bool = False,
+    vocabulary: Vocabulary | None = None,
+) -> DataFrame:
+    """Weigh documents against the corpus that they form. Gives ``key``, term and weight.
+
+    Pass that corpus's ``vocabulary`` if it is already at hand.
+    """
+    return weigh(bags, key, vocabulary or Vocabulary.of(bags), k, ranked).drop("df")
 
 
 def tf_idf_within_groups(

@@ -11,13 +11,19 @@ from evenshelf.operators.skew import TieredLookup
 
 
 def unit_vectors(index: DataFrame, key: str) -> DataFrame:
-    """Gather a cut index into vectors of length 1, without the documents that weigh all zero."""
-    entries = F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("entries")
+    """Gather a cut index into vectors of length 1, without the documents that weigh all zero.
+
+    If the index gives each term's ``number``, the vectors have their ``numbers`` too.
+    """
+    numbering = [name for name in index.columns if name == "number"]
+    numbers = [F.col("entries")[name].alias("numbers") for name in numbering]
+    entries = F.sort_array(F.collect_list(F.struct("term", "weight", *numbering))).alias("entries")
     gathered = index.where(F.col("weight") != 0).groupBy(key).agg(entries)
     weights = F.col("entries.weight")
     length = F.sqrt(F.aggregate(weights, F.lit(0.0), lambda squares, w: squares + w * w))
     scaled = let(length, lambda by: F.transform(weights, lambda w: w / by))
-    return gathered.select(key, F.col("entries.term").alias("terms"), scaled.alias("weights"))
+    terms = F.col("entries.term").alias("terms")
+    return gathered.select(key, terms, scaled.alias("weights"), *numbers)
 
 
 def fingerprint() -> Column:

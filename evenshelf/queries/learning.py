@@ -7,7 +7,7 @@ from evenshelf.models import neighbours
 from evenshelf.models.clusters import cluster_vectors
 from evenshelf.models.shelver import Shelver
 from evenshelf.models.topics import fit_topics
-from evenshelf.operators.tfidf import tf_idf
+from evenshelf.operators.tfidf import Vocabulary, tf_idf
 from evenshelf.operators.vectors import unit_vectors
 from evenshelf.queries import inputs
 from evenshelf.scratch import new_folder
@@ -19,7 +19,10 @@ PROPOSED_SHELVES = 16
 def similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every book, about the five most similar other books."""
     books = read_table(spark, data_dir, "shelf_texts").select("entry_id", "book_id")
-    return neighbours.similar_books(_vectors(spark, data_dir).join(books, "entry_id"))
+    bags = inputs.bags(spark, data_dir)
+    vocabulary = Vocabulary.of(bags).numbered()
+    vectors = unit_vectors(tf_idf(bags, "entry_id", vocabulary=vocabulary), "entry_id")
+    return neighbours.similar_books(vectors.join(books, "entry_id"), vocabulary=vocabulary)
 
 
 def cluster_books(spark: SparkSession, data_dir: str) -> DataFrame:
