@@ -8,6 +8,7 @@ The operators start from *bags*: one row per document with its counted terms (se
 They read their bags more than once, so pass bags that are materialized or saved.
 """
 
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -26,10 +27,11 @@ from evenshelf.operators.skew import (
     attach,
     full_width,
     join_null_safe,
+    row_bytes,
     size_in_memory,
     sized_for_join,
+    sorting_tasks,
     split_heavy,
-    tasks_needed,
     with_offset,
 )
 from evenshelf.scratch import materialize, materialize_measuring
@@ -39,6 +41,10 @@ KEPT_TERMS = 500
 WEIGHT_DECIMALS = 12
 BAG_COLUMNS = ("n_terms", "terms", "counts")
 
+# What a sort holds for one term of a document beside the names of the document and of its group:
+# the term, a few numbers and the sort's own pointer.
+_POSTING_BYTES = 96
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -180,12 +186,16 @@ def tf_idf_within_groups(
     is_long = (F.size("terms") > k).alias("_is_long")
     place = (F.col(home) if home else F.xxhash64(group)).alias("_home")
     bags = bags.select(key, group, *BAG_COLUMNS, is_long, place)
-    light, heavy = _split_in_place(bags, key, group) if home else _split_and_gather(bags, group)
+    if home:
+        light, heavy = _split_in_place(bags, key, group)
+    else:
+        light, heavy, _ = split_heavy(bags, [group], F.size("counts") + 1)
+    if not home or _is_crowded(light, key, group):
+        light = _gathered(light, group, _weighing_tasks(light, key, group))
     index = top_terms(_contending(_weigh_in_place(light, group), only), [key, "_home"], k)
     if heavy is not None:
         weights = _contending(_weigh_by_join(heavy.drop("_home"), group), only)
-        n_postings = heavy.agg(total(F.size("counts"))).first()[0]
-        spread = weights.repartition(_sorting_tasks(heavy, n_postings), key)
+        spread = weights.repartition(_weighing_tasks(heavy, key, group), key)
         index = index.drop("_home").unionByName(top_terms(spread, [key], k))
     if only is None:
         return index.select(key, "term", group, "weight", "rank")
@@ -236,7 +246,7 @@ def weigh_groups(
         looked_up = lookup.attach(join_null_safe(held, theirs, [group], "inner"))
         return looked_up.select(group, "term", weight.alias("weight"))
 
-    light = _gathered(weights(size <= limit), group, n_postings)
+    light = _gathered(weights(size <= limit), group, sorting_tasks(counts, n_postings))
     index = top_terms(light, ["_home", group], k).drop("_home")
     return index.unionByName(top_terms(weights(size > limit), [group], k)) if n_heavy else index
 
@@ -277,34 +287,40 @@ def unit_length(index: DataFrame, key: str) -> DataFrame:
 
 def _split_and_gather(bags: DataFrame, group: str) -> tuple[DataFrame, DataFrame | None]:
     light, heavy, n_postings = split_heavy(bags, [group], F.size("terms") + 1)
-    return _gathered(light, group, n_postings), heavy
+    return _gathered(light, group, sorting_tasks(bags, n_postings)), heavy
 
 
-def _gathered(bags: DataFrame, group: str, n_postings: int) -> DataFrame:
-    n_tasks = _sorting_tasks(bags, n_postings)
+def _gathered(bags: DataFrame, group: str, n_tasks: int) -> DataFrame:
     return bags.withColumn("_home", F.xxhash64(group)).repartition(n_tasks, "_home")
 
 
-def _sorting_tasks(bags: DataFrame, n_postings: int) -> int:
-    return max(full_width(bags, n_postings), tasks_needed(bags, n_postings))
+def _sorting_load(bags: DataFrame, key: str, group: str) -> Column:
+    """An aggregate for how many tasks the bags fill, as every term repeats its key and group."""
+    spark, n_rows = bags.sparkSession, F.size("counts") + 1
+    n_bytes = n_rows * (row_bytes(bags.select(key, group)) + _POSTING_BYTES)
+    by_rows = total(n_rows) / limits.max_task_rows(spark)
+    return F.greatest(by_rows, total(n_bytes) / limits.max_sort_bytes(spark))
 
 
-def _split_in_place(bags: DataFrame, key: str, group: str) -> tuple[DataFrame, DataFrame | None]:
-    """The layout has evened out the partitions, so only a group beyond any one task is split.
+def _weighing_tasks(bags: DataFrame, key: str, group: str) -> int:
+    n_postings, load = bags.agg(total(F.size("counts")), _sorting_load(bags, key, group)).first()
+    return max(full_width(bags, n_postings), math.ceil(load))
 
-    A layout has no more partitions for a larger corpus. Once they are too full to be sorted, their
-    groups are dealt out anew, each still whole.
-    """
+
+def _is_crowded(bags: DataFrame, key: str, group: str) -> bool:
+    """Whether a home is too full to be sorted. A layout has no more of them for a larger corpus."""
+    loads = bags.groupBy("_home").agg(_sorting_load(bags, key, group).alias("load"))
+    return (loads.agg(F.max("load")).first()[0] or 0) > 1
+
+
+def _split_in_place(bags: DataFrame, key: str, group: str) -> tuple[DataFrame, DataFrame | None]:
+    """The layout has evened out the partitions, so only a group beyond any one task is split."""
     has_home, too_many = F.col("_home").isNotNull(), limits.max_group_rows(bags.sparkSession) + 1
     # The counts are as many as the terms, and a far narrower column to read.
     size = F.when(has_home, F.size("counts") + 1).otherwise(too_many)
     light, heavy, _ = split_heavy(bags, [group], size, stragglers=False)
     if heavy is not None:
         light, heavy = light.where(has_home), materialize(heavy.repartition(full_width(bags), key))
-    loads = light.groupBy("_home").agg(F.sum(size).alias("load"))
-    n_postings, fullest = loads.agg(total("load"), F.max("load")).first()
-    if tasks_needed(bags, fullest or 0) > 1:
-        light = _gathered(light, group, n_postings)
     return light, heavy
 
 

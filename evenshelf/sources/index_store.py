@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenshelf.functions.numbers import total
 from evenshelf.operators.keyed import in_order
-from evenshelf.operators.skew import lookup_table
+from evenshelf.operators.skew import lookup_table, sorting_tasks
 from evenshelf.operators.tfidf import Vocabulary
 from evenshelf.scratch import materialize
 from evenshelf.sources import files
@@ -207,12 +208,13 @@ def write_records(
     if replace and files.exists(spark, folder):
         folder = f"{folder}/{_EDITION}{len(_editions(spark, folder)) + 2:06d}"
     owners = documents.select("entry_id", "shelf_url", "title")
-    _with_maps(owners, weights, "entry_id").write.json(folder)
+    _with_maps(owners, weights, "entry_id", _most_weights(documents, weights)).write.json(folder)
 
 
 def write_shelf_records(shelves: DataFrame, shelf_weights: DataFrame, folder: str) -> None:
-    """As ``write_records``, with one line per shelf."""
-    _with_maps(shelves.select("shelf_url"), shelf_weights, "shelf_url").write.json(folder)
+    """As ``write_records``, with one line per shelf. The weights are scanned twice."""
+    owners = shelves.select("shelf_url")
+    _with_maps(owners, shelf_weights, "shelf_url", shelf_weights.count()).write.json(folder)
 
 
 def read_records(spark: SparkSession, folder: str, schema: str = RECORDS) -> DataFrame:
@@ -240,7 +242,17 @@ def _editions(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in names if name.startswith(_EDITION)]
 
 
-def _with_maps(owners: DataFrame, weights: DataFrame, key: str) -> DataFrame:
+def _most_weights(documents: DataFrame, weights: DataFrame) -> int:
+    """Term counts bound the number of weights, which then need not be computed to be counted."""
+    if "counts" in documents.columns:
+        return documents.agg(total(F.size("counts"))).first()[0]
+    return weights.count()
+
+
+def _with_maps(owners: DataFrame, weights: DataFrame, key: str, n_weights: int) -> DataFrame:
+    """Collecting and joining both sort the weights, so more weights get more tasks."""
+    n_tasks = sorting_tasks(weights, n_weights)
+    owners, weights = owners.repartition(n_tasks, key), weights.repartition(n_tasks, key)
     ranked = in_order(F.struct("term", "weight"), ["rank"])
     maps = weights.groupBy(key).agg(F.map_from_entries(ranked).alias("weights"))
     records = owners.join(maps, key, "left")

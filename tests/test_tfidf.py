@@ -6,12 +6,21 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from evenshelf import limits
 from evenshelf.operators import postings, search, tfidf
 from evenshelf.scratch import materialize
 from evenshelf.sources import index_store
 from evenshelf.sources.inverted_index import read_postings, write_posting_blocks
 from tests import plain
-from tests.support import exchanged_columns, executed_plans, frame, plan_nodes, plan_of, tuples
+from tests.support import (
+    exchanged_columns,
+    executed_plans,
+    frame,
+    plan_nodes,
+    plan_of,
+    settings,
+    tuples,
+)
 
 WORKED_BOOKS = [
     ("g1", 1, "The cat sat; the CAT ran."),
@@ -95,6 +104,19 @@ def test_weights_within_groups(spark, either_plan):
     assert tuples(narrowed) == tuples(index.where("term IN ('every', 'w3')").drop("rank"))
 
 
+@pytest.mark.parametrize("group_rows", ["1", "100"])
+def test_groups_with_long_names_are_weighed_by_more_tasks(spark, group_rows):
+    def weighed(name):
+        bags = bags_of(spark, [(f"{name}{key}", key, "cat sat cat") for key in range(3000)])
+        small = {limits.SORT_BYTES: "200000", limits.GROUP_ROWS: group_rows}
+        with settings(spark, small):
+            return tfidf.tf_idf_within_groups(bags, "entry_id", "shelf").drop("shelf")
+
+    wide = materialize(weighed("s" * 1000))
+    assert max(tuples(wide.groupBy(F.spark_partition_id()).count(), "count")) <= (250,)
+    assert tuples(wide) == tuples(weighed("s"))
+
+
 def test_merged_bags_add_up_and_keep_termless_and_null_groups(spark, either_plan):
     books = [*random_books(), (None, 97, "x x"), (None, 98, None), ("termless", 99, "the")]
     counts = Counter((shelf, term) for shelf, _, body in books for term in plain.terms(body))
@@ -170,6 +192,20 @@ def test_records_reload_without_loss_and_replace_only_on_request(spark, tmp_path
     assert tuples(index_store.read_records(spark, folder)) == [second]
 
 
+@pytest.mark.parametrize("write", [index_store.write_records, index_store.write_shelf_records])
+def test_many_weights_are_gathered_into_records_by_many_tasks(spark, tmp_path, write):
+    bags = bags_of(spark, [(f"s{key}", key, "cat sat cat") for key in range(300)])
+    weights = materialize(tfidf.tf_idf_within_groups(bags, "entry_id", "shelf"))
+    named = {"shelf_url": F.col("shelf"), "title": F.lit("t")}
+    with settings(spark, {limits.TASK_ROWS: "16"}):
+        write(bags.withColumns(named), weights.withColumns(named), f"{tmp_path}/records")
+    parts = [part.read_text().splitlines() for part in tmp_path.glob("records/part-*")]
+    assert sum(map(len, parts)) == 300 and max(map(len, parts)) <= 20
+    expected = pytest.approx(plain.tf_idf({0: "cat sat cat"})[0])
+    records = index_store.read_records(spark, f"{tmp_path}/records").collect()
+    assert all(record.weights == expected for record in records)
+
+
 def test_posting_blocks_of_a_hot_term(spark, tmp_path, either_plan):
     rows = [("hot", key * key, key / 2) for key in range(21)] + [("rare", 5, -1.0)]
     index = frame(spark, rows[::-1], "term string, entry_id long, weight double")
