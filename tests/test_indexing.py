@@ -33,6 +33,11 @@ from tests.support import (
 
 BOOKS = {1: "cat sat cat", 2: "dog sat", 3: "bird", 4: "fish cat"}
 SHELVES = {"pets": [1, 2, 3, 99], "water": [4], "sky": [3, 3], "bare": []}
+NO_SMALL_TABLES = {
+    limits.BROADCAST_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
+}
 
 
 def book_files(spark):
@@ -206,6 +211,13 @@ def test_the_books_of_full_partitions_are_merged_by_many_tasks(in_place, tmp_pat
     assert tuples(index.shelf_weights()) == tuples(expected.shelf_weights())
 
 
+def test_weights_meet_their_books_without_being_sorted(spark, odd_dir):
+    with settings(spark, NO_SMALL_TABLES):
+        weights = indexing.index_books(spark, odd_dir)
+        assert "Sort" not in plan_of(weights)
+        assert_same_table(weights.toArrow(), run_sql(indexing_sql.BOOK_WEIGHTS, odd_dir))
+
+
 def test_an_index_records_what_each_partition_loaded(in_place, manifest_folder, tmp_path):
     work = in_place.run(manifest_folder, f"{tmp_path}/index", "pack").partition_work()
     size = {book: len(text) + len("*** START OF\n\n*** END OF") for book, text in BOOKS.items()}
