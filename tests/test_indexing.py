@@ -218,6 +218,30 @@ def test_weights_meet_their_books_without_being_sorted(spark, odd_dir):
         assert_same_table(weights.toArrow(), run_sql(indexing_sql.BOOK_WEIGHTS, odd_dir))
 
 
+def test_a_hot_shelf_in_one_file_is_counted_by_many_tasks(spark, in_place, tmp_path, monkeypatch):
+    books = [(book, '"t"', file_url(book)) for book in (1, 2, 4)]
+    (tmp_path / "lines").write_text(manifest_line("hot", books * 200, 0))
+    bags, fullest = loaded_bags(in_place, f"{tmp_path}/lines", "skew"), []
+    expected, frequency = tuples(in_place.book_tables(bags)["weights"]), tfidf.document_frequency
+
+    def watched(bags, scope):
+        fullest.append(max(tuples(bags.groupBy(F.spark_partition_id()).count(), "count")))
+        return frequency(bags, scope)
+
+    monkeypatch.setattr(tfidf, "document_frequency", watched)
+    with settings(spark, {limits.GROUP_ROWS: "100", limits.TASK_ROWS: "100"}):
+        assert tuples(in_place.book_tables(bags)["weights"]) == expected
+    assert max(fullest) <= (60,)
+
+
+def test_the_books_of_one_large_manifest_file_are_read_back_by_many_tasks(in_place, tmp_path):
+    small = {limits.SORT_BYTES: "20000", "spark.sql.files.maxPartitionBytes": "2000"}
+    with settings(in_place.spark, small):
+        bags = loaded_bags(in_place, many_shelves(tmp_path), "skew")
+        assert bags.rdd.getNumPartitions() > 1
+    assert tuples(bags.groupBy("partition_id").count()) == [(0, 600)]
+
+
 def test_an_index_records_what_each_partition_loaded(in_place, manifest_folder, tmp_path):
     work = in_place.run(manifest_folder, f"{tmp_path}/index", "pack").partition_work()
     size = {book: len(text) + len("*** START OF\n\n*** END OF") for book, text in BOOKS.items()}
