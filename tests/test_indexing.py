@@ -218,6 +218,13 @@ def test_weights_meet_their_books_without_being_sorted(spark, odd_dir):
         assert_same_table(weights.toArrow(), run_sql(indexing_sql.BOOK_WEIGHTS, odd_dir))
 
 
+def test_weights_meet_their_places_on_crawled_shelves_without_being_sorted(spark, odd_dir):
+    with settings(spark, NO_SMALL_TABLES):
+        weights = indexing.index_from_pages(spark, odd_dir)
+        assert "Sort" not in plan_of(weights)
+        assert_same_table(weights.toArrow(), run_sql(indexing_sql.CRAWLED_BOOK_WEIGHTS, odd_dir))
+
+
 def test_a_hot_shelf_in_one_file_is_counted_by_many_tasks(spark, in_place, tmp_path, monkeypatch):
     books = [(book, '"t"', file_url(book)) for book in (1, 2, 4)]
     (tmp_path / "lines").write_text(manifest_line("hot", books * 200, 0))

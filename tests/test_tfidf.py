@@ -117,6 +117,14 @@ def test_groups_with_long_names_are_weighed_by_more_tasks(spark, group_rows):
     assert tuples(wide) == tuples(weighed("s"))
 
 
+def test_a_group_within_the_row_limit_is_split_if_it_overfills_a_sort(spark):
+    bags = bags_of(spark, [("hot", key, f"cat w{key % 7}") for key in range(1000)])
+    with settings(spark, {limits.SORT_BYTES: "50000"}):
+        index = materialize(tfidf.tf_idf_within_groups(bags, "entry_id", "shelf"))
+    assert max(tuples(index.groupBy(F.spark_partition_id()).count(), "count")) <= (500,)
+    assert tuples(index) == tuples(tfidf.tf_idf_within_groups(bags, "entry_id", "shelf"))
+
+
 def test_merged_bags_add_up_and_keep_termless_and_null_groups(spark, either_plan):
     books = [*random_books(), (None, 97, "x x"), (None, 98, None), ("termless", 99, "the")]
     counts = Counter((shelf, term) for shelf, _, body in books for term in plain.terms(body))
