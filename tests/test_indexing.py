@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 
 import pytest
@@ -308,6 +309,20 @@ def test_the_callers_weight_decides_who_shares_a_partition(indexer, manifest_fol
     assert dict(tuples(documents, "shelf_url", "partition_id")) == {"water": 0, "pets": 1, "sky": 1}
 
 
+def test_a_partition_that_the_callers_weight_overfills_is_stored_unsorted(in_place, tmp_path):
+    weight = F.when(F.col("shelf_url").isin("s0", "s1", "s2"), 1000).otherwise(1)
+    own, manifest = replace(in_place, n_partitions=4, shelf_weight=weight), many_shelves(tmp_path)
+    expected = own.run(manifest, f"{tmp_path}/bucketed", "pack")
+    half_of_all = {limits.SORT_BYTES: "75000"}
+    with settings(own.spark, half_of_all), executed_plans(own.spark) as plans:
+        index = own.run(manifest, f"{tmp_path}/streamed", "pack")
+    loading = "\n".join(plan for plan in plans if "raw_bytes" in plan)
+    sorts = re.findall(r"\(\d+\) Sort.*\nInput .*", loading)
+    assert sorts and not any(" terms#" in sort for sort in sorts)
+    assert tuples(index.documents()) == tuples(expected.documents())
+    assert tuples(index.weights()) == tuples(expected.weights())
+
+
 def test_a_run_packed_by_learned_cost_is_even_and_gives_the_same_index(spark, either_dir):
     shelves = indexing.index_by_learned_cost(spark, either_dir).toArrow()
     for sql in (indexing_sql.SHELF_TOTALS, layout_sql.LEARNED_SHELF_WEIGHTS):
